@@ -1 +1,34 @@
-"""Log triage on Spark."""
+"""Turns the raw output of pipeline tasks into a table of errors, warnings and notices, on Spark."""
+
+from logsieve.jobs.monitor import monitor_logs, monitor_site
+from logsieve.operators.lines import clean_chunks, number_lines
+from logsieve.operators.lookup import group_by_task, messages_for_tasks
+from logsieve.operators.messages import extract_messages, post_messages
+from logsieve.rules import Catalog, FilterRule, IgnoreRule, MatchRule, RuleSet, inline_rules
+from logsieve.session import build_session
+from logsieve.sources.archive import Archive
+from logsieve.sources.database import Database
+from logsieve.sources.message_store import MessageStore
+from logsieve.sources.site import Site
+
+__all__ = [
+    "Archive",
+    "Catalog",
+    "Database",
+    "FilterRule",
+    "IgnoreRule",
+    "MatchRule",
+    "MessageStore",
+    "RuleSet",
+    "Site",
+    "build_session",
+    "clean_chunks",
+    "extract_messages",
+    "group_by_task",
+    "inline_rules",
+    "messages_for_tasks",
+    "monitor_logs",
+    "monitor_site",
+    "number_lines",
+    "post_messages",
+]

@@ -1,5 +1,6 @@
 """Why tasks failed: gaps in the rules, the task tree, and which errors to fix first."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +10,15 @@ from logsieve.plans.graphs import resolve_forest
 from logsieve.plans.scratch import materialize
 from logsieve.schemas import ERROR, WARNING
 
+_PICK = pa.struct(
+    [
+        ("pick_no", pa.int32()),
+        ("signature", pa.string()),
+        ("new_tasks", pa.int64()),
+        ("covered_tasks", pa.int64()),
+    ]
+)
+
 
 def silent_failures(messages: DataFrame, tasks: DataFrame) -> DataFrame:
     """The failed tasks that have no error among their messages."""
@@ -78,5 +88,4 @@ def failure_cover(messages: DataFrame, tasks: DataFrame, picks: int = 10) -> Dat
         chosen.append(best["signature"])
         covered_tasks += best["count"]
         report.append((pick_no, best["signature"], best["count"], covered_tasks))
-    schema = "pick_no INT, signature STRING, new_tasks BIGINT, covered_tasks BIGINT"
-    return messages.sparkSession.createDataFrame(report, schema)
+    return messages.sparkSession.createDataFrame(pa.Table.from_struct_array(pa.array(report, _PICK)))

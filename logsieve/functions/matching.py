@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from logsieve.functions.text import trim_end
 from logsieve.rules.model import GLOBAL_SCOPE, TRACEBACK_MARK, IgnoreRule, MatchRule, RuleSet
-from logsieve.rules.patterns import MIN_KEYWORD_LENGTH, keywords, to_java
+from logsieve.rules.patterns import MAX_KEYWORD_LENGTH, MIN_KEYWORD_LENGTH, keywords, to_java
 
 _SCOPE = "scope: STRING, config_id: BIGINT"
 _PATTERN_RULE = f"STRUCT<ordinal: INT, regex: STRING, pattern: STRING, {_SCOPE}>"
@@ -27,7 +27,8 @@ _MATCH_RULE = f"""STRUCT<ordinal: INT, regex: STRING, rule_id: BIGINT, lvl: INT,
     number_of_lines: BIGINT, only_matched: BOOLEAN, {_SCOPE}>"""
 _FILTER_RULE = f"STRUCT<seq: BIGINT, find: STRING, replacement: STRING, {_SCOPE}>"
 
-# Lower-casing a dotted capital I leaves this mark behind, where regexes see a plain i.
+# Case is folded by going to lower and then to upper case, which unites all the letters that a
+# regex takes for equal. Only the dotted capital I leaves a mark behind, which is removed.
 _DOT_ABOVE = "\N{COMBINING DOT ABOVE}"
 
 # Stands in as the keyword of the rules that have none and must be tried on every line.
@@ -45,18 +46,22 @@ def applying_filters(rules: RuleSet) -> Column:
     return F.filter(filters, lambda rule: _applies(rule, rules, F.col("usedb")))
 
 
-def replace_text(text: Column | str, rules: RuleSet) -> Column:
-    """The text after the row's replacements, each working on the result of the one before."""
+def clean_text(text: Column | str, rules: RuleSet) -> Column:
+    """A chunk's text as it is archived and scanned.
+
+    It is trimmed at the end, and then each of the row's replacements works on the result of the
+    one before. If none finds its text in the raw chunk, none will later.
+    """
+    trimmed = trim_end(text)
     if not rules.filters:
-        return F.concat(text)
-    return F.aggregate(
-        applying_filters(rules), text, lambda done, rule: F.replace(done, rule.find, rule.replacement)
+        return trimmed
+    replaced = F.aggregate(
+        applying_filters(rules),
+        trimmed,
+        lambda done, rule: F.replace(done, rule.find, rule.replacement),
     )
-
-
-def clean_text(text: Column | str, rules: RuleSet) -> Column:
-    """A chunk's text as it is archived and scanned: trimmed at the end, then filtered."""
-    return replace_text(trim_end(text), rules)
+    finder = _keyword_finder({rule.find[:MAX_KEYWORD_LENGTH] for rule in rules.filters})
+    return F.when(F.rlike(text, F.lit(finder)), replaced).otherwise(trimmed)
 
 
 def applying_match_rules(rules: RuleSet) -> Column:
@@ -77,15 +82,17 @@ def rule_matches(line: Column | str, rules: RuleSet) -> Column:
 
     `start` is the position of its first match and `rule` holds its settings.
     """
+    has_keyword, candidates = _candidates(line, rules.matches, _MATCH_RULE, rules)
     located = F.transform(
-        _candidates(line, rules.matches, _MATCH_RULE, rules),
+        candidates,
         lambda rule: F.struct(
             F.regexp_instr(line, rule.regex).alias("start"),
             (-rule.ordinal).alias("tie_break"),
             rule.alias("rule"),
         ),
     )
-    return F.filter(located, lambda match: match.start > 0)
+    matches = F.filter(located, lambda match: match.start > 0)
+    return F.when(has_keyword, matches).otherwise(F.array())
 
 
 def leftmost_rule(matches: Column) -> Column:
@@ -100,8 +107,9 @@ def first_listed_rule(matches: Column) -> Column:
 
 def ignoring_rules(line: Column | str, rules: RuleSet) -> Column:
     """The applying ignore rules that match the line, as structs with `pattern` and `scope`."""
-    candidates = _candidates(line, rules.ignores, _PATTERN_RULE, rules)
-    return F.filter(candidates, lambda rule: F.rlike(line, rule.regex))
+    has_keyword, candidates = _candidates(line, rules.ignores, _PATTERN_RULE, rules)
+    matches = F.filter(candidates, lambda rule: F.rlike(line, rule.regex))
+    return F.when(has_keyword, matches).otherwise(F.array())
 
 
 def is_ignored(line: Column | str, rules: RuleSet) -> Column:
@@ -141,17 +149,17 @@ def _pattern_applies(rule: Column, rules: RuleSet) -> Column:
 
 def _candidates(
     line: Column | str, listed: Iterable[MatchRule | IgnoreRule], schema: str, rules: RuleSet
-) -> Column:
-    """The applying rules that could match the line, going by its keywords."""
+) -> tuple[Column, Column]:
+    """A quick test of whether any rule could match the line, and the applying rules that could."""
     by_keyword = _index_by_keyword(_entries(listed))
-    words = by_keyword.keys() - {_ANY_LINE}
-    folded = F.replace(F.upper(F.lower(line)), F.lit(_DOT_ABOVE))
-    found = F.regexp_extract_all(folded, F.lit(_keyword_finder(words)), 1)
+    finder = F.lit(_keyword_finder(by_keyword.keys() - {_ANY_LINE}))
+    folded = F.upper(F.replace(F.lower(line), F.lit(_DOT_ABOVE)))
+    has_keyword, found = F.rlike(folded, finder), F.regexp_extract_all(folded, finder, 1)
     if _ANY_LINE in by_keyword:
-        found = F.array_append(found, _ANY_LINE)
+        has_keyword, found = F.lit(True), F.array_append(found, _ANY_LINE)
     index = _constant(by_keyword, f"MAP<STRING, ARRAY<{schema}>>")
     named = F.array_distinct(F.flatten(F.transform(found, lambda word: index[word])))
-    return F.filter(named, lambda rule: _pattern_applies(rule, rules))
+    return has_keyword, F.filter(named, lambda rule: _pattern_applies(rule, rules))
 
 
 def _index_by_keyword(entries: list[dict]) -> dict[str, list[dict]]:
@@ -161,7 +169,7 @@ def _index_by_keyword(entries: list[dict]) -> dict[str, list[dict]]:
     under the shorter one.
     """
     folded = [
-        [word.lower().upper().replace(_DOT_ABOVE, "") for word in keywords(entry["pattern"])]
+        [word.lower().replace(_DOT_ABOVE, "").upper() for word in keywords(entry["pattern"])]
         for entry in entries
     ]
     known = {word for words in folded for word in words if len(word) >= MIN_KEYWORD_LENGTH}
@@ -177,20 +185,26 @@ def _keyword_finder(words: Collection[str]) -> str:
     """A regex that captures every occurrence of the words, overlapping ones too.
 
     It consumes one character per match, and tests the first few characters against plain sets,
-    which rules out most positions before any alternative is tried.
+    which rules out most positions before any alternative is tried. Java cannot be relied on to
+    look back over a character outside the basic plane, so such words go without that shortcut.
     """
     if not words:
         return "^((?!))"
+    any_word = f"(?=({_prefix_tree(words)}))"
+    if any(ord(word[0]) > 0xFFFF for word in words):
+        return any_word
     first, *following = (
         "[" + "".join(sorted({re.escape(word[position]) for word in words})) + "]"
-        for position in range(MIN_KEYWORD_LENGTH)
+        for position in range(min(MIN_KEYWORD_LENGTH, *map(len, words)))
     )
-    return f"(?s){first}(?={''.join(following)})(?<=(?=({_prefix_tree(words)})).)"
+    return f"(?s){first}(?={''.join(following)})(?<={any_word}.)"
 
 
 def _prefix_tree(words: Collection[str]) -> str:
+    if "" in words:
+        return ""
     tails = defaultdict(list)
-    for word in filter(None, sorted(words)):
+    for word in sorted(words):
         tails[word[0]].append(word[1:])
     branches = [re.escape(head) + _prefix_tree(rest) for head, rest in tails.items()]
     return f"(?:{'|'.join(branches)})" if len(branches) > 1 else "".join(branches)

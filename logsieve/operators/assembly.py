@@ -44,7 +44,7 @@ def label_lines(
 
     Returns `log_id`, `line_no`, `head_line` (the message's first line, null outside messages),
     `owed` (the lines the message still needs after this one), `in_traceback` and `columns`. These
-    may use the chunk's columns, its time `stamp`, and the `line` with its `matches` and `rule`.
+    may use the chunk's columns, and the `line` with its `matches` and `rule`.
 
     With `all_lines` off, only the lines of messages are returned.
     """
@@ -89,7 +89,10 @@ def label_blocks(
 
 def _classified_lines(arranged: DataFrame, rules: RuleSet, resolve: str) -> DataFrame:
     cleaned = arranged.withColumn("text", clean_text("text", rules))
-    lines = split_lines(cleaned.withColumn("stamp", find_stamp("text")))
+    # A chunk of one line can be searched for its time later, if it turns out to end a message.
+    stamp = F.when(F.col("text").contains("\n"), find_stamp("text"))
+    lines = split_lines(cleaned.withColumn("stamp", stamp))
+    carried = [F.col("carried")[name].cast("long") for name in spans.STANDING.names]
     line, rule, first_of_chunk = F.col("line"), F.col("rule"), F.col("position") == 0
     further_lines = F.greatest(rule.number_of_lines - 1 + line.endswith(":").cast("int"), F.lit(0))
     owes = F.when(rule.isNull(), -1).when(is_excerpt(rule), 0).otherwise(further_lines)
@@ -99,7 +102,7 @@ def _classified_lines(arranged: DataFrame, rules: RuleSet, resolve: str) -> Data
             "traceback": rule.isNotNull() & rule.ordinal.eqNullSafe(traceback_ordinal(rules)),
             "frame": line.contains(FRAME_MARK),
             "restart": F.col("restart") & first_of_chunk,
-            "carried": F.when(F.col("opens_block") & first_of_chunk, F.col("carried")),
+            "carried": F.when(F.col("opens_block") & first_of_chunk, F.array(carried)),
         }
     )
 
@@ -146,7 +149,7 @@ def message_pieces(lines: DataFrame, labels: Sequence[str] = CHUNK_LABELS) -> Da
     """What each line of a message contributes to it. Only its first line has a `head`."""
     is_head = F.col("line_no") == F.col("head_line")
     log_line = reported_line(F.col("line_no"), "log_file").alias("log_line")
-    return lines.select(
+    return lines.withColumn("stamp", F.coalesce("stamp", find_stamp("line"))).select(
         "log_id",
         "head_line",
         F.when(is_head, F.struct("rule_id", "lvl", log_line)).alias("head"),

@@ -91,9 +91,10 @@ def _label_new_lines(
     idle_after: timedelta | None,
     all_lines: bool,
 ) -> DataFrame:
+    head_line = F.coalesce("head_line", F.lit(0)).alias("head_line")
     standing = bookmarks.select(
         "log_id",
-        F.struct("last.line_no", "head_line", "last.owed", "last.in_traceback").alias("carried"),
+        F.struct("last.line_no", head_line, "last.owed", "last.in_traceback").alias("carried"),
         F.col("last.chunk_seq").alias("scanned_seq"),
         F.col("last.heard_at"),
     )

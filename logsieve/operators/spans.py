@@ -7,7 +7,8 @@ the one part of the scan that window functions cannot express. It needs no text,
 - `traceback`: the hit is the traceback rule's.
 - `frame`: the line is a stack frame, which adds to a traceback's debt instead of paying it.
 - `restart`: no earlier message may continue into this line.
-- `carried`: on the first line of a block, where its log stands just before that line.
+- `carried`: on the first line of a block, the `STANDING` of its log just before that line. It is
+  a list of numbers, which Spark hands over much faster than a struct.
 """
 
 import sys
@@ -47,7 +48,12 @@ _NOTHING_OPEN, _STILL_OPEN, _NOT_TABULATED = -1, -2, -3
 
 _BLOCK_KEY = [("log_id", pa.string()), ("block", pa.int32())]
 BLOCK_SUMMARY = pa.schema(
-    [*_BLOCK_KEY, ("lines", pa.int64()), ("carried", STANDING), ("exits", pa.list_(_EXIT))]
+    [
+        *_BLOCK_KEY,
+        ("lines", pa.int64()),
+        ("carried", pa.list_(pa.int64())),
+        ("exits", pa.list_(_EXIT)),
+    ]
 )
 BLOCK_ENTRY = pa.schema([*_BLOCK_KEY, ("entry", STANDING)])
 
@@ -82,17 +88,16 @@ def label(batches: Iterable[pa.RecordBatch], all_lines: bool) -> Iterator[pa.Rec
 
     Unless `all_lines` is set, lines outside messages are dropped, except where a block may end.
     """
-    standing = dict.fromkeys(STANDING.names, 0)
+    standing = [0] * len(STANDING)
     for batch in filter(len, batches):
         opens = _values(batch["carried"].is_valid())
-        carried = dict(zip(STANDING.names, map(_numbers, batch["carried"].flatten())))
-        if not opens[0]:
-            opens[0] = True
-            for name, value in standing.items():
-                carried[name][0] = value
-
-        labels = _label_batch(batch, opens, carried)
-        standing = {name: values[-1] for name, values in labels.items()}
+        carried = np.zeros((len(batch), len(standing)), np.int64)
+        carried[0] = standing
+        carried[opens] = _values(batch["carried"].flatten()).reshape(-1, len(standing))
+        opens[0] = True
+
+        labels = _label_batch(batch, opens, dict(zip(STANDING.names, carried.T)))
+        standing = [labels[name][-1] for name in STANDING.names]
         outside = labels["head_line"] == 0
         labels["head_line"] = np.ma.array(labels["head_line"], mask=outside)
 
@@ -142,8 +147,9 @@ def summarize_block(lines: pa.Table, depth: int) -> pa.Table:
 
     # Follow each hit to the next one that its message leaves free, and so on to the block's end.
     hits = np.flatnonzero(owes > 0)
-    stops = debts.stop(hits + 1, owes[hits], traceback[hits], debts.barrier_after(hits))
-    owed = owes[hits] - debts.paid(hits + 1, stops, traceback[hits])
+    owes, traceback = owes[hits], traceback[hits]
+    stops = debts.stop(hits + 1, owes, traceback, debts.barrier_after(hits))
+    owed = owes - debts.paid(hits + 1, stops, traceback)
     last = np.where((stops == size) & (owed > 0), np.arange(len(hits)), hits.searchsorted(stops))
     last = np.append(last, len(hits))
     for _ in range(len(hits).bit_length()):
@@ -180,7 +186,8 @@ def chain_blocks(summaries: pa.Table) -> pa.Table:
     If a block is entered with a debt beyond the tabulated depth, the walk ends with a null entry.
     """
     blocks = summaries.sort_by("block").to_pylist()
-    standing, entries = blocks[0]["carried"], []
+    *numbers, in_traceback = blocks[0]["carried"]
+    standing, entries = dict(zip(STANDING.names, [*numbers, bool(in_traceback)])), []
     for block in blocks:
         entries.append({"log_id": block["log_id"], "block": block["block"], "entry": standing})
         if standing is None:
@@ -210,7 +217,3 @@ def _standing_after(block: dict, before: dict) -> dict | None:
 
 def _values(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.to_numpy(zero_copy_only=False)
-
-
-def _numbers(column: pa.Array) -> np.ndarray:
-    return column.cast(pa.int64()).fill_null(0).to_numpy().copy()

@@ -1,4 +1,4 @@
-"""Cuts oversized groups into ordered blocks, so that order-dependent work on them runs in parallel.
+"""Cuts oversized groups into ordered blocks, so that order-dependent work on them is parallel.
 
 A window over a key puts each group into one task, and a single log, task or attempt can hold a
 large share of all rows. A small sample finds such groups and the values at which to cut them. All
@@ -7,8 +7,10 @@ other groups stay whole, and when there is no oversized group the plan is an ord
 The sample only decides where the cuts fall. Results are the same for any cuts.
 """
 
+import math
+from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window, WindowSpec
@@ -22,22 +24,26 @@ DEFAULT_MIN_BLOCK_ROWS = 32_768
 # Upper bound on the number of cuts, and so on everything that is broadcast per block.
 MAX_CUTS = 131_072
 
-_BLOCKS_PER_PARTITION = 4
+_MIN_PARTITION_ROWS = 2_000
+_MAX_PARTITION_ROWS = 4_000_000
+_BLOCKS_PER_PARTITION = 8
 _SAMPLES_PER_BLOCK = 32
+_PROBE_ROWS = 512
 _SEED = 1
 
 
 @dataclass(frozen=True)
 class Blocks:
-    """How the groups of `keys`, each sorted by `order`, are divided.
+    """How the groups of `keys`, each sorted by `order`, are divided over `partitions`.
 
     `cuts` has a row for each oversized group with the ascending order values that begin its later
-    blocks, or is None. `crowded` tells that one order value alone fills a block, which no cut can
-    remedy: the caller has to fold such rows first.
+    blocks, or is None. `crowded` tells that one order value alone fills much of a block, which no
+    cut can remedy: the caller has to fold such rows first.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
+    partitions: int
     cuts: DataFrame | None = None
     most_cuts: int = 0
     crowded: bool = False
@@ -48,8 +54,8 @@ class Blocks:
 
     @property
     def columns(self) -> list[str]:
-        """The columns that identify a block in the result of `assign`."""
-        return [*self.keys, "split", "block"] if self.any_split else list(self.keys)
+        """The columns to group or partition the result of `assign` by, to work block by block."""
+        return [*self.keys, "block", "split", "lane"] if self.any_split else list(self.keys)
 
     def window(self, descending: bool = False) -> WindowSpec:
         """The rows of one block in order."""
@@ -59,66 +65,70 @@ class Blocks:
     def assign(self, rows: DataFrame) -> DataFrame:
         """Partitions the rows by block.
 
-        If any group is cut, adds `split`, true for the rows of such groups, and `block`, which
-        rises with the order.
+        If any group is cut, this adds `split`, true for the rows of such groups, `block`, which
+        rises with the order, and `lane`, which deals a group's blocks out to the partitions.
         """
         if not self.any_split:
-            return rows
+            return rows.repartition(self.partitions, *self.keys)
         rows = join_null_safe(rows, F.broadcast(self.cuts), self.keys, "left")
-        rows = rows.withColumns({"split": F.col("cuts").isNotNull(), "block": F.lit(0)})
+        rows = rows.withColumns({"split": F.isnotnull("cuts"), "block": F.lit(0)})
         # A binary search, one projection per step, which keeps it inside generated code.
         for power in reversed(range(self.most_cuts.bit_length())):
             further = F.col("block") + 2**power
             reached = F.get("cuts", further - 1) <= F.struct(*self.order)
             rows = rows.withColumn("block", F.when(reached, further).otherwise(F.col("block")))
-        return rows.drop("cuts").repartition(*self.columns)
+        lane = F.pmod(F.hash(*self.keys).cast("long") + F.col("block"), self.partitions)
+        rows = rows.drop("cuts").withColumn("lane", lane.cast("int"))
+        return rows.repartitionById(self.partitions, "lane")
 
     def release(self, rows: DataFrame) -> DataFrame:
         """Removes the columns that `assign` added."""
-        return rows.drop("split", "block")
+        return rows.drop("block", "split", "lane")
 
 
 def plan_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Blocks:
-    """Finds the groups too large for one task, in one pass over the key and order columns.
+    """Finds the groups too large for one task, reading only the key and order columns.
 
-    Blocks are sized so that a few fill a shuffle partition, but hold no fewer rows than the
-    setting `spark.logsieve.minBlockRows`.
+    Blocks are sized so that a few fill a partition, but hold no fewer rows than the setting
+    `spark.logsieve.minBlockRows`.
     """
-    conf = rows.sparkSession.conf
-    min_rows = int(conf.get(MIN_BLOCK_ROWS_SETTING, str(DEFAULT_MIN_BLOCK_ROWS)))
-    wanted = min(MAX_CUTS, _BLOCKS_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")))
+    spark = rows.sparkSession
+    min_rows = int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(DEFAULT_MIN_BLOCK_ROWS)))
     stride = min(_SAMPLES_PER_BLOCK, min_rows)
-    whole = Blocks(tuple(keys), tuple(order))
 
+    # A small input, such as a micro-batch, is settled by one short job.
+    probe = rows.select(*keys).sample(stride / min_rows, _SEED).coalesce(1).take(_PROBE_ROWS)
+    is_small = len(probe) < _PROBE_ROWS
+    total = len(probe) * min_rows / stride if is_small else rows.count()
+
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    wanted = max(min(configured, total / _MIN_PARTITION_ROWS), total / _MAX_PARTITION_ROWS, 1)
+    whole = Blocks(tuple(keys), tuple(order), min(math.ceil(wanted), MAX_CUTS))
+    if is_small and max(Counter(probe).values(), default=0) <= stride:
+        return whole
+
+    block_rows = max(min_rows, total / min(MAX_CUTS, whole.partitions * _BLOCKS_PER_PARTITION))
     positions = rows.select(*keys, F.struct(*order).alias("position"))
-    sample = positions.sample(stride / min_rows, _SEED).persist()
-    try:
-        total, largest = sample.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
-        if not total or largest <= max(stride, total / wanted):
-            return whole
-        return _cut(whole, sample.sample(min(1.0, wanted * stride / total), _SEED + 1), stride)
-    finally:
-        sample.unpersist()
+    return _cut(whole, positions.sample(stride / block_rows, _SEED), stride)
 
 
 def _cut(whole: Blocks, sample: DataFrame, stride: int) -> Blocks:
     """Cuts each group at every `stride`-th of its sampled rows."""
-    rank = F.row_number().over(Window.partitionBy(*whole.keys).orderBy("position")) - 1
-    table = (
-        sample.withColumn("rank", rank)
+    in_order = Window.partitionBy(*whole.keys).orderBy("position")
+    tied = F.lag("position", _SAMPLES_PER_BLOCK // 2).over(in_order).eqNullSafe(F.col("position"))
+    cuts = (
+        sample.withColumns({"rank": F.row_number().over(in_order) - 1, "tied": tied})
         .where((F.col("rank") > 0) & (F.col("rank") % stride == 0))
         .limit(MAX_CUTS)
         .groupBy(*whole.keys)
-        .agg(F.sort_array(F.collect_set("position")).alias("cuts"), F.count("*").alias("chosen"))
-        .withColumn("crowded", F.size("cuts") < F.col("chosen"))
-        .toArrow()
+        .agg(F.sort_array(F.collect_set("position")).alias("cuts"), F.bool_or("tied").alias("tied"))
     )
+    table = cuts.toArrow()
     if not table.num_rows:
         return whole
-    return Blocks(
-        whole.keys,
-        whole.order,
-        cuts=sample.sparkSession.createDataFrame(table.select([*whole.keys, "cuts"])),
-        most_cuts=pc.max(table["chosen"]).as_py(),
-        crowded=pc.any(table["crowded"]).as_py(),
+    return replace(
+        whole,
+        cuts=sample.sparkSession.createDataFrame(table, cuts.schema).drop("tied"),
+        most_cuts=pc.max(pc.list_value_length(table["cuts"])).as_py(),
+        crowded=pc.any(table["tied"]).as_py(),
     )

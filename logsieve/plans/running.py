@@ -55,7 +55,7 @@ def with_running(
 ) -> DataFrame:
     """Adds running aggregates within `keys` by `order`, which must be unique in a group.
 
-    `rows` is read up to three times, so materialize it first if it is costly to compute.
+    `rows` is read several times, so materialize it first if it is costly to compute.
     """
     blocks = plan_blocks(rows, keys, order)
     return blocks.release(running_in_blocks(blocks.assign(rows), blocks, **columns))

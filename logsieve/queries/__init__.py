@@ -3,3 +3,21 @@
 A query that writes does so in a new scratch folder and returns what it wrote, read back. To keep
 the output, call the job or stream behind it with a folder of your own.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries: the public functions of this package's modules."""
+    names = (f"{__name__}.{one.name}" for one in pkgutil.iter_modules(__path__) if not one.ispkg)
+    return {
+        name: function
+        for module in map(importlib.import_module, names)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsieve.functions import matching
+from logsieve.functions.matching import clean_text
+from logsieve.functions.text import trim_end
 from logsieve.operators import lines
 from logsieve.operators.lines import CHUNK_KEY
 from logsieve.rules import RuleSet
@@ -18,12 +19,12 @@ def trim_text(spark: SparkSession, folder: str) -> DataFrame:
 def replace_text(spark: SparkSession, folder: str) -> DataFrame:
     """The chunks that the catalog's replacements change, before and after."""
     site = Site(spark, folder)
-    compared = lines.clean_chunks(site.chunks, RuleSet()).select(
+    compared = site.chunks.select(
         *CHUNK_KEY,
-        F.col("text").alias("text_before"),
-        matching.replace_text("text", site.load_filters()).alias("text_after"),
+        trim_end("text").alias("text_before"),
+        clean_text("text", site.load_filters()).alias("text_after"),
     )
-    return compared.where(F.col("text_before") != F.col("text_after"))
+    return compared.where(F.col("text_before") != F.col("text_after")).distinct()
 
 
 def clean_chunks(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 _FLAGS = "(?isdU)"
 
 MIN_KEYWORD_LENGTH = 3
-_MAX_KEYWORD_LENGTH = 16
+MAX_KEYWORD_LENGTH = 16
 
 _TOKEN = re.compile(
     r"""
@@ -90,7 +90,7 @@ def keywords(pattern: str) -> list[str]:
     found = _mandatory_literals(tokens)
     if min(map(len, found)) < MIN_KEYWORD_LENGTH:
         return []
-    return sorted({word[:_MAX_KEYWORD_LENGTH] for word in found})
+    return sorted({word[:MAX_KEYWORD_LENGTH] for word in found})
 
 
 def _mandatory_literals(tokens: Iterator[re.Match]) -> list[str]:

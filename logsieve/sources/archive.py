@@ -23,8 +23,8 @@ class Archive(Table):
     by name over shard folders, sorted by name and line number. `read_log` opens only the name's
     shard, and so can grep.
 
-    Within a commit, a name's line numbers must be consecutive. `append` puts its lines after those
-    already there, and `replace` overwrites the given names.
+    A name's line numbers start at 1 and are consecutive within a commit. `append` puts its lines
+    after those already there, whatever number they start at. `replace` overwrites the given names.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -42,6 +42,8 @@ class Archive(Table):
     def _numbered(self, wanted: Column) -> DataFrame:
         commits = self._live_commits()
         lines = self._current_rows(commits).where(wanted)
+        if len(commits) < 2:
+            return lines.select(self.schema.names)
         extents = lines.groupBy("name", "commit").agg(
             F.min("line_no").alias("first"), F.count("*").alias("lines")
         )

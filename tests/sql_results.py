@@ -5,6 +5,7 @@ from collections import Counter
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 
 from logsieve.queries import sql
@@ -22,6 +23,10 @@ class SqlResults:
             files = path / "*.parquet" if path.is_dir() else path
             self._database.read_parquet(str(files)).create_view(table)
 
+    def table(self, name: str) -> pd.DataFrame:
+        """One of the site's input tables."""
+        return self._database.table(name).to_arrow_table().to_pandas()
+
     def __getitem__(self, name: str) -> pa.Table:
         stored = {}
         for step, text in sql.steps(name).items():
