@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logsieve.functions.outcomes import has_level
-from logsieve.operators.lines import CHUNK_KEY, arrange_chunks, plan_log_blocks
+from logsieve.operators.lines import CHUNK_KEY, arrange_chunks
 from logsieve.plans.joins import splittable
-from logsieve.plans.running import min_after, running_in_blocks
+from logsieve.plans.running import add_running, min_after
 from logsieve.schemas import INLINE_RULE_ID, LEVELS, MESSAGE_KEY, POSTED_RULE_ID
 
 
@@ -16,8 +16,7 @@ def audit_log_intake(chunks: DataFrame, files: DataFrame, manifest: DataFrame) -
     facts = chunks.select(
         *CHUNK_KEY, "ingest_time", labels.alias("labels"), F.isnull("text").alias("no_text")
     )
-    blocks = plan_log_blocks(chunks)
-    timed = running_in_blocks(arrange_chunks(facts, blocks), blocks, overtaken=min_after("ingest_time"))
+    timed = add_running(arrange_chunks(facts), overtaken=min_after("ingest_time")).rows
     per_labels = timed.groupBy("log_id", "labels").agg(
         F.count("*").alias("chunks"),
         F.count_if("no_text").alias("null_texts"),

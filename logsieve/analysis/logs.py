@@ -16,11 +16,10 @@ from logsieve.operators.lines import (
     distinct_chunks,
     number_lines,
     owning_task,
-    plan_log_blocks,
     with_chunk_time,
 )
 from logsieve.plans.joins import join_null_safe, splittable
-from logsieve.plans.running import running_in_blocks, sum_after, sum_before, with_running
+from logsieve.plans.running import add_running, sum_after, sum_before, with_running
 from logsieve.plans.scratch import materialize
 from logsieve.rules import RuleSet
 from logsieve.schemas import ERROR, MESSAGE_KEY
@@ -49,12 +48,11 @@ def failed_log_tails(
 ) -> DataFrame:
     """The last lines of each failed task's logs, whether or not a rule caught them."""
     failures = tasks.where(failed()).select("task_id", "status")
-    logs = materialize(manifest.select("log_id", "task_id").join(failures, "task_id"))
-    of_failures = chunks.drop("task_id").join(logs, "log_id")
-    blocks = plan_log_blocks(of_failures)
-    split = arrange_chunks(of_failures, blocks).withColumn("lines", lines_of(clean_text("text", rules)))
-    counted = split.withColumn("count", F.size("lines"))
-    placed = running_in_blocks(counted, blocks, before=sum_before("count"), after=sum_after("count"))
+    logs = manifest.select("log_id", "task_id").join(failures, "task_id")
+    of_failures = arrange_chunks(chunks.drop("task_id")).join(logs)
+    split = of_failures.with_columns(lines=lines_of(clean_text("text", rules)))
+    counted = split.with_columns(count=F.size("lines"))
+    placed = add_running(counted, before=sum_before("count"), after=sum_after("count")).rows
     lines = placed.where(F.col("after") < length).select("*", F.posexplode("lines"))
     tails = lines.select(
         "log_id",
@@ -77,9 +75,8 @@ def split_shared_logs(chunks: DataFrame, rules: RuleSet) -> DataFrame:
         F.size("lines").alias("count"),
         F.when(is_shared_log("log_file"), F.col("lines")).alias("lines"),
     )
-    blocks = plan_log_blocks(chunks)
-    in_log = running_in_blocks(arrange_chunks(slim, blocks), blocks, in_log=sum_before("count"))
-    shared = materialize(blocks.release(in_log).where(F.isnotnull("lines")))
+    in_log = add_running(arrange_chunks(slim), in_log=sum_before("count"))
+    shared = materialize(in_log.release().where(F.isnotnull("lines")))
     in_task = with_running(shared, ["log_id", "task_id"], ["chunk_seq"], in_task=sum_before("count"))
     return in_task.select("*", F.posexplode("lines")).select(
         "log_id",

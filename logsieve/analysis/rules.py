@@ -10,7 +10,7 @@ from logsieve.functions.outcomes import failed
 from logsieve.functions.text import signature, trim_end
 from logsieve.operators.assembly import assemble_messages, label_lines
 from logsieve.operators.classify import find_hits
-from logsieve.operators.lines import clean_chunks, distinct_chunks, split_lines
+from logsieve.operators.lines import arrange_chunks, clean_chunks, distinct_chunks, split_lines
 from logsieve.plans.scratch import materialize
 from logsieve.rules import Catalog, RuleSet, load_filters, patterns
 from logsieve.rules.loading import ENABLED, collect_rules
@@ -226,7 +226,7 @@ def rule_candidates(
     outcomes = materialize(outcomes)
     all_failed, all_good = outcomes.agg(F.count_if("failed"), F.count_if(~F.col("failed"))).first()
     kind = F.when(~matching.is_ignored("line", rules), signature("line")).alias("signature")
-    lines = label_lines(chunks.join(outcomes, "log_id"), rules, [kind, "failed"])
+    lines = label_lines(arrange_chunks(chunks).join(outcomes), rules, [kind, "failed"])
     counts = (
         lines.where(F.isnull("head_line") & F.isnotnull("signature"))
         .select("signature", "log_id", "failed")

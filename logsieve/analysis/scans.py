@@ -7,7 +7,7 @@ from logsieve.functions import tracebacks
 from logsieve.functions.outcomes import has_level
 from logsieve.functions.text import signature
 from logsieve.plans.blocks import plan_blocks
-from logsieve.plans.running import max_before, running_in_blocks, with_running
+from logsieve.plans.running import add_running, max_before, with_running
 from logsieve.plans.scratch import materialize
 from logsieve.schemas import ERROR, MESSAGE_KEY, WARNING
 
@@ -16,12 +16,11 @@ def collapse_repeats(messages: DataFrame) -> DataFrame:
     """Folds each run of consecutive messages with one rule and signature into its first message."""
     rule_id = F.col("ops_message_pattern_id").alias("rule_id")
     messages = materialize(messages.select(*MESSAGE_KEY, rule_id, "message"))
-    blocks = plan_blocks(messages, ["log_id"], ["head_line"])
-    kinds = blocks.assign(messages).withColumn("kind", F.struct("rule_id", signature("message")))
-    compared = running_in_blocks(kinds, blocks, previous=max_before(F.struct("head_line", "kind")))
+    in_order = plan_blocks(messages, ["log_id"], ["head_line"]).assign(messages)
+    kinds = in_order.with_columns(kind=F.struct("rule_id", signature("message")))
+    compared = add_running(kinds, previous=max_before(F.struct("head_line", "kind")))
     begins = F.when(~F.col("kind").eqNullSafe(F.col("previous.kind")), F.col("head_line"))
-    marked = compared.withColumn("begins", begins)
-    runs = running_in_blocks(marked, blocks, begun=max_before("begins"))
+    runs = add_running(compared.with_columns(begins=begins), begun=max_before("begins")).rows
     return (
         runs.groupBy("log_id", F.coalesce("begins", "begun").alias("first_head_line"))
         .agg(

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logsieve.jobs.reporting import report_logs
-from logsieve.operators.lines import number_lines
+from logsieve.operators.lines import arrange_chunks, number_lines
 from logsieve.operators.options import OVERWRITE, has_valid_mode, open_mode
-from logsieve.plans.blocks import plan_blocks
 from logsieve.plans.joins import splittable
 from logsieve.plans.scratch import materialize
 from logsieve.rules import RuleSet
@@ -36,8 +35,8 @@ def archive_by_name(
         .select("log_id", "opened_at", F.col("log_file").alias("name"))
     )
     written = chunks.join(materialize(surviving), "log_id")
-    blocks = plan_blocks(written, ["name"], ["opened_at", "log_id", "chunk_seq"])
-    lines = number_lines(written, rules, blocks).select("name", "line_no", "line")
+    by_name = arrange_chunks(written, ["name"], ["opened_at", "log_id", "chunk_seq"])
+    lines = number_lines(by_name, rules).select("name", "line_no", "line")
 
     archive = Archive(chunks.sparkSession, f"{output}/archive")
     archive.replace(overwrites.select(F.col("log_file").alias("name")), lines, label)

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsieve.jobs.reporting import output_totals
-from logsieve.operators.lines import number_lines, plan_log_blocks
+from logsieve.operators.lines import arrange_chunks, number_lines
 from logsieve.operators.messages import extract_messages
-from logsieve.operators.options import OVERWRITE, has_valid_mode, with_options
+from logsieve.operators.options import OVERWRITE, has_valid_mode, log_options
+from logsieve.plans.scratch import materialize
 from logsieve.rules import RuleSet
 from logsieve.sources.archive import Archive
 from logsieve.sources.message_store import MessageStore
@@ -36,11 +37,11 @@ def monitor_logs(
     spark = chunks.sparkSession
     archive, store = Archive(spark, f"{output}/archive"), MessageStore(spark, output)
     rules = rules if rules.per_log else rules.with_configs({})
-    writable = with_options(chunks, manifest).where(has_valid_mode())
-    logs = with_options(chunks.select("log_id").distinct(), manifest)
+    logs = materialize(log_options(chunks, manifest))
+    writable = arrange_chunks(chunks).join(logs.where(has_valid_mode()))
     name = F.col("log_id").alias("name")
 
-    lines = number_lines(writable.where("archived"), rules, plan_log_blocks(chunks))
+    lines = number_lines(writable.where("archived"), rules)
     overwritten = logs.where(F.col("archived") & (F.col("open_mode") == OVERWRITE))
     archive.replace(overwritten.select(name), lines.select(name, "line_no", "line"), label)
     store.append(extract_messages(writable.where("usedb"), rules), label)

@@ -14,8 +14,8 @@ from logsieve.operators.incremental import (
     release_open_messages,
     scan_instalment,
 )
-from logsieve.operators.lines import arrange_chunks, plan_log_blocks
-from logsieve.plans.running import max_before, running_in_blocks
+from logsieve.operators.lines import arrange_chunks
+from logsieve.plans.running import add_running, max_before
 from logsieve.plans.scratch import scratch_folder
 from logsieve.rules import RuleSet
 from logsieve.sources.archive import Archive
@@ -90,9 +90,8 @@ def scan_day_by_day(chunks: DataFrame, rules: RuleSet, output: str) -> Table:
 
 def _by_due_day(chunks: DataFrame) -> DataFrame:
     """The chunks, laid out so that a run reads only those of its own `due_day`."""
-    spark, blocks = chunks.sparkSession, plan_log_blocks(chunks)
-    arranged = arrange_chunks(chunks, blocks)
-    timed = running_in_blocks(arranged, blocks, earlier=max_before("ingest_time"))
+    spark = chunks.sparkSession
+    timed = add_running(arrange_chunks(chunks), earlier=max_before("ingest_time")).rows
     due_day = F.to_date(F.greatest("earlier", "ingest_time")).alias("due_day")
     due = timed.select(*chunks.columns, due_day)
     path = f"{scratch_folder(spark, 'backlog')}/chunks"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from logsieve.functions.matching import is_ignored
 from logsieve.functions.text import signature
 from logsieve.operators.assembly import label_lines
-from logsieve.plans.joins import splittable
+from logsieve.operators.lines import Chunks, arrange_chunks
 from logsieve.plans.scratch import materialize
 from logsieve.rules.model import GLOBAL_SCOPE, RuleSet
 from logsieve.schemas import ERROR, WARNING
@@ -39,7 +39,7 @@ def suggest_rules(
     """
     outcomes = materialize(outcomes)
     (usual_rate,) = outcomes.agg(F.avg(F.col("failed").cast("int"))).first()
-    lines = materialize(_described_lines(chunks.join(outcomes, "log_id"), rules))
+    lines = materialize(_described_lines(arrange_chunks(chunks).join(outcomes), rules))
     wording = ["kind", "signature"]
     sightings = materialize(
         lines.where(F.isnotnull("kind"))
@@ -74,7 +74,7 @@ def suggest_rules(
     )
 
 
-def _described_lines(chunks: DataFrame, rules: RuleSet) -> DataFrame:
+def _described_lines(chunks: Chunks, rules: RuleSet) -> DataFrame:
     """All lines, with the `kind` of rule that each could give rise to, if any."""
     ignored = is_ignored("line", rules).alias("ignored")
     lines = label_lines(chunks, rules, ["line", "failed", "execname", "rule.lvl", ignored])

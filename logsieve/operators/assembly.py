@@ -22,8 +22,8 @@ from logsieve.functions.text import reported_line
 from logsieve.functions.times import find_stamp
 from logsieve.operators import spans
 from logsieve.operators.classify import is_excerpt, with_winning_rule
-from logsieve.operators.lines import arrange_chunks, owning_task, plan_log_blocks, split_lines
-from logsieve.plans.blocks import Blocks
+from logsieve.operators.lines import Chunks, arrange_chunks, owning_task, split_lines
+from logsieve.plans.blocks import Blocked, Blocks
 from logsieve.rules.model import FRAME_MARK, RuleSet
 
 # Debts up to this are tabulated per block at first. A larger one has the tables made again.
@@ -34,7 +34,7 @@ CHUNK_LABELS = ("task_id", "pfw_attempt_id", "log_file", "stamp", "ingest_time")
 
 
 def label_lines(
-    chunks: DataFrame,
+    chunks: Chunks,
     rules: RuleSet,
     columns: Sequence[Column | str] = ("line",),
     all_lines: bool = True,
@@ -48,10 +48,8 @@ def label_lines(
 
     With `all_lines` off, only the lines of messages are returned.
     """
-    blocks = plan_log_blocks(chunks)
-    arranged = arrange_chunks(chunks, blocks)
-    from_start = arranged.withColumns({"carried": start_of_log(), "restart": F.lit(False)})
-    labelled = label_blocks(from_start, blocks, rules, columns, all_lines, resolve)
+    from_start = arrange_chunks(chunks).with_columns(carried=start_of_log(), restart=F.lit(False))
+    labelled = label_blocks(from_start, rules, columns, all_lines, resolve)
     return labelled if all_lines else labelled.where(F.isnotnull("head_line"))
 
 
@@ -62,8 +60,7 @@ def start_of_log() -> Column:
 
 
 def label_blocks(
-    arranged: DataFrame,
-    blocks: Blocks,
+    chunks: Blocked,
     rules: RuleSet,
     columns: Sequence[Column | str],
     all_lines: bool,
@@ -74,6 +71,7 @@ def label_blocks(
     Each chunk has `carried`, its log's standing before all these chunks, and `restart`, which cuts
     off a message that is open before the chunk. A log's last line is always returned.
     """
+    arranged, blocks = chunks.rows, chunks.blocks
     classify = partial(_classified_lines, rules=rules, resolve=resolve)
     if blocks.any_split:
         entries = _block_entries(classify(arranged.where("split")), blocks)
@@ -102,7 +100,7 @@ def _classified_lines(arranged: DataFrame, rules: RuleSet, resolve: str) -> Data
             "traceback": rule.isNotNull() & rule.ordinal.eqNullSafe(traceback_ordinal(rules)),
             "frame": line.contains(FRAME_MARK),
             "restart": F.col("restart") & first_of_chunk,
-            "carried": F.when(F.col("opens_block") & first_of_chunk, F.array(carried)),
+            "carried": F.when(F.isnull("previous") & first_of_chunk, F.array(carried)),
         }
     )
 
@@ -125,7 +123,7 @@ def _block_entries(lines: DataFrame, blocks: Blocks) -> DataFrame:
 
 
 def assemble_messages(
-    chunks: DataFrame, rules: RuleSet, resolve: str = "leftmost", needed_length: int | None = None
+    chunks: Chunks, rules: RuleSet, resolve: str = "leftmost", needed_length: int | None = None
 ) -> DataFrame:
     """One row for each message of each log, as `join_pieces` describes it."""
     lines = label_lines(chunks, rules, piece_columns(), all_lines=False, resolve=resolve)

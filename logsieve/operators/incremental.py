@@ -7,14 +7,13 @@ is open there, if any. Instalments run through the same block-parallel scan as w
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logsieve.operators import assembly
-from logsieve.operators.lines import arrange_chunks, plan_log_blocks
+from logsieve.operators.lines import Chunks, arrange_chunks
 from logsieve.operators.messages import DECIDING_LENGTH, message_columns
-from logsieve.plans.joins import splittable
-from logsieve.plans.running import max_before, running_in_blocks
+from logsieve.plans.running import add_running, max_before
 from logsieve.plans.scratch import materialize
 from logsieve.rules import RuleSet
 
@@ -39,7 +38,7 @@ class Instalment:
 
 
 def scan_instalment(
-    chunks: DataFrame,
+    chunks: Chunks,
     bookmarks: DataFrame,
     rules: RuleSet,
     idle_after: timedelta | None = None,
@@ -85,7 +84,7 @@ def release_open_messages(bookmarks: DataFrame) -> Instalment:
 
 
 def _label_new_lines(
-    chunks: DataFrame,
+    chunks: Chunks,
     bookmarks: DataFrame,
     rules: RuleSet,
     idle_after: timedelta | None,
@@ -98,20 +97,21 @@ def _label_new_lines(
         F.col("last.chunk_seq").alias("scanned_seq"),
         F.col("last.heard_at"),
     )
-    fresh = (
-        chunks.join(splittable(standing), "log_id", "left")
-        .where(F.isnull("scanned_seq") | (F.col("chunk_seq") > F.col("scanned_seq")))
-        .withColumn("carried", F.coalesce("carried", assembly.start_of_log()))
-    )
-    blocks = plan_log_blocks(chunks)
-    arranged = arrange_chunks(fresh, blocks)
+
+    def is_new(chunk_seq: Column) -> Column:
+        return F.isnull("scanned_seq") | (chunk_seq > F.col("scanned_seq"))
+
+    fresh = arrange_chunks(chunks).join(standing, "left").where(is_new(F.col("chunk_seq")))
     heard_before, restart = F.col("heard_at"), F.lit(False)
     if idle_after is not None:
-        arranged = running_in_blocks(arranged, blocks, heard_earlier=max_before("ingest_time"))
+        fresh = add_running(fresh, heard_earlier=max_before("ingest_time"))
         heard_before = F.greatest("heard_at", "heard_earlier")
         restart = (F.col("ingest_time") - heard_before > F.lit(idle_after)).eqNullSafe(True)
-    arranged = arranged.withColumns(
-        {"restart": restart, "heard_at": F.greatest(heard_before, "ingest_time")}
+    fresh = fresh.with_columns(
+        previous=F.when(is_new(F.col("previous")), F.col("previous")),
+        carried=F.coalesce("carried", assembly.start_of_log()),
+        restart=restart,
+        heard_at=F.greatest(heard_before, "ingest_time"),
     )
     columns = [*assembly.piece_columns(), "chunk_seq", "heard_at"]
-    return assembly.label_blocks(arranged, blocks, rules, columns, all_lines)
+    return assembly.label_blocks(fresh, rules, columns, all_lines)

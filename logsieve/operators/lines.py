@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from logsieve.functions.matching import clean_text, scope_columns
 from logsieve.functions.text import lines_of, reported_line
 from logsieve.functions.times import find_stamp, parse_stamp
-from logsieve.plans.blocks import Blocks, plan_blocks
-from logsieve.plans.running import running_in_blocks, sum_before
+from logsieve.plans.blocks import Blocked, plan_blocks
+from logsieve.plans.running import add_running, sum_before
 from logsieve.rules import RuleSet
 
 CHUNK_KEY = ["log_id", "chunk_seq"]
 
+# Chunks as they were delivered, or the result of `arrange_chunks`.
+Chunks = DataFrame | Blocked
+
 
 def owning_task() -> Column:
     """The task that wrote a chunk: the chunk's own `tid` if it has one, else its log's task."""
@@ -45,43 +48,36 @@ def with_chunk_time(chunks: DataFrame) -> DataFrame:
     ).drop("printed")
 
 
-def plan_log_blocks(chunks: DataFrame) -> Blocks:
-    """Decides where to cut the logs that are too long for one task."""
-    return plan_blocks(chunks, ["log_id"], ["chunk_seq"])
-
-
-def arrange_chunks(chunks: DataFrame, blocks: Blocks) -> DataFrame:
-    """Each chunk once, partitioned into blocks and sorted, with `opens_block` on each one's first.
+def arrange_chunks(
+    chunks: Chunks, keys: Sequence[str] = ("log_id",), order: Sequence[str] = ("chunk_seq",)
+) -> Blocked:
+    """Each chunk once, in sorted blocks. `previous` is the order value before it in its block.
 
     Repeated deliveries fall out of the same shuffle. They get an aggregation of their own only if
     one chunk was delivered often enough to swamp a task.
     """
+    if isinstance(chunks, Blocked):
+        return chunks
+    blocks = plan_blocks(chunks, keys, order)
     if blocks.crowded:
-        chunks = chunks.dropDuplicates(CHUNK_KEY)
-    position = F.struct(*blocks.order) if len(blocks.order) > 1 else F.col(blocks.order[0])
-    return (
-        blocks.assign(chunks)
-        .withColumn("previous", F.lag(position).over(blocks.window()))
-        .where(~position.eqNullSafe(F.col("previous")))
-        .withColumn("opens_block", F.isnull("previous"))
-        .drop("previous")
-    )
+        chunks = chunks.distinct()
+    position = F.struct(*order) if len(order) > 1 else F.col(order[0])
+    in_order = blocks.assign(chunks).with_columns(previous=F.lag(position).over(blocks.window()))
+    return in_order.where(~position.eqNullSafe(F.col("previous")))
 
 
-def number_lines(chunks: DataFrame, rules: RuleSet, blocks: Blocks | None = None) -> DataFrame:
+def number_lines(chunks: Chunks, rules: RuleSet) -> DataFrame:
     """One row for each cleaned `line`, with its chunk's other columns.
 
-    `line_no` counts from 1 without gaps within each log, or within the groups of `blocks`.
+    `line_no` counts from 1 without gaps within each log, or whatever the chunks were arranged by.
     """
-    blocks = blocks or plan_log_blocks(chunks)
-    arranged = arrange_chunks(chunks, blocks)
-    cleaned = arranged.withColumn("lines", lines_of(clean_text("text", rules))).drop("text")
-    counted = running_in_blocks(cleaned, blocks, lines_before=sum_before(F.size("lines")))
+    cleaned = arrange_chunks(chunks).with_columns(lines=lines_of(clean_text("text", rules)))
     return (
-        blocks.release(counted)
+        add_running(cleaned, lines_before=sum_before(F.size("lines")))
+        .release()
         .select("*", F.posexplode("lines").alias("position", "line"))
         .withColumn("line_no", F.col("lines_before") + F.col("position") + 1)
-        .drop("lines", "lines_before", "position", "opens_block")
+        .drop("text", "lines", "lines_before", "position", "previous")
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from logsieve.functions.text import legacy_quotes, truncate_message
 from logsieve.functions.times import find_stamp, parse_stamp
 from logsieve.operators.assembly import assemble_messages
+from logsieve.operators.lines import Chunks
 from logsieve.rules import RuleSet
 from logsieve.schemas import (
     LEGACY_MESSAGE_COLUMNS,
@@ -18,7 +19,7 @@ from logsieve.schemas import (
 DECIDING_LENGTH = MAX_MESSAGE_LENGTH + 1
 
 
-def extract_messages(chunks: DataFrame, rules: RuleSet, resolve: str = "leftmost") -> DataFrame:
+def extract_messages(chunks: Chunks, rules: RuleSet, resolve: str = "leftmost") -> DataFrame:
     """Scans raw log chunks into rows of the message table.
 
     A message is dated by the time printed in the chunk that completes it, and belongs to that
@@ -28,7 +29,7 @@ def extract_messages(chunks: DataFrame, rules: RuleSet, resolve: str = "leftmost
     return assembled.select(message_columns(F.col("last.stamp")))
 
 
-def extract_self_dated(chunks: DataFrame, rules: RuleSet, resolve: str = "leftmost") -> DataFrame:
+def extract_self_dated(chunks: Chunks, rules: RuleSet, resolve: str = "leftmost") -> DataFrame:
     """`extract_messages`, but dated by the time printed anywhere in the message itself.
 
     This suits logs that arrive line by line. `from_text` tells whether there was such a time.

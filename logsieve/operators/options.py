@@ -1,10 +1,19 @@
-"""The options with which each log was opened, as recorded in the manifest."""
+"""The options with which each log was opened, as recorded in the manifest.
+
+The manifest grows with the logs and cannot be broadcast. It is joined to the chunks once they are
+arranged for the scan, so that their text is not shuffled a second time.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logsieve.operators.lines import Chunks, arrange_chunks
+from logsieve.plans.blocks import Blocked
+
 OVERWRITE, APPEND = "w", "a"
 
+_LABELS = ["log_id", "task_id", "pfw_attempt_id", "execname", "log_file"]
+
 
 def open_mode() -> Column:
     """The log's open mode. Overwriting is the default."""
@@ -16,14 +25,8 @@ def has_valid_mode() -> Column:
     return open_mode().isin(OVERWRITE, APPEND)
 
 
-def with_configs(chunks: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Adds what per-log rules need to know of a chunk's log, for a scan of all logs."""
-    configured = manifest.where(F.isnotnull("config_id")).select("log_id", "config_id")
-    return chunks.join(configured, "log_id", "left").withColumn("usedb", F.lit(True))
-
-
-def with_options(rows: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Adds each log's `open_mode`, `usedb` and `config_id`, and whether it is `archived`.
+def log_options(chunks: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Each log of the chunks with its `open_mode`, `usedb`, `config_id` and if it is `archived`.
 
     A log that the manifest does not list gets the defaults: it is scanned but not archived.
     """
@@ -31,24 +34,22 @@ def with_options(rows: DataFrame, manifest: DataFrame) -> DataFrame:
         "log_id", "open_mode", "usedb", "config_id", F.isnotnull("log_file").alias("archived")
     )
     defaults = {"open_mode": OVERWRITE, "usedb": True, "archived": False}
-    return rows.join(options, "log_id", "left").fillna(defaults)
+    return chunks.select("log_id").distinct().join(options, "log_id", "left").fillna(defaults)
+
+
+def with_configs(chunks: Chunks, manifest: DataFrame) -> Blocked:
+    """Adds what per-log rules need to know of a chunk's log, for a scan of all logs."""
+    configured = manifest.where(F.isnotnull("config_id")).select("log_id", "config_id")
+    return arrange_chunks(chunks).join(configured, "left").with_columns(usedb=F.lit(True))
 
 
 def tag_lines(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     """Gives the lines of log files their log's task, attempt, executables and name, if listed."""
-    labels = manifest.select("log_id", "task_id", "pfw_attempt_id", "execname", "log_file")
-    return lines.join(labels, "log_id", "left")
+    return lines.join(manifest.select(_LABELS), "log_id", "left")
 
 
-def lines_as_chunks(lines: DataFrame, manifest: DataFrame) -> DataFrame:
+def lines_as_chunks(lines: DataFrame, manifest: DataFrame) -> Blocked:
     """The lines of listed log files as chunks, received when their log was opened."""
-    labels = manifest.select(
-        "log_id",
-        F.lit(None).cast("long").alias("tid"),
-        "task_id",
-        "pfw_attempt_id",
-        "execname",
-        "log_file",
-        F.col("opened_at").alias("ingest_time"),
-    )
-    return lines.join(labels, "log_id")
+    no_tid = F.lit(None).cast("long").alias("tid")
+    labels = manifest.select(*_LABELS, no_tid, F.col("opened_at").alias("ingest_time"))
+    return arrange_chunks(lines).join(labels)

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from logsieve.plans.joins import join_null_safe
@@ -28,7 +28,7 @@ _MIN_PARTITION_ROWS = 2_000
 _MAX_PARTITION_ROWS = 4_000_000
 _BLOCKS_PER_PARTITION = 8
 _SAMPLES_PER_BLOCK = 32
-_PROBE_ROWS = 512
+_PROBE_ROWS = 2_000
 _SEED = 1
 
 
@@ -54,7 +54,7 @@ class Blocks:
 
     @property
     def columns(self) -> list[str]:
-        """The columns to group or partition the result of `assign` by, to work block by block."""
+        """The columns to group or partition assigned rows by, to work block by block."""
         return [*self.keys, "block", "split", "lane"] if self.any_split else list(self.keys)
 
     def window(self, descending: bool = False) -> WindowSpec:
@@ -62,54 +62,97 @@ class Blocks:
         direction = F.desc if descending else F.asc
         return Window.partitionBy(*self.columns).orderBy(*map(direction, self.order))
 
-    def assign(self, rows: DataFrame) -> DataFrame:
+    def assign(self, rows: DataFrame) -> "Blocked":
         """Partitions the rows by block.
 
         If any group is cut, this adds `split`, true for the rows of such groups, `block`, which
         rises with the order, and `lane`, which deals a group's blocks out to the partitions.
         """
         if not self.any_split:
-            return rows.repartition(self.partitions, *self.keys)
-        rows = join_null_safe(rows, F.broadcast(self.cuts), self.keys, "left")
-        rows = rows.withColumns({"split": F.isnotnull("cuts"), "block": F.lit(0)})
+            return Blocked(rows.repartition(self.partitions, *self.keys), self)
+        rows = self._with_cuts(rows).withColumn("block", F.lit(0))
         # A binary search, one projection per step, which keeps it inside generated code.
         for power in reversed(range(self.most_cuts.bit_length())):
             further = F.col("block") + 2**power
             reached = F.get("cuts", further - 1) <= F.struct(*self.order)
             rows = rows.withColumn("block", F.when(reached, further).otherwise(F.col("block")))
-        lane = F.pmod(F.hash(*self.keys).cast("long") + F.col("block"), self.partitions)
-        rows = rows.drop("cuts").withColumn("lane", lane.cast("int"))
-        return rows.repartitionById(self.partitions, "lane")
+        return Blocked(self._into_lanes(rows), self)
 
-    def release(self, rows: DataFrame) -> DataFrame:
-        """Removes the columns that `assign` added."""
-        return rows.drop("block", "split", "lane")
+    def copy_to_each(self, per_group: DataFrame) -> DataFrame:
+        """Sends a table's row for a group to each of that group's blocks."""
+        if not self.any_split:
+            return per_group
+        every_block = F.sequence(F.lit(0), F.coalesce(F.array_size("cuts"), F.lit(0)))
+        copies = self._with_cuts(per_group).withColumn("block", F.explode(every_block))
+        return self._into_lanes(copies)
+
+    def _with_cuts(self, rows: DataFrame) -> DataFrame:
+        return join_null_safe(rows, F.broadcast(self.cuts), self.keys, "left")
+
+    def _into_lanes(self, rows: DataFrame) -> DataFrame:
+        lane = F.pmod(F.hash(*self.keys).cast("long") + F.col("block"), self.partitions).cast("int")
+        # A nullable join key would get a filter, with the whole search for the block inlined.
+        placed = {"split": F.isnotnull("cuts"), "lane": F.coalesce(lane, F.lit(0))}
+        return rows.withColumns(placed).drop("cuts").repartitionById(self.partitions, "lane")
+
+
+@dataclass(frozen=True)
+class Blocked:
+    """Rows that are partitioned into `blocks`, and the operations that leave them where they are."""
+
+    rows: DataFrame
+    blocks: Blocks
+
+    def where(self, condition: Column | str) -> "Blocked":
+        return replace(self, rows=self.rows.where(condition))
+
+    def with_columns(self, **columns: Column) -> "Blocked":
+        return replace(self, rows=self.rows.withColumns(columns))
+
+    def join(self, per_group: DataFrame, how: str = "inner") -> "Blocked":
+        """Joins a table of any size with a row per group. Only that table is shuffled."""
+        copies = self.blocks.copy_to_each(per_group)
+        return replace(self, rows=self.rows.join(copies, self.blocks.columns, how))
+
+    def release(self) -> DataFrame:
+        """The rows without the columns that identify their block."""
+        return self.rows.drop("block", "split", "lane")
 
 
 def plan_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Blocks:
-    """Finds the groups too large for one task, reading only the key and order columns.
+    """Finds the groups too large for one task, in one pass over the key and order columns.
 
     Blocks are sized so that a few fill a partition, but hold no fewer rows than the setting
     `spark.logsieve.minBlockRows`.
     """
-    spark = rows.sparkSession
-    min_rows = int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(DEFAULT_MIN_BLOCK_ROWS)))
+    conf = rows.sparkSession.conf
+    min_rows = int(conf.get(MIN_BLOCK_ROWS_SETTING, str(DEFAULT_MIN_BLOCK_ROWS)))
     stride = min(_SAMPLES_PER_BLOCK, min_rows)
-
-    # A small input, such as a micro-batch, is settled by one short job.
-    probe = rows.select(*keys).sample(stride / min_rows, _SEED).coalesce(1).take(_PROBE_ROWS)
-    is_small = len(probe) < _PROBE_ROWS
-    total = len(probe) * min_rows / stride if is_small else rows.count()
-
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    wanted = max(min(configured, total / _MIN_PARTITION_ROWS), total / _MAX_PARTITION_ROWS, 1)
-    whole = Blocks(tuple(keys), tuple(order), min(math.ceil(wanted), MAX_CUTS))
-    if is_small and max(Counter(probe).values(), default=0) <= stride:
-        return whole
-
-    block_rows = max(min_rows, total / min(MAX_CUTS, whole.partitions * _BLOCKS_PER_PARTITION))
     positions = rows.select(*keys, F.struct(*order).alias("position"))
-    return _cut(whole, positions.sample(stride / block_rows, _SEED), stride)
+    sample = positions.sample(stride / min_rows, _SEED).persist()
+    try:
+        # A small input, such as a micro-batch, is settled by this alone.
+        probe = sample.select(*keys).coalesce(1).take(_PROBE_ROWS)
+        is_small = len(probe) < _PROBE_ROWS
+        total = (len(probe) if is_small else sample.count()) * min_rows / stride
+
+        partitions = _partitions_for(total, int(conf.get("spark.sql.shuffle.partitions")))
+        block_rows = max(min_rows, total / min(MAX_CUTS, partitions * _BLOCKS_PER_PARTITION))
+        whole = Blocks(tuple(keys), tuple(order), partitions)
+        if is_small and max(Counter(probe).values(), default=0) <= stride:
+            return whole
+        return _cut(whole, sample.sample(min_rows / block_rows, _SEED + 1), stride)
+    finally:
+        sample.unpersist()
+
+
+def _partitions_for(rows: float, configured: int) -> int:
+    """The configured number, unless that makes partitions tiny or huge.
+
+    Adaptive execution would merge partitions by their bytes, and so underrate the cost of matching.
+    """
+    wanted = max(min(configured, rows / _MIN_PARTITION_ROWS), rows / _MAX_PARTITION_ROWS, 1)
+    return min(math.ceil(wanted), MAX_CUTS)
 
 
 def _cut(whole: Blocks, sample: DataFrame, stride: int) -> Blocks:

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from logsieve.plans.blocks import Blocks, plan_blocks
+from logsieve.plans.blocks import Blocked, Blocks, plan_blocks
 from logsieve.plans.joins import join_null_safe
 
 
@@ -55,14 +55,14 @@ def with_running(
 ) -> DataFrame:
     """Adds running aggregates within `keys` by `order`, which must be unique in a group.
 
-    `rows` is read several times, so materialize it first if it is costly to compute.
+    `rows` is read up to three times, so materialize it first if it is costly to compute.
     """
-    blocks = plan_blocks(rows, keys, order)
-    return blocks.release(running_in_blocks(blocks.assign(rows), blocks, **columns))
+    return add_running(plan_blocks(rows, keys, order).assign(rows), **columns).release()
 
 
-def running_in_blocks(rows: DataFrame, blocks: Blocks, **columns: Running) -> DataFrame:
-    """`with_running` for rows that are already assigned to blocks."""
+def add_running(blocked: Blocked, **columns: Running) -> Blocked:
+    """`with_running` for rows that are already in blocks."""
+    rows, blocks = blocked.rows, blocked.blocks
     parts = {
         name: [spec.aggregate(spec.value).over(_preceding(blocks.window(spec.after)))]
         for name, spec in columns.items()
@@ -73,7 +73,7 @@ def running_in_blocks(rows: DataFrame, blocks: Blocks, **columns: Running) -> Da
         for name in columns:
             parts[name].append(F.col("beyond")[name])
     combined = {name: spec.combine(parts[name]) for name, spec in columns.items()}
-    return rows.withColumns(combined).drop("beyond")
+    return Blocked(rows.withColumns(combined).drop("beyond"), blocks)
 
 
 def _beyond_each_block(rows: DataFrame, blocks: Blocks, columns: dict[str, Running]) -> DataFrame:

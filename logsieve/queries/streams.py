@@ -11,6 +11,7 @@ from logsieve.sources.site import Site
 from logsieve.streaming import dashboards, extraction
 from logsieve.streaming.ordering import divert_late_chunks
 from logsieve.streaming.replay import FileReplay, TableReplay, play
+from logsieve.streaming.revision import extract_unordered
 
 IDLE_AFTER = timedelta(minutes=10)
 
@@ -44,8 +45,7 @@ def stream_unordered_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Keeps the message table right while chunks arrive as they really did, some of them late."""
     site = Site(spark, folder)
     chunks = _by_time(site.chunks)
-    job = extraction.extract_unordered(chunks.stream, site.load_rules(), _output(spark))
-    return play(job, [chunks])
+    return play(extract_unordered(chunks.stream, site.load_rules(), _output(spark)), [chunks])
 
 
 def stream_log_folder(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,20 +30,21 @@ class Archive(Table):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, "name STRING, line_no BIGINT, line STRING", key=["name"])
 
-    def read(self) -> DataFrame:
-        """All lines, numbered from 1 within each name."""
-        return self._numbered(F.lit(True))
+    def read(self, since: int = 1) -> DataFrame:
+        """The lines, numbered from 1 within each name."""
+        number = F.substring_index("commit", "-", 1).cast("long")
+        return self._numbered(F.lit(True)).where(number >= since).select(self.schema.names)
 
     def read_log(self, name: str) -> DataFrame:
         """The lines archived under one name."""
         in_its_shard = F.col("shard") == _shard(F.lit(name), F.col("shards"))
-        return self._numbered(in_its_shard & (F.col("name") == name))
+        return self._numbered(in_its_shard & (F.col("name") == name)).select(self.schema.names)
 
     def _numbered(self, wanted: Column) -> DataFrame:
         commits = self._live_commits()
         lines = self._current_rows(commits).where(wanted)
         if len(commits) < 2:
-            return lines.select(self.schema.names)
+            return lines
         extents = lines.groupBy("name", "commit").agg(
             F.min("line_no").alias("first"), F.count("*").alias("lines")
         )
@@ -51,8 +52,7 @@ class Archive(Table):
         shift = last - F.col("lines") + 1 - F.col("first")
         shifts = extents.select("name", "commit", shift.alias("shift")).where(F.col("shift") != 0)
         shifted = lines.join(splittable(shifts), ["name", "commit"], "left")
-        line_no = F.col("line_no") + F.coalesce("shift", F.lit(0))
-        return shifted.select("name", line_no.alias("line_no"), "line")
+        return shifted.withColumn("line_no", F.col("line_no") + F.coalesce("shift", F.lit(0)))
 
     def sizes(self) -> DataFrame:
         """Each `name` with its number of `lines` and of `chars`, not counting line feeds."""

@@ -4,6 +4,7 @@ import re
 import uuid
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +13,24 @@ from pyspark.sql.types import StructType
 from logsieve.plans.joins import splittable
 from logsieve.sources.filesystem import Folder
 
-_COMMIT = re.compile(r"commit=(?P<number>\d+)-(?P<kind>[a-z]+)-(?P<label>[\w.-]+)")
+_COMMIT_FOLDER = re.compile(r"commit=(\d+)-([a-z]+)-([\w.-]+)")
 
 # Readers pay a join for commits that supersede rows, so this many are folded into a snapshot.
 _MAX_SUPERSEDING_COMMITS = 32
 
 
+class Commit(NamedTuple):
+    """One change of a table. The names of commits sort in the order in which they were made."""
+
+    number: int
+    kind: str
+    label: str
+
+    @property
+    def name(self) -> str:
+        return f"{self.number:010d}-{self.kind}-{self.label}"
+
+
 class Table:
     """A folder with one subfolder for each commit.
 
@@ -36,16 +49,20 @@ class Table:
         self._folder = Folder(spark, path)
         self.path = self._folder.path
 
-    def read(self) -> DataFrame:
-        """The current rows. Later commits do not change what this DataFrame returns."""
-        return self._current_rows(self._live_commits()).select(self.schema.names)
+    def read(self, since: int = 1) -> DataFrame:
+        """The current rows, of all commits or of those from a number on.
+
+        Later commits do not change what this DataFrame returns.
+        """
+        commits = [commit for commit in self._live_commits() if commit.number >= since]
+        return self._current_rows(commits).select(self.schema.names)
 
     def has_commit(self, label: str) -> bool:
-        return any(commit["label"] == label for commit in self._commits())
+        return any(commit.label == label for commit in self._commits())
 
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
-        """Adds the rows."""
-        self._commit("append", rows, label)
+    def append(self, rows: DataFrame, label: str | None = None) -> int:
+        """Adds the rows, and returns the number of their commit."""
+        return self._commit("append", rows, label).number
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Adds the rows in place of all stored rows with the same keys."""
@@ -67,18 +84,19 @@ class Table:
         reader = self.spark.read.schema(StructType(self.schema.fields[:]).add("commit", "string"))
         return reader.option("basePath", self.path).parquet(*paths) if paths else reader.parquet()
 
-    def _commits(self) -> list[re.Match]:
-        return list(filter(None, map(_COMMIT.fullmatch, self._folder.names())))
+    def _commits(self) -> list[Commit]:
+        folders = filter(None, map(_COMMIT_FOLDER.fullmatch, self._folder.names()))
+        return [Commit(int(folder[1]), folder[2], folder[3]) for folder in folders]
 
-    def _live_commits(self) -> list[re.Match]:
+    def _live_commits(self) -> list[Commit]:
         commits = self._commits()
-        snapshots = (place for place, commit in enumerate(commits) if commit["kind"] == "snapshot")
+        snapshots = (place for place, commit in enumerate(commits) if commit.kind == "snapshot")
         return commits[max(snapshots, default=0) :]
 
-    def _paths(self, commits: list[re.Match], kind: str | None = None) -> list[str]:
-        return [f"{self.path}/{commit[0]}" for commit in commits if kind in (None, commit["kind"])]
+    def _paths(self, commits: list[Commit], kind: str | None = None) -> list[str]:
+        return [f"{self.path}/commit={one.name}" for one in commits if kind in (None, one.kind)]
 
-    def _current_rows(self, commits: list[re.Match]) -> DataFrame:
+    def _current_rows(self, commits: list[Commit]) -> DataFrame:
         rows = self._read_rows(self._paths(commits))
         superseded = []
         if upserts := self._paths(commits[1:], "upsert"):
@@ -96,27 +114,27 @@ class Table:
 
     def _commit(
         self, kind: str, rows: DataFrame, label: str | None, keys: DataFrame | None = None
-    ) -> None:
+    ) -> Commit:
         self._check_schema(rows)
-        attempt = uuid.uuid4().hex
-        commits = self._commits()
-        if any(commit["label"] == label for commit in commits):
-            return
-        number = int(commits[-1]["number"]) + 1 if commits else 1
-        name = f"{number:010d}-{kind}-{label or attempt}"
-        if not _COMMIT.fullmatch(f"commit={name}"):
+        attempt, earlier = uuid.uuid4().hex, self._commits()
+        for commit in earlier:
+            if commit.label == label:
+                return commit
+        commit = Commit(earlier[-1].number + 1 if earlier else 1, kind, label or attempt)
+        if not _COMMIT_FOLDER.fullmatch(f"commit={commit.name}"):
             raise ValueError(f"A label may hold only letters, digits, '_', '.' and '-': {label!r}")
 
         staged = Folder(self.spark, f"{self.path}/_staged/{attempt}")
         self._write_rows(rows.select(self.schema.names), staged.path)
-        if keys is not None and commits:
-            keys.withColumn("commit", F.lit(name)).write.parquet(_keys_folder(staged.path))
-        staged.move_to(f"{self.path}/commit={name}")
+        if keys is not None and earlier:
+            keys.withColumn("commit", F.lit(commit.name)).write.parquet(_keys_folder(staged.path))
+        staged.move_to(*self._paths([commit]))
 
         if kind in ("upsert", "replace"):
-            superseding = [one for one in self._live_commits()[1:] if one["kind"] != "append"]
-            if len(superseding) >= _MAX_SUPERSEDING_COMMITS:
+            superseding = sum(one.kind != "append" for one in self._live_commits()[1:])
+            if superseding >= _MAX_SUPERSEDING_COMMITS:
                 self.compact()
+        return commit
 
     def _check_schema(self, rows: DataFrame) -> None:
         declared = {(field.name, field.dataType.simpleString()) for field in self.schema}

@@ -5,9 +5,7 @@ from pyspark.sql import functions as F
 
 from logsieve import schemas
 from logsieve.operators.lines import arrange_chunks
-from logsieve.plans.blocks import plan_blocks
-from logsieve.plans.joins import splittable
-from logsieve.plans.running import max_before, running_in_blocks
+from logsieve.plans.running import add_running, max_before
 from logsieve.plans.scratch import materialize
 from logsieve.sources.table import Table
 from logsieve.streaming.job import StreamJob, for_each_batch
@@ -53,7 +51,6 @@ def _with_passed_seq(batch: DataFrame, progress: DataFrame) -> DataFrame:
     Chunks with equal times arrive in ascending order, so a higher one is always strictly earlier.
     """
     unseen = F.isnull("latest") | (F.struct(*_ARRIVAL_ORDER) > F.col("latest"))
-    fresh = batch.join(splittable(progress), "log_id", "left").where(unseen)
-    blocks = plan_blocks(batch, ["log_id"], _ARRIVAL_ORDER)
-    ranked = running_in_blocks(arrange_chunks(fresh, blocks), blocks, ahead=max_before("chunk_seq"))
+    fresh = arrange_chunks(batch, order=_ARRIVAL_ORDER).join(progress, "left").where(unseen)
+    ranked = add_running(fresh, ahead=max_before("chunk_seq")).rows
     return ranked.select(*batch.columns, F.greatest("ahead", "highest").alias("passed_seq"))

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from logsieve import Site, extract_messages, messages_for_tasks
 from logsieve.analysis import estimates, summaries
+from logsieve.operators.options import with_configs
 from logsieve.plans import running
+from logsieve.plans.blocks import MIN_BLOCK_ROWS_SETTING
 from logsieve.plans.graphs import connected_components, resolve_forest
 from logsieve.plans.joins import splittable
 from logsieve.plans.scratch import materialize, scratch_folder
@@ -124,6 +126,17 @@ def test_the_scan_shuffles_the_text_once_and_then_only_its_messages(site, plan_o
     assert "EvalPython" not in plan and "from_json" not in plan
 
 
+@pytest.mark.parametrize("min_block_rows", ["100", "100000"])
+def test_a_large_manifest_is_joined_without_moving_the_text_again(site, plan_of, min_block_rows):
+    site = Site(site.spark.newSession(), site.folder)
+    site.spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    site.spark.conf.set(MIN_BLOCK_ROWS_SETTING, min_block_rows)
+    rules = RULES.with_configs({1: RULES})
+    plan = plan_of(extract_messages(with_configs(site.chunks, site.manifest), rules))
+    assert plan.count("SortMergeJoin") == 1
+    assert plan.count(" Exchange ") == len(["chunks", "manifest", "messages"])
+
+
 def test_a_short_list_of_tasks_reaches_the_scan(site, plan_of):
     assert "PushedFilters: [In(task_id, [1,2])]" in plan_of(messages_for_tasks(site.messages, [2, 1]))
 

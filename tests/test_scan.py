@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logsieve import FilterRule, MatchRule, RuleSet, clean_chunks, extract_messages, number_lines
 from logsieve.operators import assembly
-from logsieve.operators.lines import plan_log_blocks, with_chunk_time
+from logsieve.operators.lines import arrange_chunks, with_chunk_time
 from logsieve.operators.messages import extract_self_dated
 from logsieve.plans.blocks import MIN_BLOCK_ROWS_SETTING
 from tests import brute_force
@@ -172,7 +172,7 @@ def test_a_runaway_traceback_is_followed_through_many_blocks(spark, tiny_blocks)
     spark.conf.set(MIN_BLOCK_ROWS_SETTING, "1000")
     lines = ["Traceback:", *["File"] * 3000, *[""] * 3001, "error after"]
     chunks = chunk_frame(spark, log(lines))
-    assert plan_log_blocks(chunks).most_cuts > 2
+    assert arrange_chunks(chunks).blocks.most_cuts > 2
     whole = "\n".join(lines[:-1])
     assert texts(spark, lines) == [whole[:3998] + "?", "error after"]
     uncut = rows_of(assembly.assemble_messages(chunks, RULES), "head_line", "message")
@@ -181,7 +181,7 @@ def test_a_runaway_traceback_is_followed_through_many_blocks(spark, tiny_blocks)
 
 def test_a_flood_of_copies_is_folded_before_it_reaches_a_block(spark, tiny_blocks):
     chunks = chunk_frame(spark, log(["a", "b\nc", "d"]) + log(["b\nc"], first_seq=2) * 500)
-    assert plan_log_blocks(chunks).crowded
+    assert arrange_chunks(chunks).blocks.crowded
     numbered = rows_of(number_lines(chunks, RULES), "line_no", "line")
     assert numbered == [(1, "a"), (2, "b"), (3, "c"), (4, "d")]
 
@@ -191,7 +191,7 @@ def test_a_log_with_most_of_the_rows_is_spread_evenly(spark):
         F.when(F.col("id") % 3 > 0, "hot").otherwise(F.col("id").cast("string")).alias("log_id"),
         (F.col("id") * F.col("id")).alias("chunk_seq"),
     )
-    assigned = plan_log_blocks(chunks).assign(chunks)
+    assigned = arrange_chunks(chunks).rows
     sizes = [size for _, size in assigned.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 600_000
     assert max(sizes) < 1.6 * 600_000 / 8

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from logsieve import Archive, number_lines, schemas
 from logsieve.sources.table import Table
-from logsieve.streaming import dashboards, extraction
+from logsieve.streaming import dashboards, extraction, revision
 from logsieve.streaming.job import read_stream
 from logsieve.streaming.ordering import divert_late_chunks
 from tests import brute_force
@@ -105,7 +105,7 @@ def test_after_every_unordered_batch_the_table_equals_a_full_scan(inbox, output)
     for early, late in ((0, 2), (1, 3), (2, 3)):
         batches[late] += batches[early][3::11]
         del batches[early][3::11]
-    job, received = extraction.extract_unordered(inbox.stream, RULES, output), []
+    job, received = revision.extract_unordered(inbox.stream, RULES, output), []
     for batch in batches:
         received += batch
         assert inbox.feed(job, batch) == rows_of(brute_force.scan(received, RULES))
