@@ -68,10 +68,10 @@ def audit_message_table(messages: DataFrame, tasks: DataFrame, match_rules: Data
     checked = per_attempt.join(recorded, "task_id", "left").withColumns(counts)
     problems = checked.unpivot("task_id", list(counts), "problem", "n_rows").where(n_rows > 0)
 
-    scanned = messages.dropna(subset=MESSAGE_KEY)
-    repeated_keys = scanned.groupBy(MESSAGE_KEY).count().where(F.col("count") > 1)
+    scanned = messages.dropna(subset=MESSAGE_KEY).groupBy(*MESSAGE_KEY, "task_id").count()
+    repeated_keys = scanned.groupBy(MESSAGE_KEY).agg(F.sum("count").alias("n_rows")).where(n_rows > 1)
     repeats = scanned.join(splittable(repeated_keys), MESSAGE_KEY, "semi").select(
-        "task_id", F.lit("repeated_key").alias("problem"), F.lit(1).alias("n_rows")
+        "task_id", F.lit("repeated_key").alias("problem"), F.col("count").alias("n_rows")
     )
     found = problems.unionByName(repeats)
     return found.groupBy("task_id", "problem").agg(F.sum(n_rows).alias("n_rows"))

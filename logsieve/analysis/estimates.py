@@ -7,6 +7,7 @@ from logsieve.functions.outcomes import has_level
 from logsieve.functions.text import signature
 from logsieve.functions.times import micros_between
 from logsieve.operators.lines import clean_chunks, split_lines
+from logsieve.plans.joins import join_salted
 from logsieve.rules import RuleSet
 from logsieve.schemas import ERROR
 
@@ -45,7 +46,8 @@ def time_to_error(messages: DataFrame, tasks: DataFrame) -> DataFrame:
     """For each executable list, quantiles of how many microseconds into a run errors are logged."""
     runs = tasks.select("task_id", "execname", "start_time").dropna()
     delay = micros_between(F.col("start_time"), F.col("message_time"))
-    delays = messages.where(has_level(ERROR)).join(runs, "task_id").withColumn("delay", delay)
+    errors = messages.where(has_level(ERROR)).select("task_id", "message_time")
+    delays = join_salted(errors, runs, ["task_id"]).withColumn("delay", delay)
     percents = (50, 90, 99)
     summary = delays.groupBy("execname").agg(
         F.count("*").alias("errors"),

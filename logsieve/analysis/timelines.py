@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from logsieve.functions.outcomes import has_level
 from logsieve.functions.times import micros_between, slot_start, time_slot
 from logsieve.plans.graphs import connected_components
-from logsieve.plans.joins import splittable
+from logsieve.plans.joins import join_salted, splittable
 from logsieve.plans.running import max_before, sum_before, with_running
 from logsieve.plans.scratch import materialize
-from logsieve.plans.sessions import with_burst_start
+from logsieve.plans.sessions import tally_bursts
 from logsieve.schemas import ERROR, WARNING
 
 
@@ -39,10 +39,11 @@ def attempt_timeline(messages: DataFrame) -> DataFrame:
 def error_bursts(messages: DataFrame, quiet: timedelta = timedelta(minutes=5)) -> DataFrame:
     """Cuts each attempt's errors into bursts, wherever more than `quiet` passes between two."""
     errors = messages.where(has_level(ERROR))
-    in_bursts = with_burst_start(errors, ["pfw_attempt_id"], "message_time", quiet)
-    return in_bursts.groupBy("pfw_attempt_id", "burst_start").agg(
-        F.max("message_time").alias("burst_end"),
-        F.count("*").alias("errors"),
+    sources = ["task_id", "ops_message_pattern_id"]
+    tallies = tally_bursts(errors, ["pfw_attempt_id"], "message_time", quiet, by=sources)
+    return tallies.groupBy("pfw_attempt_id", "burst_start").agg(
+        F.max("last").alias("burst_end"),
+        F.sum("events").alias("errors"),
         F.count_distinct("task_id").alias("tasks"),
         F.count_distinct("ops_message_pattern_id").alias("rules"),
     )
@@ -92,7 +93,8 @@ def warning_before_error(messages: DataFrame) -> DataFrame:
     )
     latest = with_running(materialize(moments), moment[:1], moment[1:], warning=max_before("given"))
     forewarned = latest.where("has_error").select(*moment, "warning")
-    paired = messages.where(has_level(ERROR)).join(splittable(forewarned), moment, "left")
+    errors = messages.where(has_level(ERROR)).select(*moment, "ops_message_pattern_id", "message")
+    paired = join_salted(errors, forewarned, moment, "left")
     lead = micros_between(F.col("warning.warning_time"), F.col("message_time"))
     return paired.select("task_id", *described("error"), "warning.*", lead.alias("lead_us"))
 
@@ -110,7 +112,7 @@ def incident_groups(
     places = F.array(F.concat(F.lit("attempt "), "pfw_attempt_id"), F.concat(F.lit("host "), "exec_host"))
     located = errors.withColumn("place", F.explode(F.array_compact(places)))
     burst = ["place", "burst_start"]
-    members = with_burst_start(located, ["place"], "message_time", within)
+    members = tally_bursts(located, ["place"], "message_time", within, by=["task_id"])
     members = materialize(members.select(*burst, "task_id").distinct())
     leaders = members.groupBy(burst).agg(F.min("task_id").alias("other"))
     links = members.join(splittable(leaders), burst).select(F.col("task_id").alias("node"), "other")

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logsieve.functions.matching import scope_columns
 from logsieve.jobs.reporting import report_logs
-from logsieve.operators.lines import arrange_chunks, number_lines
+from logsieve.operators.lines import CHUNK_KEY, arrange_chunks, number_lines
 from logsieve.operators.options import OVERWRITE, has_valid_mode, open_mode
-from logsieve.plans.joins import splittable
+from logsieve.plans.joins import join_salted, splittable
 from logsieve.plans.scratch import materialize
 from logsieve.rules import RuleSet
 from logsieve.sources.archive import Archive
@@ -34,7 +35,8 @@ def archive_by_name(
         .where(F.isnull("last_overwrite") | (opening >= F.col("last_overwrite")))
         .select("log_id", "opened_at", F.col("log_file").alias("name"))
     )
-    written = chunks.join(materialize(surviving), "log_id")
+    needed = chunks.select(*CHUNK_KEY, "text", *scope_columns(rules))
+    written = join_salted(needed, materialize(surviving), ["log_id"])
     by_name = arrange_chunks(written, ["name"], ["opened_at", "log_id", "chunk_seq"])
     lines = number_lines(by_name, rules).select("name", "line_no", "line")
 

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logsieve.plans.joins import splittable
+from logsieve.plans.joins import join_salted, splittable
 from logsieve.plans.scratch import materialize
 
 TEMPLATES = "template STRING, template_lines BIGINT"
@@ -29,20 +29,20 @@ class LineTemplates:
     by_shape: DataFrame
 
     def apply(self, lines: DataFrame) -> DataFrame:
-        """Adds `template` and `template_lines` to the lines that have a learned shape."""
-        return lines.withColumn("shape", _shape("line")).join(self.by_shape, "shape").drop("shape")
+        """Replaces `shape` by `template` and `template_lines`, in the lines whose shape is known."""
+        return join_salted(lines, self.by_shape, ["shape"]).drop("shape")
 
 
 def learn_templates(
     lines: DataFrame, min_variants: int = 3, passes: int = 2, min_literal_share: float = 0.85
 ) -> LineTemplates:
-    """Learns from all lines that have a token.
+    """Learns from the `shape`, as `line_shape` gives it, of all lines that have a token.
 
     A place is variable if it has `min_variants` different tokens. A second pass finds places that
     only show once others are masked. At least `min_literal_share` of all tokens without a digit
     stay literal: the merges that cost the fewest for each template saved are made first.
     """
-    counted = lines.groupBy(_shape("line").alias("shape")).agg(F.count("*").alias("lines"))
+    counted = lines.groupBy("shape").agg(F.count("*").alias("lines"))
     shapes = materialize(counted).where(F.col("shape") != "").withColumn("template", F.col("shape"))
     literals = F.size(F.array_remove(F.split("shape", " "), WILDCARD))
     (literal_tokens,) = shapes.agg(F.sum(literals * F.col("lines"))).first()
@@ -62,7 +62,7 @@ def learn_templates(
     return LineTemplates(templates, materialize(by_shape))
 
 
-def _shape(line: Column | str) -> Column:
+def line_shape(line: Column | str) -> Column:
     """The line's tokens between single spaces, with a wildcard for each that holds a digit."""
     spaced = F.trim(F.regexp_replace(line, r"[ \t]{2,}+|\t", " "))
     return F.regexp_replace(spaced, r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+", WILDCARD)

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logsieve.plans.joins import splittable
+from logsieve.plans.joins import join_salted
 from logsieve.plans.running import sum_before, with_running
 from logsieve.plans.scratch import materialize
 
@@ -21,8 +21,8 @@ def messages_for_tasks(messages: DataFrame, tasks: DataFrame | Iterable[int | No
         if len(ids) <= _MAX_PUSHED_IDS:
             return messages.where(F.col("task_id").isin(ids))
         tasks = messages.sparkSession.createDataFrame(pa.table({"task_id": ids}))
-    wanted = splittable(tasks.select("task_id").distinct())
-    return messages.join(wanted, "task_id", "semi").select(messages.columns)
+    wanted = tasks.select(F.col("task_id").cast(messages.schema["task_id"].dataType)).distinct()
+    return join_salted(messages, wanted, ["task_id"], "semi").select(messages.columns)
 
 
 def group_by_task(messages: DataFrame, page_size: int = 1000) -> DataFrame:

@@ -17,9 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from logsieve.plans.joins import join_null_safe
-
-MIN_BLOCK_ROWS_SETTING = "spark.logsieve.minBlockRows"
-DEFAULT_MIN_BLOCK_ROWS = 32_768
+from logsieve.plans.settings import min_block_rows, shuffle_partitions
 
 # Upper bound on the number of cuts, and so on everything that is broadcast per block.
 MAX_CUTS = 131_072
@@ -125,8 +123,7 @@ def plan_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> B
     Blocks are sized so that a few fill a partition, but hold no fewer rows than the setting
     `spark.logsieve.minBlockRows`.
     """
-    conf = rows.sparkSession.conf
-    min_rows = int(conf.get(MIN_BLOCK_ROWS_SETTING, str(DEFAULT_MIN_BLOCK_ROWS)))
+    min_rows = min_block_rows(rows.sparkSession)
     stride = min(_SAMPLES_PER_BLOCK, min_rows)
     positions = rows.select(*keys, F.struct(*order).alias("position"))
     sample = positions.sample(stride / min_rows, _SEED).persist()
@@ -136,7 +133,7 @@ def plan_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> B
         is_small = len(probe) < _PROBE_ROWS
         total = (len(probe) if is_small else sample.count()) * min_rows / stride
 
-        partitions = _partitions_for(total, int(conf.get("spark.sql.shuffle.partitions")))
+        partitions = _partitions_for(total, shuffle_partitions(rows.sparkSession))
         block_rows = max(min_rows, total / min(MAX_CUTS, partitions * _BLOCKS_PER_PARTITION))
         whole = Blocks(tuple(keys), tuple(order), partitions)
         if is_small and max(Counter(probe).values(), default=0) <= stride:

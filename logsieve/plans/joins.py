@@ -5,6 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logsieve.plans.settings import min_block_rows, shuffle_partitions
+
+_MAX_SALTED_KEYS = 64
+_SAMPLES_OF_A_HOT_KEY = 32
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A join on equally named columns in which null equals null."""
@@ -20,3 +25,28 @@ def splittable(lookup: DataFrame) -> DataFrame:
     a shuffle. An aggregate would pass its partitioning on and so pin each hot key to one task.
     """
     return lookup.hint("rebalance")
+
+
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner, left, semi or anti join in which the commonest keys of `rows` use all partitions.
+
+    Their rows are scattered, and their rows of `lookup` are copied to wherever those land. Unlike
+    adaptive execution this goes by rows rather than compressed bytes, at the price of reading a
+    sample of `rows` first. The keys must have the same types on both sides.
+    """
+    spark, key = rows.sparkSession, F.xxhash64(*keys)
+    hot_rows = min_block_rows(spark)
+    rate = min(1.0, _SAMPLES_OF_A_HOT_KEY / hot_rows)
+    counts = rows.select(key.alias("key")).sample(rate, seed=1).groupBy("key").count()
+    commonest = counts.where(F.col("count") > hot_rows * rate).orderBy(F.desc("count"))
+    hot_keys = [row.key for row in commonest.take(_MAX_SALTED_KEYS)]
+    if not hot_keys:
+        return rows.join(splittable(lookup), list(keys), how)
+
+    salts = F.when(key.isin(hot_keys), shuffle_partitions(spark)).otherwise(1)
+    # The partition tells exact copies apart, and a retried task scatters its rows as before.
+    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)
+    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return rows.withColumn("salt", salt).join(copies, [*keys, "salt"], how).drop("salt")

@@ -10,19 +10,27 @@ from logsieve.functions.times import time_slot
 from logsieve.plans.joins import splittable
 
 
-def with_burst_start(
-    events: DataFrame, keys: Sequence[str], time: str, quiet: timedelta
+def tally_bursts(
+    events: DataFrame, keys: Sequence[str], time: str, quiet: timedelta, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Adds `burst_start`, the first time of the event's burst. The keys must not be null.
+    """Partial counts of the `events` of each burst, split `by` further columns.
+
+    A row has the keys, which must not be null, the `burst_start`, the `by` columns, and the `last`
+    time of the events it counts. A burst can have several rows with the same `by` values.
 
     A burst ends when its group has no event for longer than `quiet`. That cannot happen within a
     time slot of that width, so only the slots are put in order, and a group has no more of those
     than the calendar allows.
     """
-    slotted = events.withColumn("slot", time_slot(F.col(time), quiet))
-    slots = slotted.groupBy(*keys, "slot").agg(F.min(time).alias("first"), F.max(time).alias("last"))
+    tallies = events.groupBy(*keys, time_slot(F.col(time), quiet).alias("slot"), *by).agg(
+        F.min(time).alias("first"), F.max(time).alias("last"), F.count("*").alias("events")
+    )
+    slots = tallies.groupBy(*keys, "slot").agg(
+        F.min("first").alias("first"), F.max("last").alias("last")
+    )
     in_order = Window.partitionBy(*keys).orderBy("slot")
     continues = F.col("first") - F.lag("last").over(in_order) <= F.lit(quiet)
     begun = slots.withColumn("begins", F.when(~continues.eqNullSafe(True), F.col("first")))
     starts = begun.select(*keys, "slot", F.max("begins").over(in_order).alias("burst_start"))
-    return slotted.join(splittable(starts), [*keys, "slot"])
+    placed = tallies.join(splittable(starts), [*keys, "slot"])
+    return placed.select(*keys, "burst_start", *by, "last", "events")

@@ -34,10 +34,11 @@ def learn_line_templates(spark: SparkSession, folder: str) -> DataFrame:
     """Every line with its learned template. The templates are also written as a table."""
     site = Site(spark, folder)
     numbered = number_lines(site.chunks, site.load_filters())
-    lines = materialize(numbered.select("log_id", "line_no", "line"))
+    shape = templates.line_shape("line").alias("shape")
+    lines = materialize(numbered.select("log_id", "line_no", shape))
     learned = templates.learn_templates(lines)
     Table(spark, _model_path(spark), templates.TEMPLATES).append(learned.templates)
-    return learned.apply(lines).drop("line")
+    return learned.apply(lines)
 
 
 def cluster_failures(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
 SELECT log_id, line_no, pattern, scope
 FROM numbered_lines
-JOIN (SELECT * FROM scopes JOIN ignore_rules USING (rule_set, scope)) USING (context)
-WHERE regexp_matches(line, '(?is)' || regex)
+JOIN regex_hits USING (context, line)
+JOIN (SELECT * FROM scopes JOIN ignore_rules USING (rule_set, scope)) USING (context, regex)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logsieve.plans.joins import splittable
+from logsieve.plans.settings import shuffle_partitions
 from logsieve.sources.table import Table
 
 # A log with more lines than this is written by several tasks.
@@ -63,7 +64,7 @@ class Archive(Table):
         )
 
     def _write_rows(self, rows: DataFrame, path: str) -> None:
-        shards = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        shards = shuffle_partitions(self.spark)
         name = F.col("name")
         for plain, escaped in _ESCAPES.items():
             name = F.replace(name, F.lit(plain), F.lit(escaped))

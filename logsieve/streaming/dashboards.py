@@ -14,9 +14,7 @@ from logsieve.rules import RuleSet
 from logsieve.schemas import ERROR
 from logsieve.sources.table import Table
 from logsieve.streaming.job import StreamJob, checkpointed, for_each_batch
-
-# Spark drops a row that is exactly as late as the watermark allows, so watermarks allow this more.
-_MARGIN = timedelta(minutes=1)
+from logsieve.streaming.repeats import interval, once_each
 
 
 def count_hits(
@@ -47,7 +45,7 @@ def alert_on_errors(
     """
     attributed = chunks.where(F.isnotnull("pfw_attempt_id"))
     errors = _chunks_with_hits(attributed, rules, lateness, only_level=ERROR)
-    window = F.window("arrived", _interval(length), _interval(step))
+    window = F.window("arrived", interval(length), interval(step))
     counts = errors.groupBy("pfw_attempt_id", window).agg(
         F.sum(F.size("levels")).alias("error_lines"),
         F.min("ingest_time").alias("first_seen"),
@@ -100,15 +98,13 @@ def attach_evidence(
     )
     posted_at, reported = F.col("ingest_time"), F.col("reported")
     slot = time_slot(F.col("posted_at"), look_back)
-    reports = (
-        posts.where((F.col("level") == ERROR) & F.isnotnull("task_id"))
-        .select("task_id", posted_at.alias("posted_at"), to_instant(posted_at).alias("reported"))
-        .withWatermark("reported", _interval(lateness + _MARGIN))
-        .dropDuplicates(["task_id", "reported"])
-        .withColumn("slot", F.explode(F.array(slot - 1, slot)))
+    posted = posts.where((F.col("level") == ERROR) & F.isnotnull("task_id")).select(
+        "task_id", posted_at.alias("posted_at"), to_instant(posted_at).alias("reported")
     )
+    reports = once_each(posted, ["task_id"], "reported", lateness)
     pairs = (
-        reports.join(evidence, ["task_id", "slot"])
+        reports.withColumn("slot", F.explode(F.array(slot - 1, slot)))
+        .join(evidence, ["task_id", "slot"])
         .where(F.col("arrived").between(reported - F.lit(look_back), reported))
         .select("task_id", "posted_at", *CHUNK_KEY, "printed_at", "error_line")
     )
@@ -134,20 +130,16 @@ def _chunks_with_hits(
 
     hits = F.filter(F.transform(lines_of(clean_text("text", rules)), as_hit), counts)
     if_any = F.explode(F.filter(F.array(hits), lambda found: F.size(found) > 0))
-    return (
-        chunks.withColumn("hits", if_any)
-        .select(
-            *CHUNK_KEY,
-            owning_task().alias("task_id"),
-            "pfw_attempt_id",
-            "ingest_time",
-            to_instant(F.col("ingest_time")).alias("arrived"),
-            F.col("hits.lvl").alias("levels"),
-            F.col("hits")[0].line.alias("first_hit"),
-        )
-        .withWatermark("arrived", _interval(lateness + _MARGIN))
-        .dropDuplicates([*CHUNK_KEY, "arrived"])
+    summaries = chunks.withColumn("hits", if_any).select(
+        *CHUNK_KEY,
+        owning_task().alias("task_id"),
+        "pfw_attempt_id",
+        "ingest_time",
+        to_instant(F.col("ingest_time")).alias("arrived"),
+        F.col("hits.lvl").alias("levels"),
+        F.col("hits")[0].line.alias("first_hit"),
     )
+    return once_each(summaries, CHUNK_KEY, "arrived", lateness)
 
 
 def _keep_current(aggregate: DataFrame, key: Sequence[str], output: str, name: str) -> StreamJob:
@@ -163,7 +155,3 @@ def _keep_current(aggregate: DataFrame, key: Sequence[str], output: str, name: s
             table.upsert(changed, label)
 
     return StreamJob(for_each_batch(aggregate, output, upsert).outputMode("update"), table.read)
-
-
-def _interval(duration: timedelta) -> str:
-    return f"{duration // timedelta(microseconds=1)} microseconds"

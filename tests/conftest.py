@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from logsieve import build_session
-from logsieve.plans.blocks import MIN_BLOCK_ROWS_SETTING
+from logsieve.plans.settings import MIN_BLOCK_ROWS
 from tests.odd_site import write_odd_site
 from tests.sql_results import SqlResults
 
@@ -25,9 +25,9 @@ def spark():
 @pytest.fixture
 def tiny_blocks(spark):
     """Has groups of more than a few rows cut into blocks, as huge ones are in production."""
-    spark.conf.set(MIN_BLOCK_ROWS_SETTING, "3")
+    spark.conf.set(MIN_BLOCK_ROWS, "3")
     yield
-    spark.conf.unset(MIN_BLOCK_ROWS_SETTING)
+    spark.conf.unset(MIN_BLOCK_ROWS)
 
 
 @pytest.fixture(params=["whole groups", "split groups"])

@@ -96,7 +96,8 @@ def test_templates_are_fewer_than_by_digits_alone_and_mostly_literal(spark, site
 def test_a_name_becomes_a_wildcard_and_common_wording_does_not(spark):
     names = ["ada", "bo", "cy", "di", "ed", "flo"]
     lines = [f" session\topened  for {name} on tty7 " for name in names] + names + ["heartbeat"] * 100
-    learned = templates.learn_templates(frame(spark, [{"line": line} for line in lines], "line STRING"))
+    rows = frame(spark, [{"line": line} for line in lines], "line STRING")
+    learned = templates.learn_templates(rows.withColumn("shape", templates.line_shape("line")))
     assert rows_of(learned.templates) == [("<*>", 6), ("heartbeat", 100), ("session opened for <*> on <*>", 6)]
 
 

@@ -10,11 +10,11 @@ from logsieve import Site, extract_messages, messages_for_tasks
 from logsieve.analysis import estimates, summaries
 from logsieve.operators.options import with_configs
 from logsieve.plans import running
-from logsieve.plans.blocks import MIN_BLOCK_ROWS_SETTING
+from logsieve.plans.settings import MIN_BLOCK_ROWS
 from logsieve.plans.graphs import connected_components, resolve_forest
 from logsieve.plans.joins import splittable
 from logsieve.plans.scratch import materialize, scratch_folder
-from logsieve.plans.sessions import with_burst_start
+from logsieve.plans.sessions import tally_bursts
 from tests.builders import RULES, frame, minutes, rows_of
 
 
@@ -66,9 +66,14 @@ def test_running_aggregates(spark, any_blocks):
 def test_a_pause_of_exactly_the_quiet_time_continues_a_burst(spark):
     events = [{"key": 1, "at": minutes(at)} for at in (0, 4, 9, 9, 14.001, 19, 60)]
     events.append({"key": 2, "at": minutes(12)})
-    bursts = with_burst_start(frame(spark, events, "key INT, at TIMESTAMP_NTZ"), ["key"], "at", timedelta(minutes=5))
-    starts = [start for *_, start in rows_of(bursts, "key", "at", "burst_start")]
-    assert starts == [minutes(at) for at in (0, 0, 0, 0, 14.001, 14.001, 60, 12)]
+    rows = frame(spark, events, "key INT, at TIMESTAMP_NTZ")
+    tallies = tally_bursts(rows, ["key"], "at", timedelta(minutes=5))
+    assert rows_of(tallies.groupBy("key", "burst_start").agg(F.max("last"), F.sum("events"))) == [
+        (1, minutes(0), minutes(9), 4),
+        (1, minutes(14.001), minutes(19), 2),
+        (1, minutes(60), minutes(60), 1),
+        (2, minutes(12), minutes(12), 1),
+    ]
 
 
 def test_forest_with_a_long_chain_and_cycles(spark):
@@ -130,7 +135,7 @@ def test_the_scan_shuffles_the_text_once_and_then_only_its_messages(site, plan_o
 def test_a_large_manifest_is_joined_without_moving_the_text_again(site, plan_of, min_block_rows):
     site = Site(site.spark.newSession(), site.folder)
     site.spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    site.spark.conf.set(MIN_BLOCK_ROWS_SETTING, min_block_rows)
+    site.spark.conf.set(MIN_BLOCK_ROWS, min_block_rows)
     rules = RULES.with_configs({1: RULES})
     plan = plan_of(extract_messages(with_configs(site.chunks, site.manifest), rules))
     assert plan.count("SortMergeJoin") == 1

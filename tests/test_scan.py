@@ -9,7 +9,7 @@ from logsieve import FilterRule, MatchRule, RuleSet, clean_chunks, extract_messa
 from logsieve.operators import assembly
 from logsieve.operators.lines import arrange_chunks, with_chunk_time
 from logsieve.operators.messages import extract_self_dated
-from logsieve.plans.blocks import MIN_BLOCK_ROWS_SETTING
+from logsieve.plans.settings import MIN_BLOCK_ROWS
 from tests import brute_force
 from tests.builders import RULES, START, chunk_frame, log, minutes, random_chunks, rows_of
 
@@ -169,7 +169,7 @@ def test_a_storm_of_two_line_messages_keeps_its_pairing_across_blocks(spark, tin
 
 
 def test_a_runaway_traceback_is_followed_through_many_blocks(spark, tiny_blocks):
-    spark.conf.set(MIN_BLOCK_ROWS_SETTING, "1000")
+    spark.conf.set(MIN_BLOCK_ROWS, "1000")
     lines = ["Traceback:", *["File"] * 3000, *[""] * 3001, "error after"]
     chunks = chunk_frame(spark, log(lines))
     assert arrange_chunks(chunks).blocks.most_cuts > 2
