@@ -8,13 +8,14 @@ from logsieve.rules import Catalog, FilterRule, IgnoreRule, MatchRule, RuleSet,
 from logsieve.session import build_session
 from logsieve.sources.archive import Archive
 from logsieve.sources.database import Database
-from logsieve.sources.message_store import MessageStore
+from logsieve.sources.message_store import DatabaseStore, MessageStore
 from logsieve.sources.site import Site
 
 __all__ = [
     "Archive",
     "Catalog",
     "Database",
+    "DatabaseStore",
     "FilterRule",
     "IgnoreRule",
     "MatchRule",

@@ -79,7 +79,8 @@ def noisy_lines(chunks: DataFrame, rules: RuleSet, min_share: float = 0.0075) ->
             F.count("*").alias("lines"),
         )
     )
-    merged = groups.agg(
+    # Grouping by a constant gives no row for no input, where there would be no sketch to read.
+    merged = groups.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
         F.sum("lines").alias("total_lines"),
     )

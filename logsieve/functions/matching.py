@@ -143,8 +143,10 @@ def _applies(rule: Column, rules: RuleSet, catalog_in_use: Column) -> Column:
 
 
 def _pattern_applies(rule: Column, rules: RuleSet) -> Column:
-    overridden = F.col("config_id").isin(sorted(rules.overriding_configs or ()))
-    return _applies(rule, rules, ~overridden.eqNullSafe(True))
+    if not rules.per_log:
+        return _applies(rule, rules, F.lit(True))
+    overridden = F.col("config_id").isin(sorted(rules.overriding_configs))
+    return F.col("usedb") & _applies(rule, rules, ~overridden.eqNullSafe(True))
 
 
 def _candidates(

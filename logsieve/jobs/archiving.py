@@ -21,11 +21,11 @@ def archive_by_name(
     Logs that share a name act in the order in which they were opened: mode "w" discards what the
     name held, and mode "a" adds to it. Logs with any other mode are listed in `refused`.
     """
-    named = manifest.where(F.isnotnull("log_file"))
-    refused = named.where(~has_valid_mode()).select("log_id", "log_file", "open_mode")
+    refused = manifest.where(~has_valid_mode()).select("log_id", "log_file", "open_mode")
     report_logs(refused, f"{output}/refused", "were not opened for writing", label)
 
-    # Text that a later log would overwrite is never read.
+    # Text that a later log would overwrite is never cleaned or written.
+    named = manifest.where(F.isnotnull("log_file"))
     opening = F.struct("opened_at", "log_id")
     overwrites = named.where(open_mode() == OVERWRITE)
     last_overwrites = overwrites.groupBy("log_file").agg(F.max(opening).alias("last_overwrite"))

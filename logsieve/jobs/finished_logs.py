@@ -1,5 +1,7 @@
 """Reads and scans logs that arrive whole, as files."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,20 +24,20 @@ def read_logs(folder: str, manifest: DataFrame, output: str) -> DataFrame:
     return tag_lines(read_log_folder(spark, folder), manifest)
 
 
-def scan_log_folder(folder: str, manifest: DataFrame, rules: RuleSet, output: str) -> MessageStore:
-    """Runs `scan_finished_logs` on all files in the folder."""
-    lines = materialize(read_log_folder(manifest.sparkSession, folder))
-    return scan_finished_logs(lines, manifest, rules, output)
-
-
-def scan_finished_logs(
-    lines: DataFrame, manifest: DataFrame, rules: RuleSet, output: str, label: str | None = None
+def scan_log_folder(
+    folder: str,
+    manifest: DataFrame,
+    rules: RuleSet,
+    output: str,
+    log_ids: Collection[str] | None = None,
+    label: str | None = None,
 ) -> MessageStore:
-    """Scans whole logs, each line as one chunk, into the `messages` and `rejects` under `output`.
+    """Scans all files, or the named ones, into the `messages` and `rejects` under `output`.
 
-    A log's messages replace those of any earlier scan of it, so a rerun changes nothing. Logs that
-    the manifest lacks are not scanned but listed in `unlisted`.
+    Each line is one chunk. A log's messages replace those of any earlier scan of it, so a rerun
+    changes nothing. Files that the manifest lacks are not scanned but listed in `unlisted`.
     """
+    lines = materialize(read_log_folder(manifest.sparkSession, folder, log_ids))
     logs = lines.where(F.col("chunk_seq") == 1).select("log_id")
     _report_unlisted(logs, manifest, output, label)
     store = MessageStore(lines.sparkSession, output)

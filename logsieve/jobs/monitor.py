@@ -36,7 +36,7 @@ def monitor_logs(
     """
     spark = chunks.sparkSession
     archive, store = Archive(spark, f"{output}/archive"), MessageStore(spark, output)
-    rules = rules if rules.per_log else rules.with_configs({})
+    rules = rules.chosen_per_log()
     logs = materialize(log_options(chunks, manifest))
     writable = arrange_chunks(chunks).join(logs.where(has_valid_mode()))
     name = F.col("log_id").alias("name")

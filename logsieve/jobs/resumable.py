@@ -15,6 +15,7 @@ from logsieve.operators.incremental import (
     scan_instalment,
 )
 from logsieve.operators.lines import arrange_chunks
+from logsieve.operators.options import has_valid_mode, log_options
 from logsieve.plans.running import add_running, max_before
 from logsieve.plans.scratch import scratch_folder
 from logsieve.rules import RuleSet
@@ -30,6 +31,8 @@ class ResumableScan:
 
     A run writes its outputs first and its bookmarks last, all under the run's label. If it is
     interrupted, repeating it starts from the same bookmarks and writes only what is missing.
+
+    With a `manifest`, each log is treated by its own options, as `monitor_logs` describes.
     """
 
     def __init__(
@@ -40,20 +43,26 @@ class ResumableScan:
         sink: MessageSink,
         archive: Archive | None = None,
         idle_after: timedelta | None = None,
+        manifest: DataFrame | None = None,
     ):
         self.bookmarks = Table(spark, f"{folder}/bookmarks", BOOKMARKS, key=["log_id"])
         self.rules = rules
         self.sink = sink
         self.archive = archive
         self.idle_after = idle_after
+        self.manifest = manifest
 
     def run(self, chunks: DataFrame, label: str) -> None:
         """Scans further chunks. From run to run, each log's chunks must come in order."""
         if self.bookmarks.has_commit(label):
             return
-        keep_lines = self.archive is not None
+        arranged, rules, archived = arrange_chunks(chunks), self.rules, F.lit(True)
+        if self.manifest is not None:
+            arranged = arranged.join(log_options(chunks, self.manifest).where(has_valid_mode()))
+            rules, archived = rules.chosen_per_log(), F.col("archived")
+        keep_lines = None if self.archive is None else archived
         bookmarks = self.bookmarks.read()
-        self._save(scan_instalment(chunks, bookmarks, self.rules, self.idle_after, keep_lines), label)
+        self._save(scan_instalment(arranged, bookmarks, rules, self.idle_after, keep_lines), label)
 
     def release(self, label: str, silent_since: datetime | None = None) -> None:
         """Emits the open messages as incomplete: all, or those of logs not heard since a time."""

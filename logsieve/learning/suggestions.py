@@ -24,12 +24,15 @@ _PHRASE = rf"(?<!{_EDGE})(?=((?:{_WORD} |(?<!\p{{L}} )){_WORD} {_WORD})(?!{_EDGE
 # Standard errors of caution. Thousands of phrases are tried, so a usual 2 would let chance in.
 _CAUTION = 3.0
 
+# An error is harmless if it surely makes under this share of otherwise good tasks fail.
+_HARMLESS_EXCESS = 0.25
+
 # How many indented lines after a suggested rule's line can be told to belong to it.
 _LONGEST_BLOCK = 16
 
 
 def suggest_rules(
-    chunks: DataFrame, rules: RuleSet, outcomes: DataFrame, min_logs: int = 3
+    chunks: DataFrame, rules: RuleSet, outcomes: DataFrame, min_logs: int = 5
 ) -> DataFrame:
     """One row for each suggested rule, in the catalog's terms, with the evidence for it.
 
@@ -40,27 +43,24 @@ def suggest_rules(
     outcomes = materialize(outcomes)
     (usual_rate,) = outcomes.agg(F.avg(F.col("failed").cast("int"))).first()
     lines = materialize(_described_lines(arrange_chunks(chunks).join(outcomes), rules))
-    wording = ["kind", "signature"]
-    sightings = materialize(
-        lines.where(F.isnotnull("kind"))
-        .groupBy(*wording, "log_id", "failed", "execname")
-        .agg(F.min("line").alias("example"))
-    )
-    phrases = F.explode(F.array_distinct(F.regexp_extract_all("signature", F.lit(_PHRASE), 1)))
-    seen = sightings.select("kind", phrases.alias("phrase"), "log_id", "failed", "execname")
-    telling = _telling_phrases(materialize(seen.distinct()), usual_rate or 0.0, min_logs)
+    of_interest = lines.where(F.isnotnull("kind"))
+
+    # Phrases are taken once from each distinct wording, and reach the logs through its hash.
+    shortest = F.min(F.struct(F.length("line"), "line")).alias("example")
+    masked = F.lower(signature("example.line"))
+    phrases = F.explode(F.array_distinct(F.regexp_extract_all(masked, F.lit(_PHRASE), 1)))
+    wordings = materialize(of_interest.groupBy("kind", "wording").agg(shortest))
+    phrased = materialize(wordings.select("wording", "kind", phrases.alias("phrase")))
+    sightings = of_interest.select("wording", "log_id", "failed", "execname").distinct()
+    seen = sightings.join(phrased, "wording").drop("wording").distinct()
+    telling = _telling_phrases(materialize(seen), usual_rate or 0.0, min_logs)
 
-    wordings = sightings.groupBy(wording).agg(F.min("example").alias("example"))
     best = F.max(F.struct("strength", F.length("phrase"), "phrase")).phrase.alias("phrase")
-    nominated = materialize(
-        wordings.select("kind", F.xxhash64(*wording).alias("wording"), phrases.alias("phrase"))
-        .join(telling, ["kind", "phrase"])
-        .groupBy("wording")
-        .agg(best)
-        .join(wordings.withColumn("wording", F.xxhash64(*wording)), "wording")
+    nominated = materialize(phrased.join(telling, ["kind", "phrase"]).groupBy("wording").agg(best))
+    examples = nominated.join(wordings, "wording").groupBy("kind", "phrase").agg(
+        F.min("example").line.alias("example")
     )
-    examples = nominated.groupBy("kind", "phrase").agg(F.min("example").alias("example"))
-    heads = lines.where(F.col("kind") == "match").join(nominated.drop("example"), wording)
+    heads = lines.where(F.col("kind") == "match").join(nominated, "wording")
     suggested = telling.join(examples, ["kind", "phrase"])
     return suggested.join(_usual_lengths(heads, lines), ["kind", "phrase"], "left").select(
         "kind",
@@ -82,7 +82,7 @@ def _described_lines(chunks: Chunks, rules: RuleSet) -> DataFrame:
     starts_error = (F.col("head_line") == F.col("line_no")) & (F.col("lvl") == ERROR)
     indented = F.col("line").rlike(r"^[ \t]++\S")
     kind = F.when(uncaught & ~indented, "match").when(starts_error, "ignore")
-    described = {"kind": kind, "signature": F.lower(signature("line")), "indented": indented}
+    described = {"kind": kind, "wording": F.xxhash64(kind, signature("line")), "indented": indented}
     kept = ["log_id", "line_no", "line", "failed", "execname", *described]
     return lines.withColumns(described).select(kept)
 
@@ -95,10 +95,10 @@ def _telling_phrases(seen: DataFrame, usual_rate: float, min_logs: int) -> DataF
     )
     low, high = _rate_bounds(F.col("failed_logs"), F.col("logs"))
     is_match = F.col("kind") == "match"
-    harmless_rate = usual_rate + (1 - usual_rate) / 3
+    harmless_rate = usual_rate + (1 - usual_rate) * _HARMLESS_EXCESS
     judged = counts.withColumns(
         {
-            "strength": F.when(is_match, low - usual_rate).otherwise(harmless_rate - high),
+            "strength": F.when(is_match, low - usual_rate).when(low <= usual_rate, harmless_rate - high),
             "lvl": F.when(is_match, F.when(low > 0.5, ERROR).otherwise(WARNING)),
         }
     ).where((F.col("strength") > 0) & (F.col("logs") >= min_logs))

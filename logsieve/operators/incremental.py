@@ -29,7 +29,7 @@ BOOKMARKS = """
 class Instalment:
     """The `messages` that ended in an instalment and the new `bookmarks` of the logs it touched.
 
-    `lines` has all its cleaned, numbered lines, if they were asked for.
+    `lines` has the cleaned, numbered lines that were asked for, if any.
     """
 
     messages: DataFrame
@@ -42,16 +42,19 @@ def scan_instalment(
     bookmarks: DataFrame,
     rules: RuleSet,
     idle_after: timedelta | None = None,
-    keep_lines: bool = False,
+    keep_lines: Column | None = None,
 ) -> Instalment:
     """Scans the chunks that lie beyond their log's bookmark. The others are repeats.
 
     With `idle_after`, a chunk that arrives after a longer silence of its log does not continue an
-    open message. That message ends, incomplete, with the lines it has.
+    open message. That message ends, incomplete, with the lines it has. `keep_lines` is a condition
+    on a chunk for its lines to be returned as well.
     """
     lines = _label_new_lines(chunks, bookmarks, rules, idle_after, keep_lines)
-    if keep_lines:
+    kept_lines = None
+    if keep_lines is not None:
         lines = materialize(lines)
+        kept_lines = lines.where("kept").select("log_id", "line_no", "line")
 
     # Lines outside messages merge into one textless piece per log, which may be its last.
     pieces = assembly.message_pieces(lines, [*assembly.CHUNK_LABELS, "chunk_seq", "heard_at"])
@@ -65,11 +68,7 @@ def scan_instalment(
     if idle_after is not None:
         cut_off = pieces.where(unfinished).join(moved, ["log_id", "head_line"], "anti")
         ended = ended.unionByName(cut_off)
-    return Instalment(
-        messages=ended.select(message_columns(F.col("last.stamp"))),
-        bookmarks=moved,
-        lines=lines.select("log_id", "line_no", "line") if keep_lines else None,
-    )
+    return Instalment(ended.select(message_columns(F.col("last.stamp"))), moved, kept_lines)
 
 
 def release_open_messages(bookmarks: DataFrame) -> Instalment:
@@ -88,7 +87,7 @@ def _label_new_lines(
     bookmarks: DataFrame,
     rules: RuleSet,
     idle_after: timedelta | None,
-    all_lines: bool,
+    keep_lines: Column | None,
 ) -> DataFrame:
     head_line = F.coalesce("head_line", F.lit(0)).alias("head_line")
     standing = bookmarks.select(
@@ -114,4 +113,6 @@ def _label_new_lines(
         heard_at=F.greatest(heard_before, "ingest_time"),
     )
     columns = [*assembly.piece_columns(), "chunk_seq", "heard_at"]
-    return assembly.label_blocks(fresh, rules, columns, all_lines)
+    if keep_lines is None:
+        return assembly.label_blocks(fresh, rules, columns, all_lines=False)
+    return assembly.label_blocks(fresh, rules, [*columns, keep_lines.alias("kept")], all_lines=True)

@@ -79,7 +79,7 @@ class Blocks:
     def copy_to_each(self, per_group: DataFrame) -> DataFrame:
         """Sends a table's row for a group to each of that group's blocks."""
         if not self.any_split:
-            return per_group
+            return per_group.repartition(self.partitions, *self.keys)
         every_block = F.sequence(F.lit(0), F.coalesce(F.array_size("cuts"), F.lit(0)))
         copies = self._with_cuts(per_group).withColumn("block", F.explode(every_block))
         return self._into_lanes(copies)
@@ -109,7 +109,7 @@ class Blocked:
 
     def join(self, per_group: DataFrame, how: str = "inner") -> "Blocked":
         """Joins a table of any size with a row per group. Only that table is shuffled."""
-        copies = self.blocks.copy_to_each(per_group)
+        copies = self.blocks.copy_to_each(per_group).hint("shuffle_hash")
         return replace(self, rows=self.rows.join(copies, self.blocks.columns, how))
 
     def release(self) -> DataFrame:

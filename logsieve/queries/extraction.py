@@ -17,6 +17,12 @@ def extract_messages(spark: SparkSession, folder: str) -> DataFrame:
     return messages.extract_messages(site.chunks, site.load_rules())
 
 
+def extract_by_priority(spark: SparkSession, folder: str) -> DataFrame:
+    """The same, but where rules compete for a line the first listed wins, wherever it matches."""
+    site = Site(spark, folder)
+    return messages.extract_messages(site.chunks, site.load_rules(), resolve="priority")
+
+
 def scan_catalog_rules(spark: SparkSession, folder: str) -> DataFrame:
     """The complete messages by the catalog's rules, in the eight columns of an SQL table."""
     return extract_messages(spark, folder).where("complete").select(LEGACY_MESSAGE_COLUMNS)

@@ -1,18 +1,20 @@
 """What the queries return, stated independently in DuckDB SQL, for checking them.
 
 Each file is one SELECT over the site's tables, and may read another file's result by that file's
-name. The scan's steps start from `chunks`, for which a line `-- chunks: <name>` in the outermost
-file substitutes other input. The statements are written to be plain, and would not scale.
+name. A line such as `-- chunks: file_chunks` in the outermost file substitutes another file for a
+step, wherever it is read. The statements are written to be plain, and would not scale.
 """
 
 import re
+from functools import cache
 from importlib.resources import files
 
 
-def names() -> set[str]:
+@cache
+def names() -> frozenset[str]:
     """The names of all statements."""
     listed = (file.name for file in files(__name__).iterdir())
-    return {name.removesuffix(".sql") for name in listed if name.endswith(".sql")}
+    return frozenset(name.removesuffix(".sql") for name in listed if name.endswith(".sql"))
 
 
 def sources(text: str) -> list[str]:
@@ -23,10 +25,10 @@ def sources(text: str) -> list[str]:
 def steps(name: str) -> dict[str, str]:
     """The named SELECT and all that it reads, each after its sources."""
     ordered = {}
-    substitute = re.search(r"^-- chunks: (\w+)$", _text(name), re.MULTILINE)
+    substitutes = dict(re.findall(r"^-- (\w+): (\w+)$", _text(name), re.MULTILINE))
 
     def include(step: str) -> None:
-        text = _text(substitute[1] if substitute and step == "chunks" else step)
+        text = _text(substitutes.get(step, step))
         for source in sources(text):
             if source not in ordered:
                 include(source)

@@ -12,11 +12,11 @@ from logsieve.jobs.monitor import monitor_site
 from logsieve.jobs.resumable import scan_day_by_day
 from logsieve.operators import lookup, messages
 from logsieve.plans.joins import splittable
-from logsieve.plans.scratch import materialize, scratch_folder
+from logsieve.plans.scratch import scratch_folder
 from logsieve.queries.extraction import extract_messages
 from logsieve.sources.database import Database
 from logsieve.sources.log_folder import write_log_files
-from logsieve.sources.message_store import MessageStore
+from logsieve.sources.message_store import DatabaseStore, MessageStore
 from logsieve.sources.site import Site
 
 # Notices from before this time are past their retention, unless the caller names another.
@@ -94,9 +94,7 @@ def store_messages_in_database(
     database = Database(spark, database_url) if database_url else Database.embedded(spark)
     database.install(site.catalog)
     scanned = messages.extract_messages(site.chunks, database.catalog.load())
-    candidates = materialize(scanned.where("complete"))
-    _empty_store(spark).rejects.append(messages.rejected(candidates))
-    database.insert_messages(messages.accepted(candidates))
+    DatabaseStore(database, scratch_folder(spark, "store")).append(scanned)
     return database.messages()
 
 

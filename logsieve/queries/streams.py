@@ -31,6 +31,14 @@ def stream_sinks(spark: SparkSession, folder: str) -> DataFrame:
     return play(job, [chunks]).drop("stored_errors")
 
 
+def stream_monitor_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """Like `stream_sinks`, but treats each log by the options and rules it was opened with."""
+    site = Site(spark, folder)
+    chunks, rules = _in_log_order(site.chunks), site.load_rules().with_configs(site.load_configs())
+    job = extraction.monitor_live(chunks.stream, rules, _output(spark), manifest=site.manifest)
+    return play(job, [chunks])
+
+
 def stream_idle_flush(spark: SparkSession, folder: str) -> DataFrame:
     """Extracts live, releasing a half-finished message after a silence and at the input's end."""
     site = Site(spark, folder)

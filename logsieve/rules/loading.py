@@ -1,6 +1,7 @@
 """Builds rule sets from the catalog's tables and from callers' inline configurations."""
 
 import logging
+import math
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -104,7 +105,7 @@ def _match_settings(entry: Mapping) -> dict:
 def _parse_inline(config: Mapping) -> RuleSet:
     # Priority defaults to the entry's position, and a later entry displaces one of equal priority.
     by_priority = {
-        _integer(entry.get("priority"), position): entry
+        _integer(entry.get("priority"), position, limit=math.inf): entry
         for position, entry in enumerate(_entries(config.get("patterns")), start=1)
         if entry.get("pattern") is not None
     }
@@ -138,13 +139,13 @@ def _scope(entry: Mapping) -> str:
     return GLOBAL_SCOPE if given is None else given
 
 
-def _integer(value: object, default: int) -> int:
-    """The value as a 32-bit integer, or the default if it is not one."""
+def _integer(value: object, default: int, limit: float = 2**31) -> int:
+    """The value as an integer within the limit, or the default if it is not one."""
     try:
         number = int(str(value))
     except ValueError:
         return default
-    return number if -(2**31) <= number < 2**31 else default
+    return number if -limit <= number < limit else default
 
 
 def _checked(spark: SparkSession, rule_sets: Mapping[str, RuleSet]) -> dict[str, RuleSet]:

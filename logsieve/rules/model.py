@@ -72,6 +72,10 @@ class RuleSet:
         """Whether chunks must carry their log's `config_id` and `usedb`."""
         return self.overriding_configs is not None
 
+    def chosen_per_log(self) -> "RuleSet":
+        """These rules in a form that heeds each log's `usedb`, even without inline configs."""
+        return self if self.per_log else self.with_configs({})
+
     def with_inline(self, inline: "RuleSet") -> "RuleSet":
         """A caller's rules followed by these, for every log of the scan."""
         return replace(

@@ -6,6 +6,9 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a join's hot partitions even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # No stream here waits for its watermark to emit, and the next batch evicts state just as well.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

@@ -7,8 +7,8 @@ class Folder:
     """A folder at a path or URI as Spark understands it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._make_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-        given = self._make_path(path)
+        self._hadoop = spark.sparkContext._jvm.org.apache.hadoop
+        given = self._hadoop.fs.Path(path)
         self._system = given.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._location = self._system.makeQualified(given)
         self.path: str = self._location.toString()
@@ -17,7 +17,8 @@ class Folder:
         """The sorted names of its entries. A missing folder has none."""
         if not self._system.exists(self._location):
             return []
-        return sorted(one.getPath().getName() for one in self._system.listStatus(self._location))
+        paths = self._hadoop.fs.FileUtil.stat2Paths(self._system.listStatus(self._location))
+        return sorted(path.getName() for path in paths)
 
     def create(self) -> None:
         """Creates the folder and its parents, unless they exist."""
@@ -32,7 +33,7 @@ class Folder:
 
     def move_to(self, path: str) -> None:
         """Renames the folder, so that its files appear at the new path all at once."""
-        target = self._make_path(path)
+        target = self._hadoop.fs.Path(path)
         if self._system.exists(target):
             raise FileExistsError(path)
         self._system.mkdirs(target.getParent())

@@ -1,6 +1,6 @@
 """Folders of finished plain-text logs, in which a file's name is its `log_id`."""
 
-from collections.abc import Callable
+from collections.abc import Collection
 from functools import partial
 from urllib.parse import quote
 
@@ -14,6 +14,10 @@ from logsieve.sources.filesystem import Folder
 # Files up to this size are read as one value, which numbers their lines without any shuffle.
 WHOLE_FILE_BYTES = 8 * 2**20
 
+MAX_FILES_PER_BATCH = 10_000
+
+_FILE_LISTING = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
@@ -34,42 +38,32 @@ def list_logs(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.format("binaryFile").load(folder).select(_log_id().alias("log_id"))
 
 
-def read_log_folder(
-    spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
-    """One row for each line of each file: `log_id`, its position `chunk_seq` from 1, and `text`.
-
-    Only line feeds end a line. Large files are read in parallel splits.
-    """
-    small, large = _read_by_size(lambda **how: spark.read.text(folder, **how), whole_file_bytes)
-    return _lines_of_whole_files(small).unionByName(_lines_of_splits(large))
+def watch_log_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream of the `log_id` of each file that lands, at most `MAX_FILES_PER_BATCH` at a time."""
+    # A finished log may be moved in long after it was last written to.
+    options = {"maxFilesPerTrigger": MAX_FILES_PER_BATCH, "maxFileAge": "36500d"}
+    files = spark.readStream.load(folder, "binaryFile", _FILE_LISTING, **options)
+    return files.select(_log_id().alias("log_id"))
 
 
-def watch_log_folder(
-    spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES
+def read_log_folder(
+    spark: SparkSession,
+    folder: str,
+    log_ids: Collection[str] | None = None,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
-    """A stream of the files that land in the folder. Pass each micro-batch to `landed_lines`."""
+    """One row for each line of all files, or of the named ones: `log_id`, `chunk_seq` and `text`.
 
-    def read(**how) -> DataFrame:
-        # A finished log may be moved in long after it was last written to.
-        return spark.readStream.option("maxFileAge", "36500d").text(folder, **how)
-
-    small, large = _read_by_size(read, whole_file_bytes)
-    return small.unionByName(large, allowMissingColumns=True)
-
-
-def landed_lines(batch: DataFrame) -> DataFrame:
-    """The rows of `read_log_folder` for one micro-batch of `watch_log_folder`."""
-    whole = F.isnull("split_start")
-    small, large = batch.where(whole), batch.where(~whole)
-    return _lines_of_whole_files(small).unionByName(_lines_of_splits(large))
-
-
-def _read_by_size(read: Callable[..., DataFrame], limit: int) -> tuple[DataFrame, DataFrame]:
+    Only line feeds end a line, and `chunk_seq` counts from 1. Large files are read in splits.
+    """
     size, log_id = F.col("_metadata.file_size"), _log_id().alias("log_id")
-    small = read(wholetext=True).where(size <= limit).select(log_id, "value")
+    wanted = F.lit(True) if log_ids is None else _log_id().isin(*log_ids)
     split_start = F.col("_metadata.file_block_start").alias("split_start")
-    return small, read(lineSep="\n").where(size > limit).select(log_id, "value", size, split_start)
+    small = spark.read.text(folder, wholetext=True).where(wanted & (size <= whole_file_bytes))
+    large = spark.read.text(folder, lineSep="\n").where(wanted & (size > whole_file_bytes))
+    return _lines_of_whole_files(small.select(log_id, "value")).unionByName(
+        _lines_of_splits(large.select(log_id, "value", size, split_start))
+    )
 
 
 def _log_id() -> Column:

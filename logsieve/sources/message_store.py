@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsieve import schemas
-from logsieve.operators.messages import accepted, rejected
+from logsieve.operators.messages import accepted, reject_reason, rejected
 from logsieve.plans.joins import splittable
 from logsieve.plans.scratch import materialize
 from logsieve.schemas import MESSAGE_KEY
+from logsieve.sources.database import Database
 from logsieve.sources.table import Table
 
 
@@ -52,6 +53,24 @@ class MessageStore:
         return new_keys.join(stored_keys.distinct(), MESSAGE_KEY, "left").fillna("inserted", "origin")
 
 
+class DatabaseStore:
+    """Like `MessageStore`, but with the messages in an SQL database. Only `rejects` are in `folder`.
+
+    The database's table cannot mark a message as incomplete, so such messages are rejected too.
+    """
+
+    def __init__(self, database: Database, folder: str):
+        self.database = database
+        self.rejects = Table(database.spark, f"{folder}/rejects", schemas.REJECTED_MESSAGES)
+
+    def append(self, candidates: DataFrame, label: str | None = None) -> None:
+        """Adds the messages, leaving all stored rows as they are."""
+        reason = F.coalesce(reject_reason(), F.when(~F.col("complete"), "incomplete"))
+        judged = materialize(candidates.withColumn("reject_reason", reason))
+        self.rejects.append(judged.where(F.isnotnull("reject_reason")), label)
+        self.database.insert_messages(judged.where(F.isnull("reject_reason")), label)
+
+
 def _merge(table: Table, rows: DataFrame, label: str | None) -> None:
     of_same_logs = table.read().join(splittable(rows.select("log_id").distinct()), "log_id", "semi")
     table.upsert(rows.unionByName(of_same_logs.join(rows, MESSAGE_KEY, "anti")), label)

@@ -30,7 +30,7 @@ def write_files(batches: Iterable[pa.RecordBatch], folder_uri: str) -> Iterator[
 
     A file gets its name only once it is whole, so a retried task or a watching stream is safe.
     """
-    system, folder = fs.FileSystem.from_uri(folder_uri)
+    system, folder = fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", folder_uri))
     for batch in batches:
         for log_id, text in zip(batch["log_id"].to_pylist(), batch["file_text"]):
             hidden = f"{folder}/.{uuid.uuid4().hex}"

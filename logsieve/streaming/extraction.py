@@ -10,15 +10,15 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from logsieve.jobs.finished_logs import scan_finished_logs
+from logsieve.jobs.finished_logs import scan_log_folder
 from logsieve.jobs.reporting import output_totals
 from logsieve.jobs.resumable import ResumableScan
 from logsieve.operators.messages import post_messages
-from logsieve.plans.scratch import materialize
 from logsieve.rules import RuleSet
 from logsieve.sources.archive import Archive
-from logsieve.sources.log_folder import landed_lines, watch_log_folder
-from logsieve.sources.message_store import MessageStore, message_table
+from logsieve.sources.database import Database
+from logsieve.sources.log_folder import watch_log_folder
+from logsieve.sources.message_store import DatabaseStore, MessageStore, message_table
 from logsieve.streaming.job import StreamJob, for_each_batch
 
 
@@ -43,26 +43,39 @@ def extract_live(
     return ScanJob(for_each_batch(chunks, output, scan.run), table.read, scan)
 
 
+def extract_into_database(
+    chunks: DataFrame, rules: RuleSet, database: Database, output: str
+) -> ScanJob:
+    """Like `extract_live`, but inserts each message into an SQL database, exactly once."""
+    scan = ResumableScan(chunks.sparkSession, output, rules, DatabaseStore(database, output).append)
+    return ScanJob(for_each_batch(chunks, output, scan.run), database.messages, scan)
+
+
 def monitor_live(
-    chunks: DataFrame, rules: RuleSet, output: str, idle_after: timedelta | None = None
+    chunks: DataFrame,
+    rules: RuleSet,
+    output: str,
+    idle_after: timedelta | None = None,
+    manifest: DataFrame | None = None,
 ) -> ScanJob:
     """Like `extract_live`, but feeds the `archive`, `messages` and `rejects` together.
 
-    Its result is each log's totals in those outputs.
+    With a `manifest` it heeds each log's own options. Its result is each log's totals.
     """
     spark = chunks.sparkSession
     archive, store = Archive(spark, f"{output}/archive"), MessageStore(spark, output)
-    scan = ResumableScan(spark, output, rules, store.append, archive, idle_after)
+    scan = ResumableScan(spark, output, rules, store.append, archive, idle_after, manifest)
     writer = for_each_batch(chunks, output, scan.run)
     return ScanJob(writer, lambda: output_totals(archive, store), scan)
 
 
 def scan_landing_files(folder: str, manifest: DataFrame, rules: RuleSet, output: str) -> StreamJob:
-    """Scans each finished log once as it lands in the folder, as `scan_finished_logs` does."""
+    """Scans each finished log once as it lands in the folder, as `scan_log_folder` does."""
     spark = manifest.sparkSession
 
     def scan(batch: DataFrame, label: str) -> None:
-        scan_finished_logs(materialize(landed_lines(batch)), manifest, rules, output, label)
+        landed = [file.log_id for file in batch.collect()]
+        scan_log_folder(folder, manifest, rules, output, landed, label)
 
     writer = for_each_batch(watch_log_folder(spark, folder), output, scan)
     return StreamJob(writer, MessageStore(spark, output).messages.read)

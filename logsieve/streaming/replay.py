@@ -12,6 +12,8 @@ from logsieve.streaming.job import StreamJob, read_stream
 
 DELIVERIES = 3
 
+_MIN_FILE_ROWS = 5_000
+
 
 class TableReplay:
     """Delivers a table to `stream` in portions of about equal size, by a numeric `arrival` order."""
@@ -21,11 +23,16 @@ class TableReplay:
         self._spark = rows.sparkSession
         self._folder = scratch_folder(self._spark, "replay")
 
-        shares = [number / deliveries for number in range(1, deliveries)]
-        limits = rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0] if shares else []
-        delivery = sum(((arrival > limit).cast("int") for limit in limits or []), F.lit(0))
-        pending = rows.withColumn("delivery", delivery)
-        pending.write.partitionBy("delivery").parquet(f"{self._folder}/pending")
+        shares = [number / deliveries for number in range(1, deliveries + 1)]
+        limits, count = rows.agg(F.percentile_approx(arrival, shares, 100), F.count("*")).first()
+        later = ((arrival > limit).cast("int") for limit in (limits or [])[:-1])
+        # Enough files that all cores can read each portion.
+        files = deliveries * self._spark.sparkContext.defaultParallelism
+        (
+            rows.withColumn("delivery", sum(later, F.lit(0)))
+            .write.option("maxRecordsPerFile", max(count // files, _MIN_FILE_ROWS))
+            .parquet(f"{self._folder}/pending", partitionBy="delivery")
+        )
 
         Folder(self._spark, f"{self._folder}/inbox").create()
         self.stream = read_stream(self._spark, f"{self._folder}/inbox", rows.schema.toDDL())

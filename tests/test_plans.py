@@ -138,7 +138,7 @@ def test_a_large_manifest_is_joined_without_moving_the_text_again(site, plan_of,
     site.spark.conf.set(MIN_BLOCK_ROWS, min_block_rows)
     rules = RULES.with_configs({1: RULES})
     plan = plan_of(extract_messages(with_configs(site.chunks, site.manifest), rules))
-    assert plan.count("SortMergeJoin") == 1
+    assert plan.count("ShuffledHashJoin") == 1
     assert plan.count(" Exchange ") == len(["chunks", "manifest", "messages"])
 
 

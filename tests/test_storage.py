@@ -155,7 +155,7 @@ def test_files_come_back_line_by_line_whole_or_in_splits(spark, tmp_path, whole_
     folder = tmp_path / "my logs"
     assert log_folder.write_log_files(frame(session, [*files, {"log_id": "lost"}], schemas.LOG_FILES), str(folder)) == 5
     assert sorted(map(Path.read_bytes, folder.iterdir())) == sorted(map(str.encode, texts.values()))
-    assert rows_of(log_folder.read_log_folder(session, str(folder), whole_file_bytes)) == sorted(
+    assert rows_of(log_folder.read_log_folder(session, str(folder), None, whole_file_bytes)) == sorted(
         (log_id, seq, line)
         for log_id, text in texts.items()
         if text

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from logsieve import Archive, number_lines, schemas
+from logsieve import Archive, Database, Site, number_lines, schemas
 from logsieve.sources.table import Table
 from logsieve.streaming import dashboards, extraction, revision
 from logsieve.streaming.job import read_stream
@@ -90,6 +90,21 @@ def test_all_outputs_survive_a_crash_between_them(spark, inbox, output, crash_af
     assert rows_of(Archive(spark, f"{output}/archive").read()) == lines
 
 
+def test_a_replayed_batch_is_inserted_into_the_database_once(spark, inbox, output, odd_folder, monkeypatch):
+    database = Database.embedded(spark)
+    database.install(Site(spark, odd_folder).catalog)
+    job = extraction.extract_into_database(inbox.stream, RULES, database, output)
+    inbox.deliver(log(["it's an error", "fatal:"]))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.delattr(Table, "upsert")
+        job.catch_up()
+    inbox.feed(job, log(["why", "warning:"], first_seq=3))
+    job.scan.release("end")
+    assert rows_of(job.result(), "message") == [("fatal:\nwhy",), ("it's an error",)]
+    rejects = rows_of(spark.read.parquet(f"{output}/rejects"), "message", "reject_reason")
+    assert rejects == [("warning:", "incomplete")]
+
+
 def test_silences_and_the_end_of_input_release_open_messages(inbox, output, any_blocks):
     chunks = random_chunks(3, {"big": 100, **{f"log{n}": 8 for n in range(25)}})
     idle_after = timedelta(minutes=10)
