@@ -23,23 +23,23 @@ def audit_log_intake(chunks: DataFrame, files: DataFrame, manifest: DataFrame) -
         F.count_if(F.col("overtaken") < F.col("ingest_time")).alias("late_chunks"),
     )
     listed = manifest.select("log_id", labels.alias("opened_with"))
+    relabelled = F.when(F.col("labels") != F.col("opened_with"), F.col("chunks"))
     per_log = (
         per_labels.join(listed, "log_id", "full")
         .groupBy("log_id")
         .agg(
             F.bool_or(F.isnotnull("opened_with")).alias("listed"),
             *(F.sum(name).alias(name) for name in ("chunks", "null_texts", "late_chunks")),
-            F.sum(F.when(F.col("labels") != F.col("opened_with"), F.col("chunks"))).alias("relabelled"),
+            F.sum(relabelled).alias("relabelled"),
         )
     )
     collected = files.select("log_id", F.isnotnull("file_text").alias("has_file"))
-    deliveries = chunks.groupBy("log_id").count()
-    report = per_log.join(deliveries, "log_id", "left").join(collected, "log_id", "full")
+    counts = ["chunks", "repeats", "null_texts", "late_chunks", "relabelled"]
     return (
-        report.withColumn("repeats", F.col("count") - F.col("chunks"))
-        .select(
-            "log_id", "listed", "has_file", "chunks", "repeats", "null_texts", "late_chunks", "relabelled"
-        )
+        per_log.join(chunks.groupBy("log_id").count(), "log_id", "left")
+        .join(collected, "log_id", "full")
+        .withColumn("repeats", F.col("count") - F.col("chunks"))
+        .select("log_id", "listed", "has_file", *counts)
         .fillna(0)
         .fillna(False)
     )
@@ -69,8 +69,8 @@ def audit_message_table(messages: DataFrame, tasks: DataFrame, match_rules: Data
     problems = checked.unpivot("task_id", list(counts), "problem", "n_rows").where(n_rows > 0)
 
     scanned = messages.dropna(subset=MESSAGE_KEY).groupBy(*MESSAGE_KEY, "task_id").count()
-    repeated_keys = scanned.groupBy(MESSAGE_KEY).agg(F.sum("count").alias("n_rows")).where(n_rows > 1)
-    repeats = scanned.join(splittable(repeated_keys), MESSAGE_KEY, "semi").select(
+    per_key = scanned.groupBy(MESSAGE_KEY).agg(F.sum("count").alias("n_rows"))
+    repeats = scanned.join(splittable(per_key.where(n_rows > 1)), MESSAGE_KEY, "semi").select(
         "task_id", F.lit("repeated_key").alias("problem"), F.col("count").alias("n_rows")
     )
     found = problems.unionByName(repeats)

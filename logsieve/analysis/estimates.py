@@ -16,6 +16,9 @@ DAILY_SKETCHES = "rule_id BIGINT, message_day DATE, messages BIGINT, tasks BINAR
 # 2**15 registers give a standard error of about 0.6 percent, in at most 32 KiB.
 _LOG2_REGISTERS = 15
 
+# A quantile's rank is off by at most one part in this many.
+_RANK_ACCURACY = 2000
+
 # A frequent-items sketch that tracks this many is off by under 0.05 percent of all lines.
 _TRACKED_SIGNATURES = 8192
 
@@ -26,13 +29,17 @@ _SKETCH_GROUPS = 256
 def daily_task_sketches(messages: DataFrame) -> DataFrame:
     """For each rule and day, its number of messages and a HyperLogLog sketch of their tasks."""
     return messages.groupBy(
-        F.col("ops_message_pattern_id").alias("rule_id"), F.to_date("message_time").alias("message_day")
-    ).agg(F.count("*").alias("messages"), F.hll_sketch_agg("task_id", _LOG2_REGISTERS).alias("tasks"))
+        F.col("ops_message_pattern_id").alias("rule_id"),
+        F.to_date("message_time").alias("message_day"),
+    ).agg(
+        F.count("*").alias("messages"), F.hll_sketch_agg("task_id", _LOG2_REGISTERS).alias("tasks")
+    )
 
 
 def affected_tasks(sketches: DataFrame, days: int = 7) -> DataFrame:
-    """From `daily_task_sketches`, the tasks that a rule hit on each day and in the week up to it."""
-    week = Window.partitionBy("rule_id").orderBy(F.unix_date("message_day")).rangeBetween(1 - days, 0)
+    """From `daily_task_sketches`, the tasks a rule hit on each day and in the week up to it."""
+    by_day = Window.partitionBy("rule_id").orderBy(F.unix_date("message_day"))
+    week = by_day.rangeBetween(1 - days, 0)
     return sketches.select(
         "rule_id",
         "message_day",
@@ -48,17 +55,17 @@ def time_to_error(messages: DataFrame, tasks: DataFrame) -> DataFrame:
     delay = micros_between(F.col("start_time"), F.col("message_time"))
     errors = messages.where(has_level(ERROR)).select("task_id", "message_time")
     delays = join_salted(errors, runs, ["task_id"]).withColumn("delay", delay)
-    percents = (50, 90, 99)
+    shares = {"p50_us": 0.5, "p90_us": 0.9, "p99_us": 0.99}
     summary = delays.groupBy("execname").agg(
         F.count("*").alias("errors"),
-        F.percentile_approx("delay", [percent / 100 for percent in percents]).alias("quantiles"),
+        F.percentile_approx("delay", list(shares.values()), _RANK_ACCURACY).alias("quantiles"),
         F.min("delay").alias("shortest"),
         F.max("delay").alias("longest"),
     )
     # The sketch holds doubles, which round a delay of centuries from a wildly wrong clock.
     estimates = (
-        F.least(F.greatest(F.col("quantiles")[place], "shortest"), "longest").alias(f"p{percent}_us")
-        for place, percent in enumerate(percents)
+        F.least(F.greatest(F.col("quantiles")[place], "shortest"), "longest").alias(name)
+        for place, name in enumerate(shares)
     )
     return summary.select("execname", "errors", *estimates)
 
@@ -85,7 +92,9 @@ def noisy_lines(chunks: DataFrame, rules: RuleSet, min_share: float = 0.0075) ->
         F.sum("lines").alias("total_lines"),
     )
     leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(int(2 / min_share)))
-    estimates = merged.select(F.inline(leaders).alias("signature", "estimated_lines"), "total_lines")
+    estimates = merged.select(
+        F.inline(leaders).alias("signature", "estimated_lines"), "total_lines"
+    )
     return estimates.where(F.col("estimated_lines") >= F.col("total_lines") * min_share)
 
 

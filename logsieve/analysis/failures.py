@@ -35,7 +35,8 @@ def silent_failures(messages: DataFrame, tasks: DataFrame) -> DataFrame:
 def task_tree_rollup(messages: DataFrame, tasks: DataFrame) -> DataFrame:
     """Each task's root and depth, and the tasks, errors and warnings of its whole subtree."""
     own = messages.groupBy("task_id").agg(
-        F.count_if(has_level(ERROR)).alias("errors"), F.count_if(has_level(WARNING)).alias("warnings")
+        F.count_if(has_level(ERROR)).alias("errors"),
+        F.count_if(has_level(WARNING)).alias("warnings"),
     )
     nodes = tasks.join(own, "task_id", "left").select(
         F.col("task_id").alias("node"),
@@ -73,7 +74,7 @@ def failure_origins(messages: DataFrame, tasks: DataFrame) -> DataFrame:
 
 
 def failure_cover(messages: DataFrame, tasks: DataFrame, picks: int = 10) -> DataFrame:
-    """Picks kinds of error one by one, each found in the most failed tasks not yet accounted for."""
+    """Picks kinds of error one by one, each found in the most failed tasks not yet covered."""
     errors = messages.where(has_level(ERROR) & F.isnotnull("message"))
     kinds = errors.select("task_id", signature("message").alias("signature")).distinct()
     covers = materialize(kinds.join(tasks.where(failed()).select("task_id"), "task_id"))
@@ -88,4 +89,5 @@ def failure_cover(messages: DataFrame, tasks: DataFrame, picks: int = 10) -> Dat
         chosen.append(best["signature"])
         covered_tasks += best["count"]
         report.append((pick_no, best["signature"], best["count"], covered_tasks))
-    return messages.sparkSession.createDataFrame(pa.Table.from_struct_array(pa.array(report, _PICK)))
+    picked = pa.Table.from_struct_array(pa.array(report, _PICK))
+    return messages.sparkSession.createDataFrame(picked)

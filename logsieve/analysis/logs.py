@@ -27,7 +27,7 @@ from logsieve.schemas import ERROR, MESSAGE_KEY
 
 def error_context(chunks: DataFrame, rules: RuleSet, reach: int = 3) -> DataFrame:
     """The lines up to `reach` before and after each error, with their signed `distance` from it."""
-    lines = materialize(label_lines(chunks, rules, ["line", "rule.lvl"]).drop("owed", "in_traceback"))
+    lines = materialize(label_lines(chunks, rules, ["line", "rule.lvl"]))
     starts_error = (F.col("line_no") == F.col("head_line")) & (F.col("lvl") == ERROR)
     errors = (
         lines.where(F.isnotnull("head_line"))
@@ -38,7 +38,8 @@ def error_context(chunks: DataFrame, rules: RuleSet, reach: int = 3) -> DataFram
     distance = F.col("distance")
     edge = F.when(distance < 0, F.col("head_line")).otherwise(F.col("last_line"))
     distances = F.array_remove(F.sequence(F.lit(-reach), F.lit(reach)), 0)
-    wanted = errors.withColumn("distance", F.explode(distances)).withColumn("line_no", edge + distance)
+    around = errors.withColumn("distance", F.explode(distances))
+    wanted = around.withColumn("line_no", edge + distance)
     context = wanted.join(lines.select("log_id", "line_no", "line"), ["log_id", "line_no"])
     return context.select(*MESSAGE_KEY, "line_no", "distance", "line")
 
@@ -66,7 +67,7 @@ def failed_log_tails(
 
 
 def split_shared_logs(chunks: DataFrame, rules: RuleSet) -> DataFrame:
-    """The lines of shared logs, each with the task that wrote it and its `task_line` within that."""
+    """The lines of shared logs, each with its task and its `task_line` among that task's."""
     cleaned = chunks.withColumn("lines", lines_of(clean_text("text", rules)))
     # Other chunks still count towards the line numbers, but their text need not be shuffled.
     slim = cleaned.select(
@@ -77,7 +78,9 @@ def split_shared_logs(chunks: DataFrame, rules: RuleSet) -> DataFrame:
     )
     in_log = add_running(arrange_chunks(slim), in_log=sum_before("count"))
     shared = materialize(in_log.release().where(F.isnotnull("lines")))
-    in_task = with_running(shared, ["log_id", "task_id"], ["chunk_seq"], in_task=sum_before("count"))
+    in_task = with_running(
+        shared, ["log_id", "task_id"], ["chunk_seq"], in_task=sum_before("count")
+    )
     return in_task.select("*", F.posexplode("lines")).select(
         "log_id",
         (F.col("in_log") + F.col("pos") + 1).alias("line_no"),
@@ -92,7 +95,8 @@ def log_silences(chunks: DataFrame, longer_than: timedelta = timedelta(minutes=3
 
     No such stretch fits inside a time slot of that width, so only a log's slots are put in order.
     """
-    slots = chunks.groupBy("log_id", time_slot(F.col("ingest_time"), longer_than).alias("slot")).agg(
+    slot = time_slot(F.col("ingest_time"), longer_than).alias("slot")
+    slots = chunks.groupBy("log_id", slot).agg(
         F.min("ingest_time").alias("first"),
         F.max(F.struct("ingest_time", "chunk_seq", "text")).alias("last"),
     )

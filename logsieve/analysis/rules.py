@@ -53,7 +53,7 @@ def validate_rules(catalog: Catalog, chunks: DataFrame) -> DataFrame:
 def rules_in_scope(chunks: DataFrame, rules: RuleSet) -> DataFrame:
     """The match rules that apply to each log, with the `ordinal` from 1 that settles ties."""
     scopes = chunks.select("log_id", *matching.scope_columns(rules)).distinct()
-    listed = scopes.select("*", matching.traceback_ordinal(rules).alias("traceback_ordinal")).select(
+    listed = scopes.withColumn("traceback_ordinal", matching.traceback_ordinal(rules)).select(
         "*", F.posexplode(matching.applying_match_rules(rules)).alias("place", "rule")
     )
     return listed.select(
@@ -83,9 +83,11 @@ def ignored_lines(chunks: DataFrame, rules: RuleSet) -> DataFrame:
 
 def rule_usage(chunks: DataFrame, catalog: Catalog) -> DataFrame:
     """For every match rule: the lines it matches, those it wins, its messages and their logs."""
-    columns = [F.col("matches.rule.rule_id").alias("matching"), F.col("rule.rule_id").alias("winner")]
+    matched = F.col("matches.rule.rule_id").alias("matching")
+    winner = F.col("rule.rule_id").alias("winner")
     # Every hit lies in a message: its own, or one that took it.
-    hits = label_lines(chunks, catalog.load(), columns, all_lines=False).where(F.isnotnull("winner"))
+    in_messages = label_lines(chunks, catalog.load(), [matched, winner], all_lines=False)
+    hits = in_messages.where(F.isnotnull("winner"))
     wins = F.col("rule_id") == F.col("winner")
     per_log = (
         hits.withColumn("rule_id", F.explode("matching"))
@@ -124,7 +126,7 @@ def rule_overlap(chunks: DataFrame, rules: RuleSet) -> DataFrame:
 
 
 def ignore_rule_audit(chunks: DataFrame, catalog: Catalog) -> DataFrame:
-    """For every enabled ignore rule: the lines it matches, and the hits and errors that it hides."""
+    """For every enabled ignore rule: the lines it matches, and the hits and errors it hides."""
     rules = catalog.load()
     lines = split_lines(clean_chunks(chunks, rules))
     if_any = F.filter(F.array(matching.ignoring_rules("line", rules)), lambda by: F.size(by) > 0)
@@ -232,7 +234,10 @@ def rule_candidates(
         .select("signature", "log_id", "failed")
         .distinct()
         .groupBy("signature")
-        .agg(F.count_if("failed").alias("failed_logs"), F.count_if(~F.col("failed")).alias("good_logs"))
+        .agg(
+            F.count_if("failed").alias("failed_logs"),
+            F.count_if(~F.col("failed")).alias("good_logs"),
+        )
     )
     in_failed = (F.col("failed_logs") + 1).cast("decimal(18,0)") * (all_good + 2)
     in_good = (F.col("good_logs") + 1).cast("decimal(18,0)") * (all_failed + 2)

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from logsieve.functions import tracebacks
 from logsieve.functions.outcomes import has_level
 from logsieve.functions.text import signature
+from logsieve.operators.assembly import find_pieces
 from logsieve.plans.blocks import plan_blocks
-from logsieve.plans.running import add_running, max_before, with_running
+from logsieve.plans.running import add_running, max_before, sum_after, sum_before, with_running
 from logsieve.plans.scratch import materialize
+from logsieve.rules import RuleSet
 from logsieve.schemas import ERROR, MESSAGE_KEY, WARNING
 
 
@@ -62,21 +64,30 @@ def retry_log_diff(messages: DataFrame, manifest: DataFrame) -> DataFrame:
     return compared.withColumnRenamed("retry", "log_id").withColumn("difference", difference)
 
 
-def traceback_frames(messages: DataFrame) -> DataFrame:
-    """One row for each stack frame of each traceback, with its `depth` from 1."""
-    stacks = messages.where(tracebacks.is_traceback("message")).select(
-        *MESSAGE_KEY, tracebacks.frames("message").alias("frames")
+def traceback_frames(chunks: DataFrame, rules: RuleSet) -> DataFrame:
+    """One row for each stack frame of each traceback in the logs, with its `depth` from 1.
+
+    Frames are counted line by line, so not even an endless recursion is ever put together.
+    """
+    is_head = F.isnotnull("head")
+    of_interest = F.when(is_head, tracebacks.is_traceback("message")).otherwise(
+        tracebacks.is_frame("message")
     )
-    depth = F.col("pos") + 1
-    return (
-        stacks.withColumn("height", F.size("frames"))
-        .select("*", F.posexplode("frames"))
-        .select(
-            *MESSAGE_KEY,
-            depth.alias("depth"),
-            *tracebacks.frame_fields("col"),
-            (depth == F.col("height")).alias("innermost"),
-        )
+    lines = find_pieces(chunks, rules).where(of_interest)
+    lines = lines.select(*MESSAGE_KEY, "last.line_no", "message", is_head.alias("is_head"))
+    counted = with_running(
+        materialize(lines),
+        MESSAGE_KEY,
+        ["line_no"],
+        in_traceback=max_before("is_head"),
+        depth=sum_before(F.lit(1)),
+        deeper=sum_after(F.lit(1)),
+    )
+    return counted.where("in_traceback").select(
+        *MESSAGE_KEY,
+        F.col("depth").cast("int"),
+        *tracebacks.frame_fields("message"),
+        (F.col("deeper") == 0).alias("innermost"),
     )
 
 

@@ -63,10 +63,9 @@ def message_signatures(messages: DataFrame) -> DataFrame:
 
 def crash_groups(messages: DataFrame) -> DataFrame:
     """Groups tracebacks by their exception and the place that raised it."""
-    innermost = F.try_element_at(tracebacks.frames("message"), F.lit(-1))
     crashes = (
         messages.where(tracebacks.is_traceback("message"))
-        .withColumn("frame", innermost)
+        .withColumn("frame", tracebacks.last_frame("message"))
         .where(F.isnotnull("frame"))
         .select("*", *tracebacks.frame_fields("frame"))
     )
@@ -160,7 +159,7 @@ def rule_cooccurrence(messages: DataFrame, min_tasks: int = 2) -> DataFrame:
     )
     by_chance = F.col("tasks_a").cast("double") * F.col("tasks_b")
     lift = F.col("both_tasks").cast("double") * F.lit(all_tasks) / by_chance
-    return counted.select("rule_a", "rule_b", "both_tasks", "tasks_a", "tasks_b", lift.alias("lift"))
+    return counted.select(*pairs.columns, "tasks_a", "tasks_b", lift.alias("lift"))
 
 
 def _sightings() -> list[Column]:

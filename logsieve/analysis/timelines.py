@@ -108,8 +108,11 @@ def incident_groups(
     the burst's least task only, never to all the others. An incident is named by its least task.
     """
     errors = messages.where(has_level(ERROR)).select("task_id", "message_time").distinct()
-    errors = materialize(errors.join(tasks.select("task_id", "pfw_attempt_id", "exec_host"), "task_id"))
-    places = F.array(F.concat(F.lit("attempt "), "pfw_attempt_id"), F.concat(F.lit("host "), "exec_host"))
+    runs = tasks.select("task_id", "pfw_attempt_id", "exec_host")
+    errors = materialize(errors.join(runs, "task_id"))
+    places = F.array(
+        F.concat(F.lit("attempt "), "pfw_attempt_id"), F.concat(F.lit("host "), "exec_host")
+    )
     located = errors.withColumn("place", F.explode(F.array_compact(places)))
     burst = ["place", "burst_start"]
     members = tally_bursts(located, ["place"], "message_time", within, by=["task_id"])

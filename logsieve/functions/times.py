@@ -5,8 +5,14 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Date, white space, time of day and an optional fraction, of which microseconds are kept.
-_STAMP = r"(?U)[0-9]{4}-[0-9]{2}-[0-9]{2}[\s\x1c-\x1f]++[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
+from logsieve.functions.text import trim_end
+
+# A stamp is a date, white space and a time of day, of whose fraction microseconds are kept.
+_DASHED_DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_SLASHED_DATE = "[0-9]{4}/[0-9]{2}/[0-9]{2}"
+_DATE_LENGTH = 10
+_SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
+_TIME_OF_DAY = r"[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
 
 _EPOCH = datetime(1970, 1, 1)
 
@@ -18,13 +24,24 @@ def zoneless(time: datetime) -> Column:
 
 def find_stamp(text: Column | str) -> Column:
     """The leftmost time stamp written with dashes, else the leftmost with slashes, else null."""
-    dashed, slashed = _STAMP, _STAMP.replace("}-", "}/")
-    return F.coalesce(F.regexp_substr(text, F.lit(dashed)), F.regexp_substr(text, F.lit(slashed)))
+    stamps = (f"{date}{_SPACE}++{_TIME_OF_DAY}" for date in (_DASHED_DATE, _SLASHED_DATE))
+    return F.coalesce(*(F.regexp_substr(text, F.lit(stamp)) for stamp in stamps))
+
+
+def stamp_outline(lines: Column | str) -> Column:
+    """A few characters that `find_stamp` treats like these lines, whatever lines surround them.
+
+    They are the lines' own stamp, and the halves of any stamp that crosses their start or end.
+    """
+    opening = F.regexp_extract(lines, rf"\A{_SPACE}*+({_TIME_OF_DAY})", 1)
+    closing = F.right(trim_end(lines), F.lit(_DATE_LENGTH))
+    outline = F.concat_ws("|", opening, find_stamp(lines), closing)
+    return F.when(trim_end(lines) == "", "").otherwise(outline)
 
 
 def parse_stamp(stamp: Column | str) -> Column:
     """The time that a result of `find_stamp` denotes, or null if there is no such time."""
-    day = F.replace(F.substring(stamp, 1, 10), F.lit("/"), F.lit("-"))
+    day = F.replace(F.substring(stamp, 1, _DATE_LENGTH), F.lit("/"), F.lit("-"))
     time_of_day = F.substr(stamp, F.instr(stamp, ":") - 2)
     parsed = F.concat(day, F.lit(" "), time_of_day).try_cast("timestamp_ntz")
     return F.when(~F.startswith(stamp, F.lit("0000")), parsed)

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from logsieve.functions.text import first_line
 from logsieve.rules.model import TRACEBACK_MARK
 
-# A whole line, other than the first, that names a file, a line number and a function.
-_FRAME = r'\n *File "([^"\n]*)", line ([0-9]{1,9}), in ([^\n]++)'
+# A line that names a file, a line number and a function.
+_FRAME = r' *+File "([^"\n]*)", line ([0-9]{1,9}), in ([^\n]++)'
+_LATER_FRAME = r"\n" + _FRAME
 
 
 def is_traceback(message: Column | str) -> Column:
@@ -15,9 +16,14 @@ def is_traceback(message: Column | str) -> Column:
     return first_line(message).contains(TRACEBACK_MARK)
 
 
-def frames(message: Column | str) -> Column:
-    """The message's stack frames, outermost first, each as text for `frame_fields`."""
-    return F.regexp_extract_all(message, F.lit(_FRAME), 0)
+def is_frame(line: Column | str) -> Column:
+    """Whether the line is a stack frame."""
+    return F.rlike(line, F.lit(f"^{_FRAME}"))
+
+
+def last_frame(message: Column | str) -> Column:
+    """The innermost stack frame after the message's first line, or null."""
+    return F.try_element_at(F.regexp_extract_all(message, F.lit(_LATER_FRAME), 0), F.lit(-1))
 
 
 def frame_fields(frame: Column | str) -> list[Column]:
@@ -31,5 +37,5 @@ def frame_fields(frame: Column | str) -> list[Column]:
 
 def exception_name(message: Column | str) -> Column:
     """The dotted name that begins the first unindented line after the last frame, or ''."""
-    after_last_frame = F.element_at(F.split(message, _FRAME), -1)
+    after_last_frame = F.element_at(F.split(message, _LATER_FRAME), -1)
     return F.regexp_extract(after_last_frame, r"\n([A-Za-z][A-Za-z0-9_.]*)", 1)

@@ -47,7 +47,9 @@ def monitor_logs(
     store.append(extract_messages(writable.where("usedb"), rules), label)
 
     outcome = (
-        F.when(~has_valid_mode(), "refused").when(F.col("usedb"), "scanned").otherwise("not_scanned")
+        F.when(~has_valid_mode(), "refused")
+        .when(F.col("usedb"), "scanned")
+        .otherwise("not_scanned")
     )
     counts = ["archived_lines", "stored_messages", "stored_errors", "rejected_messages"]
     report = logs.join(output_totals(archive, store), "log_id", "left")

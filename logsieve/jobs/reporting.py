@@ -23,7 +23,7 @@ _COUNTS = [
 
 
 def output_totals(archive: Archive, store: MessageStore) -> DataFrame:
-    """For each log with any output, what was written: counts, and the greatest stored first line."""
+    """For each log with any output, how much was written, and its greatest stored first line."""
     archived = archive.sizes().toDF("log_id", "archived_lines", "archived_chars")
     stored = store.messages.read().select(
         "log_id",

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logsieve.functions.outcomes import failed, has_level
@@ -19,7 +19,7 @@ _TASKS_PER_PARTITION = 100_000
 
 @dataclass(frozen=True)
 class FailureModes:
-    """`tasks` with their cluster and squared distance from its mean, and the `clusters` themselves."""
+    """`tasks` with their cluster and squared distance from its mean, and the `clusters`."""
 
     tasks: DataFrame
     clusters: DataFrame
@@ -37,27 +37,26 @@ def cluster_failures(
     profiles = materialize(
         counts.join(tasks.where(failed()).select("task_id"), "task_id")
         .groupBy("task_id")
-        .agg(
-            F.sum("count").alias("messages"),
-            F.map_from_entries(F.sort_array(F.collect_list(F.struct("rule_id", "count")))).alias("counts"),
-        )
+        .agg(F.sum("count").alias("messages"), _by_rule("count").alias("counts"))
         .withColumn("profile", F.transform_values("counts", lambda _, n: n / F.col("messages")))
         .drop("counts")
     )
     assigned = materialize(_with_cluster(profiles, clusters, seed))
 
-    sizes = assigned.groupBy("cluster").agg(F.min("task_id").alias("cluster_id"), F.count("*").alias("tasks"))
+    sizes = assigned.groupBy("cluster").agg(
+        F.min("task_id").alias("cluster_id"), F.count("*").alias("tasks")
+    )
     sums = (
         assigned.select("cluster", F.explode("profile").alias("rule_id", "share"))
         .groupBy("cluster", "rule_id")
         .agg(F.sum("share").alias("sum"))
         .groupBy("cluster")
-        .agg(F.map_from_entries(F.sort_array(F.collect_list(F.struct("rule_id", "sum")))).alias("sums"))
+        .agg(_by_rule("sum").alias("sums"))
     )
     mean = F.transform_values("sums", lambda _, total: total / F.col("tasks"))
     means = materialize(sizes.join(sums, "cluster").withColumn("mean_profile", mean))
 
-    def squared_gap(_, own, usual):
+    def squared_gap(_: Column, own: Column, usual: Column) -> Column:
         return F.pow(F.coalesce(own, F.lit(0.0)) - usual, 2)
 
     gaps = F.map_values(F.map_zip_with("profile", "mean_profile", squared_gap))
@@ -70,6 +69,11 @@ def cluster_failures(
     )
 
 
+def _by_rule(value: str) -> Column:
+    """Aggregates a group that has one row for each of its rules into a map."""
+    return F.map_from_entries(F.sort_array(F.collect_list(F.struct("rule_id", value))))
+
+
 def _with_cluster(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
     in_use = profiles.select(F.explode(F.map_keys("profile"))).distinct()
     rule_ids = sorted(rule_id for (rule_id,) in collect_rules(in_use))

@@ -40,7 +40,9 @@ def task_evidence(messages: DataFrame, tasks: DataFrame) -> DataFrame:
         F.transform(executables, lambda name: _slot("executable", name)),
         F.transform(F.array_compact(F.array("exec_host")), lambda name: _slot("host", name)),
     )
-    described = tasks.join(said, "task_id").select("task_id", failed().alias("failed"), slots.alias("slots"))
+    described = tasks.join(said, "task_id").select(
+        "task_id", failed().alias("failed"), slots.alias("slots")
+    )
     hashing = HashingTF(numFeatures=_FEATURES, binary=True, inputCol="slots", outputCol="features")
     return hashing.transform(described).drop("slots")
 

@@ -96,12 +96,11 @@ def _telling_phrases(seen: DataFrame, usual_rate: float, min_logs: int) -> DataF
     low, high = _rate_bounds(F.col("failed_logs"), F.col("logs"))
     is_match = F.col("kind") == "match"
     harmless_rate = usual_rate + (1 - usual_rate) * _HARMLESS_EXCESS
-    judged = counts.withColumns(
-        {
-            "strength": F.when(is_match, low - usual_rate).when(low <= usual_rate, harmless_rate - high),
-            "lvl": F.when(is_match, F.when(low > 0.5, ERROR).otherwise(WARNING)),
-        }
-    ).where((F.col("strength") > 0) & (F.col("logs") >= min_logs))
+    strength = F.when(is_match, low - usual_rate).when(low <= usual_rate, harmless_rate - high)
+    level = F.when(is_match, F.when(low > 0.5, ERROR).otherwise(WARNING))
+    judged = counts.withColumns({"strength": strength, "lvl": level}).where(
+        (F.col("strength") > 0) & (F.col("logs") >= min_logs)
+    )
 
     commonest = (
         seen.withColumn("execname", F.explode(F.split("execname", ",")))
@@ -110,7 +109,8 @@ def _telling_phrases(seen: DataFrame, usual_rate: float, min_logs: int) -> DataF
         .groupBy("kind", "phrase")
         .agg(F.max(F.struct("logs", "execname")).alias("top"))
     )
-    scope = F.when(F.col("top.logs") == F.col("logs"), F.col("top.execname")).otherwise(GLOBAL_SCOPE)
+    in_all_logs = F.col("top.logs") == F.col("logs")
+    scope = F.when(in_all_logs, F.col("top.execname")).otherwise(GLOBAL_SCOPE)
     scoped = judged.join(commonest, ["kind", "phrase"], "left").withColumn("execname", scope)
     return materialize(scoped.drop("top"))
 

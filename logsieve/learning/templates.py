@@ -29,7 +29,7 @@ class LineTemplates:
     by_shape: DataFrame
 
     def apply(self, lines: DataFrame) -> DataFrame:
-        """Replaces `shape` by `template` and `template_lines`, in the lines whose shape is known."""
+        """Replaces `shape` by `template` and `template_lines`, in lines of a known shape."""
         return join_salted(lines, self.by_shape, ["shape"]).drop("shape")
 
 
@@ -74,12 +74,12 @@ def _template_counts(shapes: DataFrame) -> DataFrame:
 
 def _variable_places(templates: DataFrame, min_variants: int) -> DataFrame:
     """The literal tokens that look like values. `price` ranks what masking them costs."""
-    tokens = F.transform(
-        F.split("template", " "),
-        lambda token, place: F.struct(
-            place.alias("place"), F.xxhash64(place, token).alias("mark"), (token == WILDCARD).alias("wild")
-        ),
-    )
+
+    def described(token: Column, place: Column) -> Column:
+        mark = F.xxhash64(place, token).alias("mark")
+        return F.struct(place.alias("place"), mark, (token == WILDCARD).alias("wild"))
+
+    tokens = F.transform(F.split("template", " "), described)
     all_marks = F.aggregate("tokens.mark", F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b))
     places = (
         templates.withColumn("tokens", tokens)
@@ -93,7 +93,8 @@ def _variable_places(templates: DataFrame, min_variants: int) -> DataFrame:
         F.sum(lines).alias("total"),
         F.sum(F.when(F.col("wild"), lines).otherwise(0)).alias("already_wild"),
     )
-    variable = places.join(splittable(contexts.where(variants >= min_variants)), ["context", "place"])
+    varied = splittable(contexts.where(variants >= min_variants))
+    variable = places.join(varied, ["context", "place"])
     price = F.ceil(F.log2((total - F.col("already_wild")) / (variants - 1)) * 4).alias("price")
     values = variable.where(~F.col("wild") & (lines <= total / variants * _DOMINANCE))
     return values.select("key", "place", "template_lines", price)

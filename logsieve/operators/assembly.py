@@ -19,16 +19,20 @@ from pyspark.sql.types import StructType
 
 from logsieve.functions.matching import clean_text, matched_text, traceback_ordinal
 from logsieve.functions.text import reported_line
-from logsieve.functions.times import find_stamp
+from logsieve.functions.times import find_stamp, stamp_outline
 from logsieve.operators import spans
 from logsieve.operators.classify import is_excerpt, with_winning_rule
 from logsieve.operators.lines import Chunks, arrange_chunks, owning_task, split_lines
 from logsieve.plans.blocks import Blocked, Blocks
 from logsieve.rules.model import FRAME_MARK, RuleSet
+from logsieve.schemas import MESSAGE_KEY
 
 # Debts up to this are tabulated per block at first. A larger one has the tables made again.
 _FIRST_DEPTH = 256
 
+# A long message is searched for its time this many lines at a time.
+_SEGMENT_LINES = 4096
+
 # What a message takes from the chunk that holds its last line.
 CHUNK_LABELS = ("task_id", "pfw_attempt_id", "log_file", "stamp", "ingest_time")
 
@@ -108,13 +112,14 @@ def _classified_lines(arranged: DataFrame, rules: RuleSet, resolve: str) -> Data
 def _block_entries(lines: DataFrame, blocks: Blocks) -> DataFrame:
     """The standing with which each block of a split log is entered: at most two rows per cut."""
     outline = lines.select(*blocks.columns, "chunk_seq", "position", *spans.CONTROL_COLUMNS)
-    summarize, depth = spans.summarize_block, _FIRST_DEPTH
+    summary, entry = map(from_arrow_schema, (spans.BLOCK_SUMMARY, spans.BLOCK_ENTRY))
+    depth = _FIRST_DEPTH
     while True:
         entries = (
             outline.groupBy(*blocks.columns)
-            .applyInArrow(lambda rows: summarize(rows, depth), from_arrow_schema(spans.BLOCK_SUMMARY))
+            .applyInArrow(spans.block_summarizer(depth), summary)
             .groupBy("log_id")
-            .applyInArrow(spans.chain_blocks, from_arrow_schema(spans.BLOCK_ENTRY))
+            .applyInArrow(spans.chain_blocks, entry)
             .toArrow()
         )
         if not entries["entry"].null_count:
@@ -126,8 +131,13 @@ def assemble_messages(
     chunks: Chunks, rules: RuleSet, resolve: str = "leftmost", needed_length: int | None = None
 ) -> DataFrame:
     """One row for each message of each log, as `join_pieces` describes it."""
+    return join_pieces(find_pieces(chunks, rules, resolve), needed_length)
+
+
+def find_pieces(chunks: Chunks, rules: RuleSet, resolve: str = "leftmost") -> DataFrame:
+    """One piece for each line of each message, as `message_pieces` describes it."""
     lines = label_lines(chunks, rules, piece_columns(), all_lines=False, resolve=resolve)
-    return join_pieces(message_pieces(lines), needed_length)
+    return message_pieces(lines)
 
 
 def piece_columns() -> list[Column]:
@@ -159,20 +169,36 @@ def message_pieces(lines: DataFrame, labels: Sequence[str] = CHUNK_LABELS) -> Da
 def join_pieces(pieces: DataFrame, needed_length: int | None = None) -> DataFrame:
     """Merges the pieces of each message into one, which can be merged further in its turn.
 
-    `head` has the `rule_id`, `lvl` and `log_line` of the first line. `last` has the `line_no` of the
-    last line, what is still `owed` there, and the `CHUNK_LABELS`. `message` is the whole text.
+    `head` has the `rule_id`, `lvl` and `log_line` of the first line. `last` has the last line's
+    `line_no`, what is still `owed` there, and the `CHUNK_LABELS`. `message` is the whole text.
 
     A caller that is going to cut messages gives the `needed_length`. The text is then exact that
     far, and a message of any number of lines is assembled in bounded memory.
     """
+    return pieces.groupBy(MESSAGE_KEY).agg(*_merged_piece(needed_length))
+
+
+def join_pieces_with_stamp(pieces: DataFrame, needed_length: int) -> DataFrame:
+    """`join_pieces`, and the `stamp` in each message's whole text, however long that is."""
+    segment = F.floor((F.col("last.line_no") - F.col("head_line")) / _SEGMENT_LINES)
+    segments = pieces.groupBy(*MESSAGE_KEY, segment).agg(*_merged_piece(None))
+    outline = _in_line_order(F.struct("last.line_no", stamp_outline("message").alias("text")))
+    merged = segments.groupBy(MESSAGE_KEY).agg(
+        *_merged_piece(needed_length), outline.alias("outline")
+    )
+    return merged.withColumn("stamp", find_stamp("outline")).drop("outline")
+
+
+def _merged_piece(needed_length: int | None) -> list[Column]:
     line_no, text = F.col("last.line_no"), F.col("message")
-    part = F.struct(line_no, text)
+    part = F.struct(line_no, text.alias("text"))
     if needed_length is not None:
-        shortened = F.struct(line_no, F.substring(text, 1, needed_length).alias("message"))
         in_reach = F.isnotnull("head") | (line_no - F.col("head_line") <= needed_length)
-        part = F.when(in_reach, shortened)
-    return pieces.groupBy("log_id", "head_line").agg(
-        F.max("head").alias("head"),
-        F.array_join(F.sort_array(F.collect_list(part)).message, "\n").alias("message"),
-        F.max("last").alias("last"),
-    )
+        part = F.when(in_reach, F.struct(line_no, text.substr(1, needed_length).alias("text")))
+    message = _in_line_order(part).alias("message")
+    return [F.max("head").alias("head"), message, F.max("last").alias("last")]
+
+
+def _in_line_order(part: Column) -> Column:
+    """Aggregates structs of a line number and a `text` into those texts, one below the other."""
+    return F.array_join(F.sort_array(F.collect_list(part)).text, "\n")

@@ -62,7 +62,8 @@ def scan_instalment(
     pieces = pieces.unionByName(bookmarks.where(unfinished))
     pieces = materialize(assembly.join_pieces(pieces, DECIDING_LENGTH))
 
-    bookmark = F.struct("last", "head_line", "head", F.when(unfinished, F.col("message")).alias("message"))
+    open_text = F.when(unfinished, F.col("message")).alias("message")
+    bookmark = F.struct("last", "head_line", "head", open_text)
     moved = pieces.groupBy("log_id").agg(F.max(bookmark).alias("end")).select("log_id", "end.*")
     ended = pieces.where(F.isnotnull("head_line") & ~unfinished)
     if idle_after is not None:

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logsieve.functions.text import legacy_quotes, truncate_message
-from logsieve.functions.times import find_stamp, parse_stamp
-from logsieve.operators.assembly import assemble_messages
+from logsieve.functions.times import parse_stamp
+from logsieve.operators.assembly import assemble_messages, find_pieces, join_pieces_with_stamp
 from logsieve.operators.lines import Chunks
 from logsieve.rules import RuleSet
 from logsieve.schemas import (
@@ -34,7 +34,7 @@ def extract_self_dated(chunks: Chunks, rules: RuleSet, resolve: str = "leftmost"
 
     This suits logs that arrive line by line. `from_text` tells whether there was such a time.
     """
-    assembled = assemble_messages(chunks, rules, resolve).withColumn("stamp", find_stamp("message"))
+    assembled = join_pieces_with_stamp(find_pieces(chunks, rules, resolve), DECIDING_LENGTH)
     from_text = parse_stamp("stamp").isNotNull().alias("from_text")
     return assembled.select(*message_columns(F.col("stamp")), from_text)
 

@@ -12,7 +12,7 @@ the one part of the scan that window functions cannot express. It needs no text,
 """
 
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -139,6 +139,11 @@ def _label_batch(batch: pa.RecordBatch, opens: np.ndarray, carried: dict) -> dic
     }
 
 
+def block_summarizer(depth: int) -> Callable[[pa.Table], pa.Table]:
+    """`summarize_block` as the function of one argument that Spark expects."""
+    return lambda lines: summarize_block(lines, depth)
+
+
 def summarize_block(lines: pa.Table, depth: int) -> pa.Table:
     """Tabulates how one block of a split log ends for each debt up to `depth` carried into it."""
     lines = lines.sort_by([("chunk_seq", "ascending"), ("position", "ascending")])

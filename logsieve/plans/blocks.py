@@ -96,7 +96,7 @@ class Blocks:
 
 @dataclass(frozen=True)
 class Blocked:
-    """Rows that are partitioned into `blocks`, and the operations that leave them where they are."""
+    """Rows that are partitioned into `blocks`, and operations that leave them in place."""
 
     rows: DataFrame
     blocks: Blocks

@@ -88,5 +88,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node that has a lower neighbour has no other neighbour."""
     ends = edges.select(F.posexplode(F.array("other", "node")).alias("is_higher", "end"))
-    per_end = ends.groupBy("end").agg(F.max("is_higher").alias("has_lower"), F.count("*").alias("n"))
-    return per_end.where((F.col("has_lower") == 1) & (F.col("n") > 1)).isEmpty()
+    per_end = ends.groupBy("end").agg(
+        F.bool_or(F.col("is_higher") == 1).alias("has_lower"), F.count("*").alias("neighbours")
+    )
+    return per_end.where(F.col("has_lower") & (F.col("neighbours") > 1)).isEmpty()

@@ -73,10 +73,11 @@ def shared_log_line(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def truncate_message(spark: SparkSession, folder: str) -> DataFrame:
-    """Every message as it is stored, beside the length that it had before any cut."""
-    return _assembled(Site(spark, folder)).select(
+    """Every message as it is stored, and whether it had to be cut for that."""
+    site, length = Site(spark, folder), messages.DECIDING_LENGTH
+    return assembly.assemble_messages(site.chunks, site.load_rules(), needed_length=length).select(
         *MESSAGE_KEY,
-        F.length("message").alias("full_length"),
+        (F.length("message") >= length).alias("was_cut"),
         text.truncate_message(F.col("message")).alias("message"),
     )
 

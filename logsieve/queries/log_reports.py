@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from logsieve.analysis import audits, estimates, failures, logs, scans, timelines
-from logsieve.operators.assembly import assemble_messages
 from logsieve.operators.messages import accepted, post_messages
 from logsieve.queries.extraction import extract_messages
 from logsieve.sources.site import Site
@@ -71,7 +70,7 @@ def retry_log_diff(spark: SparkSession, folder: str) -> DataFrame:
 def traceback_frames(spark: SparkSession, folder: str) -> DataFrame:
     """The stack frames of all tracebacks in the logs."""
     site = Site(spark, folder)
-    return scans.traceback_frames(assemble_messages(site.chunks, site.load_rules()))
+    return scans.traceback_frames(site.chunks, site.load_rules())
 
 
 def attempt_timeline(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,7 +25,7 @@ def predict_task_failure(spark: SparkSession, folder: str) -> DataFrame:
 def learn_message_level(spark: SparkSession, folder: str) -> DataFrame:
     """Each task's distinct messages with the level that their text suggests."""
     stored, model = Site(spark, folder).messages, _model_path(spark)
-    texts = stored.where(F.isnotnull("message")).select("task_id", "message", "message_lvl").distinct()
+    texts = stored.select("task_id", "message", "message_lvl").dropna(subset="message").distinct()
     levels.train_level_model(texts.where(~_held_out()), model)
     return levels.predict_levels(texts.withColumn("held_out", _held_out()), model)
 

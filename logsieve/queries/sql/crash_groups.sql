@@ -2,7 +2,8 @@ WITH split AS (
     SELECT *, string_split(message, chr(10)) AS parts,
            list_transform(parts, lambda part: regexp_extract(
                part, '^ *File "([^"]*)", line \d{1,9}, in (.+)$', ['path', 'name'])) AS frames,
-           list_max(list_transform(frames, lambda frame, place: if(frame.name <> '', place, 0))) AS innermost
+           list_max(list_transform(frames, lambda frame, place: if(frame.name <> '', place, 0)))
+               AS innermost
     FROM task_message
 )
 SELECT coalesce(regexp_extract(

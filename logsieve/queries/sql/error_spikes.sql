@@ -5,7 +5,8 @@ WITH hourly AS (
     WHERE message_lvl = 1
     GROUP BY ALL
 )
-SELECT *, (sum(errors) OVER (PARTITION BY rule_id ORDER BY hour_start RANGE INTERVAL 24 HOUR PRECEDING)
+SELECT *, (sum(errors) OVER (PARTITION BY rule_id ORDER BY hour_start
+                             RANGE INTERVAL 24 HOUR PRECEDING)
            - errors)::BIGINT AS previous_errors
 FROM hourly
 QUALIFY errors >= 3 AND 6 * errors > previous_errors

@@ -1,4 +1,5 @@
-SELECT rule_set, 1 AS source, seq, replace_pattern, with_pattern, coalesce(execname, 'global') AS scope
+SELECT rule_set, 1 AS source, seq, replace_pattern, with_pattern,
+       coalesce(execname, 'global') AS scope
 FROM (
     SELECT config_id, generate_subscripts(filters, 1) AS seq, unnest(filters, recursive := true)
     FROM inline_configs

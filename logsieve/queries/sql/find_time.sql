@@ -10,5 +10,6 @@ WITH stamped AS (
     SELECT *, if(regexp_matches(stamp, '^0000| 24'), NULL, try_cast(stamp AS TIMESTAMP)) AS printed
     FROM stamped
 )
-SELECT log_id, chunk_seq, coalesce(printed, ingest_time) AS chunk_time, printed IS NOT NULL AS from_text
+SELECT log_id, chunk_seq, coalesce(printed, ingest_time) AS chunk_time,
+       printed IS NOT NULL AS from_text
 FROM parsed

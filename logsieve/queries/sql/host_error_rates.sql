@@ -1,6 +1,7 @@
 WITH hosts AS (
     SELECT exec_host, count(*) AS tasks,
-           count(*) FILTER (task_id IN (SELECT task_id FROM task_message WHERE message_lvl = 1)) AS error_tasks
+           count(*) FILTER (task_id IN (SELECT task_id FROM task_message WHERE message_lvl = 1))
+               AS error_tasks
     FROM task_runs
     WHERE exec_host IS NOT NULL
     GROUP BY ALL

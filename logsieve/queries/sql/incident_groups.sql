@@ -5,7 +5,8 @@ WITH RECURSIVE errors AS (
 ), links AS MATERIALIZED (
     SELECT DISTINCT a.task_id, b.task_id AS other
     FROM errors a JOIN errors b
-        ON b.message_time BETWEEN a.message_time - INTERVAL 10 MINUTE AND a.message_time + INTERVAL 10 MINUTE
+        ON b.message_time BETWEEN a.message_time - INTERVAL 10 MINUTE
+            AND a.message_time + INTERVAL 10 MINUTE
     WHERE a.pfw_attempt_id = b.pfw_attempt_id OR a.exec_host = b.exec_host
 ), reached AS (
     SELECT * FROM links

@@ -7,7 +7,8 @@ WITH logs AS (
     SELECT *, task_id IS NOT NULL AND pfw_attempt_id IS NOT NULL AS stored FROM extract_messages
 )
 SELECT l.log_id,
-       CASE WHEN NOT writable THEN 'refused' WHEN usedb THEN 'scanned' ELSE 'not_scanned' END AS outcome,
+       CASE WHEN NOT writable THEN 'refused' WHEN usedb THEN 'scanned' ELSE 'not_scanned' END
+           AS outcome,
        archived_lines, count(*) FILTER (stored) AS stored_messages,
        count(*) FILTER (stored AND message_lvl = 1) AS stored_errors,
        count(*) FILTER (NOT stored) AS rejected_messages

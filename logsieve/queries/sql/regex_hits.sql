@@ -4,7 +4,8 @@ WITH bundles AS (
     SELECT context, list(line) AS lines, string_agg(line, chr(10)) AS joined
     FROM (
         SELECT context, line,
-               row_number() OVER (PARTITION BY context ORDER BY ltrim(line, '0123456789-/:., ')) // 40
+               row_number() OVER (PARTITION BY context ORDER BY ltrim(line,
+               '0123456789-/:., ')) // 40
                    AS bundle
         FROM numbered_lines
         GROUP BY context, line

@@ -1,5 +1,6 @@
 WITH retries AS (
-    SELECT log_id, lag(log_id) OVER (PARTITION BY log_file ORDER BY opened_at, log_id) AS previous_log_id
+    SELECT log_id, lag(log_id) OVER (PARTITION BY log_file ORDER BY opened_at, log_id)
+           AS previous_log_id
     FROM log_manifest SEMI JOIN log_chunks USING (log_id)
     WHERE log_file IS NOT NULL
     QUALIFY previous_log_id IS NOT NULL

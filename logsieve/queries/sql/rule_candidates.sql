@@ -16,4 +16,5 @@ WITH outcomes AS (
 SELECT signature, failed_logs, good_logs,
        ((failed_logs + 1) / (all_failed + 2)) / ((good_logs + 1) / (all_good + 2)) AS ratio
 FROM counted
-WHERE failed_logs >= 2 AND (failed_logs + 1) * (all_good + 2) >= 2 * (good_logs + 1) * (all_failed + 2)
+WHERE failed_logs >= 2
+    AND (failed_logs + 1) * (all_good + 2) >= 2 * (good_logs + 1) * (all_failed + 2)

@@ -1,5 +1,6 @@
 -- chunks: trial_chunks
-WITH scanned AS (SELECT * REPLACE (log_id[4:] AS log_id), m.log_id[:3] AS side FROM assemble_messages m)
+WITH scanned AS (SELECT * REPLACE (log_id[4:] AS log_id), m.log_id[:3] AS side
+    FROM assemble_messages m)
 SELECT log_id, head_line,
        CASE WHEN o.side IS NULL THEN 'added' WHEN n.side IS NULL THEN 'removed' ELSE 'changed' END
            AS difference,

@@ -7,6 +7,7 @@ WITH archived AS (
 )
 SELECT archived.*, count(*) FILTER (stored) AS stored_messages,
        coalesce(sum(length(message)) FILTER (stored), 0)::BIGINT AS stored_chars,
-       count(*) FILTER (NOT stored) AS rejected_messages, max(head_line) FILTER (stored) AS last_head_line
+       count(*) FILTER (NOT stored) AS rejected_messages,
+       max(head_line) FILTER (stored) AS last_head_line
 FROM archived LEFT JOIN found USING (log_id)
 GROUP BY ALL

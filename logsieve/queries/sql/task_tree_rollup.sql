@@ -8,7 +8,8 @@ WITH RECURSIVE lineages AS (
     SELECT ancestor AS task_id, count(DISTINCT d.task_id) AS subtree_tasks,
            count(*) FILTER (message_lvl = 1) AS subtree_errors,
            count(*) FILTER (message_lvl = 2) AS subtree_warnings
-    FROM (SELECT task_id, unnest(lineage) AS ancestor FROM lineages) d LEFT JOIN task_message USING (task_id)
+    FROM (SELECT task_id, unnest(lineage) AS ancestor FROM lineages) d LEFT JOIN task_message
+        USING (task_id)
     GROUP BY ancestor
 )
 SELECT task_id, lineage[1] AS root_task_id, (len(lineage) - 1)::INTEGER AS depth, subtree_tasks,

@@ -7,7 +7,8 @@ WITH counted AS (
     GROUP BY ALL
 )
 SELECT executable,
-       row_number() OVER (PARTITION BY executable ORDER BY tasks DESC, messages DESC, signature)::INTEGER
+       row_number() OVER (PARTITION BY executable ORDER BY tasks DESC, messages DESC,
+       signature)::INTEGER
            AS place,
        signature, tasks, messages
 FROM counted

@@ -1,7 +1,8 @@
 WITH parts AS (
     SELECT log_id, head_line, generate_subscripts(string_split(message, chr(10)), 1) AS place,
            regexp_extract(unnest(string_split(message, chr(10))),
-                          '^ *File "([^"]*)", line (\d{1,9}), in (.+)$', ['path', 'number', 'name']) AS frame
+                          '^ *File "([^"]*)", line (\d{1,9}), in (.+)$', ['path', 'number', 'name'])
+                              AS frame
     FROM assemble_messages
     WHERE contains(split_part(message, chr(10), 1), 'Traceback')
 )

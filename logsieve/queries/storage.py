@@ -37,8 +37,8 @@ def read_logs(spark: SparkSession, folder: str) -> DataFrame:
 def scan_log_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Restores the collected logs as files, and scans those into a message table."""
     site, output = Site(spark, folder), scratch_folder(spark, "scan")
-    store = finished_logs.scan_log_folder(_log_folder(site), site.manifest, site.load_rules(), output)
-    return store.messages.read()
+    files, rules = _log_folder(site), site.load_rules()
+    return finished_logs.scan_log_folder(files, site.manifest, rules, output).messages.read()
 
 
 def archive_logs(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,7 +80,7 @@ def group_by_task(spark: SparkSession, folder: str) -> DataFrame:
     """The same messages as one JSON list for each task, in pages if a task has very many."""
     pages = lookup.group_by_task(messages_for_tasks(spark, folder))
     listed = F.to_json("messages", {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
-    return pages.select("task_id", "page", F.size("messages").alias("n_messages"), listed.alias("messages"))
+    return pages.withColumns({"n_messages": F.size("messages"), "messages": listed})
 
 
 def store_messages_in_database(
@@ -122,8 +122,8 @@ def compact_message_table(
     spark: SparkSession, folder: str, keep_notices_from: datetime = KEEP_NOTICES_FROM
 ) -> DataFrame:
     """Rewrites the message table by day, without doubled rows and expired notices."""
-    path = f"{scratch_folder(spark, 'compact')}/messages"
-    return maintenance.compact_messages(Site(spark, folder).messages, path, keep_notices_from).messages
+    site, path = Site(spark, folder), f"{scratch_folder(spark, 'compact')}/messages"
+    return maintenance.compact_messages(site.messages, path, keep_notices_from).messages
 
 
 def _log_folder(site: Site) -> str:

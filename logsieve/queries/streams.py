@@ -59,8 +59,8 @@ def stream_unordered_extract(spark: SparkSession, folder: str) -> DataFrame:
 def stream_log_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Watches a folder and scans each finished log once as it lands."""
     site = Site(spark, folder)
-    files = FileReplay(site.table("log_files"))
-    job = extraction.scan_landing_files(files.inbox, site.manifest, site.load_rules(), _output(spark))
+    files, rules = FileReplay(site.table("log_files")), site.load_rules()
+    job = extraction.scan_landing_files(files.inbox, site.manifest, rules, _output(spark))
     return play(job, [files])
 
 

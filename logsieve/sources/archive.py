@@ -18,7 +18,7 @@ _PLACE = r"/commit=([^/]+)/shards=(\d+)/shard=(\d+)/[^/]+$"
 
 
 class Archive(Table):
-    """UTF-8 text files whose lines are a log's `name`, a `line_no` and the `line`, with tabs between.
+    """UTF-8 text files of tab-separated records: a log's `name`, a `line_no` and the `line`.
 
     A file for every log would swamp a cluster's file system, so the logs of one commit are spread
     by name over shard folders, sorted by name and line number. `read_log` opens only the name's

@@ -33,7 +33,9 @@ class MessageStore:
         self.rejects.append(rejected(candidates), label)
         self.messages.append(accepted(candidates), label)
 
-    def replace_logs(self, logs: DataFrame, candidates: DataFrame, label: str | None = None) -> None:
+    def replace_logs(
+        self, logs: DataFrame, candidates: DataFrame, label: str | None = None
+    ) -> None:
         """Puts the messages in place of everything stored for each `log_id` of `logs`."""
         candidates = materialize(candidates)
         self.rejects.replace(logs, rejected(candidates), label)
@@ -50,11 +52,12 @@ class MessageStore:
         _merge(self.rejects, rejected(candidates), label)
         _merge(self.messages, accepted(candidates), label)
         new_keys = accepted(candidates).select(MESSAGE_KEY)
-        return new_keys.join(stored_keys.distinct(), MESSAGE_KEY, "left").fillna("inserted", "origin")
+        changes = new_keys.join(stored_keys.distinct(), MESSAGE_KEY, "left")
+        return changes.fillna("inserted", "origin")
 
 
 class DatabaseStore:
-    """Like `MessageStore`, but with the messages in an SQL database. Only `rejects` are in `folder`.
+    """Like `MessageStore`, with the messages in an SQL database and the `rejects` in `folder`.
 
     The database's table cannot mark a message as incomplete, so such messages are rejected too.
     """

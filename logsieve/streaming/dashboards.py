@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logsieve.functions.matching import clean_text, is_ignored, leftmost_rule, rule_matches
@@ -64,7 +64,9 @@ def alert_on_errors(
 def track_task_status(messages: DataFrame, output: str) -> StreamJob:
     """Keeps each task's message counts and latest error. Messages may arrive in any order."""
     is_error = F.col("message_lvl") == ERROR
-    error = F.struct(F.col("message_time").alias("last_error_time"), F.col("message").alias("last_error"))
+    error = F.struct(
+        F.col("message_time").alias("last_error_time"), F.col("message").alias("last_error")
+    )
     status = messages.groupBy("task_id").agg(
         F.count("*").alias("messages"),
         F.count_if(is_error).alias("errors"),
@@ -121,10 +123,11 @@ def _chunks_with_hits(
     Chunks are classified before repeats are dropped, so that only those with hits take up state.
     """
 
-    def as_hit(line):
-        return F.struct(leftmost_rule(rule_matches(line, rules)).lvl.alias("lvl"), line.alias("line"))
+    def as_hit(line: Column) -> Column:
+        rule = leftmost_rule(rule_matches(line, rules))
+        return F.struct(rule.lvl.alias("lvl"), line.alias("line"))
 
-    def counts(hit):
+    def counts(hit: Column) -> Column:
         wanted = hit.lvl.isNotNull() if only_level is None else hit.lvl.eqNullSafe(only_level)
         return wanted & ~is_ignored(hit.line, rules)
 

@@ -18,7 +18,7 @@ _PROGRESS = """
 
 
 def divert_late_chunks(chunks: DataFrame, output: str) -> StreamJob:
-    """Writes each chunk once: to `late` if a higher chunk of its log came earlier, else to `passed`.
+    """Writes each chunk once: to `late` if a higher one of its log came before, else to `passed`.
 
     The stream must be in order of `ingest_time`, then `chunk_seq`. `passed` can be read as the
     stream for a live scan. The job's result is `late`, where `passed_seq` is the highest chunk

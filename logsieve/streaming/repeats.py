@@ -22,7 +22,8 @@ def once_each(stream: DataFrame, key: Sequence[str], time: str, lateness: timede
     def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             placed = pa.table(batch.select(identity)).append_column("at", [np.arange(len(batch))])
-            yield batch.take(placed.group_by(identity).aggregate([("at", "min")])["at_min"].to_numpy())
+            firsts = placed.group_by(identity, use_threads=False).aggregate([("at", "min")])
+            yield batch.take(firsts["at_min"].to_numpy())
 
     thinned = stream.mapInArrow(thin_out, stream.schema)
     return thinned.withWatermark(time, interval(lateness + _MARGIN)).dropDuplicates(identity)

@@ -16,7 +16,7 @@ _MIN_FILE_ROWS = 5_000
 
 
 class TableReplay:
-    """Delivers a table to `stream` in portions of about equal size, by a numeric `arrival` order."""
+    """Delivers a table to `stream` in roughly equal portions, by a numeric `arrival` order."""
 
     def __init__(self, rows: DataFrame, arrival: Column, deliveries: int = DELIVERIES):
         self.deliveries = deliveries

@@ -40,7 +40,8 @@ def extract_unordered(chunks: DataFrame, rules: RuleSet, output: str) -> StreamJ
         scanned = scan_instalment(recent, starts, rules)
         ends = materialize(scanned.bookmarks.join(rewinds.select("log_id", "since"), "log_id"))
 
-        outdated = table.read().join(rewinds, "log_id").where(F.col("head_line") >= F.col("from_line"))
+        stored = table.read().join(rewinds, "log_id")
+        outdated = stored.where(F.col("head_line") >= F.col("from_line"))
         table.replace(outdated, scanned.messages.union(release_open_messages(ends).messages), label)
         overtaken = bookmarks.join(rewinds, "log_id").where(F.col("chunk_seq") >= F.col("lowest"))
         history.replace(overtaken, ends.withColumn("chunk_seq", F.col("last.chunk_seq")), label)

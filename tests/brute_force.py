@@ -51,11 +51,15 @@ def _scan_log(log: list[dict], rules: RuleSet, idle_after: timedelta) -> Iterato
     for place, chunk in enumerate(log):
         heard = max((earlier["ingest_time"] for earlier in log[:place]), default=datetime.max)
         silence = chunk["ingest_time"] - heard > idle_after
-        tracebacks = [rule for rule in _in_scope(rules.matches, chunk) if "Traceback" in rule.pattern]
+        tracebacks = [
+            rule for rule in _in_scope(rules.matches, chunk) if "Traceback" in rule.pattern
+        ]
         for position, text in enumerate(cleaned(chunk, rules).split("\n")):
             rule, opening, owes = _classify(text, chunk, rules)
             lines.append({"text": text, "chunk": chunk, "rule": rule, "opening": opening})
-            marks.append(Mark(owes, [rule] == tracebacks[-1:], "File" in text, silence and not position))
+            marks.append(
+                Mark(owes, [rule] == tracebacks[-1:], "File" in text, silence and not position)
+            )
 
     for first, last, owed in message_spans(marks):
         head, ending = lines[first], lines[last]["chunk"]
@@ -63,7 +67,7 @@ def _scan_log(log: list[dict], rules: RuleSet, idle_after: timedelta) -> Iterato
         yield {
             "task_id": ending["task_id"] if ending.get("tid") is None else ending["tid"],
             "pfw_attempt_id": ending["pfw_attempt_id"],
-            "message_time": _printed_time(cleaned(ending, rules)) or ending["ingest_time"],
+            "message_time": printed_time(cleaned(ending, rules)) or ending["ingest_time"],
             "message_lvl": head["rule"].lvl,
             "ops_message_pattern_id": head["rule"].rule_id,
             "message": text if len(text) <= 4000 else f"{text:.3998}?",
@@ -82,8 +86,12 @@ def _in_scope(listed: tuple, chunk: dict) -> list:
 
 def _classify(line: str, chunk: dict, rules: RuleSet) -> tuple:
     def matches(listed: tuple) -> list[tuple]:
-        tried = ((rule, re.search(f"(?is){rule.pattern}", line)) for rule in _in_scope(listed, chunk))
-        return [(hit.start(), -place, rule, hit[0]) for place, (rule, hit) in enumerate(tried) if hit]
+        tried = (
+            (rule, re.search(f"(?is){rule.pattern}", line)) for rule in _in_scope(listed, chunk)
+        )
+        return [
+            (hit.start(), -place, rule, hit[0]) for place, (rule, hit) in enumerate(tried) if hit
+        ]
 
     if matches(rules.ignores) or not matches(rules.matches):
         return None, None, -1
@@ -93,7 +101,7 @@ def _classify(line: str, chunk: dict, rules: RuleSet) -> tuple:
     return rule, line, max(0, rule.number_of_lines - 1 + line.endswith(":"))
 
 
-def _printed_time(text: str) -> datetime | None:
+def printed_time(text: str) -> datetime | None:
     for sign in "-/":
         stamp = rf"(DDDD){sign}(DD){sign}(DD)\s+(DD):(DD):(DD)(?:\.(D*))?".replace("D", "[0-9]")
         if found := re.search(stamp, text):

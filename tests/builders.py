@@ -108,7 +108,9 @@ def random_chunks(seed: int, lengths: dict[str, int]) -> list[dict]:
                 "tid": chance.choice([None] * 5 + [2, 3]),
                 "task_id": chance.choice([task_id] * 9 + [None]),
                 "pfw_attempt_id": chance.choice([task_id % 2] * 9 + [None]),
-                "execname": chance.choice(["calib", "coadd", "calib,coadd", "o'clock, coadd", None]),
+                "execname": chance.choice(
+                    ["calib", "coadd", "calib,coadd", "o'clock, coadd", None]
+                ),
                 "log_file": chance.choice(["a.log", "a.log", "x/runjob.out.1", None]),
                 "ingest_time": minutes(clock + chance.choice([0] * 12 + [45])),
             }

@@ -55,14 +55,27 @@ def _rule_tables() -> dict[str, list[dict]]:
         {"id": 11, "pattern": r"\d o.$", "lvl": 4, "number_of_lines": -3, **enabled},
         {"id": 12, "pattern": "step", "used": "y"},
     ]
-    ignores = [{**enabled, "pattern": rule.pattern, "execname": rule.scope} for rule in RULES.ignores]
+    ignores = [
+        {**enabled, "pattern": rule.pattern, "execname": rule.scope} for rule in RULES.ignores
+    ]
     ignores += [ignores[0], {"pattern": "(", **enabled}, {"pattern": "finished", **enabled}, {}]
     filters = [
         {"seq": 9, "replace_pattern": "$TMP/", "with_pattern": "$1\\\n", **enabled},
-        {"seq": 2, "replace_pattern": "/scratch/", "with_pattern": "$TMP/", "execname": "coadd", "used": "y"},
+        {
+            "seq": 2,
+            "replace_pattern": "/scratch/",
+            "with_pattern": "$TMP/",
+            "execname": "coadd",
+            "used": "y",
+        },
         {"seq": 1, "replace_pattern": "[dbg] ", **enabled},
         {"seq": 3, "replace_pattern": "", "with_pattern": "x", **enabled},
-        {"seq": 4, "replace_pattern": "\U0001f4a5\U0001f4a5", "with_pattern": "\U0001f4a5!", **enabled},
+        {
+            "seq": 4,
+            "replace_pattern": "\U0001f4a5\U0001f4a5",
+            "with_pattern": "\U0001f4a5!",
+            **enabled,
+        },
         {"seq": 5, "replace_pattern": "error", "execname": "gone"},
     ]
     own_rules = [
@@ -75,7 +88,12 @@ def _rule_tables() -> dict[str, list[dict]]:
     ]
     own_filters = [{"replace_pattern": "item", "with_pattern": "[dbg] object"}]
     configs = [
-        {"config_id": 1, "patterns": own_rules, "excludes": [{"pattern": "disk"}], "filters": own_filters},
+        {
+            "config_id": 1,
+            "patterns": own_rules,
+            "excludes": [{"pattern": "disk"}],
+            "filters": own_filters,
+        },
         {"config_id": 2, "override": "tRuE", "patterns": own_rules, "filters": own_filters},
         {"config_id": 3, "override": "true"},
     ]
@@ -106,7 +124,9 @@ def _manifest(chance: random.Random) -> list[dict]:
             "task_id": chance.choice([task_id] * 9 + [None]),
             "pfw_attempt_id": chance.choice([task_id % 2] * 9 + [None]),
             "execname": chance.choice(["calib", "coadd", None]),
-            "log_file": chance.choice(["a.log", "a.log", "x/b\t%09.log", "", f"{task_id}.log", None]),
+            "log_file": chance.choice(
+                ["a.log", "a.log", "x/b\t%09.log", "", f"{task_id}.log", None]
+            ),
             "open_mode": chance.choice(["w", "a", "a", "a", "a", None, "r"]),
             "usedb": chance.choice([True, True, None, False]),
             "config_id": chance.choice([None, None, 1, 1, 2, 3, 404]),
@@ -135,10 +155,14 @@ def _posts(chance: random.Random) -> list[dict]:
 def _messages(chance: random.Random) -> list[dict]:
     rows = [
         message(
-            chance.choice([None, *LINES, *["\n".join([LINES[0], *chance.choices(LINES[:6], k=4)])] * 5]),
+            chance.choice(
+                [None, *LINES, *["\n".join([LINES[0], *chance.choices(LINES[:6], k=4)])] * 5]
+            ),
             task_id=chance.choice([1] * 20 + [*TASKS[:45], 999]),
             pfw_attempt_id=chance.randrange(3),
-            message_time=chance.choice([minutes(5 * chance.randrange(70))] * 15 + [datetime(1969, 1, 1)]),
+            message_time=chance.choice(
+                [minutes(5 * chance.randrange(70))] * 15 + [datetime(1969, 1, 1)]
+            ),
             message_lvl=chance.choice([1, 1, 1, 2, 2, 3, 0, None]),
             ops_message_pattern_id=chance.choice([0, 1, 2, 2, 3, 77, 9999]),
             log_file=chance.choice([None, "", "a.log"]),
@@ -153,7 +177,9 @@ def _messages(chance: random.Random) -> list[dict]:
 
 def _tasks(chance: random.Random) -> list[dict]:
     """Has a long chain, a cycle with a tail, a task that is its own parent, and an orphan."""
-    parents = {task_id: task_id - 1 for task_id in range(21, 40)} | {40: 41, 41: 42, 42: 40, 43: 40, 44: 44}
+    parents = {task_id: task_id - 1 for task_id in range(21, 40)} | {
+        40: 41, 41: 42, 42: 40, 43: 40, 44: 44
+    }
     return [
         {
             "task_id": task_id,

@@ -20,7 +20,9 @@ def test_affected_tasks_are_within_five_percent(spark, site_folder, exact):
     assert len(found) == stored.groupby(["ops_message_pattern_id", days]).ngroups
     for row in found:
         own = (stored.ops_message_pattern_id == row.rule_id) & (days <= row.message_day)
-        day, week = (stored.task_id[own & (days > row.message_day - pd.Timedelta(days=n))] for n in (1, 7))
+        day, week = (
+            stored.task_id[own & (days > row.message_day - pd.Timedelta(days=n))] for n in (1, 7)
+        )
         assert row.messages == len(day)
         assert row.day_tasks == pytest.approx(day.nunique(), rel=0.05, abs=2)
         assert row.week_tasks == pytest.approx(week.nunique(), rel=0.05, abs=2)
@@ -28,7 +30,9 @@ def test_affected_tasks_are_within_five_percent(spark, site_folder, exact):
 
 def test_a_sketch_of_very_many_tasks_stays_small_and_close(spark):
     many = spark.range(500_000).selectExpr(
-        "id AS task_id", "1L AS ops_message_pattern_id", "TIMESTAMP_NTZ '2025-03-01' AS message_time"
+        "id AS task_id",
+        "1L AS ops_message_pattern_id",
+        "TIMESTAMP_NTZ '2025-03-01' AS message_time",
     )
     sketches = estimates.daily_task_sketches(many)
     assert len(sketches.first().tasks) < 40_000
@@ -36,7 +40,9 @@ def test_a_sketch_of_very_many_tasks_stays_small_and_close(spark):
 
 
 def test_times_to_error_are_within_half_a_percent_in_rank(spark, site_folder, exact):
-    errors = exact.table("task_message").query("message_lvl == 1").merge(exact.table("task_runs"), on="task_id")
+    errors = exact.table("task_message").query("message_lvl == 1").merge(
+        exact.table("task_runs"), on="task_id"
+    )
     errors = errors.dropna(subset=["execname", "start_time"])
     delays = (errors.message_time - errors.start_time) // pd.Timedelta(microseconds=1)
     found = message_reports.approx_time_to_error(spark, site_folder).collect()
@@ -44,7 +50,9 @@ def test_times_to_error_are_within_half_a_percent_in_rank(spark, site_folder, ex
     for row in found:
         own = np.sort(delays[errors.execname == row.execname])
         for percent in (50, 90, 99):
-            ranks = np.floor((percent - 0.5) / 100 * len(own)), np.ceil((percent + 0.5) / 100 * len(own))
+            ranks = np.floor((percent - 0.5) / 100 * len(own)), np.ceil(
+                (percent + 0.5) / 100 * len(own)
+            )
             low, high = own[np.clip(ranks, 1, len(own)).astype(int) - 1]
             assert low <= row[f"p{percent}_us"] <= high
 
@@ -72,7 +80,9 @@ def test_each_rule_gives_twenty_of_its_messages_or_all(spark, site_folder, exact
 
 def test_the_draw_is_uniform_and_depends_only_on_seed_and_data(spark):
     tasks = [*range(10), *[0] * 10]
-    rows = [message(task_id=task, ops_message_pattern_id=rule) for rule in range(500) for task in tasks]
+    rows = [
+        message(task_id=task, ops_message_pattern_id=rule) for rule in range(500) for task in tasks
+    ]
 
     def draw(listed: list[dict], seed: int) -> list[tuple]:
         sample = estimates.sample_for_review(frame(spark, listed, schemas.MESSAGES), 2, seed)
@@ -85,7 +95,9 @@ def test_the_draw_is_uniform_and_depends_only_on_seed_and_data(spark):
 
 def test_the_failure_cover_is_the_greedy_one(spark, site_folder, exact):
     failures = exact.table("task_runs").dropna(subset="status").query("status != 0")
-    errors = exact["stored_signatures"].to_pandas().query("message_lvl == 1").merge(failures, on="task_id")
+    errors = exact["stored_signatures"].to_pandas().query("message_lvl == 1").merge(
+        failures, on="task_id"
+    )
     covers, covered, expected = errors.groupby("signature").task_id.agg(set), set(), []
     for pick_no in range(1, 11):
         best = min(covers.index, key=lambda kind: (-len(covers[kind] - covered), kind))
@@ -97,6 +109,10 @@ def test_the_failure_cover_is_the_greedy_one(spark, site_folder, exact):
 
 def test_grouping_by_task_keeps_every_message(spark, site_folder, exact):
     pages = storage.group_by_task(spark, site_folder).collect()
-    listed = [(page.task_id, one.get("message")) for page in pages for one in json.loads(page.messages)]
-    assert Counter(listed) == Counter(rows_of(exact["messages_for_tasks"].to_pylist(), "task_id", "message"))
+    listed = [
+        (page.task_id, one.get("message")) for page in pages for one in json.loads(page.messages)
+    ]
+    assert Counter(listed) == Counter(
+        rows_of(exact["messages_for_tasks"].to_pylist(), "task_id", "message")
+    )
     assert sum(page.n_messages for page in pages) == len(listed)

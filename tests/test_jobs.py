@@ -33,7 +33,9 @@ def test_each_log_is_monitored_by_its_own_options_and_once_per_label(spark, tmp_
     chunks = [chunk for log_id in options for chunk in log(["[dbg] error", "warning"], log_id)]
     chunks += log(["error"], "unlisted", task_id=None)
     for _ in range(2):
-        assert rows_of(monitor_logs(chunk_frame(spark, chunks), listed, RULES, str(tmp_path), "run")) == [
+        assert rows_of(
+            monitor_logs(chunk_frame(spark, chunks), listed, RULES, str(tmp_path), "run")
+        ) == [
             ("appending", "scanned", 2, 2, 1, 0),
             ("nameless", "scanned", 0, 2, 1, 0),
             ("quiet", "not_scanned", 2, 0, 0, 0),
@@ -41,7 +43,9 @@ def test_each_log_is_monitored_by_its_own_options_and_once_per_label(spark, tmp_
             ("unlisted", "scanned", 0, 0, 0, 1),
         ]
     first_lines = Archive(spark, str(tmp_path / "archive")).read().where("line_no = 1")
-    assert rows_of(first_lines, "name", "line") == [("appending", "error"), ("quiet", "[dbg] error")]
+    assert rows_of(first_lines, "name", "line") == [
+        ("appending", "error"), ("quiet", "[dbg] error")
+    ]
 
 
 def test_a_later_run_appends_to_or_empties_an_archived_name(spark, tmp_path, caplog):
@@ -80,9 +84,13 @@ def test_a_rescan_drops_messages_that_no_longer_arise(spark, tmp_path):
     store.append(frame(spark, stored, schemas.MESSAGES))
     chunks = chunk_frame(spark, log(["error"]) + log(["fine"], "clean"))
     report = rows_of(rescan_logs(chunks, RULES, store))
-    assert report == [("a", True, 1, 1, 1, 1), ("clean", True, 1, 0, 0, 1), ("gone", False, 1, 1, 1, 0)]
+    assert report == [
+        ("a", True, 1, 1, 1, 1), ("clean", True, 1, 0, 0, 1), ("gone", False, 1, 1, 1, 0)
+    ]
     rescan_logs(chunks, RULES, store)
-    assert rows_of(store.messages.read(), "log_id", "message") == [(None, "old"), ("a", "error"), ("gone", "old")]
+    assert rows_of(store.messages.read(), "log_id", "message") == [
+        (None, "old"), ("a", "error"), ("gone", "old")
+    ]
 
 
 def test_compaction_reports_what_it_drops_and_is_then_stable(spark, tmp_path):
@@ -98,7 +106,9 @@ def test_compaction_reports_what_it_drops_and_is_then_stable(spark, tmp_path):
 
 def test_an_interrupted_run_is_completed_by_repeating_it(spark, tmp_path):
     table = message_table(spark, str(tmp_path / "messages"))
-    first, second = log(["error", "Traceback:", " File a"]), log(["  f()", "KeyError", "warn"], first_seq=4)
+    first, second = log(["error", "Traceback:", " File a"]), log(
+        ["  f()", "KeyError", "warn"], first_seq=4
+    )
 
     def store_and_crash(messages, label):
         table.append(messages, label)
@@ -107,7 +117,9 @@ def test_an_interrupted_run_is_completed_by_repeating_it(spark, tmp_path):
     scan = ResumableScan(spark, str(tmp_path), RULES, table.append)
     scan.run(chunk_frame(spark, first), "one")
     with pytest.raises(ConnectionError):
-        ResumableScan(spark, str(tmp_path), RULES, store_and_crash).run(chunk_frame(spark, second), "two")
+        ResumableScan(spark, str(tmp_path), RULES, store_and_crash).run(
+            chunk_frame(spark, second), "two"
+        )
     for label in ("two", "two", "redelivered"):
         scan.run(chunk_frame(spark, second), label)
     assert rows_of(table.read()) == rows_of(brute_force.scan(first + second, RULES))
@@ -116,7 +128,12 @@ def test_an_interrupted_run_is_completed_by_repeating_it(spark, tmp_path):
 def test_only_silent_logs_are_released_and_their_line_count_goes_on(spark, tmp_path):
     table = message_table(spark, str(tmp_path / "messages"))
     scan = ResumableScan(spark, str(tmp_path), RULES, table.append)
-    scan.run(chunk_frame(spark, log(["error:"], "silent") + log(["error:"], "busy", ingest_time=minutes(9))), "1")
+    scan.run(
+        chunk_frame(
+            spark, log(["error:"], "silent") + log(["error:"], "busy", ingest_time=minutes(9))
+        ),
+        "1",
+    )
     scan.release("2", silent_since=minutes(5))
     scan.run(chunk_frame(spark, log(["warn"], "silent", 2) + log(["warn"], "busy", 2)), "3")
     assert rows_of(table.read(), "log_id", "head_line", "message", "complete") == [
@@ -127,7 +144,9 @@ def test_only_silent_logs_are_released_and_their_line_count_goes_on(spark, tmp_p
 
 
 def test_a_late_chunk_holds_back_the_rest_of_its_log_until_its_day(spark, tmp_path):
-    chunks = log(["warn", "error:"]) + log(["late"], first_seq=3, ingest_time=minutes(DAY)) + log(["fatal"], first_seq=4)
+    chunks = log(["warn", "error:"]) + log(["late"], first_seq=3, ingest_time=minutes(DAY)) + log(
+        ["fatal"], first_seq=4
+    )
     today, tomorrow = START.date(), START.date() + timedelta(days=1)
     for _ in range(2):
         table = scan_day_by_day(chunk_frame(spark, chunks), RULES, str(tmp_path))

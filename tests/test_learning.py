@@ -48,10 +48,14 @@ def test_levels_of_held_out_messages_are_predicted(spark, sample_sites):
 
 
 def test_models_can_be_trained_without_examples(spark, tmp_path):
-    messages = frame(spark, [message("", message_lvl=2), message(None, message_lvl=3)], schemas.MESSAGES)
+    messages = frame(
+        spark, [message("", message_lvl=2), message(None, message_lvl=3)], schemas.MESSAGES
+    )
     tasks = frame(spark, [{"task_id": 1, "pfw_attempt_id": 1}], schemas.TASK_RUNS)
     levels.train_level_model(messages.limit(0), str(tmp_path / "levels"))
-    assert rows_of(levels.predict_levels(messages, str(tmp_path / "levels")), "predicted_lvl") == [(1,), (1,)]
+    assert rows_of(
+        levels.predict_levels(messages, str(tmp_path / "levels")), "predicted_lvl"
+    ) == [(1,), (1,)]
     evidence = risk.task_evidence(messages, tasks)
     risk.train_risk_model(evidence, str(tmp_path / "risk"))
     assert rows_of(risk.score_risk(evidence, str(tmp_path / "risk"))) == [(1, None, 0.5)]
@@ -60,12 +64,18 @@ def test_models_can_be_trained_without_examples(spark, tmp_path):
 
 def test_failure_modes_are_tight_and_their_distances_exact(spark, site_folder, exact):
     failures = exact.table("task_runs").dropna(subset="status").query("status != 0")
-    logged = exact.table("task_message").query("message_lvl in (1, 2)").merge(failures, on="task_id")
+    logged = exact.table("task_message").query("message_lvl in (1, 2)").merge(
+        failures, on="task_id"
+    )
     profiles = pd.crosstab(logged.task_id, logged.ops_message_pattern_id, normalize="index")
-    placed = pandas_of(models.cluster_failures(spark, site_folder)).set_index("task_id").sort_index()
+    placed = pandas_of(
+        models.cluster_failures(spark, site_folder)
+    ).set_index("task_id").sort_index()
 
     assert placed.messages.to_dict() == logged.task_id.value_counts().to_dict()
-    assert all(name == min(members) for name, members in placed.groupby("cluster_id").groups.items())
+    assert all(
+        name == min(members) for name, members in placed.groupby("cluster_id").groups.items()
+    )
     assert placed.cluster_id.nunique() <= 8
     assert (placed.cluster_id.groupby(profiles.apply(tuple, axis=1)).nunique() == 1).all()
     gaps = profiles - profiles.groupby(placed.cluster_id).transform("mean")
@@ -89,16 +99,22 @@ def test_templates_are_fewer_than_by_digits_alone_and_mostly_literal(spark, site
     assert all(entry in (token, templates.WILDCARD) for token, entry in pairs)
     literal = [token == entry for token, entry in pairs if not re.search("[0-9]", token)]
     assert sum(literal) >= 0.85 * len(literal)
-    by_digits = {tuple(re.sub("(?s).*[0-9].*", "", token) for token in row) for row in learned.tokens}
+    by_digits = {
+        tuple(re.sub("(?s).*[0-9].*", "", token) for token in row) for row in learned.tokens
+    }
     assert learned.template.nunique() <= (0.7 if len(lines) >= 10_000 else 1) * len(by_digits)
 
 
 def test_a_name_becomes_a_wildcard_and_common_wording_does_not(spark):
     names = ["ada", "bo", "cy", "di", "ed", "flo"]
-    lines = [f" session\topened  for {name} on tty7 " for name in names] + names + ["heartbeat"] * 100
+    lines = [
+        f" session\topened  for {name} on tty7 " for name in names
+    ] + names + ["heartbeat"] * 100
     rows = frame(spark, [{"line": line} for line in lines], "line STRING")
     learned = templates.learn_templates(rows.withColumn("shape", templates.line_shape("line")))
-    assert rows_of(learned.templates) == [("<*>", 6), ("heartbeat", 100), ("session opened for <*> on <*>", 6)]
+    assert rows_of(learned.templates) == [
+        ("<*>", 6), ("heartbeat", 100), ("session opened for <*> on <*>", 6)
+    ]
 
 
 def test_suggested_rules_tell_unseen_failed_logs_from_good_ones(spark):
@@ -106,10 +122,14 @@ def test_suggested_rules_tell_unseen_failed_logs_from_good_ones(spark):
 
     def made_up_log(number: int) -> list[dict]:
         failed = number % 5 == 0
-        lines = [f"step {step} went well" for step in range(3)] + ["cache was cold"] * chance.randrange(2)
+        lines = [
+            f"step {step} went well" for step in range(3)
+        ] + ["cache was cold"] * chance.randrange(2)
         lines += [f"{number} lost the scratch mount", "  host n7", "  after 3 tries"] * failed
         lines += [f"error budget at {number} percent"]
-        return log(lines, str(number), execname="coadd" if failed else chance.choice(["calib", "coadd"]))
+        return log(
+            lines, str(number), execname="coadd" if failed else chance.choice(["calib", "coadd"])
+        )
 
     seen = [chunk for number in range(150) for chunk in made_up_log(number)]
     outcomes = [{"log_id": str(number), "failed": number % 5 == 0} for number in range(150)]
@@ -117,10 +137,16 @@ def test_suggested_rules_tell_unseen_failed_logs_from_good_ones(spark):
         chunk_frame(spark, seen), RULES, frame(spark, outcomes, "log_id STRING, failed BOOLEAN")
     )
     ignore, match = sorted(suggested.collect())
-    assert (match.lvl, match.number_of_lines, match.execname, ignore.execname) == (1, 3, "coadd", "global")
+    assert (match.lvl, match.number_of_lines, match.execname, ignore.execname) == (
+        1, 3, "coadd", "global"
+    )
 
     new_match = MatchRule(match.pattern, lvl=match.lvl, number_of_lines=3, scope=match.execname)
     improved = RULES.with_inline(RuleSet((new_match,), (IgnoreRule(ignore.pattern),)))
     for number in range(150, 170):
-        expected = [f"{number} lost the scratch mount\n  host n7\n  after 3 tries"] * (number % 5 == 0)
-        assert [row["message"] for row in brute_force.scan(made_up_log(number), improved)] == expected
+        expected = [f"{number} lost the scratch mount\n  host n7\n  after 3 tries"] * (
+            number % 5 == 0
+        )
+        assert [
+            row["message"] for row in brute_force.scan(made_up_log(number), improved)
+        ] == expected

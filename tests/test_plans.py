@@ -10,11 +10,11 @@ from logsieve import Site, extract_messages, messages_for_tasks
 from logsieve.analysis import estimates, summaries
 from logsieve.operators.options import with_configs
 from logsieve.plans import running
-from logsieve.plans.settings import MIN_BLOCK_ROWS
 from logsieve.plans.graphs import connected_components, resolve_forest
 from logsieve.plans.joins import splittable
 from logsieve.plans.scratch import materialize, scratch_folder
 from logsieve.plans.sessions import tally_bursts
+from logsieve.plans.settings import MIN_BLOCK_ROWS
 from tests.builders import RULES, frame, minutes, rows_of
 
 
@@ -82,7 +82,9 @@ def test_forest_with_a_long_chain_and_cycles(spark):
     parents |= {node: chance.choice([None, 64, *range(100, 200)]) for node in range(130, 200)}
     parents |= {200: 200, 201: 202, 202: 203, 203: 201, 204: 201}
     nodes = [{"node": node, "parent": parent, "weight": node} for node, parent in parents.items()]
-    forest = resolve_forest(frame(spark, nodes, "node BIGINT, parent BIGINT, weight BIGINT"), ["weight"])
+    forest = resolve_forest(
+        frame(spark, nodes, "node BIGINT, parent BIGINT, weight BIGINT"), ["weight"]
+    )
 
     paths = {node: [node] for node in parents}
     for path in paths.values():
@@ -143,7 +145,9 @@ def test_a_large_manifest_is_joined_without_moving_the_text_again(site, plan_of,
 
 
 def test_a_short_list_of_tasks_reaches_the_scan(site, plan_of):
-    assert "PushedFilters: [In(task_id, [1,2])]" in plan_of(messages_for_tasks(site.messages, [2, 1]))
+    assert "PushedFilters: [In(task_id, [1,2])]" in plan_of(
+        messages_for_tasks(site.messages, [2, 1])
+    )
 
 
 def test_top_lists_are_limited_before_their_shuffle(site, plan_of):
@@ -151,4 +155,6 @@ def test_top_lists_are_limited_before_their_shuffle(site, plan_of):
         summaries.top_errors_per_executable(site.messages, site.tasks),
         estimates.sample_for_review(site.messages),
     ):
-        assert any("WindowGroupLimit" in step and "Partial" in step for step in plan_of(report).split("\n"))
+        assert any(
+            "WindowGroupLimit" in step and "Partial" in step for step in plan_of(report).split("\n")
+        )

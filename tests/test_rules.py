@@ -25,12 +25,16 @@ def catalog(spark, matches=(), ignores=(), filters=()) -> Catalog:
 def match_starts(spark, regexes: list[str], lines: list[str]) -> dict[tuple[str, str], int]:
     rules = RuleSet(tuple(MatchRule(regex) for regex in regexes))
     rows = frame(spark, [{"line": line} for line in lines], "line STRING, execname STRING")
-    found = rows.select("line", F.inline(rule_matches("line", rules))).select("line", "start", "rule.ordinal")
+    found = rows.select("line", F.inline(rule_matches("line", rules))).select(
+        "line", "start", "rule.ordinal"
+    )
     return {(regexes[row.ordinal], row.line): row.start - 1 for row in found.collect()}
 
 
 def python_starts(regexes: list[str], lines: list[str]) -> dict[tuple[str, str], int]:
-    tried = ((regex, line, re.search(regex, line, re.I | re.S)) for regex in regexes for line in lines)
+    tried = (
+        (regex, line, re.search(regex, line, re.I | re.S)) for regex in regexes for line in lines
+    )
     return {(regex, line): found.start() for regex, line, found in tried if found}
 
 
@@ -40,7 +44,9 @@ def random_pattern(chance: random.Random, depth: int = 2) -> str:
             opening = chance.choice(["(", "(?:", "(?:", "(?=", "(?!"])
             repeat = "" if opening in ("(?=", "(?!") else chance.choice(["", "", "?", "+", "??"])
             return f"{opening}{random_pattern(chance, depth - 1)}){repeat}"
-        text = chance.choice(["abc", "bca", "abca", "cc", "a", r"\.", ".", "[ab|)]", r"\w", r"\x61"])
+        text = chance.choice(
+            ["abc", "bca", "abca", "cc", "a", r"\.", ".", "[ab|)]", r"\w", r"\x61"]
+        )
         return text + chance.choice([""] * 6 + ["?", "*", "+", "{2}", "{,2}", "*?"])
 
     branches = range(chance.choice([1, 1, 2]))
@@ -105,7 +111,9 @@ def test_inline_entries_take_defaults_and_displace_equal_priorities(spark):
     )
 
 
-@pytest.mark.parametrize("override, replaces", [("TRUE", True), (True, True), (" true", False), ("yes", False)])
+@pytest.mark.parametrize(
+    "override, replaces", [("TRUE", True), (True, True), (" true", False), ("yes", False)]
+)
 def test_override_sets_aside_all_but_the_catalogs_filters(spark, override, replaces):
     own = inline_rules(spark, {"override": override, "patterns": [{"pattern": "mine"}]})
     merged = RULES.with_inline(own)

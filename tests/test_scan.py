@@ -1,5 +1,6 @@
 """From chunks to messages: cases traced by hand, and random logs against a brute-force scan."""
 
+import random
 from datetime import datetime
 
 import pytest
@@ -113,18 +114,25 @@ def test_random_logs_match_a_brute_force_scan(spark, any_blocks):
 
 def test_printed_times(spark):
     timed = with_chunk_time(chunk_frame(spark, log(list(PRINTED_TIMES))))
-    found = {text: (time, printed) for text, time, printed in rows_of(timed, "text", "chunk_time", "from_text")}
+    found = {
+        text: (time, printed)
+        for text, time, printed in rows_of(timed, "text", "chunk_time", "from_text")
+    }
     assert found == {text: (time or START, bool(time)) for text, time in PRINTED_TIMES.items()}
 
 
 def test_trimming_removes_exactly_the_white_space(spark):
     endings = [f" x{chr(code)}" for code in [*range(0x3100), 0xFEFF]]
     cleaned = clean_chunks(chunk_frame(spark, log(endings)), RuleSet())
-    assert [text for _, text in rows_of(cleaned, "chunk_seq", "text")] == list(map(str.rstrip, endings))
+    assert [text for _, text in rows_of(cleaned, "chunk_seq", "text")] == list(
+        map(str.rstrip, endings)
+    )
 
 
 def test_replacements_are_literal_and_feed_each_other(spark):
-    rules = RuleSet(filters=(FilterRule("....", ".."), FilterRule("..", "$1\\ "), FilterRule("$", "\n")))
+    rules = RuleSet(
+        filters=(FilterRule("....", ".."), FilterRule("..", "$1\\ "), FilterRule("$", "\n"))
+    )
     chunks = log(["wait.........", "a.b", "$", "...\t"])
     cleaned = rows_of(clean_chunks(chunk_frame(spark, chunks), rules), "chunk_seq", "text")
     assert [text for _, text in cleaned] == [brute_force.cleaned(chunk, rules) for chunk in chunks]
@@ -146,9 +154,26 @@ def test_the_last_chunk_labels_a_message_and_the_first_decides_its_line(spark):
     assert self_dated == [(datetime(2020, 1, 1), True)]
 
 
+def test_a_messages_own_time_is_found_across_its_segments(spark, monkeypatch):
+    monkeypatch.setattr(assembly, "_SEGMENT_LINES", 2)
+    chance = random.Random(6)
+    parts = ["at 2021-01-01 ", "2022/02/02", "", " ", "x", " 03:03:03.5 y", "04:04:04 2025-05-05"]
+    parts += ["2026/06/06 06:06:06", "y" * 4000]
+    bodies = ["\n".join(["begin", *chance.choices(parts, k=7), "end"]) for _ in range(400)]
+    rules = RuleSet((MatchRule("begin", number_of_lines=9),))
+    dated = rows_of(
+        extract_self_dated(chunk_frame(spark, log(bodies)), rules), "head_line", "message_time"
+    )
+    assert [time for _, time in dated] == [
+        brute_force.printed_time(body) or START for body in bodies
+    ]
+
+
 def test_priority_can_decide_instead_of_position(spark):
     assert texts(spark, ["exit code 3 is an error"]) == ["exit code 3"]
-    assert texts(spark, ["exit code 3 is an error"], resolve="priority") == ["exit code 3 is an error"]
+    assert texts(spark, ["exit code 3 is an error"], resolve="priority") == [
+        "exit code 3 is an error"
+    ]
     with pytest.raises(ValueError, match="resolve"):
         texts(spark, [], resolve="longest")
 

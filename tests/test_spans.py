@@ -74,7 +74,9 @@ def test_a_split_log_gives_the_spans_of_the_whole(marks, block_cuts, batch_cuts,
         entries = spans.chain_blocks(pa.concat_tables(summaries[::-1]))["entry"].to_pylist()
         depth += 1
 
-    entered = [as_block(block, list(map(int, entry.values()))) for block, entry in zip(blocks, entries)]
+    entered = [
+        as_block(block, list(map(int, entry.values()))) for block, entry in zip(blocks, entries)
+    ]
     lines = labelled(pa.concat_tables(entered), batch_cuts)
     assert [line["line_no"] for line in lines] == list(range(1, len(marks) + 1))
     assert spans_of(lines) == list(message_spans(marks))

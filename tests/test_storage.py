@@ -8,7 +8,15 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from logsieve import Archive, Catalog, Database, MessageStore, group_by_task, messages_for_tasks, schemas
+from logsieve import (
+    Archive,
+    Catalog,
+    Database,
+    MessageStore,
+    group_by_task,
+    messages_for_tasks,
+    schemas,
+)
 from logsieve.sources import log_folder
 from logsieve.sources import table as table_module
 from logsieve.sources.table import Table
@@ -94,7 +102,11 @@ def test_many_upserts_are_folded_into_a_snapshot(table, pairs, monkeypatch):
 
 def test_every_message_is_either_stored_or_rejected(spark, tmp_path):
     fine = [message("\U0001f4a5" * 4000), message(None)]
-    refused = [message(task_id=None, pfw_attempt_id=None), message(pfw_attempt_id=None), message("x" * 4001)]
+    refused = [
+        message(task_id=None, pfw_attempt_id=None),
+        message(pfw_attempt_id=None),
+        message("x" * 4001),
+    ]
     store = MessageStore(spark, str(tmp_path))
     store.append(frame(spark, fine + refused, schemas.MESSAGES))
     reasons = ["null_task_id", "null_attempt_id", "too_long"]
@@ -105,7 +117,9 @@ def test_every_message_is_either_stored_or_rejected(spark, tmp_path):
 
 def test_merging_the_same_scan_again_changes_nothing(spark, tmp_path):
     stale = [message("stale", log_id="a", head_line=1)] * 2
-    kept = [message("post")] * 2 + [message("other", log_id="a", head_line=line) for line in (None, 9, 9)]
+    kept = [message("post")] * 2 + [
+        message("other", log_id="a", head_line=line) for line in (None, 9, 9)
+    ]
     fresh = [message("fresh", log_id="a", head_line=line) for line in (1, 2)]
     store = MessageStore(spark, str(tmp_path))
     store.append(frame(spark, stale + kept, schemas.MESSAGES))
@@ -116,10 +130,14 @@ def test_merging_the_same_scan_again_changes_nothing(spark, tmp_path):
 
 
 def test_the_archive_appends_to_or_overwrites_one_name_only(spark, tmp_path):
-    odd_name, odd_lines = f"{BYTE_ORDER_MARK}a/\t%09\n", ["", "\ttab\r", f"{BYTE_ORDER_MARK}é", "\x00", ""]
+    odd_name, odd_lines = f"{BYTE_ORDER_MARK}a/\t%09\n", [
+        "", "\ttab\r", f"{BYTE_ORDER_MARK}é", "\x00", ""
+    ]
     archive = Archive(spark, str(tmp_path))
     assert rows_of(archive.read()) == []
-    archive.append(archived(spark, {odd_name: odd_lines, "b": ["1", "2"], "c": ["old"], "d": ["gone"]}))
+    archive.append(
+        archived(spark, {odd_name: odd_lines, "b": ["1", "2"], "c": ["old"], "d": ["gone"]})
+    )
     archive.append(archived(spark, {"b": ["3"], "c": ["older"]}))
     archive.replace(archived(spark, {"c": [""], "d": [""]}), archived(spark, {"c": ["new"]}))
     expected = {odd_name: odd_lines, "b": ["1", "2", "3"], "c": ["new"]}
@@ -153,9 +171,13 @@ def test_files_come_back_line_by_line_whole_or_in_splits(spark, tmp_path, whole_
     }
     files = [{"log_id": log_id, "file_text": text} for log_id, text in texts.items()]
     folder = tmp_path / "my logs"
-    assert log_folder.write_log_files(frame(session, [*files, {"log_id": "lost"}], schemas.LOG_FILES), str(folder)) == 5
+    assert log_folder.write_log_files(
+        frame(session, [*files, {"log_id": "lost"}], schemas.LOG_FILES), str(folder)
+    ) == 5
     assert sorted(map(Path.read_bytes, folder.iterdir())) == sorted(map(str.encode, texts.values()))
-    assert rows_of(log_folder.read_log_folder(session, str(folder), None, whole_file_bytes)) == sorted(
+    assert rows_of(
+        log_folder.read_log_folder(session, str(folder), None, whole_file_bytes)
+    ) == sorted(
         (log_id, seq, line)
         for log_id, text in texts.items()
         if text
@@ -164,7 +186,9 @@ def test_files_come_back_line_by_line_whole_or_in_splits(spark, tmp_path, whole_
 
 
 def test_the_database_keeps_rules_and_messages_exactly(spark, database):
-    assert [(rule.pattern, rule.scope) for rule in database.catalog.load().matches] == [("it's", "o'clock")]
+    assert [(rule.pattern, rule.scope) for rule in database.catalog.load().matches] == [
+        ("it's", "o'clock")
+    ]
     rows = [
         *[message("twice")] * 2,
         message("\U0001f4a5" * 4000, message_time=minutes(45.0000001)),
@@ -200,7 +224,9 @@ def test_tasks_can_be_given_as_a_short_list_a_long_list_or_a_table(spark):
 
 def test_a_tasks_messages_are_listed_in_order_and_in_pages(spark, any_blocks):
     rows = [message(str(at), message_time=minutes(at)) for at in (5, 1, 4, 1, 1, 3, 2)]
-    pages = group_by_task(frame(spark, [*rows, message(None, task_id=2)], schemas.MESSAGES), page_size=3)
+    pages = group_by_task(
+        frame(spark, [*rows, message(None, task_id=2)], schemas.MESSAGES), page_size=3
+    )
     assert rows_of(pages.select("task_id", "page", "messages.message")) == [
         (1, 1, ["1", "1", "1"]),
         (1, 2, ["2", "3", "4"]),

@@ -14,7 +14,18 @@ from logsieve.streaming import dashboards, extraction, revision
 from logsieve.streaming.job import read_stream
 from logsieve.streaming.ordering import divert_late_chunks
 from tests import brute_force
-from tests.builders import RULES, START, arrow_table, chunk_frame, frame, log, message, minutes, random_chunks, rows_of
+from tests.builders import (
+    RULES,
+    START,
+    arrow_table,
+    chunk_frame,
+    frame,
+    log,
+    message,
+    minutes,
+    random_chunks,
+    rows_of,
+)
 
 
 class Inbox:
@@ -90,7 +101,9 @@ def test_all_outputs_survive_a_crash_between_them(spark, inbox, output, crash_af
     assert rows_of(Archive(spark, f"{output}/archive").read()) == lines
 
 
-def test_a_replayed_batch_is_inserted_into_the_database_once(spark, inbox, output, odd_folder, monkeypatch):
+def test_a_replayed_batch_is_inserted_into_the_database_once(
+    spark, inbox, output, odd_folder, monkeypatch
+):
     database = Database.embedded(spark)
     database.install(Site(spark, odd_folder).catalog)
     job = extraction.extract_into_database(inbox.stream, RULES, database, output)
@@ -131,7 +144,9 @@ def test_late_chunks_are_diverted_and_the_rest_passed_once(spark, inbox, output)
         return [log([None], first_seq=seq, ingest_time=minutes(at))[0] for at, seq in pairs]
 
     job = divert_late_chunks(inbox.stream, output)
-    inbox.feed(job, arrivals((0, 1), (0, 1), (1, 5), (2, 2)), arrivals((2, 2), (2, 3), (2, 9), (3, 7)))
+    inbox.feed(
+        job, arrivals((0, 1), (0, 1), (1, 5), (2, 2)), arrivals((2, 2), (2, 3), (2, 9), (3, 7))
+    )
     assert rows_of(job.result(), "chunk_seq", "passed_seq") == [(2, 5), (3, 5), (7, 9)]
     assert rows_of(spark.read.parquet(f"{output}/passed"), "chunk_seq") == [(1,), (5,), (9,)]
 
@@ -139,7 +154,9 @@ def test_late_chunks_are_diverted_and_the_rest_passed_once(spark, inbox, output)
 def test_a_file_is_scanned_once_across_restarts(spark, tmp_path, output):
     folder = tmp_path / "logs"
     folder.mkdir()
-    listed = [{"log_id": name, "task_id": 1, "pfw_attempt_id": 1, "opened_at": START} for name in "ab"]
+    listed = [
+        {"log_id": name, "task_id": 1, "pfw_attempt_id": 1, "opened_at": START} for name in "ab"
+    ]
     manifest = frame(spark, listed, schemas.LOG_MANIFEST)
     for names in ("a", "ab"):
         for name in names:
@@ -151,7 +168,9 @@ def test_a_file_is_scanned_once_across_restarts(spark, tmp_path, output):
 
 
 def test_a_hit_exactly_two_days_late_is_counted_and_its_repeat_is_not(inbox, output):
-    early, newest = log(["error\nwarn\nerror"]), log(["error"], "b", ingest_time=minutes(2 * 24 * 60))
+    early, newest = log(["error\nwarn\nerror"]), log(
+        ["error"], "b", ingest_time=minutes(2 * 24 * 60)
+    )
     job = dashboards.count_hits(inbox.stream, RULES, output)
     assert inbox.feed(job, early + newest, early + log(["fatal"], "c")) == [
         (minutes(-30), 1, 3, START),
@@ -174,6 +193,9 @@ def test_evidence_is_found_when_the_posts_run_far_ahead(spark, inbox, tmp_path,
     job = dashboards.attach_evidence(inbox.stream, posts.stream, RULES, output)
     posts.feed(job, [{"task_id": 1, "level": 1, "ingest_time": minutes(at)} for at in (7, 7, 9000)])
     times = [minutes(at) for at in (1.999, 2, 7, 7.001)]
-    chunks = [log([f"warn\nerror {seq}\nfatal"], "a", seq, ingest_time=at)[0] for seq, at in enumerate(times)]
+    chunks = [
+        log([f"warn\nerror {seq}\nfatal"], "a", seq, ingest_time=at)[0]
+        for seq, at in enumerate(times)
+    ]
     expected = [(1, minutes(7), "a", seq, times[seq], f"error {seq}") for seq in (1, 2)]
     assert inbox.feed(job, chunks * 2) == expected
