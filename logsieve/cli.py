@@ -4,6 +4,7 @@ import argparse
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,9 +17,12 @@ from logsieve.session import build_session
 from logsieve.sources.archive import Archive
 from logsieve.sources.message_store import MessageStore
 from logsieve.sources.site import Site
+from logsieve.sources.table import Table
 from logsieve.streaming.extraction import monitor_live
 from logsieve.streaming.job import read_stream
 
+AnyTable = TypeVar("AnyTable", bound=Table)
+
 
 def monitor(spark: SparkSession, given: Namespace) -> DataFrame:
     """Archive and scan all of a site's logs, each by its own options."""
@@ -36,10 +40,7 @@ def watch(spark: SparkSession, given: Namespace) -> DataFrame:
     """Archive and scan chunks as they land in a folder as Parquet files."""
     chunks = read_stream(spark, given.folder, schemas.LOG_CHUNKS)
     job = monitor_live(chunks, Site(spark, given.site).load_rules(), given.output)
-    if given.every:
-        job.start(given.every).awaitTermination()
-    else:
-        job.catch_up()
+    job.start(given.every).awaitTermination()
     return job.result()
 
 
@@ -52,13 +53,14 @@ def post(spark: SparkSession, given: Namespace) -> DataFrame:
 
 def lookup(spark: SparkSession, given: Namespace) -> DataFrame:
     """Show the stored messages of some tasks."""
-    stored = MessageStore(spark, given.output).messages.read()
+    stored = _written(MessageStore(spark, given.output).messages).read()
     return messages_for_tasks(stored, given.task_ids).orderBy("task_id", "message_time")
 
 
 def show_log(spark: SparkSession, given: Namespace) -> DataFrame:
     """Show one archived log."""
-    return Archive(spark, f"{given.output}/archive").read_log(given.name).orderBy("line_no")
+    archive = _written(Archive(spark, f"{given.output}/archive"))
+    return archive.read_log(given.name).orderBy("line_no")
 
 
 def query(spark: SparkSession, given: Namespace) -> DataFrame:
@@ -66,6 +68,13 @@ def query(spark: SparkSession, given: Namespace) -> DataFrame:
     return queries.by_name()[given.query](spark, given.site)
 
 
+def _written(table: AnyTable) -> AnyTable:
+    """A mistyped folder should not pass for one without messages."""
+    if not table.exists():
+        raise SystemExit(f"Nothing has been written to {table.path}")
+    return table
+
+
 _ARGUMENTS = {
     "site": {"help": "folder of the site's input tables"},
     "output": {"help": "folder of the archive, the messages and the rejects"},

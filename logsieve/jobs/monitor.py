@@ -34,13 +34,13 @@ def monitor_logs(
 
     The row has the log's `outcome` and its counts in the outputs as they stand after the run.
     """
-    spark = chunks.sparkSession
-    archive, store = Archive(spark, f"{output}/archive"), MessageStore(spark, output)
-    rules = rules.chosen_per_log()
+    spark, rules = chunks.sparkSession, rules.chosen_per_log()
     logs = materialize(log_options(chunks, manifest))
     writable = arrange_chunks(chunks).join(logs.where(has_valid_mode()))
-    name = F.col("log_id").alias("name")
+    archive = Archive(spark, f"{output}/archive", writable.blocks.partitions)
+    store = MessageStore(spark, output)
 
+    name = F.col("log_id").alias("name")
     lines = number_lines(writable.where("archived"), rules)
     overwritten = logs.where(F.col("archived") & (F.col("open_mode") == OVERWRITE))
     archive.replace(overwritten.select(name), lines.select(name, "line_no", "line"), label)

@@ -13,6 +13,7 @@ from logsieve.operators.incremental import (
     Instalment,
     release_open_messages,
     scan_instalment,
+    stale_chunks,
 )
 from logsieve.operators.lines import arrange_chunks
 from logsieve.operators.options import has_valid_mode, log_options
@@ -46,6 +47,7 @@ class ResumableScan:
         manifest: DataFrame | None = None,
     ):
         self.bookmarks = Table(spark, f"{folder}/bookmarks", BOOKMARKS, key=["log_id"])
+        self.stale = Table(spark, f"{folder}/stale", schemas.LOG_CHUNKS)
         self.rules = rules
         self.sink = sink
         self.archive = archive
@@ -62,7 +64,19 @@ class ResumableScan:
             rules, archived = rules.chosen_per_log(), F.col("archived")
         keep_lines = None if self.archive is None else archived
         bookmarks = self.bookmarks.read()
-        self._save(scan_instalment(arranged, bookmarks, rules, self.idle_after, keep_lines), label)
+        instalment = scan_instalment(arranged, bookmarks, rules, self.idle_after, keep_lines)
+        if self.archive is not None:
+            lines = instalment.lines.withColumnRenamed("log_id", "name")
+            self.archive.with_shards(arranged.blocks.partitions).append(lines, label)
+        self._save(instalment, label)
+
+    def receive(self, chunks: DataFrame, label: str) -> None:
+        """`run` for a live feed. Chunks that come too late to be scanned are kept in `stale`."""
+        if self.bookmarks.exists() and not self.bookmarks.has_commit(label):
+            stale = stale_chunks(chunks, self.bookmarks.read())
+            if stale is not None:
+                self.stale.append(stale, label)
+        self.run(chunks, label)
 
     def release(self, label: str, silent_since: datetime | None = None) -> None:
         """Emits the open messages as incomplete: all, or those of logs not heard since a time."""
@@ -72,8 +86,6 @@ class ResumableScan:
         self._save(release_open_messages(bookmarks), label)
 
     def _save(self, instalment: Instalment, label: str) -> None:
-        if instalment.lines is not None:
-            self.archive.append(instalment.lines.withColumnRenamed("log_id", "name"), label)
         self.sink(instalment.messages, label)
         self.bookmarks.upsert(instalment.bookmarks, label)
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from logsieve.operators import assembly
 from logsieve.operators.lines import Chunks, arrange_chunks
 from logsieve.operators.messages import DECIDING_LENGTH, message_columns
+from logsieve.plans.joins import join_salted
 from logsieve.plans.running import add_running, max_before
 from logsieve.plans.scratch import materialize
 from logsieve.rules import RuleSet
@@ -44,7 +45,7 @@ def scan_instalment(
     idle_after: timedelta | None = None,
     keep_lines: Column | None = None,
 ) -> Instalment:
-    """Scans the chunks that lie beyond their log's bookmark. The others are repeats.
+    """Scans the chunks that lie beyond their log's bookmark. For the others, see `stale_chunks`.
 
     With `idle_after`, a chunk that arrives after a longer silence of its log does not continue an
     open message. That message ends, incomplete, with the lines it has. `keep_lines` is a condition
@@ -72,6 +73,17 @@ def scan_instalment(
     return Instalment(ended.select(message_columns(F.col("last.stamp"))), moved, kept_lines)
 
 
+def stale_chunks(chunks: DataFrame, bookmarks: DataFrame) -> DataFrame | None:
+    """The chunks at or before their log's bookmark, so repeated or late, if there are any."""
+    lowest = chunks.groupBy("log_id").agg(F.min("chunk_seq").alias("chunk_seq"))
+    scanned = bookmarks.select("log_id", F.col("last.chunk_seq").alias("scanned_seq"))
+    is_stale = F.col("chunk_seq") <= F.col("scanned_seq")
+    affected = lowest.join(scanned, "log_id").where(is_stale).drop("chunk_seq")
+    if affected.isEmpty():
+        return None
+    return join_salted(chunks, affected, ["log_id"]).where(is_stale).drop("scanned_seq").distinct()
+
+
 def release_open_messages(bookmarks: DataFrame) -> Instalment:
     """Ends the messages that are open at the bookmarks as incomplete, keeping the line counts."""
     still_open = bookmarks.where(F.col("last.owed") > 0)

@@ -74,6 +74,9 @@ class Blocks:
             further = F.col("block") + 2**power
             reached = F.get("cuts", further - 1) <= F.struct(*self.order)
             rows = rows.withColumn("block", F.when(reached, further).otherwise(F.col("block")))
+        # The optimizer traces a join key back through projections by inlining them, which would
+        # triple the expression with every step. It does not look through a generator.
+        rows = rows.withColumn("block", F.explode(F.array("block")))
         return Blocked(self._into_lanes(rows), self)
 
     def copy_to_each(self, per_group: DataFrame) -> DataFrame:
@@ -89,8 +92,7 @@ class Blocks:
 
     def _into_lanes(self, rows: DataFrame) -> DataFrame:
         lane = F.pmod(F.hash(*self.keys).cast("long") + F.col("block"), self.partitions).cast("int")
-        # A nullable join key would get a filter, with the whole search for the block inlined.
-        placed = {"split": F.isnotnull("cuts"), "lane": F.coalesce(lane, F.lit(0))}
+        placed = {"split": F.isnotnull("cuts"), "lane": lane}
         return rows.withColumns(placed).drop("cuts").repartitionById(self.partitions, "lane")
 
 
@@ -129,7 +131,7 @@ def plan_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> B
     sample = positions.sample(stride / min_rows, _SEED).persist()
     try:
         # A small input, such as a micro-batch, is settled by this alone.
-        probe = sample.select(*keys).coalesce(1).take(_PROBE_ROWS)
+        probe = sample.select(*keys).take(_PROBE_ROWS)
         is_small = len(probe) < _PROBE_ROWS
         total = (len(probe) if is_small else sample.count()) * min_rows / stride
 

@@ -1,8 +1,12 @@
 """The session settings that size plans."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 MIN_BLOCK_ROWS = "spark.logsieve.minBlockRows"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def min_block_rows(spark: SparkSession) -> int:
@@ -11,4 +15,21 @@ def min_block_rows(spark: SparkSession) -> int:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of partitions that the session starts a shuffle with."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Changes settings for a moment, such as the start of a stream, which keeps a copy of them."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

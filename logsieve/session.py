@@ -2,15 +2,20 @@
 
 from pyspark.sql import SparkSession
 
+# No stream here waits for its watermark to emit, and the next batch evicts state just as well.
+STREAM_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a join's hot partitions even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Remove intermediate results once they are out of use, which a stream needs to run for long.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # No stream here waits for its watermark to emit, and the next batch evicts state just as well.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # Keep generated classes, and what the JIT made of them, from one batch to the next.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    **STREAM_SETTINGS,
 }
 
 

@@ -4,12 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logsieve.plans.joins import splittable
-from logsieve.plans.settings import shuffle_partitions
+from logsieve.plans.settings import min_block_rows, shuffle_partitions
 from logsieve.sources.table import Table
 
-# A log with more lines than this is written by several tasks.
-_LINES_PER_PART = 250_000
-
 # What a name cannot contain as it is, at the start of a tab-separated line.
 _ESCAPES = {"%": "%25", "\t": "%09", "\n": "%0A", "\N{ZERO WIDTH NO-BREAK SPACE}": "%EF%BB%BF"}
 
@@ -21,39 +18,29 @@ class Archive(Table):
     """UTF-8 text files of tab-separated records: a log's `name`, a `line_no` and the `line`.
 
     A file for every log would swamp a cluster's file system, so the logs of one commit are spread
-    by name over shard folders, sorted by name and line number. `read_log` opens only the name's
-    shard, and so can grep.
+    by name over `shards` folders, sorted by name and line number. Each commit may have its own
+    number of shards, and `read_log` opens only the name's shard of each.
 
     A name's line numbers start at 1 and are consecutive within a commit. `append` puts its lines
     after those already there, whatever number they start at. `replace` overwrites the given names.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, shards: int | None = None):
         super().__init__(spark, path, "name STRING, line_no BIGINT, line STRING", key=["name"])
+        self.shards = shards or shuffle_partitions(spark)
+
+    def with_shards(self, shards: int) -> "Archive":
+        """The same archive, for writing commits of another size."""
+        return Archive(self.spark, self.path, shards)
 
-    def read(self, since: int = 1) -> DataFrame:
-        """The lines, numbered from 1 within each name."""
-        number = F.substring_index("commit", "-", 1).cast("long")
-        return self._numbered(F.lit(True)).where(number >= since).select(self.schema.names)
+    def read(self) -> DataFrame:
+        """All lines, numbered from 1 within each name."""
+        return self._numbered(F.lit(True))
 
     def read_log(self, name: str) -> DataFrame:
         """The lines archived under one name."""
         in_its_shard = F.col("shard") == _shard(F.lit(name), F.col("shards"))
-        return self._numbered(in_its_shard & (F.col("name") == name)).select(self.schema.names)
-
-    def _numbered(self, wanted: Column) -> DataFrame:
-        commits = self._live_commits()
-        lines = self._current_rows(commits).where(wanted)
-        if len(commits) < 2:
-            return lines
-        extents = lines.groupBy("name", "commit").agg(
-            F.min("line_no").alias("first"), F.count("*").alias("lines")
-        )
-        last = F.sum("lines").over(Window.partitionBy("name").orderBy("commit"))
-        shift = last - F.col("lines") + 1 - F.col("first")
-        shifts = extents.select("name", "commit", shift.alias("shift")).where(F.col("shift") != 0)
-        shifted = lines.join(splittable(shifts), ["name", "commit"], "left")
-        return shifted.withColumn("line_no", F.col("line_no") + F.coalesce("shift", F.lit(0)))
+        return self._numbered(in_its_shard & (F.col("name") == name))
 
     def sizes(self) -> DataFrame:
         """Each `name` with its number of `lines` and of `chars`, not counting line feeds."""
@@ -63,26 +50,31 @@ class Archive(Table):
             .agg(F.count("*").alias("lines"), F.sum(F.length("line")).alias("chars"))
         )
 
+    def _numbered(self, wanted: Column) -> DataFrame:
+        commits = self._live_commits()
+        lines = self._current_rows(commits).where(wanted)
+        return (_end_to_end(lines) if len(commits) > 1 else lines).select(self.schema.names)
+
     def _write_rows(self, rows: DataFrame, path: str) -> None:
-        shards = shuffle_partitions(self.spark)
         name = F.col("name")
         for plain, escaped in _ESCAPES.items():
             name = F.replace(name, F.lit(plain), F.lit(escaped))
-        writer = F.pmod(F.col("shard") + F.floor(F.col("line_no") / _LINES_PER_PART), shards)
+        # A long log is dealt out to the writing tasks in parts, which all land in its shard.
+        part = F.floor(F.col("line_no") / min_block_rows(self.spark))
+        writer = F.pmod(F.col("shard") + part, self.shards)
         (
-            rows.withColumn("shard", _shard(F.col("name"), F.lit(shards)))
-            .repartitionById(shards, writer.cast("int"))
+            rows.withColumn("shard", _shard(F.col("name"), F.lit(self.shards)))
+            .repartitionById(self.shards, writer.cast("int"))
             .sortWithinPartitions("shard", "name", "line_no")
             .select("shard", F.concat_ws("\t", name, "line_no", "line"))
             .write.partitionBy("shard")
-            .text(f"{path}/shards={shards}", lineSep="\n")
+            .text(f"{path}/shards={self.shards}", lineSep="\n")
         )
 
     def _read_rows(self, paths: list[str]) -> DataFrame:
-        reader = self.spark.read.schema("value STRING")
-        records = reader.text(paths, lineSep="\n", recursiveFileLookup=True)
+        records = self.spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
         path = F.col("_metadata.file_path")
-        place = [F.regexp_extract(path, _PLACE, group) for group in (1, 2, 3)]
+        commit, shards, shard = (F.regexp_extract(path, _PLACE, group) for group in (1, 2, 3))
         fields = F.split("value", "\t", 3)
         name = F.substring_index("value", "\t", 1)
         for plain, escaped in reversed(_ESCAPES.items()):
@@ -91,11 +83,23 @@ class Archive(Table):
             name.alias("name"),
             fields[1].cast("long").alias("line_no"),
             fields[2].alias("line"),
-            place[0].alias("commit"),
-            place[1].cast("int").alias("shards"),
-            place[2].cast("int").alias("shard"),
+            commit.alias("commit"),
+            shards.cast("int").alias("shards"),
+            shard.cast("int").alias("shard"),
         )
 
 
 def _shard(name: Column, shards: Column) -> Column:
     return F.pmod(F.crc32(name.cast("binary")), shards).cast("int")
+
+
+def _end_to_end(lines: DataFrame) -> DataFrame:
+    """Renumbers each commit's lines of a name to follow those of the commits before."""
+    extents = lines.groupBy("name", "commit").agg(
+        F.min("line_no").alias("first"), F.count("*").alias("lines")
+    )
+    last = F.sum("lines").over(Window.partitionBy("name").orderBy("commit"))
+    shift = last - F.col("lines") + 1 - F.col("first")
+    shifts = extents.select("name", "commit", shift.alias("shift")).where(F.col("shift") != 0)
+    shifted = lines.join(splittable(shifts), ["name", "commit"], "left")
+    return shifted.withColumn("line_no", F.col("line_no") + F.coalesce("shift", F.lit(0)))

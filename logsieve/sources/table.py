@@ -49,15 +49,21 @@ class Table:
         self._folder = Folder(spark, path)
         self.path = self._folder.path
 
-    def read(self, since: int = 1) -> DataFrame:
-        """The current rows, of all commits or of those from a number on.
+    def read(self) -> DataFrame:
+        """The current rows. Later commits do not change what this DataFrame returns."""
+        return self.read_since(1)
 
-        Later commits do not change what this DataFrame returns.
-        """
-        commits = [commit for commit in self._live_commits() if commit.number >= since]
+    def read_since(self, number: int) -> DataFrame:
+        """The current rows of the commits from a number on, as they were written."""
+        commits = [commit for commit in self._live_commits() if commit.number >= number]
         return self._current_rows(commits).select(self.schema.names)
 
+    def exists(self) -> bool:
+        """Whether anything has been committed."""
+        return bool(self._commits())
+
     def has_commit(self, label: str) -> bool:
+        """Whether a commit with the label has been made."""
         return any(commit.label == label for commit in self._commits())
 
     def append(self, rows: DataFrame, label: str | None = None) -> int:

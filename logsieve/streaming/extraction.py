@@ -34,13 +34,15 @@ def extract_live(
 ) -> ScanJob:
     """Appends each message to `messages` once, when its last line arrives.
 
-    From batch to batch each log's chunks must first arrive in order; see `divert_late_chunks`.
+    From batch to batch each log's chunks must first arrive in order. Any that do not are kept in
+    `stale`, along with repeats. To take them into account instead, use `extract_unordered`.
+
     With `idle_after`, a message is cut short when its log has been silent for longer than that.
     """
     spark = chunks.sparkSession
     table = message_table(spark, f"{output}/messages")
     scan = ResumableScan(spark, output, rules, table.append, idle_after=idle_after)
-    return ScanJob(for_each_batch(chunks, output, scan.run), table.read, scan)
+    return ScanJob(for_each_batch(chunks, output, scan.receive), table.read, scan)
 
 
 def extract_into_database(
@@ -48,7 +50,7 @@ def extract_into_database(
 ) -> ScanJob:
     """Like `extract_live`, but inserts each message into an SQL database, exactly once."""
     scan = ResumableScan(chunks.sparkSession, output, rules, DatabaseStore(database, output).append)
-    return ScanJob(for_each_batch(chunks, output, scan.run), database.messages, scan)
+    return ScanJob(for_each_batch(chunks, output, scan.receive), database.messages, scan)
 
 
 def monitor_live(
@@ -65,7 +67,7 @@ def monitor_live(
     spark = chunks.sparkSession
     archive, store = Archive(spark, f"{output}/archive"), MessageStore(spark, output)
     scan = ResumableScan(spark, output, rules, store.append, archive, idle_after, manifest)
-    writer = for_each_batch(chunks, output, scan.run)
+    writer = for_each_batch(chunks, output, scan.receive)
     return ScanJob(writer, lambda: output_totals(archive, store), scan)
 
 

@@ -14,13 +14,14 @@ class StreamJob:
     writer: DataStreamWriter
     result: Callable[[], DataFrame]
 
-    def start(self, interval: str = "1 minute") -> StreamingQuery:
-        """Runs in the background until it is stopped."""
-        return self.writer.trigger(processingTime=interval).start()
+    def start(self, interval: str | None = None) -> StreamingQuery:
+        """Runs in the background: a batch at every `interval`, or else until it has caught up."""
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        return self.writer.trigger(**trigger).start()
 
     def catch_up(self) -> None:
-        """Processes the input that has arrived, and stops."""
-        self.writer.trigger(availableNow=True).start().awaitTermination()
+        """Processes the input that has arrived, and waits for that."""
+        self.start().awaitTermination()
 
 
 def read_stream(spark: SparkSession, folder: str, schema: str) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logsieve.plans.scratch import scratch_folder
+from logsieve.plans.settings import SHUFFLE_PARTITIONS, overridden, shuffle_partitions
+from logsieve.session import STREAM_SETTINGS
 from logsieve.sources.filesystem import Folder
 from logsieve.sources.log_folder import write_log_files
 from logsieve.streaming.job import StreamJob, read_stream
@@ -13,6 +15,7 @@ from logsieve.streaming.job import StreamJob, read_stream
 DELIVERIES = 3
 
 _MIN_FILE_ROWS = 5_000
+_ROWS_PER_STATE_PARTITION = 250_000
 
 
 class TableReplay:
@@ -20,26 +23,28 @@ class TableReplay:
 
     def __init__(self, rows: DataFrame, arrival: Column, deliveries: int = DELIVERIES):
         self.deliveries = deliveries
-        self._spark = rows.sparkSession
-        self._folder = scratch_folder(self._spark, "replay")
+        self.spark = rows.sparkSession
+        self._folder = scratch_folder(self.spark, "replay")
 
         shares = [number / deliveries for number in range(1, deliveries + 1)]
-        limits, count = rows.agg(F.percentile_approx(arrival, shares, 100), F.count("*")).first()
+        limits, self.rows = rows.agg(
+            F.percentile_approx(arrival, shares, 100), F.count("*")
+        ).first()
         later = ((arrival > limit).cast("int") for limit in (limits or [])[:-1])
         # Enough files that all cores can read each portion.
-        files = deliveries * self._spark.sparkContext.defaultParallelism
+        files = deliveries * self.spark.sparkContext.defaultParallelism
         (
             rows.withColumn("delivery", sum(later, F.lit(0)))
-            .write.option("maxRecordsPerFile", max(count // files, _MIN_FILE_ROWS))
+            .write.option("maxRecordsPerFile", max(self.rows // files, _MIN_FILE_ROWS))
             .parquet(f"{self._folder}/pending", partitionBy="delivery")
         )
 
-        Folder(self._spark, f"{self._folder}/inbox").create()
-        self.stream = read_stream(self._spark, f"{self._folder}/inbox", rows.schema.toDDL())
+        Folder(self.spark, f"{self._folder}/inbox").create()
+        self.stream = read_stream(self.spark, f"{self._folder}/inbox", rows.schema.toDDL())
 
     def deliver(self, number: int) -> None:
         """Lets one portion arrive."""
-        pending = Folder(self._spark, f"{self._folder}/pending/delivery={number}")
+        pending = Folder(self.spark, f"{self._folder}/pending/delivery={number}")
         if pending.names():
             pending.move_to(f"{self._folder}/inbox/{number}")
 
@@ -49,7 +54,8 @@ class FileReplay:
 
     def __init__(self, files: DataFrame, deliveries: int = DELIVERIES):
         self.deliveries = deliveries
-        self.inbox = scratch_folder(files.sparkSession, "inbox")
+        self.spark, self.rows = files.sparkSession, files.count()
+        self.inbox = scratch_folder(self.spark, "inbox")
         self._files = files
 
     def deliver(self, number: int) -> None:
@@ -59,9 +65,18 @@ class FileReplay:
 
 
 def play(job: StreamJob, replays: Sequence[TableReplay | FileReplay]) -> DataFrame:
-    """Makes all deliveries and returns the job's result. It is stopped and restarted for each."""
+    """Makes all deliveries and returns the job's result. It is stopped and restarted for each.
+
+    Adaptive execution cannot merge a stream's state partitions, each of which writes files in
+    every batch. So a small replay gets no more of them than there are cores.
+    """
+    spark, rows = replays[0].spark, sum(replay.rows for replay in replays)
+    needed = max(spark.sparkContext.defaultParallelism, rows // _ROWS_PER_STATE_PARTITION)
+    settings = {SHUFFLE_PARTITIONS: str(min(needed, shuffle_partitions(spark))), **STREAM_SETTINGS}
     for number in range(max(replay.deliveries for replay in replays)):
         for replay in replays:
             replay.deliver(number)
-        job.catch_up()
+        with overridden(spark, settings):
+            running = job.start()
+        running.awaitTermination()
     return job.result()

@@ -158,6 +158,8 @@ def test_the_command_line_monitors_a_site_and_looks_things_up(spark, tmp_path, c
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     write_odd_site(tmp_path)
     site, output, report = str(tmp_path), str(tmp_path / "output"), str(tmp_path / "report")
+    with pytest.raises(SystemExit, match="Nothing has been written"):
+        cli.main(["lookup", output, "1"])
     cli.main(["monitor", site, output, "--save", report])
     cli.main(["post", site, output])
     assert "null_task_id" in capsys.readouterr().out

@@ -1,6 +1,7 @@
 """The skew-proof building blocks against brute force, and the shape of the main plans."""
 
 import random
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
@@ -10,6 +11,7 @@ from logsieve import Site, extract_messages, messages_for_tasks
 from logsieve.analysis import estimates, summaries
 from logsieve.operators.options import with_configs
 from logsieve.plans import running
+from logsieve.plans.blocks import MAX_CUTS, plan_blocks
 from logsieve.plans.graphs import connected_components, resolve_forest
 from logsieve.plans.joins import splittable
 from logsieve.plans.scratch import materialize, scratch_folder
@@ -144,6 +146,13 @@ def test_a_large_manifest_is_joined_without_moving_the_text_again(site, plan_of,
     assert plan.count(" Exchange ") == len(["chunks", "manifest", "messages"])
 
 
+def test_the_search_among_the_most_cuts_is_never_inlined(site, plan_of, tiny_blocks):
+    blocks = replace(plan_blocks(site.chunks, ["log_id"], ["chunk_seq"]), most_cuts=2**8 - 1)
+    assert plan_of(blocks.assign(site.chunks).rows.where("block > 0")).count("CASE WHEN") < 20
+    joined = replace(blocks, most_cuts=MAX_CUTS).assign(site.chunks).join(site.manifest, "left")
+    assert joined.rows.count() == site.chunks.count()
+
+
 def test_a_short_list_of_tasks_reaches_the_scan(site, plan_of):
     assert "PushedFilters: [In(task_id, [1,2])]" in plan_of(
         messages_for_tasks(site.messages, [2, 1])

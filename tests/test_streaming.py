@@ -118,6 +118,14 @@ def test_a_replayed_batch_is_inserted_into_the_database_once(
     assert rejects == [("warning:", "incomplete")]
 
 
+def test_a_chunk_that_comes_too_late_to_be_scanned_is_kept(inbox, output):
+    first, late, third, fourth = log(["ok", "error", "ok", "warning"])
+    job = extraction.extract_live(inbox.stream, RULES, output)
+    inbox.feed(job, [first, third], [late, late, fourth])
+    assert rows_of(job.result(), "head_line", "message") == [(3, "warning")]
+    assert rows_of(job.scan.stale.read(), "chunk_seq", "text") == [(2, "error")]
+
+
 def test_silences_and_the_end_of_input_release_open_messages(inbox, output, any_blocks):
     chunks = random_chunks(3, {"big": 100, **{f"log{n}": 8 for n in range(25)}})
     idle_after = timedelta(minutes=10)
