@@ -191,10 +191,11 @@ def with_all_matches_enabled(catalog: Catalog) -> Catalog:
 
 def rule_change_impact(chunks: DataFrame, old: RuleSet, new: RuleSet) -> DataFrame:
     """The messages that would be "added", "removed" or "changed" by going from `old` to `new`."""
+    arranged = arrange_chunks(chunks)
 
     def scanned(rules: RuleSet, side: str) -> DataFrame:
         outcome = F.struct("head.rule_id", "message", (F.col("last.owed") == 0).alias("complete"))
-        return assemble_messages(chunks, rules).select(*MESSAGE_KEY, outcome.alias(side))
+        return assemble_messages(arranged, rules).select(*MESSAGE_KEY, outcome.alias(side))
 
     difference = (
         F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")

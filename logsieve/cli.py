@@ -26,7 +26,9 @@ AnyTable = TypeVar("AnyTable", bound=Table)
 
 def monitor(spark: SparkSession, given: Namespace) -> DataFrame:
     """Archive and scan all of a site's logs, each by its own options."""
-    return monitor_site(spark, given.site, given.rules or given.site, given.output, given.label)
+    database = Database(spark, given.database) if given.database else None
+    rules = given.rules or given.site
+    return monitor_site(spark, given.site, rules, given.output, given.label, database)
 
 
 def scan_folder(spark: SparkSession, given: Namespace) -> DataFrame:
@@ -37,9 +39,10 @@ def scan_folder(spark: SparkSession, given: Namespace) -> DataFrame:
 
 
 def watch(spark: SparkSession, given: Namespace) -> DataFrame:
-    """Archive and scan chunks as they land in a folder as Parquet files."""
-    chunks = read_stream(spark, given.folder, schemas.LOG_CHUNKS)
-    job = monitor_live(chunks, Site(spark, given.site).load_rules(), given.output)
+    """Like monitor, for chunks that land in a folder as Parquet files."""
+    site, chunks = Site(spark, given.site), read_stream(spark, given.folder, schemas.LOG_CHUNKS)
+    rules = site.load_rules().with_configs(site.load_configs())
+    job = monitor_live(chunks, rules, given.output, read_manifest=lambda: site.manifest)
     job.start(given.every).awaitTermination()
     return job.result()
 
@@ -47,7 +50,9 @@ def watch(spark: SparkSession, given: Namespace) -> DataFrame:
 def post(spark: SparkSession, given: Namespace) -> DataFrame:
     """Store a site's posted messages, and show the refused ones."""
     store = MessageStore(spark, given.output)
-    store.append(post_messages(Site(spark, given.site).posts), given.label)
+    # The monitor writes to the same tables, and may have been given the same label.
+    label = given.label and f"posts-{given.label}"
+    store.append(post_messages(Site(spark, given.site).posts), label)
     return store.rejects.read()
 
 
@@ -60,6 +65,8 @@ def lookup(spark: SparkSession, given: Namespace) -> DataFrame:
 def show_log(spark: SparkSession, given: Namespace) -> DataFrame:
     """Show one archived log."""
     archive = _written(Archive(spark, f"{given.output}/archive"))
+    if given.text:
+        archive.export_log(given.name, given.text)
     return archive.read_log(given.name).orderBy("line_no")
 
 
@@ -83,6 +90,8 @@ _ARGUMENTS = {
     "task_ids": {"type": int, "nargs": "+"},
     "query": {"choices": sorted(queries.by_name()), "metavar": "query", "help": "%(choices)s"},
     "--rules": {"help": "folder of the rule tables, if they are not the site's"},
+    "--database": {"help": "JDBC URL to read the catalog from and to insert the messages into"},
+    "--text": {"help": "also write the bare text to this new folder"},
     "--label": {"help": "name of this run, so that repeating it writes nothing twice"},
     "--every": {"help": 'keep running, with a batch at this interval, such as "1 minute"'},
     "--save": {"help": "write the whole result as Parquet to this new folder"},
@@ -90,12 +99,12 @@ _ARGUMENTS = {
 }
 
 _COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame], list[str]] = {
-    monitor: ["site", "output", "--rules", "--label"],
+    monitor: ["site", "output", "--rules", "--database", "--label"],
     scan_folder: ["site", "folder", "output"],
     watch: ["site", "folder", "output", "--every"],
     post: ["site", "output", "--label"],
     lookup: ["output", "task_ids"],
-    show_log: ["output", "name"],
+    show_log: ["output", "name", "--text"],
     query: ["query", "site"],
 }
 

@@ -40,6 +40,7 @@ def archive_by_name(
     by_name = arrange_chunks(written, ["name"], ["opened_at", "log_id", "chunk_seq"])
     lines = number_lines(by_name, rules).select("name", "line_no", "line")
 
-    archive = Archive(chunks.sparkSession, f"{output}/archive", by_name.blocks.partitions)
-    archive.replace(overwrites.select(F.col("log_file").alias("name")), lines, label)
+    archive = Archive(chunks.sparkSession, f"{output}/archive")
+    overwritten = overwrites.select(F.col("log_file").alias("name"))
+    archive.for_lines_in(by_name.blocks).replace(overwritten, lines, label)
     return archive

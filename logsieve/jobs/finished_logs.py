@@ -1,7 +1,5 @@
 """Reads and scans logs that arrive whole, as files."""
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,27 +22,35 @@ def read_logs(folder: str, manifest: DataFrame, output: str) -> DataFrame:
     return tag_lines(read_log_folder(spark, folder), manifest)
 
 
-def scan_log_folder(
-    folder: str,
-    manifest: DataFrame,
-    rules: RuleSet,
-    output: str,
-    log_ids: Collection[str] | None = None,
-    label: str | None = None,
-) -> MessageStore:
-    """Scans all files, or the named ones, into the `messages` and `rejects` under `output`.
+def scan_log_folder(folder: str, manifest: DataFrame, rules: RuleSet, output: str) -> MessageStore:
+    """Scans all files in the folder into the `messages` and `rejects` under `output`.
 
     Each line is one chunk. A log's messages replace those of any earlier scan of it, so a rerun
     changes nothing. Files that the manifest lacks are not scanned but listed in `unlisted`.
     """
-    lines = materialize(read_log_folder(manifest.sparkSession, folder, log_ids))
-    logs = lines.where(F.col("chunk_seq") == 1).select("log_id")
-    _report_unlisted(logs, manifest, output, label)
-    store = MessageStore(lines.sparkSession, output)
-    store.replace_logs(logs, extract_messages(lines_as_chunks(lines, manifest), rules), label)
+    store = MessageStore(manifest.sparkSession, output)
+    logs, messages = _scan(read_log_folder(manifest.sparkSession, folder), manifest, rules)
+    _report_unlisted(logs, manifest, output)
+    store.replace_logs(logs, messages)
     return store
 
 
+def scan_new_files(
+    lines: DataFrame, manifest: DataFrame, rules: RuleSet, output: str, label: str
+) -> None:
+    """Like `scan_log_folder` for the lines of files not scanned before, which only need adding."""
+    logs, messages = _scan(lines, manifest, rules)
+    _report_unlisted(logs, manifest, output, label)
+    MessageStore(lines.sparkSession, output).append(messages, label)
+
+
+def _scan(lines: DataFrame, manifest: DataFrame, rules: RuleSet) -> tuple[DataFrame, DataFrame]:
+    """The logs that have lines, and their messages. The files are read once."""
+    lines = materialize(lines)
+    logs = lines.where(F.col("chunk_seq") == 1).select("log_id")
+    return logs, extract_messages(lines_as_chunks(lines, manifest), rules)
+
+
 def _report_unlisted(
     logs: DataFrame, manifest: DataFrame, output: str, label: str | None = None
 ) -> None:

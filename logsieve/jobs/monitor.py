@@ -10,47 +10,68 @@ from logsieve.operators.options import OVERWRITE, has_valid_mode, log_options
 from logsieve.plans.scratch import materialize
 from logsieve.rules import RuleSet
 from logsieve.sources.archive import Archive
+from logsieve.sources.database import Database
 from logsieve.sources.message_store import MessageStore
 from logsieve.sources.site import Site
 
 
 def monitor_site(
-    spark: SparkSession, logs: str, rules: str, output: str, label: str | None = None
+    spark: SparkSession,
+    logs: str,
+    rules: str,
+    output: str,
+    label: str | None = None,
+    database: Database | None = None,
 ) -> DataFrame:
-    """Runs `monitor_logs` on the chunks and manifest in `logs`, with the rule tables in `rules`."""
+    """Runs `monitor_logs` on the chunks and manifest in `logs`, with the rule tables in `rules`.
+
+    With a `database`, the catalog is read from there, and only the inline configs from `rules`.
+    """
     log_site, rule_site = Site(spark, logs), Site(spark, rules)
-    rule_set = rule_site.load_rules().with_configs(rule_site.load_configs())
-    return monitor_logs(log_site.chunks, log_site.manifest, rule_set, output, label)
+    rule_set = (database or rule_site).catalog.load().with_configs(rule_site.load_configs())
+    return monitor_logs(log_site.chunks, log_site.manifest, rule_set, output, label, database)
 
 
 def monitor_logs(
-    chunks: DataFrame, manifest: DataFrame, rules: RuleSet, output: str, label: str | None = None
+    chunks: DataFrame,
+    manifest: DataFrame,
+    rules: RuleSet,
+    output: str,
+    label: str | None = None,
+    database: Database | None = None,
 ) -> DataFrame:
     """Writes the `archive`, `messages` and `rejects` under `output`, and returns a row per log.
 
     A log that was not opened for writing is refused and leaves nothing. One with `usedb` off is
     not scanned, and only its caller's own filters clean it. One without a name is not archived.
-    With a `label`, repeating a finished or interrupted run writes nothing twice.
+    With a `label`, repeating a finished or interrupted run writes nothing twice. With a
+    `database`, the complete messages are inserted there as well.
 
     The row has the log's `outcome` and its counts in the outputs as they stand after the run.
     """
     spark, rules = chunks.sparkSession, rules.chosen_per_log()
+    archive, store = Archive(spark, f"{output}/archive"), MessageStore(spark, output)
     logs = materialize(log_options(chunks, manifest))
     writable = arrange_chunks(chunks).join(logs.where(has_valid_mode()))
-    archive = Archive(spark, f"{output}/archive", writable.blocks.partitions)
-    store = MessageStore(spark, output)
 
     name = F.col("log_id").alias("name")
-    lines = number_lines(writable.where("archived"), rules)
-    overwritten = logs.where(F.col("archived") & (F.col("open_mode") == OVERWRITE))
-    archive.replace(overwritten.select(name), lines.select(name, "line_no", "line"), label)
-    store.append(extract_messages(writable.where("usedb"), rules), label)
+    lines = number_lines(writable.where("archived"), rules).select(name, "line_no", "line")
+    overwritten = logs.where(F.col("archived") & (F.col("open_mode") == OVERWRITE)).select(name)
+    archive.for_lines_in(writable.blocks).replace(overwritten, lines, label)
+
+    commit = store.append(extract_messages(writable.where("usedb"), rules), label)
+    if database is not None:
+        added = store.messages.read_commits(commit, commit)
+        database.insert_messages(added.where("complete"), label)
+    return _report(logs, output_totals(archive, store))
+
 
+def _report(logs: DataFrame, totals: DataFrame) -> DataFrame:
     outcome = (
         F.when(~has_valid_mode(), "refused")
         .when(F.col("usedb"), "scanned")
         .otherwise("not_scanned")
     )
     counts = ["archived_lines", "stored_messages", "stored_errors", "rejected_messages"]
-    report = logs.join(output_totals(archive, store), "log_id", "left")
+    report = logs.join(totals, "log_id", "left")
     return report.select("log_id", outcome.alias("outcome"), *counts).fillna(0)

@@ -1,6 +1,7 @@
 """A scan of growing logs that saves its place, for scheduled runs and for streams alike."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,23 @@ from logsieve.sources.archive import Archive
 from logsieve.sources.table import Table
 
 # Takes the messages of a run and the run's label, and must skip a label that it has seen.
-MessageSink = Callable[[DataFrame, str], None]
+MessageSink = Callable[[DataFrame, str], object]
+
+# Returns the manifest as it is now. It grows while a scan is running.
+ManifestReader = Callable[[], DataFrame]
+
+
+@dataclass(frozen=True)
+class IdleRelease:
+    """Cuts an open message short when its log has been silent for longer than `after`.
+
+    By default that shows only when the log speaks again. If no chunk of a live feed is ever more
+    than `max_delay` behind the newest, the other logs' times show it as well. Either way the wall
+    clock plays no part, so a replay gives the same messages.
+    """
+
+    after: timedelta
+    max_delay: timedelta | None = None
 
 
 class ResumableScan:
@@ -33,7 +50,7 @@ class ResumableScan:
     A run writes its outputs first and its bookmarks last, all under the run's label. If it is
     interrupted, repeating it starts from the same bookmarks and writes only what is missing.
 
-    With a `manifest`, each log is treated by its own options, as `monitor_logs` describes.
+    With `read_manifest`, each log is treated by its own options, as `monitor_logs` describes.
     """
 
     def __init__(
@@ -43,31 +60,32 @@ class ResumableScan:
         rules: RuleSet,
         sink: MessageSink,
         archive: Archive | None = None,
-        idle_after: timedelta | None = None,
-        manifest: DataFrame | None = None,
+        idle: IdleRelease | None = None,
+        read_manifest: ManifestReader | None = None,
     ):
         self.bookmarks = Table(spark, f"{folder}/bookmarks", BOOKMARKS, key=["log_id"])
         self.stale = Table(spark, f"{folder}/stale", schemas.LOG_CHUNKS)
         self.rules = rules
         self.sink = sink
         self.archive = archive
-        self.idle_after = idle_after
-        self.manifest = manifest
+        self.idle = idle
+        self.read_manifest = read_manifest
 
     def run(self, chunks: DataFrame, label: str) -> None:
         """Scans further chunks. From run to run, each log's chunks must come in order."""
         if self.bookmarks.has_commit(label):
             return
         arranged, rules, archived = arrange_chunks(chunks), self.rules, F.lit(True)
-        if self.manifest is not None:
-            arranged = arranged.join(log_options(chunks, self.manifest).where(has_valid_mode()))
+        if self.read_manifest is not None:
+            options = log_options(chunks, self.read_manifest())
+            arranged = arranged.join(options.where(has_valid_mode()))
             rules, archived = rules.chosen_per_log(), F.col("archived")
         keep_lines = None if self.archive is None else archived
-        bookmarks = self.bookmarks.read()
-        instalment = scan_instalment(arranged, bookmarks, rules, self.idle_after, keep_lines)
+        bookmarks, idle_after = self.bookmarks.read(), self.idle.after if self.idle else None
+        instalment = scan_instalment(arranged, bookmarks, rules, idle_after, keep_lines)
         if self.archive is not None:
             lines = instalment.lines.withColumnRenamed("log_id", "name")
-            self.archive.with_shards(arranged.blocks.partitions).append(lines, label)
+            self.archive.for_lines_in(arranged.blocks).append(lines, label)
         self._save(instalment, label)
 
     def receive(self, chunks: DataFrame, label: str) -> None:
@@ -77,6 +95,10 @@ class ResumableScan:
             if stale is not None:
                 self.stale.append(stale, label)
         self.run(chunks, label)
+        if self.idle and self.idle.max_delay is not None:
+            (newest,) = chunks.agg(F.max("ingest_time")).first()
+            if newest is not None:
+                self.release(f"{label}-idle", newest - self.idle.max_delay - self.idle.after)
 
     def release(self, label: str, silent_since: datetime | None = None) -> None:
         """Emits the open messages as incomplete: all, or those of logs not heard since a time."""

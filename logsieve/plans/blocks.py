@@ -150,7 +150,7 @@ def _partitions_for(rows: float, configured: int) -> int:
 
     Adaptive execution would merge partitions by their bytes, and so underrate the cost of matching.
     """
-    wanted = max(min(configured, rows / _MIN_PARTITION_ROWS), rows / _MAX_PARTITION_ROWS, 1)
+    wanted = max(min(configured, rows / _MIN_PARTITION_ROWS), rows / _MAX_PARTITION_ROWS, 2)
     return min(math.ceil(wanted), MAX_CUTS)
 
 

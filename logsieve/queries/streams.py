@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsieve.functions.times import epoch_micros
+from logsieve.jobs.resumable import IdleRelease
 from logsieve.plans.scratch import scratch_folder
 from logsieve.sources.site import Site
 from logsieve.streaming import dashboards, extraction
@@ -13,7 +14,7 @@ from logsieve.streaming.ordering import divert_late_chunks
 from logsieve.streaming.replay import FileReplay, TableReplay, play
 from logsieve.streaming.revision import extract_unordered
 
-IDLE_AFTER = timedelta(minutes=10)
+IDLE = IdleRelease(after=timedelta(minutes=10))
 
 
 def stream_extract(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,7 +36,9 @@ def stream_monitor_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Like `stream_sinks`, but treats each log by the options and rules it was opened with."""
     site = Site(spark, folder)
     chunks, rules = _in_log_order(site.chunks), site.load_rules().with_configs(site.load_configs())
-    job = extraction.monitor_live(chunks.stream, rules, _output(spark), manifest=site.manifest)
+    job = extraction.monitor_live(
+        chunks.stream, rules, _output(spark), read_manifest=lambda: site.manifest
+    )
     return play(job, [chunks])
 
 
@@ -43,7 +46,7 @@ def stream_idle_flush(spark: SparkSession, folder: str) -> DataFrame:
     """Extracts live, releasing a half-finished message after a silence and at the input's end."""
     site = Site(spark, folder)
     chunks = _in_log_order(site.chunks)
-    job = extraction.extract_live(chunks.stream, site.load_rules(), _output(spark), IDLE_AFTER)
+    job = extraction.extract_live(chunks.stream, site.load_rules(), _output(spark), IDLE)
     play(job, [chunks])
     job.scan.release("end-of-input")
     return job.result()
@@ -60,7 +63,7 @@ def stream_log_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Watches a folder and scans each finished log once as it lands."""
     site = Site(spark, folder)
     files, rules = FileReplay(site.table("log_files")), site.load_rules()
-    job = extraction.scan_landing_files(files.inbox, site.manifest, rules, _output(spark))
+    job = extraction.scan_landing_files(files.inbox, lambda: site.manifest, rules, _output(spark))
     return play(job, [files])
 
 

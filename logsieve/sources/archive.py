@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logsieve.plans.blocks import Blocks
 from logsieve.plans.joins import splittable
 from logsieve.plans.settings import min_block_rows, shuffle_partitions
 from logsieve.sources.table import Table
@@ -18,20 +19,23 @@ class Archive(Table):
     """UTF-8 text files of tab-separated records: a log's `name`, a `line_no` and the `line`.
 
     A file for every log would swamp a cluster's file system, so the logs of one commit are spread
-    by name over `shards` folders, sorted by name and line number. Each commit may have its own
+    by name over shard folders, sorted by name and line number. Each commit may have its own
     number of shards, and `read_log` opens only the name's shard of each.
 
     A name's line numbers start at 1 and are consecutive within a commit. `append` puts its lines
     after those already there, whatever number they start at. `replace` overwrites the given names.
     """
 
-    def __init__(self, spark: SparkSession, path: str, shards: int | None = None):
+    def __init__(self, spark: SparkSession, path: str, blocks: Blocks | None = None):
         super().__init__(spark, path, "name STRING, line_no BIGINT, line STRING", key=["name"])
-        self.shards = shards or shuffle_partitions(spark)
+        self._blocks = blocks
 
-    def with_shards(self, shards: int) -> "Archive":
-        """The same archive, for writing commits of another size."""
-        return Archive(self.spark, self.path, shards)
+    def for_lines_in(self, blocks: Blocks) -> "Archive":
+        """The same archive, for writing lines that lie in blocks by name.
+
+        Those have a partition for each shard already, and are written without a shuffle.
+        """
+        return Archive(self.spark, self.path, blocks)
 
     def read(self) -> DataFrame:
         """All lines, numbered from 1 within each name."""
@@ -42,6 +46,10 @@ class Archive(Table):
         in_its_shard = F.col("shard") == _shard(F.lit(name), F.col("shards"))
         return self._numbered(in_its_shard & (F.col("name") == name))
 
+    def export_log(self, name: str, folder: str) -> None:
+        """Writes one log's bare text to a new folder, as files to be joined in order of name."""
+        self.read_log(name).orderBy("line_no").select("line").write.text(folder, lineSep="\n")
+
     def sizes(self) -> DataFrame:
         """Each `name` with its number of `lines` and of `chars`, not counting line feeds."""
         return (
@@ -59,16 +67,17 @@ class Archive(Table):
         name = F.col("name")
         for plain, escaped in _ESCAPES.items():
             name = F.replace(name, F.lit(plain), F.lit(escaped))
-        # A long log is dealt out to the writing tasks in parts, which all land in its shard.
-        part = F.floor(F.col("line_no") / min_block_rows(self.spark))
-        writer = F.pmod(F.col("shard") + part, self.shards)
+        shards = self._blocks.partitions if self._blocks else shuffle_partitions(self.spark)
+        rows = rows.withColumn("shard", _shard(F.col("name"), F.lit(shards)))
+        if self._blocks is None:
+            # A long log is dealt out to the writing tasks in parts, which all land in its shard.
+            part = F.floor(F.col("line_no") / min_block_rows(self.spark))
+            rows = rows.repartitionById(shards, F.pmod(F.col("shard") + part, shards).cast("int"))
         (
-            rows.withColumn("shard", _shard(F.col("name"), F.lit(self.shards)))
-            .repartitionById(self.shards, writer.cast("int"))
-            .sortWithinPartitions("shard", "name", "line_no")
+            rows.sortWithinPartitions("shard", "name", "line_no")
             .select("shard", F.concat_ws("\t", name, "line_no", "line"))
             .write.partitionBy("shard")
-            .text(f"{path}/shards={self.shards}", lineSep="\n")
+            .text(f"{path}/shards={shards}", lineSep="\n")
         )
 
     def _read_rows(self, paths: list[str]) -> DataFrame:
@@ -90,7 +99,7 @@ class Archive(Table):
 
 
 def _shard(name: Column, shards: Column) -> Column:
-    return F.pmod(F.crc32(name.cast("binary")), shards).cast("int")
+    return F.pmod(F.hash(name), shards)
 
 
 def _end_to_end(lines: DataFrame) -> DataFrame:

@@ -27,11 +27,11 @@ class MessageStore:
         self.messages = message_table(spark, f"{folder}/messages")
         self.rejects = Table(spark, f"{folder}/rejects", schemas.REJECTED_MESSAGES, key=["log_id"])
 
-    def append(self, candidates: DataFrame, label: str | None = None) -> None:
-        """Adds the messages, leaving all stored rows as they are."""
+    def append(self, candidates: DataFrame, label: str | None = None) -> int:
+        """Adds the messages to the stored ones, and returns the number of their commit."""
         candidates = materialize(candidates)
         self.rejects.append(rejected(candidates), label)
-        self.messages.append(accepted(candidates), label)
+        return self.messages.append(accepted(candidates), label)
 
     def replace_logs(
         self, logs: DataFrame, candidates: DataFrame, label: str | None = None

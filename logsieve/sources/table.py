@@ -1,5 +1,6 @@
 """Parquet output that changes all at once or not at all, so that jobs can be rerun safely."""
 
+import logging
 import re
 import uuid
 from collections.abc import Sequence
@@ -13,7 +14,10 @@ from pyspark.sql.types import StructType
 from logsieve.plans.joins import splittable
 from logsieve.sources.filesystem import Folder
 
-_COMMIT_FOLDER = re.compile(r"commit=(\d+)-([a-z]+)-([\w.-]+)")
+log = logging.getLogger(__name__)
+
+_LABEL = r"[\w.-]+"
+_COMMIT_FOLDER = re.compile(rf"commit=(\d+)-([a-z]+)-({_LABEL})")
 
 # Readers pay a join for commits that supersede rows, so this many are folded into a snapshot.
 _MAX_SUPERSEDING_COMMITS = 32
@@ -39,7 +43,8 @@ class Table:
     with a null key are never replaced.
 
     A commit is skipped if the table already has one with the same `label`, which makes a repeated
-    run or micro-batch harmless. Only one writer at a time may replace rows.
+    run or micro-batch harmless. Jobs may append at the same time, but a commit of any other kind
+    fails if the table has changed while it was being written.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = ()):
@@ -51,12 +56,13 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current rows. Later commits do not change what this DataFrame returns."""
-        return self.read_since(1)
+        return self._current_rows(self._live_commits()).select(self.schema.names)
 
-    def read_since(self, number: int) -> DataFrame:
-        """The current rows of the commits from a number on, as they were written."""
-        commits = [commit for commit in self._live_commits() if commit.number >= number]
-        return self._current_rows(commits).select(self.schema.names)
+    def read_commits(self, first: int, last: int) -> DataFrame:
+        """The rows that a range of commits added, as they were written."""
+        in_range = (commit for commit in self._commits() if first <= commit.number <= last)
+        adding = [commit for commit in in_range if commit.kind != "snapshot"]
+        return self._read_rows(self._paths(adding)).select(self.schema.names)
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -73,10 +79,12 @@ class Table:
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Adds the rows in place of all stored rows with the same keys."""
         self._commit("upsert", rows, label)
+        self._compact_if_due()
 
     def replace(self, keys: DataFrame, rows: DataFrame, label: str | None = None) -> None:
         """Removes the stored rows that have any of the keys, and adds the rows."""
         self._commit("replace", rows, label, keys.select(self.key).distinct())
+        self._compact_if_due()
 
     def compact(self) -> None:
         """Writes the current rows as one commit. The files of earlier ones are not read again."""
@@ -122,26 +130,32 @@ class Table:
         self, kind: str, rows: DataFrame, label: str | None, keys: DataFrame | None = None
     ) -> Commit:
         self._check_schema(rows)
+        if label is not None and not re.fullmatch(_LABEL, label):
+            raise ValueError(f"A label may hold only letters, digits, '_', '.' and '-': {label!r}")
         attempt, earlier = uuid.uuid4().hex, self._commits()
         for commit in earlier:
             if commit.label == label:
+                log.info("%s has a commit %s already", self.path, label)
                 return commit
-        commit = Commit(earlier[-1].number + 1 if earlier else 1, kind, label or attempt)
-        if not _COMMIT_FOLDER.fullmatch(f"commit={commit.name}"):
-            raise ValueError(f"A label may hold only letters, digits, '_', '.' and '-': {label!r}")
 
+        commit = Commit(_next_number(earlier), kind, label or attempt)
         staged = Folder(self.spark, f"{self.path}/_staged/{attempt}")
         self._write_rows(rows.select(self.schema.names), staged.path)
         if keys is not None and earlier:
             keys.withColumn("commit", F.lit(commit.name)).write.parquet(_keys_folder(staged.path))
-        staged.move_to(*self._paths([commit]))
 
-        if kind in ("upsert", "replace"):
-            superseding = sum(one.kind != "append" for one in self._live_commits()[1:])
-            if superseding >= _MAX_SUPERSEDING_COMMITS:
-                self.compact()
+        if (meanwhile := self._commits()) != earlier:
+            if kind != "append":
+                raise RuntimeError(f"Another job wrote to {self.path} during this {kind}")
+            commit = commit._replace(number=_next_number(meanwhile))
+        staged.move_to(*self._paths([commit]))
         return commit
 
+    def _compact_if_due(self) -> None:
+        superseding = sum(commit.kind != "append" for commit in self._live_commits()[1:])
+        if superseding >= _MAX_SUPERSEDING_COMMITS:
+            self.compact()
+
     def _check_schema(self, rows: DataFrame) -> None:
         declared = {(field.name, field.dataType.simpleString()) for field in self.schema}
         if set(rows.dtypes) != declared:
@@ -151,5 +165,9 @@ class Table:
             )
 
 
+def _next_number(commits: list[Commit]) -> int:
+    return commits[-1].number + 1 if commits else 1
+
+
 def _keys_folder(commit_path: str) -> str:
     return f"{commit_path}/_replaced/keys"

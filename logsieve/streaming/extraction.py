@@ -6,18 +6,17 @@ scanned like any other input, with long logs split over many tasks.
 """
 
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from logsieve.jobs.finished_logs import scan_log_folder
+from logsieve.jobs.finished_logs import scan_new_files
 from logsieve.jobs.reporting import output_totals
-from logsieve.jobs.resumable import ResumableScan
+from logsieve.jobs.resumable import IdleRelease, ManifestReader, ResumableScan
 from logsieve.operators.messages import post_messages
 from logsieve.rules import RuleSet
 from logsieve.sources.archive import Archive
 from logsieve.sources.database import Database
-from logsieve.sources.log_folder import watch_log_folder
+from logsieve.sources.log_folder import read_log_folder, watch_log_folder
 from logsieve.sources.message_store import DatabaseStore, MessageStore, message_table
 from logsieve.streaming.job import StreamJob, for_each_batch
 
@@ -30,18 +29,16 @@ class ScanJob(StreamJob):
 
 
 def extract_live(
-    chunks: DataFrame, rules: RuleSet, output: str, idle_after: timedelta | None = None
+    chunks: DataFrame, rules: RuleSet, output: str, idle: IdleRelease | None = None
 ) -> ScanJob:
     """Appends each message to `messages` once, when its last line arrives.
 
     From batch to batch each log's chunks must first arrive in order. Any that do not are kept in
     `stale`, along with repeats. To take them into account instead, use `extract_unordered`.
-
-    With `idle_after`, a message is cut short when its log has been silent for longer than that.
     """
     spark = chunks.sparkSession
     table = message_table(spark, f"{output}/messages")
-    scan = ResumableScan(spark, output, rules, table.append, idle_after=idle_after)
+    scan = ResumableScan(spark, output, rules, table.append, idle=idle)
     return ScanJob(for_each_batch(chunks, output, scan.receive), table.read, scan)
 
 
@@ -57,27 +54,30 @@ def monitor_live(
     chunks: DataFrame,
     rules: RuleSet,
     output: str,
-    idle_after: timedelta | None = None,
-    manifest: DataFrame | None = None,
+    idle: IdleRelease | None = None,
+    read_manifest: ManifestReader | None = None,
 ) -> ScanJob:
     """Like `extract_live`, but feeds the `archive`, `messages` and `rejects` together.
 
-    With a `manifest` it heeds each log's own options. Its result is each log's totals.
+    With `read_manifest` it heeds each log's own options. Its result is each log's totals.
     """
     spark = chunks.sparkSession
     archive, store = Archive(spark, f"{output}/archive"), MessageStore(spark, output)
-    scan = ResumableScan(spark, output, rules, store.append, archive, idle_after, manifest)
+    scan = ResumableScan(spark, output, rules, store.append, archive, idle, read_manifest)
     writer = for_each_batch(chunks, output, scan.receive)
     return ScanJob(writer, lambda: output_totals(archive, store), scan)
 
 
-def scan_landing_files(folder: str, manifest: DataFrame, rules: RuleSet, output: str) -> StreamJob:
+def scan_landing_files(
+    folder: str, read_manifest: ManifestReader, rules: RuleSet, output: str
+) -> StreamJob:
     """Scans each finished log once as it lands in the folder, as `scan_log_folder` does."""
     spark = manifest.sparkSession
 
     def scan(batch: DataFrame, label: str) -> None:
-        landed = [file.log_id for file in batch.collect()]
-        scan_log_folder(folder, manifest, rules, output, landed, label)
+        # The source limits how many names a batch has.
+        lines = read_log_folder(spark, folder, [file.log_id for file in batch.collect()])
+        scan_new_files(lines, read_manifest(), rules, output, label)
 
     writer = for_each_batch(watch_log_folder(spark, folder), output, scan)
     return StreamJob(writer, MessageStore(spark, output).messages.read)

@@ -35,7 +35,7 @@ def checkpointed(stream: DataFrame, output: str) -> DataStreamWriter:
 
 
 def for_each_batch(
-    stream: DataFrame, output: str, handle: Callable[[DataFrame, str], None]
+    stream: DataFrame, output: str, handle: Callable[[DataFrame, str], object]
 ) -> DataStreamWriter:
     """A writer that hands on each micro-batch with a label to commit it under.
 

@@ -35,9 +35,9 @@ def extract_unordered(chunks: DataFrame, rules: RuleSet, output: str) -> StreamJ
         rewinds = materialize(_rewinds(batch, bookmarks, commit))
         (since,) = rewinds.agg(F.min("since")).first()
 
-        recent = arrange_chunks(received.read_since(since or commit)).join(rewinds.select("log_id"))
+        recent = arrange_chunks(received.read_commits(since or commit, commit))
         starts = rewinds.where(F.isnotnull("start")).select("log_id", "start.*")
-        scanned = scan_instalment(recent, starts, rules)
+        scanned = scan_instalment(recent.join(rewinds.select("log_id")), starts, rules)
         ends = materialize(scanned.bookmarks.join(rewinds.select("log_id", "since"), "log_id"))
 
         stored = table.read().join(rewinds, "log_id")

@@ -4,7 +4,7 @@ from datetime import timedelta
 
 import pytest
 
-from logsieve import Archive, MessageStore, cli, monitor_logs, schemas
+from logsieve import Archive, Database, MessageStore, Site, cli, monitor_logs, monitor_site, schemas
 from logsieve.jobs.archiving import archive_by_name
 from logsieve.jobs.finished_logs import scan_log_folder
 from logsieve.jobs.maintenance import compact_messages, rescan_logs
@@ -48,6 +48,15 @@ def test_each_log_is_monitored_by_its_own_options_and_once_per_label(spark, tmp_
     ]
 
 
+def test_monitoring_takes_rules_from_a_database_and_fills_it_once(spark, tmp_path, odd_folder):
+    database = Database.embedded(spark)
+    database.install(Site(spark, odd_folder).catalog)
+    for _ in range(2):
+        monitor_site(spark, odd_folder, odd_folder, str(tmp_path), "run", database)
+    complete = MessageStore(spark, str(tmp_path)).messages.read().where("complete")
+    assert rows_of(database.messages()) == rows_of(complete, *schemas.LEGACY_MESSAGE_COLUMNS) != []
+
+
 def test_a_later_run_appends_to_or_empties_an_archived_name(spark, tmp_path, caplog):
     chunks = chunk_frame(spark, [chunk for name in "abcd" for chunk in log([name], name)])
     first = manifest(spark, {"log_id": "a"}, {"log_id": "b", "log_file": "emptied"})

@@ -17,6 +17,7 @@ from logsieve import (
     messages_for_tasks,
     schemas,
 )
+from logsieve.plans.blocks import Blocks
 from logsieve.sources import log_folder
 from logsieve.sources import table as table_module
 from logsieve.sources.table import Table
@@ -86,6 +87,20 @@ def test_a_failed_commit_leaves_the_table_as_it_was_and_can_be_repeated(table, p
     assert rows_of(table.read()) == [("a", 2)]
 
 
+def test_an_append_during_a_compaction_is_not_lost(spark, table, pairs, monkeypatch):
+    other_job, write = Table(spark, table.path, PAIRS), table._write_rows
+
+    def write_while_the_other_appends(rows, path):
+        write(rows, path)
+        other_job.append(pairs(("other", 0)))
+
+    monkeypatch.setattr(table, "_write_rows", write_while_the_other_appends)
+    assert table.append(pairs(("a", 1))) == 2
+    with pytest.raises(RuntimeError, match="Another job"):
+        table.compact()
+    assert rows_of(table.read()) == [("a", 1), ("other", 0), ("other", 0)]
+
+
 def test_rows_of_another_schema_are_refused(table, pairs):
     with pytest.raises(ValueError, match="value"):
         table.append(pairs(("a", 1)).withColumn("value", F.lit("text")))
@@ -144,6 +159,15 @@ def test_the_archive_appends_to_or_overwrites_one_name_only(spark, tmp_path):
     assert rows_of(archive.read()) == rows_of(archived(spark, expected))
     for name, lines in expected.items():
         assert rows_of(archive.read_log(name)) == rows_of(archived(spark, {name: lines}))
+    archive.export_log("b", str(tmp_path / "text"))
+    assert "".join(map(Path.read_text, sorted(tmp_path.glob("text/part-*")))) == "1\n2\n3\n"
+
+
+def test_lines_that_lie_in_blocks_are_written_as_one_file_for_each_shard(spark, tmp_path):
+    blocks = Blocks(("name",), ("line_no",), partitions=5)
+    lines = blocks.assign(archived(spark, {f"log{n}": ["a", "b"] for n in range(50)})).release()
+    Archive(spark, str(tmp_path)).for_lines_in(blocks).append(lines)
+    assert len(list(tmp_path.rglob("part-*"))) == len(list(tmp_path.rglob("shard=*"))) == 5
 
 
 def test_a_log_is_plain_ordered_text_and_is_read_from_its_own_shard(spark, tmp_path):

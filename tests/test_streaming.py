@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from logsieve import Archive, Database, Site, number_lines, schemas
+from logsieve.jobs.resumable import IdleRelease
 from logsieve.sources.table import Table
 from logsieve.streaming import dashboards, extraction, revision
 from logsieve.streaming.job import read_stream
@@ -129,12 +130,20 @@ def test_a_chunk_that_comes_too_late_to_be_scanned_is_kept(inbox, output):
 def test_silences_and_the_end_of_input_release_open_messages(inbox, output, any_blocks):
     chunks = random_chunks(3, {"big": 100, **{f"log{n}": 8 for n in range(25)}})
     idle_after = timedelta(minutes=10)
-    job = extraction.extract_live(inbox.stream, RULES, output, idle_after)
+    job = extraction.extract_live(inbox.stream, RULES, output, IdleRelease(idle_after))
     inbox.feed(job, *in_log_order(chunks, 3))
     job.scan.release("end")
     assert rows_of(job.result()) == rows_of(brute_force.scan(chunks, RULES, idle_after))
 
 
+def test_other_logs_times_release_a_log_that_never_speaks_again(inbox, output):
+    idle = IdleRelease(after=timedelta(minutes=10), max_delay=timedelta(minutes=30))
+    job = extraction.extract_live(inbox.stream, RULES, output, idle)
+    assert inbox.feed(job, log(["error:"]) + log(["error:"], "b", ingest_time=minutes(40))) == []
+    inbox.feed(job, log(["ok"], "c", ingest_time=minutes(41)))
+    assert rows_of(job.result(), "log_id", "message", "complete") == [("a", "error:", False)]
+
+
 def test_after_every_unordered_batch_the_table_equals_a_full_scan(inbox, output):
     chunks = random_chunks(4, {f"log{n}": n for n in range(1, 30)})
     batches = in_log_order(chunks, 4)
@@ -169,7 +178,7 @@ def test_a_file_is_scanned_once_across_restarts(spark, tmp_path, output):
     for names in ("a", "ab"):
         for name in names:
             (folder / name).write_text(f"error in delivery {len(names)}\n")
-        job = extraction.scan_landing_files(str(folder), manifest, RULES, output)
+        job = extraction.scan_landing_files(str(folder), lambda: manifest, RULES, output)
         job.catch_up()
     found = rows_of(job.result(), "log_id", "message")
     assert found == [("a", "error in delivery 1"), ("b", "error in delivery 2")]
