@@ -63,7 +63,9 @@ def stream_log_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Watches a folder and scans each finished log once as it lands."""
     site = Site(spark, folder)
     files, rules = FileReplay(site.table("log_files")), site.load_rules()
-    job = extraction.scan_landing_files(files.inbox, lambda: site.manifest, rules, _output(spark))
+    job = extraction.scan_landing_files(
+        spark, files.inbox, lambda: site.manifest, rules, _output(spark)
+    )
     return play(job, [files])
 
 

@@ -7,7 +7,7 @@ scanned like any other input, with long logs split over many tasks.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from logsieve.jobs.finished_logs import scan_new_files
 from logsieve.jobs.reporting import output_totals
@@ -69,10 +69,9 @@ def monitor_live(
 
 
 def scan_landing_files(
-    folder: str, read_manifest: ManifestReader, rules: RuleSet, output: str
+    spark: SparkSession, folder: str, read_manifest: ManifestReader, rules: RuleSet, output: str
 ) -> StreamJob:
     """Scans each finished log once as it lands in the folder, as `scan_log_folder` does."""
-    spark = manifest.sparkSession
 
     def scan(batch: DataFrame, label: str) -> None:
         # The source limits how many names a batch has.

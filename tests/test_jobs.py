@@ -1,10 +1,11 @@
 """Batch jobs can be repeated or interrupted without losing or doubling anything."""
 
+import shutil
 from datetime import timedelta
 
 import pytest
 
-from logsieve import Archive, Database, MessageStore, Site, cli, monitor_logs, monitor_site, schemas
+from logsieve import Archive, Database, MessageStore, Site, cli, monitor_logs, schemas
 from logsieve.jobs.archiving import archive_by_name
 from logsieve.jobs.finished_logs import scan_log_folder
 from logsieve.jobs.maintenance import compact_messages, rescan_logs
@@ -12,11 +13,22 @@ from logsieve.jobs.resumable import ResumableScan, scan_day_by_day
 from logsieve.sources.message_store import message_table
 from tests import brute_force
 from tests.builders import RULES, START, chunk_frame, frame, log, message, minutes, rows_of
-from tests.odd_site import write_odd_site
 
 DAY = 24 * 60
 
 
+@pytest.fixture
+def run_command(spark, monkeypatch, capsys):
+    """Runs the command line in the test session, and returns what it printed."""
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+
+    def run(*arguments) -> str:
+        cli.main(list(map(str, arguments)))
+        return capsys.readouterr().out
+
+    return run
+
+
 def manifest(spark, *logs: dict):
     defaults = {"task_id": 1, "pfw_attempt_id": 1, "log_file": "out.log", "opened_at": START}
     return frame(spark, [{**defaults, **one} for one in logs], schemas.LOG_MANIFEST)
@@ -48,11 +60,13 @@ def test_each_log_is_monitored_by_its_own_options_and_once_per_label(spark, tmp_
     ]
 
 
-def test_monitoring_takes_rules_from_a_database_and_fills_it_once(spark, tmp_path, odd_folder):
+def test_monitoring_takes_rules_from_a_database_and_fills_it_once(
+    spark, tmp_path, odd_folder, run_command
+):
     database = Database.embedded(spark)
     database.install(Site(spark, odd_folder).catalog)
     for _ in range(2):
-        monitor_site(spark, odd_folder, odd_folder, str(tmp_path), "run", database)
+        run_command("monitor", odd_folder, tmp_path, "--database", database.url, "--label", "run")
     complete = MessageStore(spark, str(tmp_path)).messages.read().where("complete")
     assert rows_of(database.messages()) == rows_of(complete, *schemas.LEGACY_MESSAGE_COLUMNS) != []
 
@@ -163,19 +177,26 @@ def test_a_late_chunk_holds_back_the_rest_of_its_log_until_its_day(spark, tmp_pa
         assert found == [(1, "warn", today), (2, "error:\nlate", tomorrow), (4, "fatal", tomorrow)]
 
 
-def test_the_command_line_monitors_a_site_and_looks_things_up(spark, tmp_path, capsys, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda: spark)
-    write_odd_site(tmp_path)
-    site, output, report = str(tmp_path), str(tmp_path / "output"), str(tmp_path / "report")
+def test_the_command_line_monitors_and_looks_up(spark, tmp_path, odd_folder, run_command):
+    output, report = tmp_path / "output", tmp_path / "report"
     with pytest.raises(SystemExit, match="Nothing has been written"):
-        cli.main(["lookup", output, "1"])
-    cli.main(["monitor", site, output, "--save", report])
-    cli.main(["post", site, output])
-    assert "null_task_id" in capsys.readouterr().out
-    cli.main(["lookup", output, "1", "2", "--rows", "500"])
-    assert "job's done" in capsys.readouterr().out
-    longest = spark.read.parquet(report).orderBy("archived_lines", ascending=False).first()
-    cli.main(["show-log", output, longest.log_id, "--save", str(tmp_path / "log")])
-    assert spark.read.parquet(str(tmp_path / "log")).count() == longest.archived_lines > 0
-    cli.main(["query", "validate_rules", site])
-    assert "malformed" in capsys.readouterr().out
+        run_command("lookup", output, 1)
+    run_command("monitor", odd_folder, output, "--label", "day-1", "--save", report)
+    assert "null_task_id" in run_command("post", odd_folder, output, "--label", "day-1")
+    assert "job's done" in run_command("lookup", output, 1, 2, "--rows", 500)
+
+    longest = spark.read.parquet(str(report)).orderBy("archived_lines", ascending=False).first()
+    run_command("show-log", output, longest.log_id, "--text", tmp_path / "log")
+    exported = b"".join(path.read_bytes() for path in tmp_path.glob("log/part-*"))
+    assert exported.count(b"\n") == longest.archived_lines > 0
+    assert "malformed" in run_command("query", "validate_rules", odd_folder)
+
+
+def test_the_command_line_scans_and_watches_folders(tmp_path, odd_folder, run_command):
+    files, inbox = tmp_path / "files", tmp_path / "inbox"
+    files.mkdir()
+    (files / "big").write_text("fatal trouble\n")
+    assert "fatal trouble" in run_command("scan-folder", odd_folder, files, tmp_path / "scanned")
+    inbox.mkdir()
+    shutil.copy(f"{odd_folder}/log_chunks.parquet", inbox)
+    assert "log3" in run_command("watch", odd_folder, inbox, tmp_path / "watched")

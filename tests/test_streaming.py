@@ -178,7 +178,7 @@ def test_a_file_is_scanned_once_across_restarts(spark, tmp_path, output):
     for names in ("a", "ab"):
         for name in names:
             (folder / name).write_text(f"error in delivery {len(names)}\n")
-        job = extraction.scan_landing_files(str(folder), lambda: manifest, RULES, output)
+        job = extraction.scan_landing_files(spark, str(folder), lambda: manifest, RULES, output)
         job.catch_up()
     found = rows_of(job.result(), "log_id", "message")
     assert found == [("a", "error in delivery 1"), ("b", "error in delivery 2")]
