@@ -10,6 +10,7 @@ each of them its first line number and the message, if any, that runs into it.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -23,7 +24,7 @@ from logsieve.functions.times import find_stamp, stamp_outline
 from logsieve.operators import spans
 from logsieve.operators.classify import is_excerpt, with_winning_rule
 from logsieve.operators.lines import Chunks, arrange_chunks, owning_task, split_lines
-from logsieve.plans.blocks import Blocked, Blocks
+from logsieve.plans.blocks import Blocked
 from logsieve.rules.model import FRAME_MARK, RuleSet
 from logsieve.schemas import MESSAGE_KEY
 
@@ -75,49 +76,48 @@ def label_blocks(
     Each chunk has `carried`, its log's standing before all these chunks, and `restart`, which cuts
     off a message that is open before the chunk. A log's last line is always returned.
     """
-    arranged, blocks = chunks.rows, chunks.blocks
-    classify = partial(_classified_lines, rules=rules, resolve=resolve)
-    if blocks.any_split:
-        entries = _block_entries(classify(arranged.where("split")), blocks)
-        arranged = arranged.join(F.broadcast(entries), ["log_id", "block"], "left")
-        arranged = arranged.withColumn("carried", F.coalesce("entry", "carried"))
-
-    lines = classify(arranged.sortWithinPartitions(*blocks.columns, "chunk_seq"))
+    if chunks.blocks.any_split:
+        entries = _block_entries(_classified_lines(chunks.where("split"), rules, resolve))
+        entered = chunks.rows.join(F.broadcast(entries), ["log_id", "block"], "left")
+        chunks = replace(chunks, rows=entered).with_columns(carried=F.coalesce("entry", "carried"))
+
+    lines = _classified_lines(chunks, rules, resolve)
     lines = lines.select("log_id", *columns, *spans.CONTROL_COLUMNS)
     kept = [field for field in lines.schema if field.name not in spans.CONTROL_COLUMNS]
     schema = StructType([*kept, *from_arrow_type(spans.STANDING)])
     return lines.mapInArrow(partial(spans.label, all_lines=all_lines), schema)
 
 
-def _classified_lines(arranged: DataFrame, rules: RuleSet, resolve: str) -> DataFrame:
-    cleaned = arranged.withColumn("text", clean_text("text", rules))
+def _classified_lines(chunks: Blocked, rules: RuleSet, resolve: str) -> DataFrame:
+    """The chunks' lines, in order within each partition, with the columns that `spans` needs."""
+    in_order = chunks.rows.sortWithinPartitions(*chunks.blocks.columns, "chunk_seq")
+    cleaned = in_order.withColumn("text", clean_text("text", rules))
     # A chunk of one line can be searched for its time later, if it turns out to end a message.
     stamp = F.when(F.col("text").contains("\n"), find_stamp("text"))
     lines = split_lines(cleaned.withColumn("stamp", stamp))
-    carried = [F.col("carried")[name].cast("long") for name in spans.STANDING.names]
     line, rule, first_of_chunk = F.col("line"), F.col("rule"), F.col("position") == 0
     further_lines = F.greatest(rule.number_of_lines - 1 + line.endswith(":").cast("int"), F.lit(0))
     owes = F.when(rule.isNull(), -1).when(is_excerpt(rule), 0).otherwise(further_lines)
+    carried = F.when(F.isnull("previous") & first_of_chunk, F.col("carried"))
     return with_winning_rule(lines, rules, resolve).withColumns(
         {
             "owes": owes,
             "traceback": rule.isNotNull() & rule.ordinal.eqNullSafe(traceback_ordinal(rules)),
             "frame": line.contains(FRAME_MARK),
             "restart": F.col("restart") & first_of_chunk,
-            "carried": F.when(F.isnull("previous") & first_of_chunk, F.array(carried)),
+            **{column: carried[name] for name, column in spans.CARRIED.items()},
         }
     )
 
 
-def _block_entries(lines: DataFrame, blocks: Blocks) -> DataFrame:
+def _block_entries(lines: DataFrame) -> DataFrame:
     """The standing with which each block of a split log is entered: at most two rows per cut."""
-    outline = lines.select(*blocks.columns, "chunk_seq", "position", *spans.CONTROL_COLUMNS)
+    outline = lines.select("log_id", "block", *spans.CONTROL_COLUMNS)
     summary, entry = map(from_arrow_schema, (spans.BLOCK_SUMMARY, spans.BLOCK_ENTRY))
     depth = _FIRST_DEPTH
     while True:
         entries = (
-            outline.groupBy(*blocks.columns)
-            .applyInArrow(spans.block_summarizer(depth), summary)
+            outline.mapInArrow(partial(spans.summarize, depth=depth), summary)
             .groupBy("log_id")
             .applyInArrow(spans.chain_blocks, entry)
             .toArrow()

@@ -7,12 +7,13 @@ the one part of the scan that window functions cannot express. It needs no text,
 - `traceback`: the hit is the traceback rule's.
 - `frame`: the line is a stack frame, which adds to a traceback's debt instead of paying it.
 - `restart`: no earlier message may continue into this line.
-- `carried`: on the first line of a block, the `STANDING` of its log just before that line. It is
-  a list of numbers, which Spark hands over much faster than a struct.
+- `carried_line_no` and so on: on the first line of a block, the `STANDING` of its log just before
+  that line; null on other lines. They are flat because Spark writes nested Arrow columns slowly.
 """
 
 import sys
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,6 @@ from pyspark import cloudpickle
 # Send these functions along with the tasks, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-CONTROL_COLUMNS = ["owes", "traceback", "frame", "restart", "carried"]
-
 # Where a log stands after a line: its number, and the message it is in, if any.
 STANDING = pa.struct(
     [
@@ -33,6 +32,10 @@ STANDING = pa.struct(
     ]
 )
 
+_MARKS = ["owes", "traceback", "frame", "restart"]
+CARRIED = {name: f"carried_{name}" for name in STANDING.names}
+CONTROL_COLUMNS = [*_MARKS, *CARRIED.values()]
+
 # How a block ends if it is entered with at least `debt` lines owed. `head` is the position of the
 # hit whose message is then open, with `owed` lines to go, or one of the three values below.
 _EXIT = pa.struct(
@@ -48,12 +51,7 @@ _NOTHING_OPEN, _STILL_OPEN, _NOT_TABULATED = -1, -2, -3
 
 _BLOCK_KEY = [("log_id", pa.string()), ("block", pa.int32())]
 BLOCK_SUMMARY = pa.schema(
-    [
-        *_BLOCK_KEY,
-        ("lines", pa.int64()),
-        ("carried", pa.list_(pa.int64())),
-        ("exits", pa.list_(_EXIT)),
-    ]
+    [*_BLOCK_KEY, ("lines", pa.int64()), ("carried", STANDING), ("exits", pa.list_(_EXIT))]
 )
 BLOCK_ENTRY = pa.schema([*_BLOCK_KEY, ("entry", STANDING)])
 
@@ -88,16 +86,17 @@ def label(batches: Iterable[pa.RecordBatch], all_lines: bool) -> Iterator[pa.Rec
 
     Unless `all_lines` is set, lines outside messages are dropped, except where a block may end.
     """
-    standing = [0] * len(STANDING)
+    standing = dict.fromkeys(STANDING.names, 0)
     for batch in filter(len, batches):
-        opens = _values(batch["carried"].is_valid())
-        carried = np.zeros((len(batch), len(standing)), np.int64)
-        carried[0] = standing
-        carried[opens] = _values(batch["carried"].flatten()).reshape(-1, len(standing))
-        opens[0] = True
-
-        labels = _label_batch(batch, opens, dict(zip(STANDING.names, carried.T)))
-        standing = [labels[name][-1] for name in STANDING.names]
+        opens = _opens_block(batch)
+        carried = {name: _numbers(batch[column]) for name, column in CARRIED.items()}
+        if not opens[0]:
+            opens[0] = True
+            for name, value in standing.items():
+                carried[name][0] = value
+
+        labels = _label_batch(batch, opens, carried)
+        standing = {name: values[-1] for name, values in labels.items()}
         outside = labels["head_line"] == 0
         labels["head_line"] = np.ma.array(labels["head_line"], mask=outside)
 
@@ -108,7 +107,7 @@ def label(batches: Iterable[pa.RecordBatch], all_lines: bool) -> Iterator[pa.Rec
 
 
 def _label_batch(batch: pa.RecordBatch, opens: np.ndarray, carried: dict) -> dict[str, np.ndarray]:
-    owes, traceback, frame, restart = (_values(batch[name]) for name in CONTROL_COLUMNS[:4])
+    owes, traceback, frame, restart = (_values(batch[name]) for name in _MARKS)
     debts = _Debts(frame, opens | restart)
     index = np.arange(len(batch))
     opener = np.maximum.accumulate(np.where(opens, index, 0))
@@ -139,15 +138,23 @@ def _label_batch(batch: pa.RecordBatch, opens: np.ndarray, carried: dict) -> dic
     }
 
 
-def block_summarizer(depth: int) -> Callable[[pa.Table], pa.Table]:
-    """`summarize_block` as the function of one argument that Spark expects."""
-    return lambda lines: summarize_block(lines, depth)
+def summarize(batches: Iterable[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
+    """One `BLOCK_SUMMARY` for each block of a sorted partition."""
+    parts = []
+    for batch in filter(len, batches):
+        opens = _opens_block(batch)
+        for start, stop in pairwise(sorted({0, *np.flatnonzero(opens).tolist(), len(batch)})):
+            if opens[start] and parts:
+                yield _summarize_block(pa.Table.from_batches(parts), depth)
+                parts = []
+            parts.append(batch[start:stop])
+    if parts:
+        yield _summarize_block(pa.Table.from_batches(parts), depth)
 
 
-def summarize_block(lines: pa.Table, depth: int) -> pa.Table:
+def _summarize_block(lines: pa.Table, depth: int) -> pa.RecordBatch:
     """Tabulates how one block of a split log ends for each debt up to `depth` carried into it."""
-    lines = lines.sort_by([("chunk_seq", "ascending"), ("position", "ascending")])
-    owes, traceback, frame, restart = (_values(lines[name]) for name in CONTROL_COLUMNS[:4])
+    owes, traceback, frame, restart = (_values(lines[name]) for name in _MARKS)
     debts, size = _Debts(frame, restart), len(lines)
 
     # Follow each hit to the next one that its message leaves free, and so on to the block's end.
@@ -181,8 +188,10 @@ def summarize_block(lines: pa.Table, depth: int) -> pa.Table:
             steps.append((payable + 1, _STILL_OPEN, change, entered_in_traceback))
         exits += [(entered_in_traceback, *step) for step in steps]
 
-    summary = lines.select(["log_id", "block", "carried"]).slice(0, 1).to_pylist()[0]
-    return pa.Table.from_pylist([{**summary, "lines": size, "exits": exits}], BLOCK_SUMMARY)
+    (first,) = lines.slice(0, 1).to_pylist()
+    carried = {name: first[column] for name, column in CARRIED.items()}
+    summary = {**first, "lines": size, "carried": carried, "exits": exits}
+    return pa.RecordBatch.from_pylist([summary], BLOCK_SUMMARY)
 
 
 def chain_blocks(summaries: pa.Table) -> pa.Table:
@@ -191,8 +200,7 @@ def chain_blocks(summaries: pa.Table) -> pa.Table:
     If a block is entered with a debt beyond the tabulated depth, the walk ends with a null entry.
     """
     blocks = summaries.sort_by("block").to_pylist()
-    *numbers, in_traceback = blocks[0]["carried"]
-    standing, entries = dict(zip(STANDING.names, [*numbers, bool(in_traceback)])), []
+    standing, entries = blocks[0]["carried"], []
     for block in blocks:
         entries.append({"log_id": block["log_id"], "block": block["block"], "entry": standing})
         if standing is None:
@@ -220,5 +228,13 @@ def _standing_after(block: dict, before: dict) -> dict | None:
     }
 
 
+def _opens_block(batch: pa.RecordBatch) -> np.ndarray:
+    return _values(batch[CARRIED["line_no"]].is_valid())
+
+
+def _numbers(column: pa.Array) -> np.ndarray:
+    return column.cast(pa.int64()).fill_null(0).to_numpy().copy()
+
+
 def _values(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.to_numpy(zero_copy_only=False)

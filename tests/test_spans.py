@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from logsieve.operators import spans
 from tests.brute_force import Mark, message_spans
 
-FROM_START = [0, 0, 0, 0]
+FROM_START = {"line_no": 0, "head_line": 0, "owed": 0, "in_traceback": False}
 
 logs = st.lists(
     st.builds(
@@ -25,23 +25,26 @@ logs = st.lists(
 cuts = st.sets(st.integers(1, 120), max_size=30)
 
 
-def as_block(marks: list[Mark], carried: list[int], block: int = 0) -> pa.Table:
+def as_block(marks: list[Mark], carried: dict, block: int = 0) -> pa.Table:
     rows = [
         {"log_id": "a", "block": block, "chunk_seq": seq, "position": 0, **mark._asdict()}
         for seq, mark in enumerate(marks)
     ]
-    opening = pa.array([carried] + [None] * (len(marks) - 1), pa.list_(pa.int64()))
-    return pa.Table.from_pylist(rows).append_column("carried", opening)
+    rows[0] |= {column: carried[name] for name, column in spans.CARRIED.items()}
+    return pa.Table.from_pylist(rows)
 
 
 def pieces(size: int, at: set[int]) -> list[tuple[int, int]]:
     return list(pairwise([0, *sorted(cut for cut in at if cut < size), size]))
 
 
-def labelled(lines: pa.Table, batch_cuts: set[int], all_lines: bool = True) -> list[dict]:
+def in_batches(lines: pa.Table, batch_cuts: set[int]) -> list[pa.RecordBatch]:
     (whole,) = lines.combine_chunks().to_batches()
-    batches = (whole[start:stop] for start, stop in pieces(len(whole), batch_cuts))
-    return pa.Table.from_batches(spans.label(batches, all_lines)).to_pylist()
+    return [whole[start:stop] for start, stop in pieces(len(whole), batch_cuts)]
+
+
+def labelled(lines: pa.Table, batch_cuts: set[int], all_lines: bool = True) -> list[dict]:
+    return pa.Table.from_batches(spans.label(in_batches(lines, batch_cuts), all_lines)).to_pylist()
 
 
 def spans_of(lines: list[dict]) -> list[tuple[int, int, int]]:
@@ -65,18 +68,14 @@ def test_logs_in_one_partition_are_labelled_independently(several, batch_cuts, a
 @given(logs, cuts, cuts, st.integers(0, 3))
 def test_a_split_log_gives_the_spans_of_the_whole(marks, block_cuts, batch_cuts, depth):
     blocks = [marks[start:stop] for start, stop in pieces(len(marks), block_cuts)]
-    entries = [None]
+    unentered = [as_block(block, FROM_START, number) for number, block in enumerate(blocks)]
+    batches, entries = in_batches(pa.concat_tables(unentered[::-1]), batch_cuts), [None]
     while None in entries:
-        summaries = [
-            spans.summarize_block(as_block(block, FROM_START, number), depth)
-            for number, block in enumerate(blocks)
-        ]
-        entries = spans.chain_blocks(pa.concat_tables(summaries[::-1]))["entry"].to_pylist()
+        summaries = pa.Table.from_batches(spans.summarize(batches, depth))
+        entries = spans.chain_blocks(summaries)["entry"].to_pylist()
         depth += 1
 
-    entered = [
-        as_block(block, list(map(int, entry.values()))) for block, entry in zip(blocks, entries)
-    ]
+    entered = [as_block(block, entry) for block, entry in zip(blocks, entries)]
     lines = labelled(pa.concat_tables(entered), batch_cuts)
     assert [line["line_no"] for line in lines] == list(range(1, len(marks) + 1))
     assert spans_of(lines) == list(message_spans(marks))
@@ -84,5 +83,5 @@ def test_a_split_log_gives_the_spans_of_the_whole(marks, block_cuts, batch_cuts,
 
 def test_the_summary_of_a_storm_does_not_grow_with_it():
     storm = as_block([Mark(1, False, False, False)] * 20_000, FROM_START)
-    (summary,) = spans.summarize_block(storm, depth=16).to_pylist()
-    assert len(summary["exits"]) < 50
+    (summary,) = spans.summarize(storm.to_batches(), depth=16)
+    assert len(summary["exits"][0]) < 50
