@@ -9,6 +9,10 @@ the one part of the scan that window functions cannot express. It needs no text,
 - `restart`: no earlier message may continue into this line.
 - `carried_line_no` and so on: on the first line of a block, the `STANDING` of its log just before
   that line; null on other lines. They are flat because Spark writes nested Arrow columns slowly.
+
+`label` does the work for a block whose standing is known. The later blocks of a split log get
+theirs from `summarize`, which tabulates for each block how it would end for every debt carried
+into it, and `chain_blocks`, which walks through those small tables in order.
 """
 
 import sys
@@ -37,7 +41,8 @@ CARRIED = {name: f"carried_{name}" for name in STANDING.names}
 CONTROL_COLUMNS = [*_MARKS, *CARRIED.values()]
 
 # How a block ends if it is entered with at least `debt` lines owed. `head` is the position of the
-# hit whose message is then open, with `owed` lines to go, or one of the three values below.
+# hit whose message is then open, with `owed` lines to go, or one of the three values below. If
+# the carried message is still open, `owed` is the change in its debt.
 _EXIT = pa.struct(
     [
         ("entered_in_traceback", pa.bool_()),
@@ -57,7 +62,12 @@ BLOCK_ENTRY = pa.schema([*_BLOCK_KEY, ("entry", STANDING)])
 
 
 class _Debts:
-    """Works out, for many messages at once, where in a run of lines each one ends."""
+    """Works out, for many messages at once, where in a run of lines each one ends.
+
+    `balance[i]` is what the first i lines pay off of a traceback's debt. It moves in steps of one,
+    so a traceback ends where the balance first equals its starting value plus the debt. That is a
+    binary search in the (balance, position) pairs, each packed into one integer and sorted.
+    """
 
     def __init__(self, frame: np.ndarray, barrier: np.ndarray):
         self.width = len(frame) + 1
@@ -70,6 +80,7 @@ class _Debts:
         return np.where(traceback, self.balance[stop] - self.balance[start], stop - start)
 
     def barrier_after(self, position):
+        """The first later position that no message may continue into."""
         return self.barriers[np.searchsorted(self.barriers, position, side="right")]
 
     def stop(self, start, debt, traceback, limit):
@@ -120,6 +131,7 @@ def _label_batch(batch: pa.RecordBatch, opens: np.ndarray, carried: dict) -> dic
     traceback = np.where(continues, carried["in_traceback"] > 0, traceback)
     start = index + ~continues
 
+    # Find where each message would end, and then accept those that begin on a free line.
     firsts = np.flatnonzero(debt >= 0)
     stops = debts.stop(start[firsts], debt[firsts], traceback[firsts], debts.barrier_after(firsts))
     accepted_stop, free = np.zeros(len(batch), np.int64), 0
@@ -138,6 +150,52 @@ def _label_batch(batch: pa.RecordBatch, opens: np.ndarray, carried: dict) -> dic
     }
 
 
+class _BlockEndings:
+    """Which message is open at a block's end, depending on where its own hits begin to count."""
+
+    def __init__(self, owes, traceback, frame, restart):
+        self.debts, self.size = _Debts(frame, restart), len(frame)
+        self.hits = np.flatnonzero(owes > 0)
+        self.traceback = traceback[self.hits]
+        starts, debt, limits = self.hits + 1, owes[self.hits], self.debts.barrier_after(self.hits)
+        stops = self.debts.stop(starts, debt, self.traceback, limits)
+        self.owed = debt - self.debts.paid(starts, stops, self.traceback)
+
+        # Each hit points to the next one that its message leaves free, or to itself if it stays
+        # open. Following the pointers by doubling leads to the open hit, or one past the last.
+        count, stays_open = len(self.hits), (stops == self.size) & (self.owed > 0)
+        successors = np.where(stays_open, np.arange(count), self.hits.searchsorted(stops))
+        self.final_hit = np.append(successors, count)
+        for _ in range(count.bit_length()):
+            self.final_hit = self.final_hit[self.final_hit]
+
+    def by_debt(self, in_traceback: bool, depth: int) -> Iterator[tuple]:
+        """The carried debts at which the ending changes, in ascending order, with that ending."""
+        reach = self.debts.barriers[0]
+        payable = self.debts.paid(0, np.arange(reach + 1), in_traceback).max()
+        tabulated = np.arange(min(depth, payable) + 1)
+        outcomes = self._open_hit(self.debts.stop(0, tabulated, in_traceback, reach))
+        for debt in np.flatnonzero(np.diff(outcomes, prepend=-1)):
+            yield debt, *self._ending(outcomes[debt])
+        if payable > depth:
+            yield depth + 1, _NOT_TABULATED, 0, False
+
+        # A debt that cannot be paid is cut off by a restart, or else outlasts the block.
+        if reach < self.size:
+            yield payable + 1, *self._ending(self._open_hit(reach))
+        else:
+            change = -int(self.debts.paid(0, self.size, in_traceback))
+            yield payable + 1, _STILL_OPEN, change, in_traceback
+
+    def _open_hit(self, first_free_line):
+        return self.final_hit[self.hits.searchsorted(first_free_line)]
+
+    def _ending(self, hit: int) -> tuple:
+        if hit == len(self.hits):
+            return _NOTHING_OPEN, 0, False
+        return self.hits[hit], self.owed[hit], self.traceback[hit]
+
+
 def summarize(batches: Iterable[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
     """One `BLOCK_SUMMARY` for each block of a sorted partition."""
     parts = []
@@ -154,43 +212,11 @@ def summarize(batches: Iterable[pa.RecordBatch], depth: int) -> Iterator[pa.Reco
 
 def _summarize_block(lines: pa.Table, depth: int) -> pa.RecordBatch:
     """Tabulates how one block of a split log ends for each debt up to `depth` carried into it."""
-    owes, traceback, frame, restart = (_values(lines[name]) for name in _MARKS)
-    debts, size = _Debts(frame, restart), len(lines)
-
-    # Follow each hit to the next one that its message leaves free, and so on to the block's end.
-    hits = np.flatnonzero(owes > 0)
-    owes, traceback = owes[hits], traceback[hits]
-    stops = debts.stop(hits + 1, owes, traceback, debts.barrier_after(hits))
-    owed = owes - debts.paid(hits + 1, stops, traceback)
-    last = np.where((stops == size) & (owed > 0), np.arange(len(hits)), hits.searchsorted(stops))
-    last = np.append(last, len(hits))
-    for _ in range(len(hits).bit_length()):
-        last = last[last]
-
-    def ending(hit: int) -> tuple:
-        if hit == len(hits):
-            return _NOTHING_OPEN, 0, False
-        return hits[hit], owed[hit], traceback[hit]
-
-    exits, reach = [], debts.barriers[0]
-    for entered_in_traceback in (False, True):
-        payable = debts.paid(0, np.arange(reach + 1), entered_in_traceback).max()
-        freed = debts.stop(0, np.arange(min(depth, payable) + 1), entered_in_traceback, reach)
-        outcomes = last[hits.searchsorted(freed)]
-        changes = np.flatnonzero(np.diff(outcomes, prepend=-1))
-        steps = [(debt, *ending(outcomes[debt])) for debt in changes]
-        if payable > depth:
-            steps.append((depth + 1, _NOT_TABULATED, 0, False))
-        if reach < size:
-            steps.append((payable + 1, *ending(last[hits.searchsorted(reach)])))
-        else:
-            change = -int(debts.paid(0, size, entered_in_traceback))
-            steps.append((payable + 1, _STILL_OPEN, change, entered_in_traceback))
-        exits += [(entered_in_traceback, *step) for step in steps]
-
+    block = _BlockEndings(*(_values(lines[name]) for name in _MARKS))
+    exits = [(kind, *step) for kind in (False, True) for step in block.by_debt(kind, depth)]
     (first,) = lines.slice(0, 1).to_pylist()
     carried = {name: first[column] for name, column in CARRIED.items()}
-    summary = {**first, "lines": size, "carried": carried, "exits": exits}
+    summary = {**first, "lines": len(lines), "carried": carried, "exits": exits}
     return pa.RecordBatch.from_pylist([summary], BLOCK_SUMMARY)
 
 
