@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logsieve.plans.settings import min_block_rows, shuffle_partitions
+from logsieve.plans.settings import broadcast_bytes, min_block_rows, shuffle_partitions
 
-_MAX_SALTED_KEYS = 64
+_HOT_KEYS_PER_PARTITION = 4
 _SAMPLES_OF_A_HOT_KEY = 32
+_BYTES_PER_FIELD = 16
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -18,6 +19,17 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Measures a table and marks it for broadcast if it is within `spark.logsieve.broadcastBytes`.
+
+    A larger table is returned as it is, and is joined by a shuffle. The table is read once more.
+    """
+    text = F.concat_ws("", *(F.col(name).cast("string") for name in lookup.columns))
+    row_bytes = F.octet_length(text) + _BYTES_PER_FIELD * (len(lookup.columns) + 1)
+    total = lookup.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(lookup) if total <= broadcast_bytes(lookup.sparkSession) else lookup
+
+
 def splittable(lookup: DataFrame) -> DataFrame:
     """Prepares an aggregate for being joined, on its own grouping keys, to rows with hot keys.
 
@@ -28,25 +40,53 @@ def splittable(lookup: DataFrame) -> DataFrame:
 
 
 def join_salted(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    null_safe: bool = False,
 ) -> DataFrame:
-    """An inner, left, semi or anti join in which the commonest keys of `rows` use all partitions.
+    """An inner, left, semi or anti join in which the hot keys of `rows` use many partitions.
 
     Their rows are scattered, and their rows of `lookup` are copied to wherever those land. Unlike
     adaptive execution this goes by rows rather than compressed bytes, at the price of reading a
     sample of `rows` first. The keys must have the same types on both sides.
     """
-    spark, key = rows.sparkSession, F.xxhash64(*keys)
-    hot_rows = min_block_rows(spark)
-    rate = min(1.0, _SAMPLES_OF_A_HOT_KEY / hot_rows)
-    counts = rows.select(key.alias("key")).sample(rate, seed=1).groupBy("key").count()
-    commonest = counts.where(F.col("count") > hot_rows * rate).orderBy(F.desc("count"))
-    hot_keys = [row.key for row in commonest.take(_MAX_SALTED_KEYS)]
-    if not hot_keys:
-        return rows.join(splittable(lookup), list(keys), how)
-
-    salts = F.when(key.isin(hot_keys), shuffle_partitions(spark)).otherwise(1)
+    join = join_null_safe if null_safe else DataFrame.join
+    hot_keys = _hot_keys(rows, keys)
+    if hot_keys is None:
+        return join(rows, splittable(lookup), list(keys), how)
+
+    def with_salts(table: DataFrame) -> DataFrame:
+        tagged = table.join(F.broadcast(hot_keys), F.xxhash64(*keys) == F.col("hot_key"), "left")
+        return tagged.withColumn("salts", F.coalesce("salts", F.lit(1))).drop("hot_key")
+
     # The partition tells exact copies apart, and a retried task scatters its rows as before.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)
-    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return rows.withColumn("salt", salt).join(copies, [*keys, "salt"], how).drop("salt")
+    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), "salts")
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
+    scattered = with_salts(rows).withColumn("salt", salt).drop("salts")
+    copies = with_salts(lookup).withColumn("salt", every_salt).drop("salts")
+    return join(scattered, copies, [*keys, "salt"], how).drop("salt")
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The hashes of the keys with more rows than a block, each with its number of `salts`.
+
+    Four keys for each partition are enough: any rarer one fills under a quarter of a partition.
+    """
+    spark = rows.sparkSession
+    partitions, block_rows = shuffle_partitions(spark), min_block_rows(spark)
+    samples_per_block = min(_SAMPLES_OF_A_HOT_KEY, block_rows)
+    hashes = rows.select(F.xxhash64(*keys).alias("hot_key"))
+    salts = F.least(F.ceil(F.col("count") / samples_per_block), F.lit(partitions))
+    hottest = (
+        hashes.sample(samples_per_block / block_rows, seed=1)
+        .groupBy("hot_key")
+        .count()
+        .where(F.col("count") > samples_per_block)
+        .orderBy(F.desc("count"))
+        .limit(_HOT_KEYS_PER_PARTITION * partitions)
+        .select("hot_key", salts.cast("int").alias("salts"))
+        .toArrow()
+    )
+    return spark.createDataFrame(hottest) if hottest.num_rows else None

@@ -23,6 +23,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like `materialize`, but as Parquet: compressed, and readers pay only for their columns."""
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark, purpose)}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def _checkpoint_folder(spark: SparkSession) -> str:
     """This application's folder under the configured one. Only a local run may go without."""
     context = spark.sparkContext

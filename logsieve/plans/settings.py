@@ -5,10 +5,16 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+BROADCAST_BYTES = "spark.logsieve.broadcastBytes"
 MIN_BLOCK_ROWS = "spark.logsieve.minBlockRows"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The measured size up to which a table that grows with the data may be broadcast."""
+    return int(spark.conf.get(BROADCAST_BYTES, str(32 * 2**20)))
+
+
 def min_block_rows(spark: SparkSession) -> int:
     """The number of rows up to which a group is never worth spreading over several tasks."""
     return int(spark.conf.get(MIN_BLOCK_ROWS, "32768"))
