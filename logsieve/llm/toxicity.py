@@ -35,17 +35,23 @@ _WORD_END = " "
 _MAX_CUE_BYTES = 64
 _MIN_EXAMPLES_PER_CUE = 2
 _CANDIDATES_PER_CUE = 100
+# A word brings several cues, so each starts with only a part of the weight it would have alone.
+_FIRST_WEIGHT_SHARE = 0.5
+_MAX_PURITY = 0.95
 
 
 @dataclass(frozen=True)
 class Training:
-    """`max_examples` bounds the confirmed and the unlabelled sample, and `max_cues` the model."""
+    """`max_examples` bounds the confirmed and the unlabelled sample, and `max_cues` the model.
+
+    `ridge` holds each weight near what its cue suggests on its own.
+    """
 
     max_examples: int = 100_000
     max_cues: int = 2048
     steps: int = 400
     learning_rate: float = 0.1
-    sparsity: float = 0.5
+    ridge: float = 0.02
 
 
 @dataclass(frozen=True)
@@ -114,27 +120,33 @@ def train_toxicity_model(
     ids = bounded_sample(confirmed.select("doc_id").distinct(), ["doc_id"], training.max_examples)
     toxic = stored(texts.join(F.broadcast(ids), "doc_id", "left_semi").distinct(), "confirmed")
 
-    cues = _telling_cues(toxic, texts, training.max_cues)
-    weights = np.append(np.zeros(len(cues)), np.log(prior / (1 - prior)))
+    cues, lifts = _telling_cues(toxic, texts, training.max_cues)
+    alone = _logit(np.minimum(prior * lifts, _MAX_PURITY)) - _logit(prior)
+    weights = np.append(_FIRST_WEIGHT_SHARE * np.maximum(alone, 0), _logit(prior))
     if len(cues):
-        positive, unlabelled = (_sample(part, cues, training.max_examples) for part in (toxic, texts))
+        positive = _sample(toxic, cues, training.max_examples)
+        unlabelled = _sample(texts, cues, training.max_examples)
         weights = _minimize_risk(positive, unlabelled, prior, weights, training)
     return ToxicityModel(cues, weights)
 
 
+def _logit(probability: np.ndarray | float) -> np.ndarray:
+    return np.log(probability / (1 - probability))
+
+
 def _cues_of(vocabulary: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The cues of the words, and the word of each."""
     lengths = pc.utf8_length(vocabulary).to_numpy()
     strings = [pc.binary_join_element_wise(vocabulary, _WORD_END, "")]
     owners = [np.arange(len(vocabulary))]
     for length in _STEM_LENGTHS:
-        owners.append(np.flatnonzero(lengths >= length))
+        owners.append(np.flatnonzero(lengths > length))
         strings.append(pc.utf8_slice_codeunits(vocabulary.take(owners[-1]), 0, length))
     return pa.concat_arrays(strings), np.concatenate(owners)
 
 
-def _telling_cues(toxic: DataFrame, texts: DataFrame, limit: int) -> pa.Array:
-    """The cues of the confirmed texts whose excess there is beyond chance, strongest first."""
+def _telling_cues(toxic: DataFrame, texts: DataFrame, limit: int) -> tuple[pa.Array, np.ndarray]:
+    """The cues that are commoner in the confirmed texts than chance allows, and by what factor."""
 
     def count_all(batch: pa.RecordBatch) -> dict:
         words = Words.of_letters(batch["text"])
@@ -154,17 +166,19 @@ def _telling_cues(toxic: DataFrame, texts: DataFrame, limit: int) -> pa.Array:
     table = frequent.toArrow().sort_by("cue")
     candidates = table["cue"].combine_chunks()
     if not len(candidates):
-        return candidates
+        return candidates, np.empty(0)
 
     def count_candidates(batch: pa.RecordBatch) -> np.ndarray:
         found = _Presence.of_known(batch["text"], candidates).cues
         return np.append(np.bincount(found, minlength=len(candidates)), batch.num_rows)
 
-    *in_corpus, total = sum_batches(texts.select("text"), count_candidates, len(candidates) + 1)
-    evidence = _evidence(table["count"].to_numpy(), toxic.count(), np.array(in_corpus), total)
+    sums = sum_batches(texts.select("text"), count_candidates, len(candidates) + 1)
+    in_toxic, n_toxic, in_all, total = table["count"].to_numpy(), toxic.count(), sums[:-1], sums[-1]
+    evidence = _evidence(in_toxic, n_toxic, in_all, total)
     strongest = np.argsort(-evidence, kind="stable")[:limit]
     # Among so many candidates, chance alone reaches about this much evidence.
-    return candidates.take(strongest[evidence[strongest] > np.log(len(candidates))])
+    chosen = strongest[evidence[strongest] > np.log(len(candidates))]
+    return candidates.take(chosen), in_toxic[chosen] / n_toxic / (in_all[chosen] / total)
 
 
 def _evidence(in_toxic: np.ndarray, toxic: int, in_all: np.ndarray, total: float) -> np.ndarray:
@@ -192,29 +206,22 @@ def _sample(texts: DataFrame, cues: pa.Array, limit: int) -> _Presence:
 
 
 def _minimize_risk(
-    positive: _Presence,
-    unlabelled: _Presence,
-    prior: float,
-    weights: np.ndarray,
-    training: Training,
+    positive: _Presence, unlabelled: _Presence, prior: float, first: np.ndarray, training: Training
 ) -> np.ndarray:
-    """Adam on the non-negative risk under logistic loss, with an L1 penalty.
+    """Adam on the non-negative risk under the sigmoid loss, from the `first` weights.
 
     Cues only ever raise a score, so padding a toxic text with other words cannot hide it.
     """
-    size = len(weights)
+    weights, size = first, len(first)
     momentum, energy = np.zeros((2, size))
     for step in range(1, training.steps + 1):
-        toxic, mixed = positive.logits(weights), unlabelled.logits(weights)
-        harmless_risk = np.logaddexp(0, mixed).mean() - prior * np.logaddexp(0, toxic).mean()
-        gradient = unlabelled.mean_gradient(sigmoid(mixed), size)
-        gradient -= prior * positive.mean_gradient(sigmoid(toxic), size)
-        if harmless_risk >= 0:
-            gradient -= prior * positive.mean_gradient(sigmoid(-toxic), size)
-        else:
-            # An estimate below zero is overfitting, so this step climbs back.
-            gradient = -gradient
-        gradient[:-1] += training.sparsity * prior / positive.count
+        toxic, mixed = sigmoid(positive.logits(weights)), sigmoid(unlabelled.logits(weights))
+        toxic_part = prior * positive.mean_gradient(toxic * (1 - toxic), size)
+        harmless_part = unlabelled.mean_gradient(mixed * (1 - mixed), size) - toxic_part
+        harmless_risk = mixed.mean() - prior * toxic.mean()
+        # An estimate below zero is overfitting, so such a step only climbs back.
+        gradient = harmless_part - toxic_part if harmless_risk >= 0 else -harmless_part
+        gradient[:-1] += training.ridge * prior / positive.count * (weights - first)[:-1]
         momentum += 0.1 * (gradient - momentum)
         energy += 0.01 * (gradient**2 - energy)
         direction = momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.99**step)) + 1e-12)
