@@ -1,11 +1,12 @@
 """Applies a rule set to text.
 
-The rules enter the plan as constant arrays and maps, so its size does not depend on their number.
+The rules enter the plan as constant arrays and maps, so its size hardly depends on their number.
 Every expression here reads the row's `execname`, and its `config_id` and `usedb` if the rules are
 chosen per log.
 
 Most lines match nothing. One pass over a line therefore looks for all the rules' keywords at once,
-and only the rules whose keyword occurs are tried.
+and only the rules whose keyword occurs are tried. A rule without a keyword has to be tried on every
+line, so it alone gets an expression of its own, in which its pattern is compiled once.
 """
 
 import json
@@ -82,17 +83,7 @@ def rule_matches(line: Column | str, rules: RuleSet) -> Column:
 
     `start` is the position of its first match and `rule` holds its settings.
     """
-    has_keyword, candidates = _candidates(line, rules.matches, _MATCH_RULE, rules)
-    located = F.transform(
-        candidates,
-        lambda rule: F.struct(
-            F.regexp_instr(line, rule.regex).alias("start"),
-            (-rule.ordinal).alias("tie_break"),
-            rule.alias("rule"),
-        ),
-    )
-    matches = F.filter(located, lambda match: match.start > 0)
-    return F.when(has_keyword, matches).otherwise(F.array())
+    return _matches(line, rules.matches, _MATCH_RULE, rules)
 
 
 def leftmost_rule(matches: Column) -> Column:
@@ -107,9 +98,7 @@ def first_listed_rule(matches: Column) -> Column:
 
 def ignoring_rules(line: Column | str, rules: RuleSet) -> Column:
     """The applying ignore rules that match the line, as structs with `pattern` and `scope`."""
-    has_keyword, candidates = _candidates(line, rules.ignores, _PATTERN_RULE, rules)
-    matches = F.filter(candidates, lambda rule: F.rlike(line, rule.regex))
-    return F.when(has_keyword, matches).otherwise(F.array())
+    return _matches(line, rules.ignores, _PATTERN_RULE, rules).rule
 
 
 def is_ignored(line: Column | str, rules: RuleSet) -> Column:
@@ -149,19 +138,32 @@ def _pattern_applies(rule: Column, rules: RuleSet) -> Column:
     return F.col("usedb") & _applies(rule, rules, ~overridden.eqNullSafe(True))
 
 
-def _candidates(
+def _matches(
     line: Column | str, listed: Iterable[MatchRule | IgnoreRule], schema: str, rules: RuleSet
-) -> tuple[Column, Column]:
-    """A quick test of whether any rule could match the line, and the applying rules that could."""
+) -> Column:
+    """The applying ones of the listed rules that match the line, as `rule_matches` describes."""
+
+    def located(start: Column, rule: Column) -> Column:
+        return F.struct(start.alias("start"), (-rule.ordinal).alias("tie_break"), rule.alias("rule"))
+
     by_keyword = _index_by_keyword(_entries(listed))
-    finder = F.lit(_keyword_finder(by_keyword.keys() - {_ANY_LINE}))
+    everywhere = list({entry["ordinal"]: entry for entry in by_keyword.pop(_ANY_LINE, [])}.values())
+
+    finder = F.lit(_keyword_finder(by_keyword))
     folded = F.upper(F.replace(F.lower(line), F.lit(_DOT_ABOVE)))
-    has_keyword, found = F.rlike(folded, finder), F.regexp_extract_all(folded, finder, 1)
-    if _ANY_LINE in by_keyword:
-        has_keyword, found = F.lit(True), F.array_append(found, _ANY_LINE)
     index = _constant(by_keyword, f"MAP<STRING, ARRAY<{schema}>>")
-    named = F.array_distinct(F.flatten(F.transform(found, lambda word: index[word])))
-    return has_keyword, F.filter(named, lambda rule: _pattern_applies(rule, rules))
+    named = F.flatten(F.transform(F.regexp_extract_all(folded, finder, 1), lambda word: index[word]))
+    candidates = F.filter(F.array_distinct(named), lambda rule: _pattern_applies(rule, rules))
+    tried = F.transform(candidates, lambda rule: located(F.regexp_instr(line, rule.regex), rule))
+    found = F.filter(tried, lambda match: match.start > 0)
+    found = F.when(F.rlike(folded, finder), found).otherwise(F.array())
+    if not everywhere:
+        return found
+
+    starts = F.array(*(F.regexp_instr(line, F.lit(entry["regex"])) for entry in everywhere))
+    tried = F.zip_with(starts, _constant(everywhere, f"ARRAY<{schema}>"), located)
+    more = F.filter(tried, lambda match: (match.start > 0) & _pattern_applies(match.rule, rules))
+    return F.array_union(found, more)
 
 
 def _index_by_keyword(entries: list[dict]) -> dict[str, list[dict]]:

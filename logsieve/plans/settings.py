@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.logsieve.broadcastBytes"
+MAX_RULE_ROWS = "spark.logsieve.maxRuleRows"
 MIN_BLOCK_ROWS = "spark.logsieve.minBlockRows"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -15,6 +16,11 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(32 * 2**20)))
 
 
+def max_rule_rows(spark: SparkSession) -> int:
+    """The number of rules beyond which a job fails rather than put them all into its plan."""
+    return int(spark.conf.get(MAX_RULE_ROWS, "100000"))
+
+
 def min_block_rows(spark: SparkSession) -> int:
     """The number of rows up to which a group is never worth spreading over several tasks."""
     return int(spark.conf.get(MIN_BLOCK_ROWS, "32768"))

@@ -1,7 +1,6 @@
 """Builds rule sets from the catalog's tables and from callers' inline configurations."""
 
 import logging
-import math
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -9,17 +8,23 @@ from functools import reduce
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from logsieve.plans.settings import MAX_RULE_ROWS, max_rule_rows
 from logsieve.rules import patterns
 from logsieve.rules.model import GLOBAL_SCOPE, FilterRule, IgnoreRule, MatchRule, RuleSet
 from logsieve.schemas import ERROR
 
 log = logging.getLogger(__name__)
 
-# Rules travel inside the query plan. More than this is a data table passed by mistake.
-MAX_RULE_ROWS = 100_000
+# No log has this many lines, so any larger count means the same.
+_ENDLESS = 2**62
 
 ENABLED = "y"
 
+_STACK_WARNING = (
+    "%s %s repeats a group without bound, which can overflow the stack on very long lines."
+    " Bound the repeat, make it possessive, or give the JVMs a larger -Xss: %s"
+)
+
 
 @dataclass(frozen=True)
 class Catalog:
@@ -29,7 +34,7 @@ class Catalog:
     ignores: DataFrame
     filters: DataFrame
 
-    def load(self) -> RuleSet:
+    def load(self, name: str = "catalog") -> RuleSet:
         """A snapshot of the enabled rules. Malformed ones are named in the log and left out."""
         tables = {"match": self.matches, "ignore": self.ignores, "filter": self.filters}
         rows = _enabled_rows(tables)
@@ -40,7 +45,7 @@ class Catalog:
             ignores=tuple(IgnoreRule(pattern, scope=scope) for pattern, scope in ignored),
             filters=_catalog_filters(rows["filter"]),
         )
-        return _checked(self.matches.sparkSession, {"catalog": rules})["catalog"]
+        return _checked(self.matches.sparkSession, {name: rules})[name]
 
 
 def load_filters(filters: DataFrame) -> RuleSet:
@@ -68,9 +73,10 @@ def inline_rules(spark: SparkSession, config: Mapping) -> RuleSet:
 
 def collect_rules(rules: DataFrame) -> list[Row]:
     """The rows of a rule table, provided that it is as small as a rule table should be."""
-    rows = rules.coalesce(1).take(MAX_RULE_ROWS + 1)
-    if len(rows) > MAX_RULE_ROWS:
-        raise ValueError(f"The rule tables hold more than {MAX_RULE_ROWS} rows")
+    limit = max_rule_rows(rules.sparkSession)
+    rows = rules.coalesce(1).take(limit + 1)
+    if len(rows) > limit:
+        raise ValueError(f"The rule tables hold more than {limit} rows; see {MAX_RULE_ROWS}")
     return rows
 
 
@@ -95,9 +101,13 @@ def _catalog_filters(rows: Iterable[Row]) -> tuple[FilterRule, ...]:
 
 
 def _match_settings(entry: Mapping) -> dict:
+    level, lines = _integer(entry.get("lvl"), ERROR), _integer(entry.get("number_of_lines"), 1)
+    if level not in range(-(2**31), 2**31):
+        log.warning("Level %d does not fit the message table, and counts as an error", level)
+        level = ERROR
     return {
-        "lvl": _integer(entry.get("lvl"), ERROR),
-        "number_of_lines": _integer(entry.get("number_of_lines"), 1),
+        "lvl": level,
+        "number_of_lines": max(-_ENDLESS, min(lines, _ENDLESS)),
         "only_matched": entry.get("only_matched") not in (None, False, "N", "n"),
     }
 
@@ -105,7 +115,7 @@ def _match_settings(entry: Mapping) -> dict:
 def _parse_inline(config: Mapping) -> RuleSet:
     # Priority defaults to the entry's position, and a later entry displaces one of equal priority.
     by_priority = {
-        _integer(entry.get("priority"), position, limit=math.inf): entry
+        _integer(entry.get("priority"), position): entry
         for position, entry in enumerate(_entries(config.get("patterns")), start=1)
         if entry.get("pattern") is not None
     }
@@ -139,13 +149,12 @@ def _scope(entry: Mapping) -> str:
     return GLOBAL_SCOPE if given is None else given
 
 
-def _integer(value: object, default: int, limit: float = 2**31) -> int:
-    """The value as an integer within the limit, or the default if it is not one."""
+def _integer(value: object, default: int) -> int:
+    """The value as an integer, or the default if it is not one."""
     try:
-        number = int(str(value))
+        return int(str(value))
     except ValueError:
         return default
-    return number if -limit <= number < limit else default
 
 
 def _checked(spark: SparkSession, rule_sets: Mapping[str, RuleSet]) -> dict[str, RuleSet]:
@@ -165,4 +174,7 @@ def _checked(spark: SparkSession, rule_sets: Mapping[str, RuleSet]) -> dict[str,
         )
         for name in checked[source].malformed:
             log.warning("Skipping malformed %s", name)
+        for name, text in names:
+            if text not in broken and patterns.recurses(text):
+                log.warning(_STACK_WARNING, source, name, text)
     return checked

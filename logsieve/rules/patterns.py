@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import SparkSession
@@ -16,13 +17,14 @@ MAX_KEYWORD_LENGTH = 16
 _TOKEN = re.compile(
     r"""
       (?P<escape>  \\(?:Q.*?(?:\\E|\Z) | [pPNxb]\{[^}]*\} | [pPc]. | x\w\w | u\w{4} | U\w{8}
-                        | k<\w+> | \d+ | .))
+                        | k<\w+> | 0[0-7]{0,2} | [0-3][0-7]{2} | \d\d? | .))
     | (?P<set>     \[(?:\^\]|\]|\^?(?!\]))(?:\\.|[^\]\\])*\])
     | (?P<comment> \(\?\#[^)]*\))
     | (?P<recall>  \(\?P=\w+\))
     | (?P<named>   \(\?P<\w+>)
     | (?P<group>   \((?:\?:|(?!\?)))
-    | (?P<special> \()
+    | (?P<flags>   \(\?[a-zA-Z-]+\))
+    | (?P<special> \((?:\?(?:\(\w+\) | [a-zA-Z-]+: | <?[=!] | <\w+> | >))?)
     | (?P<close>   \))
     | (?P<repeat>  [*+?] | \{(?:\d+|\d*,\d*)\})
     | (?P<bar>     \|)
@@ -32,39 +34,139 @@ _TOKEN = re.compile(
     re.VERBOSE | re.DOTALL,
 )
 
-_JAVA_SPELLING = {r"\Z": r"\z", r"\v": r"\x0B", r"\0": r"\x00", "{": r"\{"}
+_JAVA_SPELLING = {r"\Z": r"\z", r"\v": r"\x0B", "{": r"\{"}
 _JAVA_SPELLING_IN_SET = {**_JAVA_SPELLING, "{": "{", "[": r"\[", "&": r"\&", r"\b": r"\x08"}
+# Java's word boundary knows all letters, even where its \w does not.
+_ASCII_BOUNDARY = r"(?:(?<=\w)(?!\w)|(?<!\w)(?=\w))"
+_ASCII_SPELLING = {**_JAVA_SPELLING, r"\b": _ASCII_BOUNDARY, r"\B": f"(?!{_ASCII_BOUNDARY})"}
+
+_SET_MEMBER = re.compile(r"\\U\w{8}|\\[0-7]{1,3}|\\.|.", re.DOTALL)
+_BACK_REFERENCE = re.compile(r"\\[1-9]\d?")
+_ONE_CHARACTER = re.compile(r"\\(?:[dDsSwWafnrtvxuUNpP0]|[0-3][0-7]{2}|\W)")
+
+
+class _Item(NamedTuple):
+    """A part of a pattern in Java's spelling.
+
+    `members` is its spelling inside a set, if it matches exactly one character. It `varies` if it
+    can match in several ways.
+    """
+
+    text: str
+    members: str | None = None
+    varies: bool = False
+
+
+class _Translation:
+    """Rewrites one pattern. Whatever is malformed stays so."""
+
+    def __init__(self, pattern: str):
+        tokens = [token for token in _TOKEN.finditer(pattern) if token.lastgroup != "comment"]
+        self._tokens = iter(tokens)
+        # These flags change what a space or a dot means.
+        self._plain = not re.search(r"\(\?[a-zA-Z]*(?:x|-[a-zA-Z]*s)", pattern)
+        self._spellings = _ASCII_SPELLING if re.match(r"\(\?\w*a\w*\)", pattern) else _JAVA_SPELLING
+        self._has_conditions = any(token[0].startswith("(?(") for token in tokens)
+        self._needs_captures = self._has_conditions or any(
+            token.lastgroup == "recall" or _BACK_REFERENCE.fullmatch(token[0]) for token in tokens
+        )
+        self._numbers: dict[str, int] = {}
+        self._groups = 0
+        self.recurses = False
+        self.text = _joined(self._branches(nested=False)[0])
+
+    def _branches(self, nested: bool) -> tuple[list[list[_Item]], str]:
+        """The alternatives up to the end of the enclosing group, and its bracket if it has one."""
+        branches: list[list[_Item]] = [[]]
+        for token in self._tokens:
+            kind, text, items = token.lastgroup, token[0], branches[-1]
+            if kind == "close" and nested:
+                return branches, text
+            if kind == "bar":
+                branches.append([])
+            elif kind in ("group", "named", "special"):
+                items.append(self._group(text))
+            elif kind == "repeat":
+                unbounded = text in "*+" or text.endswith(",}")
+                if unbounded and items and items[-1].varies and items[-1].text.endswith(")"):
+                    self.recurses |= not token.string.startswith("+", token.end())
+                items.append(_Item(text.replace("{,", "{0,"), varies=not text[1:-1].isdigit()))
+            else:
+                items.append(self._single(kind, text))
+        return branches, ""
+
+    def _single(self, kind: str, text: str) -> _Item:
+        if kind == "flags":
+            return _Item(_java_flags(text))
+        if kind == "recall" or _BACK_REFERENCE.fullmatch(text):
+            name = text[4:-1] if kind == "recall" else text[1:]
+            return _Item(rf"\k<g{self._numbers.get(name, name)}>")
+        if kind == "set":
+            members = (_spelling(one, _JAVA_SPELLING_IN_SET) for one in _SET_MEMBER.findall(text[1:]))
+            spelled = "[" + "".join(members)
+            return _Item(spelled, spelled)
+        spelled = _spelling(text, self._spellings)
+        if kind == "char":
+            return _Item(spelled, rf"\x{{{ord(text):x}}}")
+        if text == ".":
+            return _Item(text, r"\s\S")
+        return _Item(spelled, spelled if _ONE_CHARACTER.match(text) else None)
+
+    def _group(self, opening: str) -> _Item:
+        captures = opening == "(" or opening.startswith("(?P<")
+        number = self._groups = self._groups + captures
+        if opening.startswith("(?P<"):
+            self._numbers[opening[4:-1]] = number
+        branches, closing = self._branches(nested=True)
+        body = _joined(branches)
+        varies = len(branches) > 1 or any(item.varies for item in branches[0])
+
+        if opening.startswith("(?(") and len(branches) <= 2:
+            # Java has no conditions. An empty group at the end of each group tells if it matched.
+            marker = rf"\k<m{self._numbers.get(opening[3:-1], opening[3:-1])}>"
+            then, otherwise = _joined(branches[:1]), _joined(branches[1:])
+            return _Item(f"(?:{marker}{then}|(?!{marker}){otherwise}{closing}", varies=True)
+
+        # Java recurses for each repeat of alternatives, but loops over a set.
+        members = [items[0].members if len(items) == 1 else None for items in branches]
+        if all(members) and closing and self._plain and (captures or opening == "(?:"):
+            body, varies = f"[{''.join(members)}]", False
+            if not (captures and self._needs_captures):
+                return _Item(body, body)
+        if captures and self._has_conditions:
+            body = f"(?:{body})(?<m{number}>)"
+        opening = f"(?<g{number}>" if captures else _java_flags(opening)
+        return _Item(opening + body + closing, varies=varies)
 
 
 def to_java(pattern: str) -> str:
     """The pattern with the flags all rules share and Python's spellings turned into Java's."""
-    return _FLAGS + _TOKEN.sub(_respell, pattern)
-
-
-def _respell(token: re.Match) -> str:
-    text = token.group()
-    match token.lastgroup:
-        case "comment":
-            return ""
-        case "named":
-            return f"(?<{_group_name(text)}>"
-        case "recall":
-            return rf"\k<{_group_name(text)}>"
-        case "repeat":
-            return text.replace("{,", "{0,")
-        case "set":
-            members = re.findall(r"\\U\w{8}|\\.|.", text[1:], re.DOTALL)
-            return "[" + "".join(_spelling(member, _JAVA_SPELLING_IN_SET) for member in members)
-    return _spelling(text, _JAVA_SPELLING)
+    return _FLAGS + _Translation(pattern).text
+
+
+def recurses(pattern: str) -> bool:
+    """Whether matching needs stack for each repeat of a group, which very long lines can exhaust."""
+    return _Translation(pattern).recurses
+
+
+def _joined(branches: list[list[_Item]]) -> str:
+    return "|".join("".join(item.text for item in items) for items in branches)
 
 
 def _spelling(text: str, spellings: dict[str, str]) -> str:
+    if re.fullmatch(r"\\[0-7]+", text):
+        return rf"\x{{{int(text[1:], 8):x}}}"
     return rf"\x{{{text[2:]}}}" if text.startswith(r"\U") else spellings.get(text, text)
 
 
-def _group_name(token: str) -> str:
-    """Java allows only ASCII letters and digits in a group's name."""
-    return "g" + token[4:-1].encode().hex()
+def _java_flags(opening: str) -> str:
+    """Respells the flags `a` and `u` in the opening of a group, if it sets flags."""
+    flags = re.fullmatch(r"\(\?([a-zA-Z]*)(?:-([a-zA-Z]+))?([:)])", opening)
+    if not flags:
+        return opening
+    on, off, end = flags.groups("")
+    off += "U" * ("a" in on)
+    return f"(?{on.replace('a', '').replace('u', 'U')}{'-' * bool(off)}{off}{end}"
 
 
 def malformed(spark: SparkSession, patterns: Iterable[str]) -> set[str]:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from logsieve import Catalog, FilterRule, IgnoreRule, MatchRule, RuleSet, inline_rules, schemas
 from logsieve.functions.matching import rule_matches
-from logsieve.rules import loading, patterns
+from logsieve.plans.settings import MAX_RULE_ROWS, overridden
+from logsieve.rules import patterns
 from tests.builders import RULES, frame
 
 ENABLED = {"execname": "global", "used": "y"}
@@ -80,9 +81,8 @@ def test_catalog_rules_are_ranked_defaulted_and_checked(spark, caplog):
     assert "[unclosed" in caplog.text
 
 
-def test_a_table_too_large_for_rules_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(loading, "MAX_RULE_ROWS", 2)
-    with pytest.raises(ValueError, match="more than 2 rows"):
+def test_a_table_too_large_for_rules_is_refused(spark):
+    with overridden(spark, {MAX_RULE_ROWS: "2"}), pytest.raises(ValueError, match="more than 2 rows"):
         catalog(spark, ignores=[{"pattern": "x", **ENABLED}] * 3).load()
 
 
@@ -160,10 +160,20 @@ def test_patterns_mean_what_they_do_in_python(spark):
         "kiss",
         "straße",
         "(?x) spaced \\  out",
+        r"\101BORT",
+        r"[\101-\103]\0401\0",
+        "(<)?err(?(1)>)$",
+        "(?P<open>a)?b(?(open)c|d)",
+        r"(?a)err\w",
+        r"(?a)\bnan\b",
+        r"(?a:\w)\w$",
+        r"(o|y)(x|.)?\1",
+        r"^(\s|[^a-y]|-|é)+$",
     ]
     lines = ["so so", "yy", "{brace} a{b", "end", "end\r", "[a]", "\b", "tab\x0b", "tab\r", "abd"]
     lines += ["NaN", "nanö", "code ٣", "\U0001f4a5", "ОШИБКА", "ΟΔΌΣΟ", "STRAẞE", "strasse"]
-    lines += ["\N{KELVIN SIGN}İſS", "kıss", "spaced out"]
+    lines += ["\N{KELVIN SIGN}İſS", "kıss", "spaced out", "abort", "b 1\0", "<err>", "<err"]
+    lines += ["err>", "abc", "errö", "z -É"]
     assert patterns.malformed(spark, regexes) == set()
     assert match_starts(spark, regexes, lines) == python_starts(regexes, lines)
 
@@ -175,3 +185,22 @@ def test_the_keyword_shortcut_loses_no_match_of_hundreds_of_random_rules(spark):
     lines = list({"".join(chance.choices(parts, k=chance.randrange(7))) for _ in range(150)})
     assert sum(bool(patterns.keywords(regex)) for regex in regexes) > 100
     assert match_starts(spark, regexes, lines) == python_starts(regexes, lines)
+
+
+def test_repeated_alternatives_match_a_very_long_line(spark):
+    line = "error" + " abc\U00010400" * 21_000
+    regexes = [r"error(\s|\w)*$", r"(?:.|\n)+c"]
+    assert not any(map(patterns.recurses, regexes))
+    assert match_starts(spark, regexes, [line]) == {(regex, line): 0 for regex in regexes}
+
+
+def test_a_pattern_that_may_overflow_the_stack_is_named_but_used(spark, caplog):
+    safe = ["(ab|c){1,9}", "(ab|c)*+", "(abc)+", r"\w++"]
+    rules = inline_rules(spark, {"patterns": [{"pattern": text} for text in ["(ab|c)*d", *safe]]})
+    assert len(rules.matches) == 5
+    assert ["(ab|c)*d" in message for message in caplog.messages] == [True]
+
+
+def test_broken_patterns_stay_malformed(spark):
+    broken = {"(a|b", "a)", "[a", "*a", r"\2(a)", "(?(1)a|b|c)(x)", "(?P=unknown)"}
+    assert patterns.malformed(spark, broken) == broken
