@@ -1,9 +1,10 @@
 """Proposes catalog rules from how the wording of logs goes with the outcome of their tasks.
 
-A phrase is up to three consecutive words. A phrase of uncaught lines becomes a match rule if its
-logs fail clearly more often than logs in general. A phrase of error lines becomes an ignore rule if
-its logs clearly do not. Each kind of line nominates only its best phrase, so that the overlapping
-phrases of one line do not all become rules.
+A phrase is two or three consecutive words, and only those in the fixed wording of a line template
+are candidates. A phrase of uncaught lines becomes a match rule if its logs fail clearly more often
+than logs in general. A phrase of error lines becomes an ignore rule if its logs clearly do not.
+Either is judged on every line that it would catch or hide. Each kind of line nominates only its best
+phrase, and a phrase that a wider one covers is dropped.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,15 +12,20 @@ from pyspark.sql import functions as F
 
 from logsieve.functions.matching import is_ignored
 from logsieve.functions.text import signature
+from logsieve.learning.templates import learn_templates, line_shape
 from logsieve.operators.assembly import label_lines
 from logsieve.operators.lines import Chunks, arrange_chunks
+from logsieve.plans.joins import join_salted
+from logsieve.plans.running import min_after, sum_after, with_running
 from logsieve.plans.scratch import materialize
 from logsieve.rules.model import GLOBAL_SCOPE, RuleSet
 from logsieve.schemas import ERROR, WARNING
 
-# Three words, or two that stand alone. Matching ahead finds the overlapping phrases too.
 _WORD, _EDGE = r"\p{L}{2,}+", r"[\p{L}#_]"
-_PHRASE = rf"(?<!{_EDGE})(?=((?:{_WORD} |(?<!\p{{L}} )){_WORD} {_WORD})(?!{_EDGE}))"
+_PHRASE_KEY = ["kind", "phrase"]
+
+# Templates are learned more eagerly than for display, since a missed value could become a rule.
+_MIN_LITERAL_SHARE = 0.5
 
 # Standard errors of caution. Thousands of phrases are tried, so a usual 2 would let chance in.
 _CAUTION = 3.0
@@ -27,9 +33,6 @@ _CAUTION = 3.0
 # An error is harmless if it surely makes under this share of otherwise good tasks fail.
 _HARMLESS_EXCESS = 0.25
 
-# How many indented lines after a suggested rule's line can be told to belong to it.
-_LONGEST_BLOCK = 16
-
 
 def suggest_rules(
     chunks: DataFrame, rules: RuleSet, outcomes: DataFrame, min_logs: int = 5
@@ -47,22 +50,29 @@ def suggest_rules(
 
     # Phrases are taken once from each distinct wording, and reach the logs through its hash.
     shortest = F.min(F.struct(F.length("line"), "line")).alias("example")
-    masked = F.lower(signature("example.line"))
-    phrases = F.explode(F.array_distinct(F.regexp_extract_all(masked, F.lit(_PHRASE), 1)))
-    wordings = materialize(of_interest.groupBy("kind", "wording").agg(shortest))
-    phrased = materialize(wordings.select("wording", "kind", phrases.alias("phrase")))
-    sightings = of_interest.select("wording", "log_id", "failed", "execname").distinct()
-    seen = sightings.join(phrased, "wording").drop("wording").distinct()
+    wordings = of_interest.groupBy("kind", "wording").agg(
+        shortest, F.bool_or(F.col("lvl") != ERROR).alias("not_error")
+    )
+    wordings = materialize(wordings)
+    phrased = materialize(wordings.select("wording", "kind", _phrases(signature("example.line"))))
+    sightings = materialize(of_interest.select("wording", "log_id", "failed", "execname").distinct())
+
+    shapes = of_interest.select("kind", line_shape("line").alias("shape"))
+    templates = learn_templates(shapes, min_literal_share=_MIN_LITERAL_SHARE).by_shape
+    fixed = shapes.distinct().join(templates, "shape").select("kind", _phrases(F.col("template")))
+    must_show = _not_to_hide(wordings, sightings, usual_rate or 0.0)
+    vetoed = phrased.join(must_show, "wording", "semi").where(F.col("kind") == "ignore")
+    candidates = fixed.subtract(vetoed.select(_PHRASE_KEY))
+    phrased = materialize(join_salted(phrased, candidates, _PHRASE_KEY, "semi"))
+    seen = join_salted(sightings, phrased, ["wording"]).drop("wording").distinct()
     telling = _telling_phrases(materialize(seen), usual_rate or 0.0, min_logs)
 
-    best = F.max(F.struct("strength", F.length("phrase"), "phrase")).phrase.alias("phrase")
-    nominated = materialize(phrased.join(telling, ["kind", "phrase"]).groupBy("wording").agg(best))
-    examples = nominated.join(wordings, "wording").groupBy("kind", "phrase").agg(
+    nominated = _nominations(materialize(join_salted(phrased, telling, _PHRASE_KEY)))
+    examples = nominated.join(wordings, "wording").groupBy(_PHRASE_KEY).agg(
         F.min("example").line.alias("example")
     )
-    heads = lines.where(F.col("kind") == "match").join(nominated, "wording")
-    suggested = telling.join(examples, ["kind", "phrase"])
-    return suggested.join(_usual_lengths(heads, lines), ["kind", "phrase"], "left").select(
+    suggested = telling.join(examples, _PHRASE_KEY)
+    return suggested.join(_usual_lengths(lines, nominated), _PHRASE_KEY, "left").select(
         "kind",
         F.concat(F.lit(r"\b"), "phrase", F.lit(r"\b")).alias("pattern"),
         "lvl",
@@ -79,14 +89,43 @@ def _described_lines(chunks: Chunks, rules: RuleSet) -> DataFrame:
     ignored = is_ignored("line", rules).alias("ignored")
     lines = label_lines(chunks, rules, ["line", "failed", "execname", "rule.lvl", ignored])
     uncaught = F.isnull("head_line") & ~F.col("ignored")
-    starts_error = (F.col("head_line") == F.col("line_no")) & (F.col("lvl") == ERROR)
     indented = F.col("line").rlike(r"^[ \t]++\S")
-    kind = F.when(uncaught & ~indented, "match").when(starts_error, "ignore")
+    kind = F.when(uncaught & ~indented, "match").when(F.isnotnull("lvl"), "ignore")
     described = {"kind": kind, "wording": F.xxhash64(kind, signature("line")), "indented": indented}
-    kept = ["log_id", "line_no", "line", "failed", "execname", *described]
+    kept = ["log_id", "line_no", "line", "failed", "execname", "lvl", *described]
     return lines.withColumns(described).select(kept)
 
 
+def _phrases(text: Column) -> Column:
+    """A row for each distinct `phrase` of the text. Matching ahead finds the overlapping ones too."""
+    patterns = (rf"(?<!{_EDGE})(?=({' '.join([_WORD] * words)})(?!{_EDGE}))" for words in (2, 3))
+    found = (F.regexp_extract_all(F.lower(text), F.lit(pattern), 1) for pattern in patterns)
+    return F.explode(F.array_union(*found)).alias("phrase")
+
+
+def _not_to_hide(wordings: DataFrame, sightings: DataFrame, usual_rate: float) -> DataFrame:
+    """The wordings that no ignore rule may touch: other levels, and errors that go with failure."""
+    per_wording = sightings.drop("execname").distinct().groupBy("wording")
+    low, _ = _rate_bounds(F.count_if("failed"), F.count("*"))
+    harmful = per_wording.agg(low.alias("low")).where(F.col("low") > usual_rate)
+    return wordings.where("not_error").select("wording").union(harmful.select("wording"))
+
+
+def _nominations(options: DataFrame) -> DataFrame:
+    """Each wording's `phrase`: of those that are the strongest for some wording, the widest.
+
+    So a phrase whose wordings all have another nominee as well is nobody's.
+    """
+
+    def best(rows: DataFrame, *merits: Column | str) -> DataFrame:
+        winner = F.max(F.struct(*merits, F.length("phrase"), "phrase")).phrase
+        return rows.groupBy("kind", "wording").agg(winner.alias("phrase"))
+
+    widths = options.groupBy(_PHRASE_KEY).agg(F.count("*").alias("width"))
+    strongest = widths.join(best(options, "strength"), _PHRASE_KEY, "semi")
+    return materialize(best(join_salted(options, strongest, _PHRASE_KEY), "width").drop("kind"))
+
+
 def _telling_phrases(seen: DataFrame, usual_rate: float, min_logs: int) -> DataFrame:
     """The phrases that deserve a rule, with its level and scope and the `strength` of the case."""
     per_log = seen.select("kind", "phrase", "log_id", "failed").distinct()
@@ -123,20 +162,21 @@ def _rate_bounds(hits: Column, trials: Column) -> tuple[Column, Column]:
     return centre - spread, centre + spread
 
 
-def _usual_lengths(heads: DataFrame, lines: DataFrame) -> DataFrame:
-    """For each phrase, the `number_of_lines` that most often takes in its indented lines."""
-    head = ["kind", "phrase", "log_id", "line_no", "colon"]
-    following = heads.withColumns(
-        {
-            "colon": F.col("line").endswith(":").cast("int"),
-            "step": F.explode(F.sequence(F.lit(1), F.lit(_LONGEST_BLOCK))),
-        }
-    ).select(*head, "step", (F.col("line_no") + F.col("step")).alias("later"))
-    indented = lines.where("indented").select("log_id", F.col("line_no").alias("later"), "indented")
-    first_outside = F.min(F.when(F.isnull("indented"), F.col("step")).otherwise(_LONGEST_BLOCK + 1))
-    blocks = following.join(indented, ["log_id", "later"], "left").groupBy(head).agg(
-        # A final colon takes one more line by itself.
-        F.greatest(first_outside - F.col("colon"), F.lit(1)).alias("length")
+def _usual_lengths(lines: DataFrame, nominated: DataFrame) -> DataFrame:
+    """For each match phrase, the `number_of_lines` that most often takes in its indented lines."""
+    line_no = F.col("line_no")
+    outline = lines.withColumn("colon", F.col("line").endswith(":").cast("int")).drop("line")
+    placed = with_running(
+        outline,
+        ["log_id"],
+        ["line_no"],
+        next_outside=min_after(F.when(~F.col("indented"), line_no)),
+        remaining=sum_after(F.lit(1)),
     )
-    usual = F.mode("length", deterministic=True).alias("number_of_lines")
-    return blocks.groupBy("kind", "phrase").agg(usual)
+    block = F.coalesce(F.col("next_outside") - line_no, F.col("remaining") + 1)
+    # A final colon takes one more line by itself.
+    length = F.greatest(block - F.col("colon"), F.lit(1)).alias("length")
+    heads = placed.where(F.col("kind") == "match").groupBy("kind", "wording", length).count()
+    lengths = heads.join(nominated, "wording").groupBy(*_PHRASE_KEY, "length").sum("count")
+    usual = F.min(F.struct(-F.col("sum(count)"), "length")).length
+    return lengths.groupBy(_PHRASE_KEY).agg(usual.alias("number_of_lines"))

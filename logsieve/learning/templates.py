@@ -34,13 +34,13 @@ class LineTemplates:
 
 
 def learn_templates(
-    lines: DataFrame, min_variants: int = 3, passes: int = 2, min_literal_share: float = 0.85
+    lines: DataFrame, min_variants: int = 3, min_literal_share: float = 0.85
 ) -> LineTemplates:
     """Learns from the `shape`, as `line_shape` gives it, of all lines that have a token.
 
-    A place is variable if it has `min_variants` different tokens. A second pass finds places that
-    only show once others are masked. At least `min_literal_share` of all tokens without a digit
-    stay literal: the merges that cost the fewest for each template saved are made first.
+    A place is variable if it has `min_variants` different tokens. Some only show once others are
+    masked, so passes go on until none is left to mask. At least `min_literal_share` of all tokens
+    without a digit stay literal: the merges that cost the fewest for each template saved come first.
     """
     counted = lines.groupBy("shape").agg(F.count("*").alias("lines"))
     shapes = materialize(counted).where(F.col("shape") != "").withColumn("template", F.col("shape"))
@@ -48,13 +48,15 @@ def learn_templates(
     (literal_tokens,) = shapes.agg(F.sum(literals * F.col("lines"))).first()
     budget = (1 - min_literal_share) * (literal_tokens or 0)
 
-    for _ in range(passes):
+    while True:
         places = materialize(_variable_places(_template_counts(shapes), min_variants))
         affordable = []
         for price, cost in sorted(places.groupBy("price").sum("template_lines").collect()):
             if cost <= budget:
                 affordable.append(price)
                 budget -= cost
+        if not affordable:
+            break
         shapes = materialize(_masked(shapes, places.where(F.col("price").isin(affordable))))
 
     templates = _template_counts(shapes)

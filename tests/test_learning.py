@@ -1,6 +1,7 @@
 """Learned models are accurate on data that they have not seen, and keep their promises."""
 
 import random
+from itertools import permutations
 import re
 
 import pandas as pd
@@ -11,6 +12,7 @@ from logsieve.learning import failure_modes, levels, risk, suggestions, template
 from logsieve.queries import models
 from tests import brute_force
 from tests.builders import RULES, chunk_frame, frame, log, message, rows_of
+from tests.sql_results import SqlResults
 
 
 def pandas_of(rows) -> pd.DataFrame:
@@ -150,3 +152,35 @@ def test_suggested_rules_tell_unseen_failed_logs_from_good_ones(spark):
         assert [
             row["message"] for row in brute_force.scan(made_up_log(number), improved)
         ] == expected
+
+
+def test_suggestions_count_long_blocks_and_take_no_value_for_wording(spark, any_blocks):
+    def made_up_log(number: int) -> list[dict]:
+        failed, volume = number % 5 == 0, ["amber", "cobalt", "ivory"][number % 3]
+        lines = [f"error reading label on volume {volume}", f"warning slow on volume {volume}"]
+        return log(lines + ["state dump follows", *["  more"] * 30] * failed, str(number))
+
+    outcomes = [{"log_id": str(number), "failed": number % 5 == 0} for number in range(300)]
+    suggested = suggestions.suggest_rules(
+        chunk_frame(spark, [chunk for number in range(300) for chunk in made_up_log(number)]),
+        RULES,
+        frame(spark, outcomes, "log_id STRING, failed BOOLEAN"),
+    )
+    ignore, match = sorted(suggested.collect())
+    assert match.number_of_lines == 31
+    assert ignore.pattern == r"\berror reading label\b"
+
+
+def test_the_sites_suggested_rules_hold_on_logs_that_they_were_not_learned_from(spark, sample_sites):
+    suggested = models.suggest_catalog_rules(spark, str(sample_sites / "sf0.1")).collect()
+    phrases = [(rule.kind, rule.pattern.replace(r"\b", " ")) for rule in suggested]
+    assert [(a, b) for a, b in permutations(phrases, 2) if a[0] == b[0] and a[1] in b[1]] == []
+
+    other = SqlResults(str(sample_sites / "sf0.01"))
+    ended = other.table("task_runs").dropna(subset="status")[["task_id", "status"]]
+    logs = other.table("log_manifest").merge(ended, on="task_id").set_index("log_id")
+    texts = other.table("log_chunks").dropna(subset="text").groupby("log_id").text.agg("\n".join)
+    logs = logs.join(texts, how="inner")
+    pattern = "|".join(rule.pattern for rule in suggested if rule.kind == "match")
+    caught = logs.text.str.contains(pattern, case=False)
+    assert (logs[caught].status != 0).mean() > 2 * (logs[~caught].status != 0).mean()
