@@ -43,6 +43,8 @@ def any_blocks(request):
 @pytest.fixture(scope="session")
 def sample_sites() -> Path:
     """The folder that holds the sample sites of several sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -12,22 +12,37 @@ from logsieve.queries import sql
 from logsieve.sources.site import TABLES
 
 
+def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
+    """A new database with a site's tables. One thread makes recursive statements repeatable."""
+    database = duckdb.connect(config={"threads": 1})
+    database.execute("SET enable_progress_bar = false")
+    for table in TABLES:
+        path = Path(folder, f"{table}.parquet")
+        files = path / "*.parquet" if path.is_dir() else path
+        database.read_parquet(str(files)).create_view(table)
+    return database
+
+
 class SqlResults:
     """The statements' results over one site. Steps that statements share are computed once."""
 
     def __init__(self, folder: str):
-        self._database = duckdb.connect()
-        self._database.execute("SET enable_progress_bar = false")
-        for table in TABLES:
-            path = Path(folder, f"{table}.parquet")
-            files = path / "*.parquet" if path.is_dir() else path
-            self._database.read_parquet(str(files)).create_view(table)
+        self._folder = folder
+        self._database = connect(folder)
 
     def table(self, name: str) -> pd.DataFrame:
         """One of the site's input tables."""
         return self._database.table(name).to_arrow_table().to_pandas()
 
     def __getitem__(self, name: str) -> pa.Table:
+        try:
+            return self._compute(name)
+        except duckdb.Error:
+            # Some errors leave a database unusable, and must not fail the other statements too.
+            self._database = connect(self._folder)
+            raise
+
+    def _compute(self, name: str) -> pa.Table:
         stored = {}
         for step, text in sql.steps(name).items():
             inputs = [stored[source] for source in sql.sources(text)]
