@@ -18,8 +18,8 @@ from logsieve.operators.lines import (
     owning_task,
     with_chunk_time,
 )
-from logsieve.plans.joins import join_null_safe, splittable
-from logsieve.plans.running import add_running, sum_after, sum_before, with_running
+from logsieve.plans.joins import join_null_safe, join_salted, splittable
+from logsieve.plans.running import add_running, lower_medians, sum_after, sum_before, with_running
 from logsieve.plans.scratch import materialize
 from logsieve.rules import RuleSet
 from logsieve.schemas import ERROR, MESSAGE_KEY
@@ -27,7 +27,8 @@ from logsieve.schemas import ERROR, MESSAGE_KEY
 
 def error_context(chunks: DataFrame, rules: RuleSet, reach: int = 3) -> DataFrame:
     """The lines up to `reach` before and after each error, with their signed `distance` from it."""
-    lines = materialize(label_lines(chunks, rules, ["line", "rule.lvl"]))
+    near_messages = label_lines(chunks, rules, ["line", "rule.lvl"], all_lines=False, margin=reach)
+    lines = materialize(near_messages)
     starts_error = (F.col("line_no") == F.col("head_line")) & (F.col("lvl") == ERROR)
     errors = (
         lines.where(F.isnotnull("head_line"))
@@ -118,15 +119,12 @@ def host_clock_skew(
     offset = F.when(F.col("from_text"), micros_between(F.col("ingest_time"), F.col("chunk_time")))
     offsets = stamped.withColumn("offset", F.explode(F.array_compact(F.array(offset))))
     hosts = tasks.where(F.isnotnull("exec_host")).select("task_id", "exec_host")
-    on_hosts = distinct_chunks(offsets, "task_id", "offset").join(hosts, "task_id")
-    histogram = materialize(on_hosts.groupBy("exec_host", "offset").count())
-    ranked = with_running(
-        histogram, ["exec_host"], ["offset"], below=sum_before("count"), above=sum_after("count")
-    )
-    below, count, above = F.col("below"), F.col("count"), F.col("above")
-    return ranked.where((below < count + above) & (below + count >= above)).select(
+    per_task = distinct_chunks(offsets, "task_id", "offset").groupBy("task_id", "offset").count()
+    on_hosts = join_salted(materialize(per_task), hosts, ["task_id"])
+    histogram = on_hosts.groupBy("exec_host", "offset").agg(F.sum("count").alias("count"))
+    return lower_medians(histogram, ["exec_host"], "offset").select(
         "exec_host",
-        (below + count + above).alias("stamped_chunks"),
+        F.col("total").alias("stamped_chunks"),
         F.col("offset").alias("median_offset_us"),
         (F.abs("offset") > tolerance // timedelta(microseconds=1)).alias("skewed"),
     )

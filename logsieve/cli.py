@@ -11,24 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 from logsieve import queries, schemas
 from logsieve.jobs.finished_logs import scan_log_folder
 from logsieve.jobs.monitor import monitor_site
+from logsieve.jobs.reporting import output_totals
 from logsieve.operators.lookup import messages_for_tasks
 from logsieve.operators.messages import post_messages
 from logsieve.session import build_session
 from logsieve.sources.archive import Archive
 from logsieve.sources.database import Database
-from logsieve.sources.message_store import MessageStore
+from logsieve.sources.message_store import DatabaseStore, MessageStore
 from logsieve.sources.site import Site
 from logsieve.sources.table import Table
 from logsieve.streaming.extraction import monitor_live
-from logsieve.streaming.job import read_stream
+from logsieve.streaming.job import follow, read_stream
 
 AnyTable = TypeVar("AnyTable", bound=Table)
 
 
 def monitor(spark: SparkSession, given: Namespace) -> DataFrame:
     """Archive and scan all of a site's logs, each by its own options."""
-    database = Database(spark, given.database) if given.database else None
-    rules = given.rules or given.site
+    rules, database = given.rules or given.site, _database(spark, given)
     return monitor_site(spark, given.site, rules, given.output, given.label, database)
 
 
@@ -42,15 +42,17 @@ def scan_folder(spark: SparkSession, given: Namespace) -> DataFrame:
 def watch(spark: SparkSession, given: Namespace) -> DataFrame:
     """Like monitor, for chunks that land in a folder as Parquet files."""
     site, chunks = Site(spark, given.site), read_stream(spark, given.folder, schemas.LOG_CHUNKS)
-    rules = site.load_rules().with_configs(site.load_configs())
-    job = monitor_live(chunks, rules, given.output, read_manifest=lambda: site.manifest)
-    job.start(given.every).awaitTermination()
+    database = _database(spark, given)
+    rules = (database or site).catalog.load().with_configs(site.load_configs())
+    job = monitor_live(chunks, rules, given.output, None, lambda: site.manifest, database)
+    follow(job.start(given.every))
     return job.result()
 
 
 def post(spark: SparkSession, given: Namespace) -> DataFrame:
     """Store a site's posted messages, and show the refused ones."""
-    store = MessageStore(spark, given.output)
+    database = _database(spark, given)
+    store = DatabaseStore(database, given.output) if database else MessageStore(spark, given.output)
     # The monitor writes to the same tables, and may have been given the same label.
     label = given.label and f"posts-{given.label}"
     store.append(post_messages(Site(spark, given.site).posts), label)
@@ -59,8 +61,21 @@ def post(spark: SparkSession, given: Namespace) -> DataFrame:
 
 def lookup(spark: SparkSession, given: Namespace) -> DataFrame:
     """Show the stored messages of some tasks."""
-    stored = _written(MessageStore(spark, given.output).messages).read()
-    return messages_for_tasks(stored, given.task_ids).orderBy("task_id", "message_time")
+    if given.source.startswith("jdbc:"):
+        found = Database(spark, given.source).messages_for_tasks(given.task_ids)
+    else:
+        stored = _written(MessageStore(spark, given.source).messages).read()
+        found = messages_for_tasks(stored, given.task_ids)
+    return found.orderBy("task_id", "message_time")
+
+
+def compact(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Rewrite the archive and the message tables without their superseded rows."""
+    archive, store = Archive(spark, f"{given.output}/archive"), MessageStore(spark, given.output)
+    for table in (archive, _written(store.messages), store.rejects):
+        if any(commit.kind != "append" for commit in table.commits.live()[1:]):
+            table.compact()
+    return output_totals(archive, store)
 
 
 def show_log(spark: SparkSession, given: Namespace) -> DataFrame:
@@ -76,6 +91,10 @@ def query(spark: SparkSession, given: Namespace) -> DataFrame:
     return queries.by_name()[given.query](spark, given.site)
 
 
+def _database(spark: SparkSession, given: Namespace) -> Database | None:
+    return Database(spark, given.database) if given.database else None
+
+
 def _written(table: AnyTable) -> AnyTable:
     """A mistyped folder should not pass for one without messages."""
     if not table.exists():
@@ -86,6 +105,7 @@ def _written(table: AnyTable) -> AnyTable:
 _ARGUMENTS = {
     "site": {"help": "folder of the site's input tables"},
     "output": {"help": "folder of the archive, the messages and the rejects"},
+    "source": {"help": "an output folder, or the JDBC URL of a database with the message table"},
     "folder": {"help": "folder of incoming files"},
     "name": {"help": "name under which the log is archived"},
     "task_ids": {"type": int, "nargs": "+"},
@@ -102,9 +122,10 @@ _ARGUMENTS = {
 _COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame], list[str]] = {
     monitor: ["site", "output", "--rules", "--database", "--label"],
     scan_folder: ["site", "folder", "output"],
-    watch: ["site", "folder", "output", "--every"],
-    post: ["site", "output", "--label"],
-    lookup: ["output", "task_ids"],
+    watch: ["site", "folder", "output", "--every", "--database"],
+    post: ["site", "output", "--label", "--database"],
+    lookup: ["source", "task_ids"],
+    compact: ["output"],
     show_log: ["output", "name", "--text"],
     query: ["query", "site"],
 }

@@ -1,13 +1,16 @@
 """Archives logs under their file names, which the retries of a task share."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logsieve.functions.matching import scope_columns
+from logsieve.functions.times import zoneless
 from logsieve.jobs.reporting import report_logs
 from logsieve.operators.lines import CHUNK_KEY, arrange_chunks, number_lines
 from logsieve.operators.options import OVERWRITE, has_valid_mode, open_mode
-from logsieve.plans.joins import join_salted, splittable
+from logsieve.plans.joins import join_salted
 from logsieve.plans.scratch import materialize
 from logsieve.rules import RuleSet
 from logsieve.sources.archive import Archive
@@ -21,26 +24,60 @@ def archive_by_name(
     Logs that share a name act in the order in which they were opened: mode "w" discards what the
     name held, and mode "a" adds to it. Logs with any other mode are listed in `refused`.
     """
-    refused = manifest.where(~has_valid_mode()).select("log_id", "log_file", "open_mode")
-    report_logs(refused, f"{output}/refused", "were not opened for writing", label)
+    report_refused(manifest, output, label)
 
     # Text that a later log would overwrite is never cleaned or written.
-    named = manifest.where(F.isnotnull("log_file"))
-    opening = F.struct("opened_at", "log_id")
-    overwrites = named.where(open_mode() == OVERWRITE)
-    last_overwrites = overwrites.groupBy("log_file").agg(F.max(opening).alias("last_overwrite"))
-    surviving = (
-        named.where(has_valid_mode())
-        .join(splittable(last_overwrites), "log_file", "left")
-        .where(F.isnull("last_overwrite") | (opening >= F.col("last_overwrite")))
-        .select("log_id", "opened_at", F.col("log_file").alias("name"))
-    )
+    name = F.col("log_file").alias("name")
+    surviving = surviving_logs(manifest).select("log_id", "opened_at", name)
     needed = chunks.select(*CHUNK_KEY, "text", *scope_columns(rules))
     written = join_salted(needed, materialize(surviving), ["log_id"])
     by_name = arrange_chunks(written, ["name"], ["opened_at", "log_id", "chunk_seq"])
     lines = number_lines(by_name, rules).select("name", "line_no", "line")
 
     archive = Archive(chunks.sparkSession, f"{output}/archive")
-    overwritten = overwrites.select(F.col("log_file").alias("name"))
+    overwritten = manifest.where(open_mode() == OVERWRITE).select(name)
     archive.for_lines_in(by_name.blocks).replace(overwritten, lines, label)
     return archive
+
+
+def prune_archive(
+    archive: Archive, logs: DataFrame, tasks: DataFrame, cut_off: datetime, pruned: Archive
+) -> DataFrame:
+    """Copies what is worth keeping of an archive to a new one, and reports on each name.
+
+    `logs` are the manifest rows of the logs that have lines in the archive. A name has `expired` if
+    all its logs belong to tasks that succeeded before the `cut_off`. Its text is left behind, as is
+    all overwritten text. The new archive appears all at once and the old one is not touched, so an
+    interrupted run loses nothing. Once readers have moved on, its owner can delete the old one.
+    """
+    is_old = (F.col("status") == 0) & (F.col("end_time") < zoneless(cut_off))
+    ends = tasks.select("task_id", is_old.alias("is_old"))
+    judged = join_salted(logs.select("log_file", "task_id"), ends, ["task_id"], "left")
+    expired = F.bool_and(F.col("is_old").eqNullSafe(True)).alias("expired")
+    names = materialize(judged.groupBy(F.col("log_file").alias("name")).agg(expired))
+    kept = join_salted(archive.read(), names.where("expired").select("name"), ["name"], "anti")
+    pruned.append(kept, "pruned")
+
+    before = archive.sizes().select("name", F.col("lines").alias("lines_before"))
+    after = pruned.sizes().toDF("name", "lines_after", "chars_after")
+    report = before.join(names, "name", "left").join(after, "name", "left").fillna(False).fillna(0)
+    return report.select(F.col("name").alias("log_file"), "expired", "lines_before", *after.columns[1:])
+
+
+def surviving_logs(manifest: DataFrame) -> DataFrame:
+    """The rows of the named logs that were opened for writing and have not been overwritten."""
+    named = manifest.where(F.isnotnull("log_file") & has_valid_mode())
+    opening = F.struct("opened_at", "log_id")
+    overwrites = named.where(open_mode() == OVERWRITE)
+    last_overwrites = overwrites.groupBy("log_file").agg(F.max(opening).alias("last_overwrite"))
+    return (
+        join_salted(named, last_overwrites, ["log_file"], "left")
+        .where(F.isnull("last_overwrite") | (opening >= F.col("last_overwrite")))
+        .drop("last_overwrite")
+    )
+
+
+def report_refused(manifest: DataFrame, output: str, label: str | None) -> None:
+    """Lists the logs with an invalid open mode in `refused` under `output`."""
+    refused = manifest.where(~has_valid_mode()).select("log_id", "log_file", "open_mode")
+    report_logs(refused, f"{output}/refused", "were not opened for writing", label)

@@ -1,12 +1,12 @@
 """Reads and scans logs that arrive whole, as files."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from logsieve.jobs.reporting import report_logs
 from logsieve.operators.messages import extract_messages
-from logsieve.operators.options import lines_as_chunks, tag_lines
-from logsieve.plans.scratch import materialize
+from logsieve.operators.options import lines_as_chunks, log_tags
 from logsieve.rules import RuleSet
 from logsieve.sources.log_folder import list_logs, read_log_folder
 from logsieve.sources.message_store import MessageStore
@@ -19,7 +19,7 @@ def read_logs(folder: str, manifest: DataFrame, output: str) -> DataFrame:
     """
     spark = manifest.sparkSession
     _report_unlisted(list_logs(spark, folder), manifest, output)
-    return tag_lines(read_log_folder(spark, folder), manifest)
+    return read_log_folder(spark, folder, tags=log_tags(manifest))
 
 
 def scan_log_folder(folder: str, manifest: DataFrame, rules: RuleSet, output: str) -> MessageStore:
@@ -28,27 +28,29 @@ def scan_log_folder(folder: str, manifest: DataFrame, rules: RuleSet, output: st
     Each line is one chunk. A log's messages replace those of any earlier scan of it, so a rerun
     changes nothing. Files that the manifest lacks are not scanned but listed in `unlisted`.
     """
-    store = MessageStore(manifest.sparkSession, output)
-    logs, messages = _scan(read_log_folder(manifest.sparkSession, folder), manifest, rules)
+    spark = manifest.sparkSession
+    store, logs = MessageStore(spark, output), list_logs(spark, folder)
     _report_unlisted(logs, manifest, output)
-    store.replace_logs(logs, messages)
+    store.replace_logs(logs, _scan(read_log_folder(spark, folder), manifest, rules))
     return store
 
 
 def scan_new_files(
-    lines: DataFrame, manifest: DataFrame, rules: RuleSet, output: str, label: str
+    folder: str,
+    names: Sequence[str],
+    manifest: DataFrame,
+    rules: RuleSet,
+    store: MessageStore,
+    label: str,
 ) -> None:
-    """Like `scan_log_folder` for the lines of files not scanned before, which only need adding."""
-    logs, messages = _scan(lines, manifest, rules)
-    _report_unlisted(logs, manifest, output, label)
-    MessageStore(lines.sparkSession, output).append(messages, label)
+    """Like `scan_log_folder` for named files not scanned before, which only need adding."""
+    spark = manifest.sparkSession
+    _report_unlisted(list_logs(spark, folder, names), manifest, store.folder, label)
+    store.append(_scan(read_log_folder(spark, folder, names), manifest, rules), label)
 
 
-def _scan(lines: DataFrame, manifest: DataFrame, rules: RuleSet) -> tuple[DataFrame, DataFrame]:
-    """The logs that have lines, and their messages. The files are read once."""
-    lines = materialize(lines)
-    logs = lines.where(F.col("chunk_seq") == 1).select("log_id")
-    return logs, extract_messages(lines_as_chunks(lines, manifest), rules)
+def _scan(lines: DataFrame, manifest: DataFrame, rules: RuleSet) -> DataFrame:
+    return extract_messages(lines_as_chunks(lines, manifest), rules)
 
 
 def _report_unlisted(

@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsieve.jobs.reporting import output_totals
-from logsieve.operators.lines import arrange_chunks, number_lines
-from logsieve.operators.messages import extract_messages
+from logsieve.jobs.reporting import outcome, output_totals
+from logsieve.operators import assembly
+from logsieve.operators.lines import arrange_chunks
+from logsieve.operators.messages import DECIDING_LENGTH, message_columns
 from logsieve.operators.options import OVERWRITE, has_valid_mode, log_options
 from logsieve.plans.scratch import materialize
 from logsieve.rules import RuleSet
 from logsieve.sources.archive import Archive
 from logsieve.sources.database import Database
-from logsieve.sources.message_store import MessageStore
+from logsieve.sources.message_store import DatabaseStore, MessageStore
 from logsieve.sources.site import Site
 
 
@@ -45,7 +46,8 @@ def monitor_logs(
     A log that was not opened for writing is refused and leaves nothing. One with `usedb` off is
     not scanned, and only its caller's own filters clean it. One without a name is not archived.
     With a `label`, repeating a finished or interrupted run writes nothing twice. With a
-    `database`, the complete messages are inserted there as well.
+    `database`, the complete messages are inserted there as well, and those it turns down are kept
+    in `refusals`. The text is shuffled, cleaned and labelled once for all outputs.
 
     The row has the log's `outcome` and its counts in the outputs as they stand after the run.
     """
@@ -54,24 +56,27 @@ def monitor_logs(
     logs = materialize(log_options(chunks, manifest))
     writable = arrange_chunks(chunks).join(logs.where(has_valid_mode()))
 
-    name = F.col("log_id").alias("name")
-    lines = number_lines(writable.where("archived"), rules).select(name, "line_no", "line")
+    name, columns = F.col("log_id").alias("name"), [*assembly.piece_columns(), "archived"]
+    labelled = assembly.label_lines(writable, rules, columns)
+    in_message = F.isnotnull("head_line")
+    # Outside messages only the text is needed, which keeps the intermediate result small.
+    slim = {tag: F.when(in_message, F.col(tag)) for tag in assembly.CHUNK_LABELS}
+    lines = materialize(labelled.where(F.col("archived") | in_message).withColumns(slim))
+
+    archived = lines.where("archived").select(name, "line_no", "line")
     overwritten = logs.where(F.col("archived") & (F.col("open_mode") == OVERWRITE)).select(name)
-    archive.for_lines_in(writable.blocks).replace(overwritten, lines, label)
+    archive.for_lines_in(writable.blocks).replace(overwritten, archived, label)
 
-    commit = store.append(extract_messages(writable.where("usedb"), rules), label)
+    pieces = assembly.message_pieces(lines.where(in_message))
+    assembled = assembly.join_pieces(pieces, DECIDING_LENGTH)
+    commit = store.append(assembled.select(message_columns(F.col("last.stamp"))), label)
     if database is not None:
         added = store.messages.read_commits(commit, commit)
-        database.insert_messages(added.where("complete"), label)
+        DatabaseStore(database, output).offer(added.where("complete"), label)
     return _report(logs, output_totals(archive, store))
 
 
 def _report(logs: DataFrame, totals: DataFrame) -> DataFrame:
-    outcome = (
-        F.when(~has_valid_mode(), "refused")
-        .when(F.col("usedb"), "scanned")
-        .otherwise("not_scanned")
-    )
     counts = ["archived_lines", "stored_messages", "stored_errors", "rejected_messages"]
     report = logs.join(totals, "log_id", "left")
-    return report.select("log_id", outcome.alias("outcome"), *counts).fillna(0)
+    return report.select("log_id", outcome().alias("outcome"), *counts).fillna(0)

@@ -2,9 +2,10 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logsieve.operators.options import has_valid_mode
 from logsieve.schemas import ERROR
 from logsieve.sources.archive import Archive
 from logsieve.sources.message_store import MessageStore
@@ -12,7 +13,7 @@ from logsieve.sources.table import Table
 
 log = logging.getLogger(__name__)
 
-_COUNTS = [
+COUNTS = [
     "archived_lines",
     "archived_chars",
     "stored_messages",
@@ -22,6 +23,12 @@ _COUNTS = [
 ]
 
 
+def outcome() -> Column:
+    """What a log's options have the monitor do with it."""
+    scanned = F.when(F.col("usedb"), "scanned").otherwise("not_scanned")
+    return F.when(has_valid_mode(), scanned).otherwise("refused")
+
+
 def output_totals(archive: Archive, store: MessageStore) -> DataFrame:
     """For each log with any output, how much was written, and its greatest stored first line."""
     archived = archive.sizes().toDF("log_id", "archived_lines", "archived_chars")
@@ -33,7 +40,7 @@ def output_totals(archive: Archive, store: MessageStore) -> DataFrame:
         F.length("message").alias("stored_chars"),
     )
     refused = store.rejects.read().select("log_id", F.lit(1).alias("rejected_messages"))
-    totals = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _COUNTS)
+    totals = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in COUNTS)
     return (
         archived.unionByName(stored, allowMissingColumns=True)
         .unionByName(refused, allowMissingColumns=True)
@@ -46,5 +53,7 @@ def report_logs(logs: DataFrame, path: str, problem: str, label: str | None = No
     """Records logs that a job had to set aside in a table at `path`, and warns if there are any."""
     report = Table(logs.sparkSession, path, logs.schema.toNullable().toDDL(), key=["log_id"])
     report.upsert(logs, label)
-    if count := report.read().count():
+    latest = report.commits.last_number()
+    if count := report.read_commits(latest, latest).count():
         log.warning("%d logs %s; see %s", count, problem, report.path)
+    report.merge_recent()

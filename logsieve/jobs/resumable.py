@@ -1,6 +1,7 @@
 """A scan of growing logs that saves its place, for scheduled runs and for streams alike."""
 
 from collections.abc import Callable
+from copy import copy
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -17,9 +18,9 @@ from logsieve.operators.incremental import (
     stale_chunks,
 )
 from logsieve.operators.lines import arrange_chunks
-from logsieve.operators.options import has_valid_mode, log_options
+from logsieve.plans.joins import join_salted
 from logsieve.plans.running import add_running, max_before
-from logsieve.plans.scratch import scratch_folder
+from logsieve.plans.scratch import materialize, scratch_folder
 from logsieve.rules import RuleSet
 from logsieve.sources.archive import Archive
 from logsieve.sources.table import Table
@@ -49,8 +50,7 @@ class ResumableScan:
 
     A run writes its outputs first and its bookmarks last, all under the run's label. If it is
     interrupted, repeating it starts from the same bookmarks and writes only what is missing.
-
-    With `read_manifest`, each log is treated by its own options, as `monitor_logs` describes.
+    It reads and writes the bookmarks of its own logs only.
     """
 
     def __init__(
@@ -61,7 +61,6 @@ class ResumableScan:
         sink: MessageSink,
         archive: Archive | None = None,
         idle: IdleRelease | None = None,
-        read_manifest: ManifestReader | None = None,
     ):
         self.bookmarks = Table(spark, f"{folder}/bookmarks", BOOKMARKS, key=["log_id"])
         self.stale = Table(spark, f"{folder}/stale", schemas.LOG_CHUNKS)
@@ -69,32 +68,29 @@ class ResumableScan:
         self.sink = sink
         self.archive = archive
         self.idle = idle
-        self.read_manifest = read_manifest
+
+    def using(self, rules: RuleSet, sink: MessageSink) -> "ResumableScan":
+        """The same scan with other rules and another sink."""
+        changed = copy(self)
+        changed.rules, changed.sink = rules, sink
+        return changed
 
     def run(self, chunks: DataFrame, label: str) -> None:
         """Scans further chunks. From run to run, each log's chunks must come in order."""
-        if self.bookmarks.has_commit(label):
-            return
-        arranged, rules, archived = arrange_chunks(chunks), self.rules, F.lit(True)
-        if self.read_manifest is not None:
-            options = log_options(chunks, self.read_manifest())
-            arranged = arranged.join(options.where(has_valid_mode()))
-            rules, archived = rules.chosen_per_log(), F.col("archived")
-        keep_lines = None if self.archive is None else archived
-        bookmarks, idle_after = self.bookmarks.read(), self.idle.after if self.idle else None
-        instalment = scan_instalment(arranged, bookmarks, rules, idle_after, keep_lines)
-        if self.archive is not None:
-            lines = instalment.lines.withColumnRenamed("log_id", "name")
-            self.archive.for_lines_in(arranged.blocks).append(lines, label)
-        self._save(instalment, label)
-
-    def receive(self, chunks: DataFrame, label: str) -> None:
-        """`run` for a live feed. Chunks that come too late to be scanned are kept in `stale`."""
-        if self.bookmarks.exists() and not self.bookmarks.has_commit(label):
-            stale = stale_chunks(chunks, self.bookmarks.read())
-            if stale is not None:
+        if not self.bookmarks.has_commit(label):
+            self._scan(chunks, self._bookmarks_of(chunks), label, None)
+
+    def receive(self, chunks: DataFrame, label: str, options: DataFrame | None = None) -> None:
+        """`run` for a live feed. Chunks that come too late to be scanned are kept in `stale`.
+
+        With `options`, only the logs listed there are taken, each by its `usedb` and `config_id`,
+        and for an archive by whether it is `archived`.
+        """
+        if not self.bookmarks.has_commit(label):
+            bookmarks = self._bookmarks_of(chunks)
+            if self.bookmarks.exists() and (stale := stale_chunks(chunks, bookmarks)) is not None:
                 self.stale.append(stale, label)
-        self.run(chunks, label)
+            self._scan(chunks, bookmarks, label, options)
         if self.idle and self.idle.max_delay is not None:
             (newest,) = chunks.agg(F.max("ingest_time")).first()
             if newest is not None:
@@ -107,35 +103,73 @@ class ResumableScan:
             bookmarks = bookmarks.where(F.col("last.heard_at") < zoneless(silent_since))
         self._save(release_open_messages(bookmarks), label)
 
+    def _bookmarks_of(self, chunks: DataFrame) -> DataFrame:
+        bookmarks = self.bookmarks.read_matching(chunks)
+        return materialize(bookmarks) if self.bookmarks.exists() else bookmarks
+
+    def _scan(
+        self, chunks: DataFrame, bookmarks: DataFrame, label: str, options: DataFrame | None
+    ) -> None:
+        arranged, rules, archived = arrange_chunks(chunks), self.rules, F.lit(True)
+        if options is not None:
+            arranged, rules = arranged.join(options), rules.chosen_per_log()
+            archived = F.col("archived")
+        keep_lines = None if self.archive is None else archived
+        idle_after = self.idle.after if self.idle else None
+        instalment = scan_instalment(arranged, bookmarks, rules, idle_after, keep_lines)
+        if self.archive is not None:
+            lines = instalment.lines.withColumnRenamed("log_id", "name")
+            self.archive.for_lines_in(arranged.blocks).append(lines, label)
+        self._save(instalment, label)
+
     def _save(self, instalment: Instalment, label: str) -> None:
         self.sink(instalment.messages, label)
         self.bookmarks.upsert(instalment.bookmarks, label)
+        self.bookmarks.merge_recent()
 
 
 def scan_day_by_day(chunks: DataFrame, rules: RuleSet, output: str) -> Table:
     """Catches up on a backlog with one run for each day, and returns the table of messages.
 
     A chunk is due on the day by which it and all earlier chunks of its log have arrived. Each
-    message is stored with the `run_day` that completed it. Days that have been run are skipped.
+    message is stored with the `run_day` that completed it. The bookmarks decide what is new, so
+    this can be called again whenever the logs have grown, even within a day.
+
+    A run first records how far it is going to read each log. If it is interrupted, the next call
+    finishes exactly that run before it looks at anything that has arrived since.
     """
     spark = chunks.sparkSession
     table = Table(spark, f"{output}/messages", schemas.MESSAGES + ", run_day DATE")
 
-    def store(messages: DataFrame, day: str) -> None:
-        table.append(messages.withColumn("run_day", F.lit(day).cast("date")), day)
+    def store(messages: DataFrame, label: str) -> None:
+        day = F.lit(label.partition(".")[0]).cast("date")
+        table.append(messages.withColumn("run_day", day), label)
 
     scan = ResumableScan(spark, output, rules, store)
-    backlog = _by_due_day(chunks)
+    runs = Table(spark, f"{output}/runs", "log_id STRING, last_seq BIGINT")
+    for last in runs.commits.all()[-1:]:
+        if not scan.bookmarks.has_commit(last.label):
+            extents = join_salted(chunks, runs.read_commits(last.number, last.number), ["log_id"])
+            planned = extents.where(F.col("chunk_seq") <= F.col("last_seq"))
+            scan.run(planned.select(chunks.columns), last.label)
+
+    backlog = _by_due_day(chunks, scan.bookmarks.read())
     for (day,) in backlog.select("due_day").distinct().orderBy("due_day").collect():
-        scan.run(backlog.where(F.col("due_day") == day).drop("due_day"), day.isoformat())
+        due = backlog.where(F.col("due_day") == day).drop("due_day")
+        label = f"{day.isoformat()}.{runs.commits.last_number() + 1}"
+        runs.append(due.groupBy("log_id").agg(F.max("chunk_seq").alias("last_seq")), label)
+        scan.run(due, label)
     return table
 
 
-def _by_due_day(chunks: DataFrame) -> DataFrame:
-    """The chunks, laid out so that a run reads only those of its own `due_day`."""
+def _by_due_day(chunks: DataFrame, bookmarks: DataFrame) -> DataFrame:
+    """The chunks beyond the bookmarks, laid out so that a run reads only its own `due_day`."""
     spark = chunks.sparkSession
-    timed = add_running(arrange_chunks(chunks), earlier=max_before("ingest_time")).rows
-    due_day = F.to_date(F.greatest("earlier", "ingest_time")).alias("due_day")
+    places = bookmarks.select("log_id", F.col("last.chunk_seq").alias("scanned"), "last.heard_at")
+    is_new = F.isnull("scanned") | (F.col("chunk_seq") > F.col("scanned"))
+    fresh = arrange_chunks(chunks).join(places, "left").where(is_new)
+    timed = add_running(fresh, earlier=max_before("ingest_time")).rows
+    due_day = F.to_date(F.greatest("heard_at", "earlier", "ingest_time")).alias("due_day")
     due = timed.select(*chunks.columns, due_day)
     path = f"{scratch_folder(spark, 'backlog')}/chunks"
     due.write.partitionBy("due_day").parquet(path)

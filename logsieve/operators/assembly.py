@@ -44,6 +44,7 @@ def label_lines(
     columns: Sequence[Column | str] = ("line",),
     all_lines: bool = True,
     resolve: str = "leftmost",
+    margin: int = 0,
 ) -> DataFrame:
     """The numbered lines of all logs, each labelled with the message it belongs to.
 
@@ -51,11 +52,12 @@ def label_lines(
     `owed` (the lines the message still needs after this one), `in_traceback` and `columns`. These
     may use the chunk's columns, and the `line` with its `matches` and `rule`.
 
-    With `all_lines` off, only the lines of messages are returned.
+    With `all_lines` off, only the lines of messages are returned, and with a `margin` also at
+    least so many lines on either side of each.
     """
     from_start = arrange_chunks(chunks).with_columns(carried=start_of_log(), restart=F.lit(False))
-    labelled = label_blocks(from_start, rules, columns, all_lines, resolve)
-    return labelled if all_lines else labelled.where(F.isnotnull("head_line"))
+    labelled = label_blocks(from_start, rules, columns, all_lines, resolve, margin)
+    return labelled if all_lines or margin else labelled.where(F.isnotnull("head_line"))
 
 
 def start_of_log() -> Column:
@@ -70,6 +72,7 @@ def label_blocks(
     columns: Sequence[Column | str],
     all_lines: bool,
     resolve: str = "leftmost",
+    margin: int = 0,
 ) -> DataFrame:
     """`label_lines` for the result of `arrange_chunks`, continuing logs from where they stood.
 
@@ -85,7 +88,7 @@ def label_blocks(
     lines = lines.select("log_id", *columns, *spans.CONTROL_COLUMNS)
     kept = [field for field in lines.schema if field.name not in spans.CONTROL_COLUMNS]
     schema = StructType([*kept, *from_arrow_type(spans.STANDING)])
-    return lines.mapInArrow(partial(spans.label, all_lines=all_lines), schema)
+    return lines.mapInArrow(partial(spans.label, all_lines=all_lines, margin=margin), schema)
 
 
 def _classified_lines(chunks: Blocked, rules: RuleSet, resolve: str) -> DataFrame:

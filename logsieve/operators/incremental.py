@@ -47,6 +47,7 @@ def scan_instalment(
 ) -> Instalment:
     """Scans the chunks that lie beyond their log's bookmark. For the others, see `stale_chunks`.
 
+    `bookmarks` should hold only the chunks' own logs, since its open messages are all carried on.
     With `idle_after`, a chunk that arrives after a longer silence of its log does not continue an
     open message. That message ends, incomplete, with the lines it has. `keep_lines` is a condition
     on a chunk for its lines to be returned as well.

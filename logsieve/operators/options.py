@@ -43,9 +43,9 @@ def with_configs(chunks: Chunks, manifest: DataFrame) -> Blocked:
     return arrange_chunks(chunks).join(configured, "left").with_columns(usedb=F.lit(True))
 
 
-def tag_lines(lines: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Gives the lines of log files their log's task, attempt, executables and name, if listed."""
-    return lines.join(manifest.select(_LABELS), "log_id", "left")
+def log_tags(manifest: DataFrame) -> DataFrame:
+    """Each listed log's task, attempt, executables and name."""
+    return manifest.select(_LABELS)
 
 
 def lines_as_chunks(lines: DataFrame, manifest: DataFrame) -> Blocked:

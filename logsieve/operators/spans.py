@@ -85,6 +85,8 @@ class _Debts:
 
     def stop(self, start, debt, traceback, limit):
         """The position after the last line of a message that owes `debt` from `start` on."""
+        # No run of lines pays off more than its length, and a larger debt would overflow below.
+        debt = np.minimum(debt, self.width)
         target = self.balance[start] + debt
         place = np.searchsorted(self.by_balance, target * self.width + start)
         balance, position = np.divmod(self.by_balance.take(place, mode="clip"), self.width)
@@ -92,10 +94,13 @@ class _Debts:
         return np.minimum(np.where(traceback, settled, start + debt), limit)
 
 
-def label(batches: Iterable[pa.RecordBatch], all_lines: bool) -> Iterator[pa.RecordBatch]:
+def label(
+    batches: Iterable[pa.RecordBatch], all_lines: bool, margin: int = 0
+) -> Iterator[pa.RecordBatch]:
     """Replaces the control columns of a sorted partition by the fields of `STANDING`.
 
-    Unless `all_lines` is set, lines outside messages are dropped, except where a block may end.
+    Unless `all_lines` is set, lines outside messages are dropped, except where a block may end and
+    within `margin` lines of where a message is or may be.
     """
     standing = dict.fromkeys(STANDING.names, 0)
     for batch in filter(len, batches):
@@ -114,7 +119,10 @@ def label(batches: Iterable[pa.RecordBatch], all_lines: bool) -> Iterator[pa.Rec
         batch = batch.drop_columns(CONTROL_COLUMNS)
         for name, values in labels.items():
             batch = batch.append_column(name, pa.array(values))
-        yield batch if all_lines else batch.filter(~outside | np.append(opens[1:], True))
+        wanted = ~outside | np.append(opens[1:], True)
+        if margin:
+            wanted = np.convolve(wanted | opens, np.ones(2 * margin + 1))[margin:-margin] > 0
+        yield batch if all_lines else batch.filter(wanted)
 
 
 def _label_batch(batch: pa.RecordBatch, opens: np.ndarray, carried: dict) -> dict[str, np.ndarray]:

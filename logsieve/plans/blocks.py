@@ -12,14 +12,14 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from logsieve.plans.joins import join_null_safe
+from logsieve.plans.joins import broadcast_if_small, join_null_safe
+from logsieve.plans.scratch import materialize
 from logsieve.plans.settings import min_block_rows, shuffle_partitions
 
-# Upper bound on the number of cuts, and so on everything that is broadcast per block.
+# Upper bound on the number of cuts, and so on the rows of every table that has one per block.
 MAX_CUTS = 131_072
 
 _MIN_PARTITION_ROWS = 2_000
@@ -88,7 +88,7 @@ class Blocks:
         return self._into_lanes(copies)
 
     def _with_cuts(self, rows: DataFrame) -> DataFrame:
-        return join_null_safe(rows, F.broadcast(self.cuts), self.keys, "left")
+        return join_null_safe(rows, self.cuts, self.keys, "left")
 
     def _into_lanes(self, rows: DataFrame) -> DataFrame:
         lane = F.pmod(F.hash(*self.keys).cast("long") + F.col("block"), self.partitions).cast("int")
@@ -165,12 +165,10 @@ def _cut(whole: Blocks, sample: DataFrame, stride: int) -> Blocks:
         .groupBy(*whole.keys)
         .agg(F.sort_array(F.collect_set("position")).alias("cuts"), F.bool_or("tied").alias("tied"))
     )
-    table = cuts.toArrow()
-    if not table.num_rows:
+    cuts = materialize(cuts)
+    most_cuts, crowded = cuts.agg(F.max(F.size("cuts")), F.bool_or("tied")).first()
+    if most_cuts is None:
         return whole
-    return replace(
-        whole,
-        cuts=sample.sparkSession.createDataFrame(table, cuts.schema).drop("tied"),
-        most_cuts=pc.max(pc.list_value_length(table["cuts"])).as_py(),
-        crowded=pc.any(table["tied"]).as_py(),
-    )
+    # Order values may be long texts, so the number of cuts does not bound their bytes.
+    cuts = broadcast_if_small(cuts.drop("tied"))
+    return replace(whole, cuts=cuts, most_cuts=most_cuts, crowded=crowded)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logsieve.plans.joins import splittable
+from logsieve.plans.joins import join_salted, splittable
 from logsieve.plans.scratch import materialize
 
 
@@ -19,7 +19,7 @@ def resolve_forest(nodes: DataFrame, summed: Sequence[str] = ()) -> DataFrame:
     known = nodes.select(F.col("node").alias("parent"), F.lit(True).alias("climbing"))
     climbing = F.isnotnull("climbing")
     state = materialize(
-        nodes.join(known, "parent", "left").select(
+        join_salted(nodes, known, ["parent"], "left").select(
             "node",
             F.when(climbing, F.col("parent")).otherwise(F.col("node")).alias("reached"),
             climbing.cast("long").alias("depth"),
@@ -38,8 +38,8 @@ def resolve_forest(nodes: DataFrame, summed: Sequence[str] = ()) -> DataFrame:
 def _double_the_climb(state: DataFrame, summed: Sequence[str]) -> DataFrame:
     climbers = state.where("climbing")
     progress = F.struct("reached", "depth", "climbing").alias("ancestor")
-    ancestors = state.select(F.col("node").alias("ancestor_node"), progress)
-    moved = climbers.join(ancestors, F.col("reached") == F.col("ancestor_node")).select(
+    ancestors = state.select(F.col("node").alias("reached"), progress)
+    moved = join_salted(climbers, ancestors, ["reached"]).select(
         "node",
         "ancestor.reached",
         (F.col("depth") + F.col("ancestor.depth")).alias("depth"),

@@ -40,11 +40,7 @@ def splittable(lookup: DataFrame) -> DataFrame:
 
 
 def join_salted(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    null_safe: bool = False,
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """An inner, left, semi or anti join in which the hot keys of `rows` use many partitions.
 
@@ -52,10 +48,9 @@ def join_salted(
     adaptive execution this goes by rows rather than compressed bytes, at the price of reading a
     sample of `rows` first. The keys must have the same types on both sides.
     """
-    join = join_null_safe if null_safe else DataFrame.join
     hot_keys = _hot_keys(rows, keys)
     if hot_keys is None:
-        return join(rows, splittable(lookup), list(keys), how)
+        return rows.join(splittable(lookup), list(keys), how)
 
     def with_salts(table: DataFrame) -> DataFrame:
         tagged = table.join(F.broadcast(hot_keys), F.xxhash64(*keys) == F.col("hot_key"), "left")
@@ -66,7 +61,7 @@ def join_salted(
     every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
     scattered = with_salts(rows).withColumn("salt", salt).drop("salts")
     copies = with_salts(lookup).withColumn("salt", every_salt).drop("salts")
-    return join(scattered, copies, [*keys, "salt"], how).drop("salt")
+    return scattered.join(copies, [*keys, "salt"], how).drop("salt")
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from logsieve.plans.blocks import Blocked, Blocks, plan_blocks
-from logsieve.plans.joins import join_null_safe
+from logsieve.plans.joins import broadcast_if_small, join_null_safe
+from logsieve.plans.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -68,7 +69,8 @@ def add_running(blocked: Blocked, **columns: Running) -> Blocked:
         for name, spec in columns.items()
     }
     if blocks.any_split:
-        beyond = F.broadcast(_beyond_each_block(rows, blocks, columns))
+        beyond = _beyond_each_block(rows, blocks, columns)
+        beyond = broadcast_if_small(materialize(beyond))
         rows = join_null_safe(rows, beyond, [*blocks.keys, "block"], "left")
         for name in columns:
             parts[name].append(F.col("beyond")[name])
@@ -76,6 +78,18 @@ def add_running(blocked: Blocked, **columns: Running) -> Blocked:
     return Blocked(rows.withColumns(combined).drop("beyond"), blocks)
 
 
+def lower_medians(histogram: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each group's exact median `value` and its `total` count. Of two middle values, the lower.
+
+    `histogram` has each group's distinct values with their `count`.
+    """
+    sums = {"below": sum_before("count"), "above": sum_after("count")}
+    ranked = with_running(materialize(histogram), keys, [value], **sums)
+    below, count, above = F.col("below"), F.col("count"), F.col("above")
+    middle = ranked.where((below < count + above) & (below + count >= above))
+    return middle.select(*keys, (below + count + above).alias("total"), value)
+
+
 def _beyond_each_block(rows: DataFrame, blocks: Blocks, columns: dict[str, Running]) -> DataFrame:
     """One row for each block of a split group, so at most two for each cut."""
     totals = (

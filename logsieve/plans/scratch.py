@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,11 +13,16 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder that all executors can reach. It is removed when the application ends."""
-    folder = Folder(spark, f"{_checkpoint_folder(spark)}/{purpose}-{uuid.uuid4().hex}")
+    folder = _new_folder(spark, purpose)
     folder.create_temporary()
     return folder.path
 
 
+def passing_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
+    """Like `scratch_folder`, but removed as soon as the `with` block ends."""
+    return _new_folder(spark, purpose).created_for_now()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Computes the rows once and cuts their lineage, in a way that survives lost executors."""
     _checkpoint_folder(rows.sparkSession)
@@ -31,6 +37,10 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def _new_folder(spark: SparkSession, purpose: str) -> Folder:
+    return Folder(spark, f"{_checkpoint_folder(spark)}/{purpose}-{uuid.uuid4().hex}")
+
+
 def _checkpoint_folder(spark: SparkSession) -> str:
     """This application's folder under the configured one. Only a local run may go without."""
     context = spark.sparkContext

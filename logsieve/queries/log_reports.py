@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logsieve.analysis import audits, estimates, failures, logs, scans, timelines
+from logsieve.analysis import audits, estimates, failures, logs, measurements, scans, timelines
 from logsieve.operators.messages import accepted, post_messages
 from logsieve.queries.extraction import extract_messages
 from logsieve.sources.site import Site
@@ -20,6 +20,13 @@ def error_context(spark: SparkSession, folder: str) -> DataFrame:
     return logs.error_context(site.chunks, site.load_rules())
 
 
+def score_measurements(spark: SparkSession, folder: str) -> DataFrame:
+    """The numbers that rules cut out of lines, each with how unusual it is for its rule."""
+    site = Site(spark, folder)
+    readings = measurements.extract_readings(site.chunks, site.load_rules())
+    return measurements.score_readings(readings)
+
+
 def failed_log_tails(spark: SparkSession, folder: str) -> DataFrame:
     """The last ten lines of each failed task's log."""
     site = Site(spark, folder)

@@ -1,12 +1,4 @@
-WITH surviving AS (
-    SELECT *
-    FROM log_manifest
-    WHERE log_file IS NOT NULL AND coalesce(open_mode, 'w') IN ('w', 'a')
-    QUALIFY count(*) FILTER (coalesce(open_mode, 'w') = 'w') OVER (
-        PARTITION BY log_file ORDER BY opened_at, log_id
-        ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) = 0
-)
 SELECT s.log_file,
        row_number() OVER (PARTITION BY s.log_file ORDER BY opened_at, log_id, line_no) AS file_line,
        line
-FROM surviving s JOIN numbered_lines USING (log_id)
+FROM surviving_logs s JOIN numbered_lines USING (log_id)

@@ -6,12 +6,15 @@ WITH written AS (
            message AS text, message_lvl, head_line
     FROM stream_extract SEMI JOIN (FROM chunks WHERE writable AND usedb) USING (log_id)
 )
-SELECT log_id, count(*) FILTER (kind = 'line') AS archived_lines,
+SELECT log_id,
+       CASE WHEN NOT writable THEN 'refused' WHEN usedb THEN 'scanned' ELSE 'not_scanned' END
+           AS outcome,
+       count(*) FILTER (kind = 'line') AS archived_lines,
        sum(if(kind = 'line', length(text), 0))::BIGINT AS archived_chars,
        count(*) FILTER (kind = 'message') AS stored_messages,
        count(*) FILTER (kind = 'message' AND message_lvl = 1) AS stored_errors,
        sum(if(kind = 'message', length(text), 0))::BIGINT AS stored_chars,
        count(*) FILTER (kind = 'reject') AS rejected_messages,
        max(head_line) FILTER (kind = 'message') AS last_head_line
-FROM written
-GROUP BY log_id
+FROM (SELECT DISTINCT log_id, writable, usedb FROM chunks) LEFT JOIN written USING (log_id)
+GROUP BY ALL

@@ -1,4 +1,8 @@
-"""Jobs that read log files or write the archive and the message table, and lookups in it."""
+"""Jobs that read log files or write the archive and the message table, and lookups in it.
+
+The queries on an SQL database set up its tables, so it must be new. Without a JDBC URL it lives
+inside this process, which only a local session can use.
+"""
 
 from datetime import datetime
 
@@ -6,15 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsieve import schemas
+from logsieve.functions.times import zoneless
 from logsieve.jobs import finished_logs, maintenance
-from logsieve.jobs.archiving import archive_by_name
+from logsieve.jobs.archiving import archive_by_name, prune_archive, surviving_logs
 from logsieve.jobs.monitor import monitor_site
 from logsieve.jobs.resumable import scan_day_by_day
 from logsieve.operators import lookup, messages
-from logsieve.plans.joins import splittable
-from logsieve.plans.scratch import scratch_folder
+from logsieve.plans.joins import join_salted
+from logsieve.plans.scratch import materialize, passing_folder, scratch_folder
 from logsieve.queries.extraction import extract_messages
-from logsieve.sources.database import Database
+from logsieve.sources.archive import Archive
+from logsieve.sources.database import MESSAGE_TABLE, Database
 from logsieve.sources.log_folder import write_log_files
 from logsieve.sources.message_store import DatabaseStore, MessageStore
 from logsieve.sources.site import Site
@@ -22,6 +28,15 @@ from logsieve.sources.site import Site
 # Notices from before this time are past their retention, unless the caller names another.
 KEEP_NOTICES_FROM = datetime(2025, 3, 8)
 
+# Likewise the logs of tasks that succeeded before this time.
+KEEP_LOGS_FROM = datetime(2025, 3, 26)
+
+# Posts from this time on go to the database in a load of their own.
+SECOND_LOAD_FROM = datetime(2025, 3, 25)
+
+# What a strict site's message table demands of its rows.
+STRICT_CHECKS = ("task_id IS NOT NULL", "pfw_attempt_id IS NOT NULL", "message_lvl IN (1, 2, 3)")
+
 
 def monitor_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Archives, scans and stores every log by its own options, and reports on each."""
@@ -48,6 +63,19 @@ def archive_logs(spark: SparkSession, folder: str) -> DataFrame:
     return archive.read().toDF("log_file", "file_line", "line")
 
 
+def prune_log_archive(
+    spark: SparkSession, folder: str, cut_off: datetime = KEEP_LOGS_FROM
+) -> DataFrame:
+    """Builds the archive, frees the space of old logs of good tasks, and reports on each name."""
+    site = Site(spark, folder)
+    with_text = site.chunks.select("log_id").distinct()
+    logs = materialize(surviving_logs(site.manifest).join(with_text, "log_id"))
+    pruned = Archive(spark, scratch_folder(spark, "pruned"))
+    with passing_folder(spark, "archive") as unpruned:
+        archive = archive_by_name(site.chunks, site.manifest, site.load_filters(), unpruned)
+        return materialize(prune_archive(archive, logs, site.tasks, cut_off, pruned))
+
+
 def write_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Appends the messages of all logs to a copy of the message table."""
     store = _copied_store(Site(spark, folder))
@@ -86,18 +114,53 @@ def group_by_task(spark: SparkSession, folder: str) -> DataFrame:
 def store_messages_in_database(
     spark: SparkSession, folder: str, database_url: str | None = None
 ) -> DataFrame:
-    """Sets up a new SQL database, scans with the rules in it, and inserts the complete messages.
-
-    Without a JDBC URL the database lives inside this process, which only a local session can use.
-    """
-    site = Site(spark, folder)
-    database = Database(spark, database_url) if database_url else Database.embedded(spark)
+    """Scans with the rules in an SQL database, and inserts the complete messages there."""
+    site, database = Site(spark, folder), _database(spark, database_url)
     database.install(site.catalog)
     scanned = messages.extract_messages(site.chunks, database.catalog.load())
     DatabaseStore(database, scratch_folder(spark, "store")).append(scanned)
     return database.messages()
 
 
+def post_messages_to_database(
+    spark: SparkSession,
+    folder: str,
+    database_url: str | None = None,
+    second_load_from: datetime = SECOND_LOAD_FROM,
+) -> DataFrame:
+    """Adds the posted messages to an SQL table in two loads, each exactly once, and reads it back."""
+    posts, database = Site(spark, folder).posts, _database(spark, database_url)
+    database.create_message_table()
+    store = DatabaseStore(database, scratch_folder(spark, "store"))
+    is_early = F.col("ingest_time") < zoneless(second_load_from)
+    store.append(messages.post_messages(posts.where(is_early)), "first")
+    store.append(messages.post_messages(posts.where(~is_early)), "second")
+    return database.messages()
+
+
+def keep_database_refusals(
+    spark: SparkSession, folder: str, database_url: str | None = None
+) -> DataFrame:
+    """Offers all complete messages to a strict SQL table, and tells which it stored or refused."""
+    database = _database(spark, database_url)
+    database.create_message_table(STRICT_CHECKS)
+    store = DatabaseStore(database, scratch_folder(spark, "store"))
+    store.offer(extract_messages(spark, folder).where("complete"))
+    both = database.messages().unionByName(store.refusals.read(), allowMissingColumns=True)
+    is_stored = F.isnull("error_code").alias("stored")
+    return both.select(*schemas.LEGACY_MESSAGE_COLUMNS, is_stored, "error_code")
+
+
+def lookup_messages_in_database(
+    spark: SparkSession, folder: str, database_url: str | None = None
+) -> DataFrame:
+    """Puts the message table into an SQL database, and fetches the rows of the tasks asked for."""
+    site, database = Site(spark, folder), _database(spark, database_url)
+    database.create(MESSAGE_TABLE, site.messages)
+    database.execute(f"CREATE INDEX {MESSAGE_TABLE}_i ON {MESSAGE_TABLE} (task_id)")
+    return database.messages_for_tasks(site.table("task_ids"), MESSAGE_TABLE)
+
+
 def resume_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Scans the logs in daily runs, each going on from the place that the last one saved."""
     site = Site(spark, folder)
@@ -108,7 +171,7 @@ def upsert_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Merges a fresh scan into a copy of the message table, and tells each row's `origin`."""
     store = _copied_store(Site(spark, folder))
     changes = store.merge(extract_messages(spark, folder))
-    merged = store.messages.read().join(splittable(changes), schemas.MESSAGE_KEY, "left")
+    merged = join_salted(store.messages.read(), changes, schemas.MESSAGE_KEY, "left")
     return merged.select(*schemas.MESSAGE_COLUMNS, "origin").fillna("kept", "origin")
 
 
@@ -126,6 +189,10 @@ def compact_message_table(
     return maintenance.compact_messages(site.messages, path, keep_notices_from).messages
 
 
+def _database(spark: SparkSession, url: str | None) -> Database:
+    return Database(spark, url) if url else Database.embedded(spark)
+
+
 def _log_folder(site: Site) -> str:
     folder = scratch_folder(site.spark, "logs")
     write_log_files(site.table("log_files"), folder)

@@ -10,6 +10,7 @@ from logsieve.jobs.resumable import IdleRelease
 from logsieve.plans.scratch import scratch_folder
 from logsieve.sources.site import Site
 from logsieve.streaming import dashboards, extraction
+from logsieve.streaming.archiving import archive_live
 from logsieve.streaming.ordering import divert_late_chunks
 from logsieve.streaming.replay import FileReplay, TableReplay, play
 from logsieve.streaming.revision import extract_unordered
@@ -42,6 +43,15 @@ def stream_monitor_logs(spark: SparkSession, folder: str) -> DataFrame:
     return play(job, [chunks])
 
 
+def stream_archive_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """Archives text under each log's name as logs are opened and written, and reads it back."""
+    site = Site(spark, folder)
+    openings = _by_time(site.manifest, "opened_at")
+    chunks = TableReplay(site.chunks, F.col("chunk_seq"), not_before=openings.schedule)
+    job = archive_live(openings.stream, chunks.stream, site.load_filters(), _output(spark))
+    return play(job, [openings, chunks])
+
+
 def stream_idle_flush(spark: SparkSession, folder: str) -> DataFrame:
     """Extracts live, releasing a half-finished message after a silence and at the input's end."""
     site = Site(spark, folder)

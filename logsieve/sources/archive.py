@@ -53,14 +53,20 @@ class Archive(Table):
     def sizes(self) -> DataFrame:
         """Each `name` with its number of `lines` and of `chars`, not counting line feeds."""
         return (
-            self._current_rows(self._live_commits())
+            self._current_rows(self.commits.live())
             .groupBy("name")
             .agg(F.count("*").alias("lines"), F.sum(F.length("line")).alias("chars"))
         )
 
+    def merge_recent(self) -> None:
+        """Does nothing: archived text is written once, and again only by `compact`."""
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        return rows
+
     def _numbered(self, wanted: Column) -> DataFrame:
-        commits = self._live_commits()
-        lines = self._current_rows(commits).where(wanted)
+        commits = self.commits.live()
+        lines = self._current_rows(commits, wanted)
         return (_end_to_end(lines) if len(commits) > 1 else lines).select(self.schema.names)
 
     def _write_rows(self, rows: DataFrame, path: str) -> None:

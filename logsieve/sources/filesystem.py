@@ -1,5 +1,9 @@
 """The few folder operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -7,7 +11,8 @@ class Folder:
     """A folder at a path or URI as Spark understands it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._hadoop = spark.sparkContext._jvm.org.apache.hadoop
+        self._jvm = spark.sparkContext._jvm
+        self._hadoop = self._jvm.org.apache.hadoop
         given = self._hadoop.fs.Path(path)
         self._system = given.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._location = self._system.makeQualified(given)
@@ -18,7 +23,28 @@ class Folder:
         if not self._system.exists(self._location):
             return []
         paths = self._hadoop.fs.FileUtil.stat2Paths(self._system.listStatus(self._location))
-        return sorted(path.getName() for path in paths)
+        # One string for all paths, since each call into the JVM is a round trip.
+        joined = self._jvm.scala.collection.mutable.ArraySeq.make(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
+
+    def has(self, name: str) -> bool:
+        """Whether there is an entry at a path below the folder."""
+        return self._system.exists(self._hadoop.fs.Path(self._location, name))
+
+    def claim(self, name: str) -> bool:
+        """Creates an empty file, and tells whether this call was the one that created it."""
+        path = self._hadoop.fs.Path(self._location, name)
+        self._system.mkdirs(path.getParent())
+        if self.path.startswith("file:"):
+            # Hadoop's local file system would check first and create afterwards.
+            return self._jvm.java.io.File(path.toUri()).createNewFile()
+        try:
+            self._system.create(path, False).close()
+        except Py4JJavaError:
+            if not self._system.exists(path):
+                raise
+            return False
+        return True
 
     def create(self) -> None:
         """Creates the folder and its parents, unless they exist."""
@@ -31,6 +57,15 @@ class Folder:
         self.create()
         self._system.deleteOnExit(self._location)
 
+    @contextmanager
+    def created_for_now(self) -> Iterator[str]:
+        """Creates the folder, which must be new, and removes it again at the end of the block."""
+        self.create_temporary()
+        try:
+            yield self.path
+        finally:
+            self._system.delete(self._location, True)
+
     def move_to(self, path: str) -> None:
         """Renames the folder, so that its files appear at the new path all at once."""
         target = self._hadoop.fs.Path(path)

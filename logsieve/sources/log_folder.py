@@ -1,13 +1,16 @@
 """Folders of finished plain-text logs, in which a file's name is its `log_id`."""
 
-from collections.abc import Collection
+import re
+from collections.abc import Sequence
 from functools import partial
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logsieve.functions.text import lines_of
+from logsieve.plans.settings import overridden
 from logsieve.sources import plain_files
 from logsieve.sources.filesystem import Folder
 
@@ -18,6 +21,8 @@ MAX_FILES_PER_BATCH = 10_000
 
 _FILE_LISTING = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
+_PATHS_LISTED_DIRECTLY = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
@@ -33,57 +38,85 @@ def write_log_files(files: DataFrame, folder: str) -> int:
     return readable.mapInArrow(write, "files BIGINT").agg(F.sum("files")).first()[0] or 0
 
 
-def list_logs(spark: SparkSession, folder: str) -> DataFrame:
-    """The `log_id` of each file that is not empty. No file is opened."""
-    return spark.read.format("binaryFile").load(folder).select(_log_id().alias("log_id"))
+def list_logs(spark: SparkSession, folder: str, names: Sequence[str] | None = None) -> DataFrame:
+    """The `log_id` of each file, or of the named ones, even if it is empty. No file is opened."""
+    if names is None:
+        names = [name for name in Folder(spark, folder).names() if not name.startswith(("_", "."))]
+    files = spark.createDataFrame(pa.table({"name": pa.array(names, pa.string())}))
+    return files.select(_log_id(F.col("name")).alias("log_id"))
 
 
 def watch_log_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream of the `log_id` of each file that lands, at most `MAX_FILES_PER_BATCH` at a time."""
+    """A stream that has a batch whenever files land, with at most `MAX_FILES_PER_BATCH` of them."""
     # A finished log may be moved in long after it was last written to.
     options = {"maxFilesPerTrigger": MAX_FILES_PER_BATCH, "maxFileAge": "36500d"}
-    files = spark.readStream.load(folder, "binaryFile", _FILE_LISTING, **options)
-    return files.select(_log_id().alias("log_id"))
+    return spark.readStream.load(folder, "binaryFile", _FILE_LISTING, **options).select("path")
+
+
+def landed_files(spark: SparkSession, checkpoint: str, batch_id: int) -> list[str]:
+    """The names of the files in one batch of `watch_log_folder`.
+
+    They come from the stream's own record in its checkpoint, since an empty file gives no row.
+    """
+    record = f"{checkpoint}/sources/0/{batch_id}{{,.compact}}"
+    entries = spark.read.schema("path STRING, batchId BIGINT").json(record)
+    paths = entries.where(F.col("batchId") == batch_id).select("path").collect()
+    return [unquote(row.path.rpartition("/")[2]) for row in paths]
 
 
 def read_log_folder(
     spark: SparkSession,
     folder: str,
-    log_ids: Collection[str] | None = None,
+    names: Sequence[str] | None = None,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
+    tags: DataFrame | None = None,
 ) -> DataFrame:
     """One row for each line of all files, or of the named ones: `log_id`, `chunk_seq` and `text`.
 
-    Only line feeds end a line, and `chunk_seq` counts from 1. Large files are read in splits.
+    Only line feeds end a line, and `chunk_seq` counts from 1. Bytes that are not UTF-8 become
+    U+FFFD. Large files are read in splits, with the same result. The other columns of `tags`, a
+    table with a row per `log_id`, are added while there is still one row for each file or split.
     """
-    size, log_id = F.col("_metadata.file_size"), _log_id().alias("log_id")
-    wanted = F.lit(True) if log_ids is None else _log_id().isin(*log_ids)
-    split_start = F.col("_metadata.file_block_start").alias("split_start")
-    small = spark.read.text(folder, wholetext=True).where(wanted & (size <= whole_file_bytes))
-    large = spark.read.text(folder, lineSep="\n").where(wanted & (size > whole_file_bytes))
-    return _lines_of_whole_files(small.select(log_id, "value")).unionByName(
-        _lines_of_splits(large.select(log_id, "value", size, split_start))
-    )
+    paths = [folder] if names is None else [f"{folder}/{_without_globs(name)}" for name in names]
+    # Spark would start a task for each named file just to ask for its size.
+    with overridden(spark, {_PATHS_LISTED_DIRECTLY: str(MAX_FILES_PER_BATCH)}):
+        whole, by_line = spark.read.text(paths, wholetext=True), spark.read.text(paths, lineSep="\n")
+    # Spark reports the name as it would stand in a URI, which is a second encoding.
+    log_id = _log_id(_decoded(F.col("_metadata.file_name"))).alias("log_id")
+    size, split_start = F.col("_metadata.file_size"), F.col("_metadata.file_block_start")
+    small = whole.where(size <= whole_file_bytes).select(log_id, "value")
+    large = by_line.where(size > whole_file_bytes)
+    large = large.select(log_id, "value", size, split_start.alias("split_start"))
+    lines = _lines_of_whole_files(_tagged(small, tags)), _lines_of_splits(large, tags)
+    columns = ["log_id", "chunk_seq", "text", *(tags.drop("log_id").columns if tags else [])]
+    return DataFrame.union(*(part.select(columns) for part in lines))
 
 
-def _log_id() -> Column:
-    def decoded(name: Column) -> Column:
-        return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
+def _without_globs(name: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name)
 
-    # Spark reports the name as it would stand in a URI, which is a second encoding.
-    name = decoded(F.col("_metadata.file_name"))
-    return F.when(name == plain_files.EMPTY_NAME, "").otherwise(decoded(name))
+
+def _decoded(name: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
+
+
+def _log_id(name: Column) -> Column:
+    return F.when(name == plain_files.EMPTY_NAME, "").otherwise(_decoded(name))
+
+
+def _tagged(rows: DataFrame, tags: DataFrame | None) -> DataFrame:
+    return rows if tags is None else rows.join(tags, "log_id", "left")
 
 
 def _lines_of_whole_files(files: DataFrame) -> DataFrame:
     text = F.col("value")
     unterminated = F.when(text.endswith("\n"), F.left(text, F.length(text) - 1)).otherwise(text)
-    lines = files.where(text != "").select("log_id", F.posexplode(lines_of(unterminated)))
-    chunk_seq = F.col("pos").cast("long") + 1
-    return lines.select("log_id", chunk_seq.alias("chunk_seq"), F.col("col").alias("text"))
+    valid = files.where(text != "").withColumn("value", F.make_valid_utf8(text))
+    lines = valid.select("*", F.posexplode(lines_of(unterminated)).alias("position", "text"))
+    return lines.withColumn("chunk_seq", F.col("position").cast("long") + 1)
 
 
-def _lines_of_splits(lines: DataFrame) -> DataFrame:
+def _lines_of_splits(lines: DataFrame, tags: DataFrame | None) -> DataFrame:
     """Numbers lines within their split, and adds the number of lines in the earlier splits."""
     split = ["log_id", "split_start"]
     extents = lines.groupBy(split).agg(
@@ -99,7 +132,8 @@ def _lines_of_splits(lines: DataFrame) -> DataFrame:
         (F.col("file_size") > F.sum("bytes").over(file)).alias("had_mark"),
     )
     in_split = F.row_number().over(Window.partitionBy(split).orderBy("read_order"))
-    placed = lines.withColumn("read_order", F.monotonically_increasing_id()).join(offsets, split)
+    in_order = lines.withColumn("read_order", F.monotonically_increasing_id())
+    placed = in_order.join(_tagged(offsets, tags), split)
     numbered = placed.withColumn("chunk_seq", F.col("lines_before") + in_split)
     mark = F.when(F.col("had_mark") & (F.col("chunk_seq") == 1), _BYTE_ORDER_MARK).otherwise("")
-    return numbered.select("log_id", "chunk_seq", F.concat(mark, "value").alias("text"))
+    return numbered.withColumn("text", F.concat(mark, F.make_valid_utf8("value")))

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from logsieve import schemas
 from logsieve.operators.messages import accepted, reject_reason, rejected
-from logsieve.plans.joins import splittable
+from logsieve.plans.joins import join_salted
 from logsieve.plans.scratch import materialize
 from logsieve.schemas import MESSAGE_KEY
 from logsieve.sources.database import Database
+from logsieve.sources.message_load import REFUSED_MESSAGES, load_messages
 from logsieve.sources.table import Table
 
 
@@ -24,6 +25,7 @@ class MessageStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
+        self.folder = folder
         self.messages = message_table(spark, f"{folder}/messages")
         self.rejects = Table(spark, f"{folder}/rejects", schemas.REJECTED_MESSAGES, key=["log_id"])
 
@@ -60,20 +62,27 @@ class DatabaseStore:
     """Like `MessageStore`, with the messages in an SQL database and the `rejects` in `folder`.
 
     The database's table cannot mark a message as incomplete, so such messages are rejected too.
+    Rows that the database itself turns down are kept in `refusals`, with its error.
     """
 
     def __init__(self, database: Database, folder: str):
         self.database = database
         self.rejects = Table(database.spark, f"{folder}/rejects", schemas.REJECTED_MESSAGES)
+        self.refusals = Table(database.spark, f"{folder}/refusals", REFUSED_MESSAGES)
 
     def append(self, candidates: DataFrame, label: str | None = None) -> None:
         """Adds the messages, leaving all stored rows as they are."""
         reason = F.coalesce(reject_reason(), F.when(~F.col("complete"), "incomplete"))
         judged = materialize(candidates.withColumn("reject_reason", reason))
         self.rejects.append(judged.where(F.isnotnull("reject_reason")), label)
-        self.database.insert_messages(judged.where(F.isnull("reject_reason")), label)
+        self.offer(judged.where(F.isnull("reject_reason")), label)
+
+    def offer(self, messages: DataFrame, label: str | None = None) -> None:
+        """Adds the messages unchecked, leaving it to the database's constraints to refuse some."""
+        load_messages(self.database, messages, self.refusals.append, label)
 
 
 def _merge(table: Table, rows: DataFrame, label: str | None) -> None:
-    of_same_logs = table.read().join(splittable(rows.select("log_id").distinct()), "log_id", "semi")
-    table.upsert(rows.unionByName(of_same_logs.join(rows, MESSAGE_KEY, "anti")), label)
+    of_same_logs = materialize(table.read_matching(rows))
+    others = join_salted(of_same_logs, rows.select(MESSAGE_KEY), MESSAGE_KEY, "anti")
+    table.upsert(rows.unionByName(others), label)

@@ -1,38 +1,25 @@
 """Parquet output that changes all at once or not at all, so that jobs can be rerun safely."""
 
 import logging
-import re
 import uuid
 from collections.abc import Sequence
 from functools import reduce
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from logsieve.plans.joins import splittable
+from logsieve.plans.joins import join_salted
+from logsieve.sources.commits import Commit, Commits, check_label
 from logsieve.sources.filesystem import Folder
 
 log = logging.getLogger(__name__)
 
-_LABEL = r"[\w.-]+"
-_COMMIT_FOLDER = re.compile(rf"commit=(\d+)-([a-z]+)-({_LABEL})")
+# This many commits of similar age are merged into one.
+_COMMITS_PER_MERGE = 16
 
-# Readers pay a join for commits that supersede rows, so this many are folded into a snapshot.
-_MAX_SUPERSEDING_COMMITS = 32
-
-
-class Commit(NamedTuple):
-    """One change of a table. The names of commits sort in the order in which they were made."""
-
-    number: int
-    kind: str
-    label: str
-
-    @property
-    def name(self) -> str:
-        return f"{self.number:010d}-{self.kind}-{self.label}"
+# Up to this many values become a filter that reaches the files. More are joined.
+_MAX_PUSHED_VALUES = 10_000
 
 
 class Table:
@@ -40,7 +27,8 @@ class Table:
 
     A commit is written out of sight and then renamed into place. Stored files are never changed or
     removed: a commit that replaces rows only records their `key`, and `read` leaves them out. Rows
-    with a null key are never replaced.
+    with a null key are never replaced. A commit writes only its own rows. Older ones are rewritten
+    only by `compact` and `merge_recent`.
 
     A commit is skipped if the table already has one with the same `label`, which makes a repeated
     run or micro-batch harmless. Jobs may append at the same time, but a commit of any other kind
@@ -51,26 +39,43 @@ class Table:
         self.spark = spark
         self.schema = StructType.fromDDL(schema)
         self.key = list(key)
-        self._folder = Folder(spark, path)
-        self.path = self._folder.path
+        self.commits = Commits(Folder(spark, path))
+        self.path = self.commits.folder.path
 
     def read(self) -> DataFrame:
         """The current rows. Later commits do not change what this DataFrame returns."""
-        return self._current_rows(self._live_commits()).select(self.schema.names)
+        return self._current_rows(self.commits.live()).select(self.schema.names)
+
+    def read_matching(self, rows: DataFrame) -> DataFrame:
+        """The current rows whose first key column, a string, has a value that occurs in `rows`.
+
+        Merged commits are sorted by key, so for a few values most of their pages are skipped.
+        """
+        if not self.exists():
+            return self.read()
+        name = self.key[0]
+        values = rows.select(name).dropna().distinct()
+        listed = values.limit(_MAX_PUSHED_VALUES + 1).toArrow()[name].to_pylist()
+        if len(listed) > _MAX_PUSHED_VALUES:
+            return join_salted(self.read(), values, [name], "semi")
+        literals = ", ".join(f"STRING(X'{value.encode().hex()}')" for value in listed) or "NULL"
+        wanted = F.expr(f"`{name}` IN ({literals})")
+        return self._current_rows(self.commits.live(), wanted).select(self.schema.names)
 
     def read_commits(self, first: int, last: int) -> DataFrame:
-        """The rows that a range of commits added, as they were written."""
-        in_range = (commit for commit in self._commits() if first <= commit.number <= last)
-        adding = [commit for commit in in_range if commit.kind != "snapshot"]
-        return self._read_rows(self._paths(adding)).select(self.schema.names)
+        """The rows that a range of commits added, as they were written, and their `commit_no`."""
+        in_range = (commit for commit in self.commits.all() if first <= commit.number <= last)
+        rows = self._read_rows(self._paths([one for one in in_range if not one.is_rewrite]))
+        number = F.substring_index("commit", "-", 1).cast("long")
+        return rows.select(*self.schema.names, number.alias("commit_no"))
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return bool(self._commits())
+        return bool(self.commits.all())
 
     def has_commit(self, label: str) -> bool:
         """Whether a commit with the label has been made."""
-        return any(commit.label == label for commit in self._commits())
+        return self.commits.labelled(label) is not None
 
     def append(self, rows: DataFrame, label: str | None = None) -> int:
         """Adds the rows, and returns the number of their commit."""
@@ -79,16 +84,32 @@ class Table:
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Adds the rows in place of all stored rows with the same keys."""
         self._commit("upsert", rows, label)
-        self._compact_if_due()
 
     def replace(self, keys: DataFrame, rows: DataFrame, label: str | None = None) -> None:
         """Removes the stored rows that have any of the keys, and adds the rows."""
         self._commit("replace", rows, label, keys.select(self.key).distinct())
-        self._compact_if_due()
 
     def compact(self) -> None:
-        """Writes the current rows as one commit. The files of earlier ones are not read again."""
-        self._commit("snapshot", self.read(), None)
+        """Writes all current rows as one commit. The files of earlier ones are not read again."""
+        based_on = self.commits.last_number()
+        self._commit("snapshot", self._clustered(self.read()), None, based_on=based_on)
+
+    def merge_recent(self) -> None:
+        """Merges the latest commits once there are many of them, as a stream does after each batch.
+
+        Only commits that stand for a similar number of batches are merged. So a row that does not
+        change is rewritten ever more rarely, and readers open a logarithmic number of commits.
+        """
+        live = self.commits.live()
+        recent = live[-_COMMITS_PER_MERGE:]
+        spans = [commit.number - commit.since + 1 for commit in recent]
+        if len(recent) < _COMMITS_PER_MERGE or spans[0] >= _COMMITS_PER_MERGE * spans[-1]:
+            return
+        rows = self._clustered(self._current_rows(recent).select(self.schema.names))
+        keys = self._superseding([commit for commit in recent if commit != live[0]])
+        label = f"{recent[0].since}.{uuid.uuid4().hex}"
+        self._commit("merge", rows, label, keys.select(self.key).distinct(), live[-1].number)
+        self.merge_recent()
 
     def _write_rows(self, rows: DataFrame, path: str) -> None:
         rows.write.parquet(path)
@@ -98,63 +119,54 @@ class Table:
         reader = self.spark.read.schema(StructType(self.schema.fields[:]).add("commit", "string"))
         return reader.option("basePath", self.path).parquet(*paths) if paths else reader.parquet()
 
-    def _commits(self) -> list[Commit]:
-        folders = filter(None, map(_COMMIT_FOLDER.fullmatch, self._folder.names()))
-        return [Commit(int(folder[1]), folder[2], folder[3]) for folder in folders]
-
-    def _live_commits(self) -> list[Commit]:
-        commits = self._commits()
-        snapshots = (place for place, commit in enumerate(commits) if commit.kind == "snapshot")
-        return commits[max(snapshots, default=0) :]
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """The rows by key. The hash lets a hot key span several files."""
+        return rows.orderBy(*self.key, F.xxhash64(*rows.columns))
 
-    def _paths(self, commits: list[Commit], kind: str | None = None) -> list[str]:
-        return [f"{self.path}/commit={one.name}" for one in commits if kind in (None, one.kind)]
+    def _paths(self, commits: list[Commit], *kinds: str) -> list[str]:
+        return [self.commits.path_of(one) for one in commits if not kinds or one.kind in kinds]
 
-    def _current_rows(self, commits: list[Commit]) -> DataFrame:
+    def _current_rows(self, commits: list[Commit], wanted: Column | None = None) -> DataFrame:
         rows = self._read_rows(self._paths(commits))
-        superseded = []
-        if upserts := self._paths(commits[1:], "upsert"):
-            superseded.append(self._read_rows(upserts).select(*self.key, "commit"))
-        if replaces := self._paths(commits[1:], "replace"):
-            reader = self.spark.read.schema(rows.select(*self.key, "commit").schema)
-            superseded.append(reader.parquet(*map(_keys_folder, replaces)))
-        if not superseded:
+        if wanted is not None:
+            rows = rows.where(wanted)
+        if all(commit.kind == "append" for commit in commits[1:]):
             return rows
-        latest = reduce(DataFrame.union, superseded).groupBy(self.key).agg(F.max("commit"))
-        latest = latest.toDF(*(f"new_{name}" for name in [*self.key, "commit"]))
-        outdated = [F.col(name) == F.col(f"new_{name}") for name in self.key]
-        outdated.append(F.col("commit") < F.col("new_commit"))
-        return rows.join(splittable(latest), outdated, "left_anti")
+        valid_from = F.max("commit").alias("valid_from")
+        renewed = self._superseding(commits[1:]).groupBy(self.key).agg(valid_from)
+        marked = join_salted(rows, renewed, self.key, "left")
+        return marked.where(F.isnull("valid_from") | (F.col("commit") >= F.col("valid_from")))
+
+    def _superseding(self, commits: list[Commit]) -> DataFrame:
+        """The keys whose older rows each `commit` replaces."""
+        keys = [self._read_rows(self._paths(commits, "upsert")).select(*self.key, "commit")]
+        if recorded := self._paths(commits, "replace", "merge"):
+            reader = self.spark.read.schema(keys[0].schema)
+            keys.append(reader.parquet(*map(_keys_folder, recorded)))
+        return reduce(DataFrame.union, keys)
 
     def _commit(
-        self, kind: str, rows: DataFrame, label: str | None, keys: DataFrame | None = None
+        self,
+        kind: str,
+        rows: DataFrame,
+        label: str | None,
+        keys: DataFrame | None = None,
+        based_on: int | None = None,
     ) -> Commit:
         self._check_schema(rows)
-        if label is not None and not re.fullmatch(_LABEL, label):
-            raise ValueError(f"A label may hold only letters, digits, '_', '.' and '-': {label!r}")
-        attempt, earlier = uuid.uuid4().hex, self._commits()
-        for commit in earlier:
-            if commit.label == label:
-                log.info("%s has a commit %s already", self.path, label)
-                return commit
-
-        commit = Commit(_next_number(earlier), kind, label or attempt)
+        attempt = uuid.uuid4().hex
+        label = attempt if label is None else check_label(label)
+        if earlier := self.commits.labelled(label):
+            log.info("%s has a commit %s already", self.path, label)
+            return earlier
+
+        based_on = self.commits.last_number() if based_on is None else based_on
+        commit = Commit(based_on + 1, kind, label)
         staged = Folder(self.spark, f"{self.path}/_staged/{attempt}")
         self._write_rows(rows.select(self.schema.names), staged.path)
-        if keys is not None and earlier:
+        if keys is not None and based_on:
             keys.withColumn("commit", F.lit(commit.name)).write.parquet(_keys_folder(staged.path))
-
-        if (meanwhile := self._commits()) != earlier:
-            if kind != "append":
-                raise RuntimeError(f"Another job wrote to {self.path} during this {kind}")
-            commit = commit._replace(number=_next_number(meanwhile))
-        staged.move_to(*self._paths([commit]))
-        return commit
-
-    def _compact_if_due(self) -> None:
-        superseding = sum(commit.kind != "append" for commit in self._live_commits()[1:])
-        if superseding >= _MAX_SUPERSEDING_COMMITS:
-            self.compact()
+        return self.commits.publish(commit, staged)
 
     def _check_schema(self, rows: DataFrame) -> None:
         declared = {(field.name, field.dataType.simpleString()) for field in self.schema}
@@ -165,9 +177,5 @@ class Table:
             )
 
 
-def _next_number(commits: list[Commit]) -> int:
-    return commits[-1].number + 1 if commits else 1
-
-
 def _keys_folder(commit_path: str) -> str:
     return f"{commit_path}/_replaced/keys"

@@ -1,4 +1,7 @@
-"""Live counts, alerts and evidence, on Spark's own stateful operators."""
+"""Live counts, alerts and evidence, on Spark's own stateful operators.
+
+Rows that are later than a job's `lateness` are dropped. `streaming.job.follow` counts them and warns.
+"""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -84,15 +87,18 @@ def attach_evidence(
     output: str,
     look_back: timedelta = timedelta(minutes=5),
     lateness: timedelta = timedelta(hours=1),
+    lanes: int = 8,
 ) -> StreamJob:
     """Pairs each posted error with the chunks in which its task printed an error shortly before.
 
     The join is on task and time slot, so that a busy task is spread over partitions and a report
-    meets only the chunks near it.
+    meets only the chunks near it. A storm within one slot is dealt out to `lanes` partitions, to
+    each of which the far fewer reports are copied.
     """
     evidence = _chunks_with_hits(chunks, rules, lateness, only_level=ERROR).select(
         "task_id",
         time_slot(F.col("ingest_time"), look_back).alias("slot"),
+        F.pmod(F.hash(*CHUNK_KEY), lanes).alias("lane"),
         *CHUNK_KEY,
         F.col("ingest_time").alias("printed_at"),
         F.col("first_hit").alias("error_line"),
@@ -106,7 +112,8 @@ def attach_evidence(
     reports = once_each(posted, ["task_id"], "reported", lateness)
     pairs = (
         reports.withColumn("slot", F.explode(F.array(slot - 1, slot)))
-        .join(evidence, ["task_id", "slot"])
+        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+        .join(evidence, ["task_id", "slot", "lane"])
         .where(F.col("arrived").between(reported - F.lit(look_back), reported))
         .select("task_id", "posted_at", *CHUNK_KEY, "printed_at", "error_line")
     )
@@ -156,5 +163,6 @@ def _keep_current(aggregate: DataFrame, key: Sequence[str], output: str, name: s
             changed.write.format("noop").mode("append").save()
         else:
             table.upsert(changed, label)
+            table.merge_recent()
 
     return StreamJob(for_each_batch(aggregate, output, upsert).outputMode("update"), table.read)

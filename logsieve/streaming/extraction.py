@@ -10,15 +10,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from logsieve.jobs.finished_logs import scan_new_files
-from logsieve.jobs.reporting import output_totals
+from logsieve.jobs.reporting import COUNTS, outcome, output_totals
 from logsieve.jobs.resumable import IdleRelease, ManifestReader, ResumableScan
 from logsieve.operators.messages import post_messages
+from logsieve.operators.options import has_valid_mode, log_options
+from logsieve.plans.scratch import materialize
 from logsieve.rules import RuleSet
 from logsieve.sources.archive import Archive
 from logsieve.sources.database import Database
-from logsieve.sources.log_folder import read_log_folder, watch_log_folder
+from logsieve.sources.log_folder import landed_files, watch_log_folder
 from logsieve.sources.message_store import DatabaseStore, MessageStore, message_table
-from logsieve.streaming.job import StreamJob, for_each_batch
+from logsieve.sources.table import Table
+from logsieve.streaming.job import StreamJob, batch_number, for_each_batch, progress_folder
 
 
 @dataclass(frozen=True)
@@ -56,30 +59,55 @@ def monitor_live(
     output: str,
     idle: IdleRelease | None = None,
     read_manifest: ManifestReader | None = None,
+    database: Database | None = None,
 ) -> ScanJob:
     """Like `extract_live`, but feeds the `archive`, `messages` and `rejects` together.
 
-    With `read_manifest` it heeds each log's own options. Its result is each log's totals.
+    Its result is each log's totals. With `read_manifest` it heeds each log's own options, and
+    records its `outcome` as `monitor_logs` does, so that a refused log shows too. With a `database`,
+    the complete messages are inserted there as well.
     """
     spark = chunks.sparkSession
     archive, store = Archive(spark, f"{output}/archive"), MessageStore(spark, output)
-    scan = ResumableScan(spark, output, rules, store.append, archive, idle, read_manifest)
-    writer = for_each_batch(chunks, output, scan.receive)
-    return ScanJob(writer, lambda: output_totals(archive, store), scan)
+    outcomes = Table(spark, f"{output}/outcomes", "log_id STRING, outcome STRING", key=["log_id"])
+    in_database = database and DatabaseStore(database, output)
+
+    def keep(messages: DataFrame, label: str) -> None:
+        commit = store.append(messages, label)
+        if in_database:
+            in_database.offer(store.messages.read_commits(commit, commit).where("complete"), label)
+
+    scan = ResumableScan(spark, output, rules, keep, archive, idle)
+    if read_manifest is None:
+        writer = for_each_batch(chunks, output, scan.receive)
+        return ScanJob(writer, lambda: output_totals(archive, store), scan)
+
+    def receive(batch: DataFrame, label: str) -> None:
+        logs = materialize(log_options(batch, read_manifest()))
+        outcomes.upsert(logs.select("log_id", outcome().alias("outcome")), label)
+        scan.receive(batch, label, logs.where(has_valid_mode()))
+        outcomes.merge_recent()
+
+    def report() -> DataFrame:
+        totals = output_totals(archive, store)
+        return outcomes.read().join(totals, "log_id", "left").fillna(0, COUNTS)
+
+    return ScanJob(for_each_batch(chunks, output, receive), report, scan)
 
 
 def scan_landing_files(
     spark: SparkSession, folder: str, read_manifest: ManifestReader, rules: RuleSet, output: str
 ) -> StreamJob:
     """Scans each finished log once as it lands in the folder, as `scan_log_folder` does."""
+    store = MessageStore(spark, output)
 
-    def scan(batch: DataFrame, label: str) -> None:
+    def scan(_: DataFrame, label: str) -> None:
         # The source limits how many names a batch has.
-        lines = read_log_folder(spark, folder, [file.log_id for file in batch.collect()])
-        scan_new_files(lines, read_manifest(), rules, output, label)
+        names = landed_files(spark, progress_folder(output), batch_number(label))
+        scan_new_files(folder, names, read_manifest(), rules, store, label)
 
     writer = for_each_batch(watch_log_folder(spark, folder), output, scan)
-    return StreamJob(writer, MessageStore(spark, output).messages.read)
+    return StreamJob(writer, store.messages.read)
 
 
 def store_posts(posts: DataFrame, output: str) -> StreamJob:

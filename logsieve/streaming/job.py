@@ -1,11 +1,16 @@
 """What all streaming jobs share: their source, their progress and their labelled micro-batches."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+log = logging.getLogger(__name__)
+
+_REPORT_SECONDS = 10
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -19,9 +24,22 @@ class StreamJob:
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return self.writer.trigger(**trigger).start()
 
-    def catch_up(self) -> None:
-        """Processes the input that has arrived, and waits for that."""
-        self.start().awaitTermination()
+    def catch_up(self) -> int:
+        """Processes the input that has arrived, and waits for that as `follow` does."""
+        return follow(self.start())
+
+
+def follow(running: StreamingQuery) -> int:
+    """Waits for a stream to end. Warns of the rows that its watermarks drop, and counts them."""
+    dropped, reported, ended = 0, -1, False
+    while not ended:
+        ended = running.awaitTermination(_REPORT_SECONDS)
+        for batch in running.recentProgress:
+            late = sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
+            if late and batch.batchId > reported:
+                log.warning("Batch %d dropped %d rows that came too late", batch.batchId, late)
+                dropped, reported = dropped + late, batch.batchId
+    return dropped
 
 
 def read_stream(spark: SparkSession, folder: str, schema: str) -> DataFrame:
@@ -29,9 +47,19 @@ def read_stream(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return spark.readStream.schema(schema).parquet(folder, recursiveFileLookup=True)
 
 
+def progress_folder(output: str) -> str:
+    """Where the job that writes to `output` keeps its checkpoint."""
+    return f"{output}/progress"
+
+
+def batch_number(label: str) -> int:
+    """The number of the micro-batch that has a label."""
+    return int(label.rpartition("-")[2])
+
+
 def checkpointed(stream: DataFrame, output: str) -> DataStreamWriter:
     """A writer that keeps its progress and state under the job's output folder."""
-    return stream.writeStream.option("checkpointLocation", f"{output}/progress")
+    return stream.writeStream.option("checkpointLocation", progress_folder(output))
 
 
 def for_each_batch(

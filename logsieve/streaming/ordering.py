@@ -22,17 +22,22 @@ def divert_late_chunks(chunks: DataFrame, output: str) -> StreamJob:
 
     The stream must be in order of `ingest_time`, then `chunk_seq`. `passed` can be read as the
     stream for a live scan. The job's result is `late`, where `passed_seq` is the highest chunk
-    that had come earlier.
+    that had come earlier. A chunk that breaks the stream's order, as a repeat in a later batch
+    does, is kept in `behind`.
     """
     spark = chunks.sparkSession
     passed = Table(spark, f"{output}/passed", schemas.LOG_CHUNKS)
     late = Table(spark, f"{output}/late", schemas.LOG_CHUNKS + ", passed_seq BIGINT")
+    behind = Table(spark, f"{output}/behind", schemas.LOG_CHUNKS)
     progress = Table(spark, f"{output}/logs", _PROGRESS, key=["log_id"])
 
     def sort_out(batch: DataFrame, label: str) -> None:
         if progress.has_commit(label):
             return
-        judged = materialize(_with_passed_seq(batch, progress.read()))
+        placed = materialize(_with_passed_seq(batch, progress.read_matching(batch)))
+        if not (out_of_order := placed.where(~F.col("unseen"))).isEmpty():
+            behind.append(out_of_order.select(batch.columns), label)
+        judged = placed.where("unseen").drop("unseen")
         is_late = (F.col("passed_seq") > F.col("chunk_seq")).eqNullSafe(True)
         late.append(judged.where(is_late), label)
         passed.append(judged.where(~is_late).drop("passed_seq"), label)
@@ -41,16 +46,18 @@ def divert_late_chunks(chunks: DataFrame, output: str) -> StreamJob:
             F.max(F.greatest("chunk_seq", "passed_seq")).alias("highest"),
         )
         progress.upsert(moved, label)
+        progress.merge_recent()
 
     return StreamJob(for_each_batch(chunks, output, sort_out), late.read)
 
 
 def _with_passed_seq(batch: DataFrame, progress: DataFrame) -> DataFrame:
-    """The batch's new chunks, each with the highest chunk_seq that arrived ahead of it.
+    """The batch's chunks, with whether each is `unseen`, and the highest chunk_seq ahead of it.
 
     Chunks with equal times arrive in ascending order, so a higher one is always strictly earlier.
     """
     unseen = F.isnull("latest") | (F.struct(*_ARRIVAL_ORDER) > F.col("latest"))
-    fresh = arrange_chunks(batch, order=_ARRIVAL_ORDER).join(progress, "left").where(unseen)
-    ranked = add_running(fresh, ahead=max_before("chunk_seq")).rows
-    return ranked.select(*batch.columns, F.greatest("ahead", "highest").alias("passed_seq"))
+    in_order = arrange_chunks(batch, order=_ARRIVAL_ORDER).join(progress, "left")
+    ranked = add_running(in_order, ahead=max_before(F.when(unseen, F.col("chunk_seq")))).rows
+    passed_seq = F.greatest("ahead", "highest").alias("passed_seq")
+    return ranked.select(*batch.columns, passed_seq, unseen.alias("unseen"))

@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logsieve.plans.joins import join_salted
 from logsieve.plans.scratch import scratch_folder
 from logsieve.plans.settings import SHUFFLE_PARTITIONS, overridden, shuffle_partitions
 from logsieve.session import STREAM_SETTINGS
 from logsieve.sources.filesystem import Folder
 from logsieve.sources.log_folder import write_log_files
-from logsieve.streaming.job import StreamJob, read_stream
+from logsieve.streaming.job import StreamJob, follow, read_stream
 
 DELIVERIES = 3
 
@@ -19,9 +20,19 @@ _ROWS_PER_STATE_PARTITION = 250_000
 
 
 class TableReplay:
-    """Delivers a table to `stream` in roughly equal portions, by a numeric `arrival` order."""
+    """Delivers a table to `stream` in roughly equal portions, by a numeric `arrival` order.
 
-    def __init__(self, rows: DataFrame, arrival: Column, deliveries: int = DELIVERIES):
+    `not_before` holds a log's rows back until the `delivery` that it gives for the `log_id`.
+    `schedule` has the rows with their `delivery`.
+    """
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        arrival: Column,
+        deliveries: int = DELIVERIES,
+        not_before: DataFrame | None = None,
+    ):
         self.deliveries = deliveries
         self.spark = rows.sparkSession
         self._folder = scratch_folder(self.spark, "replay")
@@ -31,11 +42,16 @@ class TableReplay:
             F.percentile_approx(arrival, shares, 100), F.count("*")
         ).first()
         later = ((arrival > limit).cast("int") for limit in (limits or [])[:-1])
+        self.schedule = rows.withColumn("delivery", sum(later, F.lit(0)))
+        if not_before is not None:
+            earliest = not_before.select("log_id", F.col("delivery").alias("earliest"))
+            held = join_salted(self.schedule, earliest, ["log_id"], "left")
+            delivery = F.greatest("delivery", "earliest").alias("delivery")
+            self.schedule = held.select(*rows.columns, delivery)
         # Enough files that all cores can read each portion.
         files = deliveries * self.spark.sparkContext.defaultParallelism
         (
-            rows.withColumn("delivery", sum(later, F.lit(0)))
-            .write.option("maxRecordsPerFile", max(self.rows // files, _MIN_FILE_ROWS))
+            self.schedule.write.option("maxRecordsPerFile", max(self.rows // files, _MIN_FILE_ROWS))
             .parquet(f"{self._folder}/pending", partitionBy="delivery")
         )
 
@@ -78,5 +94,5 @@ def play(job: StreamJob, replays: Sequence[TableReplay | FileReplay]) -> DataFra
             replay.deliver(number)
         with overridden(spark, settings):
             running = job.start()
-        running.awaitTermination()
+        follow(running)
     return job.result()

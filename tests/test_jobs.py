@@ -6,11 +6,12 @@ from datetime import timedelta
 import pytest
 
 from logsieve import Archive, Database, MessageStore, Site, cli, monitor_logs, schemas
-from logsieve.jobs.archiving import archive_by_name
-from logsieve.jobs.finished_logs import scan_log_folder
+from logsieve.jobs.archiving import archive_by_name, prune_archive
+from logsieve.jobs.finished_logs import read_logs, scan_log_folder
 from logsieve.jobs.maintenance import compact_messages, rescan_logs
 from logsieve.jobs.resumable import ResumableScan, scan_day_by_day
 from logsieve.sources.message_store import message_table
+from logsieve.sources.table import Table
 from tests import brute_force
 from tests.builders import RULES, START, chunk_frame, frame, log, message, minutes, rows_of
 
@@ -69,6 +70,8 @@ def test_monitoring_takes_rules_from_a_database_and_fills_it_once(
         run_command("monitor", odd_folder, tmp_path, "--database", database.url, "--label", "run")
     complete = MessageStore(spark, str(tmp_path)).messages.read().where("complete")
     assert rows_of(database.messages()) == rows_of(complete, *schemas.LEGACY_MESSAGE_COLUMNS) != []
+    run_command("post", odd_folder, tmp_path, "--database", database.url)
+    assert "job's done" in run_command("lookup", database.url, 1, 2, "--rows", 500)
 
 
 def test_a_later_run_appends_to_or_empties_an_archived_name(spark, tmp_path, caplog):
@@ -87,6 +90,43 @@ def test_a_later_run_appends_to_or_empties_an_archived_name(spark, tmp_path, cap
     assert "not opened for writing" in caplog.text
 
 
+def test_a_name_expires_only_if_all_its_tasks_succeeded_before_the_cut_off(spark, tmp_path):
+    ends = {1: (0, minutes(-1)), 2: (0, START), 3: (1, minutes(-1)), 4: (None, None)}
+    tasks = [{"task_id": key, "status": status, "end_time": end} for key, (status, end) in ends.items()]
+    names = {"old": [1, 1], "just in time": [1, 2], "failed": [3], "lost": [4], "unknown": [None]}
+    logs = [
+        {"log_id": f"{name}{n}", "log_file": name, "task_id": task_id, "open_mode": "a"}
+        for name, task_ids in names.items()
+        for n, task_id in enumerate(task_ids)
+    ]
+    chunks = chunk_frame(spark, [chunk for one in logs for chunk in log(["é"], one["log_id"])])
+    listed, pruned = manifest(spark, *logs), Archive(spark, str(tmp_path / "pruned"))
+    archive = archive_by_name(chunks, listed, RULES, str(tmp_path))
+    for _ in range(2):
+        report = prune_archive(archive, listed, frame(spark, tasks, schemas.TASK_RUNS), START, pruned)
+        assert rows_of(report) == [
+            ("failed", False, 1, 1, 1),
+            ("just in time", False, 2, 2, 2),
+            ("lost", False, 1, 1, 1),
+            ("old", True, 2, 0, 0),
+            ("unknown", False, 1, 1, 1),
+        ]
+
+
+def test_empty_files_are_reported_and_clear_their_old_messages(spark, tmp_path):
+    folder, listed = tmp_path / "logs", manifest(spark, {"log_id": "a"})
+    folder.mkdir()
+    (folder / "stray").touch()
+    for text in ("error\n", ""):
+        (folder / "a").write_text(text)
+        store = scan_log_folder(str(folder), listed, RULES, str(tmp_path / "scanned"))
+        assert store.messages.read().count() == bool(text)
+    read_logs(str(folder), listed, str(tmp_path / "read"))
+    for job in ("scanned", "read"):
+        unlisted = spark.read.parquet(str(tmp_path / job / "unlisted"))
+        assert set(rows_of(unlisted, "log_id")) == {("stray",)}
+
+
 def test_scanning_a_folder_again_leaves_the_same_rows(spark, tmp_path):
     folder, output = tmp_path / "logs", tmp_path / "output"
     folder.mkdir()
@@ -177,6 +217,27 @@ def test_a_late_chunk_holds_back_the_rest_of_its_log_until_its_day(spark, tmp_pa
         assert found == [(1, "warn", today), (2, "error:\nlate", tomorrow), (4, "fatal", tomorrow)]
 
 
+@pytest.mark.parametrize("interrupted", [False, True])
+def test_a_day_scanned_in_two_parts_equals_one_scan(spark, tmp_path, monkeypatch, interrupted):
+    morning = log(["error one", "error two:"])
+    later = log(["why"], first_seq=3, ingest_time=minutes(600))
+    later += log(["error three"], first_seq=4, ingest_time=minutes(DAY))
+    with monkeypatch.context() as patch:
+        if interrupted:
+            # As if the job died after storing its messages, but before saving its place.
+            patch.setattr(Table, "upsert", lambda *arguments: None)
+        scan_day_by_day(chunk_frame(spark, morning), RULES, str(tmp_path))
+    table = scan_day_by_day(chunk_frame(spark, morning + later), RULES, str(tmp_path))
+    assert rows_of(table.read().drop("run_day")) == rows_of(brute_force.scan(morning + later, RULES))
+
+
+def test_a_run_leaves_the_open_messages_of_other_logs_alone(spark, tmp_path):
+    scan = ResumableScan(spark, str(tmp_path), RULES, lambda messages, label: None)
+    for log_id in "ab":
+        scan.run(chunk_frame(spark, log(["error:"], log_id)), log_id)
+    assert rows_of(scan.bookmarks.read_commits(2, 2), "log_id") == [("b",)]
+
+
 def test_the_command_line_monitors_and_looks_up(spark, tmp_path, odd_folder, run_command):
     output, report = tmp_path / "output", tmp_path / "report"
     with pytest.raises(SystemExit, match="Nothing has been written"):

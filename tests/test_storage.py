@@ -1,5 +1,6 @@
 """Tables, the archive, log folders and the database give back exactly what was written."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -12,14 +13,16 @@ from logsieve import (
     Archive,
     Catalog,
     Database,
+    DatabaseStore,
     MessageStore,
     group_by_task,
     messages_for_tasks,
     schemas,
 )
 from logsieve.plans.blocks import Blocks
-from logsieve.sources import log_folder
+from logsieve.sources import commits, log_folder, message_load
 from logsieve.sources import table as table_module
+from logsieve.sources.filesystem import Folder
 from logsieve.sources.table import Table
 from tests.builders import frame, message, minutes, rows_of
 
@@ -106,13 +109,66 @@ def test_rows_of_another_schema_are_refused(table, pairs):
         table.append(pairs(("a", 1)).withColumn("value", F.lit("text")))
 
 
-def test_many_upserts_are_folded_into_a_snapshot(table, pairs, monkeypatch):
-    monkeypatch.setattr(table_module, "_MAX_SUPERSEDING_COMMITS", 2)
-    for value in range(3):
-        table.upsert(pairs(("a", value), (str(value), value)), f"batch-{value}")
-    assert all("snapshot" in path for path in table.read().inputFiles())
+def test_overlapping_writes_with_one_label_store_one_copy(spark, table, pairs):
+    def append(label: str) -> int:
+        return Table(spark, table.path, PAIRS).append(pairs((label, 1)), label)
+
+    with ThreadPoolExecutor(6) as jobs:
+        numbers = list(jobs.map(append, "aabbcc"))
+    assert sorted(numbers) == [1, 1, 2, 2, 3, 3]
+    assert rows_of(table.read()) == [("a", 1), ("b", 1), ("c", 1)]
+
+
+def test_the_claim_of_a_job_that_died_is_passed_over(spark, table, pairs, monkeypatch):
+    monkeypatch.setattr(commits, "_CLAIM_SECONDS", 0.1)
+    Folder(spark, table.path).claim("_claims/1")
+    assert table.append(pairs(("a", 1))) == 2
+    assert rows_of(Table(spark, table.path, PAIRS).read()) == [("a", 1)]
+
+
+def test_a_table_lists_its_folder_only_when_another_job_has_written(table, pairs, monkeypatch):
+    table.append(pairs(("a", 1)))
+    monkeypatch.delattr(Folder, "names")
+    table.upsert(pairs(("a", 2)), "next")
+    assert table.has_commit("next") and rows_of(table.read()) == [("a", 2)]
+
+
+def test_merges_keep_few_commits_and_leave_old_rows_alone(table, pairs, monkeypatch):
+    monkeypatch.setattr(table_module, "_COMMITS_PER_MERGE", 3)
+    for value in range(9):
+        rows = pairs(("a", value), (str(value), value))
+        if value == 4:
+            table.replace(pairs(("a", 0), ("0", 0)), rows, "batch-4")
+        else:
+            table.upsert(rows, f"batch-{value}")
+        table.merge_recent()
+        if value == 5:
+            assert [(one.since, one.number) for one in table.commits.live()] == [(1, 4), (5, 8)]
+            assert rows_of(table.read(), "key") == [(key,) for key in "12345a"]
     table.upsert(pairs(("a", 0)), "batch-0")
-    assert rows_of(table.read()) == [("0", 0), ("1", 1), ("2", 2), ("a", 2)]
+    assert len(table.commits.live()) == 1
+    assert rows_of(table.read()) == [*((str(value), value) for value in range(1, 9)), ("a", 8)]
+
+
+@pytest.mark.parametrize("pushed_values", [1, 100])
+def test_rows_are_read_by_their_keys(table, pairs, monkeypatch, pushed_values):
+    monkeypatch.setattr(table_module, "_MAX_PUSHED_VALUES", pushed_values)
+    table.append(pairs(("it's \\é", 1), ("", 2), ("other", 3), (None, 4)))
+    table.upsert(pairs(("", 5)))
+    asked = pairs(("it's \\é", 0), ("", 0), ("", 0), ("unknown", 0), (None, 0))
+    assert rows_of(table.read_matching(asked)) == [("", 5), ("it's \\é", 1)]
+    assert rows_of(table.read_matching(pairs())) == []
+
+
+def test_overwriting_one_name_again_and_again_never_rewrites_the_others(spark, tmp_path):
+    archive, own = Archive(spark, str(tmp_path)), archived(spark, {"own": ["text"]})
+    archive.append(archived(spark, {"other": ["untouched"]}))
+    for _ in range(40):
+        archive.replace(own, own)
+    texts = (path.read_text() for path in tmp_path.rglob("part-*.txt"))
+    assert sum("untouched" in text for text in texts) == 1
+    archive.compact()
+    assert rows_of(archive.read()) == [("other", 1, "untouched"), ("own", 1, "text")]
 
 
 def test_every_message_is_either_stored_or_rejected(spark, tmp_path):
@@ -209,7 +265,15 @@ def test_files_come_back_line_by_line_whole_or_in_splits(spark, tmp_path, whole_
     )
 
 
-def test_the_database_keeps_rules_and_messages_exactly(spark, database):
+def test_bytes_that_are_not_utf8_read_alike_at_any_file_size(spark, tmp_path):
+    # Deliberately corrupted text, made up for the test.
+    (tmp_path / "log").write_bytes(b"caf\xe9\n\xf0\x9f ok\nerror caf\xe9s\n")
+    for whole_file_bytes in (1000, 4):
+        lines = log_folder.read_log_folder(spark, str(tmp_path), None, whole_file_bytes)
+        assert [row[2] for row in rows_of(lines)] == ["caf\ufffd", "\ufffd ok", "error caf\ufffds"]
+
+
+def test_the_database_keeps_rules_and_messages_exactly(spark, database, tmp_path):
     assert [(rule.pattern, rule.scope) for rule in database.catalog.load().matches] == [
         ("it's", "o'clock")
     ]
@@ -220,12 +284,12 @@ def test_the_database_keeps_rules_and_messages_exactly(spark, database):
         message(""),
         message(None, log_file=None, message_lvl=None),
     ]
-    database.insert_messages(frame(spark, rows, schemas.MESSAGES))
+    DatabaseStore(database, str(tmp_path)).offer(frame(spark, rows, schemas.MESSAGES))
     assert rows_of(database.messages()) == rows_of(rows, *schemas.LEGACY_MESSAGE_COLUMNS)
     assert messages_for_tasks(database.messages(), [2**40]).count() == 1
 
 
-def test_tasks_that_run_twice_insert_nothing_twice(spark, database, monkeypatch):
+def test_tasks_that_run_twice_insert_nothing_twice(spark, database, monkeypatch, tmp_path):
     write = DataFrameWriter.jdbc
 
     def write_twice(writer, url, table, mode, properties):
@@ -233,10 +297,49 @@ def test_tasks_that_run_twice_insert_nothing_twice(spark, database, monkeypatch)
             write(writer, url, table, mode, properties)
 
     monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice)
-    database.insert_messages(frame(spark, [message()] * 3, schemas.MESSAGES))
+    DatabaseStore(database, str(tmp_path)).offer(frame(spark, [message()] * 3, schemas.MESSAGES))
     assert database.messages().count() == 3
 
 
+def test_a_lookup_returns_whatever_columns_the_table_has(spark, database):
+    rows = [{"TASK_ID": 1, "Note": None}] * 2 + [{"TASK_ID": 2, "Note": "other"}]
+    database.create("notes", frame(spark, rows, "TASK_ID BIGINT, Note STRING"))
+    found = database.messages_for_tasks([1, 1, None, *range(5, 5000)], "notes")
+    assert found.columns == ["task_id", "note"] and rows_of(found) == [(1, None)] * 2
+    assert database.messages_for_tasks([], "notes").count() == 0
+
+
+@pytest.mark.parametrize("mishap", ["lost connection", "crash"])
+def test_a_broken_off_load_goes_on_and_keeps_what_is_refused(spark, tmp_path, monkeypatch, mishap):
+    database = Database.embedded(spark)
+    database.create_message_table(["message_lvl < 4"])
+    rows = [message(str(n % 20), message_lvl=4 if n % 10 == 0 else 1) for n in range(40)]
+    store, offered = DatabaseStore(database, str(tmp_path)), frame(spark, rows, schemas.MESSAGES)
+    move, calls = message_load._Mover.move, []
+
+    def move_until_the_mishap(mover, *arguments):
+        calls.append(arguments)
+        if len(calls) == 12:
+            if mishap == "crash":
+                raise ConnectionError
+            mover._connection.rollback()
+            mover._connection.close()
+        move(mover, *arguments)
+
+    monkeypatch.setattr(message_load._Mover, "move", move_until_the_mishap)
+    if mishap == "crash":
+        with pytest.raises(ConnectionError):
+            store.offer(offered, "load")
+    for _ in range(2):
+        store.offer(offered, "load")
+    assert rows_of(database.messages(), "message") == rows_of(
+        [row for row in rows if row["message_lvl"] == 1], "message"
+    )
+    refused = rows_of(store.refusals.read(), "message", "error_code", "error_text")
+    assert [row[:2] for row in refused] == [("0", "23513")] * 2 + [("10", "23513")] * 2
+    assert "constraint" in refused[0][2]
+
+
 def test_tasks_can_be_given_as_a_short_list_a_long_list_or_a_table(spark):
     rows = [message(task_id=task_id) for task_id in (1, 1, 2, 3)]
     stored, ids = frame(spark, rows, schemas.MESSAGES), [1, 1, None, 3, -1]

@@ -8,12 +8,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from logsieve import Archive, Database, Site, number_lines, schemas
+from logsieve import Archive, Catalog, Database, Site, number_lines, schemas
 from logsieve.jobs.resumable import IdleRelease
+from logsieve.sources.catalog_versions import CatalogVersions
 from logsieve.sources.table import Table
 from logsieve.streaming import dashboards, extraction, revision
+from logsieve.streaming.archiving import archive_live
 from logsieve.streaming.job import read_stream
 from logsieve.streaming.ordering import divert_late_chunks
+from logsieve.streaming.rule_updates import extract_with_rule_updates
 from tests import brute_force
 from tests.builders import (
     RULES,
@@ -156,6 +159,61 @@ def test_after_every_unordered_batch_the_table_equals_a_full_scan(inbox, output)
         assert inbox.feed(job, batch) == rows_of(brute_force.scan(received, RULES))
 
 
+def test_a_replayed_unordered_batch_changes_nothing(inbox, output, crash_after):
+    first, late, third = chunks = log(["error:", "why", "warning"])
+    job = revision.extract_unordered(inbox.stream, RULES, output)
+    inbox.feed(job, [first, third])
+    inbox.deliver([late])
+    crash_after(job, "replace")
+    job.catch_up()
+    assert rows_of(job.result()) == rows_of(brute_force.scan(chunks, RULES))
+
+
+def test_a_live_name_is_overwritten_or_appended_to_in_order_of_opening(spark, inbox, tmp_path, output):
+    def opening(log_id: str, mode: str) -> dict:
+        return {"log_id": log_id, "log_file": "out", "open_mode": mode, "opened_at": START}
+
+    openings = Inbox(spark, tmp_path / "openings", schemas.LOG_MANIFEST)
+    job = archive_live(openings.stream, inbox.stream, RULES, output)
+    openings.deliver([opening("a", "w"), opening("b", "a"), opening("c", "r")])
+    inbox.feed(job, log(["a1"]) + log(["b1"], "b") + log(["refused"], "c"))
+    lines = inbox.feed(job, log(["a1", "a2"]))
+    assert lines == [("out", 1, "a1"), ("out", 2, "a2"), ("out", 3, "b1")]
+    openings.deliver([opening("d", "w")])
+    assert inbox.feed(job, log(["too late"], "b", 2)) == []
+    assert rows_of(spark.read.parquet(f"{output}/refused"), "log_id") == [("c",)]
+
+
+def test_open_logs_keep_their_rules_when_a_new_version_comes(spark, inbox, tmp_path, output, caplog):
+    def catalog(*patterns: str) -> Catalog:
+        rows = [{"id": 1, "pattern": text, "execname": "global", "used": "y"} for text in patterns]
+        others = (frame(spark, [], schema) for schema in (schemas.IGNORE_RULES, schemas.FILTER_RULES))
+        return Catalog(frame(spark, rows, schemas.MATCH_RULES), *others)
+
+    versions = CatalogVersions(spark, str(tmp_path / "catalog"))
+    versions.publish(catalog("old"), minutes(5))
+    manifest = frame(spark, [{"log_id": "listed", "opened_at": minutes(9)}], schemas.LOG_MANIFEST)
+    job = extract_with_rule_updates(inbox.stream, versions, lambda: manifest, output)
+    inbox.feed(job, log(["old:"]))
+    versions.publish(catalog("new", "(("), minutes(10))
+    later = (log(["why", "old", "new"], name, 2, ingest_time=minutes(10)) for name in ("a", "b", "listed"))
+    inbox.feed(job, sum(later, []))
+    assert rows_of(job.result(), "log_id", "message", "rule_version") == [
+        ("a", "old", 1), ("a", "old:\nwhy", 1), ("b", "new", 2), ("listed", "old", 1)
+    ]
+    assert "catalog version 2 match rule 1: ((" in caplog.text
+
+
+def test_alert_windows_exclude_their_end_and_late_rows_are_counted(inbox, output):
+    times = [minutes(at) for at in (0, 1, 2, 3, 9.999, 10)]
+    errors = [log(["error"], "a", seq, ingest_time=at)[0] for seq, at in enumerate(times)]
+    job = dashboards.alert_on_errors(inbox.stream, RULES, output)
+    alerts = inbox.feed(job, errors * 2 + log(["error"], "b", ingest_time=minutes(500)), [])
+    assert alerts == [(1, START, 5, START, times[4])]
+    inbox.deliver(log(["error"], "c"))
+    assert job.catch_up() == 1
+
+
 def test_late_chunks_are_diverted_and_the_rest_passed_once(spark, inbox, output):
     def arrivals(*pairs: tuple[int, int]) -> list[dict]:
         return [log([None], first_seq=seq, ingest_time=minutes(at))[0] for at, seq in pairs]
@@ -166,6 +224,21 @@ def test_late_chunks_are_diverted_and_the_rest_passed_once(spark, inbox, output)
     )
     assert rows_of(job.result(), "chunk_seq", "passed_seq") == [(2, 5), (3, 5), (7, 9)]
     assert rows_of(spark.read.parquet(f"{output}/passed"), "chunk_seq") == [(1,), (5,), (9,)]
+    inbox.feed(job, arrivals((1, 4)))
+    assert rows_of(spark.read.parquet(f"{output}/behind"), "chunk_seq") == [(2,), (4,)]
+
+
+def test_empty_and_oddly_named_files_that_land_are_reported(spark, tmp_path, output):
+    folder, manifest = tmp_path / "my logs", frame(spark, [], schemas.LOG_MANIFEST)
+    folder.mkdir()
+    session = spark.newSession()
+    session.conf.set("spark.sql.streaming.fileSource.log.compactInterval", "2")
+    job = extraction.scan_landing_files(session, str(folder), lambda: manifest, RULES, output)
+    for name, text in {"a [1] {é}+100%": "error", "empty": ""}.items():
+        (folder / name).write_text(text)
+        job.catch_up()
+    unlisted = rows_of(spark.read.parquet(f"{output}/unlisted"), "log_id")
+    assert unlisted == [("a [1] {é}+100%",), ("empty",)]
 
 
 def test_a_file_is_scanned_once_across_restarts(spark, tmp_path, output):
