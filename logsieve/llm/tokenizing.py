@@ -7,11 +7,19 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from logsieve.llm.arrays import as_binaries, from_binaries, list_lengths, owners_of, ranges
+from logsieve.llm.arrays import (
+    as_binaries,
+    as_lists,
+    from_binaries,
+    list_lengths,
+    owners_of,
+    ranges,
+)
 from logsieve.llm.batches import bounded
 from logsieve.llm.words import places_in
 
@@ -20,6 +28,10 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 _ID_LISTS = pa.list_(pa.uint32())
 _MAX_REMEMBERED_BYTES = 64 * 2**20
 _WORDS_PER_CALL = 1024
+# Texts are cut into words before these characters.
+_SPACES, _STOPS = " \n", ",."
+# How a byte-level vocabulary writes a space.
+_SPACE_SYMBOL = "Ġ"
 
 
 def tokenize_into_pieces(
@@ -71,9 +83,9 @@ def _cut(doc_ids: pa.Array, ids: np.ndarray, totals: np.ndarray, limit: int) ->
 
 
 def _keeps_words_apart(definition: dict) -> bool:
-    """Whether a space after a visible character always begins a new, independent token.
+    """Whether the parts between the cuts of `_word_starts` can be encoded independently.
 
-    That holds for the plain byte-level pre-tokenizer.
+    That holds for the plain byte-level pre-tokenizer, unless an added token spans such a cut.
     """
     splitter = definition.get("pre_tokenizer") or {}
     return (
@@ -81,8 +93,10 @@ def _keeps_words_apart(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
+        and _SPACE_SYMBOL in definition["model"]["vocab"]
         and not any(
-            " " in token["content"] or token["lstrip"] or token["rstrip"] or token["single_word"]
+            set(token["content"]) & set(_SPACES + _STOPS)
+            or any(token[option] for option in ("lstrip", "rstrip", "single_word"))
             for token in definition.get("added_tokens", [])
         )
     )
@@ -98,6 +112,10 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = by_word
+        vocabulary = self._tokenizer.get_vocab()
+        self._opens_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        openers = [n for token, n in vocabulary.items() if token.startswith(_SPACE_SYMBOL)]
+        self._opens_word[openers] = True
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -106,7 +124,7 @@ class _Encoder:
         text_bounds = np.append(0, np.cumsum(sizes))
         is_bound = np.zeros(len(data) + 1, bool)
         if self._by_word:
-            is_bound[_spaces_after_words(data)] = True
+            is_bound[_word_starts(data)] = True
         is_bound[text_bounds] = True
         bounds = np.flatnonzero(is_bound)
         words = as_binaries(data, np.diff(bounds)).view(pa.string()).dictionary_encode()
@@ -118,24 +136,44 @@ class _Encoder:
         if self._words.nbytes + self._ids.nbytes > _MAX_REMEMBERED_BYTES:
             self._forget()
         places = places_in(words, self._words)
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        calls = (new.slice(at, _WORDS_PER_CALL) for at in range(0, len(new), _WORDS_PER_CALL))
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, *map(self._ask_tokenizer, calls)])
+        new = np.flatnonzero(places < 0)
+        only_letters = pc.match_substring_regex(words.take(new), r"^ \pL+$")
+        plain = only_letters.to_numpy(zero_copy_only=False) & self._by_word
+        for chosen, encode in ((new[plain], self._encode_joined), (new[~plain], self._encode_each)):
+            places[chosen] = len(self._words) + np.arange(len(chosen))
+            added = words.take(chosen)
+            calls = (
+                added.slice(at, _WORDS_PER_CALL) for at in range(0, len(added), _WORDS_PER_CALL)
+            )
+            self._words = pa.concat_arrays([self._words, added])
+            self._ids = pa.concat_arrays([self._ids, *map(encode, calls)])
         return self._ids.take(places)
 
-    def _ask_tokenizer(self, words: pa.Array) -> pa.Array:
-        strings = words.to_numpy(zero_copy_only=False).tolist()
-        encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], _ID_LISTS)
+    def _encode_joined(self, words: pa.Array) -> pa.Array:
+        """For words that are a space and letters. As one text they take half the time."""
+        (ids,) = self._ask_tokenizer([from_binaries(words)[0].tobytes().decode()])
+        ids = np.array(ids, np.uint32)
+        return as_lists(ids, np.diff(np.flatnonzero(self._opens_word[ids]), append=len(ids)))
+
+    def _encode_each(self, words: pa.Array) -> pa.Array:
+        return pa.array(self._ask_tokenizer(words.to_pylist()), _ID_LISTS)
+
+    def _ask_tokenizer(self, texts: list[str]) -> list[list[int]]:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [encoding.ids for encoding in encodings]
 
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
 
 
-def _spaces_after_words(data: np.ndarray) -> np.ndarray:
-    """The places of the spaces that follow visible ASCII or a two-byte character from U+00C0 on."""
-    spaces = np.flatnonzero(data[2:] == ord(" ")) + 2
-    last, lead = data[spaces - 1], data[spaces - 2]
-    return spaces[((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))]
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """The places in UTF-8 bytes of spaces after a visible character, and of stops after a letter.
+
+    Only ASCII and the two-byte characters from U+00C0 on are recognized. Fewer cuts do no harm.
+    """
+    places = np.flatnonzero(data[2:] <= max((_SPACES + _STOPS).encode())) + 2
+    byte, last, lead = data[places], data[places - 1], data[places - 2]
+    after_visible = ((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))
+    after_letter = (last | 0x20 >= ord("a")) & (last | 0x20 <= ord("z"))
+    is_space, is_stop = (np.isin(byte, list(marks.encode())) for marks in (_SPACES, _STOPS))
+    return places[(is_space & after_visible) | (is_stop & after_letter)]
