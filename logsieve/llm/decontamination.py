@@ -37,9 +37,9 @@ def find_contamination(
     A null text has none. A window is `window_words` consecutive words of an item, or all words of a
     shorter item. Items without words or without an `item_id` are ignored.
 
-    Besides `doc_id`, `text_hash` and `n_words` there are `spans`, the maximal runs of words that lie
-    in some occurrence of a window, as `start` and exclusive `end`; `n_hit`, their total length; and
-    `item_ids`, the sorted, distinct ids of the items that have a window in the document.
+    Besides `doc_id`, `text_hash` and `n_words` there are `spans`, the maximal runs of words that
+    lie in some occurrence of a window, as `start` and exclusive `end`; `n_hit`, their total length;
+    and `item_ids`, the sorted, distinct ids of the items that have a window in the document.
     """
     texts = documents.select(
         "doc_id", F.xxhash64("text").alias("text_hash"), _words(F.col("text")).alias("words")
@@ -131,7 +131,8 @@ def _postings(texts: DataFrame, widths: list[int]) -> DataFrame:
 
 def _prefix_index(windows: DataFrame, postings: DataFrame) -> DataFrame:
     """Each window under its `shingle` that is rarest in the corpus, with that one's `offset`."""
-    shingles = windows.select("window", "item_ids", F.posexplode("shingles").alias("offset", "shingle"))
+    each_shingle = F.posexplode("shingles").alias("offset", "shingle")
+    shingles = windows.select("window", "item_ids", each_shingle)
     wanted = F.broadcast(shingles.select("shingle").distinct())
     frequencies = postings.join(wanted, "shingle", "left_semi").groupBy("shingle").count()
     by_rarity = F.struct(F.coalesce("count", F.lit(0)), "shingle", "offset")

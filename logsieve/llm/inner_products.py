@@ -59,7 +59,9 @@ def top_inner_products(
     queries = stored(_usable(queries).distinct(), "queries")
     numbered = _usable(candidates).withColumn("row", F.monotonically_increasing_id())
     candidates = stored(numbered, "candidates")
-    shapes = [part.agg(F.count("*"), F.max(F.size("vector"))).first() for part in (queries, candidates)]
+    shapes = [
+        part.agg(F.count("*"), F.max(F.size("vector"))).first() for part in (queries, candidates)
+    ]
     width = max(1, *(longest or 0 for _, longest in shapes))
     query_blocks, candidate_blocks = (count * width // block_components + 1 for count, _ in shapes)
     # Few blocks of queries would leave cores idle, so the candidates are then cut finer.
@@ -72,7 +74,8 @@ def top_inner_products(
     def in_cells(rows: DataFrame, query_block: Column, candidate_block: Column) -> DataFrame:
         placed = rows.select("*", query_block.alias("across"), candidate_block.alias("down"))
         cell = (F.col("across") * candidate_blocks + F.col("down")).cast("int")
-        return placed.withColumn("cell", cell).repartitionById(query_blocks * candidate_blocks, "cell")
+        cells = query_blocks * candidate_blocks
+        return placed.withColumn("cell", cell).repartitionById(cells, "cell")
 
     def search_cell(asked: pa.Table, offered: pa.Table) -> pa.Table:
         floors = asked["floor"].to_numpy()
@@ -80,7 +83,9 @@ def top_inner_products(
         query_ids = asked["vec_id"].take(found.queries)
         return pa.table({"query_id": query_ids, "vec_id": found.ids, "score": found.scores})
 
-    asking = in_cells(floored, _one_of(query_blocks, "vec_id", "vector"), _each_of(candidate_blocks))
+    asking = in_cells(
+        floored, _one_of(query_blocks, "vec_id", "vector"), _each_of(candidate_blocks)
+    )
     offering = in_cells(candidates, _each_of(query_blocks), _one_of(candidate_blocks, "row"))
     cells = asking.groupBy("cell").cogroup(offering.groupBy("cell"))
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
@@ -199,7 +204,8 @@ def _with_floors(queries: DataFrame, candidates: DataFrame, basis: _Basis, k: in
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    return vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>")).dropna()
+    typed = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
+    return typed.dropna()
 
 
 def _one_of(blocks: int, *keys: str) -> Column:

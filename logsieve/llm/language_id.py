@@ -109,8 +109,8 @@ def train_language_identifier(
 ) -> LanguageIdentifier:
     """Counts the words and n-grams in the `text` of every document that has a `lang`.
 
-    The model keeps the `max_entries` pairs of word and language with the highest relative frequency,
-    and as many for n-grams. A rarer word is scored like an unseen one, by its n-grams.
+    The model keeps the `max_entries` pairs of word and language with the highest relative
+    frequency, and as many for n-grams. A rarer word is scored like an unseen one, by its n-grams.
     """
     labelled = documents.select("text", "lang").where(F.col("lang") != UNDETERMINED)
     words = stored(_count_words(labelled), "language-words")
@@ -139,7 +139,7 @@ def drop_unidentified(
 
 
 def _count_words(labelled: DataFrame) -> DataFrame:
-    """Counts by `lang` and `string`. Words have the `length` 0, which sets them off from n-grams."""
+    """Counts by `lang` and `string`. The `length` 0 sets words off from n-grams."""
 
     def count_batch(batch: pa.RecordBatch) -> dict:
         words, languages = Words.of_letters(batch["text"]), batch["lang"].dictionary_encode()
@@ -159,10 +159,11 @@ def _count_words(labelled: DataFrame) -> DataFrame:
 def _count_grams(words: DataFrame, longest: int) -> DataFrame:
     """The n-grams of the words between two spaces, from the far smaller table of word counts."""
     length, padded = F.col("length"), F.col("padded")
+    lengths = F.sequence(F.lit(1), F.least(F.lit(longest), F.size(padded)))
     return (
         words.withColumn("padded", F.concat(F.lit(" "), "string", F.lit(" ")))
         .withColumn("padded", F.regexp_extract_all(padded, F.lit("(?s)."), 0))
-        .withColumn("length", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), F.size(padded)))))
+        .withColumn("length", F.explode(lengths))
         .withColumn("start", F.explode(F.sequence(F.lit(1), F.size(padded) - length + 1)))
         .withColumn("string", F.concat_ws("", F.slice(padded, F.col("start"), length)))
         .groupBy("lang", "string", "length")
@@ -190,4 +191,5 @@ def _grams(words: pa.Array, length: int) -> tuple[pa.Array, np.ndarray]:
     counts = np.maximum(characters - length + 1, 0)
     firsts = ranges(starts_of(characters), counts)
     sizes = bounds[firsts + length] - bounds[firsts]
-    return as_binaries(data[ranges(bounds[firsts], sizes)], sizes).view(pa.string()), owners_of(counts)
+    grams = as_binaries(data[ranges(bounds[firsts], sizes)], sizes)
+    return grams.view(pa.string()), owners_of(counts)

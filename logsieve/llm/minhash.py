@@ -43,7 +43,8 @@ class ShingleSets:
 
         codes, hashes = ids[firsts], word_hashes
         for offset in range(1, width):
-            longer = pa.array(codes * np.int64(blank + 1) + ids[firsts + offset]).dictionary_encode()
+            extended = codes * np.int64(blank + 1) + ids[firsts + offset]
+            longer = pa.array(extended).dictionary_encode()
             before, last = np.divmod(longer.dictionary.to_numpy(), blank + 1)
             codes = longer.indices.to_numpy()
             hashes = scrambled(hashes[before] * _ODD + word_hashes[last])
@@ -83,7 +84,8 @@ class ShingleSets:
         and Melo, "Bitmap Filter", 2020).
         """
         bits = 64 * PARITY_WORDS
-        cells = owners_of(self.sizes) * bits + (self.hashes >> np.uint64(32)).astype(np.int64) % bits
+        bit = (self.hashes >> np.uint64(32)).astype(np.int64) % bits
+        cells = owners_of(self.sizes) * bits + bit
         flips = np.bincount(cells, minlength=len(self.sizes) * bits).astype(np.uint8)
         return np.packbits(flips & 1).view(np.int64).reshape(-1, PARITY_WORDS)
 

@@ -25,9 +25,10 @@ class Capacity:
     """What one sequence can hold, and how a piece chooses among the sequences that it fits.
 
     `attention` defaults to the cost of one piece that fills a sequence. The rule `norm` takes the
-    sequence left with the smallest weighted norm of free capacity, which packs tightest. `dot` takes
-    the one whose free capacity has the largest weighted product with the piece's needs, which evens
-    out the three. `weights` are for tokens, documents and attention, each as a share of its limit.
+    sequence left with the smallest weighted norm of free capacity, which packs tightest. `dot`
+    takes the one whose free capacity has the largest weighted product with the piece's needs, which
+    evens out the three. `weights` are for tokens, documents and attention, each as a share of its
+    limit.
     """
 
     tokens: int = 2048

@@ -48,10 +48,10 @@ class _Format:
 
 
 def pseudonymize(documents: DataFrame, secret: str) -> DataFrame:
-    """Rewrites `text`, and adds or replaces `pii_spans`: each pseudonym's `kind`, `start` and `end`.
+    """Rewrites `text`, and sets `pii_spans`: each pseudonym's `kind`, `start` and `end`.
 
-    Places count characters from 0, and the end is exclusive. Every row is handled on its own. A null
-    text stays null, with no spans, and all other columns stay as they are.
+    Places count characters from 0, and the end is exclusive. Every row is handled on its own. A
+    null text stays null, with no spans, and all other columns stay as they are.
     """
     rewritten = _rewrite(F.col("row.text"), secret, inverse=False)
     rows = documents.drop("pii_spans").select(F.struct("*").alias("row"))
@@ -192,7 +192,9 @@ def _ssn(value: Column, cipher: Cipher) -> Column:
 
 def _ipv4(value: Column, cipher: Cipher) -> Column:
     def by_length(octets: Column, one: int, two: int, three: int) -> Column:
-        return F.transform(octets, lambda n: F.when(n < 10, one).when(n < 100, two).otherwise(three))
+        return F.transform(
+            octets, lambda n: F.when(n < 10, one).when(n < 100, two).otherwise(three)
+        )
 
     def replace(octets: Column) -> Column:
         least = by_length(octets, 0, 10, 100)

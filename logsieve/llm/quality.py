@@ -43,7 +43,8 @@ class CoTraining:
     """How the classifiers learn.
 
     At most `max_labelled` labelled documents are used. In each of the `exchanges`, each view passes
-    on about `pseudo_labels` of the verdicts that it gives with a probability of `confidence` or more.
+    on about `pseudo_labels` of the verdicts that it gives with a probability of `confidence` or
+    more.
     """
 
     max_labelled: int = 40_000
@@ -157,7 +158,8 @@ def _confident_verdicts(
         draw = F.pmod(F.xxhash64("doc_id", F.lit(rates), F.lit(name)), F.lit(_DRAWS)) / _DRAWS
         return F.when(draw < F.when(F.col(name) == 1, rates[1]).otherwise(rates[0]), F.col(name))
 
-    chosen = verdicts.withColumns({name: thinned(name) for name in names}).dropna("all", subset=names)
+    drawn = verdicts.withColumns({name: thinned(name) for name in names})
+    chosen = drawn.dropna("all", subset=names)
     bounded = _one_per_id(chosen).orderBy("doc_id").limit(2 * len(names) * training.pseudo_labels)
     return _one_per_id(unlabelled.join(F.broadcast(bounded), "doc_id")).toArrow().sort_by("doc_id")
 

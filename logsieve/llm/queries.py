@@ -99,7 +99,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     prior = labels.agg(F.avg("label")).first()[0] or 0.0
     confirmed = labels.where(F.col("label") == 1)
     model = train_toxicity_model(documents.where(~held_out), confirmed, prior)
-    scores = documents.select("doc_id", held_out.alias("held_out"), model.score("text").alias("score"))
+    scores = documents.select(
+        "doc_id", held_out.alias("held_out"), model.score("text").alias("score")
+    )
     return scores.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 
 
@@ -111,7 +113,7 @@ def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
-    """How many of each text's words lie in ten-word passages of the benchmark, and of which items."""
+    """How many of each text's words lie in ten-word passages of benchmark items, and of which."""
     documents, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return find_contamination(documents, benchmark, window_words=10).select(
@@ -125,7 +127,7 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's probability of being good, by both views and by each, and whether to keep it."""
+    """Each document's probability of being good, by both views and by each, and if it is kept."""
     held_out = _in_fold(0, of=5)
     labels = read_table(spark, folder, "labels").where(~held_out)
     return score_quality(read_table(spark, folder, "documents"), labels).select(
@@ -139,7 +141,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Each piece of each document at its place in a 2048-token sequence, with a checksum of its ids."""
+    """Each piece of each document at its place in a 2048-token sequence, with its ids' checksum."""
     pieces = tokenize_into_pieces(read_table(spark, folder, "documents"))
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 

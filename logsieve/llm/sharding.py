@@ -1,8 +1,9 @@
 """Splits a table into shards of nearly equal bytes, by histogram sort.
 
-Following Kale and Krishnan, "A Comparison Based Parallel Sorting Algorithm" (1993): each pass counts
-the exact bytes between candidate key boundaries, and puts new candidates only where a splitter is
-still too far from its target. The passes read just keys and sizes. The rows then move once.
+Following Kale and Krishnan, "A Comparison Based Parallel Sorting Algorithm" (1993): each pass
+counts the exact bytes between candidate key boundaries, and puts new candidates only where a
+splitter is still too far from its target. The passes read just keys and sizes. The rows then move
+once.
 
 A shard is cut into as many ranges as it takes to use all partitions, so no task handles a whole
 shard. The histograms also count rows, which tells each range where its slots begin.
@@ -51,9 +52,9 @@ def shard_documents(documents: DataFrame, shards: int, tolerance: float = 0.001)
     """Adds, or replaces, each document's `size`, `shard` and `slot`.
 
     The size is the text's UTF-8 bytes, none for null, plus a fixed overhead. Documents are ordered
-    by a hash of the text and then of the id, which shuffles the corpus and puts copies side by side.
-    Copies are parted only if together they outweigh the largest document. Rows that are alike in
-    both text and id always share a shard.
+    by a hash of the text and then of the id, which shuffles the corpus and puts copies side by
+    side. Copies are parted only if together they outweigh the largest document. Rows that are alike
+    in both text and id always share a shard.
     """
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + DOCUMENT_OVERHEAD_BYTES
     of_text = F.xxhash64("text").cast(_KEY_TYPE) * _KEYS_PER_TEXT
@@ -74,8 +75,9 @@ def shard_by_key(
 
     `key` is a deterministic whole number of up to 37 digits, and `size` is positive. Neither is
     null. Each shard's size is within `tolerance` of the mean, as a share of it, unless one key's
-    rows are too heavy for that: a boundary then goes to their nearer side. Keys less than `kin_span`
-    apart count as one, as long as their rows are together no heavier than the largest row.
+    rows are too heavy for that: a boundary then goes to their nearer side. Keys less than
+    `kin_span` apart count as one, as long as their rows are together no heavier than the largest
+    row.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")

@@ -1,6 +1,7 @@
 """What three of the corpus queries return, stated independently in DuckDB SQL, for checking them.
 
-The statements compare everything with everything. They are written to be plain, and would not scale.
+The statements compare everything with everything. They are written to be plain, and would not
+scale.
 """
 
 NEAREST_EMBEDDINGS = """

@@ -54,7 +54,7 @@ def without(documents: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def binary_labels(labels: DataFrame, column: str) -> DataFrame:
-    """`doc_id` and a `label` of 0 or 1. Rows with other values, and contradictions, are left out."""
+    """`doc_id` and a `label` of 0 or 1. Other values, and contradictions, are left out."""
     valid = labels.where(F.isnotnull("doc_id") & F.col(column).isin(0, 1))
     verdicts = valid.groupBy("doc_id").agg(F.avg(column).alias("label"))
     return verdicts.where(F.col("label").isin(0, 1)).withColumn("label", F.col("label").cast("int"))

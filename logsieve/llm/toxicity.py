@@ -96,7 +96,7 @@ class ToxicityModel:
     weights: np.ndarray
 
     def score(self, text: Column | str) -> Column:
-        """The probability that a text is toxic. Null and empty texts score as texts without cues."""
+        """The probability that a text is toxic. Null and empty texts have no cues."""
 
         def score_batch(texts: pa.Array) -> pa.Array:
             return pa.array(sigmoid(_Presence.of_known(texts, self.cues).logits(self.weights)))
@@ -109,9 +109,10 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learns from the `doc_id`s in `confirmed` and the `text` of all `documents`.
 
-    `prior` is the share of the documents that are toxic, confirmed or not. The confirmed ones should
-    be a fair sample of those. Cues are counted over all documents, and the weights are fitted on
-    bounded samples. Without a confirmed document or a telling cue, every text scores the prior.
+    `prior` is the share of the documents that are toxic, confirmed or not. The confirmed ones
+    should be a fair sample of those. Cues are counted over all documents, and the weights are
+    fitted on bounded samples. Without a confirmed document or a telling cue, every text scores the
+    prior.
     """
     if not 0 <= prior <= 1:
         raise ValueError("The prior is a share from 0 to 1")

@@ -43,7 +43,9 @@ def numbered(texts: list[str | None], first_id: int = 0, lang: str = "aa") -> li
 def odd_rows() -> list[dict]:
     """Nulls in every column, blank and very long texts, repeated rows and a reused id."""
     chance = random.Random(0)
-    texts = [None, "", " \t\r\n\x0b\x0c", "42 !?", "One", "É É\N{NO-BREAK SPACE}é \x00 \U0001f4a5\n"]
+    texts = [
+        None, "", " \t\r\n\x0b\x0c", "42 !?", "One", "É É\N{NO-BREAK SPACE}é \x00 \U0001f4a5\n"
+    ]
     rows = numbered([*texts, "x" * 70_000, prose(chance, 30_000)], first_id=9000)
     twice = numbered([prose(chance, 30)], first_id=-5)
     reused = [{"doc_id": 2**40, "text": prose(chance, 30)} for _ in range(2)]

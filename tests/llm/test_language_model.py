@@ -64,7 +64,9 @@ def test_counts_are_exact_whether_words_are_listed_or_joined(spark, lexicon_size
     def expected(row: dict) -> dict:
         seen = [counts[word] for word in [*words_of(row.get("text")), None]]
         base = sum(math.log10((count + 1) / denominator) for count in seen)
-        return {"id": row.get("doc_id"), "n": len(seen), "known": sum(map(bool, seen)), "base": base}
+        return {
+            "id": row.get("doc_id"), "n": len(seen), "known": sum(map(bool, seen)), "base": base
+        }
 
     model = train_language_model(documents(spark, training), 3, 1, lexicon_size)
     found = rows_of(model.score(documents(spark, scored)))
@@ -75,7 +77,9 @@ def test_counts_are_exact_whether_words_are_listed_or_joined(spark, lexicon_size
 
 
 def test_the_probabilities_of_all_one_word_texts_add_up_to_less_than_one(spark):
-    model = train_language_model(documents(spark, numbered(["a", "b", "a", "c"] * 5000 + ["d"])), 2, 2)
+    model = train_language_model(
+        documents(spark, numbered(["a", "b", "a", "c"] * 5000 + ["d"])), 2, 2
+    )
     scores = model.score(documents(spark, numbered(["", "a", "b", "c", "d"])))
     assert 0.1 < sum(10**score for (score,) in rows_of(scores, "score")) < 1
 

@@ -27,7 +27,9 @@ def expected_pieces(rows: list[dict], path: str, limit: int) -> list[dict]:
         for piece, end in enumerate(reversed(range(len(ids), 0, -limit))):
             start = max(end - limit, 0)
             place = {"doc_id": row.get("doc_id"), "piece": piece, "start": start}
-            pieces.append({**place, "length": end - start, "ids": np.uint32(ids[start:end]).tobytes()})
+            pieces.append(
+                {**place, "length": end - start, "ids": np.uint32(ids[start:end]).tobytes()}
+            )
     return pieces
 
 

@@ -22,11 +22,13 @@ def test_logistic_regression_recovers_its_weights():
 
 
 def test_one_view_teaches_the_other_what_no_label_shows(spark):
-    """Labelled junk is made-up spam of one wording. Its site also serves another, never labelled."""
+    """Labelled junk is made-up spam of one wording. Its site also serves an unlabelled one."""
     chance = random.Random(1)
 
     def spam(first_id: int, count: int, words: list[str]) -> list[dict]:
-        texts = [" ".join(chance.choices(words, k=20)) + " " + prose(chance, 40) for _ in range(count)]
+        texts = [
+            " ".join(chance.choices(words, k=20)) + " " + prose(chance, 40) for _ in range(count)
+        ]
         return [{**row, "source": "spam"} for row in numbered(texts, first_id)]
 
     good = numbered([prose(chance, 60) for _ in range(600)])
@@ -55,7 +57,9 @@ def test_odd_rows_and_labels(spark):
 def test_empty_tables(spark):
     no_labels = frame(spark, [], LABELS)
     assert score_quality(documents(spark, []), no_labels).count() == 0
-    assert rows_of(score_quality(documents(spark, numbered(["a"])), no_labels)) == [(0, 0.5, 0.5, 0.5)]
+    assert rows_of(
+        score_quality(documents(spark, numbered(["a"])), no_labels)
+    ) == [(0, 0.5, 0.5, 0.5)]
 
 
 def test_held_out_accuracy(spark, corpus_folder, corpus_sql):

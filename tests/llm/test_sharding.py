@@ -45,7 +45,9 @@ def test_odd_rows_are_all_placed_in_one_exchange_and_written(spark, tmp_path):
     written = spark.read.parquet(str(tmp_path / "shards"))
     carried = [name for name in given.columns if name not in ("size", "shard", "slot")]
     assert rows_of(written, *carried) == rows_of(given, *carried)
-    assert all(size == len((text or "").encode()) + 16 for text, size in rows_of(written, "text", "size"))
+    assert all(
+        size == len((text or "").encode()) + 16 for text, size in rows_of(written, "text", "size")
+    )
     assert_gapless(written.toPandas())
 
 

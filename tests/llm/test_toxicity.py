@@ -53,6 +53,7 @@ def test_with_nothing_to_learn_from_every_text_scores_the_prior(spark, rows):
 def test_held_out_precision_and_recall(spark, sample_sites):
     folder = str(sample_sites / "sf0.1")
     labels = queries.read_table(spark, folder, "labels")
-    both = queries.toxicity_scores(spark, folder).where("held_out").join(labels, "doc_id").toPandas()
+    held_out = queries.toxicity_scores(spark, folder).where("held_out")
+    both = held_out.join(labels, "doc_id").toPandas()
     assert both[both.toxic == 1].predicted.mean() > 0.85
     assert both[both.predicted == 1].toxic.mean() > 0.85

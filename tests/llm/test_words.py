@@ -48,7 +48,9 @@ def test_batches_are_cut_by_bytes_without_losing_a_row():
 
 def test_selections_stay_within_their_limits(spark):
     rows = spark.range(1, 1001)
-    assert rows_of(heaviest(rows, F.ceil(F.col("id") / 100), 250)) == rows_of(spark.range(801, 1001))
+    assert rows_of(
+        heaviest(rows, F.ceil(F.col("id") / 100), 250)
+    ) == rows_of(spark.range(801, 1001))
     assert 70 <= bounded_sample(rows, ["id"], 100).count() <= 100
     assert bounded_sample(rows, ["id"], 1000).count() == heaviest(rows, "id", 1000).count() == 1000
 
