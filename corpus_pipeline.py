@@ -28,12 +28,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one row, that of the smallest id, of texts linked by 80% of their five-word shingles."""
+    """Keeps the smallest id of the texts that are linked by 80% of their five-word shingles."""
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops the documents that hold ten consecutive words of a benchmark item, or a shorter item."""
+    """Drops the documents with ten consecutive words of a benchmark item, or a shorter item."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
