@@ -144,7 +144,8 @@ def _matches(
     """The applying ones of the listed rules that match the line, as `rule_matches` describes."""
 
     def located(start: Column, rule: Column) -> Column:
-        return F.struct(start.alias("start"), (-rule.ordinal).alias("tie_break"), rule.alias("rule"))
+        tie_break = (-rule.ordinal).alias("tie_break")
+        return F.struct(start.alias("start"), tie_break, rule.alias("rule"))
 
     by_keyword = _index_by_keyword(_entries(listed))
     everywhere = list({entry["ordinal"]: entry for entry in by_keyword.pop(_ANY_LINE, [])}.values())
@@ -152,7 +153,8 @@ def _matches(
     finder = F.lit(_keyword_finder(by_keyword))
     folded = F.upper(F.replace(F.lower(line), F.lit(_DOT_ABOVE)))
     index = _constant(by_keyword, f"MAP<STRING, ARRAY<{schema}>>")
-    named = F.flatten(F.transform(F.regexp_extract_all(folded, finder, 1), lambda word: index[word]))
+    present = F.regexp_extract_all(folded, finder, 1)
+    named = F.flatten(F.transform(present, lambda word: index[word]))
     candidates = F.filter(F.array_distinct(named), lambda rule: _pattern_applies(rule, rules))
     tried = F.transform(candidates, lambda rule: located(F.regexp_instr(line, rule.regex), rule))
     found = F.filter(tried, lambda match: match.start > 0)

@@ -61,7 +61,9 @@ def prune_archive(
     before = archive.sizes().select("name", F.col("lines").alias("lines_before"))
     after = pruned.sizes().toDF("name", "lines_after", "chars_after")
     report = before.join(names, "name", "left").join(after, "name", "left").fillna(False).fillna(0)
-    return report.select(F.col("name").alias("log_file"), "expired", "lines_before", *after.columns[1:])
+    return report.select(
+        F.col("name").alias("log_file"), "expired", "lines_before", *after.columns[1:]
+    )
 
 
 def surviving_logs(manifest: DataFrame) -> DataFrame:

@@ -3,8 +3,8 @@
 A phrase is two or three consecutive words, and only those in the fixed wording of a line template
 are candidates. A phrase of uncaught lines becomes a match rule if its logs fail clearly more often
 than logs in general. A phrase of error lines becomes an ignore rule if its logs clearly do not.
-Either is judged on every line that it would catch or hide. Each kind of line nominates only its best
-phrase, and a phrase that a wider one covers is dropped.
+Either is judged on every line that it would catch or hide. Each kind of line nominates only its
+best phrase, and a phrase that a wider one covers is dropped.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -55,7 +55,9 @@ def suggest_rules(
     )
     wordings = materialize(wordings)
     phrased = materialize(wordings.select("wording", "kind", _phrases(signature("example.line"))))
-    sightings = materialize(of_interest.select("wording", "log_id", "failed", "execname").distinct())
+    sightings = materialize(
+        of_interest.select("wording", "log_id", "failed", "execname").distinct()
+    )
 
     shapes = of_interest.select("kind", line_shape("line").alias("shape"))
     templates = learn_templates(shapes, min_literal_share=_MIN_LITERAL_SHARE).by_shape
@@ -97,7 +99,7 @@ def _described_lines(chunks: Chunks, rules: RuleSet) -> DataFrame:
 
 
 def _phrases(text: Column) -> Column:
-    """A row for each distinct `phrase` of the text. Matching ahead finds the overlapping ones too."""
+    """A row for each distinct `phrase` of the text. Matching ahead finds overlapping ones."""
     patterns = (rf"(?<!{_EDGE})(?=({' '.join([_WORD] * words)})(?!{_EDGE}))" for words in (2, 3))
     found = (F.regexp_extract_all(F.lower(text), F.lit(pattern), 1) for pattern in patterns)
     return F.explode(F.array_union(*found)).alias("phrase")

@@ -40,7 +40,8 @@ def learn_templates(
 
     A place is variable if it has `min_variants` different tokens. Some only show once others are
     masked, so passes go on until none is left to mask. At least `min_literal_share` of all tokens
-    without a digit stay literal: the merges that cost the fewest for each template saved come first.
+    without a digit stay literal: the merges that cost the fewest for each template saved come
+    first.
     """
     counted = lines.groupBy("shape").agg(F.count("*").alias("lines"))
     shapes = materialize(counted).where(F.col("shape") != "").withColumn("template", F.col("shape"))

@@ -128,7 +128,7 @@ def post_messages_to_database(
     database_url: str | None = None,
     second_load_from: datetime = SECOND_LOAD_FROM,
 ) -> DataFrame:
-    """Adds the posted messages to an SQL table in two loads, each exactly once, and reads it back."""
+    """Adds the posted messages to an SQL table in two loads, each once, and reads it back."""
     posts, database = Site(spark, folder).posts, _database(spark, database_url)
     database.create_message_table()
     store = DatabaseStore(database, scratch_folder(spark, "store"))

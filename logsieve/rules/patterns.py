@@ -102,7 +102,9 @@ class _Translation:
             name = text[4:-1] if kind == "recall" else text[1:]
             return _Item(rf"\k<g{self._numbers.get(name, name)}>")
         if kind == "set":
-            members = (_spelling(one, _JAVA_SPELLING_IN_SET) for one in _SET_MEMBER.findall(text[1:]))
+            members = (
+                _spelling(one, _JAVA_SPELLING_IN_SET) for one in _SET_MEMBER.findall(text[1:])
+            )
             spelled = "[" + "".join(members)
             return _Item(spelled, spelled)
         spelled = _spelling(text, self._spellings)
@@ -145,7 +147,7 @@ def to_java(pattern: str) -> str:
 
 
 def recurses(pattern: str) -> bool:
-    """Whether matching needs stack for each repeat of a group, which very long lines can exhaust."""
+    """Whether matching needs stack for each repeat of a group, which long lines can exhaust."""
     return _Translation(pattern).recurses
 
 

@@ -80,7 +80,8 @@ def read_log_folder(
     paths = [folder] if names is None else [f"{folder}/{_without_globs(name)}" for name in names]
     # Spark would start a task for each named file just to ask for its size.
     with overridden(spark, {_PATHS_LISTED_DIRECTLY: str(MAX_FILES_PER_BATCH)}):
-        whole, by_line = spark.read.text(paths, wholetext=True), spark.read.text(paths, lineSep="\n")
+        whole = spark.read.text(paths, wholetext=True)
+        by_line = spark.read.text(paths, lineSep="\n")
     # Spark reports the name as it would stand in a URI, which is a second encoding.
     log_id = _log_id(_decoded(F.col("_metadata.file_name"))).alias("log_id")
     size, split_start = F.col("_metadata.file_size"), F.col("_metadata.file_block_start")

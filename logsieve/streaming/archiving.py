@@ -34,7 +34,7 @@ class LiveArchive:
         self.written = Table(spark, f"{output}/written", schema, key=["log_id"])
 
     def receive(self, openings: DataFrame, chunks: DataFrame, rules: RuleSet, label: str) -> None:
-        """Adds manifest rows and chunks. A log's chunks come in order, and not before its opening."""
+        """Adds manifest rows and chunks. A log's chunks come in order, after its opening."""
         if self.written.has_commit(label):
             return
         report_refused(openings, self.output, label)
@@ -58,8 +58,11 @@ class LiveArchive:
         if name is not None:
             openings = openings.where(F.col("log_file") == name)
         lines = self.text.read().withColumnRenamed("name", "log_id")
-        sized = materialize(surviving_logs(openings).join(lines.groupBy("log_id").count(), "log_id"))
-        placed = with_running(sized, ["log_file"], ["opened_at", "log_id"], before=sum_before("count"))
+        sizes = lines.groupBy("log_id").count()
+        sized = materialize(surviving_logs(openings).join(sizes, "log_id"))
+        placed = with_running(
+            sized, ["log_file"], ["opened_at", "log_id"], before=sum_before("count")
+        )
         named = join_salted(lines, placed.select("log_id", "log_file", "before"), ["log_id"])
         file_line = (F.col("before") + F.col("line_no")).alias("file_line")
         return named.select("log_file", file_line, "line")

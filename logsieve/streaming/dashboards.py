@@ -1,6 +1,7 @@
 """Live counts, alerts and evidence, on Spark's own stateful operators.
 
-Rows that are later than a job's `lateness` are dropped. `streaming.job.follow` counts them and warns.
+Rows that are later than a job's `lateness` are dropped. `streaming.job.follow` counts them and
+warns.
 """
 
 from collections.abc import Sequence

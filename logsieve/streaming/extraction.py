@@ -64,8 +64,8 @@ def monitor_live(
     """Like `extract_live`, but feeds the `archive`, `messages` and `rejects` together.
 
     Its result is each log's totals. With `read_manifest` it heeds each log's own options, and
-    records its `outcome` as `monitor_logs` does, so that a refused log shows too. With a `database`,
-    the complete messages are inserted there as well.
+    records its `outcome` as `monitor_logs` does, so that a refused log shows too. With a
+    `database`, the complete messages are inserted there as well.
     """
     spark = chunks.sparkSession
     archive, store = Archive(spark, f"{output}/archive"), MessageStore(spark, output)

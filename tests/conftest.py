@@ -18,7 +18,6 @@ def spark():
         "spark.driver.memory": "6g",
         # The tests' time goes into building and compiling plans, not into running them.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.log.level": "ERROR",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -92,7 +92,9 @@ def test_a_later_run_appends_to_or_empties_an_archived_name(spark, tmp_path, cap
 
 def test_a_name_expires_only_if_all_its_tasks_succeeded_before_the_cut_off(spark, tmp_path):
     ends = {1: (0, minutes(-1)), 2: (0, START), 3: (1, minutes(-1)), 4: (None, None)}
-    tasks = [{"task_id": key, "status": status, "end_time": end} for key, (status, end) in ends.items()]
+    tasks = [
+        {"task_id": key, "status": status, "end_time": end} for key, (status, end) in ends.items()
+    ]
     names = {"old": [1, 1], "just in time": [1, 2], "failed": [3], "lost": [4], "unknown": [None]}
     logs = [
         {"log_id": f"{name}{n}", "log_file": name, "task_id": task_id, "open_mode": "a"}
@@ -103,7 +105,9 @@ def test_a_name_expires_only_if_all_its_tasks_succeeded_before_the_cut_off(spark
     listed, pruned = manifest(spark, *logs), Archive(spark, str(tmp_path / "pruned"))
     archive = archive_by_name(chunks, listed, RULES, str(tmp_path))
     for _ in range(2):
-        report = prune_archive(archive, listed, frame(spark, tasks, schemas.TASK_RUNS), START, pruned)
+        report = prune_archive(
+            archive, listed, frame(spark, tasks, schemas.TASK_RUNS), START, pruned
+        )
         assert rows_of(report) == [
             ("failed", False, 1, 1, 1),
             ("just in time", False, 2, 2, 2),
@@ -228,7 +232,9 @@ def test_a_day_scanned_in_two_parts_equals_one_scan(spark, tmp_path, monkeypatch
             patch.setattr(Table, "upsert", lambda *arguments: None)
         scan_day_by_day(chunk_frame(spark, morning), RULES, str(tmp_path))
     table = scan_day_by_day(chunk_frame(spark, morning + later), RULES, str(tmp_path))
-    assert rows_of(table.read().drop("run_day")) == rows_of(brute_force.scan(morning + later, RULES))
+    assert rows_of(table.read().drop("run_day")) == rows_of(
+        brute_force.scan(morning + later, RULES)
+    )
 
 
 def test_a_run_leaves_the_open_messages_of_other_logs_alone(spark, tmp_path):

@@ -171,7 +171,9 @@ def test_suggestions_count_long_blocks_and_take_no_value_for_wording(spark, any_
     assert ignore.pattern == r"\berror reading label\b"
 
 
-def test_the_sites_suggested_rules_hold_on_logs_that_they_were_not_learned_from(spark, sample_sites):
+def test_the_sites_suggested_rules_hold_on_logs_that_they_were_not_learned_from(
+    spark, sample_sites
+):
     suggested = models.suggest_catalog_rules(spark, str(sample_sites / "sf0.1")).collect()
     phrases = [(rule.kind, rule.pattern.replace(r"\b", " ")) for rule in suggested]
     assert [(a, b) for a, b in permutations(phrases, 2) if a[0] == b[0] and a[1] in b[1]] == []

@@ -35,7 +35,9 @@ def test_a_clock_is_skewed_if_its_lower_median_is_over_a_minute_off(spark):
     chunks = [
         chunk
         for task_id, times in printed.items()
-        for chunk in log([*(f"2025-03-30 {at}" for at in times), "-"], str(task_id), task_id=task_id)
+        for chunk in log(
+            [*(f"2025-03-30 {at}" for at in times), "-"], str(task_id), task_id=task_id
+        )
     ]
     tasks = frame(spark, [{"task_id": n, "exec_host": f"h{n}"} for n in printed], schemas.TASK_RUNS)
     skews = logs.host_clock_skew(chunk_frame(spark, chunks + chunks[2:4]), tasks, RULES)
@@ -60,7 +62,9 @@ def test_context_reaches_across_batches_and_blocks(spark, any_blocks):
 
 
 def test_readings_are_scored_by_exact_medians(spark):
-    measuring = RuleSet(tuple(MatchRule(rf"{name}=\S+", n, only_matched=True) for n, name in enumerate("xy")))
+    measuring = RuleSet(
+        tuple(MatchRule(rf"{name}=\S+", n, only_matched=True) for n, name in enumerate("xy"))
+    )
     texts = ["7 x=-1.5e1s", "x=2.", "x=4", "x=10", "x=1e999", "x=none", "y=3", "y=3", "y=9"]
     readings = measurements.extract_readings(chunk_frame(spark, log(texts) * 2), measuring)
     scores = measurements.score_readings(readings)
@@ -76,7 +80,9 @@ def test_readings_are_scored_by_exact_medians(spark):
 
 @pytest.mark.parametrize("count", ["3000000000", "9" * 30])
 def test_a_huge_line_count_takes_the_rest_of_the_log(spark, any_blocks, count):
-    endless = inline_rules(spark, {"patterns": [{"pattern": "Traceback", "number_of_lines": count}]})
+    endless = inline_rules(
+        spark, {"patterns": [{"pattern": "Traceback", "number_of_lines": count}]}
+    )
     lines = ["Traceback:", "File", *["more"] * 20]
     messages = extract_messages(chunk_frame(spark, log(lines)), endless)
     assert rows_of(messages, "message", "complete") == [("\n".join(lines), False)]

@@ -82,7 +82,9 @@ def test_catalog_rules_are_ranked_defaulted_and_checked(spark, caplog):
 
 
 def test_a_table_too_large_for_rules_is_refused(spark):
-    with overridden(spark, {MAX_RULE_ROWS: "2"}), pytest.raises(ValueError, match="more than 2 rows"):
+    with overridden(spark, {MAX_RULE_ROWS: "2"}), pytest.raises(
+        ValueError, match="more than 2 rows"
+    ):
         catalog(spark, ignores=[{"pattern": "x", **ENABLED}] * 3).load()
 
 

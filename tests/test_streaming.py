@@ -169,7 +169,9 @@ def test_a_replayed_unordered_batch_changes_nothing(inbox, output, crash_after):
     assert rows_of(job.result()) == rows_of(brute_force.scan(chunks, RULES))
 
 
-def test_a_live_name_is_overwritten_or_appended_to_in_order_of_opening(spark, inbox, tmp_path, output):
+def test_a_live_name_is_overwritten_or_appended_to_in_order_of_opening(
+    spark, inbox, tmp_path, output
+):
     def opening(log_id: str, mode: str) -> dict:
         return {"log_id": log_id, "log_file": "out", "open_mode": mode, "opened_at": START}
 
@@ -184,10 +186,14 @@ def test_a_live_name_is_overwritten_or_appended_to_in_order_of_opening(spark, in
     assert rows_of(spark.read.parquet(f"{output}/refused"), "log_id") == [("c",)]
 
 
-def test_open_logs_keep_their_rules_when_a_new_version_comes(spark, inbox, tmp_path, output, caplog):
+def test_open_logs_keep_their_rules_when_a_new_version_comes(
+    spark, inbox, tmp_path, output, caplog
+):
     def catalog(*patterns: str) -> Catalog:
         rows = [{"id": 1, "pattern": text, "execname": "global", "used": "y"} for text in patterns]
-        others = (frame(spark, [], schema) for schema in (schemas.IGNORE_RULES, schemas.FILTER_RULES))
+        others = (
+            frame(spark, [], schema) for schema in (schemas.IGNORE_RULES, schemas.FILTER_RULES)
+        )
         return Catalog(frame(spark, rows, schemas.MATCH_RULES), *others)
 
     versions = CatalogVersions(spark, str(tmp_path / "catalog"))
@@ -196,7 +202,9 @@ def test_open_logs_keep_their_rules_when_a_new_version_comes(spark, inbox, tmp_p
     job = extract_with_rule_updates(inbox.stream, versions, lambda: manifest, output)
     inbox.feed(job, log(["old:"]))
     versions.publish(catalog("new", "(("), minutes(10))
-    later = (log(["why", "old", "new"], name, 2, ingest_time=minutes(10)) for name in ("a", "b", "listed"))
+    later = (log(
+        ["why", "old", "new"], name, 2, ingest_time=minutes(10)
+    ) for name in ("a", "b", "listed"))
     inbox.feed(job, sum(later, []))
     assert rows_of(job.result(), "log_id", "message", "rule_version") == [
         ("a", "old", 1), ("a", "old:\nwhy", 1), ("b", "new", 2), ("listed", "old", 1)
