@@ -41,10 +41,12 @@ class Archive(Table):
         """All lines, numbered from 1 within each name."""
         return self._numbered(F.lit(True))
 
-    def read_log(self, name: str) -> DataFrame:
-        """The lines archived under one name."""
-        in_its_shard = F.col("shard") == _shard(F.lit(name), F.col("shards"))
-        return self._numbered(in_its_shard & (F.col("name") == name))
+    def read_log(self, *names: str) -> DataFrame:
+        """The lines archived under one name, or under a few."""
+        wanted = F.lit(False)
+        for name in map(F.lit, names):
+            wanted |= F.col("shard") == _shard(name, F.col("shards"))
+        return self._numbered(wanted & F.col("name").isin(*names))
 
     def export_log(self, name: str, folder: str) -> None:
         """Writes one log's bare text to a new folder, as files to be joined in order of name."""

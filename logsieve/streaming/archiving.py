@@ -22,6 +22,9 @@ from logsieve.sources.archive import Archive
 from logsieve.sources.table import Table
 from logsieve.streaming.job import StreamJob, for_each_batch
 
+# The shards of up to this many logs are picked out. More would cover most shards anyway.
+_MAX_PICKED_LOGS = 100
+
 
 class LiveArchive:
     """After each `receive`, it reads as `archive_by_name` would for everything received so far."""
@@ -54,10 +57,13 @@ class LiveArchive:
 
     def read(self, name: str | None = None) -> DataFrame:
         """The lines of all names, or of one, as `log_file`, `file_line` from 1 and `line`."""
-        openings = self.openings.read()
+        openings, lines = self.openings.read(), self.text.read()
         if name is not None:
             openings = openings.where(F.col("log_file") == name)
-        lines = self.text.read().withColumnRenamed("name", "log_id")
+            logs = surviving_logs(openings).take(_MAX_PICKED_LOGS + 1)
+            if len(logs) <= _MAX_PICKED_LOGS:
+                lines = self.text.read_log(*(log.log_id for log in logs))
+        lines = lines.withColumnRenamed("name", "log_id")
         sizes = lines.groupBy("log_id").count()
         sized = materialize(surviving_logs(openings).join(sizes, "log_id"))
         placed = with_running(

@@ -7,16 +7,17 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from logsieve import Site, extract_messages, messages_for_tasks
+from logsieve import Archive, Site, extract_messages, messages_for_tasks, monitor_logs
 from logsieve.analysis import estimates, summaries
+from logsieve.jobs.finished_logs import read_logs
 from logsieve.operators.options import with_configs
 from logsieve.plans import running
 from logsieve.plans.blocks import MAX_CUTS, plan_blocks
 from logsieve.plans.graphs import connected_components, resolve_forest
-from logsieve.plans.joins import splittable
+from logsieve.plans.joins import broadcast_if_small, join_salted, splittable
 from logsieve.plans.scratch import materialize, scratch_folder
 from logsieve.plans.sessions import tally_bursts
-from logsieve.plans.settings import MIN_BLOCK_ROWS
+from logsieve.plans.settings import BROADCAST_BYTES, MIN_BLOCK_ROWS, SHUFFLE_PARTITIONS, overridden
 from tests.builders import RULES, frame, minutes, rows_of
 
 
@@ -123,6 +124,53 @@ def test_adaptive_execution_splits_a_hot_key_joined_to_an_aggregate(spark, plan_
     assert "skew=true" in plan_of(joined)
 
 
+def test_a_hundred_hot_keys_are_all_scattered(spark):
+    settings = {
+        MIN_BLOCK_ROWS: "50",
+        SHUFFLE_PARTITIONS: "32",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    rows = spark.range(100_000).withColumn("key", F.col("id") % 100)
+    with overridden(spark, settings):
+        joined = join_salted(rows, spark.range(100).toDF("key"), ["key"])
+        placed = joined.select("key", F.spark_partition_id().alias("task")).toPandas()
+    assert len(placed) == 100_000 and placed.groupby("key").task.nunique().min() > 4
+
+
+def test_a_broadcast_is_decided_by_bytes_not_rows(spark, plan_of):
+    with overridden(spark, {BROADCAST_BYTES: "1000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for length in (10, 1000):
+            lookup = broadcast_if_small(spark.range(2).withColumn("text", F.lit("x" * length)))
+            assert ("Broadcast" in plan_of(spark.range(5).join(lookup, "id"))) == (length == 10)
+
+
+def test_monitoring_reads_the_text_once_for_all_its_outputs(site, plan_of, tmp_path, monkeypatch):
+    plans = []
+
+    def record(owner: type, name: str, rows_argument: int) -> None:
+        original = getattr(owner, name)
+
+        def recording(*arguments):
+            plans.append(plan_of(arguments[rows_argument]))
+            return original(*arguments)
+
+        monkeypatch.setattr(owner, name, recording)
+
+    record(type(site.chunks), "checkpoint", 0)
+    record(Archive, "_write_rows", 1)
+    monitor_logs(site.chunks, site.manifest, RULES, str(tmp_path))
+    assert sum("text#" in plan for plan in plans) == 1
+
+
+def test_files_are_tagged_before_they_are_split_into_lines(site, plan_of, tmp_path):
+    (tmp_path / "logs").mkdir()
+    (tmp_path / "logs" / "a").write_text("line\n")
+    with overridden(site.spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(read_logs(str(tmp_path / "logs"), site.manifest, str(tmp_path / "out")))
+    assert plan.index("Generate") < plan.index("Exchange")
+
+
 def test_intermediate_results_lie_in_the_shared_checkpoint_folder(spark):
     assert materialize(spark.range(3)).count() == 3
     assert scratch_folder(spark, "test").startswith(spark.sparkContext.getCheckpointDir())

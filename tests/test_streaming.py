@@ -181,6 +181,7 @@ def test_a_live_name_is_overwritten_or_appended_to_in_order_of_opening(
     inbox.feed(job, log(["a1"]) + log(["b1"], "b") + log(["refused"], "c"))
     lines = inbox.feed(job, log(["a1", "a2"]))
     assert lines == [("out", 1, "a1"), ("out", 2, "a2"), ("out", 3, "b1")]
+    assert rows_of(job.archive.read("out")) == lines and job.archive.read("other").isEmpty()
     openings.deliver([opening("d", "w")])
     assert inbox.feed(job, log(["too late"], "b", 2)) == []
     assert rows_of(spark.read.parquet(f"{output}/refused"), "log_id") == [("c",)]
