@@ -81,7 +81,7 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return shard_documents(read_table(spark, folder, "documents"), shards=40).select(
         "doc_id",
         "size",
-        F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
         F.lit("bytes").alias("law"),
         "shard",
         "slot",
