@@ -41,9 +41,11 @@ def find_contamination(
     lie in some occurrence of a window, as `start` and exclusive `end`; `n_hit`, their total length;
     and `item_ids`, the sorted, distinct ids of the items that have a window in the document.
     """
-    texts = documents.select(
-        "doc_id", F.xxhash64("text").alias("text_hash"), _words(F.col("text")).alias("words")
+    described = F.struct(
+        F.xxhash64("text").alias("text_hash"), _words(F.col("text")).alias("words")
     )
+    # A generator has these computed once for each text, rather than again for each match.
+    texts = documents.select("doc_id", F.inline(F.array(described)))
     windows = stored(_windows(benchmark, window_words, shingle_words), "benchmark-windows")
     widths = sorted(row.width for row in windows.select("width").distinct().collect())
     postings = _postings(texts, widths or [shingle_words])
@@ -54,7 +56,11 @@ def find_contamination(
     merged = (
         reduce(DataFrame.union, findings)
         .groupBy("doc_id", "text_hash", "n_words")
-        .agg(F.max("copies").alias("copies"), _united("occurrences"), _united("item_ids"))
+        .agg(
+            F.max("copies").alias("copies"),
+            F.flatten(F.collect_list("occurrences")).alias("occurrences"),
+            _united("item_ids"),
+        )
         .withColumn("spans", _merged_spans(F.col("occurrences")))
     )
     n_hit = F.aggregate("spans", F.lit(0), lambda total, span: total + span.end - span.start)

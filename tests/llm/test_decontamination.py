@@ -66,6 +66,13 @@ def test_only_the_contaminated_text_of_a_reused_id_goes(spark):
     assert rows_of(kept) == rows_of(given.where("text IS NULL OR text LIKE 'one%'"))
 
 
+def test_a_very_long_text_of_nothing_but_hits(spark):
+    passage = "one two three four five six seven eight nine ten "
+    text = documents(spark, numbered([passage * 20_000]))
+    found = find_contamination(text, benchmark(spark, [(1, passage * 2)]))
+    assert rows_of(found, "n_hit", "spans") == [(200_000, [{"start": 0, "end": 200_000}])]
+
+
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, "a")])).count() == 0
     clean = find_contamination(documents(spark, numbered(["a b"])), benchmark(spark, []))
