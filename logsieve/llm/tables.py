@@ -35,15 +35,11 @@ def bounded_sample(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFram
     return rows.where(draw < _DRAWS * limit // total).orderBy(draw).limit(limit)
 
 
-def document_keys(documents: DataFrame) -> DataFrame:
-    """`doc_id` and `text_hash`, which name a document even where ids are null or reused."""
-    return documents.select("doc_id", F.xxhash64("text").alias("text_hash"))
-
-
 def without(documents: DataFrame, keys: DataFrame) -> DataFrame:
-    """The documents that are not among the given `document_keys`, with all their columns.
+    """The documents that `keys` does not name, with all their columns.
 
-    No text is shuffled as long as the keys are few enough to broadcast.
+    A key is a `doc_id` and a `text_hash` by `xxhash64`, so ids may be null or reused. No text is
+    shuffled as long as the keys are few enough to broadcast.
     """
     unwanted = broadcast_if_small(stored(keys.select("doc_id", "text_hash").distinct(), "removed"))
     same = [
