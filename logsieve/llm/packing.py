@@ -73,9 +73,12 @@ def pack_pieces(
     pools = max(1, -(-partial.count() // pool_pieces))
 
     def pack_pool(pool: pa.Table) -> pa.Table:
-        pool = pool.sort_by([("length", "descending"), ("row", "ascending")])
-        openers, offsets = best_fit(pool["length"].to_numpy(), capacity)
-        placed = {"sequence_id": pool["row"].take(openers), "offset": offsets}
+        rows, lengths = pool["row"].to_numpy(), pool["length"].to_numpy()
+        order = np.lexsort((rows, -lengths))
+        openers, offsets = best_fit(lengths[order], capacity)
+        # The results go back to the pool's own order, which saves copying its token ids.
+        places = np.argsort(order)
+        placed = {"sequence_id": rows[order][openers][places], "offset": offsets[places]}
         return pa.table({"piece": pool["piece"], **placed})
 
     schema = StructType([numbered.schema["piece"]]).add("sequence_id", "long").add("offset", "long")
