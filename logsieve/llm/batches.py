@@ -20,11 +20,12 @@ def map_batches(
     compute: Callable[[pa.RecordBatch], dict],
     schema: str,
     sized_by: Sequence[str] = ("text",),
+    limit: int = BATCH_BYTES,
 ) -> DataFrame:
     """The rows that `compute` returns, as a dict of columns, for each batch."""
 
     def each_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, sized_by):
+        for batch in bounded(batches, sized_by, limit):
             yield pa.record_batch(compute(batch))
 
     return rows.mapInArrow(each_batch, schema)
@@ -70,13 +71,13 @@ def sum_batches(
 
 
 def bounded(
-    batches: Iterable[pa.RecordBatch], sized_by: Sequence[str]
+    batches: Iterable[pa.RecordBatch], sized_by: Sequence[str], limit: int = BATCH_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cuts batches between rows, so that the string or binary columns `sized_by` stay small."""
+    """Cuts batches between rows, so that the columns `sized_by` hold about `limit` bytes."""
     for batch in batches:
         sizes = np.full(batch.num_rows, _BYTES_PER_ROW)
         for name in sized_by:
             sizes += pc.binary_length(batch[name]).fill_null(0).to_numpy()
-        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // BATCH_BYTES, prepend=-1))
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // limit, prepend=-1))
         for start, stop in pairwise([*cuts, batch.num_rows]):
             yield batch.slice(start, stop - start)

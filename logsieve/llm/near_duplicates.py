@@ -8,8 +8,8 @@
    ever more hubs, until each of their pairs is connected or has been ruled out. So the stars lose
    nothing that all pairs would have found.
 
-With the default bands, a pair at a similarity of 0.8 shares no bucket with a probability of 8e-6,
-and a pair at 0.85 with one of 2e-9.
+With the default bands, a pair at a similarity of 0.8 shares no bucket about once in 100,000 times,
+and a pair at 0.85 practically never.
 """
 
 import operator
@@ -21,13 +21,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logsieve.llm.arrays import rows_as_lists
-from logsieve.llm.batches import map_batches
+from logsieve.llm.batches import BATCH_BYTES, map_batches
 from logsieve.llm.minhash import PARITY_WORDS, ShingleSets, overlaps
 from logsieve.plans.graphs import connected_components
 from logsieve.plans.joins import broadcast_if_small, join_salted
 from logsieve.plans.scratch import stored
 
 _MORE_HUBS_PER_WAVE = 64
+# Shingles need twice the working memory of words.
+_BATCH_BYTES = BATCH_BYTES // 2
 
 
 @dataclass(frozen=True)
@@ -55,8 +57,13 @@ def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
     copied = originals.where("copied").select("digest", "node")
     copies = join_salted(linkable.select("digest", "doc_id"), copied, ["digest"])
-    components = connected_components(copies.select("node", F.col("doc_id").alias("other")))
-    components = _link_by_stars(texts, originals, components, similarity)
+    copy_links = copies.select("node", F.col("doc_id").alias("other"))
+
+    members = _bucket_members(originals)
+    spokes = stored(members.select("node", "other").distinct(), "spokes")
+    texts = stored(_texts_of(spokes, texts.toDF("node", "text")).distinct(), "candidate-texts")
+    components = connected_components(_confirmed(spokes, texts, similarity).union(copy_links))
+    components = _settle_buckets(members.drop("other"), originals, texts, components, similarity)
 
     component = F.coalesce("component", "doc_id")
     labels = components.withColumnRenamed("node", "doc_id")
@@ -80,14 +87,14 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
         .count()
     )
     special = stored(verdicts.where(~F.col("kept") | (F.col("count") > 1)), "duplicates")
-    single = documents.join(broadcast_if_small(special.select("doc_id")), "doc_id", "left_anti")
-    repeated = broadcast_if_small(special.where("kept").select("doc_id"))
-    firsts = (
-        documents.join(repeated, "doc_id", "left_semi")
-        .groupBy("doc_id")
-        .agg(F.min_by(F.struct("*"), F.to_json(F.struct("*"))).alias("first"))
-    )
-    return firsts.select("first.*").unionByName(single).select(*documents.columns)
+
+    def matching(ids: DataFrame, how: str) -> DataFrame:
+        ids = broadcast_if_small(ids.select("doc_id"))
+        return documents.join(ids, documents["doc_id"] == ids["doc_id"], how)
+
+    first = F.min_by(F.struct("*"), F.to_json(F.struct("*"))).alias("first")
+    firsts = matching(special.where("kept"), "left_semi").groupBy("doc_id").agg(first)
+    return matching(special, "left_anti").union(firsts.select("first.*"))
 
 
 def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -103,7 +110,7 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     schema = "doc_id long, digest binary, n_shingles long, parity array<long>, buckets array<long>"
     digested = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
-    return map_batches(digested, sketch_batch, schema)
+    return map_batches(digested, sketch_batch, schema, limit=_BATCH_BYTES)
 
 
 def _first_of_each_text(sketches: DataFrame) -> DataFrame:
@@ -114,63 +121,67 @@ def _first_of_each_text(sketches: DataFrame) -> DataFrame:
     )
 
 
-def _link_by_stars(
-    texts: DataFrame, originals: DataFrame, components: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """Merges the components of all similar texts that share a bucket."""
+def _bucket_members(originals: DataFrame) -> DataFrame:
+    """Every `node` that shares a `bucket` with a smaller one. The `other` is the bucket's hub."""
     banded = originals.select("node", F.explode("buckets").alias("bucket"))
-    shared = banded.groupBy("bucket").count().where(F.col("count") > 1).select("bucket")
+    buckets = banded.groupBy("bucket").agg(F.min("node").alias("other"), F.count("*").alias("size"))
+    hubs = buckets.where(F.col("size") > 1).drop("size")
+    members = join_salted(banded, hubs, ["bucket"]).where(F.col("node") != F.col("other"))
+    return stored(members, "bucket-members")
+
+
+def _settle_buckets(
+    members: DataFrame,
+    originals: DataFrame,
+    texts: DataFrame,
+    components: DataFrame,
+    similarity: Similarity,
+) -> DataFrame:
+    """Adds the links between members that their buckets' first hubs did not connect."""
     profiles = originals.select("node", "n_shingles", "parity")
-    members = join_salted(banded, shared, ["bucket"], "left_semi").join(profiles, "node")
-    members = stored(members, "bucket-members")
-    involved = broadcast_if_small(stored(members.select("node").distinct(), "candidates"))
-    texts = texts.toDF("node", "text").join(involved, "node", "left_semi").distinct()
-    texts = stored(texts, "candidate-texts")
-
-    lanes = 1
-    while not (members := _in_open_buckets(members, components)).isEmpty():
-        hubs = _hubs(members, lanes)
-        links = _confirmed(_spokes(members, hubs, similarity), texts, similarity)
-        components = _merged(components, links)
-        retired = hubs.select("bucket", "node")
-        members = members.join(retired, ["bucket", "node"], "left_anti").drop("component", "main")
-        lanes *= _MORE_HUBS_PER_WAVE
+    quota = _MORE_HUBS_PER_WAVE
+    while not members.isEmpty():
+        undecided = _in_open_buckets(members, components, quota).join(profiles, "node")
+        undecided = stored(undecided, "open-buckets")
+        spokes = stored(_further_spokes(undecided, similarity.percent), "spokes")
+        if not spokes.isEmpty():
+            links = _confirmed(spokes, _texts_of(spokes, texts), similarity)
+            components = _merged(components, links.select("component", "other_component"))
+        unfinished = undecided.where((F.col("outsiders") > quota) & ~F.col("is_hub"))
+        members, quota = unfinished.select("bucket", "node"), quota * _MORE_HUBS_PER_WAVE
     return components
 
 
-def _in_open_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The members of buckets that span several components, of which `main` is the largest."""
-    labelled = members.join(components, "node", "left")
+def _in_open_buckets(members: DataFrame, components: DataFrame, quota: int) -> DataFrame:
+    """The members of buckets that span several components. About `quota` of each become hubs.
+
+    Every undecided pair has an end among the `outsiders` of the bucket's largest component, so only
+    those need ever be hubs.
+    """
+    labelled = members.join(broadcast_if_small(components), "node", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "node"))
     open_buckets = (
         labelled.groupBy("bucket", "component")
         .count()
         .groupBy("bucket")
-        .agg(F.max(F.struct("count", "component")).alias("largest"), F.count("*").alias("parts"))
-        .where(F.col("parts") > 1)
-        .select("bucket", F.col("largest.component").alias("main"))
+        .agg(
+            F.max(F.struct("count", "component")).component.alias("largest"),
+            (F.sum("count") - F.max("count")).alias("outsiders"),
+        )
+        .where(F.col("outsiders") > 0)
     )
-    return stored(join_salted(labelled, open_buckets, ["bucket"]), "open-buckets")
-
+    drawn = F.pmod(F.xxhash64("node"), F.col("outsiders")) < quota
+    is_hub = (F.col("component") != F.col("largest")) & drawn
+    return join_salted(labelled, open_buckets, ["bucket"]).withColumn("is_hub", is_hub)
 
-def _hubs(members: DataFrame, lanes: int) -> DataFrame:
-    """Up to `lanes` documents of each bucket.
-
-    Every undecided pair has an end outside the main component, so that one needs no hubs.
-    """
-    outsiders = members.where(F.col("component") != F.col("main"))
-    lane = F.pmod(F.xxhash64("node"), F.lit(lanes))
-    chosen = outsiders.groupBy("bucket", lane).agg(F.min("node").alias("node"))
-    return stored(outsiders.join(chosen, ["bucket", "node"], "left_semi"), "hubs")
 
-
-def _spokes(members: DataFrame, hubs: DataFrame, similarity: Similarity) -> DataFrame:
+def _further_spokes(members: DataFrame, percent: int) -> DataFrame:
     """The distinct pairs of a member and a hub that are not yet connected and could be similar."""
     hub = F.struct("node", "component", "n_shingles", "parity").alias("hub")
     ends = F.struct("node", "component"), F.struct("hub.node", "hub.component")
     return (
-        join_salted(members, hubs.select("bucket", hub), ["bucket"])
-        .where((F.col("component") != F.col("hub.component")) & _within_reach(similarity.percent))
+        join_salted(members, members.where("is_hub").select("bucket", hub), ["bucket"])
+        .where((F.col("component") != F.col("hub.component")) & _within_reach(percent))
         .select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
         .select("high.*", "low.*")
         .toDF("node", "component", "other", "other_component")
@@ -189,25 +200,30 @@ def _within_reach(percent: int) -> Column:
     return differing * (100 + percent) <= (size + hub_size) * (100 - percent)
 
 
+def _texts_of(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    ends = pairs.select(F.explode(F.array("node", "other")).alias("node"))
+    return texts.join(broadcast_if_small(stored(ends.distinct(), "ends")), "node", "left_semi")
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The links between components that hold on the full shingle sets of their pairs."""
+    """The pairs of `node` and `other` that are similar by their full shingle sets."""
+    columns = pairs.columns
 
     def compare(batch: pa.RecordBatch) -> dict:
         shared, unions = overlaps(batch["text"], batch["other_text"], similarity.shingle_words)
-        linked = batch.filter((shared > 0) & (100 * shared >= similarity.percent * unions))
-        return {"node": linked["component"], "other": linked["other_component"]}
+        linked = (shared > 0) & (100 * shared >= similarity.percent * unions)
+        return {name: batch[name].filter(linked) for name in columns}
 
-    pairs = stored(pairs, "spokes")
-    with_other = join_salted(pairs, texts.toDF("other", "other_text"), ["other"])
-    both = with_other.join(texts, "node")
-    return stored(map_batches(both, compare, "node long, other long", ["text", "other_text"]), "links")
+    both = join_salted(pairs, texts.toDF("other", "other_text"), ["other"]).join(texts, "node")
+    links = map_batches(both, compare, pairs.schema.toDDL(), ["text", "other_text"], _BATCH_BYTES)
+    return stored(links, "links")
 
 
 def _merged(components: DataFrame, links: DataFrame) -> DataFrame:
     """The components after `links` between their names have been added."""
     if links.isEmpty():
         return components
-    merges = connected_components(links)
+    merges = connected_components(links.toDF("node", "other"))
     renamed = join_salted(components, merges.toDF("component", "merged"), ["component"], "left")
     moved = renamed.select("node", F.coalesce("merged", "component").alias("component"))
     return stored(moved.unionByName(merges), "components")
