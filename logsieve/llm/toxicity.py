@@ -121,7 +121,8 @@ def train_toxicity_model(
     ids = bounded_sample(confirmed.select("doc_id").distinct(), ["doc_id"], training.max_examples)
     toxic = stored(texts.join(F.broadcast(ids), "doc_id", "left_semi").distinct(), "confirmed")
 
-    cues, lifts = _telling_cues(toxic, texts, training.max_cues)
+    # A cue's lift is 1 if it says nothing, and 1 / prior if only toxic texts have it.
+    cues, lifts = _telling_cues(toxic, texts, training.max_cues, min_lift=prior**-0.5)
     alone = _logit(np.minimum(prior * lifts, _MAX_PURITY)) - _logit(prior)
     weights = np.append(_FIRST_WEIGHT_SHARE * np.maximum(alone, 0), _logit(prior))
     if len(cues):
@@ -146,7 +147,9 @@ def _cues_of(vocabulary: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pa.concat_arrays(strings), np.concatenate(owners)
 
 
-def _telling_cues(toxic: DataFrame, texts: DataFrame, limit: int) -> tuple[pa.Array, np.ndarray]:
+def _telling_cues(
+    toxic: DataFrame, texts: DataFrame, limit: int, min_lift: float
+) -> tuple[pa.Array, np.ndarray]:
     """The cues that are commoner in the confirmed texts than chance allows, and by what factor."""
 
     def count_all(batch: pa.RecordBatch) -> dict:
@@ -175,11 +178,13 @@ def _telling_cues(toxic: DataFrame, texts: DataFrame, limit: int) -> tuple[pa.Ar
 
     sums = sum_batches(texts.select("text"), count_candidates, len(candidates) + 1)
     in_toxic, n_toxic, in_all, total = table["count"].to_numpy(), toxic.count(), sums[:-1], sums[-1]
-    evidence = _evidence(in_toxic, n_toxic, in_all, total)
+    lifts = in_toxic / n_toxic / (in_all / total)
+    # In a large corpus even a faint excess is beyond chance, and would let the commonest words in.
+    evidence = _evidence(in_toxic, n_toxic, in_all, total) * (lifts >= min_lift)
     strongest = np.argsort(-evidence, kind="stable")[:limit]
     # Among so many candidates, chance alone reaches about this much evidence.
     chosen = strongest[evidence[strongest] > np.log(len(candidates))]
-    return candidates.take(chosen), in_toxic[chosen] / n_toxic / (in_all[chosen] / total)
+    return candidates.take(chosen), lifts[chosen]
 
 
 def _evidence(in_toxic: np.ndarray, toxic: int, in_all: np.ndarray, total: float) -> np.ndarray:
