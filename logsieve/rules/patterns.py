@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterable, Iterator
+from itertools import combinations
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -14,6 +15,8 @@ _FLAGS = "(?isdU)"
 MIN_KEYWORD_LENGTH = 3
 MAX_KEYWORD_LENGTH = 16
 
+_REPEATS_PER_STRIDE = 128
+
 _TOKEN = re.compile(
     r"""
       (?P<escape>  \\(?:Q.*?(?:\\E|\Z) | [pPNxb]\{[^}]*\} | [pPc]. | x\w\w | u\w{4} | U\w{8}
@@ -49,12 +52,15 @@ class _Item(NamedTuple):
     """A part of a pattern in Java's spelling.
 
     `members` is its spelling inside a set, if it matches exactly one character. It `varies` if it
-    can match in several ways.
+    can match in several ways. `token` is what the rule wrote, unless it is a group. A group that
+    can end at only one place, wherever it begins, has an `atomic` spelling.
     """
 
     text: str
     members: str | None = None
     varies: bool = False
+    token: re.Match | None = None
+    atomic: str | None = None
 
 
 class _Translation:
@@ -63,9 +69,12 @@ class _Translation:
     def __init__(self, pattern: str):
         tokens = [token for token in _TOKEN.finditer(pattern) if token.lastgroup != "comment"]
         self._tokens = iter(tokens)
+        later = [*(token[0] for token in tokens[1:]), ""]
+        self._following = {token.end(): text for token, text in zip(tokens, later)}
         # These flags change what a space or a dot means.
         self._plain = not re.search(r"\(\?[a-zA-Z]*(?:x|-[a-zA-Z]*s)", pattern)
         self._spellings = _ASCII_SPELLING if re.match(r"\(\?\w*a\w*\)", pattern) else _JAVA_SPELLING
+        self._has_flags = bool(re.search(r"\(\?[a-zA-Z-]+[:)]", pattern))
         self._has_conditions = any(token[0].startswith("(?(") for token in tokens)
         self._needs_captures = self._has_conditions or any(
             token.lastgroup == "recall" or _BACK_REFERENCE.fullmatch(token[0]) for token in tokens
@@ -87,14 +96,27 @@ class _Translation:
             elif kind in ("group", "named", "special"):
                 items.append(self._group(text))
             elif kind == "repeat":
+                repeat = text.replace("{,", "{0,")
                 unbounded = text in "*+" or text.endswith(",}")
                 if unbounded and items and items[-1].varies and items[-1].text.endswith(")"):
-                    self.recurses |= not token.string.startswith("+", token.end())
-                items.append(_Item(text.replace("{,", "{0,"), varies=not text[1:-1].isdigit()))
+                    repeat = self._loop(items.pop(), repeat, self._following[token.end()], nested)
+                items.append(_Item(repeat, varies=not text[1:-1].isdigit()))
             else:
-                items.append(self._single(kind, text))
+                items.append(self._single(kind, text)._replace(token=token))
         return branches, ""
 
+    def _loop(self, group: _Item, repeat: str, following: str, nested: bool) -> str:
+        """A group with an unbounded repeat, if possible in a form that needs little stack."""
+        if following == "+":
+            return group.text + repeat
+        # Where nothing follows, no repeat is ever given back.
+        if following in ("", "|") and repeat in "*+" and not (nested or self._needs_captures):
+            return f"{group.text}{repeat}+"
+        if group.atomic:
+            return group.atomic + repeat if following == "?" else _in_strides(group.atomic, repeat)
+        self.recurses = True
+        return group.text + repeat
+
     def _single(self, kind: str, text: str) -> _Item:
         if kind == "flags":
             return _Item(_java_flags(text))
@@ -131,14 +153,17 @@ class _Translation:
 
         # Java recurses for each repeat of alternatives, but loops over a set.
         members = [items[0].members if len(items) == 1 else None for items in branches]
-        if all(members) and closing and self._plain and (captures or opening == "(?:"):
+        ordinary = closing and (captures or opening == "(?:")
+        if all(members) and ordinary and self._plain:
             body, varies = f"[{''.join(members)}]", False
             if not (captures and self._needs_captures):
                 return _Item(body, body)
         if captures and self._has_conditions:
             body = f"(?:{body})(?<m{number}>)"
         opening = f"(?<g{number}>" if captures else _java_flags(opening)
-        return _Item(opening + body + closing, varies=varies)
+        is_free = ordinary and not (self._needs_captures or self._has_flags)
+        atomic = f"(?>{body})" if is_free and _ends_at_one_place(branches) else None
+        return _Item(opening + body + closing, varies=varies, atomic=atomic)
 
 
 def to_java(pattern: str) -> str:
@@ -155,6 +180,37 @@ def _joined(branches: list[list[_Item]]) -> str:
     return "|".join("".join(item.text for item in items) for items in branches)
 
 
+def _ends_at_one_place(branches: list[list[_Item]]) -> bool:
+    """Whether the alternatives are runs of single characters, and none can begin a longer one."""
+    if not all(items and all(item.members and item.token for item in items) for items in branches):
+        return False
+    pairs = combinations([[item.token for item in items] for items in branches], 2)
+    return all(len(one) == len(other) or any(map(_exclusive, one, other)) for one, other in pairs)
+
+
+def _exclusive(one: re.Match, other: re.Match) -> bool:
+    """Whether one of two tokens is a plain ASCII character that the other does not match."""
+    literal, test = (one, other) if _is_literal(one.lastgroup, one[0]) else (other, one)
+    if not (_is_literal(literal.lastgroup, literal[0]) and literal[0].isascii()):
+        return False
+    try:
+        return not re.fullmatch(test[0], literal[0][-1], re.IGNORECASE | re.DOTALL)
+    except re.error:
+        return False
+
+
+def _in_strides(atomic: str, repeat: str) -> str:
+    """A greedy repeat as long, short and single strides, each of which takes stack only once.
+
+    Like the digits of a number that is counted down, they try every count from the largest on.
+    """
+    least = {"*": "0", "+": "1"}.get(repeat, repeat[1:-2])
+    counts = least, _REPEATS_PER_STRIDE**2, _REPEATS_PER_STRIDE
+    required, long, short = (f"(?>{atomic}{{{count}}}+)" for count in counts)
+    digit = f"{{0,{_REPEATS_PER_STRIDE - 1}}}"
+    return f"{required}{long}*{short}{digit}{atomic}{digit}"
+
+
 def _spelling(text: str, spellings: dict[str, str]) -> str:
     if re.fullmatch(r"\\[0-7]+", text):
         return rf"\x{{{int(text[1:], 8):x}}}"
