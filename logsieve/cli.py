@@ -13,7 +13,6 @@ from logsieve.jobs.finished_logs import scan_log_folder
 from logsieve.jobs.monitor import monitor_site
 from logsieve.jobs.reporting import output_totals
 from logsieve.operators.lookup import messages_for_tasks
-from logsieve.operators.messages import post_messages
 from logsieve.session import build_session
 from logsieve.sources.archive import Archive
 from logsieve.sources.database import Database
@@ -55,7 +54,7 @@ def post(spark: SparkSession, given: Namespace) -> DataFrame:
     store = DatabaseStore(database, given.output) if database else MessageStore(spark, given.output)
     # The monitor writes to the same tables, and may have been given the same label.
     label = given.label and f"posts-{given.label}"
-    store.append(post_messages(Site(spark, given.site).posts), label)
+    store.append_posts(Site(spark, given.site).posts, label)
     return store.rejects.read()
 
 

@@ -86,7 +86,7 @@ def write_messages(spark: SparkSession, folder: str) -> DataFrame:
 def post_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Stores the messages that job wrappers posted directly."""
     store = _empty_store(spark)
-    store.append(messages.post_messages(Site(spark, folder).posts))
+    store.append_posts(Site(spark, folder).posts)
     return store.messages.read()
 
 
@@ -133,8 +133,8 @@ def post_messages_to_database(
     database.create_message_table()
     store = DatabaseStore(database, scratch_folder(spark, "store"))
     is_early = F.col("ingest_time") < zoneless(second_load_from)
-    store.append(messages.post_messages(posts.where(is_early)), "first")
-    store.append(messages.post_messages(posts.where(~is_early)), "second")
+    store.append_posts(posts.where(is_early), "first")
+    store.append_posts(posts.where(~is_early), "second")
     return database.messages()
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsieve import schemas
-from logsieve.operators.messages import accepted, reject_reason, rejected
+from logsieve.operators.messages import accepted, post_messages, reject_reason, rejected
 from logsieve.plans.joins import join_salted
 from logsieve.plans.scratch import materialize
 from logsieve.schemas import MESSAGE_KEY
@@ -31,7 +31,16 @@ class MessageStore:
 
     def append(self, candidates: DataFrame, label: str | None = None) -> int:
         """Adds the messages to the stored ones, and returns the number of their commit."""
-        candidates = materialize(candidates)
+        return self._append(materialize(candidates), label)
+
+    def append_posts(self, posts: DataFrame, label: str | None = None) -> int:
+        """Adds directly posted messages, which have to be the same each time they are read.
+
+        Posts are only reshaped, so reading them for each table costs less than keeping a copy.
+        """
+        return self._append(post_messages(posts), label)
+
+    def _append(self, candidates: DataFrame, label: str | None) -> int:
         self.rejects.append(rejected(candidates), label)
         return self.messages.append(accepted(candidates), label)
 
@@ -77,6 +86,10 @@ class DatabaseStore:
         self.rejects.append(judged.where(F.isnotnull("reject_reason")), label)
         self.offer(judged.where(F.isnull("reject_reason")), label)
 
+    def append_posts(self, posts: DataFrame, label: str | None = None) -> None:
+        """Adds directly posted messages."""
+        self.append(post_messages(posts), label)
+
     def offer(self, messages: DataFrame, label: str | None = None) -> None:
         """Adds the messages unchecked, leaving it to the database's constraints to refuse some."""
         load_messages(self.database, messages, self.refusals.append, label)

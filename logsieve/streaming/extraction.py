@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from logsieve.jobs.finished_logs import scan_new_files
 from logsieve.jobs.reporting import COUNTS, outcome, output_totals
 from logsieve.jobs.resumable import IdleRelease, ManifestReader, ResumableScan
-from logsieve.operators.messages import post_messages
 from logsieve.operators.options import has_valid_mode, log_options
 from logsieve.plans.scratch import materialize
 from logsieve.rules import RuleSet
@@ -117,4 +116,4 @@ def store_posts(posts: DataFrame, output: str) -> StreamJob:
     def both_tables() -> DataFrame:
         return store.messages.read().unionByName(store.rejects.read(), allowMissingColumns=True)
 
-    return StreamJob(for_each_batch(post_messages(posts), output, store.append), both_tables)
+    return StreamJob(for_each_batch(posts, output, store.append_posts), both_tables)
