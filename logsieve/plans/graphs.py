@@ -15,44 +15,52 @@ def resolve_forest(nodes: DataFrame, summed: Sequence[str] = ()) -> DataFrame:
     A node whose `parent` is null or unknown is a root. Nodes on or below a cycle are left out.
 
     Every pass doubles the distance that a node has climbed, and the depth to which its sums reach.
+    A pass writes only the nodes that were still climbing, so a few deep trees cost little.
     """
     known = nodes.select(F.col("node").alias("parent"), F.lit(True).alias("climbing"))
     climbing = F.isnotnull("climbing")
-    state = materialize(
+    latest = history = materialize(
         join_salted(nodes, known, ["parent"], "left").select(
             "node",
             F.when(climbing, F.col("parent")).otherwise(F.col("node")).alias("reached"),
             climbing.cast("long").alias("depth"),
             climbing.alias("climbing"),
             *summed,
+            *(F.col(name).alias(f"own_{name}") for name in summed),
         )
     )
     # Each pass brings some node to its root, unless only cycles remain.
     before = None
-    while (remaining := state.where("climbing").count()) not in (0, before):
-        state, before = materialize(_double_the_climb(state, summed)), remaining
-    rooted = state.where(~F.col("climbing"))
-    return rooted.select("node", F.col("reached").alias("root"), "depth", *summed)
-
-
-def _double_the_climb(state: DataFrame, summed: Sequence[str]) -> DataFrame:
-    climbers = state.where("climbing")
+    while (remaining := latest.where("climbing").count()) not in (0, before):
+        climbers = latest.where("climbing")
+        moved = _double_the_climb(climbers, history.where(~F.col("climbing")))
+        latest, before = materialize(_add_handed_up(moved, climbers, summed)), remaining
+        history = history.unionByName(latest)
+    own = (F.col(f"own_{name}").alias(name) for name in summed)
+    rooted = history.where(~F.col("climbing")).withColumnRenamed("reached", "root")
+    rooted = rooted.select("node", "root", "depth", *own)
+    return _add_handed_up(rooted, history.where("climbing"), summed)
+
+
+def _double_the_climb(climbers: DataFrame, rooted: DataFrame) -> DataFrame:
     progress = F.struct("reached", "depth", "climbing").alias("ancestor")
-    ancestors = state.select(F.col("node").alias("reached"), progress)
-    moved = join_salted(climbers, ancestors, ["reached"]).select(
-        "node",
+    ancestors = climbers.unionByName(rooted).select(F.col("node").alias("reached"), progress)
+    return join_salted(climbers, ancestors, ["reached"]).select(
+        *climbers.drop("reached", "depth", "climbing").columns,
         "ancestor.reached",
         (F.col("depth") + F.col("ancestor.depth")).alias("depth"),
         "ancestor.climbing",
-        *summed,
     )
-    state = state.where(~F.col("climbing")).unionByName(moved)
+
+
+def _add_handed_up(nodes: DataFrame, climbers: DataFrame, summed: Sequence[str]) -> DataFrame:
+    """Adds to each node's sums those of the climbers that have reached it."""
     if not summed:
-        return state
+        return nodes
     below = F.struct(*(F.try_sum(name).alias(name) for name in summed)).alias("below")
     handed_up = climbers.groupBy(F.col("reached").alias("node")).agg(below)
     totals = {name: F.try_add(name, F.coalesce(f"below.{name}", F.lit(0))) for name in summed}
-    return state.join(handed_up, "node", "left").withColumns(totals).drop("below")
+    return nodes.join(handed_up, "node", "left").withColumns(totals).drop("below")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
