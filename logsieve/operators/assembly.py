@@ -4,9 +4,9 @@ A hit's message owes `number_of_lines - 1` further lines, and one more if the hi
 Each following line pays off one, except that in a traceback a stack frame adds one. Lines that a
 message has taken start nothing themselves.
 
-Chunks are shuffled once, into sorted blocks, and cleaned, split and classified there. Most logs
-are a single block. The blocks of an oversized log are first summarized in parallel, which tells
-each of them its first line number and the message, if any, that runs into it.
+Chunks are shuffled once, into sorted blocks, and cleaned, split, classified and joined there. Most
+logs are a single block. The blocks of an oversized log are first summarized in parallel, which
+tells each of them its first line number and the message, if any, that runs into it.
 """
 
 from collections.abc import Sequence
@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from logsieve.functions.matching import clean_text, matched_text, traceback_ordinal
 from logsieve.functions.text import reported_line
 from logsieve.functions.times import find_stamp, stamp_outline
-from logsieve.operators import spans
+from logsieve.operators import runs, spans
 from logsieve.operators.classify import is_excerpt, with_winning_rule
 from logsieve.operators.lines import Chunks, arrange_chunks, owning_task, split_lines
 from logsieve.plans.blocks import Blocked
@@ -55,11 +55,14 @@ def label_lines(
     With `all_lines` off, only the lines of messages are returned, and with a `margin` also at
     least so many lines on either side of each.
     """
-    from_start = arrange_chunks(chunks).with_columns(carried=start_of_log(), restart=F.lit(False))
-    labelled = label_blocks(from_start, rules, columns, all_lines, resolve, margin)
+    labelled = label_blocks(_from_start(chunks), rules, columns, all_lines, resolve, margin)
     return labelled if all_lines or margin else labelled.where(F.isnotnull("head_line"))
 
 
+def _from_start(chunks: Chunks) -> Blocked:
+    return arrange_chunks(chunks).with_columns(carried=start_of_log(), restart=F.lit(False))
+
+
 def start_of_log() -> Column:
     """Where a log stands before its first line."""
     zeros = (F.lit(0) for _ in spans.STANDING.names)
@@ -79,16 +82,27 @@ def label_blocks(
     Each chunk has `carried`, its log's standing before all these chunks, and `restart`, which cuts
     off a message that is open before the chunk. A log's last line is always returned.
     """
+    lines = _lines_to_label(chunks, rules, columns, resolve)
+    label = partial(spans.label, all_lines=all_lines, margin=margin)
+    return lines.mapInArrow(label, _labelled_schema(lines))
+
+
+def _lines_to_label(
+    chunks: Blocked, rules: RuleSet, columns: Sequence[Column | str], resolve: str
+) -> DataFrame:
+    """The classified lines, of which each block's first carries its log's standing."""
     if chunks.blocks.any_split:
         entries = _block_entries(_classified_lines(chunks.where("split"), rules, resolve))
         entered = chunks.rows.join(F.broadcast(entries), ["log_id", "block"], "left")
         chunks = replace(chunks, rows=entered).with_columns(carried=F.coalesce("entry", "carried"))
 
     lines = _classified_lines(chunks, rules, resolve)
-    lines = lines.select("log_id", *columns, *spans.CONTROL_COLUMNS)
+    return lines.select("log_id", *columns, *spans.CONTROL_COLUMNS)
+
+
+def _labelled_schema(lines: DataFrame) -> StructType:
     kept = [field for field in lines.schema if field.name not in spans.CONTROL_COLUMNS]
-    schema = StructType([*kept, *from_arrow_type(spans.STANDING)])
-    return lines.mapInArrow(partial(spans.label, all_lines=all_lines, margin=margin), schema)
+    return StructType([*kept, *from_arrow_type(spans.STANDING)])
 
 
 def _classified_lines(chunks: Blocked, rules: RuleSet, resolve: str) -> DataFrame:
@@ -133,8 +147,33 @@ def _block_entries(lines: DataFrame) -> DataFrame:
 def assemble_messages(
     chunks: Chunks, rules: RuleSet, resolve: str = "leftmost", needed_length: int | None = None
 ) -> DataFrame:
-    """One row for each message of each log, as `join_pieces` describes it."""
-    return join_pieces(find_pieces(chunks, rules, resolve), needed_length)
+    """One row for each message of each log, as `join_pieces` describes it.
+
+    Lines are joined inside their block. Messages are shuffled only if some log is split.
+    """
+    arranged = _from_start(chunks)
+    pieces = _block_pieces(arranged, rules, resolve, needed_length)
+    if not arranged.blocks.any_split:
+        return pieces.drop("first_line_no")
+    return pieces.groupBy(MESSAGE_KEY).agg(*_merged_piece(needed_length, "first_line_no"))
+
+
+def _block_pieces(
+    chunks: Blocked, rules: RuleSet, resolve: str, needed_length: int | None
+) -> DataFrame:
+    """One piece for all that a block holds of a message, with its `first_line_no`."""
+    lines = _lines_to_label(chunks, rules, piece_columns(), resolve)
+    schema = StructType([*_labelled_schema(lines), *from_arrow_type(runs.ADDED)])
+    joined = lines.mapInArrow(partial(runs.label_and_join, needed_length=needed_length), schema)
+    text = F.col("message") if needed_length is None else F.substring("message", 1, needed_length)
+    return _with_stamp(joined).select(
+        "log_id",
+        "head_line",
+        _head("first_line_no", "first_log_file"),
+        text.alias("message"),
+        _last(CHUNK_LABELS),
+        "first_line_no",
+    )
 
 
 def find_pieces(chunks: Chunks, rules: RuleSet, resolve: str = "leftmost") -> DataFrame:
@@ -159,16 +198,30 @@ def piece_columns() -> list[Column]:
 def message_pieces(lines: DataFrame, labels: Sequence[str] = CHUNK_LABELS) -> DataFrame:
     """What each line of a message contributes to it. Only its first line has a `head`."""
     is_head = F.col("line_no") == F.col("head_line")
-    log_line = reported_line(F.col("line_no"), "log_file").alias("log_line")
-    return lines.withColumn("stamp", F.coalesce("stamp", find_stamp("line"))).select(
+    return _with_stamp(lines).select(
         "log_id",
         "head_line",
-        F.when(is_head, F.struct("rule_id", "lvl", log_line)).alias("head"),
+        _head("line_no", "log_file"),
         F.coalesce(F.when(is_head, F.col("excerpt")), "line").alias("message"),
-        F.struct("line_no", "owed", "in_traceback", *labels).alias("last"),
+        _last(labels),
     )
 
 
+def _with_stamp(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("stamp", F.coalesce("stamp", find_stamp("line")))
+
+
+def _head(line_no: str, log_file: str) -> Column:
+    """What a message takes from its first line, if the piece begins with that."""
+    log_line = reported_line(F.col(line_no), log_file).alias("log_line")
+    is_head = F.col(line_no) == F.col("head_line")
+    return F.when(is_head, F.struct("rule_id", "lvl", log_line)).alias("head")
+
+
+def _last(labels: Sequence[str]) -> Column:
+    return F.struct("line_no", "owed", "in_traceback", *labels).alias("last")
+
+
 def join_pieces(pieces: DataFrame, needed_length: int | None = None) -> DataFrame:
     """Merges the pieces of each message into one, which can be merged further in its turn.
 
@@ -192,11 +245,11 @@ def join_pieces_with_stamp(pieces: DataFrame, needed_length: int) -> DataFrame:
     return merged.withColumn("stamp", find_stamp("outline")).drop("outline")
 
 
-def _merged_piece(needed_length: int | None) -> list[Column]:
+def _merged_piece(needed_length: int | None, begins_at: str = "last.line_no") -> list[Column]:
     line_no, text = F.col("last.line_no"), F.col("message")
     part = F.struct(line_no, text.alias("text"))
     if needed_length is not None:
-        in_reach = F.isnotnull("head") | (line_no - F.col("head_line") <= needed_length)
+        in_reach = F.isnotnull("head") | (F.col(begins_at) - F.col("head_line") <= needed_length)
         part = F.when(in_reach, F.struct(line_no, text.substr(1, needed_length).alias("text")))
     message = _in_line_order(part).alias("message")
     return [F.max("head").alias("head"), message, F.max("last").alias("last")]

@@ -100,6 +100,20 @@ def test_forest_with_a_long_chain_and_cycles(spark):
     ]
 
 
+def test_nodes_at_their_root_are_not_written_again(spark, monkeypatch):
+    written = []
+
+    def counting(rows):
+        rows = materialize(rows)
+        written.append(rows.count())
+        return rows
+
+    monkeypatch.setattr("logsieve.plans.graphs.materialize", counting)
+    nodes = spark.range(1000).selectExpr("id AS node", "IF(id < 4, id - 1, NULL) AS parent")
+    assert resolve_forest(nodes).count() == 1000
+    assert written == [1000, 3, 2]
+
+
 def test_components_of_a_shuffled_chain_a_star_and_random_links(spark):
     chance = random.Random(3)
     chain = chance.sample(range(100), 100)
@@ -176,9 +190,9 @@ def test_intermediate_results_lie_in_the_shared_checkpoint_folder(spark):
     assert scratch_folder(spark, "test").startswith(spark.sparkContext.getCheckpointDir())
 
 
-def test_the_scan_shuffles_the_text_once_and_then_only_its_messages(site, plan_of):
+def test_the_scan_of_whole_logs_has_a_single_shuffle(site, plan_of):
     plan = plan_of(extract_messages(site.chunks, RULES))
-    assert plan.count("Exchange") == 2
+    assert plan.count("Exchange") == 1
     assert plan.count("FileScan") == plan.count("MapInArrow") == 1
     assert "EvalPython" not in plan and "from_json" not in plan
 
@@ -191,7 +205,8 @@ def test_a_large_manifest_is_joined_without_moving_the_text_again(site, plan_of,
     rules = RULES.with_configs({1: RULES})
     plan = plan_of(extract_messages(with_configs(site.chunks, site.manifest), rules))
     assert plan.count("ShuffledHashJoin") == 1
-    assert plan.count(" Exchange ") == len(["chunks", "manifest", "messages"])
+    if_split = ["messages"] if min_block_rows == "100" else []
+    assert plan.count(" Exchange ") == len(["chunks", "manifest", *if_split])
 
 
 def test_the_search_among_the_most_cuts_is_never_inlined(site, plan_of, tiny_blocks):

@@ -10,7 +10,7 @@ from logsieve import FilterRule, MatchRule, RuleSet, clean_chunks, extract_messa
 from logsieve.operators import assembly
 from logsieve.operators.lines import arrange_chunks, with_chunk_time
 from logsieve.operators.messages import extract_self_dated
-from logsieve.plans.settings import MIN_BLOCK_ROWS
+from logsieve.plans.settings import MIN_BLOCK_ROWS, overridden
 from tests import brute_force
 from tests.builders import RULES, START, chunk_frame, log, minutes, random_chunks, rows_of
 
@@ -204,6 +204,18 @@ def test_a_runaway_traceback_is_followed_through_many_blocks(spark, tiny_blocks)
     assert uncut == [(1, whole), (len(lines), "error after")]
 
 
+def test_messages_are_joined_across_arrow_batches(spark, any_blocks):
+    traceback = ["Traceback:", *["File"] * 4, *["code"] * 5]
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        found = texts(spark, ["quiet", "error:", "why", *["quiet"] * 4, *traceback, "error:"])
+    assert found == ["error:\nwhy", "\n".join(traceback), "error:"]
+
+
+def test_a_long_message_of_wide_characters_is_cut_by_characters(spark):
+    lines = ["error:", "\U0001f4a5" * 5000]
+    assert texts(spark, lines) == ["\n".join(lines)[:3998] + "?"]
+
+
 def test_a_flood_of_copies_is_folded_before_it_reaches_a_block(spark, tiny_blocks):
     chunks = chunk_frame(spark, log(["a", "b\nc", "d"]) + log(["b\nc"], first_seq=2) * 500)
     assert arrange_chunks(chunks).blocks.crowded
