@@ -29,12 +29,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
+def stored(rows: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Like `materialize`, but as Parquet: compressed, and readers pay only for their columns."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, purpose)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return stored_in(scratch_folder(rows.sparkSession, purpose), rows, compression)
+
+
+def stored_in(folder: str, rows: DataFrame, compression: str | None = None) -> DataFrame:
+    """`stored` in a given empty folder, such as a `passing_folder`."""
+    rows.write.parquet(f"{folder}/rows", compression=compression)
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 def _new_folder(spark: SparkSession, purpose: str) -> Folder:
