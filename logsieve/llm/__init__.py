@@ -11,6 +11,9 @@
 | `inner_products` | search embeddings exactly |
 | `tokenizing`, `packing` | cut texts into token pieces and fill training sequences |
 | `sharding` | split a corpus into shards of equal size |
+| `alignment` | align the tokens of two tokenizers |
+| `vector_codes` | compress embeddings to short codes |
+| `mixing` | mix sources to target weights |
 """
 
 import sys

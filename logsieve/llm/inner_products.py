@@ -18,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logsieve.llm.arrays import list_lengths, owners_of, ranges
+from logsieve.llm.arrays import ranges
 from logsieve.llm.batches import map_batches, sum_batches
+from logsieve.llm.vectors import as_matrix
 from logsieve.plans.scratch import stored
 
 # The partial sum covers the leading coordinates that hold this share of the squared lengths.
@@ -29,19 +30,8 @@ _TILE_QUERIES, _TILE_CANDIDATES = 256, 1024
 _SCORED_COMPONENTS = 2**20
 # Bounds are computed in floating point, so they are widened by far more than they can be off.
 _SLACK = 1e-9
-_MAX_SQUARED_LENGTH = 2.0**62
-_NO_SCORE = -(2**63) + 1
-
-
-def quantize(embedding: Column | str, scale: int = 256) -> Column:
-    """Turns each component x into floor(scale * x).
-
-    The result is null for a vector that is null, has a null or non-finite component, or is so long
-    that its inner products might not fit 64 bits.
-    """
-    scaled = F.transform(embedding, lambda component: component.cast("double") * scale)
-    squared = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    return F.when(squared < _MAX_SQUARED_LENGTH, F.transform(scaled, lambda x: F.floor(x)))
+_OVERFLOW = 2**63 - 1
+_NO_SCORE = -_OVERFLOW
 
 
 def top_inner_products(
@@ -53,6 +43,9 @@ def top_inner_products(
     A query never finds its own id, and ties go to the smaller id. Shorter vectors are padded with
     zeros. A repeated candidate takes a rank each time. A repeated query counts once, and different
     queries with one id share one ranking. `block_components` bounds the numbers in a block.
+
+    Vectors of any length take part, and the job fails only if a returned score exceeds 64 bits.
+    Other columns are ignored, and if either table is empty so is the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -89,10 +82,12 @@ def top_inner_products(
     offering = in_cells(candidates, _each_of(query_blocks), _one_of(candidate_blocks, "row"))
     cells = asking.groupBy("cell").cogroup(offering.groupBy("cell"))
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    too_wide = F.raise_error(F.format_string("A score of %d exceeds 64 bits", "query_id"))
     return (
         cells.applyInArrow(search_cell, "query_id long, vec_id long, score long")
         .select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
         .where(F.col("rank") <= k)
+        .withColumn("score", F.when(F.abs("score") < _OVERFLOW, F.col("score")).otherwise(too_wide))
     )
 
 
@@ -119,7 +114,7 @@ class _Basis:
     @classmethod
     def of(cls, candidates: DataFrame, width: int) -> "_Basis":
         def gram(batch: pa.RecordBatch) -> np.ndarray:
-            matrix = _padded(batch["vector"], width).astype(np.float64)
+            matrix = as_matrix(batch["vector"], width).astype(np.float64)
             return (matrix.T @ matrix).ravel()
 
         total = sum_batches(candidates.select("vector"), gram, width * width, sized_by=[])
@@ -128,7 +123,7 @@ class _Basis:
         return cls(rotation, int(leading))
 
     def prepare(self, rows: pa.Table) -> _Vectors:
-        exact = _padded(rows["vector"].combine_chunks(), len(self.rotation))
+        exact = as_matrix(rows["vector"].combine_chunks(), len(self.rotation))
         rotated = exact @ self.rotation
         lengths = np.linalg.norm(rotated, axis=1) * (1 + _SLACK)
         rest = np.linalg.norm(rotated[:, self.leading :], axis=1)
@@ -168,10 +163,12 @@ def _search(queries: _Vectors, floors: np.ndarray, candidates: _Vectors, k: int)
             if not len(active):
                 break
             bounds = queries.bounding[active] @ candidates.bounding[tile].T
-            asking, offered = np.nonzero(bounds >= floors[active, None])
+            asking, offered = np.nonzero(np.maximum(bounds, _NO_SCORE) >= floors[active, None])
             asking, offered = active[asking], tile[offered]
-            scores = _exact_scores(queries.exact, asking, candidates.exact, offered)
-            good = (scores >= floors[asking]) & (queries.ids[asking] != candidates.ids[offered])
+            others = queries.ids[asking] != candidates.ids[offered]
+            asking, offered = asking[others], offered[others]
+            scores = _exact_scores(queries, asking, candidates, offered)
+            good = scores >= floors[asking]
             fresh = _Found(asking[good], candidates.ids[offered[good]], scores[good])
             found, ranks = _Found.joined([found, fresh]).best(k)
             floors[found.queries[ranks == k - 1]] = found.scores[ranks == k - 1]
@@ -180,11 +177,16 @@ def _search(queries: _Vectors, floors: np.ndarray, candidates: _Vectors, k: int)
 
 
 def _exact_scores(
-    left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray
+    left: _Vectors, left_rows: np.ndarray, right: _Vectors, right_rows: np.ndarray
 ) -> np.ndarray:
+    """The inner products of pairs of rows. Those beyond 64 bits become `_OVERFLOW`, with a sign."""
     scores = np.empty(len(left_rows), np.int64)
-    for pairs in _tiles(np.arange(len(scores)), _SCORED_COMPONENTS // left.shape[1] + 1):
-        scores[pairs] = np.einsum("ij,ij->i", left[left_rows[pairs]], right[right_rows[pairs]])
+    for pairs in _tiles(np.arange(len(scores)), _SCORED_COMPONENTS // left.exact.shape[1] + 1):
+        ones, others = left.exact[left_rows[pairs]], right.exact[right_rows[pairs]]
+        scores[pairs] = np.einsum("ij,ij->i", ones, others)
+        wide = left.lengths[left_rows[pairs]] * right.lengths[right_rows[pairs]] >= _OVERFLOW
+        products = (ones[wide].astype(object) * others[wide].astype(object)).sum(axis=1)
+        scores[pairs[wide]] = np.clip(products, -_OVERFLOW, _OVERFLOW)
     return scores
 
 
@@ -216,12 +218,5 @@ def _each_of(blocks: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
 
 
-def _padded(vectors: pa.Array, width: int) -> np.ndarray:
-    lengths = list_lengths(vectors)
-    matrix = np.zeros((len(vectors), width), np.int64)
-    matrix[owners_of(lengths), ranges(0, lengths)] = vectors.flatten().fill_null(0).to_numpy()
-    return matrix
-
-
 def _tiles(indices: np.ndarray, size: int) -> Iterator[np.ndarray]:
     return (indices[start : start + size] for start in range(0, len(indices), size))

@@ -5,15 +5,18 @@ queries that learn keep a fold of the documents out of training and mark it as `
 their results also show how well the models generalize.
 """
 
+import hashlib
 import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logsieve.llm.alignment import align_tokenizers
 from logsieve.llm.decontamination import find_contamination
-from logsieve.llm.inner_products import quantize, top_inner_products
+from logsieve.llm.inner_products import top_inner_products
 from logsieve.llm.language_id import train_language_identifier
 from logsieve.llm.language_model import train_language_model
+from logsieve.llm.mixing import Recipe, cyclic_weights, mix_sources
 from logsieve.llm.near_duplicates import Similarity, find_near_duplicates
 from logsieve.llm.packing import pack_pieces
 from logsieve.llm.pseudonyms import pseudonymize
@@ -22,6 +25,9 @@ from logsieve.llm.sharding import shard_documents
 from logsieve.llm.tables import binary_labels
 from logsieve.llm.tokenizing import tokenize_into_pieces
 from logsieve.llm.toxicity import train_toxicity_model
+from logsieve.llm.vector_codes import compress_vectors
+from logsieve.llm.vectors import quantize
+from logsieve.plans.joins import join_salted
 
 PSEUDONYM_SECRET = "spark.logsieve.pseudonymSecret"
 
@@ -152,6 +158,38 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return find_near_duplicates(documents, Similarity(shingle_words=2, percent=80))
 
 
+def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers' tokens group in each text, and how usual its links are in the corpus."""
+    summaries = align_tokenizers(read_table(spark, folder, "documents")).summaries()
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return summaries.withColumn("groups_sha256", digest).drop("groups")
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's code of sixteen bytes, with its error and that of its whole label."""
+    embeddings = read_table(spark, folder, "embeddings")
+    # In a struct, null labels equal each other.
+    label = F.struct("label").alias("label")
+    vectors = embeddings.select("vec_id", label, quantize("embedding").alias("vector"))
+    codebooks, coded = compress_vectors(vectors, parts=16, entries=64, rounds=2)
+    by_label = coded.groupBy("label").agg(F.try_sum("error").alias("label_error"))
+    components = ",".join(map(str, codebooks.entries.ravel().tolist()))
+    return join_salted(coded, by_label, ["label"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(components.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The words of each document in a mix of 150% of the corpus that repeats none over twice."""
+    documents = read_table(spark, folder, "documents")
+    weights = cyclic_weights(documents, (5, 2, 1))
+    return mix_sources(documents, weights, Recipe(volume=1.5, max_repeats=2)).usage()
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether a document's id falls into a fold. A null id falls into none."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)

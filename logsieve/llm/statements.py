@@ -1,4 +1,4 @@
-"""What three of the corpus queries return, stated independently in DuckDB SQL, for checking them.
+"""What some of the corpus queries return, stated independently in DuckDB SQL, for checking them.
 
 The statements compare everything with everything. They are written to be plain, and would not
 scale.
@@ -77,3 +77,44 @@ WITH RECURSIVE texts AS (
 SELECT doc_id, n AS n_shingles, min(reached) AS component_id, doc_id = min(reached) AS kept
 FROM reach JOIN sizes USING (doc_id) GROUP BY doc_id, n
 """
+
+_ASSIGNED_PARTS = """
+    SELECT vec_id, part, entry, sum((x - centre) * (x - centre)) AS distance
+    FROM components JOIN {codebooks} USING (part, place)
+    GROUP BY vec_id, part, entry
+    QUALIFY row_number() OVER (PARTITION BY vec_id, part ORDER BY distance, entry) = 1
+"""
+
+_RECENTRED_ENTRIES = f"""
+    SELECT part, entry, place, coalesce(floor(sum(x) / count(x))::BIGINT, min(centre)) AS centre
+    FROM {{codebooks}}
+    LEFT JOIN (FROM ({_ASSIGNED_PARTS}) JOIN components USING (vec_id, part))
+        USING (part, entry, place)
+    GROUP BY part, entry, place
+"""
+
+EMBEDDING_CODES = f"""
+WITH kept AS (
+    FROM embeddings WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+), components AS MATERIALIZED (
+    SELECT vec_id, n // part_length AS part, n % part_length AS place, x
+    FROM (SELECT vec_id, len(embedding) // 16 AS part_length, unnest(range(len(embedding))) AS n,
+                 floor(256 * unnest(embedding)::DOUBLE)::BIGINT AS x
+          FROM kept)
+), first_books AS MATERIALIZED (
+    SELECT part, dense_rank() OVER (ORDER BY vec_id) - 1 AS entry, place, x AS centre
+    FROM components
+    QUALIFY entry < 64
+), second_books AS MATERIALIZED ({_RECENTRED_ENTRIES.format(codebooks="first_books")}
+), last_books AS MATERIALIZED ({_RECENTRED_ENTRIES.format(codebooks="second_books")}
+), coded AS (
+    SELECT vec_id, string_agg(printf('%02x', entry), '' ORDER BY part) AS code,
+           sum(distance)::BIGINT AS error
+    FROM ({_ASSIGNED_PARTS.format(codebooks="last_books")})
+    GROUP BY vec_id
+)
+SELECT vec_id, code, error, (sum(error) OVER (PARTITION BY label))::BIGINT AS label_error,
+       (SELECT sha256(string_agg(centre::VARCHAR, ',' ORDER BY part, entry, place)) FROM last_books)
+           AS codebooks_sha256
+FROM coded JOIN kept USING (vec_id)
+"""

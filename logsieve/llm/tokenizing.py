@@ -1,37 +1,15 @@
 """Turns documents into token ids, cut into pieces that fit a training sequence."""
 
-import json
-import os
 from collections.abc import Iterable, Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from logsieve.llm.arrays import (
-    as_binaries,
-    as_lists,
-    from_binaries,
-    list_lengths,
-    owners_of,
-    ranges,
-)
+from logsieve.llm.arrays import as_binaries, owners_of, ranges
 from logsieve.llm.batches import bounded
-from logsieve.llm.words import places_in
-
-DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-
-_ID_LISTS = pa.list_(pa.uint32())
-_MAX_REMEMBERED_BYTES = 64 * 2**20
-_WORDS_PER_CALL = 1024
-# Texts are cut into words before these characters.
-_SPACES, _STOPS = " \n", ",."
-# How a byte-level vocabulary writes a space.
-_SPACE_SYMBOL = "Ġ"
+from logsieve.llm.encoders import BYTE_LEVEL_FILE, ByteLevelEncoder, tokenizer_path
 
 
 def tokenize_into_pieces(
@@ -47,15 +25,13 @@ def tokenize_into_pieces(
     `ids` holds little-endian unsigned 32-bit numbers. Every row counts as a document of its own,
     even if its id is null or repeated.
 
-    `tokenizer_file` is a local file of the `tokenizers` library, by default `DEFAULT_TOKENIZER` in
+    `tokenizer_file` is a local file of the `tokenizers` library, by default `BYTE_LEVEL_FILE` in
     the folder `$TOKENIZER_DIR`. Its content is sent to the executors.
     """
-    path = tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-    definition = Path(path).read_text(encoding="utf-8")
-    by_word = _keeps_words_apart(json.loads(definition))
+    new_encoder = ByteLevelEncoder.factory(tokenizer_path(tokenizer_file, BYTE_LEVEL_FILE))
 
     def each_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(definition, by_word)
+        encoder = new_encoder()
         for batch in bounded(batches, ["text"]):
             ids, totals = encoder.encode(batch["text"])
             ids = np.insert(ids, np.cumsum(totals), end_id).astype("<u4")
@@ -80,100 +56,3 @@ def _cut(doc_ids: pa.Array, ids: np.ndarray, totals: np.ndarray, limit: int) ->
             "ids": as_binaries(ids, lengths),
         }
     )
-
-
-def _keeps_words_apart(definition: dict) -> bool:
-    """Whether the parts between the cuts of `_word_starts` can be encoded independently.
-
-    That holds for the plain byte-level pre-tokenizer, unless an added token spans such a cut.
-    """
-    splitter = definition.get("pre_tokenizer") or {}
-    return (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not definition.get("normalizer")
-        and _SPACE_SYMBOL in definition["model"]["vocab"]
-        and not any(
-            set(token["content"]) & set(_SPACES + _STOPS)
-            or any(token[option] for option in ("lstrip", "rstrip", "single_word"))
-            for token in definition.get("added_tokens", [])
-        )
-    )
-
-
-class _Encoder:
-    """Encodes texts exactly as the tokenizer does, but asks it only once for each distinct word."""
-
-    def __init__(self, definition: str, by_word: bool):
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._by_word = by_word
-        vocabulary = self._tokenizer.get_vocab()
-        self._opens_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        openers = [n for token, n in vocabulary.items() if token.startswith(_SPACE_SYMBOL)]
-        self._opens_word[openers] = True
-        self._forget()
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and how many each text has."""
-        data, sizes = from_binaries(texts)
-        text_bounds = np.append(0, np.cumsum(sizes))
-        is_bound = np.zeros(len(data) + 1, bool)
-        if self._by_word:
-            is_bound[_word_starts(data)] = True
-        is_bound[text_bounds] = True
-        bounds = np.flatnonzero(is_bound)
-        words = as_binaries(data, np.diff(bounds)).view(pa.string()).dictionary_encode()
-        ids = self._ids_of(words.dictionary).take(words.indices)
-        ids_before = np.append(0, np.cumsum(list_lengths(ids)))
-        return ids.flatten().to_numpy(), np.diff(ids_before[np.searchsorted(bounds, text_bounds)])
-
-    def _ids_of(self, words: pa.Array) -> pa.Array:
-        if self._words.nbytes + self._ids.nbytes > _MAX_REMEMBERED_BYTES:
-            self._forget()
-        places = places_in(words, self._words)
-        new = np.flatnonzero(places < 0)
-        only_letters = pc.match_substring_regex(words.take(new), r"^ \pL+$")
-        plain = only_letters.to_numpy(zero_copy_only=False) & self._by_word
-        for chosen, encode in ((new[plain], self._encode_joined), (new[~plain], self._encode_each)):
-            places[chosen] = len(self._words) + np.arange(len(chosen))
-            added = words.take(chosen)
-            calls = (
-                added.slice(at, _WORDS_PER_CALL) for at in range(0, len(added), _WORDS_PER_CALL)
-            )
-            self._words = pa.concat_arrays([self._words, added])
-            self._ids = pa.concat_arrays([self._ids, *map(encode, calls)])
-        return self._ids.take(places)
-
-    def _encode_joined(self, words: pa.Array) -> pa.Array:
-        """For words that are a space and letters. As one text they take half the time."""
-        (ids,) = self._ask_tokenizer([from_binaries(words)[0].tobytes().decode()])
-        ids = np.array(ids, np.uint32)
-        return as_lists(ids, np.diff(np.flatnonzero(self._opens_word[ids]), append=len(ids)))
-
-    def _encode_each(self, words: pa.Array) -> pa.Array:
-        return pa.array(self._ask_tokenizer(words.to_pylist()), _ID_LISTS)
-
-    def _ask_tokenizer(self, texts: list[str]) -> list[list[int]]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
-
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
-
-
-def _word_starts(data: np.ndarray) -> np.ndarray:
-    """The places in UTF-8 bytes of spaces after a visible character, and of stops after a letter.
-
-    Only ASCII and the two-byte characters from U+00C0 on are recognized. Fewer cuts do no harm.
-    """
-    places = np.flatnonzero(data[2:] <= max((_SPACES + _STOPS).encode())) + 2
-    byte, last, lead = data[places], data[places - 1], data[places - 2]
-    after_visible = ((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))
-    after_letter = (last | 0x20 >= ord("a")) & (last | 0x20 <= ord("z"))
-    is_space, is_stop = (np.isin(byte, list(marks.encode())) for marks in (_SPACES, _STOPS))
-    return places[(is_space & after_visible) | (is_stop & after_letter)]

@@ -7,7 +7,8 @@ import pyarrow as pa
 import pytest
 
 from logsieve.llm import inner_products, queries, statements
-from logsieve.llm.inner_products import quantize, top_inner_products
+from logsieve.llm.inner_products import top_inner_products
+from logsieve.llm.vectors import quantize
 from tests.builders import frame, rows_of
 from tests.sql_results import assert_same_table
 
@@ -74,10 +75,25 @@ def test_few_or_no_candidates(spark):
     assert top_inner_products(table(spark, []), table(spark, few), 5).count() == 0
 
 
+def test_long_vectors_take_part_unless_a_returned_score_overflows(spark):
+    huge = 256 * 10**7
+    vectors = list(enumerate([[256, 0], [huge, 0], [huge - 9, 1], [2**40, -(2**40)], [-(2**62), 0]]))
+    asked = [vectors[0], (9, [2**31, 2**31])]
+    found = top_inner_products(table(spark, asked), table(spark, vectors), 3)
+    assert rows_of(found) == brute_force(asked, vectors, 3)
+    with pytest.raises(Exception, match="exceeds 64 bits"):
+        top_inner_products(table(spark, vectors), table(spark, vectors), 3).collect()
+
+
 def test_quantizing_floors_and_refuses_unusable_vectors(spark):
-    given = [[0.5, -0.001], [], None, [1.0, None], [math.nan], [-math.inf], [3e38]]
-    rows = frame(spark, [{"e": one} for one in given], "e ARRAY<FLOAT>").select(quantize("e"))
-    assert [row[0] for row in rows.collect()] == [[128, -1], [], None, None, None, None, None]
+    def quantized(given: list) -> list:
+        rows = frame(spark, [{"e": one} for one in given], "e ARRAY<FLOAT>").select(quantize("e"))
+        return [row[0] for row in rows.collect()]
+
+    assert quantized([[0.5, -0.001], [], [1e7]]) == [[128, -1], [], [256 * 10**7]]
+    assert quantized([None, [1.0, None], [math.nan], [3e38, -math.inf]]) == [None] * 4
+    with pytest.raises(Exception, match="exceeds 64 bits"):
+        quantized([[3e38]])
 
 
 def test_the_query_matches_its_sql(spark, corpus_folder, corpus_sql):

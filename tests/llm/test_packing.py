@@ -10,13 +10,14 @@ import pytest
 from tokenizers import Tokenizer
 
 from logsieve.llm import queries
+from logsieve.llm.encoders import BYTE_LEVEL_FILE
 from logsieve.llm.packing import Capacity, assemble_sequences, best_fit, pack_pieces
-from logsieve.llm.tokenizing import DEFAULT_TOKENIZER, tokenize_into_pieces
+from logsieve.llm.tokenizing import tokenize_into_pieces
 from tests.builders import frame, rows_of
 from tests.llm.corpus import documents, numbered, odd_rows
 
 
-def tokenizer_file(name: str = DEFAULT_TOKENIZER) -> str:
+def tokenizer_file(name: str = BYTE_LEVEL_FILE) -> str:
     return str(Path(os.environ["TOKENIZER_DIR"], name))
 
 
@@ -39,7 +40,7 @@ def assert_gapless(packed) -> None:
     assert (before == in_order["offset"]).all()
 
 
-@pytest.mark.parametrize("name", [DEFAULT_TOKENIZER, "word_bpe_49k.json"])
+@pytest.mark.parametrize("name", [BYTE_LEVEL_FILE, "word_bpe_49k.json"])
 def test_pieces_hold_the_ids_of_whole_texts(spark, name):
     chance = random.Random(1)
     parts = [" ", " ", "  ", "\n", "\t", "\xa0", "\x85", "　", "\x1c", "it", "'s", "é", "漢", "7"]

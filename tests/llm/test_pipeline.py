@@ -8,7 +8,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from logsieve.llm.tokenizing import DEFAULT_TOKENIZER
+from logsieve.llm.encoders import BYTE_LEVEL_FILE
 from tests.builders import frame
 from tests.llm.corpus import BENCHMARK, documents, numbered, odd_rows, prose
 
@@ -33,7 +33,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
         [*range(20), 100, *with_letters], key=str
     )
     (ids,) = (np.frombuffer(row.ids, "<u4") for row in firsts if row.doc_id == 100)
-    tokenizer = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)))
+    tokenizer = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], BYTE_LEVEL_FILE)))
     text = tokenizer.decode(ids[:-1].tolist())
     assert len(text) == len(private) and text.endswith("@example.com") and "jo.doe" not in text
 
