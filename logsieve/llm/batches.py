@@ -1,4 +1,8 @@
-"""Runs numpy code over Arrow batches of bounded size."""
+"""Runs numpy code over Arrow batches of bounded size.
+
+Batches are cut only between rows. A text that is longer than a batch is still handled whole, so a
+task needs memory of some forty times its longest text.
+"""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise

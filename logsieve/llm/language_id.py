@@ -4,125 +4,171 @@ The method is that of Jauhiainen, Lindén and Jauhiainen, "HeLI, a Word-Based Ba
 Language Identification" (2016). A known word scores its log frequency in each language, with a
 penalty in those that lack it. Any other word scores the mean over its longest known n-grams. A text
 gets the language with the best mean over all its words.
+
+The tables of words and n-grams stay distributed. The commonest words travel with the tasks, and all
+others are looked up by joins, each distinct word once. Scores are added up as integers, so the
+result is the same whichever way a word takes.
 """
 
+import math
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logsieve.llm.arrays import as_binaries, from_binaries, owners_of, ranges, starts_of
-from logsieve.llm.batches import map_batches, map_texts
-from logsieve.llm.tables import heaviest
+from logsieve.llm.arrays import as_lists, ranges, rows_as_lists, starts_of
+from logsieve.llm.batches import map_batches
+from logsieve.llm.tables import heaviest, without
 from logsieve.llm.words import Words, places_in
-from logsieve.plans.joins import broadcast_if_small
+from logsieve.plans.joins import join_salted
 from logsieve.plans.scratch import stored
 
 UNDETERMINED = "und"
 
-# Longer words are scored by their n-grams, which bounds the model in bytes.
-_MAX_WORD_BYTES = 64
-# What a language lacks is taken to be this much rarer than the rarest entry of the table.
+# Longer words are always looked up by the join, which bounds the lexicon in bytes.
+_MAX_LISTED_BYTES = 64
+# What a language lacks is taken to be this much rarer than a single sighting in the largest one.
 _UNSEEN_FACTOR = 0.1
+_UNITS_PER_NAT = 2**16
 
 
 @dataclass(frozen=True)
-class _FrequencyTable:
-    """For each string, the `sizes[i]` languages that have it, and its log gain over the penalty."""
+class _Lexicon:
+    """For each word, the `sizes[i]` languages that have it, and its gain over the penalty."""
 
-    strings: pa.Array
+    words: pa.Array
     sizes: np.ndarray
     languages: np.ndarray
     gains: np.ndarray
 
     @classmethod
-    def of(cls, entries: pa.Table, languages: pa.Array) -> "_FrequencyTable":
+    def of(cls, entries: pa.Table) -> "_Lexicon":
         entries = entries.sort_by("string")
-        strings = entries["string"].combine_chunks().dictionary_encode()
-        shares = entries["share"].to_numpy()
-        return cls(
-            strings.dictionary,
-            np.bincount(strings.indices.to_numpy()).astype(np.int32),
-            pc.index_in(entries["lang"], languages).to_numpy(),
-            np.log(shares / (_UNSEEN_FACTOR * shares.min(initial=1))).astype(np.float32),
-        )
-
-    def add_means(self, strings: pa.Array, owners: np.ndarray, scores: np.ndarray) -> np.ndarray:
-        """Adds to each owner's scores the mean over its known strings. Tells which had any."""
-        places = places_in(strings, self.strings)
-        owners, places = owners[places >= 0], places[places >= 0]
-        known = np.bincount(owners, minlength=scores.shape[1])
-        entries = ranges(starts_of(self.sizes)[places], self.sizes[places])
-        owners = np.repeat(owners, self.sizes[places])
-        cells = self.languages[entries] * np.int64(scores.shape[1]) + owners
-        np.add.at(scores.ravel(), cells, (self.gains[entries] / known[owners]).astype(scores.dtype))
-        return known > 0
+        words = entries["string"].combine_chunks().dictionary_encode()
+        sizes = np.bincount(words.indices.to_numpy()).astype(np.int32)
+        languages, gains = (entries[name].to_numpy() for name in ("language", "gain"))
+        return cls(words.dictionary, sizes, languages, gains)
+
+    def look_up(self, words: pa.Array, languages: int) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each word is listed, and the gains by language and word."""
+        places = places_in(words, self.words)
+        listed = np.flatnonzero(places >= 0)
+        sizes = self.sizes[places[listed]]
+        entries = ranges(starts_of(self.sizes)[places[listed]], sizes)
+        gains = np.zeros((languages, len(words)), np.int32)
+        gains[self.languages[entries], np.repeat(listed, sizes)] = self.gains[entries]
+        return places >= 0, gains
 
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """A trained model. `grams` has the tables of n-grams by their length."""
+    """A trained model.
+
+    `words` and `grams` have each known `string` with a map of its `gains` over the penalty in the
+    languages that have it, by their places in `languages`. N-grams also have their `length`.
+    """
 
-    languages: pa.Array
-    words: _FrequencyTable
-    grams: dict[int, _FrequencyTable]
+    languages: tuple[str, ...]
+    longest_gram: int
+    words: DataFrame
+    grams: DataFrame
+    lexicon: _Lexicon
 
-    def identify(self, text: Column | str) -> Column:
-        """A struct of the text's `language` and a `score` from 0 to 1.
+    def identify(self, documents: DataFrame) -> DataFrame:
+        """For each row, repeated or not: `doc_id`, `text_hash`, its `language` and a `score`.
 
         The score is the probability of that language for the text's average word. It is near 1 for
         plain prose, and falls towards an even share for mixed texts and unknown scripts. Ties go to
         the language that sorts first. A text that is null or has no letter is `und` with score 0,
-        and so is every text if the model knows no language.
+        and so is every text if the model knows no language. Every word of a text counts, however
+        long it is, and other columns are ignored.
         """
-        return map_texts(text, self._identify_batch, "language string, score double")
-
-    def _identify_batch(self, texts: pa.Array) -> pa.Array:
-        chosen, confidence = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
-        if len(self.languages):
-            words = Words.of_letters(texts)
-            worded = words.lengths > 0
-            sums = [words.sum_per_text(scores) for scores in self._score_words(words.vocabulary)]
-            means = np.array(sums)[:, worded] / words.lengths[worded]
-            chosen[worded] = means.argmax(axis=0)
-            confidence[worded] = 1 / np.exp(means - means.max(axis=0)).sum(axis=0)
-        names = pa.concat_arrays([self.languages, pa.array([UNDETERMINED])])
-        return pa.StructArray.from_arrays([names.take(chosen), confidence], ["language", "score"])
-
-    def _score_words(self, vocabulary: pa.Array) -> np.ndarray:
-        """Scores by language and word."""
-        scores = np.zeros((len(self.languages), len(vocabulary)), np.float32)
-        unknown = ~self.words.add_means(vocabulary, np.arange(len(vocabulary)), scores)
-        for length in sorted(self.grams, reverse=True):
-            if not unknown.any():
+        texts = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+        unknown = F.struct(F.lit(UNDETERMINED).alias("language"), F.lit(0.0).alias("score"))
+        if not self.languages:
+            return texts.select("doc_id", "text_hash", F.inline(F.array(unknown)))
+
+        rows = stored(self._by_lexicon(texts), "worded-texts")
+        unlisted = rows.select("row", F.explode("unlisted").alias("word"))
+        gains = self._word_gains(stored(unlisted.select("word").distinct(), "unlisted-words"))
+        numbers = range(len(self.languages))
+        further = (F.coalesce(F.sum(F.col("gains")[number]), F.lit(0)) for number in numbers)
+        found = join_salted(unlisted, gains, ["word"]).groupBy("row")
+        both = rows.join(found.agg(F.array(*further).alias("further")), "row", "left")
+        sums = F.coalesce(F.zip_with("sums", "further", lambda one, other: one + other), "sums")
+
+        best, words = F.array_max("sums"), F.col("n_words")
+        odds = F.transform("sums", lambda total: F.exp((total - best) / words / _UNITS_PER_NAT))
+        score = 1 / F.aggregate(odds, F.lit(0.0), lambda so_far, more: so_far + more)
+        name = F.element_at(F.lit(list(self.languages)), F.array_position("sums", best).cast("int"))
+        known = F.when(words > 0, F.struct(name.alias("language"), score.alias("score")))
+        verdict = F.inline(F.array(known.otherwise(unknown)))
+        return both.withColumn("sums", sums).select("doc_id", "text_hash", verdict)
+
+    def _by_lexicon(self, texts: DataFrame) -> DataFrame:
+        """Each text's `sums` of gains over the words that the lexicon lists, and the `unlisted`."""
+        lexicon, languages = self.lexicon, len(self.languages)
+
+        def add_up(batch: pa.RecordBatch) -> dict:
+            words = Words.of_letters(batch["text"])
+            listed, gains = lexicon.look_up(words.vocabulary, languages)
+            sums = np.column_stack([words.sum_per_text(of_language) for of_language in gains])
+            others = words.vocabulary.take(words.ids[~listed[words.ids]])
+            return {
+                **{name: batch[name] for name in ("doc_id", "text_hash")},
+                "n_words": words.lengths,
+                "sums": rows_as_lists(sums.astype(np.int64)),
+                "unlisted": as_lists(others, words.sum_per_text(~listed).astype(np.int64)),
+            }
+
+        added = "n_words long, sums array<long>, unlisted array<string>"
+        scored = map_batches(texts, add_up, f"{texts.drop('text').schema.toDDL()}, {added}")
+        return scored.withColumn("row", F.monotonically_increasing_id())
+
+    def _word_gains(self, words: DataFrame) -> DataFrame:
+        """Each `word` with its `gains` by language: its own, or those of its longest n-grams."""
+        levels = []
+        for length in [0, *range(self.longest_gram, 0, -1)]:
+            strings = F.explode(_grams(F.col("word"), length)) if length else F.col("word")
+            table = self.grams.where(F.col("length") == length) if length else self.words
+            known = join_salted(words.withColumn("string", strings), table, ["string"])
+            levels.append(stored(self._averaged(known), "word-gains"))
+            words = stored(words.join(levels[-1], "word", "anti"), "unknown-words")
+            if words.isEmpty():
                 break
-            grams, owners = _grams(vocabulary.filter(unknown), length)
-            unknown &= ~self.grams[length].add_means(grams, np.flatnonzero(unknown)[owners], scores)
-        return scores
+        return reduce(DataFrame.union, levels)
+
+    def _averaged(self, known: DataFrame) -> DataFrame:
+        def mean(number: int) -> Column:
+            total = F.coalesce(F.sum(F.try_element_at("gains", F.lit(number))), F.lit(0))
+            return F.call_function("div", total, F.count("*")).cast("int")
+
+        means = F.array(*map(mean, range(len(self.languages))))
+        return known.groupBy("word").agg(means.alias("gains"))
 
 
 def train_language_identifier(
-    documents: DataFrame, longest_gram: int = 4, max_entries: int = 500_000
+    documents: DataFrame, longest_gram: int = 4, lexicon_size: int = 500_000
 ) -> LanguageIdentifier:
     """Counts the words and n-grams in the `text` of every document that has a `lang`.
 
-    The model keeps the `max_entries` pairs of word and language with the highest relative
-    frequency, and as many for n-grams. A rarer word is scored like an unseen one, by its n-grams.
+    The model keeps them all. `lexicon_size` bounds the words that travel with the tasks, and
+    changes no result. Repeated rows each count, and an empty table gives a model without languages.
     """
     labelled = documents.select("text", "lang").where(F.col("lang") != UNDETERMINED)
     words = stored(_count_words(labelled), "language-words")
     grams = stored(_count_grams(words, longest_gram), "language-grams")
-    word_entries = _commonest(words, max_entries)
-    gram_entries = _commonest(grams, max_entries)
-    languages = pa.concat_tables([word_entries, gram_entries])["lang"].unique().sort()
-    by_length = {
-        length: _FrequencyTable.of(gram_entries.filter(pc.field("length") == length), languages)
-        for length in range(1, longest_gram + 1)
-    }
-    return LanguageIdentifier(languages, _FrequencyTable.of(word_entries, languages), by_length)
+    totals = words.unionByName(grams).groupBy("lang", "length").agg(F.sum("count")).collect()
+    languages = tuple(sorted({lang for lang, _, _ in totals}))
+    words, grams = (stored(_gains(counts, languages, totals), "gains") for counts in (words, grams))
+
+    short = words.where(F.octet_length("string") <= _MAX_LISTED_BYTES)
+    listed = heaviest(short, "count", lexicon_size, "string")
+    entries = listed.select("string", F.explode("gains").alias("language", "gain"))
+    return LanguageIdentifier(languages, longest_gram, words, grams, _Lexicon.of(entries.toArrow()))
 
 
 def drop_unidentified(
@@ -132,10 +178,10 @@ def drop_unidentified(
 
     A model that knows no language cannot judge, and lets every text with letters pass.
     """
-    if not len(model.languages):
+    if not model.languages:
         return documents.where(F.col("text").rlike(r"\p{L}"))
-    verdict = model.identify("text")
-    return documents.where((verdict["language"] != UNDETERMINED) & (verdict["score"] >= min_score))
+    is_rejected = (F.col("language") == UNDETERMINED) | (F.col("score") < min_score)
+    return without(documents, model.identify(documents).where(is_rejected))
 
 
 def _count_words(labelled: DataFrame) -> DataFrame:
@@ -157,39 +203,40 @@ def _count_words(labelled: DataFrame) -> DataFrame:
 
 
 def _count_grams(words: DataFrame, longest: int) -> DataFrame:
-    """The n-grams of the words between two spaces, from the far smaller table of word counts."""
-    length, padded = F.col("length"), F.col("padded")
-    lengths = F.sequence(F.lit(1), F.least(F.lit(longest), F.size(padded)))
-    return (
-        words.withColumn("padded", F.concat(F.lit(" "), "string", F.lit(" ")))
-        .withColumn("padded", F.regexp_extract_all(padded, F.lit("(?s)."), 0))
-        .withColumn("length", F.explode(lengths))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.size(padded) - length + 1)))
-        .withColumn("string", F.concat_ws("", F.slice(padded, F.col("start"), length)))
-        .groupBy("lang", "string", "length")
-        .agg(F.sum("count").alias("count"))
+    """Counts by `lang`, `string` and `length`, from the far smaller table of word counts."""
+    grams = (
+        words.select("lang", F.explode(_grams(F.col("string"), length)), "count", F.lit(length))
+        for length in range(1, longest + 1)
     )
+    of_all_lengths = reduce(DataFrame.union, grams).toDF(*words.columns)
+    return of_all_lengths.groupBy("lang", "string", "length").agg(F.sum("count").alias("count"))
+
+
+def _grams(word: Column, length: int) -> Column:
+    """All runs of `length` characters of the word between two spaces."""
+    ahead = F.lit(f"(?=(.{{{length}}})).")
+    return F.regexp_extract_all(F.concat(F.lit(" "), word, F.lit(" ")), ahead, 1)
 
 
-def _commonest(counts: DataFrame, limit: int) -> pa.Table:
-    """The entries with the largest `share` of their language's strings of that kind."""
-    totals = counts.groupBy("lang", "length").agg(F.sum("count").alias("total"))
-    shares = (
-        counts.join(broadcast_if_small(stored(totals, "language-totals")), ["lang", "length"])
-        .where((F.col("string") != " ") & (F.octet_length("string") <= _MAX_WORD_BYTES))
-        .select("lang", "string", "length", (F.col("count") / F.col("total")).alias("share"))
+def _gains(counts: DataFrame, languages: tuple[str, ...], totals: list[tuple]) -> DataFrame:
+    """A row for each `string` and `length`, with its `count` and a map of its `gains`.
+
+    `totals` has the count of each language and length, so it has a few rows for each language.
+    """
+    largest = {}
+    for _, length, total in totals:
+        largest[length] = max(total, largest.get(length, 0))
+    bonuses = [
+        (lang, length, languages.index(lang), math.log(largest[length] / total / _UNSEEN_FACTOR))
+        for lang, length, total in totals
+    ]
+    schema = "lang string, length int, language int, bonus double"
+    by_language = F.broadcast(counts.sparkSession.createDataFrame(bonuses, schema))
+    gain = F.floor((F.log("count") + F.col("bonus")) * _UNITS_PER_NAT).cast("int")
+    gains = F.map_from_entries(F.collect_list(F.struct("language", gain))).alias("gains")
+    return (
+        counts.where(F.col("string") != " ")
+        .join(by_language, ["lang", "length"])
+        .groupBy("length", "string")
+        .agg(F.sum("count").alias("count"), gains)
     )
-    return heaviest(shares, "share", limit).toArrow()
-
-
-def _grams(words: pa.Array, length: int) -> tuple[pa.Array, np.ndarray]:
-    """All runs of `length` characters of the words between two spaces, and the word of each."""
-    padded = pc.binary_join_element_wise(" ", words, " ", "")
-    data, _ = from_binaries(padded)
-    characters = pc.utf8_length(padded).to_numpy()
-    bounds = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
-    counts = np.maximum(characters - length + 1, 0)
-    firsts = ranges(starts_of(characters), counts)
-    sizes = bounds[firsts + length] - bounds[firsts]
-    grams = as_binaries(data[ranges(bounds[firsts], sizes)], sizes)
-    return grams.view(pa.string()), owners_of(counts)

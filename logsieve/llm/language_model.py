@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logsieve.llm.arrays import as_binaries, as_lists, from_binaries, ranges, starts_of
+from logsieve.llm.arrays import as_binaries, as_lists, from_binaries, starts_of
 from logsieve.llm.batches import map_batches, sum_batches
 from logsieve.llm.markov import HiddenMarkov
 from logsieve.llm.tables import heaviest
@@ -27,13 +27,10 @@ from logsieve.plans.scratch import stored
 
 _END = "\n"
 _SHAPES = 2039
-_OWN_SYMBOLS = 4096
 _MIN_OWN_COUNT = 5
 # Longer tokens are always looked up by the join, which bounds the lexicon in bytes.
 _MAX_LISTED_BYTES = 64
 _SYMBOL_TYPE = "<u2"
-# Training cuts texts into segments, which bounds what the backward recursion has to remember.
-_SEGMENT_TOKENS = 512
 
 
 @dataclass(frozen=True)
@@ -119,16 +116,22 @@ def train_language_model(
     states: int = 12,
     iterations: int = 6,
     lexicon_size: int = 500_000,
+    own_symbols: int = 4096,
     seed: int = 0,
 ) -> LanguageModel:
     """Counts the tokens of every `text`, and trains the states on all of them by Baum-Welch.
 
-    `lexicon_size` bounds the word counts that travel with the tasks. A null text counts as empty.
-    Without any documents, the model knows no token and finds all shapes equally likely.
+    Texts are trained on whole, however long. Up to `own_symbols` of the commonest tokens are
+    symbols of their own. `lexicon_size` bounds the word counts that travel with the tasks beyond
+    those, and changes no score. A null text counts as empty, repeated rows each count, and other
+    columns are ignored. Without any documents, the model knows no token and finds all shapes
+    equally likely.
     """
+    if not 0 <= own_symbols <= np.iinfo(_SYMBOL_TYPE).max - _SHAPES:
+        raise ValueError("The symbols must fit 16 bits")
     texts = documents.select("text")
     counts = stored(_count_tokens(texts), "token-counts")
-    lexicon = _lexicon(counts, lexicon_size)
+    lexicon = _lexicon(counts, max(lexicon_size, own_symbols), own_symbols)
     per_shape = np.zeros((_SHAPES, 2), np.int64)
     for shape, *sums in counts.groupBy("shape").agg(F.sum("count"), F.count("*")).collect():
         per_shape[shape] = sums
@@ -169,12 +172,12 @@ def _count_tokens(texts: DataFrame) -> DataFrame:
     return partial.groupBy("token", "shape").agg(F.sum("count").alias("count"))
 
 
-def _lexicon(counts: DataFrame, size: int) -> _Lexicon:
+def _lexicon(counts: DataFrame, size: int, own_symbols: int) -> _Lexicon:
     short = counts.where(F.octet_length("token") <= _MAX_LISTED_BYTES).select("token", "count")
-    table = heaviest(short, "count", size).toArrow()
+    table = heaviest(short, "count", size, "token").toArrow()
     table = table.sort_by([("count", "descending"), ("token", "ascending")])
     frequencies = table["count"].to_numpy()
-    own = min(_OWN_SYMBOLS, int((frequencies >= _MIN_OWN_COUNT).sum()))
+    own = min(own_symbols, int((frequencies >= _MIN_OWN_COUNT).sum()))
     return _Lexicon(table["token"].combine_chunks(), frequencies, own)
 
 
@@ -182,11 +185,10 @@ def _as_symbols(texts: DataFrame, lexicon: _Lexicon) -> DataFrame:
     def encode(batch: pa.RecordBatch) -> dict:
         tokens = _tokens(batch)
         symbols, _ = lexicon.look_up(tokens.vocabulary)
-        segments = -(-tokens.lengths // _SEGMENT_TOKENS)
-        left = np.repeat(tokens.lengths, segments) - ranges(0, segments) * _SEGMENT_TOKENS
-        return {"symbols": as_binaries(symbols[tokens.ids], np.minimum(left, _SEGMENT_TOKENS))}
+        return {"symbols": as_binaries(symbols[tokens.ids], tokens.lengths)}
 
-    return map_batches(texts, encode, "symbols binary")
+    # A batch takes as many steps as its longest text has tokens, so long texts are kept together.
+    return map_batches(texts, encode, "symbols binary").sortWithinPartitions(F.length("symbols"))
 
 
 def _expected_counts(sequences: DataFrame, model: HiddenMarkov) -> np.ndarray:

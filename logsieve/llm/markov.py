@@ -6,6 +6,7 @@ are normalized at every step, and the product of the normalizers is the likeliho
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 
@@ -15,6 +16,11 @@ from logsieve.llm.arrays import ranges, starts_of
 _FIRST_PERSISTENCE = 0.95
 _FIRST_SPREAD = 0.5
 _MOVE_PSEUDO_COUNT = 0.1
+# The backward recursion holds the forward variables of this many steps at a time.
+_REMEMBERED_STEPS = 32_768
+
+# The cells of one step, their normalized forward variables, and the normalizers.
+_Step = tuple[slice, np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -50,12 +56,10 @@ class HiddenMarkov:
         # Single precision halves the memory traffic, and counts need no more.
         model = HiddenMarkov(*(np.float32(p) for p in (self.start, self.transition, self.emission)))
         steps = _Steps.of(symbols, lengths)
-        forward = list(model._forward(steps))
         occupancy = np.empty((len(self.start), len(symbols)), np.float32)
         moves = np.zeros_like(self.transition)
         ahead = np.empty((0, len(self.start)), np.float32)
-        while forward:
-            cells, alpha, scale = forward.pop()
+        for cells, alpha, scale in model._forward_in_reverse(steps):
             moves += alpha[: len(ahead)].T @ ahead
             beta = np.ones_like(alpha)
             beta[: len(ahead)] = ahead @ model.transition.T
@@ -75,10 +79,23 @@ class HiddenMarkov:
             _normalized(emitted + len(shares) * shares[:, None], 0),
         )
 
-    def _forward(self, steps: "_Steps") -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        """For each step its cells, their normalized forward variables, and the normalizers."""
-        predicted, ones, first = self.start[None, :], np.ones_like(self.start), 0
-        for width in steps.widths.tolist():
+    def _forward_in_reverse(self, steps: "_Steps") -> Iterator[_Step]:
+        """`_forward` from its last step to its first, worked out again stretch by stretch."""
+        borders = [(0, self.start[None, :])]
+        for step in range(_REMEMBERED_STEPS, len(steps.widths), _REMEMBERED_STEPS):
+            stretch = self._forward(steps, *borders[-1])
+            _, alpha, _ = next(islice(stretch, _REMEMBERED_STEPS - 1, None))
+            borders.append((step, alpha @ self.transition))
+        for border in reversed(borders):
+            yield from reversed(list(islice(self._forward(steps, *border), _REMEMBERED_STEPS)))
+
+    def _forward(
+        self, steps: "_Steps", step: int = 0, predicted: np.ndarray | None = None
+    ) -> Iterator[_Step]:
+        """Each step from the start, or from one at which the states are `predicted`."""
+        predicted = self.start[None, :] if predicted is None else predicted
+        ones, first = np.ones_like(self.start), int(steps.widths[:step].sum())
+        for width in map(int, steps.widths[step:]):
             cells = slice(first, first + width)
             alpha = self.emission.take(steps.symbols[cells], axis=0)
             alpha *= predicted[:width]

@@ -73,13 +73,9 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each text's predicted language, and the confidence in it."""
     documents, held_out = read_table(spark, folder, "documents"), _in_fold(1, of=3)
-    verdict = train_language_identifier(documents.where(~held_out)).identify("text")
-    return documents.select(
-        "doc_id",
-        held_out.alias("held_out"),
-        verdict["language"].alias("lang_pred"),
-        verdict["score"].alias("score"),
-    )
+    verdicts = train_language_identifier(documents.where(~held_out)).identify(documents)
+    language = F.col("language").alias("lang_pred")
+    return verdicts.select("doc_id", held_out.alias("held_out"), language, "score")
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

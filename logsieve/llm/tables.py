@@ -12,17 +12,18 @@ _LEVELS_PER_DOUBLING = 16
 _DRAWS = 2**62
 
 
-def heaviest(rows: DataFrame, weight: Column | str, limit: int) -> DataFrame:
-    """At most `limit` rows: all those whose positive `weight` reaches some threshold.
+def heaviest(rows: DataFrame, weight: Column | str, limit: int, key: str) -> DataFrame:
+    """The `limit` rows with the greatest positive `weight`. Ties go to the smaller `key`.
 
-    The threshold comes from a histogram, so nothing is sorted and equal weights fare alike.
+    A histogram settles most rows, so that only those near the threshold are sorted.
     """
     level = F.floor(F.log2(weight) * _LEVELS_PER_DOUBLING)
-    total = 0
+    room = limit
     for value, count in sorted(rows.groupBy(level).count().collect(), reverse=True):
-        total += count
-        if total > limit:
-            return rows.where(level > value)
+        if count > room:
+            nearest = rows.where(level == value).orderBy(F.desc(weight), key).limit(room)
+            return rows.where(level > value).union(nearest)
+        room -= count
     return rows
 
 

@@ -7,6 +7,7 @@ Learning with Non-Negative Risk Estimator" (2017): the loss on harmless text is
 unlabelled text less the toxic share of it, and is not allowed to fall below zero.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,27 +29,33 @@ from logsieve.llm.batches import map_batches, map_texts, sum_batches
 from logsieve.llm.tables import bounded_sample, heaviest
 from logsieve.llm.words import Words, places_in
 from logsieve.plans.scratch import stored
+from logsieve.plans.settings import broadcast_bytes
 
 _STEM_LENGTHS = range(3, 9)
 _WORD_END = " "
 # A longer word counts through its stems, which bounds the model in bytes.
 _MAX_CUE_BYTES = 64
 _MIN_EXAMPLES_PER_CUE = 2
-_CANDIDATES_PER_CUE = 100
 # A word brings several cues, so each starts with only a part of the weight it would have alone.
 _FIRST_WEIGHT_SHARE = 0.5
 _MAX_PURITY = 0.95
+_BYTES_PER_NUMBER = 16
+
+# Takes weights, and gives the mean score of some texts and its gradient.
+_MeanScore = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 
 @dataclass(frozen=True)
 class Training:
-    """`max_examples` bounds the confirmed and the unlabelled sample, and `max_cues` the model.
+    """`max_examples` bounds the sample of confirmed documents, and `max_cues` the model.
 
+    Its cues are chosen among the `max_candidates` that most documents of that sample have.
     `ridge` holds each weight near what its cue suggests on its own.
     """
 
     max_examples: int = 100_000
     max_cues: int = 2048
+    max_candidates: int = 200_000
     steps: int = 400
     learning_rate: float = 0.1
     ridge: float = 0.02
@@ -78,14 +85,20 @@ class _Presence:
         strings, owners = _cues_of(words.vocabulary)
         return cls.of(words, owners, places_in(strings, known))
 
+    @classmethod
+    def of_lists(cls, cues: pa.Array) -> "_Presence":
+        return cls(len(cues), owners_of(list_lengths(cues)), cues.flatten().to_numpy())
+
     def logits(self, weights: np.ndarray) -> np.ndarray:
         """For each text, the weights of its cues plus the bias, which is the last weight."""
         return np.bincount(self.rows, weights[self.cues], self.count) + weights[-1]
 
-    def mean_gradient(self, slopes: np.ndarray, size: int) -> np.ndarray:
-        """The gradient by the weights of a mean loss that has these slopes by the logits."""
-        by_cue = np.bincount(self.cues, slopes[self.rows], size - 1)
-        return np.append(by_cue, slopes.sum()) / self.count
+    def score_sums(self, weights: np.ndarray, copies: np.ndarray) -> np.ndarray:
+        """Over so many `copies` of each text: their number, their scores' sum and its gradient."""
+        scores = sigmoid(self.logits(weights))
+        slopes = copies * scores * (1 - scores)
+        by_cue = np.bincount(self.cues, slopes[self.rows], len(weights) - 1)
+        return np.concatenate([[copies.sum(), (copies * scores).sum()], by_cue, [slopes.sum()]])
 
 
 @dataclass(frozen=True)
@@ -110,9 +123,9 @@ def train_toxicity_model(
     """Learns from the `doc_id`s in `confirmed` and the `text` of all `documents`.
 
     `prior` is the share of the documents that are toxic, confirmed or not. The confirmed ones
-    should be a fair sample of those. Cues are counted over all documents, and the weights are
-    fitted on bounded samples. Without a confirmed document or a telling cue, every text scores the
-    prior.
+    should be a fair sample of those. Cues are counted, and the risk is summed, over all documents.
+    A repeated row counts each time as unlabelled, and once as confirmed. Other columns are ignored.
+    Without a confirmed document or a telling cue, every text scores the prior.
     """
     if not 0 <= prior <= 1:
         raise ValueError("The prior is a share from 0 to 1")
@@ -122,13 +135,13 @@ def train_toxicity_model(
     toxic = stored(texts.join(F.broadcast(ids), "doc_id", "left_semi").distinct(), "confirmed")
 
     # A cue's lift is 1 if it says nothing, and 1 / prior if only toxic texts have it.
-    cues, lifts = _telling_cues(toxic, texts, training.max_cues, min_lift=prior**-0.5)
+    cues, lifts = _telling_cues(toxic, texts, training, min_lift=prior**-0.5)
     alone = _logit(np.minimum(prior * lifts, _MAX_PURITY)) - _logit(prior)
     weights = np.append(_FIRST_WEIGHT_SHARE * np.maximum(alone, 0), _logit(prior))
     if len(cues):
-        positive = _sample(toxic, cues, training.max_examples)
-        unlabelled = _sample(texts, cues, training.max_examples)
-        weights = _minimize_risk(positive, unlabelled, prior, weights, training)
+        positive, unlabelled = _mean_score(toxic, cues), _mean_score(texts, cues)
+        ridge = training.ridge * prior / toxic.count()
+        weights = _minimize_risk(positive, unlabelled, prior, weights, ridge, training)
     return ToxicityModel(cues, weights)
 
 
@@ -148,7 +161,7 @@ def _cues_of(vocabulary: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def _telling_cues(
-    toxic: DataFrame, texts: DataFrame, limit: int, min_lift: float
+    toxic: DataFrame, texts: DataFrame, training: Training, min_lift: float
 ) -> tuple[pa.Array, np.ndarray]:
     """The cues that are commoner in the confirmed texts than chance allows, and by what factor."""
 
@@ -166,7 +179,7 @@ def _telling_cues(
         .agg(F.sum("count").alias("count"))
         .where(F.col("count") >= _MIN_EXAMPLES_PER_CUE)
     )
-    frequent = heaviest(stored(counts, "cue-counts"), "count", _CANDIDATES_PER_CUE * limit)
+    frequent = heaviest(stored(counts, "cue-counts"), "count", training.max_candidates, "cue")
     table = frequent.toArrow().sort_by("cue")
     candidates = table["cue"].combine_chunks()
     if not len(candidates):
@@ -181,7 +194,7 @@ def _telling_cues(
     lifts = in_toxic / n_toxic / (in_all / total)
     # In a large corpus even a faint excess is beyond chance, and would let the commonest words in.
     evidence = _evidence(in_toxic, n_toxic, in_all, total) * (lifts >= min_lift)
-    strongest = np.argsort(-evidence, kind="stable")[:limit]
+    strongest = np.argsort(-evidence, kind="stable")[: training.max_cues]
     # Among so many candidates, chance alone reaches about this much evidence.
     chosen = strongest[evidence[strongest] > np.log(len(candidates))]
     return candidates.take(chosen), lifts[chosen]
@@ -197,37 +210,54 @@ def _evidence(in_toxic: np.ndarray, toxic: int, in_all: np.ndarray, total: float
     return np.where(ratios[0, 0] > 1, (observed * np.log(ratios)).sum(axis=(0, 1)), 0)
 
 
-def _sample(texts: DataFrame, cues: pa.Array, limit: int) -> _Presence:
-    """The cues, not the texts, of at most `limit` documents."""
+def _mean_score(texts: DataFrame, cues: pa.Array) -> _MeanScore:
+    """Covers all the texts, of which those with equal cues are folded into one row.
+
+    If those rows are few, they are fetched once. Otherwise each call adds them up where they lie.
+    """
 
     def cue_lists(batch: pa.Array) -> pa.Array:
         presence = _Presence.of_known(batch, cues)
         sizes = np.bincount(presence.rows, minlength=len(batch))
         return as_lists(presence.cues.astype(np.int32), sizes)
 
-    found = texts.select("doc_id", map_texts("text", cue_lists, "array<int>").alias("cues"))
-    lists = bounded_sample(found, ["doc_id"], limit).toArrow().sort_by("doc_id")["cues"]
-    lists = lists.combine_chunks()
-    return _Presence(max(len(lists), 1), owners_of(list_lengths(lists)), lists.flatten().to_numpy())
+    found = texts.groupBy(map_texts("text", cue_lists, "array<int>").alias("cues")).count()
+    folded = stored(found, "cue-sets")
+    numbers = folded.agg(F.sum(F.size("cues") + 1)).first()[0]
+    is_small = numbers * _BYTES_PER_NUMBER <= broadcast_bytes(texts.sparkSession)
+    fetched = folded.toArrow().combine_chunks().to_batches() if is_small else None
+
+    def mean_score(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        def add_up(batch: pa.RecordBatch) -> np.ndarray:
+            return _Presence.of_lists(batch["cues"]).score_sums(weights, batch["count"].to_numpy())
+
+        size = len(weights) + 2
+        sums = sum(map(add_up, fetched)) if fetched else sum_batches(folded, add_up, size, [])
+        return sums[1] / sums[0], sums[2:] / sums[0]
+
+    return mean_score
 
 
 def _minimize_risk(
-    positive: _Presence, unlabelled: _Presence, prior: float, first: np.ndarray, training: Training
+    positive: _MeanScore,
+    unlabelled: _MeanScore,
+    prior: float,
+    first: np.ndarray,
+    ridge: float,
+    training: Training,
 ) -> np.ndarray:
     """Adam on the non-negative risk under the sigmoid loss, from the `first` weights.
 
     Cues only ever raise a score, so padding a toxic text with other words cannot hide it.
     """
-    weights, size = first, len(first)
-    momentum, energy = np.zeros((2, size))
+    weights, (momentum, energy) = first, np.zeros((2, len(first)))
     for step in range(1, training.steps + 1):
-        toxic, mixed = sigmoid(positive.logits(weights)), sigmoid(unlabelled.logits(weights))
-        toxic_part = prior * positive.mean_gradient(toxic * (1 - toxic), size)
-        harmless_part = unlabelled.mean_gradient(mixed * (1 - mixed), size) - toxic_part
-        harmless_risk = mixed.mean() - prior * toxic.mean()
+        (toxic, toxic_slope), (mixed, mixed_slope) = positive(weights), unlabelled(weights)
+        toxic_part = prior * toxic_slope
+        harmless_risk, harmless_part = mixed - prior * toxic, mixed_slope - toxic_part
         # An estimate below zero is overfitting, so such a step only climbs back.
         gradient = harmless_part - toxic_part if harmless_risk >= 0 else -harmless_part
-        gradient[:-1] += training.ridge * prior / positive.count * (weights - first)[:-1]
+        gradient[:-1] += ridge * (weights - first)[:-1]
         momentum += 0.1 * (gradient - momentum)
         energy += 0.01 * (gradient**2 - energy)
         direction = momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.99**step)) + 1e-12)

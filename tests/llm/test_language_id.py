@@ -1,7 +1,11 @@
 """Words decide a language first, then n-grams, and texts without letters get none."""
 
+import math
 import random
+import re
+from collections import Counter
 
+import numpy as np
 import pytest
 
 from logsieve.llm import queries
@@ -22,8 +26,52 @@ def model(spark):
 
 
 def identify(spark, model, *texts: str | None) -> list[tuple]:
-    verdicts = documents(spark, numbered(list(texts))).select(model.identify("text")).collect()
-    return [tuple(row[0]) for row in verdicts]
+    verdicts = model.identify(documents(spark, numbered(list(texts))))
+    return [row[1:] for row in rows_of(verdicts, "doc_id", "language", "score")]
+
+
+def brute_force(training: dict[str, str], texts: list[str]) -> list[tuple]:
+    def strings(word: str, length: int) -> list[str]:
+        grams = [f" {word} "[at : at + length] for at in range(len(word) + 3 - length)]
+        return grams if length else [word]
+
+    counts = {
+        length: {
+            lang: Counter(one for word in re.findall(r"\w+", text) for one in strings(word, length))
+            for lang, text in sorted(training.items())
+        }
+        for length in (0, 4, 3, 2, 1)
+    }
+
+    def gains(word: str) -> np.ndarray:
+        for length, tables in counts.items():
+            penalty = 0.1 / max(table.total() for table in tables.values())
+            known = [
+                [math.log(table[one] / table.total() / penalty or 1) for table in tables.values()]
+                for one in strings(word, length)
+                if one != " " and any(one in table for table in tables.values())
+            ]
+            if known:
+                return np.mean(known, axis=0)
+        return np.zeros(len(training))
+
+    means = [np.mean(list(map(gains, re.findall(r"\w+", text))), axis=0) for text in texts]
+    return [(sorted(training)[m.argmax()], 1 / np.exp(m - m.max()).sum()) for m in means]
+
+
+def test_any_size_of_lexicon_gives_the_verdicts_of_brute_force(spark):
+    chance = random.Random(3)
+    training = {lang: prose(chance, 150 * n, lang) for n, lang in enumerate(SYLLABLES, start=1)}
+    training["cc"] += " " + "ka" * 40
+    mixed = ([prose(chance, chance.randint(1, 2), lang) for lang in SYLLABLES] for _ in range(40))
+    texts = [*map(" ".join, mixed), "ka" * 40, "xöx", "xkax", "qqq ei"]
+    rows = [row for lang, text in training.items() for row in numbered([text], lang=lang)]
+    joined, listed = (
+        identify(spark, train_language_identifier(documents(spark, rows), 4, size), *texts)
+        for size in (7, 500_000)
+    )
+    expected = brute_force(training, texts)
+    assert joined == listed == [(lang, pytest.approx(score, abs=1e-4)) for lang, score in expected]
 
 
 def test_a_known_word_beats_its_spelling_and_an_unseen_one_falls_back_on_it(spark, model):
@@ -38,8 +86,8 @@ def test_the_whole_of_a_long_text_counts(spark, model):
 
 
 def test_texts_without_letters_or_in_an_unknown_script(spark, model):
-    assert identify(spark, model, None, "", "12 + 3 ́") == [("und", 0.0)] * 3
-    assert identify(spark, model, "漢字") == [("aa", pytest.approx(1 / 3))]
+    verdicts = identify(spark, model, None, "", "12 + 3 ́", "漢字")
+    assert verdicts == [*[("und", 0.0)] * 3, ("aa", pytest.approx(1 / 3))]
 
 
 def test_rejected_documents_go_and_the_others_keep_their_columns(spark, model):

@@ -6,9 +6,10 @@ from collections import Counter
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from logsieve.llm import queries
+from logsieve.llm import markov, queries
 from logsieve.llm.language_model import train_language_model
 from logsieve.llm.markov import HiddenMarkov
 from tests.builders import rows_of
@@ -43,7 +44,9 @@ def test_a_long_sequence_does_not_underflow():
     assert coin.log10_likelihoods(np.zeros(5000, int), np.array([5000])) == pytest.approx([-5000])
 
 
-def test_expected_counts_weigh_all_paths():
+@pytest.mark.parametrize("remembered_steps", [1, 2, 1000])
+def test_expected_counts_weigh_all_paths(monkeypatch, remembered_steps):
+    monkeypatch.setattr(markov, "_REMEMBERED_STEPS", remembered_steps)
     model, expected = random_model(), np.zeros((1 + 3 + 4, 3))
     for symbols in SEQUENCES:
         weights = paths(model, symbols)
@@ -68,7 +71,7 @@ def test_counts_are_exact_whether_words_are_listed_or_joined(spark, lexicon_size
             "id": row.get("doc_id"), "n": len(seen), "known": sum(map(bool, seen)), "base": base
         }
 
-    model = train_language_model(documents(spark, training), 3, 1, lexicon_size)
+    model = train_language_model(documents(spark, training), 3, 1, lexicon_size, own_symbols=10)
     found = rows_of(model.score(documents(spark, scored)))
     wanted = rows_of([expected(row) for row in scored])
     assert [row[:3] for row in found] == [row[:3] for row in wanted]
@@ -76,6 +79,25 @@ def test_counts_are_exact_whether_words_are_listed_or_joined(spark, lexicon_size
     assert all(-math.inf < row[4] < 0 for row in found)
 
 
+def test_training_and_scoring_follow_a_long_text_uncut(spark):
+    text = prose(random.Random(3), 2000)
+    model = train_language_model(documents(spark, numbered([text])), states=3, iterations=1)
+    tokens = [*words_of(text), "\n"]
+    symbols, _ = model.lexicon.look_up(pa.array(tokens))
+    shares = model.masses / model.masses.sum()
+    first = HiddenMarkov.around(shares, 3, seed=0)
+    trained = first.reestimated(first.expected_counts(symbols, np.array([2001])), shares)
+    assert model.states.start == pytest.approx(trained.start)
+    assert model.states.transition == pytest.approx(trained.transition)
+
+    counts, predicted, expected = Counter(tokens), trained.start, 0
+    for token, symbol in zip(tokens, symbols):
+        joint = predicted * trained.emission[symbol] * (counts[token] + 1) / model.masses[symbol]
+        expected += math.log10(joint.sum())
+        predicted = joint / joint.sum() @ trained.transition
+    assert model.score(documents(spark, numbered([text]))).first().score == pytest.approx(expected)
+
+
 def test_the_probabilities_of_all_one_word_texts_add_up_to_less_than_one(spark):
     model = train_language_model(
         documents(spark, numbered(["a", "b", "a", "c"] * 5000 + ["d"])), 2, 2

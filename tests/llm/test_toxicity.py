@@ -2,10 +2,13 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from logsieve.llm import queries
+from logsieve.llm import queries, toxicity
 from logsieve.llm.toxicity import Training, train_toxicity_model
+from logsieve.plans.settings import BROADCAST_BYTES, overridden
 from tests.llm.corpus import SYLLABLES, documents, numbered, odd_rows, prose
 
 
@@ -50,6 +53,20 @@ def test_with_nothing_to_learn_from_every_text_scores_the_prior(spark, rows):
     assert scores(spark, model, numbered(["a", None])) == pytest.approx([0.1, 0.1])
 
 
+@pytest.mark.parametrize("fetched_bytes", ["0", "1000000"])
+def test_the_risk_covers_every_row_wherever_it_is_added_up(spark, fetched_bytes):
+    chance, words = random.Random(4), ["grob", "zwurf", "ka"]
+    texts = [chance.sample(words, chance.randrange(4)) for _ in range(3000)]
+    features = np.array([[*(word in text for word in words), True] for text in texts])
+    weights = np.array([3.0, 1.0, 0.0, -2.0])
+    expected = 1 / (1 + np.exp(-(features @ weights)))
+    given, cues = numbered(list(map(" ".join, texts))), pa.array([f"{word} " for word in words])
+    with overridden(spark, {BROADCAST_BYTES: fetched_bytes}):
+        mean, gradient = toxicity._mean_score(documents(spark, given), cues)(weights)
+    assert mean == pytest.approx(expected.mean())
+    assert gradient == pytest.approx(expected * (1 - expected) @ features / len(texts))
+
+
 def test_held_out_precision_and_recall(spark, sample_sites):
     folder = str(sample_sites / "sf0.1")
     labels = queries.read_table(spark, folder, "labels")

@@ -48,11 +48,12 @@ def test_batches_are_cut_by_bytes_without_losing_a_row():
 
 def test_selections_stay_within_their_limits(spark):
     rows = spark.range(1, 1001)
-    assert rows_of(
-        heaviest(rows, F.ceil(F.col("id") / 100), 250)
-    ) == rows_of(spark.range(801, 1001))
+    by_hundreds = heaviest(rows, F.ceil(F.col("id") / 100), 250, "id")
+    assert rows_of(by_hundreds) == [(n,) for n in [*range(701, 751), *range(801, 1001)]]
+    assert rows_of(heaviest(rows, F.signum("id"), 215, "id")) == rows_of(spark.range(1, 216))
     assert 70 <= bounded_sample(rows, ["id"], 100).count() <= 100
-    assert bounded_sample(rows, ["id"], 1000).count() == heaviest(rows, "id", 1000).count() == 1000
+    assert bounded_sample(rows, ["id"], 1000).count() == 1000
+    assert heaviest(rows, "id", 1000, "id").count() == 1000
 
 
 def test_only_clear_labels_count(spark):
