@@ -11,9 +11,9 @@ shard. The histograms also count rows, which tells each range where its slots be
 
 import math
 from bisect import bisect_right
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,19 +48,25 @@ class _Splitter:
     rows_below: int
 
 
-def shard_documents(documents: DataFrame, shards: int, tolerance: float = 0.001) -> DataFrame:
+def shard_documents(
+    documents: DataFrame, shards: int, tolerance: float = 0.001, whole_groups: float = 0.05
+) -> DataFrame:
     """Adds, or replaces, each document's `size`, `shard` and `slot`.
 
     The size is the text's UTF-8 bytes, none for null, plus a fixed overhead. Documents are ordered
     by a hash of the text and then of the id, which shuffles the corpus and puts copies side by
-    side. Copies are parted only if together they outweigh the largest document. Rows that are alike
-    in both text and id always share a shard.
+    side. A group of equal texts stays in one shard if it is no heavier than the largest document,
+    or than `whole_groups` times a mean shard. With `math.inf` no group is ever parted, however
+    uneven that makes the shards.
+
+    Rows that are alike in both text and id always share a shard, and take neighbouring slots in any
+    order. An empty table stays empty.
     """
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + DOCUMENT_OVERHEAD_BYTES
     of_text = F.xxhash64("text").cast(_KEY_TYPE) * _KEYS_PER_TEXT
     key = of_text + F.pmod(F.xxhash64("doc_id"), F.lit(_KEYS_PER_TEXT))
     sized = documents.withColumn("size", size)
-    return shard_by_key(sized, key, F.col("size"), shards, tolerance, kin_span=_KEYS_PER_TEXT)
+    return shard_by_key(sized, key, F.col("size"), shards, tolerance, _KEYS_PER_TEXT, whole_groups)
 
 
 def shard_by_key(
@@ -69,22 +75,22 @@ def shard_by_key(
     size: Column,
     shards: int,
     tolerance: float = 0.001,
-    kin_span: int = 1,
+    group_span: int = 1,
+    whole_groups: float = 0.0,
 ) -> DataFrame:
     """Adds `shard`, which rises with `key`, and `slot`, which counts from 0 in the order of `key`.
 
     `key` is a deterministic whole number of up to 37 digits, and `size` is positive. Neither is
     null. Each shard's size is within `tolerance` of the mean, as a share of it, unless one key's
-    rows are too heavy for that: a boundary then goes to their nearer side. Keys less than
-    `kin_span` apart count as one, as long as their rows are together no heavier than the largest
-    row.
+    rows are too heavy for that: a boundary then goes to their nearer side. Keys with the same
+    quotient by `group_span` are a group, which counts as one key as `shard_documents` describes.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
     parts = math.ceil(shuffle_partitions(rows.sparkSession) / shards)
     key = key.cast(_KEY_TYPE).alias("key")
     weights = stored(rows.select(key, size.alias("size")), "shard-keys")
-    splitters = _find_splitters(weights, shards, parts, tolerance, kin_span)
+    splitters = _find_splitters(weights, shards, parts, tolerance, group_span, whole_groups)
 
     first_slots = [
         splitter.rows_below - splitters[number - number % parts].rows_below
@@ -111,51 +117,66 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 
 
 def _find_splitters(
-    weights: DataFrame, shards: int, parts: int, tolerance: float, kin_span: int
+    weights: DataFrame, shards: int, parts: int, tolerance: float, span: int, whole_groups: float
 ) -> list[_Splitter]:
     """Where each of the `parts` ranges of each shard begins."""
-    count = shards * parts
     largest = weights.agg(F.max("size")).first()[0]
     if largest is None:
-        return [_Splitter(0, 0)] * count
-    intervals = _histogram(weights, [])
-    total = intervals[0].size
-    targets = [total * number / count for number in range(count)]
-    slack = [tolerance * total / shards / 2] + [_RANGE_TOLERANCE * total / count / 2] * (parts - 1)
+        return [_Splitter(0, 0)] * (shards * parts)
+    intervals = _histogram(weights, {})
+    mean = intervals[0].size / shards
+
+    def step_between_shards(interval: _Interval) -> int:
+        is_one_group = interval.low // span == interval.high // span
+        return 1 if is_one_group and interval.size > max(largest, whole_groups * mean) else span
+
+    targets, slack = [mean * number for number in range(shards)], tolerance * mean / 2
+    intervals, firsts = _refined(weights, intervals, targets, slack, step_between_shards)
+
+    # Ranges may part any group, so that even a shard of one huge group is written by many tasks.
+    below = [0, *accumulate(interval.size for interval in intervals)]
+    bounds = pairwise([*(below[first] for first in firsts), below[-1]])
+    targets = [low + (high - low) * part / parts for low, high in bounds for part in range(parts)]
+    slack = _RANGE_TOLERANCE * mean / parts / 2
+    intervals, nearest = _refined(weights, intervals, targets, slack, lambda interval: 1)
+
+    keys = [*(interval.low for interval in intervals), intervals[-1].high + 1]
+    rows_below = [0, *accumulate(interval.rows for interval in intervals)]
+    return [_Splitter(keys[boundary], rows_below[boundary]) for boundary in nearest]
 
-    def can_split(interval: _Interval) -> bool:
-        span = interval.high - interval.low
-        return span >= kin_span or (span > 0 and interval.size > largest)
 
+def _refined(
+    weights: DataFrame,
+    intervals: list[_Interval],
+    targets: Sequence[float],
+    slack: float,
+    step_in: Callable[[_Interval], int],
+) -> tuple[list[_Interval], list[int]]:
+    """Finer intervals, and for each target the one before which nearest that many bytes lie.
+
+    An interval is probed only at multiples of its step, and only while a target misses its `slack`.
+    """
     while True:
         below = [0, *accumulate(interval.size for interval in intervals)]
-        nearest, rough = [], set()
-        for number, target in enumerate(targets):
-            inside = bisect_right(below, target) - 1
+        nearest, rough = [], {}
+        for target in targets:
+            inside = min(bisect_right(below, target), len(intervals)) - 1
             error, boundary = min((abs(below[at] - target), at) for at in (inside, inside + 1))
             nearest.append(boundary)
-            if error > slack[number % parts] and can_split(intervals[inside]):
-                rough.add(intervals[inside])
+            interval, step = intervals[inside], step_in(intervals[inside])
+            if error > slack and interval.low // step < interval.high // step:
+                rough[interval] = step
         if not rough:
-            break
-        finer = _histogram(weights, sorted(rough, key=lambda interval: interval.low))
+            return intervals, nearest
         kept = (interval for interval in intervals if interval not in rough)
-        intervals = sorted([*kept, *finer], key=lambda interval: interval.low)
-
-    keys = [*(interval.low for interval in intervals), intervals[-1].high + 1]
-    rows_below = [0, *accumulate(interval.rows for interval in intervals)]
-    return [_Splitter(keys[boundary], rows_below[boundary]) for boundary in nearest]
+        intervals = sorted([*kept, *_histogram(weights, rough)], key=lambda interval: interval.low)
 
 
-def _histogram(weights: DataFrame, rough: Sequence[_Interval]) -> list[_Interval]:
-    """Counts between evenly spaced probes in the ascending `rough` intervals, or else all rows."""
+def _histogram(weights: DataFrame, rough: Mapping[_Interval, int]) -> list[_Interval]:
+    """Counts between probes in the ascending `rough` intervals, by their steps, or else all rows."""
     cell = F.lit(0)
     if rough:
-        probes = [
-            interval.low + (interval.high + 1 - interval.low) * step // _PROBES_PER_INTERVAL
-            for interval in rough
-            for step in range(_PROBES_PER_INTERVAL + 1)
-        ]
+        probes = [probe for interval, step in rough.items() for probe in _probes(interval, step)]
         cell = _count_up_to(probes, F.col("key"))
         weights = weights.where(cell % (_PROBES_PER_INTERVAL + 1) != 0)
     cells = weights.groupBy(cell.alias("cell"))
@@ -163,6 +184,13 @@ def _histogram(weights: DataFrame, rough: Sequence[_Interval]) -> list[_Interval
     return [_Interval(int(low), int(high), size, rows) for _, low, high, size, rows in counted]
 
 
+def _probes(interval: _Interval, step: int) -> list[int]:
+    """The interval's ends, and evenly spaced multiples of `step` between them."""
+    first, count = interval.low // step, interval.high // step + 1 - interval.low // step
+    spaced = (first + count * n // _PROBES_PER_INTERVAL for n in range(_PROBES_PER_INTERVAL))
+    return [*(max(multiple * step, interval.low) for multiple in spaced), interval.high + 1]
+
+
 def _count_up_to(ascending: Sequence[int], key: Column) -> Column:
     """How many of the numbers are at most `key`, by binary search."""
     if not ascending:

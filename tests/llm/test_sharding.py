@@ -1,5 +1,6 @@
 """Shards are even, ordered and gapless, and rows move once."""
 
+import math
 import random
 
 import pytest
@@ -37,6 +38,27 @@ def test_a_huge_group_of_copies_is_parted_and_small_ones_are_not(spark):
     assert list(placed.groupby("text").shard.nunique().loc[lambda n: n > 1].index) == [texts[0]]
 
 
+def test_without_tolerance_each_shard_begins_nearest_its_share_of_the_bytes(spark):
+    rows = spark.range(500).select((F.col("id") * 977).alias("key"), (F.col("id") ** 2 % 89 + 1))
+    rows = rows.toDF("key", "size").withColumn("size", F.col("size").cast("long"))
+    placed = shard_by_key(rows, F.col("key"), F.col("size"), 7, 0).toPandas().sort_values("key")
+    below = [0, *placed["size"].cumsum()]
+    firsts = [min(range(501), key=lambda n: abs(below[n] - below[-1] * s / 7)) for s in range(7)]
+    assert list(placed.shard) == [sum(first <= n for first in firsts) - 1 for n in range(500)]
+
+
+def test_groups_stay_whole_when_they_are_small_or_when_asked_to(spark):
+    pairs = [f"text {number:04d}" for number in range(1010)] * 2
+    placed = shard_documents(documents(spark, numbered(pairs)), 40).toPandas()
+    assert placed.groupby("text").shard.nunique().max() == 1
+    hot = documents(spark, numbered(pairs + ["hot text"] * 5000))
+    placed = shard_documents(hot, 2, whole_groups=math.inf)
+    placed = placed.withColumn("task", F.spark_partition_id()).toPandas()
+    assert placed.groupby("text").shard.nunique().max() == 1
+    assert placed[placed.text == "hot text"].task.nunique() > 2
+    assert_gapless(placed)
+
+
 def test_odd_rows_are_all_placed_in_one_exchange_and_written(spark, tmp_path):
     given = documents(spark, odd_rows())
     placed = shard_documents(given, 40)
