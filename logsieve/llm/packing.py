@@ -24,7 +24,8 @@ from logsieve.plans.scratch import stored
 class Capacity:
     """What one sequence can hold, and how a piece chooses among the sequences that it fits.
 
-    `attention` defaults to the cost of one piece that fills a sequence. The rule `norm` takes the
+    By default, `documents` and `attention` are the most that so many tokens can come to. They then
+    only guide the choice. Ties go to the sequence that was opened first. The rule `norm` takes the
     sequence left with the smallest weighted norm of free capacity, which packs tightest. `dot`
     takes the one whose free capacity has the largest weighted product with the piece's needs, which
     evens out the three. `weights` are for tokens, documents and attention, each as a share of its
@@ -32,10 +33,10 @@ class Capacity:
     """
 
     tokens: int = 2048
-    documents: int = 256
+    documents: int | None = None
     attention: int | None = None
     rule: Literal["norm", "dot"] = "norm"
-    weights: tuple[float, float, float] = (1.0, 1e-6, 1e-6)
+    weights: tuple[float, float, float] = (1.0, 0.01, 0.01)
 
     def __post_init__(self) -> None:
         if self.rule not in ("norm", "dot"):
@@ -46,7 +47,8 @@ class Capacity:
     @property
     def limits(self) -> np.ndarray:
         attention = self.tokens**2 if self.attention is None else self.attention
-        return np.array([self.tokens, self.documents, attention])
+        documents = self.tokens if self.documents is None else self.documents
+        return np.array([self.tokens, documents, attention])
 
 
 def pack_pieces(
@@ -55,7 +57,8 @@ def pack_pieces(
     """Adds, or replaces, each piece's `sequence_id` and its gapless `offset` in that sequence.
 
     Only `length` is read, and null counts as 0. Other columns, such as the token ids, are carried
-    along. A piece that alone exceeds a capacity gets a sequence to itself.
+    along. A piece that alone exceeds a capacity gets a sequence to itself. Pieces of equal length
+    are placed in the order of their rows, and an empty table stays empty.
     """
     carried = pieces.drop("sequence_id", "offset")
     # Once stored, the row numbers stay the same whatever task is repeated.

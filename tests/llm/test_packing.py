@@ -59,6 +59,26 @@ def test_the_rules_choose_the_tightest_or_the_best_aligned_bin():
     assert best_fit(lengths, Capacity(10, documents=1))[0].tolist() == [0, 1, 2]
 
 
+def test_placement_equals_trying_every_bin_and_the_weights_cost_no_sequence():
+    chance = random.Random(3)
+    lengths = sorted(int(chance.lognormvariate(6, 1)) % 2048 + 1 for _ in range(1500))[::-1]
+    capacity, bins, openers = Capacity(), {}, []
+    for piece, length in enumerate(lengths):
+        need = np.array([length, 1, length**2])
+        left = {opener: (free - need) / capacity.limits for opener, free in bins.items()}
+        norms = [(capacity.weights @ rest**2, n) for n, rest in left.items() if rest.min() >= 0]
+        _, opener = min(norms, default=(0, piece))
+        bins[opener] = bins.get(opener, capacity.limits) - need
+        openers.append(opener)
+    assert best_fit(np.array(lengths), capacity)[0].tolist() == openers
+    by_tokens_alone, _ = best_fit(np.array(lengths), Capacity(weights=(1, 0, 0)))
+    assert (by_tokens_alone != openers).mean() > 0.01 and len(bins) <= len(set(by_tokens_alone))
+
+
+def test_only_tokens_limit_a_sequence_by_default():
+    assert set(best_fit(np.ones(2048, int), Capacity())[0]) == {0}
+
+
 @pytest.mark.parametrize("rule", ["norm", "dot"])
 def test_all_three_capacities_hold_across_pools(spark, rule):
     chance = random.Random(2)
