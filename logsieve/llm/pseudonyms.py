@@ -7,17 +7,20 @@ of the secret can restore them. It needs no table and no shuffle, only Spark's o
 
 | Kind | Recognized as | Stays |
 | --- | --- | --- |
-| `email` | a local part of up to 64 characters at a domain | the domain, case, punctuation |
-| `card` | 13 to 19 digits, plain or grouped, passing the Luhn check | the first digit |
+| `email` | up to 64 Latin, Greek or Cyrillic characters at a domain | domain, case, punctuation |
+| `card` | 13 to 19 digits, plain or grouped, passing the Luhn check | the first four digits |
 | `ssn` | `123-45-6789`, with an area, group and serial that can be issued | |
-| `date` | `2001-12-31`, `31.12.2001` or `12/31/2001`, from 1900 to 2099 | |
+| `date` | `2001-12-31`, `2001/12/31`, `31.12.2001`, `31/12/2001`, `12/31/2001`; 1900 to 2099 | |
 | `ipv4` | four numbers up to 255 | the number of digits in each |
-| `phone` | `+` and 8 to 15 digits, `(123) 456-7890` or `123-456-7890` | the digit after `+` |
+| `phone` | `+` and 8 to 15 digits, `(123) 456-7890` or `1-123-456-7890` | a country's first digit |
+
+Candidates may overlap, and the first valid one wins. For restoring, a pseudonym must be read just
+as its value was. So each group of four digits in a card keeps its part of the Luhn sum, and a day
+that could be taken for a month stays such a day.
 
 Pseudonyms are not anonymity: frequencies and formats remain visible.
 """
 
-import string
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
@@ -36,22 +39,39 @@ _DAY_RADICES = (17, 4297)
 # Areas 001 to 899 without 666, groups 01 to 99, and serials 0001 to 9999.
 _SSN_RADICES = (898, 99, 9999)
 _UNISSUED_AREA = 666
+# No day needs this many tries to meet another of its kind, except with odds of one in 10**16.
+_MAX_DAY_TRIES = 100
+
+# The first and last characters of the ranges within which those of an address are permuted.
+_ALPHABETS = ("az", "AZ", "09", "àö", "øÿ", "ÀÖ", "ØÞ", "Āɏ", "αω", "ΑΡ", "ΣΩ", "аџ", "ЀЯ", "Ḁỿ")
+# The Latin, Greek and Cyrillic letters beyond ASCII, and their accents.
+_LETTERS = r"\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u052F\u1E00-\u1EFF"
 
 
 @dataclass(frozen=True)
 class _Format:
-    """`replace` gives the pseudonym of a match of `pattern`, or null if the value is not valid."""
+    """`replace` gives the pseudonym of a match of `pattern`, or null if the value is not valid.
+
+    A number that one of the `joiners` ties to further digits is part of something longer, unless
+    those are a number of the same format.
+    """
 
     kind: str
     pattern: str
     replace: Callable[[Column, Cipher], Column]
+    joiners: str = ""
+
+    def on_its_own(self) -> str:
+        value, joiner = f"(?:{self.pattern})", f"[{self.joiners}]"
+        before = rf"(?:(?<!\d{joiner})|(?<={value}{joiner}))"
+        return rf"{before}{value}(?:(?!{joiner}\d)|(?={joiner}{value}))"
 
 
 def pseudonymize(documents: DataFrame, secret: str) -> DataFrame:
     """Rewrites `text`, and sets `pii_spans`: each pseudonym's `kind`, `start` and `end`.
 
     Places count characters from 0, and the end is exclusive. Every row is handled on its own. A
-    null text stays null, with no spans, and all other columns stay as they are.
+    null text stays null, with no spans, and other columns stay as they are. An empty table is fine.
     """
     rewritten = _rewrite(F.col("row.text"), secret, inverse=False)
     rows = documents.drop("pii_spans").select(F.struct("*").alias("row"))
@@ -90,18 +110,57 @@ def _rewrite(text: Column, secret: str, inverse: bool) -> Column:
         return F.coalesce(*options).withField("old", value)
 
     def rebuilt(values: Column) -> Column:
-        between = F.when(F.size(values) > 0, F.split(text, _CANDIDATE)).otherwise(F.array(text))
-        pieces = F.arrays_zip(between.alias("before"), F.transform(values, replaced).alias("value"))
-        return let(pieces, _assembled)
+        unchanged = F.struct(text.alias("text"), F.array().alias("spans"))
+        pieces = let(_located(text, F.transform(values, replaced)), lambda found: _cut(text, found))
+        return F.when(F.size(values) > 0, let(pieces, _assembled)).otherwise(unchanged)
+
+    return let(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_CANDIDATE), 1), rebuilt)
+
+
+def _located(text: Column, candidates: Column) -> Column:
+    """The valid candidates, each with the bytes from its `start` to its `end`."""
+
+    def placed(value: Column, after_space: Column) -> Column:
+        end = after_space - 1 + F.octet_length(value.old)
+        return value.withField("start", after_space - 1).withField("end", end)
+
+    # Without the space, a candidate at the very start would not split the text.
+    gaps = F.split(F.concat(F.lit(" "), text), _CANDIDATE)
+    starts = _running_sums(F.transform(gaps, lambda gap: F.octet_length(gap)))
+    return F.filter(F.zip_with(candidates, starts, placed), lambda value: F.isnotnull(value.new))
 
-    return let(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_CANDIDATE), 0), rebuilt)
+
+def _cut(text: Column, values: Column) -> Column:
+    """The text as pieces for `_assembled`. A value inside an earlier one is passed over."""
+
+    def standing(end: Column, passed: Column) -> Column:
+        return F.struct(end.alias("end"), passed.alias("passed"))
+
+    def visit(so_far: Column, value: Column) -> Column:
+        taken = F.when(value.start >= so_far.end, standing(value.end, so_far.passed))
+        return taken.otherwise(standing(so_far.end, F.array_append(so_far.passed, value.number)))
+
+    def pieces(taken: Column, content: Column) -> Column:
+        def piece(start: Column, value: Column) -> Column:
+            length = F.coalesce(value.start, F.length(content)) - start
+            before = F.substring(content, start + 1, length).cast("string")
+            return F.struct(before.alias("before"), value.alias("value"))
+
+        return F.zip_with(F.array_prepend(taken.end, 0), taken, piece)
+
+    numbered = F.transform(values, lambda value, number: value.withField("number", number))
+    passed = F.aggregate(numbered, standing(F.lit(0), F.array().cast("array<int>")), visit).passed
+    taken = F.transform(F.array_except(numbered.number, passed), lambda number: values[number])
+    # Unlike characters, bytes can be cut at any place without counting up to it.
+    content = F.make_valid_utf8(text).cast("binary")
+    return F.zip_with(F.array(taken), F.array(content), pieces)[0]
 
 
 def _assembled(pieces: Column) -> Column:
     """Joins pieces of plain text, each but the last followed by a value, and locates the values."""
 
     def written(piece: Column) -> Column:
-        return F.concat(piece.before, F.coalesce(piece.value.new, piece.value.old, F.lit("")))
+        return F.concat(piece.before, F.coalesce(piece.value.new, F.lit("")))
 
     def span(piece: Column, end: Column) -> Column:
         start = end - F.length(piece.value.new)
@@ -110,8 +169,7 @@ def _assembled(pieces: Column) -> Column:
     def joined(texts: Column) -> Column:
         ends = _running_sums(F.transform(texts, lambda part: F.length(part)))
         spans = F.filter(F.zip_with(pieces, ends, span), lambda found: F.isnotnull(found.start))
-        whole = F.when(F.isnotnull(texts[0]), F.concat_ws("", texts))
-        return F.struct(whole.alias("text"), spans.alias("spans"))
+        return F.struct(F.concat_ws("", texts).alias("text"), spans.alias("spans"))
 
     return let(F.transform(pieces, written), joined)
 
@@ -144,31 +202,48 @@ def _decimal(digits: Column, kind: str, cipher: Cipher) -> Column:
     return cipher(digits, F.array_repeat(F.lit(10), F.size(digits)), F.lit(kind))
 
 
-def _luhn_digit(digits: Column) -> Column:
-    """The check digit that belongs after these digits."""
+def _card(value: Column, cipher: Cipher) -> Column:
+    """Permutes the digits' terms in the Luhn sum. Each group's last makes up for the others."""
 
-    def weighted(digit: Column, from_end: Column) -> Column:
-        doubled = F.when(digit > 4, 2 * digit - 9).otherwise(2 * digit)
-        return F.when(from_end % 2 == 0, doubled).otherwise(digit)
+    def converted(digits: Column, doubled: list[int]) -> Column:
+        def one(digit: Column, place: Column) -> Column:
+            return F.when((F.size(digits) - place) % 2 == 0, F.lit(doubled)[digit]).otherwise(digit)
 
-    total = F.aggregate(F.transform(F.reverse(digits), weighted), F.lit(0), lambda a, b: a + b)
-    return F.pmod(-total, F.lit(10))
+        return F.transform(digits, one)
 
+    def replace(terms: Column) -> Column:
+        def closes_group(place: Column) -> Column:
+            return (place % 4 == 3) | (place == F.size(terms) - 1)
 
-def _card(value: Column, cipher: Cipher) -> Column:
-    def replace(digits: Column) -> Column:
-        count = F.size(digits)
-        valid = _luhn_digit(F.slice(digits, 1, count - 1)) == digits[count - 1]
-        body = F.array_prepend(_decimal(F.slice(digits, 2, count - 2), "card", cipher), digits[0])
-        checked = let(body, lambda new: F.array_append(new, _luhn_digit(new)))
-        return F.when(valid, _with_digits(value, checked))
+        def radix(place: Column) -> Column:
+            return F.when((place < 4) | closes_group(place), 1).otherwise(10)
 
-    return let(_numbers(value, r"\d"), replace)
+        def completed(free: Column) -> Column:
+            def term(old: Column, place: Column) -> Column:
+                before, after = (
+                    _total(F.slice(side, place - place % 4 + 1, 4)) for side in (terms, free)
+                )
+                new = F.when(closes_group(place), F.pmod(before - after, F.lit(10)))
+                return F.when(place < 4, old).otherwise(new.otherwise(free[place]))
+
+            return let(F.transform(terms, term), lambda new: converted(new, undoubled))
+
+        free = F.transform(terms, lambda term, place: term % radix(place))
+        new = cipher(free, F.transform(terms, lambda _, place: radix(place)), F.lit("card"))
+        return F.when(_total(terms) % 10 == 0, _with_digits(value, let(new, completed)))
+
+    doubled = [sum(divmod(2 * digit, 10)) for digit in range(10)]
+    undoubled = [doubled.index(term) for term in range(10)]
+    return let(let(_numbers(value, r"\d"), lambda digits: converted(digits, doubled)), replace)
+
+
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0), lambda so_far, number: so_far + number)
 
 
 def _phone(value: Column, cipher: Cipher) -> Column:
     def replace(digits: Column) -> Column:
-        zone = value.startswith("+").cast("int")
+        zone = value.rlike(r"^(?:\+|1[.-])").cast("int")
         number = _decimal(F.slice(digits, zone + 1, F.size(digits)), "phone", cipher)
         written = _with_digits(value, F.concat(F.slice(digits, 1, zone), number))
         return F.when(F.size(digits).between(8, 15), written)
@@ -208,59 +283,95 @@ def _ipv4(value: Column, cipher: Cipher) -> Column:
 
 def _date(year: int, month: int, day: int, layout: str) -> Callable[[Column, Cipher], Column]:
     """For dates whose numbers stand at the given places. `layout` takes year, month and day."""
-    columns = _DAY_RADICES[1]
 
     def written(new: Column) -> Column:
-        moved = F.date_add(F.lit(_FIRST_DAY), new[0] * columns + new[1])
-        return F.format_string(layout, F.year(moved), F.month(moved), F.day(moved))
+        return F.format_string(layout, F.year(new), F.month(new), F.day(new))
 
     def replace_value(value: Column, cipher: Cipher) -> Column:
-        def replace(rank: Column) -> Column:
-            digits = F.array(F.floor(rank / columns), rank % columns)
-            new = cipher(digits, F.lit(list(_DAY_RADICES)), F.lit("date"))
-            return F.when(rank.between(0, (_LAST_DAY - _FIRST_DAY).days), let(new, written))
+        def replace(old: Column) -> Column:
+            return F.when(old.between(_FIRST_DAY, _LAST_DAY), let(_other_day(old, cipher), written))
 
         parts = F.split(value, r"\D")
         parsed = F.concat_ws("-", parts[year], parts[month], parts[day]).try_cast("date")
-        return let(F.datediff(parsed, F.lit(_FIRST_DAY)), replace)
+        return let(parsed, replace)
 
     return replace_value
 
 
+def _slashed_date(value: Column, cipher: Cipher) -> Column:
+    """The month comes first, unless that number is too large for one."""
+    day_first = F.substring(value, 1, 2) > "12"
+
+    def swapped(text: Column) -> Column:
+        return F.when(day_first, F.regexp_replace(text, "^(..)/(..)", "$2/$1")).otherwise(text)
+
+    return let(_date(2, 0, 1, "%2$02d/%3$02d/%1$04d")(swapped(value), cipher), swapped)
+
+
+def _other_day(day: Column, cipher: Cipher) -> Column:
+    """Permutes again and again until the day is on the same side of the twelfth as it began."""
+    columns = _DAY_RADICES[1]
+
+    def next_try(so_far: Column, number: Column) -> Column:
+        rank = F.datediff(so_far, F.lit(_FIRST_DAY))
+        digits = F.array(F.floor(rank / columns), rank % columns)
+        new = cipher(digits, F.lit(list(_DAY_RADICES)), F.lit("date"))
+        moved = let(new, lambda pair: F.date_add(F.lit(_FIRST_DAY), pair[0] * columns + pair[1]))
+        arrived = (number > 0) & ((F.day(so_far) > 12) == (F.day(day) > 12))
+        return F.when(arrived, so_far).otherwise(moved)
+
+    return F.aggregate(F.sequence(F.lit(0), F.lit(_MAX_DAY_TRIES)), day, next_try)
+
+
 def _email(value: Column, cipher: Cipher) -> Column:
     local, domain = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
 
-    def alphabet(character: Column) -> Column:
-        """A character's own class. Punctuation is a class of one, and so stays."""
-        classes = (string.ascii_lowercase, string.ascii_uppercase, string.digits)
-        return F.coalesce(*(F.when(F.lit(c).contains(character), c) for c in classes), character)
+    def placed(character: Column) -> Column:
+        """A character in its alphabet. Any other, such as punctuation, is one of its own."""
+
+        def holds(ends: Column) -> Column:
+            return character.between(F.left(ends, F.lit(1)), F.right(ends, F.lit(1)))
+
+        ends = F.coalesce(F.get(F.filter(F.lit(list(_ALPHABETS)), holds), 0), character)
+        first, last = F.ascii(ends), F.ascii(F.right(ends, F.lit(1)))
+        fields = {"first": first, "rank": F.ascii(character) - first, "radix": last - first + 1}
+        return F.struct(*(field.alias(name) for name, field in fields.items()))
+
+    def written(first: Column, rank: Column) -> Column:
+        return F.decode(F.unhex(F.lpad(F.hex(first + rank), 4, "0")), "UTF-16BE")
 
     def replace(characters: Column) -> Column:
-        ranks = F.transform(characters, lambda c: F.position(c, alphabet(c)) - 1)
-        radices = F.transform(characters, lambda c: F.length(alphabet(c)))
-        new = cipher(ranks, radices, F.concat(F.lit("email@"), F.lower(domain)))
-        written = F.zip_with(characters, new, lambda c, rank: F.substring(alphabet(c), rank + 1, 1))
-        return F.concat(F.concat_ws("", written), F.lit("@"), domain)
+        new = cipher(characters.rank, characters.radix, F.concat(F.lit("email@"), F.lower(domain)))
+        return F.concat_ws("", F.zip_with(characters.first, new, written), F.lit("@"), domain)
+
+    return let(F.transform(F.regexp_extract_all(local, F.lit("."), 0), placed), replace)
 
-    return let(F.regexp_extract_all(local, F.lit("."), 0), replace)
 
+_LOCAL_PART = rf"[\w{_LETTERS}][\w{_LETTERS}.%+-]{{0,63}}+"
+_DOMAIN = rf"(?:[A-Za-z0-9{_LETTERS}-]{{1,63}}\.){{1,8}}[A-Za-z{_LETTERS}]{{2,24}}"
+_EMAIL = _Format("email", f"{_LOCAL_PART}@{_DOMAIN}", _email)
 
-_EMAIL = _Format("email", r"\w[\w.%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email)
+# The last group of a card is not the year of a date, nor the start of an address.
+_GROUPED_CARD = r"[1-9]\d{3}(?:[ -]\d{4}[ -]\d{4}[ -]\d{4}|[ -]\d{6}[ -]\d{4,5})(?![/-]\d\d[/-]|@)"
+_OCTET = r"(?:0|[1-9]\d{0,2})"
+_NATIONAL_PHONE = r"(?:\+1[ .-]?|1[.-])?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"
 _NUMBER_FORMATS = (
-    _Format("card", r"[1-9]\d{12,18}|[1-9]\d{3}(?:(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
-    _Format("ssn", r"\d{3}-\d\d-\d{4}", _ssn),
-    _Format("date", r"\d{4}-\d\d-\d\d", _date(0, 1, 2, "%1$04d-%2$02d-%3$02d")),
-    _Format("date", r"\d\d\.\d\d\.\d{4}", _date(2, 1, 0, "%3$02d.%2$02d.%1$04d")),
-    _Format("date", r"\d\d/\d\d/\d{4}", _date(2, 0, 1, "%2$02d/%3$02d/%1$04d")),
-    _Format("ipv4", r"(?:(?:0|[1-9]\d{0,2})\.){3}(?:0|[1-9]\d{0,2})", _ipv4),
-    _Format("phone", r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}", _phone),
-    _Format("phone", r"\+[1-9](?:(?:[ .-]| ?\(|\) ?)?\d){7,14}", _phone),
+    _Format("card", rf"[1-9]\d{{12,18}}|{_GROUPED_CARD}", _card, "."),
+    _Format("ssn", r"\d{3}-\d\d-\d{4}", _ssn, "-"),
+    _Format("date", r"\d{4}-\d\d-\d\d", _date(0, 1, 2, "%1$04d-%2$02d-%3$02d"), "-"),
+    _Format("date", r"\d{4}/\d\d/\d\d", _date(0, 1, 2, "%1$04d/%2$02d/%3$02d"), "/"),
+    _Format("date", r"\d\d\.\d\d\.\d{4}", _date(2, 1, 0, "%3$02d.%2$02d.%1$04d"), "."),
+    _Format("date", r"\d\d/\d\d/\d{4}", _slashed_date, "/"),
+    _Format("ipv4", r"\.".join([_OCTET] * 4), _ipv4, "."),
+    _Format("phone", _NATIONAL_PHONE, _phone, ".-"),
 )
-_FORMATS = (_EMAIL, *_NUMBER_FORMATS)
+_FOREIGN_PHONE = _Format("phone", r"\+[1-9](?:(?:[ .-]| ?\(|\) ?)?\d){7,14}", _phone)
+_FORMATS = (_EMAIL, *_NUMBER_FORMATS, _FOREIGN_PHONE)
 
-# A number must not be part of a word or of a longer number, though a time may follow a date.
-_CANDIDATE = (
-    rf"(?<!\w)(?:{_EMAIL.pattern}|(?=[\d+(])(?<!\d[./-])"
-    rf"(?:{'|'.join(form.pattern for form in _NUMBER_FORMATS)})"
-    r"(?:(?=T\d\d:)|(?!\w|[.-]\d)))"
+# A number must not be part of a word, though a time may follow a date.
+_NUMBER = (
+    rf"(?=[\d+(])(?:{'|'.join(form.on_its_own() for form in _NUMBER_FORMATS)}"
+    rf"|{_FOREIGN_PHONE.pattern}(?![./-]\d))(?:(?=T\d\d:)|(?!\w))"
 )
+# Matches nothing but captures the candidate that begins there, so that candidates can overlap.
+_CANDIDATE = rf"(?<!\w)(?=((?<![{_LETTERS}]){_EMAIL.pattern}|{_NUMBER}))"

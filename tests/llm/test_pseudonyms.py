@@ -1,7 +1,8 @@
 """Pseudonyms keep format and validity, and can be undone. All personal data here is made up."""
 
+import random
 import re
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from ipaddress import IPv4Address
 from itertools import product
 
@@ -20,22 +21,33 @@ SECRET = "test secret"
 VALID = {
     "card": ["4111111111111111", "4111 1111 1111 1111", "3782-822463-10005", "4222222222222"],
     "ssn": ["078-05-1120", "665-99-9999", "667-01-0001"],
-    "date": ["2024-02-29", "29.02.2024", "02/29/2024", "1900-01-01", "2099-12-31"],
+    "date": [
+        *["2024-02-29", "29.02.2024", "02/29/2024", "29/02/2024", "2024/02/29"],
+        *["1900-01-01", "2099-12-31", "31/12/1980", "05/06/1980"],
+    ],
     "ipv4": ["192.0.2.17", "255.255.255.255", "10.0.99.100"],
-    "phone": ["+1 (212) 555-0187", "(212) 555-0187", "212-555-0187", "+49 30 1234567"],
-    "email": ["Jo.Doe+77@mail.example.com", "x_1y@example.org"],
+    "phone": [
+        *["+1 (212) 555-0187", "(212) 555-0187", "212-555-0187", "1-212-555-0187"],
+        "+49 30 1234567",
+    ],
+    "email": [
+        *["Jo.Doe+77@mail.example.com", "x_1y@example.org"],
+        *["josé@example.com", "maría.garcía@example.com", "иван@пример.рф"],
+    ],
 }
 INVALID = [
     *["4111111111111112", "41111111111111111111111", "id4111111111111111", "0.4111111111111111"],
     *["000-12-3456", "666-12-3456", "900-12-3456", "123-00-4567"],
-    *["2023-02-29", "1899-12-31", "13/01/2020", "256.1.1.1", "1.2.3.4.5", "01.2.3.4"],
+    *["2023-02-29", "1899-12-31", "13/13/2020", "256.1.1.1", "1.2.3.4.5", "01.2.3.4"],
     *["+1234", "Version 2.0.", "@example.com", "a@b"],
 ]
 VALUES = [value for values in VALID.values() for value in values]
 
 
 def outline(text: str) -> str:
-    return re.sub("[A-Z]", "A", re.sub("[a-z]", "a", re.sub(r"\d", "9", text)))
+    for alphabet in ("A-Z", "a-z", "0-9", "à-ö", "а-џ"):
+        text = re.sub(f"[{alphabet}]", alphabet[0], text)
+    return text
 
 
 def passes_luhn(number: str) -> bool:
@@ -81,8 +93,8 @@ def test_invalid_values_stay(replaced):
 def test_one_value_stays_linked_across_its_spellings(replaced):
     new = {kind: [replaced[value]["text"] for value in values] for kind, values in VALID.items()}
     assert new["card"][0] == new["card"][1].replace(" ", "")
-    assert len({re.sub(r"\D", "", number)[-10:] for number in new["phone"][:3]}) == 1
-    layouts = ["%Y-%m-%d", "%d.%m.%Y", "%m/%d/%Y"]
+    assert len({re.sub(r"\D", "", number)[-10:] for number in new["phone"][:4]}) == 1
+    layouts = ["%Y-%m-%d", "%d.%m.%Y", "%m/%d/%Y", "%d/%m/%Y", "%Y/%m/%d"]
     (day,) = {datetime.strptime(*pair).date() for pair in zip(new["date"], layouts)}
     assert date(1900, 1, 1) <= day <= date(2099, 12, 31)
 
@@ -94,6 +106,34 @@ def test_values_inside_a_text_get_the_same_pseudonyms_at_their_spans(spark, repl
     assert [row.text[span.start : span.end] for span in row.pii_spans] == expected
 
 
+def test_neighbours_hide_no_value_and_spoil_no_restoring(spark, replaced):
+    layouts = {
+        "order 1234 {}": ["4111 1111 1111 1111"],
+        "{}/{}": ["4111111111111111", "4222222222222"],
+        "{}/{}.": ["1900-01-01", "2024-02-29"],
+        "{}-{}": ["10.0.99.100", "192.0.2.17"],
+        "({}-{})": ["1900-01-01", "2099-12-31"],
+        "{} {} {}": ["31/12/1980", "4111 1111 1111 1111", "2024/02/29"],
+        "联系{}": ["josé@example.com"],
+    }
+    texts = [layout.format(*values) for layout, values in layouts.items()]
+    # In runs of random groups, one window in ten is a valid card, and many of those overlap.
+    chance = random.Random(0)
+    runs = [" ".join(str(chance.randrange(1000, 10_000)) for _ in range(40)) for _ in range(100)]
+    days = [f"{date(1999, 1, 1) + timedelta(days):%d/%m/%Y}" for days in range(0, 900, 3)]
+    given = numbered([*texts, *runs, " ".join(days)])
+    hidden = pseudonymize(documents(spark, given), SECRET)
+    both = rows_of(hidden.select("doc_id", "text", restored_text("text", SECRET).alias("back")))
+    assert [back for *_, back in both] == [row["text"] for row in given]
+    assert [text for _, text, _ in both[: len(texts)]] == [
+        layout.format(*(replaced[value]["text"] for value in values))
+        for layout, values in layouts.items()
+    ]
+    for run, (_, text, _) in zip(runs, both[len(texts) :]):
+        windows = [run[start : start + 19] for start in range(0, len(run) - 18, 5)]
+        assert not any(window in text for window in windows if passes_luhn(window))
+
+
 def test_the_secret_restores_odd_rows_and_neighbouring_values(spark):
     given = documents(spark, odd_rows() + numbered([" ".join(VALUES), " ".join(VALUES[::-1])]))
     hidden = pseudonymize(given, SECRET)
