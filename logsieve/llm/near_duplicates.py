@@ -4,12 +4,14 @@
 2. Each band of a text's MinHash signature names a bucket.
 3. In each bucket, the members are compared with one hub: a star, not all pairs. Every link is
    confirmed on the full sets, and the links are merged into components.
-4. A bucket whose members now lie in one component is done. The others get further stars, around
-   ever more hubs, until each of their pairs is connected or has been ruled out. So the stars lose
-   nothing that all pairs would have found.
-
-With the default bands, a pair at a similarity of 0.8 shares no bucket about once in 100,000 times,
-and a pair at 0.85 practically never.
+4. A bucket whose members now lie in one component is done. Where a few lie outside its largest
+   component, those become the hubs of further stars.
+5. Where many do, as among pages with one template, the texts are put into new buckets by their
+   rarest shingles. Two similar sets must share one of those, and a template is not among them.
+
+So the stars lose nothing that all pairs of a bucket would have found, and no pair is compared
+twice. With the default bands, a pair at a similarity of 0.8 shares no bucket about once in 100,000
+times, and a pair at 0.85 practically never.
 """
 
 import operator
@@ -17,17 +19,18 @@ from dataclasses import dataclass
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logsieve.llm.arrays import rows_as_lists
+from logsieve.llm.arrays import as_lists, rows_as_lists
 from logsieve.llm.batches import BATCH_BYTES, map_batches
 from logsieve.llm.minhash import PARITY_WORDS, ShingleSets, overlaps
 from logsieve.plans.graphs import connected_components
 from logsieve.plans.joins import broadcast_if_small, join_salted
 from logsieve.plans.scratch import stored
 
-_MORE_HUBS_PER_WAVE = 64
+_MAX_FURTHER_HUBS = 8
+_PROFILE = ("n_shingles", "parity")
 # Shingles need twice the working memory of words.
 _BATCH_BYTES = BATCH_BYTES // 2
 
@@ -48,7 +51,8 @@ def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     A component is named by, and keeps, its smallest id. Words lie between white space, with A to Z
     in lower case. A text with fewer words than a shingle is one shingle, and a null or wordless
     text is linked with nothing. Rows that share an id are one document, with the links of all its
-    texts. A row without an id is linked with nothing, has no component and is kept.
+    texts. A row without an id is linked with nothing, has no component and is kept. Other columns
+    are ignored, and an empty table gives no rows.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     sketches = stored(_sketch(texts, similarity), "sketches")
@@ -63,7 +67,9 @@ def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     spokes = stored(members.select("node", "other").distinct(), "spokes")
     texts = stored(_texts_of(spokes, texts.toDF("node", "text")).distinct(), "candidate-texts")
     components = connected_components(_confirmed(spokes, texts, similarity).union(copy_links))
-    components = _settle_buckets(members.drop("other"), originals, texts, components, similarity)
+    pairs = _undecided_pairs(members.drop("other"), originals, texts, components, similarity)
+    untried = pairs.join(spokes, ["node", "other"], "anti")
+    components = _settled(untried, texts, components, similarity)
 
     component = F.coalesce("component", "doc_id")
     labels = components.withColumnRenamed("node", "doc_id")
@@ -130,38 +136,45 @@ def _bucket_members(originals: DataFrame) -> DataFrame:
     return stored(members, "bucket-members")
 
 
-def _settle_buckets(
+def _undecided_pairs(
     members: DataFrame,
     originals: DataFrame,
     texts: DataFrame,
     components: DataFrame,
     similarity: Similarity,
 ) -> DataFrame:
-    """Adds the links between members that their buckets' first hubs did not connect."""
-    profiles = originals.select("node", "n_shingles", "parity")
-    quota = _MORE_HUBS_PER_WAVE
-    while not members.isEmpty():
-        undecided = _in_open_buckets(members, components, quota).join(profiles, "node")
-        undecided = stored(undecided, "open-buckets")
-        spokes = stored(_further_spokes(undecided, similarity.percent), "spokes")
-        if not spokes.isEmpty():
-            links = _confirmed(spokes, _texts_of(spokes, texts), similarity)
-            components = _merged(components, links.select("component", "other_component"))
-        unfinished = undecided.where((F.col("outsiders") > quota) & ~F.col("is_hub"))
-        members, quota = unfinished.select("bucket", "node"), quota * _MORE_HUBS_PER_WAVE
-    return components
-
-
-def _in_open_buckets(members: DataFrame, components: DataFrame, quota: int) -> DataFrame:
-    """The members of buckets that span several components. About `quota` of each become hubs.
+    """All pairs in a bucket that its first hub did not connect, and that could be similar."""
+    undecided = stored(_in_open_buckets(_labelled(members, components)), "open-buckets")
+    is_crowded = F.col("outsiders") > _MAX_FURTHER_HUBS
+    few = undecided.where(~is_crowded).join(originals.select("node", *_PROFILE), "node")
+    few = stored(few, "open-members")
+    pairs = _spokes(few, few.where("is_outsider"), similarity.percent)
+
+    crowd = stored(undecided.where(is_crowded).select("node", "component").distinct(), "crowd")
+    if not crowd.isEmpty():
+        rare = _by_rarest_shingles(texts.join(broadcast_if_small(crowd), "node"), similarity)
+        # In the smaller set of a similar pair, the first shared shingle comes earlier still.
+        is_early = _can_reach(F.col("left"), 2 * F.col("n_shingles"), similarity.percent)
+        hubs = rare.where("is_outsider")
+        for sides in ((rare, hubs.where(is_early)), (rare.where(is_early), hubs.where(~is_early))):
+            pairs = pairs.union(_spokes(*sides, similarity.percent))
+    return pairs.groupBy("node", "other").agg(F.min("differing").alias("differing"))
+
+
+def _labelled(nodes: DataFrame, components: DataFrame, end: str = "node") -> DataFrame:
+    """Adds the `component` of one end. A node without links is a component of its own."""
+    labelled = join_salted(nodes, components.toDF(end, "component"), [end], "left")
+    return labelled.withColumn("component", F.coalesce("component", end))
+
+
+def _in_open_buckets(members: DataFrame) -> DataFrame:
+    """The members of buckets that span several components.
 
     Every undecided pair has an end among the `outsiders` of the bucket's largest component, so only
     those need ever be hubs.
     """
-    labelled = members.join(broadcast_if_small(components), "node", "left")
-    labelled = labelled.withColumn("component", F.coalesce("component", "node"))
     open_buckets = (
-        labelled.groupBy("bucket", "component")
+        members.groupBy("bucket", "component")
         .count()
         .groupBy("bucket")
         .agg(
@@ -170,34 +183,87 @@ def _in_open_buckets(members: DataFrame, components: DataFrame, quota: int) -> D
         )
         .where(F.col("outsiders") > 0)
     )
-    drawn = F.pmod(F.xxhash64("node"), F.col("outsiders")) < quota
-    is_hub = (F.col("component") != F.col("largest")) & drawn
-    return join_salted(labelled, open_buckets, ["bucket"]).withColumn("is_hub", is_hub)
-
-
-def _further_spokes(members: DataFrame, percent: int) -> DataFrame:
-    """The distinct pairs of a member and a hub that are not yet connected and could be similar."""
-    hub = F.struct("node", "component", "n_shingles", "parity").alias("hub")
-    ends = F.struct("node", "component"), F.struct("hub.node", "hub.component")
-    return (
-        join_salted(members, members.where("is_hub").select("bucket", hub), ["bucket"])
-        .where((F.col("component") != F.col("hub.component")) & _within_reach(percent))
-        .select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-        .select("high.*", "low.*")
-        .toDF("node", "component", "other", "other_component")
-        .distinct()
-    )
+    undecided = join_salted(members, stored(open_buckets, "open"), ["bucket"])
+    return undecided.withColumn("is_outsider", F.col("component") != F.col("largest"))
 
 
-def _within_reach(percent: int) -> Column:
-    """False only if sizes or parity bitmaps prove that a member and a hub differ too much."""
-    size, hub_size = F.col("n_shingles"), F.col("hub.n_shingles")
-    flipped = (
-        F.bit_count(F.col("parity")[word].bitwiseXOR(F.col("hub.parity")[word]))
-        for word in range(PARITY_WORDS)
-    )
-    differing = F.greatest(F.abs(size - hub_size), reduce(operator.add, flipped))
-    return differing * (100 + percent) <= (size + hub_size) * (100 - percent)
+def _by_rarest_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of open buckets, where each set is in those of its rarest shared shingles.
+
+    `left` counts a set's shingles from that one on, which bounds what it can share with a set that
+    has none of its rarer ones (Xiao et al., "Efficient Similarity Joins", 2008).
+    """
+
+    def list_shingles(batch: pa.RecordBatch) -> dict:
+        sets = ShingleSets.of(batch["text"], similarity.shingle_words)
+        return {
+            **{name: batch[name] for name in ("node", "component")},
+            "n_shingles": sets.sizes,
+            "parity": rows_as_lists(sets.parities()),
+            "shingles": as_lists(sets.hashes.view("i8"), sets.sizes),
+        }
+
+    schema = "node long, component long, n_shingles long, parity array<long>, shingles array<long>"
+    sets = map_batches(texts, list_shingles, schema, limit=_BATCH_BYTES)
+    sets = stored(sets.withColumn("set", F.monotonically_increasing_id()), "shingles")
+    each = sets.select("set", F.explode("shingles").alias("bucket"))
+    shared = stored(each.groupBy("bucket").count().where(F.col("count") > 1), "shared-shingles")
+    left = F.rank().over(Window.partitionBy("set").orderBy(F.desc("count"), "bucket"))
+    ranked = join_salted(each, shared, ["bucket"]).withColumn("left", left)
+    members = ranked.join(sets.select("set", "node", "component", "n_shingles"), "set")
+    rarest = members.where(100 * F.col("left") >= similarity.percent * F.col("n_shingles"))
+    undecided = _in_open_buckets(stored(rarest.drop("count"), "rarest-shingles"))
+    return stored(undecided.join(sets.select("set", "parity"), "set"), "open-members")
+
+
+def _spokes(members: DataFrame, hubs: DataFrame, percent: int) -> DataFrame:
+    """The pairs of a member and a hub that are not connected, unless they provably differ too much.
+
+    Sizes and parity bitmaps show that they are `differing` in at least so many shingles.
+    """
+    hub, size = F.col("hub"), F.col("n_shingles")
+    met = join_salted(members, hubs.select("bucket", F.struct("*").alias("hub")), ["bucket"])
+    met = met.where(F.col("component") != hub.component)
+    if "left" in members.columns:
+        met = met.where(_can_reach(F.least("left", hub.left), size + hub.n_shingles, percent))
+    parity = F.col("parity")
+    flipped = (F.bit_count(parity[n].bitwiseXOR(hub.parity[n])) for n in range(PARITY_WORDS))
+    differing = F.greatest(F.abs(size - hub.n_shingles), reduce(operator.add, flipped))
+    near = met.where(differing * (100 + percent) <= (size + hub.n_shingles) * (100 - percent))
+    ends = F.greatest("node", hub.node), F.least("node", hub.node)
+    return near.select(*ends, differing).toDF("node", "other", "differing")
+
+
+def _can_reach(shared: Column, sizes: Column, percent: int) -> Column:
+    """Whether two sets whose `sizes` add up to so much would be similar with so many `shared`."""
+    return shared * (100 + percent) >= sizes * percent
+
+
+def _settled(
+    pairs: DataFrame, texts: DataFrame, components: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The components after the pairs have been confirmed or ruled out.
+
+    Each component's likeliest pair goes first, since a link spares the other pairs of its two ends.
+    """
+
+    def still_apart(some: DataFrame) -> DataFrame:
+        one_end = _labelled(some, components, "other").withColumnRenamed("component", "far")
+        return stored(_labelled(one_end, components).where("component != far"), "spokes")
+
+    def after(some: DataFrame) -> DataFrame:
+        links = _confirmed(some, _texts_of(some, texts), similarity)
+        return _merged(components, links.select("component", "far"))
+
+    apart = still_apart(stored(pairs, "pairs"))
+    if apart.isEmpty():
+        return components
+    best = F.min(F.struct("differing", "node", "other", "component", "far")).alias("best")
+    by_end = apart.withColumn("end", F.explode(F.array("component", "far"))).groupBy("end")
+    likeliest = stored(by_end.agg(best).select("best.*").distinct(), "spokes")
+    components = after(likeliest)
+    rest = still_apart(apart.select("node", "other").join(likeliest, ["node", "other"], "anti"))
+    return components if rest.isEmpty() else after(rest)
 
 
 def _texts_of(pairs: DataFrame, texts: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from logsieve.llm import queries, statements
+from logsieve.llm import near_duplicates, queries, statements
 from logsieve.llm.minhash import ShingleSets, overlaps
 from logsieve.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
 from tests.builders import rows_of
@@ -64,6 +64,22 @@ def test_chains_thresholds_and_crowded_buckets(spark, any_blocks):
     assert rows_of(found) == brute_force(texts, 2)
 
 
+def test_long_pages_with_one_template_take_few_comparisons_each_and_none_twice(spark, monkeypatch):
+    chance, compared = random.Random(2), []
+    pages = [f"{run_of('f', 0, 1700)} {prose(chance, 300)}" for _ in range(300)]
+    texts = pages + [f"{page} {prose(chance, 400)}" for page in pages[::30]]
+    confirm = near_duplicates._confirmed
+
+    def recording(pairs, *arguments):
+        compared.extend(rows_of(pairs, "node", "other"))
+        return confirm(pairs, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed", recording)
+    found = find_near_duplicates(documents(spark, numbered(texts)), Similarity(shingle_words=2))
+    assert rows_of(found) == brute_force(texts, 2) and found.where("NOT kept").count() == 10
+    assert len(set(compared)) == len(compared) < 15 * len(texts)
+
+
 def test_one_row_of_each_group_stays_among_odd_rows(spark):
     rows = odd_rows()
     given = documents(spark, rows + numbered([rows[7]["text"] + " end", "ONE"], first_id=9500))
