@@ -15,13 +15,12 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from logsieve.llm.draws import multivariate_hypergeometric, permuted
 from logsieve.llm.feistel import let
-from logsieve.plans.blocks import plan_blocks
-from logsieve.plans.running import add_running, sum_after, sum_before, with_running
+from logsieve.plans.running import sum_after, sum_before, with_running
 from logsieve.plans.scratch import stored
 from logsieve.plans.settings import shuffle_partitions
 
@@ -30,6 +29,7 @@ _WORD, _GAP = r"[^\x20\x09-\x0D]+", r"[\x20\x09-\x0D]*"
 _MIN_SHARDS, _BLOCKS_PER_SHARD = 16, 2**17
 _DRAWS_PER_ROW = 4096
 _LEVELS_PER_SHUFFLE = 4
+_STRETCHES_PER_PARTITION = 4
 
 # What tells documents apart, as their ids may be null or reused.
 _DOCUMENT = ["doc_id", "source_key", "text_hash"]
@@ -94,7 +94,8 @@ class Mix:
 
         # Equal rows share one text, and adaptive execution can split such a key after a rebalance.
         found = wanted.toDF("row", "document", "pieces").join(texts.hint("rebalance"), "document")
-        return found.select(F.inline(let(F.regexp_extract_all("text", F.lit(_WORD + _GAP), 0), cut)))
+        words = F.regexp_extract_all("text", F.lit(_WORD + _GAP), 0)
+        return found.select(F.inline(let(words, cut)))
 
 
 def mix_sources(documents: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> Mix:
@@ -113,13 +114,7 @@ def mix_sources(documents: DataFrame, weights: DataFrame, recipe: Recipe = Recip
     # Once stored, the row numbers stay the same whatever task is repeated.
     sizes = stored(_keyed(documents, words, F.monotonically_increasing_id().alias("row")), "sizes")
     sources = stored(_with_targets(sizes, weights, recipe), "sources")
-
-    shuffled = sizes.withColumn("chance", F.xxhash64(F.lit(recipe.seed), *_DOCUMENT))
-    order = ["chance", "text_hash", "row"]
-    by_source = plan_blocks(shuffled, ["source_key"], order).assign(shuffled)
-    end_to_end = add_running(by_source, first_word=sum_before("size"))
-    laid_out = stored(end_to_end.join(sources).release().drop("chance"), "laid-out")
-
+    laid_out = stored(_end_to_end(sizes, sources, recipe.seed), "laid-out")
     blocks = _drawn_blocks(_split_quotas(sources, recipe).join(sources, "source_no"), recipe)
     shown = sources.select("source", "source_size", "weight", "target", "quota")
     return Mix(shown, _pieces(laid_out, blocks, recipe.block_words), laid_out)
@@ -187,6 +182,26 @@ def _with_targets(sizes: DataFrame, weights: DataFrame, recipe: Recipe) -> DataF
     return ranked.withColumns(planned).drop("room", "stopped", "later")
 
 
+def _end_to_end(sizes: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
+    """Each document with its source's columns and its `first_word` among that source's words.
+
+    The order is that of a hash, whose leading bits cut any source into even stretches. Words are
+    counted within each stretch, and only the stretches' totals are added up by source.
+    """
+    bits = (_STRETCHES_PER_PARTITION * shuffle_partitions(sizes.sparkSession)).bit_length()
+    chance, stretch = F.xxhash64(F.lit(seed), *_DOCUMENT), ["source_key", "stretch"]
+    shuffled = sizes.withColumn("stretch", F.shiftright(chance, 64 - bits))
+    totals = shuffled.groupBy(stretch).agg(F.sum("size").alias("size")).join(sources, "source_key")
+
+    def words_before(window: WindowSpec) -> Column:
+        return F.sum("size").over(window) - F.col("size")
+
+    earlier = words_before(Window.partitionBy("source_key").orderBy("stretch"))
+    within = words_before(Window.partitionBy(stretch).orderBy(chance, "text_hash", "row"))
+    placed = shuffled.join(totals.withColumn("first_word", earlier).drop("size"), stretch)
+    return placed.withColumn("first_word", F.col("first_word") + within).drop("stretch")
+
+
 def _split_quotas(sources: DataFrame, recipe: Recipe) -> DataFrame:
     """For each `shard` and `source_no`, the `count` of that source's draws from the `first` on.
 
