@@ -155,7 +155,7 @@ def align_tokenizers(
     a_spellings, b_spellings = (new_encoder().spellings() for new_encoder in factories)
 
     def each_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sides = [(new(), spellings) for new, spellings in zip(factories, (a_spellings, b_spellings))]
+        sides = list(zip((new_encoder() for new_encoder in factories), (a_spellings, b_spellings)))
         for batch in bounded(batches, ["text"], _BATCH_BYTES):
             a, b = _aligned(batch["text"], sides)
             packed = {**a.packed("a", a_spellings), **b.packed("b", b_spellings)}

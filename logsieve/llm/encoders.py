@@ -1,7 +1,8 @@
 """Runs public tokenizers over batches of texts, inside tasks.
 
-Most words of a corpus have been seen before. Where a tokenizer's tokens cannot span the cuts between
-words, it is therefore asked only once for each distinct word, which gives exactly the same ids.
+Most words of a corpus have been seen before. Where a tokenizer's tokens cannot span the cuts
+between words, it is therefore asked only once for each distinct word, which gives exactly the same
+ids.
 """
 
 import json

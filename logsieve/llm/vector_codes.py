@@ -58,7 +58,7 @@ class Codebooks:
             if moved is None:
                 found = [nearest(points[:, part], entries[part]) for part in range(parts)]
             else:
-                codes, distances = (as_matrix(batch[name], parts) for name in ("codes", "distances"))
+                codes, distances = (as_matrix(batch[of], parts) for of in ("codes", "distances"))
                 found = map(reassign, points.swapaxes(0, 1), entries, moved, codes.T, distances.T)
             codes, distances = (rows_as_lists(np.column_stack(side)) for side in zip(*found))
             carried = {name: batch[name] for name in ("row", "vector")}
@@ -93,16 +93,16 @@ def compress_vectors(
 ) -> tuple[Codebooks, DataFrame]:
     """Trains codebooks on all rows, and replaces each row's integer `vector` by its `code`.
 
-    The code has a byte for each part. `error` is the squared distance to the decoded vector, or null
-    if that exceeds 64 bits. Other columns are kept, unless they have one of these two names.
+    The code has a byte for each part. `error` is the squared distance to the decoded vector, or
+    null if that exceeds 64 bits. Other columns are kept, unless they have one of these two names.
 
     The codebooks start from the vectors with the smallest `vec_id`s, null ones last, and have fewer
-    entries if there are fewer rows. Ties go to the lower entry, and unused entries stay as they are.
-    Rows with a null vector are dropped, and repeated rows each count. Vectors are padded with zeros
-    to one length that `parts` divides. An empty table gives empty codebooks and no rows.
+    entries if there are fewer rows. Ties go to the lower entry, and unused entries stay as they
+    are. Rows with a null vector are dropped, and repeated rows each count. Vectors are padded with
+    zeros to one length that `parts` divides. An empty table gives empty codebooks and no rows.
     """
     if parts < 1 or rounds < 0 or not 1 <= entries <= _MAX_ENTRIES:
-        raise ValueError(f"There must be parts, no negative rounds, and 1 to {_MAX_ENTRIES} entries")
+        raise ValueError(f"Give some parts, no negative rounds, and 1 to {_MAX_ENTRIES} entries")
     rows = _usable(vectors)
     longest = rows.agg(F.max(F.size("vector"))).first()[0]
     length = max(1, -(-(longest or 0) // parts))

@@ -77,7 +77,7 @@ def test_few_or_no_candidates(spark):
 
 def test_long_vectors_take_part_unless_a_returned_score_overflows(spark):
     huge = 256 * 10**7
-    vectors = list(enumerate([[256, 0], [huge, 0], [huge - 9, 1], [2**40, -(2**40)], [-(2**62), 0]]))
+    vectors = [*enumerate([[256, 0], [huge, 0], [huge - 9, 1], [2**40, -(2**40)], [-(2**62), 0]])]
     asked = [vectors[0], (9, [2**31, 2**31])]
     found = top_inner_products(table(spark, asked), table(spark, vectors), 3)
     assert rows_of(found) == brute_force(asked, vectors, 3)

@@ -16,7 +16,7 @@ from tests.llm.corpus import BENCHMARK, documents, numbered, odd_rows, prose
 def run(spark, folder: Path, rows: list[dict], items: list[dict]):
     documents(spark, rows).write.parquet(str(folder / "documents.parquet"))
     frame(spark, items, BENCHMARK).write.parquet(str(folder / "benchmark.parquet"))
-    return corpus_pipeline.run(spark, str(folder))
+    return corpus_pipeline.run(spark, str(folder), work=str(folder / "work"))
 
 
 def test_every_stage_takes_effect(spark, tmp_path):
@@ -38,5 +38,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert len(text) == len(private) and text.endswith("@example.com") and "jo.doe" not in text
 
 
-def test_empty_tables_pass_through(spark, tmp_path):
+def test_empty_tables_pass_through_and_a_rerun_repeats_no_stage(spark, tmp_path, monkeypatch):
     assert run(spark, tmp_path, [], []).count() == 0
+    broken = [(name, None) for name, _ in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", broken)
+    assert "sequence_id" in corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/work").columns
