@@ -1,13 +1,15 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage takes a session, the documents that its predecessor kept and the folder of the input
-tables. All but the last return the columns that they were given. An empty table passes through.
+tables. All but the last return the columns that they were given, whatever their names. Each reads
+whole texts, however long, and lets an empty table pass through.
 
     spark-submit --conf spark.checkpoint.dir=SHARED --conf spark.logsieve.pseudonymSecret=SECRET \\
-        corpus_pipeline.py FOLDER OUTPUT
+        corpus_pipeline.py FOLDER OUTPUT [--work FOLDER]
 """
 
 import argparse
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,33 +19,50 @@ from logsieve.llm.language_id import drop_unidentified, train_language_identifie
 from logsieve.llm.near_duplicates import drop_near_duplicates
 from logsieve.llm.packing import pack_pieces
 from logsieve.llm.pseudonyms import pseudonymized_text
-from logsieve.llm.queries import pseudonym_secret, read_table
+from logsieve.llm.queries import PSEUDONYM_SECRET, pseudonym_secret, read_table
 from logsieve.llm.tokenizing import tokenize_into_pieces
-from logsieve.plans.scratch import stored
+from logsieve.plans.scratch import scratch_folder
+from logsieve.sources.filesystem import Folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learns the languages from `lang`, and drops texts that are null, letterless or in none."""
+    """Learns the languages from `lang`, and drops texts that are null, letterless or in none.
+
+    Repeated rows each count in learning, and stay or go together. A tie of two languages can stay.
+    """
     return drop_unidentified(docs, train_language_identifier(docs))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the smallest id of the texts that are linked by 80% of their five-word shingles."""
+    """Keeps the smallest id of the texts that are linked by 80% of their five-word shingles.
+
+    Of rows that share an id, one stays. Rows without an id or without words are linked with
+    nothing.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops the documents with ten consecutive words of a benchmark item, or a shorter item."""
+    """Drops the documents with ten consecutive words of a benchmark item, or a shorter item.
+
+    A null text has no words and stays. Repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Puts pseudonyms in place of personal data. They are as long, so `n_chars` stays right."""
+    """Puts pseudonyms in place of personal data. They are as long, so `n_chars` stays right.
+
+    Every row stays, and a null text stays null. Of two overlapping values, the first is replaced.
+    """
     return docs.withColumn("text", pseudonymized_text("text", pseudonym_secret(spark)))
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row for each piece of a document, with its token `ids`, `sequence_id` and `offset`."""
+    """A row for each piece of a document, with its token `ids`, `sequence_id` and `offset`.
+
+    A null text is empty, and repeated rows are each packed. Ties go to the sequence opened first.
+    """
     return pack_pieces(tokenize_into_pieces(docs))
 
 
@@ -56,11 +75,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Applies the stages to the folder's `documents`, storing each result in the shared folder."""
+def run(spark: SparkSession, sf_dir: str, work: str | None = None) -> DataFrame:
+    """Applies the stages to the folder's `documents`, storing each result under its stage's name.
+
+    By default that is in the shared scratch folder. Given a `work` folder, a run takes up the
+    results that an earlier one has left there, and so goes on after its last finished stage.
+    """
+    results = Folder(spark, work or scratch_folder(spark, "pipeline"))
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        if not results.has(name):
+            unfinished = results.below(f"_{name}-{uuid.uuid4().hex}")
+            stage(spark, docs, sf_dir).write.parquet(unfinished.path)
+            unfinished.move_to(results.below(name).path)
+        docs = spark.read.parquet(results.below(name).path)
     return docs
 
 
@@ -68,5 +96,8 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turns documents into packed training sequences.")
     parser.add_argument("folder", help="holds documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the packed pieces")
-    arguments = parser.parse_args()
-    run(build_session(), arguments.folder).write.parquet(arguments.output)
+    parser.add_argument("--work", help="keeps each stage's result, so that a rerun can go on")
+    arguments, session = parser.parse_args(), build_session()
+    if not session.conf.get(PSEUDONYM_SECRET, None):
+        parser.error(f"set {PSEUDONYM_SECRET}, or anyone could reverse the pseudonyms")
+    run(session, arguments.folder, arguments.work).write.parquet(arguments.output)
