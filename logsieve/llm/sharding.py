@@ -173,7 +173,7 @@ def _refined(
 
 
 def _histogram(weights: DataFrame, rough: Mapping[_Interval, int]) -> list[_Interval]:
-    """Counts between probes in the ascending `rough` intervals, by their steps, or else all rows."""
+    """Counts between probes in the ascending `rough` intervals, or else all rows."""
     cell = F.lit(0)
     if rough:
         probes = [probe for interval, step in rough.items() for probe in _probes(interval, step)]
