@@ -1,50 +1,44 @@
 """Applies a rule set to text.
 
 The rules enter the plan as constant arrays and maps, so its size hardly depends on their number.
-Every expression here reads the row's `execname`, and its `config_id` and `usedb` if the rules are
-chosen per log.
+Every expression here reads the row's `execname`, its `config_id` and `usedb` if the rules are
+chosen per log, and its `own_rules` if those are joined.
 
 Most lines match nothing. One pass over a line therefore looks for all the rules' keywords at once,
 and only the rules whose keyword occurs are tried. A rule without a keyword has to be tried on every
 line, so it alone gets an expression of its own, in which its pattern is compiled once.
+
+Everything runs in the JVM, except for the rules that could overflow its stack. If there are any,
+the lines that hold their keywords are sent to `rules.deep`.
 """
 
 import json
 import re
 from collections import defaultdict
-from collections.abc import Collection, Iterable
+from collections.abc import Collection
 from dataclasses import asdict
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from logsieve.functions.text import trim_end
-from logsieve.rules.model import GLOBAL_SCOPE, TRACEBACK_MARK, IgnoreRule, MatchRule, RuleSet
-from logsieve.rules.patterns import MAX_KEYWORD_LENGTH, MIN_KEYWORD_LENGTH, keywords, to_java
-
-_SCOPE = "scope: STRING, config_id: BIGINT"
-_PATTERN_RULE = f"STRUCT<ordinal: INT, regex: STRING, pattern: STRING, {_SCOPE}>"
-_MATCH_RULE = f"""STRUCT<ordinal: INT, regex: STRING, rule_id: BIGINT, lvl: INT,
-    number_of_lines: BIGINT, only_matched: BOOLEAN, {_SCOPE}>"""
-_FILTER_RULE = f"STRUCT<seq: BIGINT, find: STRING, replacement: STRING, {_SCOPE}>"
-
-# Case is folded by going to lower and then to upper case, which unites all the letters that a
-# regex takes for equal. Only the dotted capital I leaves a mark behind, which is removed.
-_DOT_ABOVE = "\N{COMBINING DOT ABOVE}"
-
-# Stands in as the keyword of the rules that have none and must be tried on every line.
-_ANY_LINE = ""
+from logsieve.rules import deep, entries
+from logsieve.rules.entries import ANY_LINE, FILTER_RULE, IGNORE_RULE, MATCH_RULE
+from logsieve.rules.model import GLOBAL_SCOPE, TRACEBACK_MARK, RuleSet
+from logsieve.rules.patterns import MAX_KEYWORD_LENGTH, MIN_KEYWORD_LENGTH
 
 
 def scope_columns(rules: RuleSet) -> list[str]:
     """The columns that decide which rules apply to a row."""
-    return ["execname", "config_id", "usedb"] if rules.per_log else ["execname"]
+    of_log = ["config_id", "usedb"] if rules.per_log else []
+    return ["execname", *of_log, *(["own_rules"] if rules.joined else [])]
 
 
 def applying_filters(rules: RuleSet) -> Column:
     """The row's replacements in order, as structs of `seq`, `find` and `replacement`."""
-    filters = _constant([asdict(rule) for rule in rules.filters], f"ARRAY<{_FILTER_RULE}>")
-    return F.filter(filters, lambda rule: _applies(rule, rules, F.col("usedb")))
+    filters = _constant([asdict(rule) for rule in rules.filters], f"ARRAY<{FILTER_RULE}>")
+    listed = _after_own("filters", filters, rules)
+    return F.filter(listed, lambda rule: _applies(rule, rules, F.col("usedb")))
 
 
 def clean_text(text: Column | str, rules: RuleSet) -> Column:
@@ -54,7 +48,7 @@ def clean_text(text: Column | str, rules: RuleSet) -> Column:
     one before. If none finds its text in the raw chunk, none will later.
     """
     trimmed = trim_end(text)
-    if not rules.filters:
+    if not (rules.filters or rules.joined):
         return trimmed
     replaced = F.aggregate(
         applying_filters(rules),
@@ -62,20 +56,28 @@ def clean_text(text: Column | str, rules: RuleSet) -> Column:
         lambda done, rule: F.replace(done, rule.find, rule.replacement),
     )
     finder = _keyword_finder({rule.find[:MAX_KEYWORD_LENGTH] for rule in rules.filters})
-    return F.when(F.rlike(text, F.lit(finder)), replaced).otherwise(trimmed)
+    may_change = F.rlike(text, F.lit(finder))
+    if rules.joined:
+        may_change |= F.array_size("own_rules.filters") > 0
+    return F.when(may_change, replaced).otherwise(trimmed)
 
 
 def applying_match_rules(rules: RuleSet) -> Column:
     """The row's match rules by ascending ordinal."""
-    listed = _constant(_entries(rules.matches), f"ARRAY<{_MATCH_RULE}>")
+    planned = _constant(entries.numbered(rules.matches), f"ARRAY<{MATCH_RULE}>")
+    listed = _after_own("matches.rule", planned, rules)
     return F.filter(listed, lambda rule: _pattern_applies(rule, rules))
 
 
 def traceback_ordinal(rules: RuleSet) -> Column:
     """The ordinal of the row's traceback rule: the last one whose pattern names tracebacks."""
-    marked = [entry for entry in _entries(rules.matches) if TRACEBACK_MARK in entry["pattern"]]
-    listed = _constant(marked, f"ARRAY<{_PATTERN_RULE}>")
-    return F.array_max(F.filter(listed, lambda rule: _pattern_applies(rule, rules)).ordinal)
+
+    def qualifies(rule: Column) -> Column:
+        return rule.pattern.contains(TRACEBACK_MARK) & _pattern_applies(rule, rules)
+
+    marked = [one for one in entries.numbered(rules.matches) if TRACEBACK_MARK in one["pattern"]]
+    listed = _after_own("matches.rule", _constant(marked, f"ARRAY<{MATCH_RULE}>"), rules)
+    return F.array_max(F.filter(listed, qualifies).ordinal)
 
 
 def rule_matches(line: Column | str, rules: RuleSet) -> Column:
@@ -83,7 +85,12 @@ def rule_matches(line: Column | str, rules: RuleSet) -> Column:
 
     `start` is the position of its first match and `rule` holds its settings.
     """
-    return _matches(line, rules.matches, _MATCH_RULE, rules)
+    return _Search(rules, "matches", MATCH_RULE).in_line(line)
+
+
+def rule_matches_of_each(lines: Column, rules: RuleSet) -> Column:
+    """`rule_matches` for each element of an array of lines."""
+    return _Search(rules, "matches", MATCH_RULE).in_each(lines)
 
 
 def leftmost_rule(matches: Column) -> Column:
@@ -98,7 +105,7 @@ def first_listed_rule(matches: Column) -> Column:
 
 def ignoring_rules(line: Column | str, rules: RuleSet) -> Column:
     """The applying ignore rules that match the line, as structs with `pattern` and `scope`."""
-    return _matches(line, rules.ignores, _PATTERN_RULE, rules).rule
+    return _Search(rules, "ignores", IGNORE_RULE).in_line(line).rule
 
 
 def is_ignored(line: Column | str, rules: RuleSet) -> Column:
@@ -106,9 +113,113 @@ def is_ignored(line: Column | str, rules: RuleSet) -> Column:
     return F.size(ignoring_rules(line, rules)) > 0
 
 
+def are_ignored(lines: Column, rules: RuleSet) -> Column:
+    """`is_ignored` for each element of an array of lines."""
+    found = _Search(rules, "ignores", IGNORE_RULE).in_each(lines)
+    return F.transform(found, lambda matches: F.size(matches) > 0)
+
+
 def matched_text(line: Column | str, rule: Column) -> Column:
-    """The text of the rule's first match in the line."""
-    return F.call_function("regexp_extract", line, rule.regex, F.lit(0))
+    """The text of the first match in the line, for a rule from that line's `rule_matches`."""
+    return F.coalesce(rule.matched, F.call_function("regexp_extract", line, rule.regex, F.lit(0)))
+
+
+class _Search:
+    """Finds the applying rules of one `kind` that match a line, as `rule_matches` describes."""
+
+    def __init__(self, rules: RuleSet, kind: str, schema: str):
+        self._rules, self._kind, self._schema = rules, kind, schema
+        listed = entries.numbered(getattr(rules, kind))
+        self._plain = _index_by_keyword([entry for entry in listed if entry["regex"]])
+        self._deep = _index_by_keyword([entry for entry in listed if not entry["regex"]])
+        self._needs_python = bool(self._deep or (rules.joined and rules.joined.any_deep))
+
+    def in_line(self, line: Column | str) -> Column:
+        return self.in_each(F.array(line))[0] if self._needs_python else self._in_jvm(line)
+
+    def in_each(self, lines: Column) -> Column:
+        if not self._needs_python:
+            return F.transform(lines, self._in_jvm)
+
+        def located(answer: Column, rule: Column) -> Column:
+            return _located(answer.start, rule.withField("matched", answer.text))
+
+        def of_all(answers: Column, tried: Column) -> Column:
+            def of_line(line: Column, own: Column) -> Column:
+                found = F.filter(F.zip_with(own, tried, located), lambda match: match.start > 0)
+                return F.concat(self._in_jvm(line), F.coalesce(found, F.array()))
+
+            return F.zip_with(lines, answers, of_line)
+
+        # Spark can call Python neither inside a lambda nor on the result of nested ones. So the
+        # lines are looked at as one text, and are asked about together.
+        candidates = self._deep_candidates(F.array_join(lines, "\n"))
+        answers = deep.first_matches(lines, candidates.pattern)
+        return F.zip_with(F.array(answers), F.array(candidates), of_all)[0]
+
+    def _in_jvm(self, line: Column | str) -> Column:
+        def located(rule: Column) -> Column:
+            return _located(F.regexp_instr(line, rule.regex), rule)
+
+        def matching(candidates: Column) -> Column:
+            return F.filter(F.transform(candidates, located), lambda match: match.start > 0)
+
+        def counts(match: Column) -> Column:
+            return (match.start > 0) & self._applies(match.rule)
+
+        has_keyword, named = self._named_in(line, self._plain)
+        found = F.when(has_keyword, matching(named)).otherwise(F.array())
+        if everywhere := self._plain.get(ANY_LINE):
+            starts = F.array(*(F.regexp_instr(line, F.lit(one["regex"])) for one in everywhere))
+            tried = F.zip_with(starts, _constant(everywhere, f"ARRAY<{self._schema}>"), _located)
+            found = F.array_union(found, F.filter(tried, counts))
+        if self._rules.joined:
+            found = F.concat(found, matching(self._own_named_in(line)))
+        return found
+
+    def _deep_candidates(self, line: Column | str) -> Column:
+        has_keyword, named = self._named_in(line, self._deep)
+        everywhere = _constant(self._deep.get(ANY_LINE, []), f"ARRAY<{self._schema}>")
+        always = F.filter(everywhere, self._applies)
+        planned = F.when(has_keyword, F.array_union(named, always)).otherwise(always)
+        if not self._rules.joined:
+            return planned
+
+        def is_named(one: Column) -> Column:
+            is_deep = one.rule.regex.isNull() & self._applies(one.rule)
+            return is_deep & F.rlike(entries.folded(line), one.finder)
+
+        own = F.filter(F.col("own_rules")[self._kind], is_named).rule
+        return F.concat(planned, F.coalesce(own, F.array()))
+
+    def _named_in(self, line: Column | str, index: dict[str, list[dict]]) -> tuple[Column, Column]:
+        """Whether the line holds a keyword of the index, and the applying rules that those name."""
+        by_keyword = {word: listed for word, listed in index.items() if word != ANY_LINE}
+        finder, folded = F.lit(_keyword_finder(by_keyword)), entries.folded(line)
+        table = _constant(by_keyword, f"MAP<STRING, ARRAY<{self._schema}>>")
+        present = F.regexp_extract_all(folded, finder, 1)
+        named = F.array_distinct(F.flatten(F.transform(present, lambda word: table[word])))
+        return F.rlike(folded, finder), F.filter(named, self._applies)
+
+    def _own_named_in(self, line: Column | str) -> Column:
+        """The applying ones of the row's own rules for the JVM whose keyword the line holds."""
+        own = F.col("own_rules")[self._kind]
+
+        def named(folded: Column) -> Column:
+            return F.filter(own, lambda one: F.exists(one.keywords, folded.contains)).rule
+
+        def wanted(rule: Column) -> Column:
+            return rule.regex.isNotNull() & self._applies(rule)
+
+        candidates = F.filter(F.transform(F.array(entries.folded(line)), named)[0], wanted)
+        return F.when(F.array_size(own) > 0, candidates).otherwise(F.array())
+
+    def _applies(self, rule: Column) -> Column:
+        return _pattern_applies(rule, self._rules)
+
+
+def _located(start: Column, rule: Column) -> Column:
+    return F.struct(start.alias("start"), (-rule.ordinal).alias("tie_break"), rule.alias("rule"))
 
 
 def _constant(value: object, schema: str) -> Column:
@@ -116,11 +227,9 @@ def _constant(value: object, schema: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), schema)
 
 
-def _entries(listed: Iterable[MatchRule | IgnoreRule]) -> list[dict]:
-    return [
-        {**asdict(rule), "ordinal": ordinal, "regex": to_java(rule.pattern)}
-        for ordinal, rule in enumerate(listed)
-    ]
+def _after_own(field: str, planned: Column, rules: RuleSet) -> Column:
+    """The row's own rules of one kind, if it has any, followed by those in the plan."""
+    return F.coalesce(F.concat(f"own_rules.{field}", planned), planned) if rules.joined else planned
 
 
 def _applies(rule: Column, rules: RuleSet, catalog_in_use: Column) -> Column:
@@ -135,55 +244,28 @@ def _pattern_applies(rule: Column, rules: RuleSet) -> Column:
     if not rules.per_log:
         return _applies(rule, rules, F.lit(True))
     overridden = F.col("config_id").isin(sorted(rules.overriding_configs))
+    if rules.joined:
+        overridden |= F.col("own_rules.override")
     return F.col("usedb") & _applies(rule, rules, ~overridden.eqNullSafe(True))
 
 
-def _matches(
-    line: Column | str, listed: Iterable[MatchRule | IgnoreRule], schema: str, rules: RuleSet
-) -> Column:
-    """The applying ones of the listed rules that match the line, as `rule_matches` describes."""
-
-    def located(start: Column, rule: Column) -> Column:
-        tie_break = (-rule.ordinal).alias("tie_break")
-        return F.struct(start.alias("start"), tie_break, rule.alias("rule"))
-
-    by_keyword = _index_by_keyword(_entries(listed))
-    everywhere = list({entry["ordinal"]: entry for entry in by_keyword.pop(_ANY_LINE, [])}.values())
-
-    finder = F.lit(_keyword_finder(by_keyword))
-    folded = F.upper(F.replace(F.lower(line), F.lit(_DOT_ABOVE)))
-    index = _constant(by_keyword, f"MAP<STRING, ARRAY<{schema}>>")
-    present = F.regexp_extract_all(folded, finder, 1)
-    named = F.flatten(F.transform(present, lambda word: index[word]))
-    candidates = F.filter(F.array_distinct(named), lambda rule: _pattern_applies(rule, rules))
-    tried = F.transform(candidates, lambda rule: located(F.regexp_instr(line, rule.regex), rule))
-    found = F.filter(tried, lambda match: match.start > 0)
-    found = F.when(F.rlike(folded, finder), found).otherwise(F.array())
-    if not everywhere:
-        return found
-
-    starts = F.array(*(F.regexp_instr(line, F.lit(entry["regex"])) for entry in everywhere))
-    tried = F.zip_with(starts, _constant(everywhere, f"ARRAY<{schema}>"), located)
-    more = F.filter(tried, lambda match: (match.start > 0) & _pattern_applies(match.rule, rules))
-    return F.array_union(found, more)
-
-
-def _index_by_keyword(entries: list[dict]) -> dict[str, list[dict]]:
+def _index_by_keyword(listed: list[dict]) -> dict[str, list[dict]]:
     """Rules by case-folded keyword.
 
     The finder reports one keyword per position, so a keyword that begins with another is filed
     under the shorter one.
     """
-    folded = [
-        [word.lower().replace(_DOT_ABOVE, "").upper() for word in keywords(entry["pattern"])]
-        for entry in entries
-    ]
-    known = {word for words in folded for word in words if len(word) >= MIN_KEYWORD_LENGTH}
+    folded = [entries.folded_keywords(entry) for entry in listed]
+    known = {word for words in folded for word in words} - {ANY_LINE}
+
+    def filed_under(word: str) -> str:
+        prefixes = (word[:length] for length in range(len(word) + 1))
+        return next(filter(known.__contains__, prefixes), ANY_LINE)
+
     index = defaultdict(list)
-    for entry, words in zip(entries, folded):
-        for word in words or [_ANY_LINE]:
-            prefixes = (word[:length] for length in range(len(word) + 1))
-            index[next(filter(known.__contains__, prefixes), _ANY_LINE)].append(entry)
+    for entry, words in zip(listed, folded):
+        for word in sorted(set(map(filed_under, words))):
+            index[word].append(entry)
     return index
 
 

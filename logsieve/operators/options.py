@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from logsieve.operators.lines import Chunks, arrange_chunks
 from logsieve.plans.blocks import Blocked
+from logsieve.plans.joins import join_salted
+from logsieve.rules import RuleSet
 
 OVERWRITE, APPEND = "w", "a"
 
@@ -37,10 +39,16 @@ def log_options(chunks: DataFrame, manifest: DataFrame) -> DataFrame:
     return chunks.select("log_id").distinct().join(options, "log_id", "left").fillna(defaults)
 
 
-def with_configs(chunks: Chunks, manifest: DataFrame) -> Blocked:
+def with_own_rules(logs: DataFrame, rules: RuleSet) -> DataFrame:
+    """Gives each log the rules of its `config_id`, if those are not in the plan."""
+    return join_salted(logs, rules.joined.table, ["config_id"], "left") if rules.joined else logs
+
+
+def with_configs(chunks: Chunks, manifest: DataFrame, rules: RuleSet) -> Blocked:
     """Adds what per-log rules need to know of a chunk's log, for a scan of all logs."""
     configured = manifest.where(F.isnotnull("config_id")).select("log_id", "config_id")
-    return arrange_chunks(chunks).join(configured, "left").with_columns(usedb=F.lit(True))
+    joined = arrange_chunks(chunks).join(with_own_rules(configured, rules), "left")
+    return joined.with_columns(usedb=F.lit(True))
 
 
 def log_tags(manifest: DataFrame) -> DataFrame:
@@ -48,8 +56,12 @@ def log_tags(manifest: DataFrame) -> DataFrame:
     return manifest.select(_LABELS)
 
 
-def lines_as_chunks(lines: DataFrame, manifest: DataFrame) -> Blocked:
-    """The lines of listed log files as chunks, received when their log was opened."""
+def chunk_labels(manifest: DataFrame) -> DataFrame:
+    """What makes chunks of a listed log file's lines. They count as received at its opening."""
     no_tid = F.lit(None).cast("long").alias("tid")
-    labels = manifest.select(*_LABELS, no_tid, F.col("opened_at").alias("ingest_time"))
-    return arrange_chunks(lines).join(labels)
+    return manifest.select(*_LABELS, no_tid, F.col("opened_at").alias("ingest_time"))
+
+
+def lines_as_chunks(lines: DataFrame, manifest: DataFrame) -> Blocked:
+    """The lines of listed log files as chunks, arranged for a scan."""
+    return arrange_chunks(lines).join(chunk_labels(manifest))

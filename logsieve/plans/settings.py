@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.logsieve.broadcastBytes"
+MAX_PLANNED_CONFIGS = "spark.logsieve.maxPlannedConfigs"
 MAX_RULE_ROWS = "spark.logsieve.maxRuleRows"
 MIN_BLOCK_ROWS = "spark.logsieve.minBlockRows"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -16,8 +17,13 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(32 * 2**20)))
 
 
+def max_planned_configs(spark: SparkSession) -> int:
+    """The number of callers' rule sets that may go into a plan. More are joined to their logs."""
+    return int(spark.conf.get(MAX_PLANNED_CONFIGS, "64"))
+
+
 def max_rule_rows(spark: SparkSession) -> int:
-    """The number of rules beyond which a job fails rather than put them all into its plan."""
+    """The number of rules that may go into a plan. A larger catalog fails the job."""
     return int(spark.conf.get(MAX_RULE_ROWS, "100000"))
 
 

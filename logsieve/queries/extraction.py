@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from logsieve.functions import text
 from logsieve.operators import assembly, messages
 from logsieve.operators.options import with_configs
-from logsieve.rules import RuleSet
+from logsieve.rules import RuleSet, with_joined_configs
 from logsieve.schemas import LEGACY_MESSAGE_COLUMNS, MESSAGE_KEY
 from logsieve.sources.site import Site
 
@@ -31,8 +31,9 @@ def scan_catalog_rules(spark: SparkSession, folder: str) -> DataFrame:
 def scan_inline_rules(spark: SparkSession, folder: str) -> DataFrame:
     """The messages of each log by nothing but the rules that its caller supplied."""
     site = Site(spark, folder)
-    configured = with_configs(site.chunks, site.manifest).where(F.isnotnull("config_id"))
-    return messages.extract_messages(configured, RuleSet().with_configs(site.load_configs()))
+    rules = site.with_configs(RuleSet())
+    configured = with_configs(site.chunks, site.manifest, rules).where(F.isnotnull("config_id"))
+    return messages.extract_messages(configured, rules)
 
 
 def scan_merged_rules(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,6 +46,13 @@ def scan_override_rules(spark: SparkSession, folder: str) -> DataFrame:
     return _scan_with_configs(Site(spark, folder), allow_override=True)
 
 
+def scan_joined_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Like `scan_override_rules`, but the callers' rules stay a table, however few they are."""
+    site = Site(spark, folder)
+    rules = with_joined_configs(site.load_rules(), site.table("inline_configs"))
+    return messages.extract_messages(with_configs(site.chunks, site.manifest, rules), rules)
+
+
 def time_from_message(spark: SparkSession, folder: str) -> DataFrame:
     """All messages, dated by the time printed in the message itself."""
     site = Site(spark, folder)
@@ -107,8 +115,8 @@ def multiline_traceback(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _scan_with_configs(site: Site, allow_override: bool) -> DataFrame:
-    rules = site.load_rules().with_configs(site.load_configs(), allow_override)
-    return messages.extract_messages(with_configs(site.chunks, site.manifest), rules)
+    rules = site.with_configs(site.load_rules(), allow_override)
+    return messages.extract_messages(with_configs(site.chunks, site.manifest, rules), rules)
 
 
 def _assembled(site: Site) -> DataFrame:

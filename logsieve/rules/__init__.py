@@ -1,8 +1,16 @@
 """Match, ignore and filter rules: their model, their loading and the checking of their patterns."""
 
+import sys
+
+from pyspark import cloudpickle
+
+from logsieve.rules.joined import with_inline_configs, with_joined_configs
 from logsieve.rules.loading import Catalog, inline_rules, load_filters, load_inline_configs
 from logsieve.rules.model import FilterRule, IgnoreRule, MatchRule, RuleSet
 
+# Send this package's functions along with the tasks, so that executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = [
     "Catalog",
     "FilterRule",
@@ -12,4 +20,6 @@ __all__ = [
     "inline_rules",
     "load_filters",
     "load_inline_configs",
+    "with_inline_configs",
+    "with_joined_configs",
 ]

@@ -20,11 +20,6 @@ _ENDLESS = 2**62
 
 ENABLED = "y"
 
-_STACK_WARNING = (
-    "%s %s repeats a group without bound, which can overflow the stack on very long lines."
-    " Bound the repeat, make it possessive, or give the JVMs a larger -Xss: %s"
-)
-
 
 @dataclass(frozen=True)
 class Catalog:
@@ -55,9 +50,14 @@ def load_filters(filters: DataFrame) -> RuleSet:
 
 def load_inline_configs(configs: DataFrame) -> dict[int, RuleSet]:
     """The rule sets of an `inline_configs` table, by `config_id`."""
-    rows = sorted(collect_rules(configs), key=lambda row: row.config_id)
-    parsed = {f"config {row.config_id}": _parse_inline(row.asDict(recursive=True)) for row in rows}
-    checked = _checked(configs.sparkSession, parsed)
+    return parse_inline_configs(configs.sparkSession, collect_rules(configs))
+
+
+def parse_inline_configs(spark: SparkSession, rows: Iterable[Row]) -> dict[int, RuleSet]:
+    """`load_inline_configs` for rows that have been fetched already."""
+    rows = sorted(rows, key=lambda row: row.config_id)
+    parsed = {f"config {row.config_id}": parse_inline(row.asDict(recursive=True)) for row in rows}
+    checked = _checked(spark, parsed)
     return {row.config_id: checked[f"config {row.config_id}"] for row in rows}
 
 
@@ -68,7 +68,7 @@ def inline_rules(spark: SparkSession, config: Mapping) -> RuleSet:
     three is a list of entries, or a dict whose values are the entries. An entry is limited to one
     executable by `execname` (or `exec`). Numbers may be given as text.
     """
-    return _checked(spark, {"inline": _parse_inline(config)})["inline"]
+    return _checked(spark, {"inline": parse_inline(config)})["inline"]
 
 
 def collect_rules(rules: DataFrame) -> list[Row]:
@@ -112,7 +112,8 @@ def _match_settings(entry: Mapping) -> dict:
     }
 
 
-def _parse_inline(config: Mapping) -> RuleSet:
+def parse_inline(config: Mapping) -> RuleSet:
+    """`inline_rules` without the check of the patterns."""
     # Priority defaults to the entry's position, and a later entry displaces one of equal priority.
     by_priority = {
         _integer(entry.get("priority"), position): entry
@@ -174,7 +175,4 @@ def _checked(spark: SparkSession, rule_sets: Mapping[str, RuleSet]) -> dict[str,
         )
         for name in checked[source].malformed:
             log.warning("Skipping malformed %s", name)
-        for name, text in names:
-            if text not in broken and patterns.recurses(text):
-                log.warning(_STACK_WARNING, source, name, text)
     return checked

@@ -3,6 +3,8 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
+from pyspark.sql import DataFrame
+
 from logsieve.schemas import ERROR, INLINE_RULE_ID
 
 GLOBAL_SCOPE = "global"
@@ -51,6 +53,19 @@ class FilterRule(Rule):
     seq: int | None = None
 
 
+@dataclass(frozen=True)
+class JoinedRules:
+    """Callers' rule sets as a `table` of `config_id` and `own_rules`, to be joined to their logs.
+
+    `malformed` has the `config_id` and `pattern` of the rules that were left out. `any_deep` tells
+    whether some rule needs the matcher of `rules.deep`.
+    """
+
+    table: DataFrame
+    malformed: DataFrame
+    any_deep: bool
+
+
 @dataclass(frozen=True)
 class RuleSet:
     """Usable rules in their order of use. A match rule's place in `matches` is its ordinal.
@@ -58,6 +73,7 @@ class RuleSet:
     `override` is set on a caller's rules that replace the catalog's match and ignore rules.
     `overriding_configs` is None unless rules are chosen per log (see `with_configs`).
     `malformed` names the enabled rules that were left out because they do not compile.
+    With `joined`, each log brings further rules, which come first (see `rules.joined`).
     """
 
     matches: tuple[MatchRule, ...] = ()
@@ -66,6 +82,7 @@ class RuleSet:
     override: bool = False
     overriding_configs: frozenset[int] | None = None
     malformed: tuple[str, ...] = ()
+    joined: JoinedRules | None = None
 
     @property
     def per_log(self) -> bool:

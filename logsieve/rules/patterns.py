@@ -2,20 +2,22 @@
 
 import re
 from collections.abc import Iterable, Iterator
-from itertools import combinations
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from logsieve.rules.deep import matcher_of
+
 # Ignore case, let the dot match anything, treat a carriage return as text, be Unicode-aware.
 _FLAGS = "(?isdU)"
 
 MIN_KEYWORD_LENGTH = 3
 MAX_KEYWORD_LENGTH = 16
 
-_REPEATS_PER_STRIDE = 128
+# A thread's usual stack holds several times this many of the calls that Java's matcher nests.
+_MAX_NESTED_CALLS = 1000
 
 _TOKEN = re.compile(
     r"""
@@ -51,16 +53,13 @@ _ONE_CHARACTER = re.compile(r"\\(?:[dDsSwWafnrtvxuUNpP0]|[0-3][0-7]{2}|\W)")
 class _Item(NamedTuple):
     """A part of a pattern in Java's spelling.
 
-    `members` is its spelling inside a set, if it matches exactly one character. It `varies` if it
-    can match in several ways. `token` is what the rule wrote, unless it is a group. A group that
-    can end at only one place, wherever it begins, has an `atomic` spelling.
+    `members` is its spelling inside a set, if it matches exactly one character. Matching it nests
+    up to about so many `calls`.
     """
 
     text: str
     members: str | None = None
-    varies: bool = False
-    token: re.Match | None = None
-    atomic: str | None = None
+    calls: int = 1
 
 
 class _Translation:
@@ -74,15 +73,14 @@ class _Translation:
         # These flags change what a space or a dot means.
         self._plain = not re.search(r"\(\?[a-zA-Z]*(?:x|-[a-zA-Z]*s)", pattern)
         self._spellings = _ASCII_SPELLING if re.match(r"\(\?\w*a\w*\)", pattern) else _JAVA_SPELLING
-        self._has_flags = bool(re.search(r"\(\?[a-zA-Z-]+[:)]", pattern))
         self._has_conditions = any(token[0].startswith("(?(") for token in tokens)
         self._needs_captures = self._has_conditions or any(
             token.lastgroup == "recall" or _BACK_REFERENCE.fullmatch(token[0]) for token in tokens
         )
         self._numbers: dict[str, int] = {}
         self._groups = 0
-        self.recurses = False
-        self.text = _joined(self._branches(nested=False)[0])
+        branches, _ = self._branches(nested=False)
+        self.text, self.calls = _joined(branches), _calls(branches)
 
     def _branches(self, nested: bool) -> tuple[list[list[_Item]], str]:
         """The alternatives up to the end of the enclosing group, and its bracket if it has one."""
@@ -96,27 +94,12 @@ class _Translation:
             elif kind in ("group", "named", "special"):
                 items.append(self._group(text))
             elif kind == "repeat":
-                repeat = text.replace("{,", "{0,")
-                unbounded = text in "*+" or text.endswith(",}")
-                if unbounded and items and items[-1].varies and items[-1].text.endswith(")"):
-                    repeat = self._loop(items.pop(), repeat, self._following[token.end()], nested)
-                items.append(_Item(repeat, varies=not text[1:-1].isdigit()))
+                calls = _repeat_calls(items, text) * (self._following[token.end()] != "+")
+                items.append(_Item(text.replace("{,", "{0,"), calls=calls))
             else:
-                items.append(self._single(kind, text)._replace(token=token))
+                items.append(self._single(kind, text))
         return branches, ""
 
-    def _loop(self, group: _Item, repeat: str, following: str, nested: bool) -> str:
-        """A group with an unbounded repeat, if possible in a form that needs little stack."""
-        if following == "+":
-            return group.text + repeat
-        # Where nothing follows, no repeat is ever given back.
-        if following in ("", "|") and repeat in "*+" and not (nested or self._needs_captures):
-            return f"{group.text}{repeat}+"
-        if group.atomic:
-            return group.atomic + repeat if following == "?" else _in_strides(group.atomic, repeat)
-        self.recurses = True
-        return group.text + repeat
-
     def _single(self, kind: str, text: str) -> _Item:
         if kind == "flags":
             return _Item(_java_flags(text))
@@ -142,28 +125,25 @@ class _Translation:
         if opening.startswith("(?P<"):
             self._numbers[opening[4:-1]] = number
         branches, closing = self._branches(nested=True)
-        body = _joined(branches)
-        varies = len(branches) > 1 or any(item.varies for item in branches[0])
+        body, calls = _joined(branches), _calls(branches) + 4
 
         if opening.startswith("(?(") and len(branches) <= 2:
             # Java has no conditions. An empty group at the end of each group tells if it matched.
             marker = rf"\k<m{self._numbers.get(opening[3:-1], opening[3:-1])}>"
             then, otherwise = _joined(branches[:1]), _joined(branches[1:])
-            return _Item(f"(?:{marker}{then}|(?!{marker}){otherwise}{closing}", varies=True)
+            return _Item(f"(?:{marker}{then}|(?!{marker}){otherwise}{closing}", calls=calls)
 
         # Java recurses for each repeat of alternatives, but loops over a set.
         members = [items[0].members if len(items) == 1 else None for items in branches]
         ordinary = closing and (captures or opening == "(?:")
         if all(members) and ordinary and self._plain:
-            body, varies = f"[{''.join(members)}]", False
+            body = f"[{''.join(members)}]"
             if not (captures and self._needs_captures):
                 return _Item(body, body)
         if captures and self._has_conditions:
             body = f"(?:{body})(?<m{number}>)"
         opening = f"(?<g{number}>" if captures else _java_flags(opening)
-        is_free = ordinary and not (self._needs_captures or self._has_flags)
-        atomic = f"(?>{body})" if is_free and _ends_at_one_place(branches) else None
-        return _Item(opening + body + closing, varies=varies, atomic=atomic)
+        return _Item(opening + body + closing, calls=calls)
 
 
 def to_java(pattern: str) -> str:
@@ -172,43 +152,26 @@ def to_java(pattern: str) -> str:
 
 
 def recurses(pattern: str) -> bool:
-    """Whether matching needs stack for each repeat of a group, which long lines can exhaust."""
-    return _Translation(pattern).recurses
+    """Whether Java's matcher, which needs stack for each repeat of a group, might run out of it."""
+    # In a verbose pattern, white space or a comment may stand between a group and its repeat.
+    spaced = re.search(r"\(\?[a-zA-Z]*x[a-zA-Z-]*[:)].*\)[\s#]", pattern, re.DOTALL)
+    return bool(spaced) or _Translation(pattern).calls > _MAX_NESTED_CALLS
 
 
 def _joined(branches: list[list[_Item]]) -> str:
     return "|".join("".join(item.text for item in items) for items in branches)
 
 
-def _ends_at_one_place(branches: list[list[_Item]]) -> bool:
-    """Whether the alternatives are runs of single characters, and none can begin a longer one."""
-    if not all(items and all(item.members and item.token for item in items) for items in branches):
-        return False
-    pairs = combinations([[item.token for item in items] for items in branches], 2)
-    return all(len(one) == len(other) or any(map(_exclusive, one, other)) for one, other in pairs)
-
-
-def _exclusive(one: re.Match, other: re.Match) -> bool:
-    """Whether one of two tokens is a plain ASCII character that the other does not match."""
-    literal, test = (one, other) if _is_literal(one.lastgroup, one[0]) else (other, one)
-    if not (_is_literal(literal.lastgroup, literal[0]) and literal[0].isascii()):
-        return False
-    try:
-        return not re.fullmatch(test[0], literal[0][-1], re.IGNORECASE | re.DOTALL)
-    except re.error:
-        return False
-
+def _calls(branches: list[list[_Item]]) -> int:
+    return max(sum(item.calls for item in items) for items in branches)
 
-def _in_strides(atomic: str, repeat: str) -> str:
-    """A greedy repeat as long, short and single strides, each of which takes stack only once.
 
-    Like the digits of a number that is counted down, they try every count from the largest on.
-    """
-    least = {"*": "0", "+": "1"}.get(repeat, repeat[1:-2])
-    counts = least, _REPEATS_PER_STRIDE**2, _REPEATS_PER_STRIDE
-    required, long, short = (f"(?>{atomic}{{{count}}}+)" for count in counts)
-    digit = f"{{0,{_REPEATS_PER_STRIDE - 1}}}"
-    return f"{required}{long}*{short}{digit}{atomic}{digit}"
+def _repeat_calls(items: list[_Item], repeat: str) -> int:
+    """The calls that repeating the last item nests. Java loops only over single characters."""
+    most = "1" if repeat == "?" else repeat[1:-1].rpartition(",")[2]
+    if not items or (items[-1].members and not most):
+        return 0
+    return items[-1].calls * int(most or _MAX_NESTED_CALLS)
 
 
 def _spelling(text: str, spellings: dict[str, str]) -> str:
@@ -228,17 +191,27 @@ def _java_flags(opening: str) -> str:
 
 
 def malformed(spark: SparkSession, patterns: Iterable[str]) -> set[str]:
-    """Those of the patterns that Spark's regex engine refuses to compile."""
+    """Those of the patterns that do not compile, in Spark or in the matcher that they need."""
     distinct = sorted(set(patterns))
     if not distinct:
         return set()
     table = pa.table({"pattern": distinct, "regex": [to_java(pattern) for pattern in distinct]})
-    compiled = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), "regex")
-    verdicts = spark.createDataFrame(table).select("pattern", compiled.isNull()).collect()
-    return {pattern for pattern, refused in verdicts if refused}
+    verdicts = spark.createDataFrame(table).select("pattern", ~compiles(F.col("regex"))).collect()
+    return {pattern for pattern, refused in verdicts if refused or not has_matcher(pattern)}
+
+
+def compiles(regex: Column) -> Column:
+    """Whether Spark can compile a result of `to_java`."""
+    compiled = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), regex)
+    return regex.isNotNull() & compiled.isNotNull()
+
+
+def has_matcher(pattern: str) -> bool:
+    """Whether a pattern that Spark can compile can also be run on lines of any length."""
+    return not recurses(pattern) or matcher_of(pattern) is not None
 
 
-def keywords(pattern: str) -> list[str]:
+def keywords(pattern: str, shortest: int = MIN_KEYWORD_LENGTH) -> list[str]:
     """Literal texts of which every match contains at least one; empty if none can be named.
 
     The scan tries a pattern only on lines that hold one of its keywords, so anything that is not
@@ -248,7 +221,7 @@ def keywords(pattern: str) -> list[str]:
         return []
     tokens = (token for token in _TOKEN.finditer(pattern) if token.lastgroup != "comment")
     found = _mandatory_literals(tokens)
-    if min(map(len, found)) < MIN_KEYWORD_LENGTH:
+    if min(map(len, found)) < shortest:
         return []
     return sorted({word[:MAX_KEYWORD_LENGTH] for word in found})
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from logsieve import schemas
-from logsieve.rules import Catalog, RuleSet, load_filters, load_inline_configs
+from logsieve.rules import Catalog, RuleSet, load_filters, with_inline_configs
 
 TABLES = {
     "log_chunks": schemas.LOG_CHUNKS,
@@ -64,6 +64,6 @@ class Site:
         """A snapshot of the catalog's enabled replacements alone."""
         return load_filters(self.table("ops_message_filter"))
 
-    def load_configs(self) -> dict[int, RuleSet]:
-        """A snapshot of the callers' inline rule sets."""
-        return load_inline_configs(self.table("inline_configs"))
+    def with_configs(self, rules: RuleSet, allow_override: bool = True) -> RuleSet:
+        """For each log, a snapshot of its caller's inline rules followed by the given ones."""
+        return with_inline_configs(rules, self.table("inline_configs"), allow_override)

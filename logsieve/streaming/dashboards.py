@@ -10,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logsieve.functions.matching import clean_text, is_ignored, leftmost_rule, rule_matches
+from logsieve.functions.matching import are_ignored, clean_text, leftmost_rule, rule_matches_of_each
 from logsieve.functions.text import lines_of
 from logsieve.functions.times import from_instant, time_slot, to_instant
 from logsieve.operators.lines import CHUNK_KEY, owning_task
@@ -131,17 +131,21 @@ def _chunks_with_hits(
     Chunks are classified before repeats are dropped, so that only those with hits take up state.
     """
 
-    def as_hit(line: Column) -> Column:
-        rule = leftmost_rule(rule_matches(line, rules))
-        return F.struct(rule.lvl.alias("lvl"), line.alias("line"))
-
-    def counts(hit: Column) -> Column:
-        wanted = hit.lvl.isNotNull() if only_level is None else hit.lvl.eqNullSafe(only_level)
-        return wanted & ~is_ignored(hit.line, rules)
-
-    hits = F.filter(F.transform(lines_of(clean_text("text", rules)), as_hit), counts)
-    if_any = F.explode(F.filter(F.array(hits), lambda found: F.size(found) > 0))
-    summaries = chunks.withColumn("hits", if_any).select(
+    def as_match(line: Column, matches: Column) -> Column:
+        level = leftmost_rule(matches).lvl
+        wanted = level.isNotNull() if only_level is None else level == only_level
+        return F.when(wanted, F.struct(level.alias("lvl"), line.alias("line")))
+
+    def if_any(found: Column) -> Column:
+        return F.explode(F.filter(F.array(F.array_compact(found)), lambda kept: F.size(kept) > 0))
+
+    lines = F.col("lines")
+    matching = F.zip_with(lines, rule_matches_of_each(lines, rules), as_match)
+    ignored = are_ignored(F.col("matching.line"), rules)
+    hits = F.zip_with("matching", ignored, lambda match, is_ignored: F.when(~is_ignored, match))
+    split = chunks.withColumn("lines", lines_of(clean_text("text", rules)))
+    with_hits = split.withColumn("matching", if_any(matching)).withColumn("hits", if_any(hits))
+    summaries = with_hits.select(
         *CHUNK_KEY,
         owning_task().alias("task_id"),
         "pfw_attempt_id",

@@ -24,6 +24,17 @@ def spark():
     return build_session("local[*]", settings)
 
 
+@pytest.fixture
+def plan_of(capsys):
+    """Gives the physical plan of a DataFrame as text."""
+
+    def explain(rows) -> str:
+        rows.explain()
+        return capsys.readouterr().out
+
+    return explain
+
+
 @pytest.fixture
 def tiny_blocks(spark):
     """Has groups of more than a few rows cut into blocks, as huge ones are in production."""

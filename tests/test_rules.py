@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logsieve import Catalog, FilterRule, IgnoreRule, MatchRule, RuleSet, inline_rules, schemas
-from logsieve.functions.matching import rule_matches
+from logsieve.functions.matching import matched_text, rule_matches
 from logsieve.plans.settings import MAX_RULE_ROWS, overridden
 from logsieve.rules import patterns
 from tests.builders import RULES, frame
@@ -197,26 +197,28 @@ def test_repeated_alternatives_match_a_very_long_line(spark):
 
 
 def matched_texts(spark, regexes: list[str], lines: list[str]) -> tuple[list, list]:
-    """What each regex matches first in each line, by Spark and by Python."""
+    """What each regex matches first in each line, in a scan and by Python."""
+    rules = RuleSet(tuple(map(MatchRule, regexes)))
+    rows = frame(spark, [{"line": line} for line in lines], "line STRING, execname STRING")
+    matches = rows.select("line", F.inline(rule_matches("line", rules)))
+    texts = matches.select("rule.pattern", "line", matched_text("line", F.col("rule"))).collect()
+    found = {(regex, line): text for regex, line, text in texts}
     pairs = [(regex, line) for regex in regexes for line in lines]
-    rows = [{"regex": patterns.to_java(regex), "line": line} for regex, line in pairs]
-    table = frame(spark, rows, "regex STRING, line STRING")
-    found = [text for (text,) in table.selectExpr("regexp_extract(line, regex, 0)").collect()]
-    return found, [(re.search(*pair, re.I | re.S) or [""])[0] for pair in pairs]
+    expected = [(re.search(*pair, re.I | re.S) or [None])[0] for pair in pairs]
+    return list(map(found.get, pairs)), expected
 
 
 def test_repeated_alternatives_of_several_characters_match_a_very_long_line(spark):
     lines = ["<" + "abc" * 70_000 + "d", '"' + 'so \\"' * 40_000 + '"', "error" + " ab" * 70_000]
     regexes = ["<(ab|c)*d", "<(ab|c)+?d", "<(?:ab|c){2,}ab", r'"(\\.|[^"\\])*"', r"error(\s+\w+)+"]
-    assert not any(map(patterns.recurses, regexes))
     found, expected = matched_texts(spark, regexes, lines)
-    assert list(map(len, found)) == list(map(len, expected))
+    assert [len(text or "") for text in found] == [len(text or "") for text in expected]
 
 
-def test_rewritten_repeats_match_the_same_text_as_the_written_ones(spark):
+def test_repeats_match_the_same_text_in_either_matcher(spark):
     chance = random.Random(2)
     groups = ["(ab|c)", "(?:ab|a)", "(a.|[^a])", "(Ab|[^b])", "(ab|bc)", "(|a|bc)", "(a+b?)"]
-    repeats = ["*", "+", "*?", "+?", "{2,}", "{,}", "*+"]
+    repeats = ["*", "+", "*?", "+?", "{2,}", "{,}", "*+", "{1,9}"]
     endings = ["", "c", "$", "|d", "(?=b)"]
     regexes = [group + repeat + end for group in groups for repeat in repeats for end in endings]
     lines = ["".join(chance.choices(["ab", "c", "A", "b", "d"], k=k % 9)) for k in range(40)]
@@ -224,20 +226,13 @@ def test_rewritten_repeats_match_the_same_text_as_the_written_ones(spark):
     assert found == expected
 
 
-def test_a_repeat_is_given_back_across_strides(spark):
+def test_any_number_of_repeats_is_given_back(spark):
     counts = [0, 1, 127, 128, 129, 128**2 - 1, 128**2, 128**2 + 1]
     lines = ["ab" * count + "d" + "cab" * 9000 for count in counts]
     found, _ = matched_texts(spark, ["^(ab|c|d)*d"], lines)
     assert list(map(len, found)) == [2 * count + 1 for count in counts]
 
 
-def test_a_pattern_that_may_overflow_the_stack_is_named_but_used(spark, caplog):
-    safe = ["(ab|c){1,9}", "(ab|c)*+", "(abc)+", r"\w++"]
-    rules = inline_rules(spark, {"patterns": [{"pattern": text} for text in ["(ab|a)*d", *safe]]})
-    assert len(rules.matches) == 5
-    assert ["(ab|a)*d" in message for message in caplog.messages] == [True]
-
-
 def test_broken_patterns_stay_malformed(spark):
     broken = {"(a|b", "a)", "[a", "*a", r"\2(a)", "(?(1)a|b|c)(x)", "(?P=unknown)"}
     assert patterns.malformed(spark, broken) == broken
