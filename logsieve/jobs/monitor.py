@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsieve.jobs.reporting import outcome, output_totals
-from logsieve.operators import assembly
+from logsieve.operators.assembly import assemble_keeping_lines
 from logsieve.operators.lines import arrange_chunks
 from logsieve.operators.messages import DECIDING_LENGTH, message_columns
-from logsieve.operators.options import OVERWRITE, has_valid_mode, log_options
+from logsieve.operators.options import OVERWRITE, has_valid_mode, log_options, with_own_rules
 from logsieve.plans.scratch import materialize
 from logsieve.rules import RuleSet
 from logsieve.sources.archive import Archive
@@ -29,7 +29,7 @@ def monitor_site(
     With a `database`, the catalog is read from there, and only the inline configs from `rules`.
     """
     log_site, rule_site = Site(spark, logs), Site(spark, rules)
-    rule_set = (database or rule_site).catalog.load().with_configs(rule_site.load_configs())
+    rule_set = rule_site.with_configs((database or rule_site).catalog.load())
     return monitor_logs(log_site.chunks, log_site.manifest, rule_set, output, label, database)
 
 
@@ -54,21 +54,14 @@ def monitor_logs(
     spark, rules = chunks.sparkSession, rules.chosen_per_log()
     archive, store = Archive(spark, f"{output}/archive"), MessageStore(spark, output)
     logs = materialize(log_options(chunks, manifest))
-    writable = arrange_chunks(chunks).join(logs.where(has_valid_mode()))
+    writable = arrange_chunks(chunks).join(with_own_rules(logs.where(has_valid_mode()), rules))
+    assembled, lines = assemble_keeping_lines(writable, rules, F.col("archived"), DECIDING_LENGTH)
 
-    name, columns = F.col("log_id").alias("name"), [*assembly.piece_columns(), "archived"]
-    labelled = assembly.label_lines(writable, rules, columns)
-    in_message = F.isnotnull("head_line")
-    # Outside messages only the text is needed, which keeps the intermediate result small.
-    slim = {tag: F.when(in_message, F.col(tag)) for tag in assembly.CHUNK_LABELS}
-    lines = materialize(labelled.where(F.col("archived") | in_message).withColumns(slim))
-
-    archived = lines.where("archived").select(name, "line_no", "line")
+    name = F.col("log_id").alias("name")
+    archived = lines.select(name, "line_no", "line")
     overwritten = logs.where(F.col("archived") & (F.col("open_mode") == OVERWRITE)).select(name)
     archive.for_lines_in(writable.blocks).replace(overwritten, archived, label)
 
-    pieces = assembly.message_pieces(lines.where(in_message))
-    assembled = assembly.join_pieces(pieces, DECIDING_LENGTH)
     commit = store.append(assembled.select(message_columns(F.col("last.stamp"))), label)
     if database is not None:
         added = store.messages.read_commits(commit, commit)

@@ -6,16 +6,16 @@ message has taken start nothing themselves.
 
 Chunks are shuffled once, into sorted blocks, and cleaned, split, classified and joined there. Most
 logs are a single block. The blocks of an oversized log are first summarized in parallel, which
-tells each of them its first line number and the message, if any, that runs into it.
+tells each of them its first line number and the message, if any, that runs into it. The summaries
+also hand that message's text on, so it is completed in the block where it ends.
 """
 
 from collections.abc import Sequence
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
 from logsieve.functions.matching import clean_text, matched_text, traceback_ordinal
@@ -23,14 +23,14 @@ from logsieve.functions.text import reported_line
 from logsieve.functions.times import find_stamp, stamp_outline
 from logsieve.operators import runs, spans
 from logsieve.operators.classify import is_excerpt, with_winning_rule
+from logsieve.operators.cuts import Cuts, follow_cuts
 from logsieve.operators.lines import Chunks, arrange_chunks, owning_task, split_lines
 from logsieve.plans.blocks import Blocked
+from logsieve.plans.joins import broadcast_if_small
+from logsieve.plans.scratch import materialize, stored
 from logsieve.rules.model import FRAME_MARK, RuleSet
 from logsieve.schemas import MESSAGE_KEY
 
-# Debts up to this are tabulated per block at first. A larger one has the tables made again.
-_FIRST_DEPTH = 256
-
 # A long message is searched for its time this many lines at a time.
 _SEGMENT_LINES = 4096
 
@@ -82,6 +82,8 @@ def label_blocks(
     Each chunk has `carried`, its log's standing before all these chunks, and `restart`, which cuts
     off a message that is open before the chunk. A log's last line is always returned.
     """
+    if chunks.blocks.any_split:
+        chunks = follow_cuts(_classified_lines(chunks.where("split"), rules, resolve)).enter(chunks)
     lines = _lines_to_label(chunks, rules, columns, resolve)
     label = partial(spans.label, all_lines=all_lines, margin=margin)
     return lines.mapInArrow(label, _labelled_schema(lines))
@@ -91,11 +93,6 @@ def _lines_to_label(
     chunks: Blocked, rules: RuleSet, columns: Sequence[Column | str], resolve: str
 ) -> DataFrame:
     """The classified lines, of which each block's first carries its log's standing."""
-    if chunks.blocks.any_split:
-        entries = _block_entries(_classified_lines(chunks.where("split"), rules, resolve))
-        entered = chunks.rows.join(F.broadcast(entries), ["log_id", "block"], "left")
-        chunks = replace(chunks, rows=entered).with_columns(carried=F.coalesce("entry", "carried"))
-
     lines = _classified_lines(chunks, rules, resolve)
     return lines.select("log_id", *columns, *spans.CONTROL_COLUMNS)
 
@@ -127,50 +124,91 @@ def _classified_lines(chunks: Blocked, rules: RuleSet, resolve: str) -> DataFram
     )
 
 
-def _block_entries(lines: DataFrame) -> DataFrame:
-    """The standing with which each block of a split log is entered: at most two rows per cut."""
-    outline = lines.select("log_id", "block", *spans.CONTROL_COLUMNS)
-    summary, entry = map(from_arrow_schema, (spans.BLOCK_SUMMARY, spans.BLOCK_ENTRY))
-    depth = _FIRST_DEPTH
-    while True:
-        entries = (
-            outline.mapInArrow(partial(spans.summarize, depth=depth), summary)
-            .groupBy("log_id")
-            .applyInArrow(spans.chain_blocks, entry)
-            .toArrow()
-        )
-        if not entries["entry"].null_count:
-            return lines.sparkSession.createDataFrame(entries)
-        depth *= _FIRST_DEPTH
-
-
 def assemble_messages(
     chunks: Chunks, rules: RuleSet, resolve: str = "leftmost", needed_length: int | None = None
 ) -> DataFrame:
     """One row for each message of each log, as `join_pieces` describes it.
 
-    Lines are joined inside their block. Messages are shuffled only if some log is split.
+    Lines are joined inside their block, and messages stay in the block where they end.
     """
-    arranged = _from_start(chunks)
-    pieces = _block_pieces(arranged, rules, resolve, needed_length)
-    if not arranged.blocks.any_split:
-        return pieces.drop("first_line_no")
-    return pieces.groupBy(MESSAGE_KEY).agg(*_merged_piece(needed_length, "first_line_no"))
+    scan = _BlockScan(chunks, rules, resolve, needed_length)
+    return scan.messages(scan.runs(scan.chunks))
+
+
+def assemble_keeping_lines(
+    chunks: Chunks, rules: RuleSet, keep: Column, needed_length: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """`assemble_messages`, and the numbered lines of the chunks to `keep`, from one stored scan."""
+    scan = _BlockScan(chunks, rules, "leftmost", needed_length)
+    both, is_run = stored(scan.runs(scan.chunks, keep), "scan"), F.isnotnull("first_line_no")
+    lines = both.where(~is_run).select("log_id", "line_no", "line")
+    return scan.messages(both.where(is_run)), lines
+
+
+class _BlockScan:
+    """Whole logs in blocks, of which each knows where its log stands when it begins."""
+
+    def __init__(self, chunks: Chunks, rules: RuleSet, resolve: str, needed_length: int | None):
+        self.chunks, self._rules, self._resolve = _from_start(chunks), rules, resolve
+        self._needed_length = needed_length
+        self._cuts: Cuts | None = None
+        if self.chunks.blocks.any_split:
+            lines = _classified_lines(self.chunks.where("split"), rules, resolve)
+            handed = [_cut(F.col("line"), needed_length), "rule.rule_id", "rule.lvl", "log_file"]
+            self._cuts = follow_cuts(lines, handed)
+            self.chunks = self._cuts.enter(self.chunks)
+
+    def runs(self, chunks: Blocked, keep: Column | None = None) -> DataFrame:
+        """The result of `runs.label_and_join` for some or all of the blocks."""
+        kept = [] if keep is None else [keep.alias("kept")]
+        lines = _lines_to_label(chunks, self._rules, [*piece_columns(), *kept], self._resolve)
+        schema = StructType([*_labelled_schema(lines), *from_arrow_type(runs.ADDED)]).toNullable()
+        options = {"needed_length": self._needed_length, "keep_lines": keep is not None}
+        return lines.mapInArrow(partial(runs.label_and_join, **options), schema)
+
+    def messages(self, joined: DataFrame) -> DataFrame:
+        """Whole messages: of one that crosses cuts, the last run with all that was handed on."""
+        pieces = _run_pieces(joined, self._needed_length).drop("first_line_no")
+        if not (self._cuts and self._cuts.any_crossed):
+            return pieces
+        earlier = F.col("earlier")
+        is_last_run = earlier.isNull() | (F.col("last.line_no") > earlier.last.line_no)
+        completed = pieces.join(self._handed_on(), MESSAGE_KEY, "left").where(is_last_run)
+        return completed.select(
+            *MESSAGE_KEY,
+            F.coalesce("head", earlier.head).alias("head"),
+            F.concat_ws("\n", earlier.message, "message").alias("message"),
+            "last",
+        )
 
+    def _handed_on(self) -> DataFrame:
+        """All that lies `earlier` than its last block, for each message that crosses a cut."""
+        joined = self._cuts.handed_runs()
+        if (long := self._cuts.long_runs()) is not None:
+            # Only the blocks whose run outgrew their summary are scanned once more.
+            again = self.runs(self._cuts.blocks_of(long, self.chunks))
+            of_long = again.join(F.broadcast(long), ["log_id", "line_no"], "semi")
+            joined = joined.union(of_long.select(joined.columns))
+        pieces = joined.withColumns(
+            {"head": _head("first_line_no", "first_log_file"), "last": F.struct("line_no")}
+        )
+        head, text, last = _merged_piece(self._needed_length, "first_line_no")
+        earlier = F.struct(head, _cut(text, self._needed_length).alias("message"), last)
+        merged = pieces.groupBy(MESSAGE_KEY).agg(earlier.alias("earlier"))
+        return broadcast_if_small(materialize(merged))
 
-def _block_pieces(
-    chunks: Blocked, rules: RuleSet, resolve: str, needed_length: int | None
-) -> DataFrame:
+
+def _cut(text: Column, needed_length: int | None) -> Column:
+    return text if needed_length is None else F.substring(text, 1, needed_length)
+
+
+def _run_pieces(joined: DataFrame, needed_length: int | None) -> DataFrame:
     """One piece for all that a block holds of a message, with its `first_line_no`."""
-    lines = _lines_to_label(chunks, rules, piece_columns(), resolve)
-    schema = StructType([*_labelled_schema(lines), *from_arrow_type(runs.ADDED)])
-    joined = lines.mapInArrow(partial(runs.label_and_join, needed_length=needed_length), schema)
-    text = F.col("message") if needed_length is None else F.substring("message", 1, needed_length)
     return _with_stamp(joined).select(
         "log_id",
         "head_line",
         _head("first_line_no", "first_log_file"),
-        text.alias("message"),
+        _cut(F.col("message"), needed_length).alias("message"),
         _last(CHUNK_LABELS),
         "first_line_no",
     )

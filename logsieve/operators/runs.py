@@ -27,14 +27,17 @@ _MAX_BYTES_PER_CHARACTER = 4
 
 
 def label_and_join(
-    batches: Iterable[pa.RecordBatch], needed_length: int | None
+    batches: Iterable[pa.RecordBatch], needed_length: int | None, keep_lines: bool = False
 ) -> Iterator[pa.RecordBatch]:
     """One row for each run of a sorted partition.
 
     With a `needed_length`, the `message` is exact that far and may end inside a later character.
+    With `keep_lines`, each line that is marked as `kept` has a row too, without a `message`.
     """
     unfinished = []
-    for lines in label(batches, all_lines=False):
+    for lines in label(batches, all_lines=keep_lines):
+        if keep_lines:
+            yield _bare(lines.filter(lines["kept"]))
         lines = lines.filter(lines["head_line"].is_valid())
         if len(lines):
             runs = _joined(pa.concat_batches([*unfinished, _one_line_runs(lines)]), needed_length)
@@ -44,6 +47,13 @@ def label_and_join(
     yield from unfinished
 
 
+def _bare(lines: pa.RecordBatch) -> pa.RecordBatch:
+    """The lines in the shape of runs, with nothing but their place and their text."""
+    fields = [*lines.schema, *ADDED]
+    columns = {field.name: pa.nulls(len(lines), field.type) for field in fields}
+    return pa.record_batch(columns | {name: lines[name] for name in ("log_id", "line_no", "line")})
+
+
 def _one_line_runs(lines: pa.RecordBatch) -> pa.RecordBatch:
     is_head = pc.equal(lines["line_no"], lines["head_line"])
     text = pc.if_else(is_head, pc.coalesce(lines["excerpt"], lines["line"]), lines["line"])

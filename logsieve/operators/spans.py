@@ -17,7 +17,7 @@ into it, and `chain_blocks`, which walks through those small tables in order.
 
 import sys
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -58,7 +58,15 @@ _BLOCK_KEY = [("log_id", pa.string()), ("block", pa.int32())]
 BLOCK_SUMMARY = pa.schema(
     [*_BLOCK_KEY, ("lines", pa.int64()), ("carried", STANDING), ("exits", pa.list_(_EXIT))]
 )
-BLOCK_ENTRY = pa.schema([*_BLOCK_KEY, ("entry", STANDING)])
+# The last `handed_lines` of a block belong to a message that goes on in the next.
+BLOCK_ENTRY = pa.schema(
+    [*_BLOCK_KEY, ("entry", STANDING), ("exit", STANDING), ("handed_lines", pa.int64())]
+)
+
+# What a message needs of a line that is handed on.
+HANDED_LINE = pa.struct(
+    [("line", pa.string()), ("rule_id", pa.int64()), ("lvl", pa.int32()), ("log_file", pa.string())]
+)
 
 
 class _Debts:
@@ -204,42 +212,74 @@ class _BlockEndings:
         return self.hits[hit], self.owed[hit], self.traceback[hit]
 
 
-def summarize(batches: Iterable[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
-    """One `BLOCK_SUMMARY` for each block of a sorted partition."""
-    parts = []
+def summarize(
+    batches: Iterable[pa.RecordBatch], depth: int, tail_lines: int = 0
+) -> Iterator[pa.RecordBatch]:
+    """One `BLOCK_SUMMARY` for each block of a sorted partition.
+
+    With `tail_lines` it also has a `tail` of `HANDED_LINE`s. That reaches back far enough for every
+    message that may be open at the block's end, unless the message has more lines in the block.
+    """
+    for _, parts in groupby(_block_parts(batches), key=lambda numbered: numbered[0]):
+        outline, last = [], []
+        for _, part in parts:
+            # A copy, since a slice would hold on to the text of its whole batch.
+            marks = part.select([*dict(_BLOCK_KEY), *CONTROL_COLUMNS])
+            outline.append(marks.take(np.arange(len(part))))
+            if tail_lines:
+                lines = _last(part.select(HANDED_LINE.names), tail_lines)
+                last = [_last(pa.concat_batches([*last, lines]), tail_lines)]
+        summary = _summarize_block(pa.Table.from_batches(outline), depth)
+        row = pa.RecordBatch.from_pylist([summary], BLOCK_SUMMARY)
+        yield row.append_column("tail", _tail(summary, *last)) if tail_lines else row
+
+
+def _block_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The batches cut where a block begins, each part with the number of its block."""
+    number = 0
     for batch in filter(len, batches):
         opens = _opens_block(batch)
         for start, stop in pairwise(sorted({0, *np.flatnonzero(opens).tolist(), len(batch)})):
-            if opens[start] and parts:
-                yield _summarize_block(pa.Table.from_batches(parts), depth)
-                parts = []
-            parts.append(batch[start:stop])
-    if parts:
-        yield _summarize_block(pa.Table.from_batches(parts), depth)
+            number += int(opens[start])
+            yield number, batch[start:stop]
 
 
-def _summarize_block(lines: pa.Table, depth: int) -> pa.RecordBatch:
+def _summarize_block(lines: pa.Table, depth: int) -> dict:
     """Tabulates how one block of a split log ends for each debt up to `depth` carried into it."""
     block = _BlockEndings(*(_values(lines[name]) for name in _MARKS))
     exits = [(kind, *step) for kind in (False, True) for step in block.by_debt(kind, depth)]
     (first,) = lines.slice(0, 1).to_pylist()
     carried = {name: first[column] for name, column in CARRIED.items()}
-    summary = {**first, "lines": len(lines), "carried": carried, "exits": exits}
-    return pa.RecordBatch.from_pylist([summary], BLOCK_SUMMARY)
+    return {**first, "lines": len(lines), "carried": carried, "exits": exits}
+
+
+def _tail(summary: dict, last_lines: pa.RecordBatch) -> pa.Array:
+    heads = {0, *(head for _, _, head, *_ in summary["exits"] if head >= 0)}
+    lengths = (summary["lines"] - head for head in heads)
+    needed = max((length for length in lengths if length <= len(last_lines)), default=0)
+    lines = _last(last_lines, needed).to_struct_array().cast(HANDED_LINE)
+    return pa.ListArray.from_arrays([0, needed], lines)
+
+
+def _last(lines: pa.RecordBatch, count: int) -> pa.RecordBatch:
+    return lines.slice(max(len(lines) - count, 0))
 
 
 def chain_blocks(summaries: pa.Table) -> pa.Table:
-    """Walks one log's block summaries in order, giving each block the standing it is entered with.
+    """Walks one log's block summaries in order, giving each block its `BLOCK_ENTRY`.
 
     If a block is entered with a debt beyond the tabulated depth, the walk ends with a null entry.
     """
     blocks = summaries.sort_by("block").to_pylist()
     standing, entries = blocks[0]["carried"], []
     for block in blocks:
-        entries.append({"log_id": block["log_id"], "block": block["block"], "entry": standing})
+        after = standing and _standing_after(block, standing)
+        goes_on = after and after["owed"] > 0 and block is not blocks[-1]
+        handed = min(block["lines"], after["line_no"] - after["head_line"] + 1) if goes_on else 0
+        entries.append({**block, "entry": standing, "exit": after, "handed_lines": handed})
         if standing is None:
             break
-        standing = _standing_after(block, standing)
+        standing = after
     return pa.Table.from_pylist(entries, BLOCK_ENTRY)
 
 

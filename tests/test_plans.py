@@ -10,24 +10,16 @@ from pyspark.sql import functions as F
 from logsieve import Archive, Site, extract_messages, messages_for_tasks, monitor_logs
 from logsieve.analysis import estimates, summaries
 from logsieve.jobs.finished_logs import read_logs
+from logsieve.operators.assembly import assemble_messages
 from logsieve.operators.options import with_configs
-from logsieve.plans import running
+from logsieve.plans import running, scratch
 from logsieve.plans.blocks import MAX_CUTS, plan_blocks
 from logsieve.plans.graphs import connected_components, resolve_forest
 from logsieve.plans.joins import broadcast_if_small, join_salted, splittable
 from logsieve.plans.scratch import materialize, scratch_folder
 from logsieve.plans.sessions import tally_bursts
 from logsieve.plans.settings import BROADCAST_BYTES, MIN_BLOCK_ROWS, SHUFFLE_PARTITIONS, overridden
-from tests.builders import RULES, frame, minutes, rows_of
-
-
-@pytest.fixture
-def plan_of(capsys):
-    def explain(rows) -> str:
-        rows.explain()
-        return capsys.readouterr().out
-
-    return explain
+from tests.builders import RULES, chunk_frame, frame, log, minutes, rows_of
 
 
 @pytest.fixture
@@ -172,6 +164,7 @@ def test_monitoring_reads_the_text_once_for_all_its_outputs(site, plan_of, tmp_p
         monkeypatch.setattr(owner, name, recording)
 
     record(type(site.chunks), "checkpoint", 0)
+    record(scratch, "stored_in", 1)
     record(Archive, "_write_rows", 1)
     monitor_logs(site.chunks, site.manifest, RULES, str(tmp_path))
     assert sum("text#" in plan for plan in plans) == 1
@@ -203,10 +196,17 @@ def test_a_large_manifest_is_joined_without_moving_the_text_again(site, plan_of,
     site.spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     site.spark.conf.set(MIN_BLOCK_ROWS, min_block_rows)
     rules = RULES.with_configs({1: RULES})
-    plan = plan_of(extract_messages(with_configs(site.chunks, site.manifest), rules))
+    plan = plan_of(extract_messages(with_configs(site.chunks, site.manifest, rules), rules))
     assert plan.count("ShuffledHashJoin") == 1
-    if_split = ["messages"] if min_block_rows == "100" else []
-    assert plan.count(" Exchange ") == len(["chunks", "manifest", *if_split])
+    assert plan.count(" Exchange ") == len(["chunks", "manifest"])
+
+
+@pytest.mark.parametrize("scan", [extract_messages, assemble_messages])
+def test_messages_that_cross_cuts_add_no_shuffle(spark, plan_of, tiny_blocks, scan):
+    storm = chunk_frame(spark, log(["Traceback:", *["File"] * 3, *["code"] * 4] * 20))
+    messages = scan(storm, RULES)
+    assert "earlier" in plan_of(messages) and plan_of(messages).count(" Exchange ") == 1
+    assert messages.count() == 20
 
 
 def test_the_search_among_the_most_cuts_is_never_inlined(site, plan_of, tiny_blocks):

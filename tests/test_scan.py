@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from logsieve import FilterRule, MatchRule, RuleSet, clean_chunks, extract_messages, number_lines
-from logsieve.operators import assembly
+from logsieve.operators import assembly, cuts
 from logsieve.operators.lines import arrange_chunks, with_chunk_time
 from logsieve.operators.messages import extract_self_dated
-from logsieve.plans.settings import MIN_BLOCK_ROWS, overridden
+from logsieve.plans import blocks
+from logsieve.plans.settings import MIN_BLOCK_ROWS, SHUFFLE_PARTITIONS, overridden
 from tests import brute_force
 from tests.builders import RULES, START, chunk_frame, log, minutes, random_chunks, rows_of
 
@@ -204,6 +205,16 @@ def test_a_runaway_traceback_is_followed_through_many_blocks(spark, tiny_blocks)
     assert uncut == [(1, whole), (len(lines), "error after")]
 
 
+def test_open_messages_are_handed_on_whether_or_not_they_fit_a_summary(spark, monkeypatch):
+    monkeypatch.setattr(cuts, "_TAIL_LINES", 2)
+    chunks = random_chunks(8, {"big": 900, "also big": 300, "small": 5})
+    settings = {MIN_BLOCK_ROWS: "8", SHUFFLE_PARTITIONS: "16"}
+    with overridden(spark, {**settings, "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        monkeypatch.setattr(blocks, "_MIN_PARTITION_ROWS", 1)
+        found = rows_of(extract_messages(chunk_frame(spark, chunks), RULES))
+    assert found == rows_of(brute_force.scan(chunks, RULES))
+
+
 def test_messages_are_joined_across_arrow_batches(spark, any_blocks):
     traceback = ["Traceback:", *["File"] * 4, *["code"] * 5]
     with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):

@@ -81,6 +81,24 @@ def test_a_split_log_gives_the_spans_of_the_whole(marks, block_cuts, batch_cuts,
     assert spans_of(lines) == list(message_spans(marks))
 
 
+@settings(max_examples=300, deadline=None, database=None)
+@given(logs, cuts, cuts, st.integers(1, 6))
+def test_a_summary_holds_the_lines_that_its_block_hands_on(marks, block_cuts, batch_cuts, reach):
+    marks, bounds = [mark._replace(restart=False) for mark in marks], pieces(len(marks), block_cuts)
+    blocks = (as_block(marks[start:stop], FROM_START, n) for n, (start, stop) in enumerate(bounds))
+    texts = pa.array([{"line": str(n)} for n in range(len(marks))], spans.HANDED_LINE)
+    lines = pa.concat_tables(blocks)
+    for name, column in zip(spans.HANDED_LINE.names, texts.flatten()):
+        lines = lines.append_column(name, column)
+    summaries = pa.Table.from_batches(spans.summarize(in_batches(lines, batch_cuts), 99, reach))
+    handed = spans.chain_blocks(summaries)["handed_lines"].to_pylist()
+    for (start, stop), count, tail in zip(bounds, handed, summaries["tail"].to_pylist()):
+        crossing = [first for first, last, _ in message_spans(marks) if first < stop <= last]
+        assert count == stop - max(start, min(crossing, default=stop)) and len(tail) <= reach
+        if 0 < count <= reach:
+            assert [int(one["line"]) for one in tail[-count:]] == list(range(stop - count, stop))
+
+
 def test_the_summary_of_a_storm_does_not_grow_with_it():
     storm = as_block([Mark(1, False, False, False)] * 20_000, FROM_START)
     (summary,) = spans.summarize(storm.to_batches(), depth=16)
