@@ -10,6 +10,7 @@ from logsieve.sources.archive import Archive
 from logsieve.sources.database import Database
 from logsieve.sources.message_store import DatabaseStore, MessageStore
 from logsieve.sources.site import Site
+from logsieve.sources.task_index import TaskIndex
 
 __all__ = [
     "Archive",
@@ -22,6 +23,7 @@ __all__ = [
     "MessageStore",
     "RuleSet",
     "Site",
+    "TaskIndex",
     "build_session",
     "clean_chunks",
     "extract_messages",

@@ -4,22 +4,27 @@ import argparse
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from logsieve import queries, schemas
+from logsieve.analysis.archive_search import search_archive
+from logsieve.jobs.archiving import archived_logs, prune_archive
 from logsieve.jobs.finished_logs import scan_log_folder
 from logsieve.jobs.monitor import monitor_site
+from logsieve.jobs.rejects import replay_rejects
 from logsieve.jobs.reporting import output_totals
-from logsieve.operators.lookup import messages_for_tasks
 from logsieve.session import build_session
 from logsieve.sources.archive import Archive
 from logsieve.sources.database import Database
 from logsieve.sources.message_store import DatabaseStore, MessageStore
 from logsieve.sources.site import Site
 from logsieve.sources.table import Table
+from logsieve.sources.task_index import TaskIndex
 from logsieve.streaming.extraction import monitor_live
+from logsieve.streaming.following import scan_growing_files
 from logsieve.streaming.job import follow, read_stream
 
 AnyTable = TypeVar("AnyTable", bound=Table)
@@ -42,12 +47,21 @@ def watch(spark: SparkSession, given: Namespace) -> DataFrame:
     """Like monitor, for chunks that land in a folder as Parquet files."""
     site, chunks = Site(spark, given.site), read_stream(spark, given.folder, schemas.LOG_CHUNKS)
     database = _database(spark, given)
-    rules = (database or site).catalog.load().with_configs(site.load_configs())
+    rules = site.with_configs((database or site).catalog.load())
     job = monitor_live(chunks, rules, given.output, None, lambda: site.manifest, database)
     follow(job.start(given.every))
     return job.result()
 
 
+def tail(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Scan what has been added to the log files in a folder, while they are being written."""
+    site = Site(spark, given.site)
+    rules = site.load_rules()
+    job = scan_growing_files(spark, given.folder, lambda: site.manifest, rules, given.output)
+    follow(job.start(given.every))
+    return job.result()
+
+
 def post(spark: SparkSession, given: Namespace) -> DataFrame:
     """Store a site's posted messages, and show the refused ones."""
     database = _database(spark, given)
@@ -58,13 +72,30 @@ def post(spark: SparkSession, given: Namespace) -> DataFrame:
     return store.rejects.read()
 
 
+def replay(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Move the rejects that can be repaired to the messages, and show those that remain."""
+    store = MessageStore(spark, given.output)
+    _written(store.rejects)
+    replay_rejects(store, Site(spark, given.site).tasks)
+    return store.rejects.read()
+
+
+def index(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Add Parquet files of messages to a table that is laid out for looking up tasks."""
+    by_task = TaskIndex(spark, given.index)
+    number = by_task.append(spark.read.schema(schemas.MESSAGES).parquet(given.folder), given.label)
+    by_task.merge_recent()
+    return by_task.read_commits(number, number)
+
+
 def lookup(spark: SparkSession, given: Namespace) -> DataFrame:
     """Show the stored messages of some tasks."""
     if given.source.startswith("jdbc:"):
         found = Database(spark, given.source).messages_for_tasks(given.task_ids)
     else:
-        stored = _written(MessageStore(spark, given.source).messages).read()
-        found = messages_for_tasks(stored, given.task_ids)
+        stored = MessageStore(spark, given.source).messages
+        table = stored if stored.exists() else _written(TaskIndex(spark, given.source))
+        found = table.lookup(given.task_ids)
     return found.orderBy("task_id", "message_time")
 
 
@@ -77,6 +108,20 @@ def compact(spark: SparkSession, given: Namespace) -> DataFrame:
     return output_totals(archive, store)
 
 
+def prune(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Drop the old logs of tasks that succeeded, and list the folders that can now be deleted."""
+    site, archive = Site(spark, given.site), _written(Archive(spark, f"{given.output}/archive"))
+    logs = archived_logs(archive, site.manifest)
+    pruning = prune_archive(archive, logs, site.tasks, given.before)
+    return spark.createDataFrame([(path,) for path in pruning.superseded], "superseded STRING")
+
+
+def search(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Search the archive, and trace each line found to its log and task."""
+    archive = _written(Archive(spark, f"{given.output}/archive"))
+    return search_archive(archive, given.patterns, Site(spark, given.site).manifest)
+
+
 def show_log(spark: SparkSession, given: Namespace) -> DataFrame:
     """Show one archived log."""
     archive = _written(Archive(spark, f"{given.output}/archive"))
@@ -104,7 +149,10 @@ def _written(table: AnyTable) -> AnyTable:
 _ARGUMENTS = {
     "site": {"help": "folder of the site's input tables"},
     "output": {"help": "folder of the archive, the messages and the rejects"},
-    "source": {"help": "an output folder, or the JDBC URL of a database with the message table"},
+    "source": {"help": "an output folder, an index, or the JDBC URL of a database"},
+    "index": {"help": "folder of the table by task"},
+    "before": {"type": datetime.fromisoformat, "help": "time by which a task must have ended"},
+    "patterns": {"nargs": "+", "help": "regular expressions, in which case does not matter"},
     "folder": {"help": "folder of incoming files"},
     "name": {"help": "name under which the log is archived"},
     "task_ids": {"type": int, "nargs": "+"},
@@ -122,9 +170,14 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame], list[str]] = {
     monitor: ["site", "output", "--rules", "--database", "--label"],
     scan_folder: ["site", "folder", "output"],
     watch: ["site", "folder", "output", "--every", "--database"],
+    tail: ["site", "folder", "output", "--every"],
     post: ["site", "output", "--label", "--database"],
+    replay: ["site", "output"],
+    index: ["folder", "index", "--label"],
     lookup: ["source", "task_ids"],
     compact: ["output"],
+    prune: ["site", "output", "before"],
+    search: ["site", "output", "patterns"],
     show_log: ["output", "name", "--text"],
     query: ["query", "site"],
 }
@@ -146,4 +199,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if given.save:
         result.write.parquet(given.save)
     else:
-        result.show(given.rows, truncate=80)
+        result.show(given.rows, truncate=False if given.run is prune else 80)

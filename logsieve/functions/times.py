@@ -63,6 +63,11 @@ def time_slot(time: Column, width: timedelta) -> Column:
     return F.call_function("div", micros - F.pmod(micros, step), step)
 
 
+def slot_of(time: datetime, width: timedelta) -> int:
+    """`time_slot` for a single time."""
+    return (time - _EPOCH) // width
+
+
 def slot_start(slot: Column, width: timedelta) -> Column:
     """The time at which a slot of `time_slot` begins."""
     return zoneless(_EPOCH) + slot * F.lit(width)

@@ -1,5 +1,6 @@
 """Archives logs under their file names, which the retries of a task share."""
 
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -32,7 +33,11 @@ def archive_by_name(
     needed = chunks.select(*CHUNK_KEY, "text", *scope_columns(rules))
     written = join_salted(needed, materialize(surviving), ["log_id"])
     by_name = arrange_chunks(written, ["name"], ["opened_at", "log_id", "chunk_seq"])
-    lines = number_lines(by_name, rules).select("name", "line_no", "line")
+    # The first chunk of each log, and of each block, tells the archive which log it is from.
+    is_first = ~F.col("previous.log_id").eqNullSafe(F.col("log_id"))
+    marked = by_name.with_columns(opens=F.when(is_first, F.col("log_id")))
+    log_id = F.col("opens").alias("log_id")
+    lines = number_lines(marked, rules).select("name", "line_no", "line", log_id)
 
     archive = Archive(chunks.sparkSession, f"{output}/archive")
     overwritten = manifest.where(open_mode() == OVERWRITE).select(name)
@@ -40,30 +45,49 @@ def archive_by_name(
     return archive
 
 
+@dataclass(frozen=True)
+class Pruning:
+    """A `report` with a row for each name that had lines, and the folders that are `superseded`."""
+
+    report: DataFrame
+    superseded: list[str]
+
+
 def prune_archive(
-    archive: Archive, logs: DataFrame, tasks: DataFrame, cut_off: datetime, pruned: Archive
-) -> DataFrame:
-    """Copies what is worth keeping of an archive to a new one, and reports on each name.
-
-    `logs` are the manifest rows of the logs that have lines in the archive. A name has `expired` if
-    all its logs belong to tasks that succeeded before the `cut_off`. Its text is left behind, as is
-    all overwritten text. The new archive appears all at once and the old one is not touched, so an
-    interrupted run loses nothing. Once readers have moved on, its owner can delete the old one.
+    archive: Archive, logs: DataFrame, tasks: DataFrame, cut_off: datetime
+) -> Pruning:
+    """Takes the expired names out of an archive, along with all overwritten text.
+
+    `logs` has the `log_file` and `task_id` of the logs that have lines in the archive. A name has
+    `expired` if all its logs belong to tasks that succeeded before the `cut_off`. Only the shards
+    that held such text are written again. Every kept name stays readable throughout, and a rerun
+    finishes an interrupted one. Deleting the superseded folders is left to the archive's owner.
     """
     is_old = (F.col("status") == 0) & (F.col("end_time") < zoneless(cut_off))
     ends = tasks.select("task_id", is_old.alias("is_old"))
     judged = join_salted(logs.select("log_file", "task_id"), ends, ["task_id"], "left")
     expired = F.bool_and(F.col("is_old").eqNullSafe(True)).alias("expired")
-    names = materialize(judged.groupBy(F.col("log_file").alias("name")).agg(expired))
-    kept = join_salted(archive.read(), names.where("expired").select("name"), ["name"], "anti")
-    pruned.append(kept, "pruned")
-
+    verdicts = judged.groupBy(F.col("log_file").alias("name")).agg(expired)
     before = archive.sizes().select("name", F.col("lines").alias("lines_before"))
-    after = pruned.sizes().toDF("name", "lines_after", "chars_after")
-    report = before.join(names, "name", "left").join(after, "name", "left").fillna(False).fillna(0)
-    return report.select(
-        F.col("name").alias("log_file"), "expired", "lines_before", *after.columns[1:]
-    )
+    names = materialize(before.join(verdicts, "name", "left").fillna(False))
+    if not names.where("expired").isEmpty():
+        archive.remove(names.where("expired"))
+    superseded = archive.reclaim()
+
+    after = archive.sizes().toDF("name", "lines_after", "chars_after")
+    report = names.join(after, "name", "left").fillna(0).withColumnRenamed("name", "log_file")
+    columns = ["log_file", "expired", "lines_before", "lines_after", "chars_after"]
+    return Pruning(report.select(columns), superseded)
+
+
+def archived_logs(archive: Archive, manifest: DataFrame) -> DataFrame:
+    """The `log_file` and `task_id` of each log that has lines in the archive, by what it holds.
+
+    A name under which no line tells its log, as in the monitor's archive, is itself the log's id.
+    """
+    lines = archive.read_with_logs().where(F.isnotnull("log_id") | (F.col("line_no") == 1))
+    logs = lines.select("name", F.coalesce("log_id", "name")).toDF("log_file", "log_id")
+    return materialize(logs.distinct().join(manifest.select("log_id", "task_id"), "log_id", "left"))
 
 
 def surviving_logs(manifest: DataFrame) -> DataFrame:

@@ -1,14 +1,12 @@
 """Reads and scans logs that arrive whole, as files."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
-from logsieve.jobs.reporting import report_logs
+from logsieve.jobs.reporting import report_unlisted
 from logsieve.operators.messages import extract_messages
 from logsieve.operators.options import lines_as_chunks, log_tags
 from logsieve.rules import RuleSet
-from logsieve.sources.log_folder import list_logs, read_log_folder
+from logsieve.sources.log_folder import list_logs, read_log_files
 from logsieve.sources.message_store import MessageStore
 
 
@@ -17,9 +15,9 @@ def read_logs(folder: str, manifest: DataFrame, output: str) -> DataFrame:
 
     Files that the manifest lacks keep null tags, and are listed in `unlisted` under `output`.
     """
-    spark = manifest.sparkSession
-    _report_unlisted(list_logs(spark, folder), manifest, output)
-    return read_log_folder(spark, folder, tags=log_tags(manifest))
+    files = list_logs(manifest.sparkSession, folder)
+    report_unlisted(files.join(manifest, "log_id", "anti"), output)
+    return read_log_files(files.join(log_tags(manifest), "log_id", "left"), folder)
 
 
 def scan_log_folder(folder: str, manifest: DataFrame, rules: RuleSet, output: str) -> MessageStore:
@@ -29,32 +27,8 @@ def scan_log_folder(folder: str, manifest: DataFrame, rules: RuleSet, output: st
     changes nothing. Files that the manifest lacks are not scanned but listed in `unlisted`.
     """
     spark = manifest.sparkSession
-    store, logs = MessageStore(spark, output), list_logs(spark, folder)
-    _report_unlisted(logs, manifest, output)
-    store.replace_logs(logs, _scan(read_log_folder(spark, folder), manifest, rules))
+    store, files = MessageStore(spark, output), list_logs(spark, folder)
+    report_unlisted(files.join(manifest, "log_id", "anti"), output)
+    lines = read_log_files(files.join(manifest, "log_id", "semi"), folder)
+    store.replace_logs(files, extract_messages(lines_as_chunks(lines, manifest), rules))
     return store
-
-
-def scan_new_files(
-    folder: str,
-    names: Sequence[str],
-    manifest: DataFrame,
-    rules: RuleSet,
-    store: MessageStore,
-    label: str,
-) -> None:
-    """Like `scan_log_folder` for named files not scanned before, which only need adding."""
-    spark = manifest.sparkSession
-    _report_unlisted(list_logs(spark, folder, names), manifest, store.folder, label)
-    store.append(_scan(read_log_folder(spark, folder, names), manifest, rules), label)
-
-
-def _scan(lines: DataFrame, manifest: DataFrame, rules: RuleSet) -> DataFrame:
-    return extract_messages(lines_as_chunks(lines, manifest), rules)
-
-
-def _report_unlisted(
-    logs: DataFrame, manifest: DataFrame, output: str, label: str | None = None
-) -> None:
-    unlisted = logs.join(manifest, "log_id", "anti")
-    report_logs(unlisted, f"{output}/unlisted", "are missing from the manifest", label)

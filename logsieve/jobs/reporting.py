@@ -57,3 +57,8 @@ def report_logs(logs: DataFrame, path: str, problem: str, label: str | None = No
     if count := report.read_commits(latest, latest).count():
         log.warning("%d logs %s; see %s", count, problem, report.path)
     report.merge_recent()
+
+
+def report_unlisted(logs: DataFrame, output: str, label: str | None = None) -> None:
+    """Lists log files that the manifest lacks in `unlisted` under `output`."""
+    report_logs(logs.select("log_id"), f"{output}/unlisted", "are missing from the manifest", label)

@@ -5,7 +5,7 @@ from copy import copy
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsieve import schemas
@@ -23,6 +23,7 @@ from logsieve.plans.running import add_running, max_before
 from logsieve.plans.scratch import materialize, scratch_folder
 from logsieve.rules import RuleSet
 from logsieve.sources.archive import Archive
+from logsieve.sources.state import KeyedState
 from logsieve.sources.table import Table
 
 # Takes the messages of a run and the run's label, and must skip a label that it has seen.
@@ -39,14 +40,35 @@ class IdleRelease:
     By default that shows only when the log speaks again. If no chunk of a live feed is ever more
     than `max_delay` behind the newest, the other logs' times show it as well. Either way the wall
     clock plays no part, so a replay gives the same messages.
+
+    With a `max_delay`, a log can also be forgotten once it has been silent for `forget_after`,
+    which bounds the state by the logs that are still alive. Should it speak again, it starts at
+    line 1.
     """
 
     after: timedelta
     max_delay: timedelta | None = None
+    forget_after: timedelta | None = None
+
+    def __post_init__(self) -> None:
+        if self.forget_after is not None and self.max_delay is None:
+            raise ValueError("Only a feed with a max_delay tells when a log can be forgotten")
+
+    def expiry(self) -> Column | None:
+        """When a bookmark is due: an open one to be released, and any other to be forgotten."""
+        if self.max_delay is None:
+            return None
+        heard_at = F.col("last.heard_at")
+        expiry = F.when(F.col("last.owed") > 0, heard_at)
+        if self.forget_after is None:
+            return expiry
+        # Whole days keep the number of slots small.
+        next_day = F.date_add((heard_at + F.lit(self.forget_after)).cast("date"), 1)
+        return expiry.otherwise(next_day.cast("timestamp_ntz"))
 
 
 class ResumableScan:
-    """Keeps each log's bookmark in a table under `folder`.
+    """Keeps each log's bookmark in a `KeyedState` under `folder`.
 
     A run writes its outputs first and its bookmarks last, all under the run's label. If it is
     interrupted, repeating it starts from the same bookmarks and writes only what is missing.
@@ -62,8 +84,9 @@ class ResumableScan:
         archive: Archive | None = None,
         idle: IdleRelease | None = None,
     ):
-        self.bookmarks = Table(spark, f"{folder}/bookmarks", BOOKMARKS, key=["log_id"])
-        self.stale = Table(spark, f"{folder}/stale", schemas.LOG_CHUNKS)
+        expires = idle.expiry() if idle else None
+        self.bookmarks = KeyedState(spark, f"{folder}/bookmarks", BOOKMARKS, expires=expires)
+        self.stale = Table(spark, f"{folder}/stale", schemas.LOG_CHUNKS, key=["log_id"])
         self.rules = rules
         self.sink = sink
         self.archive = archive
@@ -77,7 +100,7 @@ class ResumableScan:
 
     def run(self, chunks: DataFrame, label: str) -> None:
         """Scans further chunks. From run to run, each log's chunks must come in order."""
-        if not self.bookmarks.has_commit(label):
+        if not self.bookmarks.has_update(label):
             self._scan(chunks, self._bookmarks_of(chunks), label, None)
 
     def receive(self, chunks: DataFrame, label: str, options: DataFrame | None = None) -> None:
@@ -86,10 +109,11 @@ class ResumableScan:
         With `options`, only the logs listed there are taken, each by its `usedb` and `config_id`,
         and for an archive by whether it is `archived`.
         """
-        if not self.bookmarks.has_commit(label):
+        if not self.bookmarks.has_update(label):
             bookmarks = self._bookmarks_of(chunks)
-            if self.bookmarks.exists() and (stale := stale_chunks(chunks, bookmarks)) is not None:
+            if self.bookmarks.version and (stale := stale_chunks(chunks, bookmarks)) is not None:
                 self.stale.append(stale, label)
+                self.stale.merge_recent()
             self._scan(chunks, bookmarks, label, options)
         if self.idle and self.idle.max_delay is not None:
             (newest,) = chunks.agg(F.max("ingest_time")).first()
@@ -98,14 +122,25 @@ class ResumableScan:
 
     def release(self, label: str, silent_since: datetime | None = None) -> None:
         """Emits the open messages as incomplete: all, or those of logs not heard since a time."""
-        bookmarks = self.bookmarks.read()
-        if silent_since is not None:
-            bookmarks = bookmarks.where(F.col("last.heard_at") < zoneless(silent_since))
-        self._save(release_open_messages(bookmarks), label)
+        if silent_since is None:
+            due = self.bookmarks.read()
+        elif self.bookmarks.expires is None:
+            due = self.bookmarks.read().where(F.col("last.heard_at") < zoneless(silent_since))
+        else:
+            due = self.bookmarks.expiring(silent_since)
+        self._release(due, label, silent_since)
+
+    def release_logs(self, logs: DataFrame, label: str) -> None:
+        """Emits the open message of each `log_id` as incomplete, because that log has ended."""
+        self._release(self.bookmarks.of(logs), label)
+
+    def _release(self, bookmarks: DataFrame, label: str, clock: datetime | None = None) -> None:
+        still_open = materialize(bookmarks.where(F.col("last.owed") > 0))
+        self._save(release_open_messages(still_open), label, clock)
 
     def _bookmarks_of(self, chunks: DataFrame) -> DataFrame:
-        bookmarks = self.bookmarks.read_matching(chunks)
-        return materialize(bookmarks) if self.bookmarks.exists() else bookmarks
+        bookmarks = self.bookmarks.of(chunks)
+        return materialize(bookmarks) if self.bookmarks.version else bookmarks
 
     def _scan(
         self, chunks: DataFrame, bookmarks: DataFrame, label: str, options: DataFrame | None
@@ -122,10 +157,9 @@ class ResumableScan:
             self.archive.for_lines_in(arranged.blocks).append(lines, label)
         self._save(instalment, label)
 
-    def _save(self, instalment: Instalment, label: str) -> None:
+    def _save(self, instalment: Instalment, label: str, clock: datetime | None = None) -> None:
         self.sink(instalment.messages, label)
-        self.bookmarks.upsert(instalment.bookmarks, label)
-        self.bookmarks.merge_recent()
+        self.bookmarks.update(instalment.bookmarks, label, clock)
 
 
 def scan_day_by_day(chunks: DataFrame, rules: RuleSet, output: str) -> Table:
@@ -148,7 +182,7 @@ def scan_day_by_day(chunks: DataFrame, rules: RuleSet, output: str) -> Table:
     scan = ResumableScan(spark, output, rules, store)
     runs = Table(spark, f"{output}/runs", "log_id STRING, last_seq BIGINT")
     for last in runs.commits.all()[-1:]:
-        if not scan.bookmarks.has_commit(last.label):
+        if not scan.bookmarks.has_update(last.label):
             extents = join_salted(chunks, runs.read_commits(last.number, last.number), ["log_id"])
             planned = extents.where(F.col("chunk_seq") <= F.col("last_seq"))
             scan.run(planned.select(chunks.columns), last.label)

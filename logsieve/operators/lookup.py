@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsieve.plans.joins import join_salted
@@ -15,16 +15,26 @@ _MAX_PUSHED_IDS = 1000
 
 
 def messages_for_tasks(messages: DataFrame, tasks: DataFrame | Iterable[int | None]) -> DataFrame:
-    """All messages of the tasks, given as a table with a `task_id` column or as plain ids."""
+    """All messages of the tasks, given as a table with a `task_id` column or as plain ids.
+
+    For a table that the library has written, its own `lookup` reads less.
+    """
     if not isinstance(tasks, DataFrame):
-        ids = sorted({int(task_id) for task_id in tasks if task_id is not None})
-        if len(ids) <= _MAX_PUSHED_IDS:
-            return messages.where(F.col("task_id").isin(ids))
-        tasks = messages.sparkSession.createDataFrame(pa.table({"task_id": ids}))
-    wanted = tasks.select(F.col("task_id").cast(messages.schema["task_id"].dataType)).distinct()
+        tasks = sorted({int(task_id) for task_id in tasks if task_id is not None})
+        if len(tasks) <= _MAX_PUSHED_IDS:
+            return messages.where(F.col("task_id").isin(tasks))
+    task_id = F.col("task_id").cast(messages.schema["task_id"].dataType)
+    wanted = task_table(messages.sparkSession, tasks).select(task_id).distinct()
     return join_salted(messages, wanted, ["task_id"], "semi").select(messages.columns)
 
 
+def task_table(spark: SparkSession, tasks: DataFrame | Iterable[int | None]) -> DataFrame:
+    """Tasks that are given either way, as a table of `task_id`."""
+    if isinstance(tasks, DataFrame):
+        return tasks.select(F.col("task_id").cast("long"))
+    return spark.createDataFrame(pa.table({"task_id": pa.array(list(tasks), pa.int64())}))
+
+
 def group_by_task(messages: DataFrame, page_size: int = 1000) -> DataFrame:
     """Each task's `messages` as an array in order of time, log and line.
 

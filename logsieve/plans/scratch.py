@@ -13,9 +13,14 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder that all executors can reach. It is removed when the application ends."""
+    return own_folder(spark, purpose).path
+
+
+def own_folder(spark: SparkSession, purpose: str) -> Folder:
+    """A `scratch_folder` of which parts can be discarded before the end."""
     folder = _new_folder(spark, purpose)
     folder.create_temporary()
-    return folder.path
+    return folder
 
 
 def passing_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:

@@ -2,7 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logsieve.analysis import audits, estimates, failures, logs, measurements, scans, timelines
+from logsieve.analysis import (
+    audits,
+    estimates,
+    failures,
+    logs,
+    measurements,
+    precedents,
+    scans,
+    timelines,
+)
 from logsieve.operators.messages import accepted, post_messages
 from logsieve.queries.extraction import extract_messages
 from logsieve.sources.site import Site
@@ -97,6 +106,14 @@ def silent_failures(spark: SparkSession, folder: str) -> DataFrame:
     return failures.silent_failures(everything, site.tasks)
 
 
+def similar_past_failures(
+    spark: SparkSession, folder: str, min_similarity: float = 0.25
+) -> DataFrame:
+    """For each task that failed in the logs, the three past failures that are most like it."""
+    site, current = Site(spark, folder), extract_messages(spark, folder)
+    return precedents.similar_past_failures(current, site.messages, site.tasks, 3, min_similarity)
+
+
 def _scanned_and_posted(spark: SparkSession, folder: str) -> DataFrame:
     posted = accepted(post_messages(Site(spark, folder).posts))
     return extract_messages(spark, folder).unionByName(posted)

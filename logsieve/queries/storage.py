@@ -4,26 +4,30 @@ The queries on an SQL database set up its tables, so it must be new. Without a J
 inside this process, which only a local session can use.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsieve import schemas
+from logsieve.analysis.archive_search import search_archive
 from logsieve.functions.times import zoneless
-from logsieve.jobs import finished_logs, maintenance
-from logsieve.jobs.archiving import archive_by_name, prune_archive, surviving_logs
+from logsieve.jobs import finished_logs, maintenance, rejects
+from logsieve.jobs.archiving import archive_by_name, archived_logs, prune_archive
 from logsieve.jobs.monitor import monitor_site
 from logsieve.jobs.resumable import scan_day_by_day
 from logsieve.operators import lookup, messages
 from logsieve.plans.joins import join_salted
-from logsieve.plans.scratch import materialize, passing_folder, scratch_folder
+from logsieve.plans.scratch import own_folder, scratch_folder
 from logsieve.queries.extraction import extract_messages
 from logsieve.sources.archive import Archive
 from logsieve.sources.database import MESSAGE_TABLE, Database
 from logsieve.sources.log_folder import write_log_files
 from logsieve.sources.message_store import DatabaseStore, MessageStore
 from logsieve.sources.site import Site
+from logsieve.sources.task_index import TaskIndex
 
 # Notices from before this time are past their retention, unless the caller names another.
 KEEP_NOTICES_FROM = datetime(2025, 3, 8)
@@ -34,6 +38,12 @@ KEEP_LOGS_FROM = datetime(2025, 3, 26)
 # Posts from this time on go to the database in a load of their own.
 SECOND_LOAD_FROM = datetime(2025, 3, 25)
 
+# The stored messages are indexed in loads that end at these times, and one for the rest.
+LOADS_END_AT = (datetime(2025, 3, 8), datetime(2025, 3, 15))
+
+# Signs of trouble for which the catalog has no rule.
+SEARCHES = ("swap use|nearly full", "volume (amber|birch)", "TEMPÉRATURE [0-9]+")
+
 # What a strict site's message table demands of its rows.
 STRICT_CHECKS = ("task_id IS NOT NULL", "pfw_attempt_id IS NOT NULL", "message_lvl IN (1, 2, 3)")
 
@@ -58,22 +68,28 @@ def scan_log_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def archive_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Archives every log's cleaned text under its name, overwriting or appending by its mode."""
-    site, output = Site(spark, folder), scratch_folder(spark, "archive")
-    archive = archive_by_name(site.chunks, site.manifest, site.load_filters(), output)
+    archive = _archive(Site(spark, folder), scratch_folder(spark, "archive"))
     return archive.read().toDF("log_file", "file_line", "line")
 
 
+def search_log_archive(
+    spark: SparkSession, folder: str, searches: Sequence[str] = SEARCHES
+) -> DataFrame:
+    """Builds the archive, searches all of it, and traces each line found to its log and task."""
+    site = Site(spark, folder)
+    return search_archive(_archive(site, scratch_folder(spark, "archive")), searches, site.manifest)
+
+
 def prune_log_archive(
     spark: SparkSession, folder: str, cut_off: datetime = KEEP_LOGS_FROM
 ) -> DataFrame:
     """Builds the archive, frees the space of old logs of good tasks, and reports on each name."""
-    site = Site(spark, folder)
-    with_text = site.chunks.select("log_id").distinct()
-    logs = materialize(surviving_logs(site.manifest).join(with_text, "log_id"))
-    pruned = Archive(spark, scratch_folder(spark, "pruned"))
-    with passing_folder(spark, "archive") as unpruned:
-        archive = archive_by_name(site.chunks, site.manifest, site.load_filters(), unpruned)
-        return materialize(prune_archive(archive, logs, site.tasks, cut_off, pruned))
+    site, output = Site(spark, folder), own_folder(spark, "archive")
+    archive = _archive(site, output.path)
+    pruning = prune_archive(archive, archived_logs(archive, site.manifest), site.tasks, cut_off)
+    # This run has made the archive, and so it is the owner that may delete from it.
+    output.discard(pruning.superseded)
+    return pruning.report
 
 
 def write_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,10 +108,29 @@ def post_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Stores all scanned and posted messages, and returns those refused, with the reason."""
-    store = _empty_store(spark)
-    posted = messages.post_messages(Site(spark, folder).posts)
-    store.append(extract_messages(spark, folder).unionByName(posted))
-    return store.rejects.read()
+    return _filled_store(Site(spark, folder)).rejects.read()
+
+
+def replay_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Then moves the rejects that can be repaired to the message table, and returns both tables."""
+    site = Site(spark, folder)
+    store = _filled_store(site)
+    rejects.replay_rejects(store, site.tasks)
+    return store.read_both()
+
+
+def index_message_table(
+    spark: SparkSession, folder: str, loads_end_at: Sequence[datetime] = LOADS_END_AT
+) -> DataFrame:
+    """Loads the stored messages into a table by task, and looks the tasks up `after_load` each."""
+    site, index = Site(spark, folder), TaskIndex(spark, scratch_folder(spark, "index"))
+    later = ((F.col("message_time") >= zoneless(end)).cast("int") for end in loads_end_at)
+    load, lookups = sum(later, F.lit(1)), []
+    for number in range(1, len(loads_end_at) + 2):
+        index.append(site.messages.where(load == number), f"load-{number}")
+        found = index.lookup(site.table("task_ids"))
+        lookups.append(found.select(F.lit(number).alias("after_load"), "*"))
+    return reduce(DataFrame.union, lookups)
 
 
 def messages_for_tasks(spark: SparkSession, folder: str) -> DataFrame:
@@ -193,6 +228,10 @@ def _database(spark: SparkSession, url: str | None) -> Database:
     return Database(spark, url) if url else Database.embedded(spark)
 
 
+def _archive(site: Site, output: str) -> Archive:
+    return archive_by_name(site.chunks, site.manifest, site.load_filters(), output)
+
+
 def _log_folder(site: Site) -> str:
     folder = scratch_folder(site.spark, "logs")
     write_log_files(site.table("log_files"), folder)
@@ -203,6 +242,12 @@ def _empty_store(spark: SparkSession) -> MessageStore:
     return MessageStore(spark, scratch_folder(spark, "store"))
 
 
+def _filled_store(site: Site) -> MessageStore:
+    store, posted = _empty_store(site.spark), messages.post_messages(site.posts)
+    store.append(extract_messages(site.spark, site.folder).unionByName(posted))
+    return store
+
+
 def _copied_store(site: Site) -> MessageStore:
     store = _empty_store(site.spark)
     store.messages.append(site.messages)

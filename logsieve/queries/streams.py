@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from logsieve.functions.times import epoch_micros
 from logsieve.jobs.resumable import IdleRelease
 from logsieve.plans.scratch import scratch_folder
+from logsieve.sources.message_store import MessageStore
 from logsieve.sources.site import Site
 from logsieve.streaming import dashboards, extraction
 from logsieve.streaming.archiving import archive_live
+from logsieve.streaming.following import scan_growing_files, scan_landing_files
 from logsieve.streaming.ordering import divert_late_chunks
-from logsieve.streaming.replay import FileReplay, TableReplay, play
+from logsieve.streaming.replay import FileReplay, GrowthReplay, TableReplay, play
 from logsieve.streaming.revision import extract_unordered
 
 IDLE = IdleRelease(after=timedelta(minutes=10))
@@ -36,7 +38,7 @@ def stream_sinks(spark: SparkSession, folder: str) -> DataFrame:
 def stream_monitor_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Like `stream_sinks`, but treats each log by the options and rules it was opened with."""
     site = Site(spark, folder)
-    chunks, rules = _in_log_order(site.chunks), site.load_rules().with_configs(site.load_configs())
+    chunks, rules = _in_log_order(site.chunks), site.with_configs(site.load_rules())
     job = extraction.monitor_live(
         chunks.stream, rules, _output(spark), read_manifest=lambda: site.manifest
     )
@@ -73,12 +75,27 @@ def stream_log_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Watches a folder and scans each finished log once as it lands."""
     site = Site(spark, folder)
     files, rules = FileReplay(site.table("log_files")), site.load_rules()
-    job = extraction.scan_landing_files(
-        spark, files.inbox, lambda: site.manifest, rules, _output(spark)
-    )
+    job = scan_landing_files(spark, files.inbox, lambda: site.manifest, rules, _output(spark))
     return play(job, [files])
 
 
+def stream_growing_logs(spark: SparkSession, folder: str, steps: int = 4) -> DataFrame:
+    """Follows log files while they grow, and stores each message once its last line is there.
+
+    The files grow in `steps` equal parts, and are then declared finished. `stored_round` tells
+    which of those steps, counted from 1, let a message be stored.
+    """
+    site, output = Site(spark, folder), _output(spark)
+    files, rules = GrowthReplay(site.table("log_files"), steps), site.load_rules()
+    messages, stored_round = MessageStore(spark, output).messages, F.lit(1)
+    for step in range(1, steps + 2):
+        files.grow(step)
+        scan_growing_files(spark, files.inbox, lambda: site.manifest, rules, output).catch_up()
+        stored_round += (F.col("commit_no") > messages.commits.last_number()).cast("int")
+    stored = messages.read_commits(1, messages.commits.last_number())
+    return stored.withColumn("stored_round", stored_round).drop("commit_no")
+
+
 def stream_post_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Stores posted messages as they arrive, and returns the stored and the refused together."""
     posts = _by_time(Site(spark, folder).posts)

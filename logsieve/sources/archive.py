@@ -1,18 +1,33 @@
 """The archive of cleaned log text."""
 
+import re
+import uuid
+from collections import defaultdict
+from copy import copy
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logsieve.plans.blocks import Blocks
-from logsieve.plans.joins import splittable
+from logsieve.plans.joins import join_salted, splittable
+from logsieve.plans.scratch import materialize
 from logsieve.plans.settings import min_block_rows, shuffle_partitions
+from logsieve.sources.commits import Commit
+from logsieve.sources.filesystem import Folder
 from logsieve.sources.table import Table
 
+_LINES = "name STRING, line_no BIGINT, line STRING, log_id STRING"
+
 # What a name cannot contain as it is, at the start of a tab-separated line.
 _ESCAPES = {"%": "%25", "\t": "%09", "\n": "%0A", "\N{ZERO WIDTH NO-BREAK SPACE}": "%EF%BB%BF"}
 
+# A subfolder of a commit with newer copies of some of its shards.
+_REWRITE = r"_rewrite\.\d+"
+# Marks a commit once no file that is still read has any of the text that it overwrote.
+_RECLAIMED = "_reclaimed"
+
 # A file's commit, that commit's number of shards, and the file's shard.
-_PLACE = r"/commit=([^/]+)/shards=(\d+)/shard=(\d+)/[^/]+$"
+_PLACE = rf"/commit=([^/]+)/(?:{_REWRITE}/)?shards=(\d+)/shard=(\d+)/[^/]+$"
 
 
 class Archive(Table):
@@ -24,10 +39,12 @@ class Archive(Table):
 
     A name's line numbers start at 1 and are consecutive within a commit. `append` puts its lines
     after those already there, whatever number they start at. `replace` overwrites the given names.
+    Where several logs share a name, a line may be written with the `log_id` that it and the lines
+    after it are from. The id then follows the line number, after a space.
     """
 
     def __init__(self, spark: SparkSession, path: str, blocks: Blocks | None = None):
-        super().__init__(spark, path, "name STRING, line_no BIGINT, line STRING", key=["name"])
+        super().__init__(spark, path, _LINES, key=["name"])
         self._blocks = blocks
 
     def for_lines_in(self, blocks: Blocks) -> "Archive":
@@ -35,18 +52,25 @@ class Archive(Table):
 
         Those have a partition for each shard already, and are written without a shuffle.
         """
-        return Archive(self.spark, self.path, blocks)
+        arranged = copy(self)
+        arranged._blocks = blocks
+        return arranged
 
     def read(self) -> DataFrame:
         """All lines, numbered from 1 within each name."""
-        return self._numbered(F.lit(True))
+        return self.read_with_logs().drop("log_id")
+
+    def read_with_logs(self) -> DataFrame:
+        """`read`, and the `log_id` of the lines that were written with one."""
+        return self._resolved(self.commits.live())
 
     def read_log(self, *names: str) -> DataFrame:
         """The lines archived under one name, or under a few."""
         wanted = F.lit(False)
         for name in map(F.lit, names):
             wanted |= F.col("shard") == _shard(name, F.col("shards"))
-        return self._numbered(wanted & F.col("name").isin(*names))
+        lines = self._resolved(self.commits.live(), wanted & F.col("name").isin(*names))
+        return lines.drop("log_id")
 
     def export_log(self, name: str, folder: str) -> None:
         """Writes one log's bare text to a new folder, as files to be joined in order of name."""
@@ -60,52 +84,148 @@ class Archive(Table):
             .agg(F.count("*").alias("lines"), F.sum(F.length("line")).alias("chars"))
         )
 
-    def merge_recent(self) -> None:
-        """Does nothing: archived text is written once, and again only by `compact`."""
+    def remove(self, names: DataFrame) -> None:
+        """Takes all lines of each `name` out of the archive. Their space is freed by `reclaim`."""
+        self.replace(names, self.spark.read.schema(_LINES).parquet())
+
+    def reclaim(self, min_share: float = 0.0) -> list[str]:
+        """Copies each shard that holds overwritten or removed text, without it. See `superseded`.
+
+        A shard is left alone unless such text is more than `min_share` of it. Each commit's copies
+        appear all at once and read the same as before, so this can be interrupted at any point.
+        """
+        commits = self.commits.live()
+        if replacing := self._replacing(commits):
+            lines = self._read_rows(self._paths([one for one in commits if one < replacing[-1]]))
+            place, size = ["commit", "shards", "shard"], F.sum(F.octet_length("line") + 1)
+            held = materialize(lines.groupBy(*place, "name").agg(size.alias("bytes")))
+            held = materialize(self._marked(held, self._superseding(replacing)))
+            waste = F.sum(F.when(F.col("replaced"), F.col("bytes"))) / F.sum("bytes")
+            wasteful = held.groupBy(place).agg((waste > min_share).alias("worth")).where("worth")
+            # One number for each folder that is read, so no more than Spark lists on the driver.
+            picked = wasteful.groupBy("commit", "shards").agg(F.collect_list("shard")).collect()
+            for commit, shards, numbers in picked:
+                in_commit = F.col("commit") == commit
+                dead = held.where(in_commit & F.col("replaced")).select("name")
+                of_shards = lines.where(in_commit & F.col("shard").isin(numbers))
+                kept = join_salted(of_shards, dead, ["name"], "anti")
+                self._copy_shards(commit, shards, numbers, kept)
+            for commit in replacing if not min_share else ():
+                self.commits.folder.claim(f"commit={commit.name}/{_RECLAIMED}")
+        return self.superseded()
+
+    def superseded(self) -> list[str]:
+        """The folders of text that no new reader opens.
+
+        Their owner can delete them once the readers that started earlier have finished.
+        """
+        live, unused = set(self.commits.live()), []
+        for commit in self.commits.all():
+            for *older, newest in self._copies(self.commits.path_of(commit)).values():
+                unused += older if commit in live else [*older, newest]
+        return unused
+
+    def _commit(self, kind: str, rows: DataFrame, *arguments, **named) -> Commit:
+        if "log_id" not in rows.columns:
+            rows = rows.withColumn("log_id", F.lit(None).cast("string"))
+        return super()._commit(kind, rows, *arguments, **named)
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         return rows
 
-    def _numbered(self, wanted: Column) -> DataFrame:
-        commits = self.commits.live()
-        lines = self._current_rows(commits, wanted)
+    def _replacing(self, commits: list[Commit]) -> list[Commit]:
+        has, replacing = self.commits.folder.has, super()._replacing(commits)
+        return [commit for commit in replacing if not has(f"commit={commit.name}/{_RECLAIMED}")]
+
+    def _resolved(self, commits: list[Commit], wanted: Column | str = "true") -> DataFrame:
+        lines = self._current_rows(commits, lambda rows: rows.where(wanted))
         return (_end_to_end(lines) if len(commits) > 1 else lines).select(self.schema.names)
 
+    def _copy_shards(self, commit: str, shards: int, numbers: list[int], lines: DataFrame) -> None:
+        """Gives some shards of a commit a newer copy. One that is left without lines is empty."""
+        staged = self.commits.folder.below(f"_staged/{uuid.uuid4().hex}")
+        _write_shards(_in_shards(lines, shards), staged.path, shards)
+        for number in numbers:
+            staged.below(f"shards={shards}/shard={number}").create()
+        path = f"{self.path}/commit={commit}"
+        staged.move_to(f"{path}/_rewrite.{len(self._rewrites(path)) + 1:06d}")
+
+    def _rewrites(self, commit_path: str) -> list[str]:
+        names = Folder(self.spark, commit_path).names()
+        return [f"{commit_path}/{name}" for name in names if re.fullmatch(_REWRITE, name)]
+
+    def _copies(self, commit_path: str) -> dict[str, list[str]]:
+        """The folders of each shard of a commit, oldest first."""
+        copies = defaultdict(list)
+        for path in [commit_path, *self._rewrites(commit_path)]:
+            folder = Folder(self.spark, path)
+            for layout in (name for name in folder.names() if name.startswith("shards=")):
+                for shard in folder.below(layout).names():
+                    if shard.startswith("shard="):
+                        copies[shard].append(f"{path}/{layout}/{shard}")
+        return copies
+
+    def _folders_to_read(self, commit_path: str) -> list[str]:
+        if not self._rewrites(commit_path):
+            return [commit_path]
+        return [copies[-1] for copies in self._copies(commit_path).values()]
+
     def _write_rows(self, rows: DataFrame, path: str) -> None:
-        name = F.col("name")
-        for plain, escaped in _ESCAPES.items():
-            name = F.replace(name, F.lit(plain), F.lit(escaped))
-        shards = self._blocks.partitions if self._blocks else shuffle_partitions(self.spark)
-        rows = rows.withColumn("shard", _shard(F.col("name"), F.lit(shards)))
-        if self._blocks is None:
-            # A long log is dealt out to the writing tasks in parts, which all land in its shard.
-            part = F.floor(F.col("line_no") / min_block_rows(self.spark))
-            rows = rows.repartitionById(shards, F.pmod(F.col("shard") + part, shards).cast("int"))
-        (
-            rows.sortWithinPartitions("shard", "name", "line_no")
-            .select("shard", F.concat_ws("\t", name, "line_no", "line"))
-            .write.partitionBy("shard")
-            .text(f"{path}/shards={shards}", lineSep="\n")
-        )
+        if self._blocks:
+            _write_shards(rows, path, self._blocks.partitions)
+        else:
+            shards = shuffle_partitions(self.spark)
+            _write_shards(_in_shards(rows, shards), path, shards)
 
     def _read_rows(self, paths: list[str]) -> DataFrame:
-        records = self.spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
+        folders = [folder for path in paths for folder in self._folders_to_read(path)]
+        records = self.spark.read.text(folders, lineSep="\n", recursiveFileLookup=True)
         path = F.col("_metadata.file_path")
         commit, shards, shard = (F.regexp_extract(path, _PLACE, group) for group in (1, 2, 3))
         fields = F.split("value", "\t", 3)
-        name = F.substring_index("value", "\t", 1)
-        for plain, escaped in reversed(_ESCAPES.items()):
-            name = F.replace(name, F.lit(escaped), F.lit(plain))
+        number = F.substring_index(fields[1], " ", 1)
+        log_id = _unescaped(F.substr(fields[1], F.length(number) + 2))
         return records.select(
-            name.alias("name"),
-            fields[1].cast("long").alias("line_no"),
+            _unescaped(F.substring_index("value", "\t", 1)).alias("name"),
+            number.cast("long").alias("line_no"),
             fields[2].alias("line"),
+            F.when(fields[1].contains(" "), log_id).alias("log_id"),
             commit.alias("commit"),
             shards.cast("int").alias("shards"),
             shard.cast("int").alias("shard"),
         )
 
 
+def _in_shards(lines: DataFrame, shards: int) -> DataFrame:
+    """A partition for each shard, except that a long log is dealt out to several in parts."""
+    part = F.floor(F.col("line_no") / min_block_rows(lines.sparkSession))
+    task = F.pmod(_shard(F.col("name"), F.lit(shards)) + part, shards)
+    return lines.repartitionById(shards, task.cast("int"))
+
+
+def _write_shards(lines: DataFrame, path: str, shards: int) -> None:
+    number = F.concat_ws(" ", "line_no", _escaped(F.col("log_id")))
+    (
+        lines.withColumn("shard", _shard(F.col("name"), F.lit(shards)))
+        .sortWithinPartitions("shard", "name", "line_no")
+        .select("shard", F.concat_ws("\t", _escaped(F.col("name")), number, "line"))
+        .write.partitionBy("shard")
+        .text(f"{path}/shards={shards}", lineSep="\n")
+    )
+
+
+def _escaped(name: Column) -> Column:
+    for plain, escaped in _ESCAPES.items():
+        name = F.replace(name, F.lit(plain), F.lit(escaped))
+    return name
+
+
+def _unescaped(name: Column) -> Column:
+    for plain, escaped in reversed(_ESCAPES.items()):
+        name = F.replace(name, F.lit(escaped), F.lit(plain))
+    return name
+
+
 def _shard(name: Column, shards: Column) -> Column:
     return F.pmod(F.hash(name), shards)
 

@@ -1,23 +1,43 @@
 """The few folder operations that Spark's readers and writers lack, on any Hadoop file system."""
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+LABEL = r"[\w.-]+"
+
+
+def check_label(label: str) -> str:
+    """The label, if it can be part of a folder's name."""
+    if not re.fullmatch(LABEL, label):
+        raise ValueError(f"A label may hold only letters, digits, '_', '.' and '-': {label!r}")
+    return label
+
 
 class Folder:
     """A folder at a path or URI as Spark understands it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark.sparkContext._jvm
+        self._spark, self._jvm, self._is_own = spark, spark.sparkContext._jvm, False
         self._hadoop = self._jvm.org.apache.hadoop
         given = self._hadoop.fs.Path(path)
         self._system = given.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._location = self._system.makeQualified(given)
         self.path: str = self._location.toString()
 
+    @property
+    def uri(self) -> str:
+        """The path with its special characters encoded, as other libraries expect it."""
+        return quote(self.path, safe="/:@")
+
+    def below(self, name: str) -> "Folder":
+        """The folder at a path below this one."""
+        return Folder(self._spark, f"{self.path}/{name}")
+
     def names(self) -> list[str]:
         """The sorted names of its entries. A missing folder has none."""
         if not self._system.exists(self._location):
@@ -56,6 +76,14 @@ class Folder:
             raise FileExistsError(self.path)
         self.create()
         self._system.deleteOnExit(self._location)
+        self._is_own = True
+
+    def discard(self, paths: Iterable[str]) -> None:
+        """Removes parts of a temporary folder early. Only the object that created it may."""
+        for path in map(self._hadoop.fs.Path, paths):
+            if not (self._is_own and path.toString().startswith(f"{self.path}/")):
+                raise PermissionError(f"{path.toString()} is not in a folder that this run made")
+            self._system.delete(path, True)
 
     @contextmanager
     def created_for_now(self) -> Iterator[str]:

@@ -1,140 +1,148 @@
-"""Folders of finished plain-text logs, in which a file's name is its `log_id`."""
+"""Folders of plain-text logs, in which a file's path below the folder is its `log_id`.
 
-import re
-from collections.abc import Sequence
+Tasks find the files and tasks read them, so the list of files is a table like any other and never
+reaches the driver. Subfolders, such as one for each day or job, are walked side by side.
+"""
+
+import math
+from collections.abc import Iterable, Iterator
 from functools import partial
-from urllib.parse import quote, unquote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from logsieve.functions.text import lines_of
-from logsieve.plans.settings import overridden
+from logsieve.plans.scratch import materialize
 from logsieve.sources import plain_files
 from logsieve.sources.filesystem import Folder
 
-# Files up to this size are read as one value, which numbers their lines without any shuffle.
-WHOLE_FILE_BYTES = 8 * 2**20
-
-MAX_FILES_PER_BATCH = 10_000
-
-_FILE_LISTING = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-
-_PATHS_LISTED_DIRECTLY = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+# A file with more bytes to read is read in splits, by several tasks.
+SPLIT_BYTES = 8 * 2**20
 
-_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+_BYTES_PER_TASK = 128 * 2**20
+# Opening a file takes about as long as reading this much of it.
+_OPENING_BYTES = 2**16
+# Each lister goes through the names in the top folder.
+_MAX_LISTERS = 64
 
 
-def write_log_files(files: DataFrame, folder: str) -> int:
+def write_log_files(files: DataFrame, folder: str, append: bool = False) -> int:
     """Restores collected logs, byte for byte, as a folder of files. Returns how many there were.
 
-    Rows whose `file_text` is null stand for unreadable files and are skipped.
+    Rows whose `file_text` is null stand for unreadable files and are skipped. With `append`, a file
+    that holds the beginning of its text already is given the rest.
     """
     target = Folder(files.sparkSession, folder)
     target.create()
-    write = partial(plain_files.write_files, folder_uri=quote(target.path, safe="/:@"))
+    write = plain_files.extend_files if append else plain_files.write_files
     readable = files.where(F.isnotnull("file_text")).select("log_id", "file_text")
-    return readable.mapInArrow(write, "files BIGINT").agg(F.sum("files")).first()[0] or 0
+    written = readable.mapInArrow(partial(write, folder_uri=target.uri), "files BIGINT")
+    return written.agg(F.sum("files")).first()[0] or 0
 
 
-def list_logs(spark: SparkSession, folder: str, names: Sequence[str] | None = None) -> DataFrame:
-    """The `log_id` of each file, or of the named ones, even if it is empty. No file is opened."""
-    if names is None:
-        names = [name for name in Folder(spark, folder).names() if not name.startswith(("_", "."))]
-    files = spark.createDataFrame(pa.table({"name": pa.array(names, pa.string())}))
-    return files.select(_log_id(F.col("name")).alias("log_id"))
+def listers(spark: SparkSession) -> int:
+    """The number of tasks that share the listing of a folder."""
+    return min(spark.sparkContext.defaultParallelism, _MAX_LISTERS)
 
 
-def watch_log_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream that has a batch whenever files land, with at most `MAX_FILES_PER_BATCH` of them."""
-    # A finished log may be moved in long after it was last written to.
-    options = {"maxFilesPerTrigger": MAX_FILES_PER_BATCH, "maxFileAge": "36500d"}
-    return spark.readStream.load(folder, "binaryFile", _FILE_LISTING, **options).select("path")
+def list_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each file's `log_id`, `path` and `size` as of now, even if it is empty. None is opened.
 
+    It is `finished` if its folder or one above it holds a `plain_files.FINISHED_MARK`. Names that
+    begin with a dot or an underscore are passed over.
+    """
+    list_share = partial(plain_files.list_files, Folder(spark, folder).uri, shares=listers(spark))
 
-def landed_files(spark: SparkSession, checkpoint: str, batch_id: int) -> list[str]:
-    """The names of the files in one batch of `watch_log_folder`.
+    def list_shares(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for share in batch["id"].to_pylist():
+                yield from list_share(share)
 
-    They come from the stream's own record in its checkpoint, since an empty file gives no row.
-    """
-    record = f"{checkpoint}/sources/0/{batch_id}{{,.compact}}"
-    entries = spark.read.schema("path STRING, batchId BIGINT").json(record)
-    paths = entries.where(F.col("batchId") == batch_id).select("path").collect()
-    return [unquote(row.path.rpartition("/")[2]) for row in paths]
+    shares = spark.range(list_share.keywords["shares"], numPartitions=listers(spark))
+    return materialize(shares.mapInArrow(list_shares, from_arrow_schema(plain_files.LISTED)))
 
 
-def read_log_folder(
-    spark: SparkSession,
-    folder: str,
-    names: Sequence[str] | None = None,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
-    tags: DataFrame | None = None,
-) -> DataFrame:
-    """One row for each line of all files, or of the named ones: `log_id`, `chunk_seq` and `text`.
+def read_log_files(files: DataFrame, folder: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """One row for each line of the `files` from `list_logs`: `log_id`, `chunk_seq` and `text`.
 
     Only line feeds end a line, and `chunk_seq` counts from 1. Bytes that are not UTF-8 become
-    U+FFFD. Large files are read in splits, with the same result. The other columns of `tags`, a
-    table with a row per `log_id`, are added while there is still one row for each file or split.
+    U+FFFD. Files that end in .bz2, .gz, .lz4 or .zst are decompressed. Further columns of `files`
+    are handed on to their lines. No text is shuffled.
     """
-    paths = [folder] if names is None else [f"{folder}/{_without_globs(name)}" for name in names]
-    # Spark would start a task for each named file just to ask for its size.
-    with overridden(spark, {_PATHS_LISTED_DIRECTLY: str(MAX_FILES_PER_BATCH)}):
-        whole = spark.read.text(paths, wholetext=True)
-        by_line = spark.read.text(paths, lineSep="\n")
-    # Spark reports the name as it would stand in a URI, which is a second encoding.
-    log_id = _log_id(_decoded(F.col("_metadata.file_name"))).alias("log_id")
-    size, split_start = F.col("_metadata.file_size"), F.col("_metadata.file_block_start")
-    small = whole.where(size <= whole_file_bytes).select(log_id, "value")
-    large = by_line.where(size > whole_file_bytes)
-    large = large.select(log_id, "value", size, split_start.alias("split_start"))
-    lines = _lines_of_whole_files(_tagged(small, tags)), _lines_of_splits(large, tags)
-    columns = ["log_id", "chunk_seq", "text", *(tags.drop("log_id").columns if tags else [])]
-    return DataFrame.union(*(part.select(columns) for part in lines))
-
-
-def _without_globs(name: str) -> str:
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name)
+    zero = F.lit(0).cast("long")
+    whole = files.withColumns({"position": zero, "lines": zero, "finished": F.lit(True)})
+    return lines_in(read_new_text(whole, folder, split_bytes))
 
 
-def _decoded(name: Column) -> Column:
-    return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
-
-
-def _log_id(name: Column) -> Column:
-    return F.when(name == plain_files.EMPTY_NAME, "").otherwise(_decoded(name))
+def read_new_text(files: DataFrame, folder: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """Reads each file from the byte `position`, before which it has so many `lines`, to its `size`.
 
+    Gives it one or more rows, each with a `text` of `count` whole lines and with the `position` and
+    `lines` after that text. A last line without a line feed waits until the file is `finished`.
+    """
+    uri = Folder(files.sparkSession, folder).uri
+    unread = F.col("size") - F.col("position")
+    is_large = (unread > split_bytes) & ~F.col("path").rlike(plain_files.COMPRESSED)
+    cost, any_large = files.agg(F.sum(unread + _OPENING_BYTES), F.bool_or(is_large)).first()
+
+    ranges = files.withColumns({"start": F.col("position"), "end": F.col("size")})
+    if any_large:
+        splits = _splits(ranges.where(is_large), uri, split_bytes, _tasks_for(files, cost))
+        ranges = ranges.where(~is_large).unionByName(materialize(splits))
+    ranges = ranges.withColumn("final", F.col("finished") & (F.col("end") == F.col("size")))
+    schema = StructType([*ranges.schema, *from_arrow_schema(plain_files.READ)])
+    texts = ranges.repartition(_tasks_for(files, cost), "path", "start").mapInArrow(
+        partial(plain_files.read_ranges, folder_uri=uri), schema
+    )
+    lines = F.col("lines") + F.col("earlier") + F.col("count")
+    moved = texts.withColumns({"position": F.col("reached"), "lines": lines})
+    return moved.drop("start", "end", "final", "earlier", "reached")
 
-def _tagged(rows: DataFrame, tags: DataFrame | None) -> DataFrame:
-    return rows if tags is None else rows.join(tags, "log_id", "left")
 
+def lines_in(texts: DataFrame) -> DataFrame:
+    """The result of `read_new_text` as `read_log_files` describes it."""
+    tags = texts.drop(*plain_files.LISTED.names, "position", "lines", "count", "text").columns
+    parts = lines_of(F.make_valid_utf8(F.col("text").cast("string")))
+    each = F.posexplode(F.slice(parts, 1, F.col("count").cast("int"))).alias("place", "text")
+    first = (F.col("lines") - F.col("count") + 1).alias("first")
+    lines = texts.select("log_id", first, *tags, each)
+    chunk_seq = (F.col("first") + F.col("place")).alias("chunk_seq")
+    return lines.select("log_id", chunk_seq, "text", *tags)
 
-def _lines_of_whole_files(files: DataFrame) -> DataFrame:
-    text = F.col("value")
-    unterminated = F.when(text.endswith("\n"), F.left(text, F.length(text) - 1)).otherwise(text)
-    valid = files.where(text != "").withColumn("value", F.make_valid_utf8(text))
-    lines = valid.select("*", F.posexplode(lines_of(unterminated)).alias("position", "text"))
-    return lines.withColumn("chunk_seq", F.col("position").cast("long") + 1)
 
+def _splits(ranges: DataFrame, uri: str, split_bytes: int, tasks: int) -> DataFrame:
+    """Cuts ranges into splits that each begin with a line and know its number.
 
-def _lines_of_splits(lines: DataFrame, tags: DataFrame | None) -> DataFrame:
-    """Numbers lines within their split, and adds the number of lines in the earlier splits."""
-    split = ["log_id", "split_start"]
-    extents = lines.groupBy(split).agg(
-        F.count("*").alias("lines"),
-        F.sum(F.octet_length("value") + 1).alias("bytes"),
-        F.max("file_size").alias("file_size"),
+    A first pass counts the line feeds of all splits in parallel. A line belongs to the split that
+    holds its line feed.
+    """
+    count_feeds = partial(plain_files.count_line_feeds, folder_uri=uri)
+
+    @F.arrow_udf("count BIGINT, after BIGINT")
+    def line_feeds(paths: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+        return count_feeds(paths, starts, ends)
+
+    start, size = F.col("start"), F.col("size")
+    counted = (
+        ranges.withColumn("start", F.explode(F.sequence(start, size - 1, F.lit(split_bytes))))
+        .withColumn("end", F.least(start + split_bytes, size))
+        .repartition(tasks, "path", "start")
+        .withColumn("feeds", line_feeds("path", "start", "end"))
     )
-    file = Window.partitionBy("log_id")
-    # The line reader drops a leading byte order mark, which shows as bytes unaccounted for.
-    offsets = extents.select(
-        *split,
-        (F.sum("lines").over(file.orderBy("split_start")) - F.col("lines")).alias("lines_before"),
-        (F.col("file_size") > F.sum("bytes").over(file)).alias("had_mark"),
+    earlier = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    placed = counted.withColumns(
+        {
+            "start": F.coalesce(F.max("feeds.after").over(earlier), "position"),
+            "lines": F.col("lines") + F.coalesce(F.sum("feeds.count").over(earlier), F.lit(0)),
+        }
     )
-    in_split = F.row_number().over(Window.partitionBy(split).orderBy("read_order"))
-    in_order = lines.withColumn("read_order", F.monotonically_increasing_id())
-    placed = in_order.join(_tagged(offsets, tags), split)
-    numbered = placed.withColumn("chunk_seq", F.col("lines_before") + in_split)
-    mark = F.when(F.col("had_mark") & (F.col("chunk_seq") == 1), _BYTE_ORDER_MARK).otherwise("")
-    return numbered.withColumn("text", F.concat(mark, F.make_valid_utf8("value")))
+    return placed.where((F.col("feeds.count") > 0) | (F.col("end") == size)).drop("feeds")
+
+
+def _tasks_for(files: DataFrame, cost: int | None) -> int:
+    """Enough tasks to keep all cores busy and each task small, but no more than there are files."""
+    cores, cost = files.sparkSession.sparkContext.defaultParallelism, cost or 1
+    return math.ceil(max(cost / _BYTES_PER_TASK, min(cores, cost / _OPENING_BYTES)))

@@ -11,11 +11,7 @@ from logsieve.schemas import MESSAGE_KEY
 from logsieve.sources.database import Database
 from logsieve.sources.message_load import REFUSED_MESSAGES, load_messages
 from logsieve.sources.table import Table
-
-
-def message_table(spark: SparkSession, path: str) -> Table:
-    """A table of messages in which a log's rows can be replaced together."""
-    return Table(spark, path, schemas.MESSAGES, key=["log_id"])
+from logsieve.sources.task_index import MessageTable
 
 
 class MessageStore:
@@ -26,8 +22,13 @@ class MessageStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        self.messages = message_table(spark, f"{folder}/messages")
+        self.messages = MessageTable(spark, f"{folder}/messages")
         self.rejects = Table(spark, f"{folder}/rejects", schemas.REJECTED_MESSAGES, key=["log_id"])
+        self.tables = (self.messages, self.rejects)
+
+    def read_both(self) -> DataFrame:
+        """The rows of both tables. Those of `messages` have no `reject_reason`."""
+        return self.messages.read().unionByName(self.rejects.read(), allowMissingColumns=True)
 
     def append(self, candidates: DataFrame, label: str | None = None) -> int:
         """Adds the messages to the stored ones, and returns the number of their commit."""

@@ -1,10 +1,17 @@
-"""Writes whole texts as files from inside tasks, which Spark's text writer cannot do unchanged."""
+"""Lists, reads and writes plain files from inside tasks, on any file system that Arrow can open.
 
+Spark's own text source lists all files on the driver, passes over empty ones, and cannot begin at a
+given byte. Its writer cannot give a text back unchanged.
+"""
+
+import os
 import re
 import sys
 import uuid
+import zlib
 from collections.abc import Iterable, Iterator
-from urllib.parse import quote
+from itertools import islice
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -13,16 +20,90 @@ from pyspark import cloudpickle
 # Send these functions along with the tasks, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Spark would take such a file for hidden, unfinished or compressed.
+# A file of this name declares that the logs in its folder, and below it, will not grow any more.
+FINISHED_MARK = "_FINISHED"
+
+LISTED = pa.schema(
+    [("log_id", pa.string()), ("path", pa.string()), ("size", pa.int64()), ("finished", pa.bool_())]
+)
+READ = pa.schema(
+    [("text", pa.binary()), *((name, pa.int64()) for name in ("earlier", "count", "reached"))]
+)
+
+COMPRESSED = r"\.(?:bz2|gz|lz4|zst)$"
+
+# A reader would take such a file for hidden, unfinished or compressed.
 _MISLEADING = re.compile(r"^[._]|\.(?=(?:_COPYING_|bz2|deflate|gz|gzip|lz4|snappy|zstd?)$)")
+_HIDDEN = re.compile(r"^[._]|\._COPYING_$")
+_EMPTY_NAME = "%"
 
-EMPTY_NAME = "%"
+_LISTED_PER_BATCH = 10_000
+_BYTES_PER_BATCH = 8 * 2**20
 
 
 def file_name(log_id: str) -> str:
     """The id, percent-encoded as far as a file's name requires."""
     encoded = _MISLEADING.sub(lambda sign: f"%{ord(sign[0]):02X}", quote(log_id, safe=""))
-    return encoded or EMPTY_NAME
+    return encoded or _EMPTY_NAME
+
+
+def list_files(folder_uri: str, share: int, shares: int) -> Iterator[pa.RecordBatch]:
+    """One share of the `LISTED` files below a folder. Its own entries are shared out by name."""
+    system, root = _open(folder_uri)
+
+    def walk(prefix: str, finished: bool) -> Iterator[dict]:
+        # The mark is looked for first, so that the sizes found after it are final.
+        finished = finished or system.get_file_info(f"{root}/{prefix}{FINISHED_MARK}").is_file
+        for name, info in _entries(system, f"{root}/{prefix}"):
+            if _HIDDEN.search(name) or not (prefix or zlib.crc32(name.encode()) % shares == share):
+                continue
+            path = prefix + name
+            info = info or system.get_file_info(f"{root}/{path}")
+            if info.type == fs.FileType.Directory:
+                yield from walk(f"{path}/", finished)
+            elif info.is_file:
+                log_id = "" if path == _EMPTY_NAME else unquote(path)
+                yield {"log_id": log_id, "path": path, "size": info.size, "finished": finished}
+
+    files = walk("", False)
+    while listed := list(islice(files, _LISTED_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(listed, LISTED)
+
+
+def count_line_feeds(
+    paths: pa.Array, starts: pa.Array, ends: pa.Array, folder_uri: str
+) -> pa.Array:
+    """For each range of bytes, its `count` of line feeds and the place `after` the last, if any."""
+    system, root = _open(folder_uri)
+    found = []
+    for path, start, end in zip(paths.to_pylist(), starts.to_pylist(), ends.to_pylist()):
+        text = _read(system, f"{root}/{path}", start, end)
+        found.append((text.count(b"\n"), start + text.rfind(b"\n") + 1 if b"\n" in text else None))
+    return pa.array(found, pa.struct([("count", pa.int64()), ("after", pa.int64())]))
+
+
+def read_ranges(batches: Iterable[pa.RecordBatch], folder_uri: str) -> Iterator[pa.RecordBatch]:
+    """Adds the columns of `READ` to rows that name a `path` and its bytes from `start` to `end`.
+
+    The `text` has `count` lines and ends with the range's last line feed, unless the range is
+    `final`. It has `reached` so far into the file. A compressed file gives several rows, each with
+    the number of lines in the `earlier` ones, and no text until it is final.
+    """
+    system, root = _open(folder_uri)
+    for batch in batches:
+        rows, pieces, held = [], [], 0
+        for row, asked in enumerate(batch.select(["path", "start", "end", "final"]).to_pylist()):
+            earlier = 0
+            for text, reached in _whole_lines(system, root, **asked):
+                count = text.count(b"\n") + (text[-1:] not in (b"", b"\n"))
+                rows.append(row)
+                pieces.append((text, earlier, count, reached))
+                earlier, held = earlier + count, held + len(text)
+                if held >= _BYTES_PER_BATCH:
+                    yield _with_pieces(batch, rows, pieces)
+                    rows, pieces, held = [], [], 0
+        if rows:
+            yield _with_pieces(batch, rows, pieces)
 
 
 def write_files(batches: Iterable[pa.RecordBatch], folder_uri: str) -> Iterator[pa.RecordBatch]:
@@ -30,7 +111,7 @@ def write_files(batches: Iterable[pa.RecordBatch], folder_uri: str) -> Iterator[
 
     A file gets its name only once it is whole, so a retried task or a watching stream is safe.
     """
-    system, folder = fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", folder_uri))
+    system, folder = _open(folder_uri)
     for batch in batches:
         for log_id, text in zip(batch["log_id"].to_pylist(), batch["file_text"]):
             hidden = f"{folder}/.{uuid.uuid4().hex}"
@@ -38,3 +119,59 @@ def write_files(batches: Iterable[pa.RecordBatch], folder_uri: str) -> Iterator[
                 stream.write(text.as_buffer())
             system.move(hidden, f"{folder}/{file_name(log_id)}")
         yield pa.record_batch({"files": [len(batch)]})
+
+
+def extend_files(batches: Iterable[pa.RecordBatch], folder_uri: str) -> Iterator[pa.RecordBatch]:
+    """Like `write_files`, but appends to each file the part of its text that it does not have."""
+    system, folder = _open(folder_uri)
+    for batch in batches:
+        for log_id, text in zip(batch["log_id"].to_pylist(), batch["file_text"]):
+            path = f"{folder}/{file_name(log_id)}"
+            written = system.get_file_info(path).size or 0
+            with system.open_append_stream(path, compression=None) as stream:
+                stream.write(text.as_buffer()[written:])
+        yield pa.record_batch({"files": [len(batch)]})
+
+
+def _open(folder_uri: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", folder_uri))
+
+
+def _entries(system: fs.FileSystem, folder: str) -> Iterator[tuple[str, fs.FileInfo | None]]:
+    """The names in a folder. Their details come along only where that costs nothing."""
+    if isinstance(system, fs.LocalFileSystem):
+        with os.scandir(folder) as entries:
+            yield from ((entry.name, None) for entry in entries)
+    else:
+        for info in system.get_file_info(fs.FileSelector(folder)):
+            yield info.base_name, info
+
+
+def _read(system: fs.FileSystem, path: str, start: int, end: int) -> bytes:
+    if start == end:
+        return b""
+    with system.open_input_file(path) as file:
+        return file.read_at(end - start, start)
+
+
+def _whole_lines(
+    system: fs.FileSystem, root: str, path: str, start: int, end: int, final: bool
+) -> Iterator[tuple[bytes, int]]:
+    if not re.search(COMPRESSED, path):
+        text = _read(system, f"{root}/{path}", start, end)
+        text = text if final else text[: text.rfind(b"\n") + 1]
+        yield text, start + len(text)
+    elif final and start < end:
+        rest = b""
+        with system.open_input_stream(f"{root}/{path}") as stream:
+            while block := stream.read(_BYTES_PER_BATCH):
+                lines, feed, rest = (rest + block).rpartition(b"\n")
+                yield lines + feed, end
+        yield rest, end
+    else:
+        yield b"", start
+
+
+def _with_pieces(batch: pa.RecordBatch, rows: list[int], pieces: list[tuple]) -> pa.RecordBatch:
+    added = pa.array(pieces, pa.struct(READ)).flatten()
+    return pa.record_batch([*batch.take(rows).columns, *added], [*batch.schema.names, *READ.names])

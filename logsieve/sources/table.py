@@ -2,24 +2,28 @@
 
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logsieve.plans.joins import join_salted
-from logsieve.sources.commits import Commit, Commits, check_label
-from logsieve.sources.filesystem import Folder
+from logsieve.plans.keys import Keys
+from logsieve.sources.commits import Commit, Commits
+from logsieve.sources.filesystem import Folder, check_label
 
 log = logging.getLogger(__name__)
 
 # This many commits of similar age are merged into one.
 _COMMITS_PER_MERGE = 16
 
-# Up to this many values become a filter that reaches the files. More are joined.
-_MAX_PUSHED_VALUES = 10_000
+Choice = Callable[[DataFrame], DataFrame]
+
+
+def _everything(rows: DataFrame) -> DataFrame:
+    return rows
 
 
 class Table:
@@ -28,13 +32,15 @@ class Table:
     A commit is written out of sight and then renamed into place. Stored files are never changed or
     removed: a commit that replaces rows only records their `key`, and `read` leaves them out. Rows
     with a null key are never replaced. A commit writes only its own rows. Older ones are rewritten
-    only by `compact` and `merge_recent`.
+    only by `rewrite`, `compact` and `merge_recent`.
 
     A commit is skipped if the table already has one with the same `label`, which makes a repeated
     run or micro-batch harmless. Jobs may append at the same time, but a commit of any other kind
     fails if the table has changed while it was being written.
     """
 
+    _partition_columns = "commit STRING"
+
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = ()):
         self.spark = spark
         self.schema = StructType.fromDDL(schema)
@@ -44,23 +50,23 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current rows. Later commits do not change what this DataFrame returns."""
-        return self._current_rows(self.commits.live()).select(self.schema.names)
+        return self._resolved(self.commits.live())
 
     def read_matching(self, rows: DataFrame) -> DataFrame:
-        """The current rows whose first key column, a string, has a value that occurs in `rows`.
+        """The current rows whose first key column has a value that occurs in `rows`.
 
-        Merged commits are sorted by key, so for a few values most of their pages are skipped.
+        No other row is shuffled. Merged commits are sorted by key, so for a few values most of
+        their pages are skipped.
         """
         if not self.exists():
             return self.read()
-        name = self.key[0]
-        values = rows.select(name).dropna().distinct()
-        listed = values.limit(_MAX_PUSHED_VALUES + 1).toArrow()[name].to_pylist()
-        if len(listed) > _MAX_PUSHED_VALUES:
-            return join_salted(self.read(), values, [name], "semi")
-        literals = ", ".join(f"STRING(X'{value.encode().hex()}')" for value in listed) or "NULL"
-        wanted = F.expr(f"`{name}` IN ({literals})")
-        return self._current_rows(self.commits.live(), wanted).select(self.schema.names)
+        pick = Keys(rows, self.key[0]).pick
+        return self._current_rows(self.commits.live(), pick, pick).select(self.schema.names)
+
+    def read_labelled(self, label: str) -> DataFrame:
+        """The rows that the commit with a label added, as they were written."""
+        commit = self.commits.labelled(label)
+        return self._read_rows(self._paths([commit])).select(self.schema.names)
 
     def read_commits(self, first: int, last: int) -> DataFrame:
         """The rows that a range of commits added, as they were written, and their `commit_no`."""
@@ -89,10 +95,15 @@ class Table:
         """Removes the stored rows that have any of the keys, and adds the rows."""
         self._commit("replace", rows, label, keys.select(self.key).distinct())
 
-    def compact(self) -> None:
-        """Writes all current rows as one commit. The files of earlier ones are not read again."""
+    def rewrite(self, change: Choice, label: str | None = None) -> None:
+        """Puts what `change` makes of all rows in their place. No earlier file is read again."""
         based_on = self.commits.last_number()
-        self._commit("snapshot", self._clustered(self.read()), None, based_on=based_on)
+        rows = change(self._resolved(self.commits.live()))
+        self._commit("snapshot", self._clustered(rows), label, based_on=based_on)
+
+    def compact(self) -> None:
+        """Writes all current rows as one commit."""
+        self.rewrite(_everything)
 
     def merge_recent(self) -> None:
         """Merges the latest commits once there are many of them, as a stream does after each batch.
@@ -105,7 +116,7 @@ class Table:
         spans = [commit.number - commit.since + 1 for commit in recent]
         if len(recent) < _COMMITS_PER_MERGE or spans[0] >= _COMMITS_PER_MERGE * spans[-1]:
             return
-        rows = self._clustered(self._current_rows(recent).select(self.schema.names))
+        rows = self._clustered(self._resolved(recent))
         keys = self._superseding([commit for commit in recent if commit != live[0]])
         label = f"{recent[0].since}.{uuid.uuid4().hex}"
         self._commit("merge", rows, label, keys.select(self.key).distinct(), live[-1].number)
@@ -116,7 +127,7 @@ class Table:
 
     def _read_rows(self, paths: list[str]) -> DataFrame:
         """The rows in the given commits' folders, with the name of their `commit`."""
-        reader = self.spark.read.schema(StructType(self.schema.fields[:]).add("commit", "string"))
+        reader = self.spark.read.schema(f"{self.schema.toDDL()}, {self._partition_columns}")
         return reader.option("basePath", self.path).parquet(*paths) if paths else reader.parquet()
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
@@ -126,16 +137,29 @@ class Table:
     def _paths(self, commits: list[Commit], *kinds: str) -> list[str]:
         return [self.commits.path_of(one) for one in commits if not kinds or one.kind in kinds]
 
-    def _current_rows(self, commits: list[Commit], wanted: Column | None = None) -> DataFrame:
-        rows = self._read_rows(self._paths(commits))
-        if wanted is not None:
-            rows = rows.where(wanted)
-        if all(commit.kind == "append" for commit in commits[1:]):
+    def _resolved(self, commits: list[Commit]) -> DataFrame:
+        """The rows that one commit would have to hold to stand for these."""
+        return self._current_rows(commits).select(self.schema.names)
+
+    def _current_rows(
+        self, commits: list[Commit], pick: Choice = _everything, pick_keys: Choice = _everything
+    ) -> DataFrame:
+        """The rows that no later commit has replaced. Only what is picked is joined for that."""
+        replacing = self._replacing(commits)
+        rows = pick(self._read_rows(self._paths(commits)))
+        if not replacing:
             return rows
-        valid_from = F.max("commit").alias("valid_from")
-        renewed = self._superseding(commits[1:]).groupBy(self.key).agg(valid_from)
-        marked = join_salted(rows, renewed, self.key, "left")
-        return marked.where(F.isnull("valid_from") | (F.col("commit") >= F.col("valid_from")))
+        return self._marked(rows, pick_keys(self._superseding(replacing))).where("NOT replaced")
+
+    def _replacing(self, commits: list[Commit]) -> list[Commit]:
+        """Those of the commits that may have replaced rows in the files of earlier ones."""
+        return [commit for commit in commits[1:] if commit.kind != "append"]
+
+    def _marked(self, rows: DataFrame, superseding: DataFrame) -> DataFrame:
+        """Adds whether each row's key has been `replaced` since its `commit`."""
+        renewed = superseding.groupBy(self.key).agg(F.max("commit").alias("valid_from"))
+        replaced = (F.col("commit") < F.col("valid_from")).eqNullSafe(True)
+        return join_salted(rows, renewed, self.key, "left").withColumn("replaced", replaced)
 
     def _superseding(self, commits: list[Commit]) -> DataFrame:
         """The keys whose older rows each `commit` replaces."""

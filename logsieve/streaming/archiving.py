@@ -19,7 +19,7 @@ from logsieve.plans.running import sum_before, with_running
 from logsieve.plans.scratch import materialize
 from logsieve.rules import RuleSet
 from logsieve.sources.archive import Archive
-from logsieve.sources.table import Table
+from logsieve.sources.state import KeyedState
 from logsieve.streaming.job import StreamJob, for_each_batch
 
 # The shards of up to this many logs are picked out. More would cover most shards anyway.
@@ -32,18 +32,17 @@ class LiveArchive:
     def __init__(self, spark: SparkSession, output: str):
         self.output = output
         self.text = Archive(spark, f"{output}/text")
-        self.openings = Table(spark, f"{output}/openings", schemas.LOG_MANIFEST, key=["log_id"])
-        schema = "log_id STRING, written_seq BIGINT"
-        self.written = Table(spark, f"{output}/written", schema, key=["log_id"])
+        self.openings = KeyedState(spark, f"{output}/openings", schemas.LOG_MANIFEST)
+        self.written = KeyedState(spark, f"{output}/written", "log_id STRING, written_seq BIGINT")
 
     def receive(self, openings: DataFrame, chunks: DataFrame, rules: RuleSet, label: str) -> None:
         """Adds manifest rows and chunks. A log's chunks come in order, after its opening."""
-        if self.written.has_commit(label):
+        if self.written.has_update(label):
             return
         report_refused(openings, self.output, label)
-        self.openings.upsert(openings.where(has_valid_mode() & F.isnotnull("log_file")), label)
-        opened = self.openings.read_matching(chunks).select("log_id")
-        logs = materialize(opened.join(self.written.read_matching(chunks), "log_id", "left"))
+        self.openings.update(openings.where(has_valid_mode() & F.isnotnull("log_file")), label)
+        opened = self.openings.of(chunks).select("log_id")
+        logs = materialize(opened.join(self.written.of(chunks), "log_id", "left"))
 
         is_new = F.isnull("written_seq") | (F.col("chunk_seq") > F.col("written_seq"))
         fresh = arrange_chunks(chunks).join(logs).where(is_new)
@@ -51,9 +50,7 @@ class LiveArchive:
         self.text.for_lines_in(fresh.blocks).append(lines, label)
         latest = chunks.groupBy("log_id").agg(F.max("chunk_seq").alias("chunk_seq"))
         moved = latest.join(logs, "log_id").where(is_new)
-        self.written.upsert(moved.select("log_id", F.col("chunk_seq").alias("written_seq")), label)
-        self.openings.merge_recent()
-        self.written.merge_recent()
+        self.written.update(moved.select("log_id", F.col("chunk_seq").alias("written_seq")), label)
 
     def read(self, name: str | None = None) -> DataFrame:
         """The lines of all names, or of one, as `log_file`, `file_line` from 1 and `line`."""
@@ -92,4 +89,5 @@ def archive_live(openings: DataFrame, chunks: DataFrame, rules: RuleSet, output:
         opened, written = (batch.dropna(subset=kind).select(f"{kind}.*") for kind in events.columns)
         archive.receive(opened.distinct(), written, rules, label)
 
-    return ArchiveJob(for_each_batch(events, output, receive), archive.read, archive)
+    writer = for_each_batch(events, output, receive, [archive.text])
+    return ArchiveJob(writer, archive.read, archive)

@@ -7,9 +7,8 @@ scanned like any other input, with long logs split over many tasks.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from logsieve.jobs.finished_logs import scan_new_files
 from logsieve.jobs.reporting import COUNTS, outcome, output_totals
 from logsieve.jobs.resumable import IdleRelease, ManifestReader, ResumableScan
 from logsieve.operators.options import has_valid_mode, log_options
@@ -17,10 +16,10 @@ from logsieve.plans.scratch import materialize
 from logsieve.rules import RuleSet
 from logsieve.sources.archive import Archive
 from logsieve.sources.database import Database
-from logsieve.sources.log_folder import landed_files, watch_log_folder
-from logsieve.sources.message_store import DatabaseStore, MessageStore, message_table
-from logsieve.sources.table import Table
-from logsieve.streaming.job import StreamJob, batch_number, for_each_batch, progress_folder
+from logsieve.sources.message_store import DatabaseStore, MessageStore
+from logsieve.sources.state import KeyedState
+from logsieve.sources.task_index import MessageTable
+from logsieve.streaming.job import StreamJob, for_each_batch
 
 
 @dataclass(frozen=True)
@@ -39,9 +38,9 @@ def extract_live(
     `stale`, along with repeats. To take them into account instead, use `extract_unordered`.
     """
     spark = chunks.sparkSession
-    table = message_table(spark, f"{output}/messages")
+    table = MessageTable(spark, f"{output}/messages")
     scan = ResumableScan(spark, output, rules, table.append, idle=idle)
-    return ScanJob(for_each_batch(chunks, output, scan.receive), table.read, scan)
+    return ScanJob(for_each_batch(chunks, output, scan.receive, [table]), table.read, scan)
 
 
 def extract_into_database(
@@ -68,7 +67,7 @@ def monitor_live(
     """
     spark = chunks.sparkSession
     archive, store = Archive(spark, f"{output}/archive"), MessageStore(spark, output)
-    outcomes = Table(spark, f"{output}/outcomes", "log_id STRING, outcome STRING", key=["log_id"])
+    outcomes = KeyedState(spark, f"{output}/outcomes", "log_id STRING, outcome STRING")
     in_database = database and DatabaseStore(database, output)
 
     def keep(messages: DataFrame, label: str) -> None:
@@ -77,43 +76,25 @@ def monitor_live(
             in_database.offer(store.messages.read_commits(commit, commit).where("complete"), label)
 
     scan = ResumableScan(spark, output, rules, keep, archive, idle)
+    tables = [archive, *store.tables]
     if read_manifest is None:
-        writer = for_each_batch(chunks, output, scan.receive)
+        writer = for_each_batch(chunks, output, scan.receive, tables)
         return ScanJob(writer, lambda: output_totals(archive, store), scan)
 
     def receive(batch: DataFrame, label: str) -> None:
         logs = materialize(log_options(batch, read_manifest()))
-        outcomes.upsert(logs.select("log_id", outcome().alias("outcome")), label)
+        outcomes.update(logs.select("log_id", outcome().alias("outcome")), label)
         scan.receive(batch, label, logs.where(has_valid_mode()))
-        outcomes.merge_recent()
 
     def report() -> DataFrame:
         totals = output_totals(archive, store)
         return outcomes.read().join(totals, "log_id", "left").fillna(0, COUNTS)
 
-    return ScanJob(for_each_batch(chunks, output, receive), report, scan)
-
-
-def scan_landing_files(
-    spark: SparkSession, folder: str, read_manifest: ManifestReader, rules: RuleSet, output: str
-) -> StreamJob:
-    """Scans each finished log once as it lands in the folder, as `scan_log_folder` does."""
-    store = MessageStore(spark, output)
-
-    def scan(_: DataFrame, label: str) -> None:
-        # The source limits how many names a batch has.
-        names = landed_files(spark, progress_folder(output), batch_number(label))
-        scan_new_files(folder, names, read_manifest(), rules, store, label)
-
-    writer = for_each_batch(watch_log_folder(spark, folder), output, scan)
-    return StreamJob(writer, store.messages.read)
+    return ScanJob(for_each_batch(chunks, output, receive, tables), report, scan)
 
 
 def store_posts(posts: DataFrame, output: str) -> StreamJob:
     """Stores each posted message exactly once, in `messages` or `rejects`. Its result is both."""
     store = MessageStore(posts.sparkSession, output)
-
-    def both_tables() -> DataFrame:
-        return store.messages.read().unionByName(store.rejects.read(), allowMissingColumns=True)
-
-    return StreamJob(for_each_batch(posts, output, store.append_posts), both_tables)
+    writer = for_each_batch(posts, output, store.append_posts, store.tables)
+    return StreamJob(writer, store.read_both)

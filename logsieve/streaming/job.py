@@ -1,12 +1,14 @@
 """What all streaming jobs share: their source, their progress and their labelled micro-batches."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from logsieve.sources.table import Table
+
 log = logging.getLogger(__name__)
 
 _REPORT_SECONDS = 10
@@ -47,31 +49,27 @@ def read_stream(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return spark.readStream.schema(schema).parquet(folder, recursiveFileLookup=True)
 
 
-def progress_folder(output: str) -> str:
-    """Where the job that writes to `output` keeps its checkpoint."""
-    return f"{output}/progress"
-
-
-def batch_number(label: str) -> int:
-    """The number of the micro-batch that has a label."""
-    return int(label.rpartition("-")[2])
-
-
 def checkpointed(stream: DataFrame, output: str) -> DataStreamWriter:
     """A writer that keeps its progress and state under the job's output folder."""
-    return stream.writeStream.option("checkpointLocation", progress_folder(output))
+    return stream.writeStream.option("checkpointLocation", f"{output}/progress")
 
 
 def for_each_batch(
-    stream: DataFrame, output: str, handle: Callable[[DataFrame, str], object]
+    stream: DataFrame,
+    output: str,
+    handle: Callable[[DataFrame, str], object],
+    tables: Sequence[Table] = (),
 ) -> DataStreamWriter:
     """A writer that hands on each micro-batch with a label to commit it under.
 
     A batch that is replayed after a failure has the same label, and no other batch ever does.
+    The `tables` that it writes to have their recent commits merged, so that readers open few.
     """
 
     def handle_labelled(batch: DataFrame, batch_id: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(batch, f"{stream_id}-{batch_id}")
+        for table in tables:
+            table.merge_recent()
 
     return checkpointed(stream, output).foreachBatch(handle_labelled)

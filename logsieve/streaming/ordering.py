@@ -7,6 +7,7 @@ from logsieve import schemas
 from logsieve.operators.lines import arrange_chunks
 from logsieve.plans.running import add_running, max_before
 from logsieve.plans.scratch import materialize
+from logsieve.sources.state import KeyedState
 from logsieve.sources.table import Table
 from logsieve.streaming.job import StreamJob, for_each_batch
 
@@ -27,14 +28,14 @@ def divert_late_chunks(chunks: DataFrame, output: str) -> StreamJob:
     """
     spark = chunks.sparkSession
     passed = Table(spark, f"{output}/passed", schemas.LOG_CHUNKS)
-    late = Table(spark, f"{output}/late", schemas.LOG_CHUNKS + ", passed_seq BIGINT")
-    behind = Table(spark, f"{output}/behind", schemas.LOG_CHUNKS)
-    progress = Table(spark, f"{output}/logs", _PROGRESS, key=["log_id"])
+    late = Table(spark, f"{output}/late", schemas.LOG_CHUNKS + ", passed_seq BIGINT", ["log_id"])
+    behind = Table(spark, f"{output}/behind", schemas.LOG_CHUNKS, ["log_id"])
+    progress = KeyedState(spark, f"{output}/logs", _PROGRESS)
 
     def sort_out(batch: DataFrame, label: str) -> None:
-        if progress.has_commit(label):
+        if progress.has_update(label):
             return
-        placed = materialize(_with_passed_seq(batch, progress.read_matching(batch)))
+        placed = materialize(_with_passed_seq(batch, progress.of(batch)))
         if not (out_of_order := placed.where(~F.col("unseen"))).isEmpty():
             behind.append(out_of_order.select(batch.columns), label)
         judged = placed.where("unseen").drop("unseen")
@@ -45,10 +46,10 @@ def divert_late_chunks(chunks: DataFrame, output: str) -> StreamJob:
             F.max(F.struct(*_ARRIVAL_ORDER)).alias("latest"),
             F.max(F.greatest("chunk_seq", "passed_seq")).alias("highest"),
         )
-        progress.upsert(moved, label)
-        progress.merge_recent()
+        progress.update(moved, label)
 
-    return StreamJob(for_each_batch(chunks, output, sort_out), late.read)
+    # `passed` is never merged, since a stream that reads it would take the merged files for new.
+    return StreamJob(for_each_batch(chunks, output, sort_out, [late, behind]), late.read)
 
 
 def _with_passed_seq(batch: DataFrame, progress: DataFrame) -> DataFrame:

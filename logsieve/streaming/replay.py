@@ -11,6 +11,7 @@ from logsieve.plans.settings import SHUFFLE_PARTITIONS, overridden, shuffle_part
 from logsieve.session import STREAM_SETTINGS
 from logsieve.sources.filesystem import Folder
 from logsieve.sources.log_folder import write_log_files
+from logsieve.sources.plain_files import FINISHED_MARK
 from logsieve.streaming.job import StreamJob, follow, read_stream
 
 DELIVERIES = 3
@@ -80,6 +81,24 @@ class FileReplay:
         write_log_files(self._files.where(delivery == number), self.inbox)
 
 
+class GrowthReplay:
+    """Lets collected logs grow in the folder `inbox`, in equal steps that may end anywhere."""
+
+    def __init__(self, files: DataFrame, steps: int):
+        self.steps, self.inbox = steps, scratch_folder(files.sparkSession, "inbox")
+        self._files = files
+
+    def grow(self, step: int) -> None:
+        """Brings every file to so many of its steps. One more than all declares them finished."""
+        if step > self.steps:
+            Folder(self._files.sparkSession, self.inbox).claim(FINISHED_MARK)
+            return
+        content = F.col("file_text").cast("binary")
+        size = F.floor(F.length(content).cast("long") * step / self.steps).cast("int")
+        grown = self._files.withColumn("file_text", F.substring(content, 1, size))
+        write_log_files(grown, self.inbox, append=True)
+
+
 def play(job: StreamJob, replays: Sequence[TableReplay | FileReplay]) -> DataFrame:
     """Makes all deliveries and returns the job's result. It is stopped and restarted for each.
 

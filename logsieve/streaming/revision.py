@@ -49,10 +49,8 @@ def extract_unordered(chunks: DataFrame, rules: RuleSet, output: str) -> StreamJ
         table.replace(outdated, scanned.messages.union(release_open_messages(ends).messages), label)
         overtaken = bookmarks.join(ranges, "log_id").where(F.col("chunk_seq") >= F.col("lowest"))
         history.replace(overtaken, ends.withColumn("chunk_seq", F.col("last.chunk_seq")), label)
-        table.merge_recent()
-        history.merge_recent()
 
-    return StreamJob(for_each_batch(chunks, output, revise), table.read)
+    return StreamJob(for_each_batch(chunks, output, revise, [table, history]), table.read)
 
 
 def _rewinds(batch: DataFrame, bookmarks: DataFrame, commit: int) -> DataFrame:

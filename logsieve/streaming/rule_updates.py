@@ -16,9 +16,11 @@ from logsieve.plans.joins import join_salted
 from logsieve.plans.scratch import materialize
 from logsieve.rules import RuleSet
 from logsieve.sources.catalog_versions import CatalogVersions
+from logsieve.sources.state import KeyedState
 from logsieve.sources.table import Table
 from logsieve.streaming.job import StreamJob, for_each_batch
 
+_MESSAGES = schemas.MESSAGES + ", rule_version INT"
 _LOG_VERSIONS = "log_id STRING, rule_version INT"
 
 
@@ -32,16 +34,16 @@ def extract_with_rule_updates(
     opened before any version took effect gets the first.
     """
     spark = chunks.sparkSession
-    messages = Table(spark, f"{output}/messages", schemas.MESSAGES + ", rule_version INT")
-    assigned = Table(spark, f"{output}/log_versions", _LOG_VERSIONS, key=["log_id"])
+    messages = Table(spark, f"{output}/messages", _MESSAGES, key=["log_id"])
+    assigned = KeyedState(spark, f"{output}/log_versions", _LOG_VERSIONS)
     scan = ResumableScan(spark, output, RuleSet(), messages.append)
 
     def receive(batch: DataFrame, label: str) -> None:
         published = versions.load()
         starts = {number: version.effective_from for number, version in published.items()}
-        known = assigned.read_matching(batch)
-        assigned.upsert(_versions_of_new_logs(batch, known, read_manifest(), starts), label)
-        logs = materialize(assigned.read_matching(batch))
+        known = assigned.of(batch)
+        assigned.update(_versions_of_new_logs(batch, known, read_manifest(), starts), label)
+        logs = materialize(assigned.of(batch))
         # Only the versions that this batch needs go into its plan.
         in_use = sorted(number for (number,) in logs.select("rule_version").distinct().collect())
         rules = RuleSet().with_configs({number: published[number].rules for number in in_use})
@@ -51,9 +53,8 @@ def extract_with_rule_updates(
 
         options = logs.withColumns({"config_id": F.col("rule_version"), "usedb": F.lit(True)})
         scan.using(rules, store).receive(batch, label, options)
-        assigned.merge_recent()
 
-    return StreamJob(for_each_batch(chunks, output, receive), messages.read)
+    return StreamJob(for_each_batch(chunks, output, receive, [messages]), messages.read)
 
 
 def _versions_of_new_logs(

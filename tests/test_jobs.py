@@ -6,12 +6,14 @@ from datetime import timedelta
 import pytest
 
 from logsieve import Archive, Database, MessageStore, Site, cli, monitor_logs, schemas
-from logsieve.jobs.archiving import archive_by_name, prune_archive
+from logsieve.jobs.archiving import archive_by_name, archived_logs, prune_archive
 from logsieve.jobs.finished_logs import read_logs, scan_log_folder
 from logsieve.jobs.maintenance import compact_messages, rescan_logs
+from logsieve.jobs.rejects import replay_rejects
 from logsieve.jobs.resumable import ResumableScan, scan_day_by_day
-from logsieve.sources.message_store import message_table
+from logsieve.sources.state import KeyedState
 from logsieve.sources.table import Table
+from logsieve.sources.task_index import MessageTable
 from tests import brute_force
 from tests.builders import RULES, START, chunk_frame, frame, log, message, minutes, rows_of
 
@@ -102,19 +104,36 @@ def test_a_name_expires_only_if_all_its_tasks_succeeded_before_the_cut_off(spark
         for n, task_id in enumerate(task_ids)
     ]
     chunks = chunk_frame(spark, [chunk for one in logs for chunk in log(["é"], one["log_id"])])
-    listed, pruned = manifest(spark, *logs), Archive(spark, str(tmp_path / "pruned"))
+    listed, runs = manifest(spark, *logs), frame(spark, tasks, schemas.TASK_RUNS)
     archive = archive_by_name(chunks, listed, RULES, str(tmp_path))
-    for _ in range(2):
-        report = prune_archive(
-            archive, listed, frame(spark, tasks, schemas.TASK_RUNS), START, pruned
-        )
-        assert rows_of(report) == [
-            ("failed", False, 1, 1, 1),
-            ("just in time", False, 2, 2, 2),
-            ("lost", False, 1, 1, 1),
-            ("old", True, 2, 0, 0),
-            ("unknown", False, 1, 1, 1),
-        ]
+
+    def prune(cut_off) -> list[tuple]:
+        return rows_of(prune_archive(archive, archived_logs(archive, listed), runs, cut_off).report)
+
+    kept = [(name, False, 1, 1, 1) for name in ("failed", "lost", "unknown")]
+    in_time = ("just in time", False, 2, 2, 2)
+    assert prune(START) == sorted([*kept, in_time, ("old", True, 2, 0, 0)])
+    files = sorted(tmp_path.rglob("part-*"))
+    assert prune(START) == sorted([*kept, in_time]) and sorted(tmp_path.rglob("part-*")) == files
+    assert prune(minutes(1)) == sorted([*kept, ("just in time", True, 2, 0, 0)])
+
+
+@pytest.mark.parametrize("dies_in", [None, "append", "rewrite"])
+def test_rejects_are_replayed_exactly_once(spark, tmp_path, monkeypatch, dies_in):
+    long, attemptless = message("x" * 4001), message("twice", pfw_attempt_id=None)
+    hopeless = [message("y" * 4001, task_id=None), message(task_id=9, pfw_attempt_id=None)]
+    tasks = frame(spark, [{"task_id": 1, "pfw_attempt_id": 7}], schemas.TASK_RUNS)
+    store = MessageStore(spark, str(tmp_path))
+    store.append(frame(spark, [message(), long, attemptless, attemptless], schemas.MESSAGES))
+    if dies_in:
+        with monkeypatch.context() as patch, pytest.raises(TypeError):
+            patch.setattr(MessageTable if dies_in == "append" else Table, dies_in, None)
+            replay_rejects(store, tasks)
+    store.append(frame(spark, [attemptless, *hopeless], schemas.MESSAGES))
+    assert [replay_rejects(store, tasks) for _ in range(2)] == [1 if dies_in else 4, 0]
+    repaired = [message("x" * 3998 + "?"), *[message("twice", pfw_attempt_id=7)] * 3]
+    assert rows_of(store.messages.read()) == rows_of([message(), *repaired])
+    assert rows_of(store.rejects.read().drop("reject_reason")) == rows_of(hopeless)
 
 
 def test_empty_files_are_reported_and_clear_their_old_messages(spark, tmp_path):
@@ -172,7 +191,7 @@ def test_compaction_reports_what_it_drops_and_is_then_stable(spark, tmp_path):
 
 
 def test_an_interrupted_run_is_completed_by_repeating_it(spark, tmp_path):
-    table = message_table(spark, str(tmp_path / "messages"))
+    table = MessageTable(spark, str(tmp_path / "messages"))
     first, second = log(["error", "Traceback:", " File a"]), log(
         ["  f()", "KeyError", "warn"], first_seq=4
     )
@@ -193,7 +212,7 @@ def test_an_interrupted_run_is_completed_by_repeating_it(spark, tmp_path):
 
 
 def test_only_silent_logs_are_released_and_their_line_count_goes_on(spark, tmp_path):
-    table = message_table(spark, str(tmp_path / "messages"))
+    table = MessageTable(spark, str(tmp_path / "messages"))
     scan = ResumableScan(spark, str(tmp_path), RULES, table.append)
     scan.run(
         chunk_frame(
@@ -229,7 +248,7 @@ def test_a_day_scanned_in_two_parts_equals_one_scan(spark, tmp_path, monkeypatch
     with monkeypatch.context() as patch:
         if interrupted:
             # As if the job died after storing its messages, but before saving its place.
-            patch.setattr(Table, "upsert", lambda *arguments: None)
+            patch.setattr(KeyedState, "update", lambda *arguments: None)
         scan_day_by_day(chunk_frame(spark, morning), RULES, str(tmp_path))
     table = scan_day_by_day(chunk_frame(spark, morning + later), RULES, str(tmp_path))
     assert rows_of(table.read().drop("run_day")) == rows_of(
@@ -241,7 +260,7 @@ def test_a_run_leaves_the_open_messages_of_other_logs_alone(spark, tmp_path):
     scan = ResumableScan(spark, str(tmp_path), RULES, lambda messages, label: None)
     for log_id in "ab":
         scan.run(chunk_frame(spark, log(["error:"], log_id)), log_id)
-    assert rows_of(scan.bookmarks.read_commits(2, 2), "log_id") == [("b",)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/bookmarks/version=2"), "log_id") == [("b",)]
 
 
 def test_the_command_line_monitors_and_looks_up(spark, tmp_path, odd_folder, run_command):
@@ -257,6 +276,14 @@ def test_the_command_line_monitors_and_looks_up(spark, tmp_path, odd_folder, run
     exported = b"".join(path.read_bytes() for path in tmp_path.glob("log/part-*"))
     assert exported.count(b"\n") == longest.archived_lines > 0
     assert "malformed" in run_command("query", "validate_rules", odd_folder)
+    assert longest.log_id in run_command("search", odd_folder, output, "^", "--rows", 10**5)
+    assert "too_long" not in run_command("replay", odd_folder, output, "--rows", 500)
+    assert "/shard=" in run_command("prune", odd_folder, output, "2030-01-01")
+
+
+def test_the_command_line_indexes_messages(tmp_path, odd_folder, run_command):
+    run_command("index", f"{odd_folder}/task_message.parquet", tmp_path, "--label", "all")
+    assert run_command("lookup", tmp_path, 1, 2).count("\n") > 5
 
 
 def test_the_command_line_scans_and_watches_folders(tmp_path, odd_folder, run_command):
@@ -264,6 +291,7 @@ def test_the_command_line_scans_and_watches_folders(tmp_path, odd_folder, run_co
     files.mkdir()
     (files / "big").write_text("fatal trouble\n")
     assert "fatal trouble" in run_command("scan-folder", odd_folder, files, tmp_path / "scanned")
+    assert "fatal trouble" in run_command("tail", odd_folder, files, tmp_path / "followed")
     inbox.mkdir()
     shutil.copy(f"{odd_folder}/log_chunks.parquet", inbox)
     assert "log3" in run_command("watch", odd_folder, inbox, tmp_path / "watched")

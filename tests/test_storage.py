@@ -19,8 +19,9 @@ from logsieve import (
     messages_for_tasks,
     schemas,
 )
+from logsieve.plans import keys
 from logsieve.plans.blocks import Blocks
-from logsieve.sources import commits, log_folder, message_load
+from logsieve.sources import commits, message_load
 from logsieve.sources import table as table_module
 from logsieve.sources.filesystem import Folder
 from logsieve.sources.table import Table
@@ -152,7 +153,7 @@ def test_merges_keep_few_commits_and_leave_old_rows_alone(table, pairs, monkeypa
 
 @pytest.mark.parametrize("pushed_values", [1, 100])
 def test_rows_are_read_by_their_keys(table, pairs, monkeypatch, pushed_values):
-    monkeypatch.setattr(table_module, "_MAX_PUSHED_VALUES", pushed_values)
+    monkeypatch.setattr(keys, "_MAX_PUSHED_KEYS", pushed_values)
     table.append(pairs(("it's \\é", 1), ("", 2), ("other", 3), (None, 4)))
     table.upsert(pairs(("", 5)))
     asked = pairs(("it's \\é", 0), ("", 0), ("", 0), ("unknown", 0), (None, 0))
@@ -237,42 +238,6 @@ def test_a_log_is_plain_ordered_text_and_is_read_from_its_own_shard(spark, tmp_p
     assert others and archive.read_log("log3").count() == 11
 
 
-@pytest.mark.parametrize("whole_file_bytes", [log_folder.WHOLE_FILE_BYTES, 4])
-def test_files_come_back_line_by_line_whole_or_in_splits(spark, tmp_path, whole_file_bytes):
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "700")
-    session.conf.set("spark.sql.files.openCostInBytes", "0")
-    texts = {
-        "long": "".join(f"line {n} é\r\n" for n in range(500)),
-        "_unterminated.gz": f"{BYTE_ORDER_MARK}a\rb\n\n\N{LINE SEPARATOR}c",
-        "dir/a b+c%41:[1]": "same\nsame\n\n",
-        "": "\n",
-        "empty": "",
-    }
-    files = [{"log_id": log_id, "file_text": text} for log_id, text in texts.items()]
-    folder = tmp_path / "my logs"
-    assert log_folder.write_log_files(
-        frame(session, [*files, {"log_id": "lost"}], schemas.LOG_FILES), str(folder)
-    ) == 5
-    assert sorted(map(Path.read_bytes, folder.iterdir())) == sorted(map(str.encode, texts.values()))
-    assert rows_of(
-        log_folder.read_log_folder(session, str(folder), None, whole_file_bytes)
-    ) == sorted(
-        (log_id, seq, line)
-        for log_id, text in texts.items()
-        if text
-        for seq, line in enumerate(text.removesuffix("\n").split("\n"), start=1)
-    )
-
-
-def test_bytes_that_are_not_utf8_read_alike_at_any_file_size(spark, tmp_path):
-    # Deliberately corrupted text, made up for the test.
-    (tmp_path / "log").write_bytes(b"caf\xe9\n\xf0\x9f ok\nerror caf\xe9s\n")
-    for whole_file_bytes in (1000, 4):
-        lines = log_folder.read_log_folder(spark, str(tmp_path), None, whole_file_bytes)
-        assert [row[2] for row in rows_of(lines)] == ["caf\ufffd", "\ufffd ok", "error caf\ufffds"]
-
-
 def test_the_database_keeps_rules_and_messages_exactly(spark, database, tmp_path):
     assert [(rule.pattern, rule.scope) for rule in database.catalog.load().matches] == [
         ("it's", "o'clock")
@@ -301,6 +266,31 @@ def test_tasks_that_run_twice_insert_nothing_twice(spark, database, monkeypatch,
     assert database.messages().count() == 3
 
 
+def test_an_oversized_value_is_refused_alone_and_kept_in_full(spark, database, tmp_path):
+    rows = [message("fine"), message("named at length", log_file="x" * 40_000), message(None)]
+    store = DatabaseStore(database, str(tmp_path))
+    store.offer(frame(spark, rows, schemas.MESSAGES))
+    assert rows_of(database.messages(), "message") == [(None,), ("fine",)]
+    assert rows_of(store.refusals.read(), "log_file", "error_code") == [("x" * 40_000, "22001")]
+
+
+def test_a_connection_that_is_lost_while_staging_is_made_again(
+    spark, database, tmp_path, monkeypatch
+):
+    append, calls = Database.append, []
+
+    def lose_the_first(*arguments):
+        calls.append(append(*arguments))
+        if len(calls) == 1:
+            with database.connect() as connection:
+                connection.close()
+                connection.commit()
+
+    monkeypatch.setattr(Database, "append", lose_the_first)
+    DatabaseStore(database, str(tmp_path)).offer(frame(spark, [message()] * 3, schemas.MESSAGES))
+    assert database.messages().count() == 3 and len(calls) == 2
+
+
 def test_a_lookup_returns_whatever_columns_the_table_has(spark, database):
     rows = [{"TASK_ID": 1, "Note": None}] * 2 + [{"TASK_ID": 2, "Note": "other"}]
     database.create("notes", frame(spark, rows, "TASK_ID BIGINT, Note STRING"))

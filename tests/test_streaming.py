@@ -8,9 +8,22 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from logsieve import Archive, Catalog, Database, Site, number_lines, schemas
+from logsieve import (
+    Archive,
+    Catalog,
+    Database,
+    IgnoreRule,
+    MatchRule,
+    MessageStore,
+    RuleSet,
+    Site,
+    number_lines,
+    schemas,
+)
 from logsieve.jobs.resumable import IdleRelease
+from logsieve.sources import table as table_module
 from logsieve.sources.catalog_versions import CatalogVersions
+from logsieve.sources.state import KeyedState
 from logsieve.sources.table import Table
 from logsieve.streaming import dashboards, extraction, revision
 from logsieve.streaming.archiving import archive_live
@@ -113,7 +126,7 @@ def test_a_replayed_batch_is_inserted_into_the_database_once(
     job = extraction.extract_into_database(inbox.stream, RULES, database, output)
     inbox.deliver(log(["it's an error", "fatal:"]))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.delattr(Table, "upsert")
+        patch.delattr(KeyedState, "update")
         job.catch_up()
     inbox.feed(job, log(["why", "warning:"], first_seq=3))
     job.scan.release("end")
@@ -237,33 +250,23 @@ def test_late_chunks_are_diverted_and_the_rest_passed_once(spark, inbox, output)
     assert rows_of(spark.read.parquet(f"{output}/behind"), "chunk_seq") == [(2,), (4,)]
 
 
-def test_empty_and_oddly_named_files_that_land_are_reported(spark, tmp_path, output):
-    folder, manifest = tmp_path / "my logs", frame(spark, [], schemas.LOG_MANIFEST)
-    folder.mkdir()
-    session = spark.newSession()
-    session.conf.set("spark.sql.streaming.fileSource.log.compactInterval", "2")
-    job = extraction.scan_landing_files(session, str(folder), lambda: manifest, RULES, output)
-    for name, text in {"a [1] {é}+100%": "error", "empty": ""}.items():
-        (folder / name).write_text(text)
-        job.catch_up()
-    unlisted = rows_of(spark.read.parquet(f"{output}/unlisted"), "log_id")
-    assert unlisted == [("a [1] {é}+100%",), ("empty",)]
+def test_the_outputs_of_a_long_stream_keep_few_commits(spark, inbox, output, monkeypatch):
+    monkeypatch.setattr(table_module, "_COMMITS_PER_MERGE", 2)
+    chunks = random_chunks(6, {f"log{n}": 12 for n in range(10)})
+    inbox.feed(extraction.monitor_live(inbox.stream, RULES, output), *in_log_order(chunks, 4))
+    archive, store = Archive(spark, f"{output}/archive"), MessageStore(spark, output)
+    assert all(len(table.commits.live()) == 1 for table in (archive, *store.tables))
+    complete = [row for row in brute_force.scan(chunks, RULES) if row["complete"]]
+    assert rows_of(store.read_both().drop("reject_reason")) == rows_of(complete)
+    lines = rows_of(number_lines(chunk_frame(spark, chunks), RULES), "log_id", "line_no", "line")
+    assert rows_of(archive.read()) == lines
 
 
-def test_a_file_is_scanned_once_across_restarts(spark, tmp_path, output):
-    folder = tmp_path / "logs"
-    folder.mkdir()
-    listed = [
-        {"log_id": name, "task_id": 1, "pfw_attempt_id": 1, "opened_at": START} for name in "ab"
-    ]
-    manifest = frame(spark, listed, schemas.LOG_MANIFEST)
-    for names in ("a", "ab"):
-        for name in names:
-            (folder / name).write_text(f"error in delivery {len(names)}\n")
-        job = extraction.scan_landing_files(spark, str(folder), lambda: manifest, RULES, output)
-        job.catch_up()
-    found = rows_of(job.result(), "log_id", "message")
-    assert found == [("a", "error in delivery 1"), ("b", "error in delivery 2")]
+def test_hits_of_deep_patterns_are_counted_live(inbox, output):
+    rules = RuleSet((MatchRule(r"error( \w+)* failed"),), (IgnoreRule("^(ok |fine )+e"),))
+    text = "error" + " so" * 40_000 + " failed\nok error failed\nquiet\nerror failed"
+    job = dashboards.count_hits(inbox.stream, rules, output)
+    assert inbox.feed(job, log([text, None])) == [(minutes(-30), 1, 2, START)]
 
 
 def test_a_hit_exactly_two_days_late_is_counted_and_its_repeat_is_not(inbox, output):
