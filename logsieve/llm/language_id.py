@@ -92,12 +92,8 @@ class LanguageIdentifier:
             return texts.select("doc_id", "text_hash", F.inline(F.array(unknown)))
 
         rows = stored(self._by_lexicon(texts), "worded-texts")
-        unlisted = rows.select("row", F.explode("unlisted").alias("word"))
-        gains = self._word_gains(stored(unlisted.select("word").distinct(), "unlisted-words"))
-        numbers = range(len(self.languages))
-        further = (F.coalesce(F.sum(F.col("gains")[number]), F.lit(0)) for number in numbers)
-        found = join_salted(unlisted, gains, ["word"]).groupBy("row")
-        both = rows.join(found.agg(F.array(*further).alias("further")), "row", "left")
+        further = F.array(*map(_total_gain, range(len(self.languages)))).alias("further")
+        both = rows.join(self._unlisted_gains(rows).groupBy("row").agg(further), "row", "left")
         sums = F.coalesce(F.zip_with("sums", "further", lambda one, other: one + other), "sums")
 
         best, words = F.array_max("sums"), F.col("n_words")
@@ -128,27 +124,34 @@ class LanguageIdentifier:
         scored = map_batches(texts, add_up, f"{texts.drop('text').schema.toDDL()}, {added}")
         return scored.withColumn("row", F.monotonically_increasing_id())
 
-    def _word_gains(self, words: DataFrame) -> DataFrame:
-        """Each `word` with its `gains` by language: its own, or those of its longest n-grams."""
-        levels = []
-        for length in [0, *range(self.longest_gram, 0, -1)]:
-            strings = F.explode(_grams(F.col("word"), length)) if length else F.col("word")
-            table = self.grams.where(F.col("length") == length) if length else self.words
-            known = join_salted(words.withColumn("string", strings), table, ["string"])
-            levels.append(stored(self._averaged(known), "word-gains"))
-            words = stored(words.join(levels[-1], "word", "anti"), "unknown-words")
+    def _unlisted_gains(self, rows: DataFrame) -> DataFrame:
+        """The `row` and the `gains` of each unlisted word that is known, or has a known n-gram."""
+        unlisted = rows.select("row", F.explode("unlisted").alias("string"))
+        looked_up = join_salted(unlisted, self.words, ["string"], "left")
+        word = F.when(F.isnull("gains"), F.col("string")).alias("word")
+        looked_up = stored(looked_up.select("row", "gains", word), "unlisted-words")
+        unseen = looked_up.select("row", "word").dropna()
+        by_grams = join_salted(unseen, self._backed_off(unseen.select("word").distinct()), ["word"])
+        return looked_up.where(F.isnull("word")).unionByName(by_grams)
+
+    def _backed_off(self, words: DataFrame) -> DataFrame:
+        """Each `word` with the mean `gains` of its longest known n-grams, if it has any."""
+        means = [
+            part
+            for number in range(len(self.languages))
+            for part in (F.lit(number), F.floor(_total_gain(number) / F.count("*")).cast("int"))
+        ]
+        levels, words = [], stored(words, "unseen-words")
+        for length in range(self.longest_gram, 0, -1):
+            grams = words.withColumn("string", F.explode(_grams(F.col("word"), length)))
+            known = join_salted(grams, self.grams.where(F.col("length") == length), ["string"])
+            averaged = known.groupBy("word").agg(F.create_map(means).alias("gains"))
+            levels.append(stored(averaged, "word-gains"))
+            words = stored(words.join(levels[-1], "word", "anti"), "unseen-words")
             if words.isEmpty():
                 break
         return reduce(DataFrame.union, levels)
 
-    def _averaged(self, known: DataFrame) -> DataFrame:
-        def mean(number: int) -> Column:
-            total = F.coalesce(F.sum(F.try_element_at("gains", F.lit(number))), F.lit(0))
-            return F.call_function("div", total, F.count("*")).cast("int")
-
-        means = F.array(*map(mean, range(len(self.languages))))
-        return known.groupBy("word").agg(means.alias("gains"))
-
 
 def train_language_identifier(
     documents: DataFrame, longest_gram: int = 4, lexicon_size: int = 500_000
@@ -158,6 +161,8 @@ def train_language_identifier(
     The model keeps them all. `lexicon_size` bounds the words that travel with the tasks, and
     changes no result. Repeated rows each count, and an empty table gives a model without languages.
     """
+    if longest_gram < 1:
+        raise ValueError("Unseen words need n-grams of at least one character")
     labelled = documents.select("text", "lang").where(F.col("lang") != UNDETERMINED)
     words = stored(_count_words(labelled), "language-words")
     grams = stored(_count_grams(words, longest_gram), "language-grams")
@@ -184,6 +189,11 @@ def drop_unidentified(
     return without(documents, model.identify(documents).where(is_rejected))
 
 
+def _total_gain(language: int) -> Column:
+    """Adds up one language's entries in the maps of `gains`."""
+    return F.coalesce(F.sum(F.try_element_at("gains", F.lit(language))), F.lit(0))
+
+
 def _count_words(labelled: DataFrame) -> DataFrame:
     """Counts by `lang` and `string`. The `length` 0 sets words off from n-grams."""
 
