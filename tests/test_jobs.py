@@ -278,6 +278,8 @@ def test_the_command_line_monitors_and_looks_up(spark, tmp_path, odd_folder, run
     assert "malformed" in run_command("query", "validate_rules", odd_folder)
     assert longest.log_id in run_command("search", odd_folder, output, "^", "--rows", 10**5)
     assert "too_long" not in run_command("replay", odd_folder, output, "--rows", 500)
+    archive = Archive(spark, f"{output}/archive")
+    archive.remove(archive.read_log(longest.log_id))
     assert "/shard=" in run_command("prune", odd_folder, output, "2030-01-01")
 
 
