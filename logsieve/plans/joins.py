@@ -24,10 +24,22 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
 
     A larger table is returned as it is, and is joined by a shuffle. The table is read once more.
     """
+    return F.broadcast(lookup) if _is_small(lookup) else lookup
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A broadcast join if the `lookup` measures small enough for that, and else `join_salted`."""
+    if _is_small(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return join_salted(rows, lookup, keys, how)
+
+
+def _is_small(lookup: DataFrame) -> bool:
     text = F.concat_ws("", *(F.col(name).cast("string") for name in lookup.columns))
     row_bytes = F.octet_length(text) + _BYTES_PER_FIELD * (len(lookup.columns) + 1)
-    total = lookup.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(lookup) if total <= broadcast_bytes(lookup.sparkSession) else lookup
+    return (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_bytes(lookup.sparkSession)
 
 
 def splittable(lookup: DataFrame) -> DataFrame:
