@@ -23,7 +23,7 @@ from logsieve.llm.arrays import as_lists, ranges, rows_as_lists, starts_of
 from logsieve.llm.batches import map_batches
 from logsieve.llm.tables import heaviest, without
 from logsieve.llm.words import Words, places_in
-from logsieve.plans.joins import join_salted
+from logsieve.plans.joins import join_lookup, join_salted
 from logsieve.plans.scratch import stored
 
 UNDETERMINED = "und"
@@ -144,7 +144,8 @@ class LanguageIdentifier:
         levels, words = [], stored(words, "unseen-words")
         for length in range(self.longest_gram, 0, -1):
             grams = words.withColumn("string", F.explode(_grams(F.col("word"), length)))
-            known = join_salted(grams, self.grams.where(F.col("length") == length), ["string"])
+            table = self.grams.where(F.col("length") == length).select("string", "gains")
+            known = join_lookup(grams, table, ["string"])
             averaged = known.groupBy("word").agg(F.create_map(means).alias("gains"))
             levels.append(stored(averaged, "word-gains"))
             words = stored(words.join(levels[-1], "word", "anti"), "unseen-words")
