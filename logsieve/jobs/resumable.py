@@ -18,6 +18,7 @@ from logsieve.operators.incremental import (
     stale_chunks,
 )
 from logsieve.operators.lines import arrange_chunks
+from logsieve.operators.options import with_own_rules
 from logsieve.plans.joins import join_salted
 from logsieve.plans.running import add_running, max_before
 from logsieve.plans.scratch import materialize, scratch_folder
@@ -147,7 +148,7 @@ class ResumableScan:
     ) -> None:
         arranged, rules, archived = arrange_chunks(chunks), self.rules, F.lit(True)
         if options is not None:
-            arranged, rules = arranged.join(options), rules.chosen_per_log()
+            arranged, rules = arranged.join(with_own_rules(options, rules)), rules.chosen_per_log()
             archived = F.col("archived")
         keep_lines = None if self.archive is None else archived
         idle_after = self.idle.after if self.idle else None
