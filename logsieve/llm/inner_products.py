@@ -6,8 +6,10 @@ product of the lengths cannot reach its k-th best score. Before that, the leadin
 basis of the singular vectors give a partial sum, and Cauchy-Schwarz bounds the rest. Only the pairs
 that survive both get their exact integer score.
 
-Queries and candidates are dealt into blocks of bounded size, and a task searches one block with
-another. The longest vectors of all give each query a floor to start from in every block.
+The longest vectors of all give each query a floor, and so a length below which no candidate can
+matter to it. Candidates are dealt into blocks by their length, queries by the length they need, and
+a task searches one block with another. Blocks that cannot matter to each other are never shuffled.
+Vectors that all have one length leave nothing to skip, and then every block meets every other.
 """
 
 from collections.abc import Iterator
@@ -15,11 +17,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsieve.llm.arrays import ranges
 from logsieve.llm.batches import map_batches, sum_batches
+from logsieve.llm.staircase import Blocks, in_cells
 from logsieve.llm.vectors import as_matrix
 from logsieve.plans.scratch import stored
 
@@ -50,8 +53,8 @@ def top_inner_products(
     if k < 1:
         raise ValueError("k must be at least 1")
     queries = stored(_usable(queries).distinct(), "queries")
-    numbered = _usable(candidates).withColumn("row", F.monotonically_increasing_id())
-    candidates = stored(numbered, "candidates")
+    squared = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
+    candidates = _numbered(_usable(candidates).withColumn("reach", F.sqrt(squared)), "candidates")
     shapes = [
         part.agg(F.count("*"), F.max(F.size("vector"))).first() for part in (queries, candidates)
     ]
@@ -62,13 +65,10 @@ def top_inner_products(
     candidate_blocks = max(candidate_blocks, -(-cores // query_blocks))
 
     basis = _Basis.of(candidates, width)
-    floored = _with_floors(queries, candidates, basis, k)
-
-    def in_cells(rows: DataFrame, query_block: Column, candidate_block: Column) -> DataFrame:
-        placed = rows.select("*", query_block.alias("across"), candidate_block.alias("down"))
-        cell = (F.col("across") * candidate_blocks + F.col("down")).cast("int")
-        cells = query_blocks * candidate_blocks
-        return placed.withColumn("cell", cell).repartitionById(cells, "cell")
+    floored = _numbered(_with_floors(queries, candidates, basis, k), "floors")
+    asking, offering = in_cells(
+        Blocks.of(floored, query_blocks), Blocks.of(candidates, candidate_blocks)
+    )
 
     def search_cell(asked: pa.Table, offered: pa.Table) -> pa.Table:
         floors = asked["floor"].to_numpy()
@@ -76,10 +76,6 @@ def top_inner_products(
         query_ids = asked["vec_id"].take(found.queries)
         return pa.table({"query_id": query_ids, "vec_id": found.ids, "score": found.scores})
 
-    asking = in_cells(
-        floored, _one_of(query_blocks, "vec_id", "vector"), _each_of(candidate_blocks)
-    )
-    offering = in_cells(candidates, _each_of(query_blocks), _one_of(candidate_blocks, "row"))
     cells = asking.groupBy("cell").cogroup(offering.groupBy("cell"))
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     too_wide = F.raise_error(F.format_string("A score of %d exceeds 64 bits", "query_id"))
@@ -191,18 +187,22 @@ def _exact_scores(
 
 
 def _with_floors(queries: DataFrame, candidates: DataFrame, basis: _Basis, k: int) -> DataFrame:
-    """Adds a `floor` that each query's k-th best score is known to reach."""
-    squared = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    longest = candidates.orderBy(squared.desc(), "vec_id").limit(_SEED_VECTORS)
+    """Adds a `floor` that each query's k-th best score is known to reach.
+
+    Its `reach` is minus the length that a candidate needs in order to score that much.
+    """
+    longest = candidates.orderBy(F.desc("reach"), "vec_id").limit(_SEED_VECTORS)
     seeds = basis.prepare(longest.toArrow())
 
     def add_floors(batch: pa.RecordBatch) -> dict:
-        floors = np.full(batch.num_rows, _NO_SCORE)
-        found, ranks = _search(basis.prepare(pa.table(batch)), floors, seeds, k).best(k)
+        asked, floors = basis.prepare(pa.table(batch)), np.full(batch.num_rows, _NO_SCORE)
+        found, ranks = _search(asked, floors, seeds, k).best(k)
         floors[found.queries[ranks == k - 1]] = found.scores[ranks == k - 1]
-        return {"vec_id": batch["vec_id"], "vector": batch["vector"], "floor": floors}
+        reach = np.divide(-floors, asked.lengths, out=np.zeros(len(floors)), where=floors > 0)
+        return {"vec_id": asked.ids, "vector": batch["vector"], "floor": floors, "reach": reach}
 
-    return map_batches(queries, add_floors, "vec_id long, vector array<long>, floor long", [])
+    schema = "vec_id long, vector array<long>, floor long, reach double"
+    return map_batches(queries, add_floors, schema, [])
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -210,12 +210,8 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return typed.dropna()
 
 
-def _one_of(blocks: int, *keys: str) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(blocks))
-
-
-def _each_of(blocks: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+def _numbered(vectors: DataFrame, purpose: str) -> DataFrame:
+    return stored(vectors.withColumn("row", F.monotonically_increasing_id()), purpose)
 
 
 def _tiles(indices: np.ndarray, size: int) -> Iterator[np.ndarray]:

@@ -65,6 +65,22 @@ def test_most_pairs_are_never_scored(monkeypatch):
     assert sum(scored) < 0.06 * 50 * len(matrix)
 
 
+def test_short_candidates_are_not_shuffled_to_the_queries(spark, monkeypatch):
+    offered, sent = [*enumerate(skewed_vectors(3000).tolist())], []
+    asked, in_cells = offered[::10], inner_products.in_cells
+
+    def counting(left, right):
+        asking, offering = in_cells(left, right)
+        sent.append(asking.count() / (len(asked) * right.count))
+        sent.append(offering.count() / (len(offered) * left.count))
+        return asking, offering
+
+    monkeypatch.setattr(inner_products, "in_cells", counting)
+    found = top_inner_products(table(spark, asked), table(spark, offered), 5, 1800)
+    assert rows_of(found) == brute_force(asked, offered, 5)
+    assert max(sent) < 0.25
+
+
 def test_few_or_no_candidates(spark):
     few = [(1, [1, 0]), (2, [-3, 1])]
     assert rows_of(top_inner_products(table(spark, few), table(spark, few), 5)) == [
