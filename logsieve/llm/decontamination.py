@@ -6,19 +6,20 @@ corpus, the prefix that a match must share is the single rarest one (Chaudhuri e
 only that is indexed. A shared shingle fixes where the window would start. Length and position rule
 out the starts at which it cannot fit, and the rest are verified word for word.
 
-The corpus is never shuffled. The index is broadcast in blocks of checked size, and a benchmark that
-needs several blocks costs further scans. Only Spark's own functions are used.
+The corpus is scanned twice, whatever the benchmark's size: for rarity, and for matches. An index
+that measures small is broadcast, and no text is shuffled. For a larger one, a Bloom filter of fixed
+size is broadcast instead, and only the words around the shingles that pass it go into a salted
+join. Only Spark's own functions are used.
 """
 
-import math
 import string
-from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logsieve.llm.tables import without
+from logsieve.plans.joins import join_salted
 from logsieve.plans.scratch import stored
 from logsieve.plans.settings import broadcast_bytes
 
@@ -26,6 +27,9 @@ from logsieve.plans.settings import broadcast_bytes
 _SEPARATORS = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
 _BYTES_PER_ELEMENT = 16
 _BYTES_PER_WINDOW = 64
+_BYTES_PER_FILTER_SLOT = 32
+# Where in a shingle's hash the numbers of its bits in a filter slot begin.
+_FILTER_BIT_SOURCES = (46, 52, 58)
 
 
 def find_contamination(
@@ -40,6 +44,9 @@ def find_contamination(
     Besides `doc_id`, `text_hash` and `n_words` there are `spans`, the maximal runs of words that
     lie in some occurrence of a window, as `start` and exclusive `end`; `n_hit`, their total length;
     and `item_ids`, the sorted, distinct ids of the items that have a window in the document.
+
+    A repeated document gets its row each time, and a repeated item counts once. Other columns are
+    ignored. No documents give no rows, and with no items every document is clean.
     """
     described = F.struct(
         F.xxhash64("text").alias("text_hash"), _words(F.col("text")).alias("words")
@@ -49,20 +56,11 @@ def find_contamination(
     windows = stored(_windows(benchmark, window_words, shingle_words), "benchmark-windows")
     widths = sorted(row.width for row in windows.select("width").distinct().collect())
     postings = _postings(texts, widths or [shingle_words])
-    findings = [
-        stored(_findings(postings, _prefix_index(block, postings)), "contamination")
-        for block in _blocks(windows)
-    ]
-    merged = (
-        reduce(DataFrame.union, findings)
-        .groupBy("doc_id", "text_hash", "n_words")
-        .agg(
-            F.max("copies").alias("copies"),
-            F.flatten(F.collect_list("occurrences")).alias("occurrences"),
-            _united("item_ids"),
-        )
-        .withColumn("spans", _merged_spans(F.col("occurrences")))
-    )
+    if _fits_broadcast(windows):
+        matches = _matches_by_broadcast(postings, windows)
+    else:
+        matches = _matches_by_shuffle(postings, windows, window_words)
+    merged = _findings(matches).withColumn("spans", _merged_spans(F.col("occurrences")))
     n_hit = F.aggregate("spans", F.lit(0), lambda total, span: total + span.end - span.start)
     return _repeated(merged, F.col("copies")).select(
         "doc_id", "text_hash", "n_words", n_hit.cast("long").alias("n_hit"), "spans", "item_ids"
@@ -108,15 +106,12 @@ def _windows(benchmark: DataFrame, window_words: int, shingle_words: int) -> Dat
     )
 
 
-def _blocks(windows: DataFrame) -> Iterator[DataFrame]:
-    """The windows, dealt into as many blocks as it takes to make each fit a broadcast."""
+def _fits_broadcast(windows: DataFrame) -> bool:
+    """Whether the index of these windows, and the list of their shingles, may be broadcast."""
     content = F.concat_ws("", "window", F.col("item_ids").cast("array<string>"))
     elements = F.size("window") + F.size("item_ids") + F.size("shingles")
     size = F.octet_length(content) + elements * _BYTES_PER_ELEMENT + _BYTES_PER_WINDOW
-    total = windows.agg(F.sum(size)).first()[0] or 1
-    count = math.ceil(total / broadcast_bytes(windows.sparkSession))
-    for block in range(count):
-        yield windows.where(F.pmod(F.xxhash64("window"), F.lit(count)) == block)
+    return (windows.agg(F.sum(size)).first()[0] or 0) <= broadcast_bytes(windows.sparkSession)
 
 
 def _postings(texts: DataFrame, widths: list[int]) -> DataFrame:
@@ -135,12 +130,62 @@ def _postings(texts: DataFrame, widths: list[int]) -> DataFrame:
     )
 
 
+def _matches_by_broadcast(postings: DataFrame, windows: DataFrame) -> DataFrame:
+    """The headers, and each posting with every `window` that it is the prefix of there."""
+    wanted = F.broadcast(_shingles(windows).select("shingle").distinct())
+    index = _prefix_index(windows, postings.join(wanted, "shingle", "left_semi"))
+    prefixes = F.broadcast(index.withColumnRenamed("shingle", "prefix"))
+    matching = (F.col("shingle") == F.col("prefix")) & _contained(F.col("position"))
+    return (
+        postings.join(prefixes, matching, "left")
+        .where(F.col("header") | F.isnotnull("window"))
+        .withColumn("n_words", F.size("words"))
+    )
+
+
+def _matches_by_shuffle(postings: DataFrame, windows: DataFrame, window_words: int) -> DataFrame:
+    """The same matches for an index of any size. A posting takes along what a window can cover."""
+    index = _prefix_index(windows, _screened(postings, _shingles(windows)))
+    skipped = F.greatest(F.col("position") - window_words + 1, F.lit(0))
+    excerpts = _screened(postings, index).withColumns(
+        {
+            "n_words": F.size("words"),
+            "words": F.slice("words", skipped + 1, 2 * window_words - 1),
+            "place": F.col("position") - skipped,
+        }
+    )
+    excerpts = stored(excerpts, "excerpts")
+    candidates = join_salted(excerpts.where(F.col("position") >= 0), index, ["shingle"])
+    verified = candidates.where(_contained(F.col("place")))
+    return verified.unionByName(excerpts.where("header"), allowMissingColumns=True)
+
+
+def _screened(postings: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The headers, all postings with a `wanted` shingle, and the few others that pass its filter.
+
+    The Bloom filter is a table of 64-bit slots, as many as fit a broadcast.
+    """
+    slots = max(1, broadcast_bytes(wanted.sparkSession) // _BYTES_PER_FILTER_SLOT)
+    slot = F.pmod("shingle", F.lit(slots))
+    places = (F.shiftright("shingle", n).bitwiseAND(63).cast("int") for n in _FILTER_BIT_SOURCES)
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    mask = reduce(lambda one, other: one.bitwiseOR(other), bits)
+    bloom = wanted.groupBy(slot.alias("slot")).agg(F.bit_or(mask).alias("bits"))
+    passes = (slot == F.col("slot")) & (F.col("bits").bitwiseAND(mask) == mask)
+    return (
+        postings.join(F.broadcast(bloom), passes, "left")
+        .where(F.col("header") | F.isnotnull("bits"))
+        .drop("slot", "bits")
+    )
+
+
+def _shingles(windows: DataFrame) -> DataFrame:
+    return windows.select("window", "item_ids", F.posexplode("shingles").alias("offset", "shingle"))
+
+
 def _prefix_index(windows: DataFrame, postings: DataFrame) -> DataFrame:
-    """Each window under its `shingle` that is rarest in the corpus, with that one's `offset`."""
-    each_shingle = F.posexplode("shingles").alias("offset", "shingle")
-    shingles = windows.select("window", "item_ids", each_shingle)
-    wanted = F.broadcast(shingles.select("shingle").distinct())
-    frequencies = postings.join(wanted, "shingle", "left_semi").groupBy("shingle").count()
+    """Each window under its `shingle` that is rarest in the postings, with that one's `offset`."""
+    shingles, frequencies = _shingles(windows), postings.groupBy("shingle").count()
     by_rarity = F.struct(F.coalesce("count", F.lit(0)), "shingle", "offset")
     index = (
         shingles.join(frequencies, "shingle", "left")
@@ -151,24 +196,25 @@ def _prefix_index(windows: DataFrame, postings: DataFrame) -> DataFrame:
     return stored(index, "prefix-index")
 
 
-def _findings(postings: DataFrame, index: DataFrame) -> DataFrame:
-    """For each distinct document, its number of `copies` and its verified `occurrences`."""
+def _contained(place: Column) -> Column:
+    """Whether the `words` hold the `window`, given that its prefix is at this place in them."""
     length, n_words = F.size("window"), F.size("words")
-    start = F.col("position") - F.col("offset")
+    start = place - F.col("offset")
     fits = (length <= n_words) & (start >= 0) & (start + length <= n_words)
-    contained = F.when(fits, F.slice("words", start + 1, length) == F.col("window"))
-    prefixes = F.broadcast(index.withColumnRenamed("shingle", "prefix"))
-    found = F.isnotnull("window")
-    occurrence = F.when(found, F.struct(start.alias("start"), (start + length).alias("end")))
+    return F.when(fits, F.slice("words", start + 1, length) == F.col("window"))
+
+
+def _findings(matches: DataFrame) -> DataFrame:
+    """For each distinct document, its number of `copies` and its verified `occurrences`."""
+    start = F.col("position") - F.col("offset")
+    span = F.struct(start.alias("start"), (start + F.size("window")).alias("end"))
     return (
-        postings.join(prefixes, (F.col("shingle") == F.col("prefix")) & contained, "left")
-        .where(F.col("header") | found)
-        .select(
+        matches.select(
             "doc_id",
             "text_hash",
-            n_words.cast("long").alias("n_words"),
+            F.col("n_words").cast("long"),
             "header",
-            occurrence.alias("occurrence"),
+            F.when(F.isnotnull("window"), span).alias("occurrence"),
             "item_ids",
         )
         .groupBy("doc_id", "text_hash", "n_words")

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from logsieve.llm import queries, statements
 from logsieve.llm.decontamination import drop_contaminated, find_contamination
 from tests.builders import frame, rows_of
@@ -54,10 +56,31 @@ def test_overlaps_short_items_and_odd_rows(spark):
     assert_equals_brute_force(spark)
 
 
-def test_a_benchmark_in_several_blocks(spark, tiny_broadcasts):
+def test_a_benchmark_too_large_to_broadcast(spark, tiny_broadcasts, any_blocks):
     assert_equals_brute_force(spark)
 
 
+@pytest.mark.parametrize("n_items", [1, 400])
+def test_the_corpus_is_read_twice_for_a_benchmark_of_any_size(spark, tiny_broadcasts, n_items):
+    items = [(n, " ".join(f"w{n}x{word}" for word in range(11))) for n in range(n_items)]
+    texts = [f"before {items[0][1]} after", "clean words " * 50_000 + items[-1][1], "clean"]
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    plain = documents(spark, numbered(texts)).select("doc_id", "text")
+    found = find_contamination(plain.mapInArrow(counting, plain.schema), benchmark(spark, items))
+    assert rows_of(found, "doc_id", "spans", "item_ids") == [
+        (0, [{"start": 1, "end": 12}], [0]),
+        (1, [{"start": 100_000, "end": 100_011}], [n_items - 1]),
+        (2, [], []),
+    ]
+    assert rows_read.value == 2 * len(texts)
+
+
 def test_only_the_contaminated_text_of_a_reused_id_goes(spark):
     passage = "one two three four five six seven eight nine ten"
     texts = [f"So: {passage.upper()}!", passage.removesuffix(" ten"), None]
