@@ -63,7 +63,8 @@ def score_quality(
 
     `labels` has `doc_id` and a `quality` of 0 or 1. Other values, and labels that contradict each
     other, are ignored. Null texts and null `metadata` count as empty. A row without an id is scored
-    but not learned from. Without any label, every score is a half.
+    but not learned from. A repeated row is scored each time and learned from once. Other columns
+    are ignored. Without any label, every score is a half, and no documents give no rows.
     """
     features = stored(_features(documents, metadata), "quality-features")
     known = stored(binary_labels(labels, "quality"), "quality-labels")

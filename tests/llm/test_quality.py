@@ -3,12 +3,14 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from logsieve.llm import queries
+from logsieve.llm import quality, queries
 from logsieve.llm.arrays import sigmoid
 from logsieve.llm.logistic import fit_logistic
 from logsieve.llm.quality import CoTraining, score_quality
+from logsieve.llm.quality_views import content_view, metadata_view
 from tests.builders import frame, rows_of
 from tests.llm.corpus import LABELS, documents, numbered, odd_rows, prose
 
@@ -46,6 +48,48 @@ def test_one_view_teaches_the_other_what_no_label_shows(spark):
     assert taught < 0.05 and taught < alone / 3
 
 
+def brute_force(rows: list[dict], truth: dict[int, int], exchanges: list[pa.Table]) -> np.ndarray:
+    """The three scores of each row. Only which documents were handed over is taken as given."""
+    table = pa.RecordBatch.from_pylist(rows)
+    views = {
+        "content": content_view(table["text"]),
+        "metadata": metadata_view(table["text"], [table["source"], table["lang"]]),
+    }
+
+    def logits(features: np.ndarray, labels: dict[int, int], ridge: float) -> np.ndarray:
+        model = fit_logistic(features[list(labels)], np.array(list(labels.values())), ridge)
+        return model.logits(features)
+
+    aside = {key: truth[key] for key in sorted(truth, key=truth.get)[::4]}
+    lessons = {view: {key: truth[key] for key in truth if key not in aside} for view in views}
+    for verdicts in exchanges:
+        used = {*truth, *lessons["content"], *lessons["metadata"]}
+        opinions = {view: logits(views[view], lessons[view], 3.0) for view in views}
+        for teacher, pupil in zip(views, reversed(views)):
+            for key in verdicts.filter(verdicts[f"by_{teacher}"].is_valid())["doc_id"].to_pylist():
+                assert key not in used and sigmoid(abs(opinions[teacher][key])) >= 0.9
+                lessons[pupil][key] = int(opinions[teacher][key] > 0)
+    final = [logits(logits(views[view], lessons[view], 3.0)[:, None], aside, 0.1) for view in views]
+    return sigmoid(np.column_stack([logits(np.column_stack(final), aside, 0.1), *final]))
+
+
+def test_scores_equal_brute_force(spark, monkeypatch):
+    chance, exchanges, confident_verdicts = random.Random(2), [], quality._confident_verdicts
+    rows = numbered([prose(chance, 30) + " WIN $$$" * (n % 3 == 0) * (n % 7) for n in range(400)])
+    truth = {n: int(n % 3 > 0) for n in range(120)}
+    labels = frame(spark, [{"doc_id": n, "quality": good} for n, good in truth.items()], LABELS)
+
+    def recording(*arguments):
+        exchanges.append(confident_verdicts(*arguments))
+        return exchanges[-1]
+
+    monkeypatch.setattr(quality, "_confident_verdicts", recording)
+    training = CoTraining(exchanges=2, confidence=0.9)
+    found = np.array(rows_of(score_quality(documents(spark, rows), labels, training=training)))
+    assert [verdicts.num_rows > 0 for verdicts in exchanges] == [True, True]
+    assert found[:, 1:] == pytest.approx(brute_force(rows, truth, exchanges), abs=1e-4)
+
+
 def test_odd_rows_and_labels(spark):
     rows = odd_rows()
     labels = [{**row, "quality": n % 2} for n, row in enumerate(rows)] + [{"doc_id": 9000}]
