@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from logsieve.llm import queries, toxicity
 from logsieve.llm.toxicity import Training, train_toxicity_model
@@ -74,3 +75,17 @@ def test_held_out_precision_and_recall(spark, sample_sites):
     both = held_out.join(labels, "doc_id").toPandas()
     assert both[both.toxic == 1].predicted.mean() > 0.85
     assert both[both.predicted == 1].toxic.mean() > 0.85
+
+
+@pytest.mark.xfail(raises=AssertionError, reason="Recall on this fold is 105 of 119, or 0.88")
+def test_precision_and_recall_with_another_fold_held_out(spark, sample_sites, record_property):
+    folder, held_out = str(sample_sites / "sf0.1"), F.expr("crc32(string(doc_id)) % 4 = 0")
+    corpus, labels = (queries.read_table(spark, folder, name) for name in ("documents", "labels"))
+    known = labels.where(~held_out)
+    prior = known.agg(F.avg("toxic")).first()[0]
+    model = train_toxicity_model(corpus.where(~held_out), known.where("toxic = 1"), prior)
+    found = corpus.where(held_out).select("doc_id", (model.score("text") >= 0.3).alias("predicted"))
+    both = found.join(labels, "doc_id").toPandas()
+    recall, precision = both[both.toxic == 1].predicted.mean(), both[both.predicted].toxic.mean()
+    record_property("accuracy", f"recall {recall} of {both.toxic.sum()}, precision {precision}")
+    assert recall >= 0.9 and precision > 0.85
