@@ -5,6 +5,7 @@ byte offset of each file is kept by `streaming.following`, in a table: in Spark'
 names would have to pass through the driver in every batch.
 """
 
+import json
 import sys
 import time
 from collections.abc import Iterator
@@ -17,8 +18,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from logsieve.sources.filesystem import Folder
-from logsieve.sources.log_folder import listers
-from logsieve.sources.plain_files import LISTED, list_files
+from logsieve.sources.log_folder import plan_listing
+from logsieve.sources.plain_files import LISTED, Teams, list_files
 
 # Send these classes along with the tasks, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -27,12 +28,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def watch_log_folder(spark: SparkSession, folder: str) -> DataFrame:
     """A stream in which every batch has the rows of `list_logs` as of that moment."""
     spark.dataSource.register(LogFolderSource)
-    options = {"uri": Folder(spark, folder).uri, "listers": listers(spark)}
+    options = {"uri": Folder(spark, folder).uri, "teams": json.dumps(plan_listing(spark, folder))}
     return spark.readStream.format(LogFolderSource.name()).options(**options).load()
 
 
 class LogFolderSource(DataSource):
-    """Takes the folder's `uri` and the number of `listers`."""
+    """Takes the folder's `uri` and, as JSON, the `teams` that list it."""
 
     @classmethod
     def name(cls) -> str:
@@ -42,12 +43,12 @@ class LogFolderSource(DataSource):
         return from_arrow_schema(LISTED)
 
     def streamReader(self, schema: StructType) -> DataSourceStreamReader:
-        return _Polls(self.options["uri"], int(self.options["listers"]))
+        return _Polls(self.options["uri"], json.loads(self.options["teams"]))
 
 
 class _Polls(DataSourceStreamReader):
-    def __init__(self, uri: str, shares: int):
-        self._uri, self._shares = uri, shares
+    def __init__(self, uri: str, teams: Teams):
+        self._uri, self._teams = uri, teams
 
     def initialOffset(self) -> dict:
         return {"polled_at": 0}
@@ -56,7 +57,7 @@ class _Polls(DataSourceStreamReader):
         return {"polled_at": time.time_ns()}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        return [InputPartition(share) for share in range(self._shares)]
+        return [InputPartition(lister) for lister in self._teams[""]]
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        return list_files(self._uri, partition.value, self._shares)
+        return list_files(self._uri, partition.value, self._teams)

@@ -4,12 +4,13 @@ Tasks find the files and tasks read them, so the list of files is a table like a
 reaches the driver. Subfolders, such as one for each day or job, are walked side by side.
 """
 
+import json
 import math
 from collections.abc import Iterable, Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
@@ -25,7 +26,7 @@ SPLIT_BYTES = 8 * 2**20
 _BYTES_PER_TASK = 128 * 2**20
 # Opening a file takes about as long as reading this much of it.
 _OPENING_BYTES = 2**16
-# Each lister goes through the names in the top folder.
+# Each lister of a team goes through all names in the team's folder.
 _MAX_LISTERS = 64
 
 
@@ -43,9 +44,17 @@ def write_log_files(files: DataFrame, folder: str, append: bool = False) -> int:
     return written.agg(F.sum("files")).first()[0] or 0
 
 
-def listers(spark: SparkSession) -> int:
-    """The number of tasks that share the listing of a folder."""
-    return min(spark.sparkContext.defaultParallelism, _MAX_LISTERS)
+def plan_listing(spark: SparkSession, folder: str) -> plain_files.Teams:
+    """Has a task look at the top of the folder's tree, and divide that among the listers."""
+    listers = min(spark.sparkContext.defaultParallelism, _MAX_LISTERS)
+    plan = partial(plain_files.plan_teams, Folder(spark, folder).uri, listers)
+
+    def as_text(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _ in batches:
+            yield pa.record_batch({"teams": [json.dumps(plan())]})
+
+    planned = spark.range(1, numPartitions=1).mapInArrow(as_text, "teams STRING")
+    return json.loads(planned.collect()[0].teams)
 
 
 def list_logs(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,15 +63,27 @@ def list_logs(spark: SparkSession, folder: str) -> DataFrame:
     It is `finished` if its folder or one above it holds a `plain_files.FINISHED_MARK`. Names that
     begin with a dot or an underscore are passed over.
     """
-    list_share = partial(plain_files.list_files, Folder(spark, folder).uri, shares=listers(spark))
+    teams = plan_listing(spark, folder)
+    list_part = partial(plain_files.list_files, Folder(spark, folder).uri, teams=teams)
 
-    def list_shares(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def list_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for share in batch["id"].to_pylist():
-                yield from list_share(share)
+            for lister in batch["id"].to_pylist():
+                yield from list_part(lister)
+
+    listers = spark.range(len(teams[""]), numPartitions=len(teams[""]))
+    return materialize(listers.mapInArrow(list_parts, from_arrow_schema(plain_files.LISTED)))
+
+
+def has_changed(folder: Folder, path: Column, position: Column, tail: Column) -> Column:
+    """Whether a file no longer has the bytes `tail` just before a `position`."""
+    compare = partial(plain_files.have_changed, folder_uri=folder.uri)
+
+    @F.arrow_udf("boolean")
+    def changed(paths: pa.Array, ends: pa.Array, tails: pa.Array) -> pa.Array:
+        return compare(paths, ends, tails)
 
-    shares = spark.range(list_share.keywords["shares"], numPartitions=listers(spark))
-    return materialize(shares.mapInArrow(list_shares, from_arrow_schema(plain_files.LISTED)))
+    return changed.asNondeterministic()(path, position, tail)
 
 
 def read_log_files(files: DataFrame, folder: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:

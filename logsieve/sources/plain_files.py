@@ -37,9 +37,13 @@ _MISLEADING = re.compile(r"^[._]|\.(?=(?:_COPYING_|bz2|deflate|gz|gzip|lz4|snapp
 _HIDDEN = re.compile(r"^[._]|\._COPYING_$")
 _EMPTY_NAME = "%"
 
+_SURVEYED_ENTRIES = 1000
 _LISTED_PER_BATCH = 10_000
 _BYTES_PER_BATCH = 8 * 2**20
 
+# For some folders, by the prefix of their files' paths, the listers that share their entries.
+Teams = dict[str, list[int]]
+
 
 def file_name(log_id: str) -> str:
     """The id, percent-encoded as far as a file's name requires."""
@@ -47,29 +51,66 @@ def file_name(log_id: str) -> str:
     return encoded or _EMPTY_NAME
 
 
-def list_files(folder_uri: str, share: int, shares: int) -> Iterator[pa.RecordBatch]:
-    """One share of the `LISTED` files below a folder. Its own entries are shared out by name."""
+def plan_teams(folder_uri: str, listers: int) -> Teams:
+    """Divides the listers among the subfolders, level by level, while those are fewer than they.
+
+    So a tree that is narrow at the top, as one of years and months is, keeps all of them busy.
+    A folder without a team goes to one lister, and the plan stays valid however the tree changes.
+    """
+    system, root = _open(folder_uri)
+    teams, waiting = {}, [("", list(range(listers)))]
+    while waiting:
+        prefix, team = waiting.pop()
+        teams[prefix], folder = team, f"{root}/{prefix}"
+        if len(team) == 1:
+            continue
+        below = sorted(
+            f"{prefix}{name}/"
+            for name, info in islice(_entries(system, folder, bool(prefix)), _SURVEYED_ENTRIES)
+            if (info or system.get_file_info(folder + name)).type == fs.FileType.Directory
+        )
+        if len(below) <= len(team):
+            waiting += [(path, team[place :: len(below)]) for place, path in enumerate(below)]
+    return teams
+
+
+def list_files(folder_uri: str, lister: int, teams: Teams) -> Iterator[pa.RecordBatch]:
+    """One lister's part of the `LISTED` files below a folder. A team shares entries out by name.
+
+    Files and subfolders that are removed meanwhile are passed over.
+    """
     system, root = _open(folder_uri)
 
-    def walk(prefix: str, finished: bool) -> Iterator[dict]:
+    def walk(prefix: str, team: list[int], finished: bool) -> Iterator[dict]:
         # The mark is looked for first, so that the sizes found after it are final.
         finished = finished or system.get_file_info(f"{root}/{prefix}{FINISHED_MARK}").is_file
-        for name, info in _entries(system, f"{root}/{prefix}"):
-            if _HIDDEN.search(name) or not (prefix or zlib.crc32(name.encode()) % shares == share):
-                continue
+        for name, info in _entries(system, f"{root}/{prefix}", bool(prefix)):
             path = prefix + name
+            takers = teams.get(f"{path}/") or [team[zlib.crc32(name.encode()) % len(team)]]
+            if lister not in takers:
+                continue
             info = info or system.get_file_info(f"{root}/{path}")
             if info.type == fs.FileType.Directory:
-                yield from walk(f"{path}/", finished)
-            elif info.is_file:
+                yield from walk(f"{path}/", takers, finished)
+            elif info.is_file and lister == takers[0]:
                 log_id = "" if path == _EMPTY_NAME else unquote(path)
                 yield {"log_id": log_id, "path": path, "size": info.size, "finished": finished}
 
-    files = walk("", False)
+    files = walk("", teams[""], False)
     while listed := list(islice(files, _LISTED_PER_BATCH)):
         yield pa.RecordBatch.from_pylist(listed, LISTED)
 
 
+def have_changed(paths: pa.Array, ends: pa.Array, tails: pa.Array, folder_uri: str) -> pa.Array:
+    """Whether the bytes before each end differ from its tail. Without a tail, nothing is read."""
+    system, root = _open(folder_uri)
+    changed = [
+        bool(tail) and _read(system, f"{root}/{path}", end - len(tail), end) != tail
+        for path, end, tail in zip(paths.to_pylist(), ends.to_pylist(), tails.to_pylist())
+    ]
+    return pa.array(changed, pa.bool_())
+
+
 def count_line_feeds(
     paths: pa.Array, starts: pa.Array, ends: pa.Array, folder_uri: str
 ) -> pa.Array:
@@ -137,14 +178,20 @@ def _open(folder_uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", folder_uri))
 
 
-def _entries(system: fs.FileSystem, folder: str) -> Iterator[tuple[str, fs.FileInfo | None]]:
-    """The names in a folder. Their details come along only where that costs nothing."""
-    if isinstance(system, fs.LocalFileSystem):
-        with os.scandir(folder) as entries:
-            yield from ((entry.name, None) for entry in entries)
-    else:
-        for info in system.get_file_info(fs.FileSelector(folder)):
-            yield info.base_name, info
+def _entries(
+    system: fs.FileSystem, folder: str, may_be_gone: bool
+) -> Iterator[tuple[str, fs.FileInfo | None]]:
+    """The visible names in a folder. Their details come along only where that costs nothing."""
+    try:
+        if isinstance(system, fs.LocalFileSystem):
+            with os.scandir(folder) as entries:
+                yield from ((one.name, None) for one in entries if not _HIDDEN.search(one.name))
+        else:
+            infos = system.get_file_info(fs.FileSelector(folder))
+            yield from ((one.base_name, one) for one in infos if not _HIDDEN.search(one.base_name))
+    except FileNotFoundError:
+        if not may_be_gone:
+            raise
 
 
 def _read(system: fs.FileSystem, path: str, start: int, end: int) -> bytes:

@@ -63,11 +63,6 @@ class Table:
         pick = Keys(rows, self.key[0]).pick
         return self._current_rows(self.commits.live(), pick, pick).select(self.schema.names)
 
-    def read_labelled(self, label: str) -> DataFrame:
-        """The rows that the commit with a label added, as they were written."""
-        commit = self.commits.labelled(label)
-        return self._read_rows(self._paths([commit])).select(self.schema.names)
-
     def read_commits(self, first: int, last: int) -> DataFrame:
         """The rows that a range of commits added, as they were written, and their `commit_no`."""
         in_range = (commit for commit in self.commits.all() if first <= commit.number <= last)

@@ -3,13 +3,15 @@
 Each file has a row of state: the byte up to which it has been read, which is always the end of a
 line, and the number of lines before that. A batch compares the folder's listing with those rows and
 reads only what has been added. Half a line, or half a character, thus stays in the file until the
-rest of it is there.
+rest of it is there. The row also has the last bytes that were read, as its `tail`. If the file has
+others in their place, a retry has written it anew, even though it may be longer than before.
 
 Files go on growing while a batch runs. So a batch first records how far it is going to read each,
 and if it is interrupted, its repeat reads exactly that far again.
 """
 
 import logging
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,20 +23,21 @@ from logsieve.operators.messages import extract_messages
 from logsieve.operators.options import chunk_labels
 from logsieve.plans.scratch import materialize
 from logsieve.rules import RuleSet
+from logsieve.sources.filesystem import Folder, check_label
 from logsieve.sources.folder_stream import watch_log_folder
-from logsieve.sources.log_folder import lines_in, read_new_text
+from logsieve.sources.log_folder import has_changed, lines_in, read_new_text
 from logsieve.sources.message_store import MessageStore
 from logsieve.sources.state import KeyedState
-from logsieve.sources.table import Table
 from logsieve.streaming.job import StreamJob, for_each_batch
 
 log = logging.getLogger(__name__)
 
 _POSITIONS = """
     log_id STRING, path STRING, size BIGINT, finished BOOLEAN, listed BOOLEAN, position BIGINT,
-    lines BIGINT"""
+    lines BIGINT, tail BINARY"""
+_TAIL_BYTES = 128
 
-# Takes a batch's new lines as chunks, the logs that are finished with them, and the batch's label.
+# Takes a batch's new lines as chunks, the logs whose text ends with them, and a label.
 LineSink = Callable[[DataFrame, DataFrame, str], None]
 
 
@@ -79,8 +82,9 @@ class FolderFollower:
     """Hands every line of a folder's files to a `sink`, once. It must skip a label it has seen.
 
     A file that the manifest lacks is reported in `unlisted`, and is read from its start as soon as
-    the manifest has it. One that has shrunk has been written anew: it is read from its start again,
-    and its line count goes on. A finished file is never read again, so it may be removed.
+    the manifest has it. When one has been written anew, the sink is first told that its old text
+    has ended. It is then read from its start again, and its line count goes on. A finished file is
+    never read again, so it may be removed.
     """
 
     def __init__(
@@ -92,7 +96,7 @@ class FolderFollower:
         sink: LineSink,
     ):
         self.positions = KeyedState(spark, f"{output}/positions", _POSITIONS)
-        self._plans = Table(spark, f"{output}/reads", _POSITIONS)
+        self._plans = Folder(spark, f"{output}/reads")
         self._folder, self._output = folder, output
         self._read_manifest, self._sink = read_manifest, sink
 
@@ -101,24 +105,37 @@ class FolderFollower:
         if self.positions.has_update(label):
             return
         manifest, listing = self._read_manifest(), materialize(listing)
-        if not self._plans.has_commit(label):
-            changed = self._changed(listing, manifest)
-            if changed is None:
-                return
-            self._plans.append(changed, label)
-        planned = self._plans.read_labelled(label)
-        if not (unlisted := planned.where("NOT listed")).isEmpty():
+        planned = self._planned(listing, manifest, label)
+        if planned is None:
+            return
+        is_rewritten = (F.col("position") == 0) & (F.col("lines") > 0)
+        unlisted, rewritten = planned.where("NOT listed"), planned.where(is_rewritten)
+        all_listed, any_rewritten = planned.agg(F.every("listed"), F.some(is_rewritten)).first()
+        if not all_listed:
             report_unlisted(unlisted, self._output, label)
 
         # A file may have been removed since an interrupted batch planned to read it.
         present = planned.where("listed").drop("listed").join(listing, "log_id", "semi")
         files = materialize(present.join(chunk_labels(manifest), "log_id"))
-        texts = materialize(read_new_text(files, self._folder))
-        self._sink(lines_in(texts), files.where("finished").select("log_id"), label)
-
-        furthest = (F.max(name).alias(name) for name in ("position", "lines"))
-        moved = texts.groupBy("log_id", "path", "size", "finished").agg(*furthest)
-        self.positions.update(unlisted.unionByName(moved.withColumn("listed", F.lit(True))), label)
+        texts = read_new_text(files.withColumn("resumed_at", F.col("position")), self._folder)
+        texts = materialize(texts)
+        lines = lines_in(texts.drop("resumed_at", "tail"))
+        if any_rewritten:
+            self._sink(lines.limit(0), rewritten.select("log_id"), f"{label}-rewritten")
+        self._sink(lines, files.where("finished").select("log_id"), label)
+        self.positions.update(unlisted.unionByName(_positions_after(texts)), label)
+
+    def _planned(self, listing: DataFrame, manifest: DataFrame, label: str) -> DataFrame | None:
+        """The files that a batch is to read, and how far, as its first attempt recorded them."""
+        name = f"for-{check_label(label)}"
+        if not self._plans.has(name):
+            changed = self._changed(listing, manifest)
+            if changed is None:
+                return None
+            staged = self._plans.below(f"_staged/{uuid.uuid4().hex}")
+            changed.write.parquet(staged.path)
+            staged.move_to(f"{self._plans.path}/{name}")
+        return listing.sparkSession.read.schema(_POSITIONS).parquet(f"{self._plans.path}/{name}")
 
     def _changed(self, listing: DataFrame, manifest: DataFrame) -> DataFrame | None:
         """The files that are new, or differ from when they were last seen, if there are any."""
@@ -130,16 +147,37 @@ class FolderFollower:
         files = files.join(in_manifest, "log_id", "left").fillna(False, "listed")
 
         differs = ~before.listed | (size != before["size"]) | F.col("finished")
-        shrunk = (size < before.position).eqNullSafe(True)
-        changed = files.where(before.isNull() | (F.col("listed") & differs)).select(
+        changed = files.where(before.isNull() | (F.col("listed") & differs))
+        rewritten = (size < before.position).eqNullSafe(True)
+        if self.positions.version:
+            spark, tail = listing.sparkSession, F.when(~rewritten, before.tail)
+            changed = changed.repartition(spark.sparkContext.defaultParallelism, "path")
+            folder = Folder(spark, self._folder)
+            rewritten |= has_changed(folder, F.col("path"), before.position, tail)
+        goes_on = F.when(~F.col("rewritten"), before)
+        changed = changed.withColumn("rewritten", rewritten).select(
             *listing.columns,
             "listed",
-            F.coalesce(F.when(~shrunk, before.position), F.lit(0)).alias("position"),
+            F.coalesce(goes_on.position, F.lit(0)).alias("position"),
             F.coalesce(before.lines, F.lit(0)).alias("lines"),
-            shrunk.alias("shrunk"),
+            goes_on.tail.alias("tail"),
+            "rewritten",
         )
         changed = materialize(changed)
-        count, rewritten = changed.agg(F.count("*"), F.count_if("shrunk")).first()
-        if rewritten:
-            log.warning("%d files have shrunk, and are read from their start again", rewritten)
-        return changed.drop("shrunk") if count else None
+        count, restarts = changed.agg(F.count("*"), F.count_if("rewritten")).first()
+        if restarts:
+            log.warning("%d files have been written anew, and are read from their start", restarts)
+        return changed.drop("rewritten") if count else None
+
+
+def _positions_after(texts: DataFrame) -> DataFrame:
+    """Each file's row of state once the `texts` of it have been read."""
+    follows_the_tail = F.col("position") - F.length("text") == F.col("resumed_at")
+    old_tail = F.coalesce(F.when(follows_the_tail, F.col("tail")), F.lit(b""))
+    latest = F.concat(old_tail, "text")
+    tail = F.substring(latest, -F.least(F.length(latest), F.lit(_TAIL_BYTES)), _TAIL_BYTES)
+    reached = F.struct("position", "lines", F.when(~F.col("finished"), tail).alias("tail"))
+    files = ["log_id", "path", "size", "finished"]
+    ends = texts.select(*files, reached.alias("reached"))
+    furthest = ends.groupBy(files).agg(F.max("reached").alias("reached"))
+    return furthest.select(*files, F.lit(True).alias("listed"), "reached.*")

@@ -40,6 +40,11 @@ def read(spark, folder: Path, split_bytes: int = log_folder.SPLIT_BYTES) -> list
     return rows_of(log_folder.read_log_files(files, str(folder), split_bytes))
 
 
+def parts_of_listing(uri: str, teams: plain_files.Teams) -> list[list[dict]]:
+    parts = (plain_files.list_files(uri, lister, teams) for lister in teams[""])
+    return [[row for batch in part for row in batch.to_pylist()] for part in parts]
+
+
 def add(path: Path, content: bytes) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
     with path.open("ab") as file:
@@ -93,11 +98,48 @@ def test_tasks_list_the_files_of_all_subfolders_even_empty_ones(spark, folder, m
     # A file system that, like a remote one, tells the sizes with the names.
     remote = fs.SubTreeFileSystem(str(folder.parent), fs.LocalFileSystem())
     monkeypatch.setattr(plain_files, "_open", lambda uri: (remote, folder.name))
-    batches = (batch for share in range(3) for batch in plain_files.list_files("", share, 3))
-    listed = [row for batch in batches for row in batch.to_pylist()]
+    listed = sum(parts_of_listing("", plain_files.plan_teams("", 3)), [])
     assert rows_of(listed, "log_id", "size", "finished") == expected
 
 
+def test_a_tree_that_is_narrow_at_the_top_keeps_all_listers_busy(folder):
+    names = [f"2025/03/{day}/log-{number}" for day in ("01", "02") for number in range(400)]
+    for name in names:
+        add(folder / name, b"")
+    parts = parts_of_listing(folder.as_uri(), plain_files.plan_teams(folder.as_uri(), 8))
+    assert sorted(row["path"] for part in parts for row in part) == sorted(names)
+    assert all(70 < len(part) < 130 for part in parts)
+
+
+def test_each_file_is_listed_once_after_the_tree_has_changed_under_its_plan(folder):
+    for name in ("kept", "removed", "now a file"):
+        (folder / "top" / name).mkdir(parents=True)
+    teams = plain_files.plan_teams(folder.as_uri(), 8)
+    for name in ("removed", "now a file"):
+        (folder / "top" / name).rmdir()
+    names = ["new/a", "top/kept/a", "top/kept/deeper/b", "top/new/c", "top/now a file"]
+    for name in names:
+        add(folder / name, b"")
+    parts = parts_of_listing(folder.as_uri(), teams)
+    assert sorted(row["path"] for part in parts for row in part) == names
+
+
+def test_a_subfolder_may_vanish_during_a_listing_but_the_folder_may_not(folder, monkeypatch):
+    add(folder / "log", b"")
+    (folder / "done").mkdir()
+    entries = plain_files._entries
+
+    def removed_just_before(system, path, may_be_gone):
+        if path.endswith("done/"):
+            (folder / "done").rmdir()
+        return entries(system, path, may_be_gone)
+
+    monkeypatch.setattr(plain_files, "_entries", removed_just_before)
+    assert rows_of(parts_of_listing(folder.as_uri(), {"": [0]})[0], "path") == [("log",)]
+    with pytest.raises(FileNotFoundError):
+        parts_of_listing((folder / "mistyped").as_uri(), {"": [0]})
+
+
 def test_files_that_grow_by_any_bytes_give_the_messages_of_the_finished_files(
     spark, folder, output, tmp_path, monkeypatch
 ):
@@ -140,25 +182,49 @@ def test_a_follower_reads_only_new_whole_lines(spark, folder, output, caplog):
         follower.advance(log_folder.list_logs(spark, str(folder)), label)
         return batches
 
-    half_character = "é".encode()[:1]
-    assert advance("1", a=b"one\ncaf" + half_character, b=b"old text\n", stray=b"s\n") == [
-        ([("a", 1, "one"), ("b", 1, "old text")], [])
+    first, half_character = "one" + "." * 200, "é".encode()[:1]
+    begun = f"{first}\ncaf".encode() + half_character
+    assert advance("1", a=begun, b=b"old text\n", stray=b"s\n") == [
+        ([("a", 1, first), ("b", 1, "old text")], [])
     ]
     assert advance("2", stray=b"t\n") == [] and follower.positions.version == 1
     assert rows_of(spark.read.parquet(f"{output}/unlisted"), "log_id") == [("stray",)]
 
     # What has been read is changed here, to show that it is not read again.
-    (folder / "a").write_bytes("XXXXcafé\nrest".encode())
+    (folder / "a").write_bytes(f"X\nX{first[3:]}\ncafé\nrest".encode())
     (folder / "b").write_bytes(b"anew\n")
     names.append("stray")
     assert advance("3") == [
-        ([("a", 2, "café"), ("b", 2, "anew"), ("stray", 1, "s"), ("stray", 2, "t")], [])
+        ([], [("b",)]),
+        ([("a", 2, "café"), ("b", 2, "anew"), ("stray", 1, "s"), ("stray", 2, "t")], []),
     ]
-    assert "1 files have shrunk" in caplog.text
+    assert "1 files have been written anew" in caplog.text
     assert advance("4", _FINISHED=b"") == [([("a", 3, "rest")], [("a",), ("b",), ("stray",)])]
     assert advance("5", a=b"too late\n") == []
 
 
+def test_a_retry_that_writes_a_file_anew_loses_no_line_and_ends_the_open_message(
+    spark, folder, output
+):
+    listed = manifest(spark, "longer", "as long", "goes on")
+    job = scan_growing_files(spark, str(folder), lambda: listed, RULES, output)
+    for name in ("longer", "as long", "goes on"):
+        add(folder / name, b"try 1\nerror in:\n")
+    job.catch_up()
+    (folder / "longer").write_bytes(b"fatal 2\nand more text than before\n")
+    (folder / "as long").write_bytes(b"try 2\nerror two\n")
+    add(folder / "goes on", b"stage 3\n")
+    (folder / "_FINISHED").touch()
+    job.catch_up()
+    assert rows_of(job.result(), "log_id", "head_line", "message", "complete") == [
+        ("as long", 2, "error in:", False),
+        ("as long", 4, "error two", True),
+        ("goes on", 2, "error in:\nstage 3", True),
+        ("longer", 2, "error in:", False),
+        ("longer", 3, "fatal 2", True),
+    ]
+
+
 def test_files_that_land_are_scanned_once_or_reported(spark, folder, output):
     listed = manifest(spark, "a", "b")
     for names in (["a", "a [1] {é}+100%"], ["a", "b", "empty"]):
