@@ -107,9 +107,9 @@ def incident_groups(
     All tasks with errors in one burst of a host or an attempt are connected, so each is linked to
     the burst's least task only, never to all the others. An incident is named by its least task.
     """
-    errors = messages.where(has_level(ERROR)).select("task_id", "message_time").distinct()
+    errors = messages.where(has_level(ERROR)).select("task_id", "message_time")
     runs = tasks.select("task_id", "pfw_attempt_id", "exec_host")
-    errors = materialize(errors.join(runs, "task_id"))
+    errors = materialize(join_salted(errors, runs, ["task_id"]).distinct())
     places = F.array(
         F.concat(F.lit("attempt "), "pfw_attempt_id"), F.concat(F.lit("host "), "exec_host")
     )
@@ -118,7 +118,7 @@ def incident_groups(
     members = tally_bursts(located, ["place"], "message_time", within, by=["task_id"])
     members = materialize(members.select(*burst, "task_id").distinct())
     leaders = members.groupBy(burst).agg(F.min("task_id").alias("other"))
-    links = members.join(splittable(leaders), burst).select(F.col("task_id").alias("node"), "other")
+    links = join_salted(members, leaders, burst).select(F.col("task_id").alias("node"), "other")
 
     components = connected_components(links).withColumnRenamed("node", "task_id")
     first_errors = errors.groupBy("task_id").agg(F.min("message_time").alias("first_error"))

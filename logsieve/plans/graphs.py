@@ -1,12 +1,15 @@
 """Trees of any depth and connected components, in a logarithmic number of passes."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logsieve.plans.joins import join_salted, splittable
+from logsieve.plans.joins import join_salted
 from logsieve.plans.scratch import materialize
+from logsieve.plans.settings import min_block_rows
+
+_Join = Callable[[DataFrame, DataFrame, list[str], str], DataFrame]
 
 
 def resolve_forest(nodes: DataFrame, summed: Sequence[str] = ()) -> DataFrame:
@@ -69,34 +72,40 @@ def connected_components(links: DataFrame) -> DataFrame:
     Nodes that are the least of their component have no row.
 
     This is the alternating star algorithm of Kiveris et al., "Connected Components in MapReduce
-    and Beyond" (2014).
+    and Beyond" (2014). The edges of a node with more of them than a block has rows are salted.
     """
     ends = ("node", "other")
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("other"))
     edges = materialize(edges.where(F.col("node") != F.col("other")).distinct())
-    while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+    while degree := _unsettled_degree(edges):
+        if degree > min_block_rows(links.sparkSession):
+            moved = _small_star(materialize(_large_star(edges, join_salted)), join_salted)
+        else:
+            moved = _small_star(_large_star(edges, DataFrame.join), DataFrame.join)
+        edges = materialize(moved)
     return edges.withColumnRenamed("other", "component")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, join: _Join) -> DataFrame:
     """Moves the lower end of every edge to that end's least neighbour."""
     least = edges.groupBy("node").agg(F.min("other")).toDF("other", "least")
-    moved = edges.join(splittable(least), "other", "left")
+    moved = join(edges, least, ["other"], "left")
     return moved.select("node", F.coalesce("least", "other").alias("other")).distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, join: _Join) -> DataFrame:
     """Links every node and all its lower neighbours to the least of them."""
-    least = splittable(edges.groupBy("node").agg(F.min("other").alias("least")))
-    others = edges.join(least, "node").where(F.col("other") != F.col("least"))
+    least = edges.groupBy("node").agg(F.min("other").alias("least"))
+    others = join(edges, least, ["node"], "inner").where(F.col("other") != F.col("least"))
     return least.union(others.select("other", "least")).toDF("node", "other").distinct()
 
 
-def _only_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a lower neighbour has no other neighbour."""
+def _unsettled_degree(edges: DataFrame) -> int:
+    """The most neighbours that a node has, or 0 if only stars around their least nodes are left."""
     ends = edges.select(F.posexplode(F.array("other", "node")).alias("is_higher", "end"))
     per_end = ends.groupBy("end").agg(
         F.bool_or(F.col("is_higher") == 1).alias("has_lower"), F.count("*").alias("neighbours")
     )
-    return per_end.where(F.col("has_lower") & (F.col("neighbours") > 1)).isEmpty()
+    is_unsettled = F.col("has_lower") & (F.col("neighbours") > 1)
+    unsettled, degree = per_end.agg(F.bool_or(is_unsettled), F.max("neighbours")).first()
+    return degree if unsettled else 0

@@ -1,6 +1,6 @@
 """Joins on keys that may be null or very unevenly used."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,9 +31,16 @@ def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """A broadcast join if the `lookup` measures small enough for that, and else `join_salted`."""
+    return lookup_joiner(lookup, keys, how)(rows)
+
+
+def lookup_joiner(
+    lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> Callable[[DataFrame], DataFrame]:
+    """`join_lookup` for several tables of rows, with the `lookup` measured only once."""
     if _is_small(lookup):
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    return join_salted(rows, lookup, keys, how)
+        return lambda rows: rows.join(F.broadcast(lookup), list(keys), how)
+    return lambda rows: join_salted(rows, lookup, keys, how)
 
 
 def _is_small(lookup: DataFrame) -> bool:

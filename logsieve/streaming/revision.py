@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from logsieve import schemas
 from logsieve.operators.incremental import BOOKMARKS, release_open_messages, scan_instalment
 from logsieve.operators.lines import CHUNK_KEY
-from logsieve.plans.joins import broadcast_if_small
+from logsieve.plans.joins import lookup_joiner
 from logsieve.plans.scratch import materialize
 from logsieve.rules import RuleSet
 from logsieve.sources.table import Table
@@ -35,19 +35,19 @@ def extract_unordered(chunks: DataFrame, rules: RuleSet, output: str) -> StreamJ
         bookmarks = materialize(history.read_matching(batch))
         rewinds = materialize(_rewinds(batch, bookmarks, commit))
         (since,) = rewinds.agg(F.min("since")).first()
-        ranges = broadcast_if_small(rewinds.select("log_id", "since", "from_line", "lowest"))
+        with_range = lookup_joiner(rewinds.drop("start"), ["log_id"])
 
         # Each log is cut down to its own range of commits before any text is shuffled.
-        recent = received.read_commits(since or commit, commit).join(ranges, "log_id")
+        recent = with_range(received.read_commits(since or commit, commit))
         needed = recent.where(F.col("commit_no") >= F.col("since")).select(batch.columns)
         starts = rewinds.where(F.isnotnull("start")).select("log_id", "start.*")
         scanned = scan_instalment(needed, starts, rules)
         ends = materialize(scanned.bookmarks.join(rewinds.select("log_id", "since"), "log_id"))
 
-        stored = table.read_matching(rewinds).join(ranges, "log_id")
+        stored = with_range(table.read_matching(rewinds))
         outdated = stored.where(F.col("head_line") >= F.col("from_line"))
         table.replace(outdated, scanned.messages.union(release_open_messages(ends).messages), label)
-        overtaken = bookmarks.join(ranges, "log_id").where(F.col("chunk_seq") >= F.col("lowest"))
+        overtaken = with_range(bookmarks).where(F.col("chunk_seq") >= F.col("lowest"))
         history.replace(overtaken, ends.withColumn("chunk_seq", F.col("last.chunk_seq")), label)
 
     return StreamJob(for_each_batch(chunks, output, revise, [table, history]), table.read)

@@ -12,7 +12,7 @@ from logsieve.analysis import estimates, summaries
 from logsieve.jobs.finished_logs import read_logs
 from logsieve.operators.assembly import assemble_messages
 from logsieve.operators.options import with_configs
-from logsieve.plans import running, scratch
+from logsieve.plans import graphs, running, scratch
 from logsieve.plans.blocks import MAX_CUTS, plan_blocks
 from logsieve.plans.graphs import connected_components, resolve_forest
 from logsieve.plans.joins import broadcast_if_small, join_salted, splittable
@@ -119,6 +119,26 @@ def test_components_of_a_shuffled_chain_a_star_and_random_links(spark):
     assert dict(rows_of(connected_components(rows))) == {k: v for k, v in least.items() if k != v}
 
 
+def test_the_edges_of_a_hub_are_spread_over_the_tasks(spark, monkeypatch):
+    settings = {
+        MIN_BLOCK_ROWS: "100",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    loads = []
+
+    def measured(*arguments):
+        joined = join_salted(*arguments)
+        loads.extend(rows_of(joined.groupBy(F.spark_partition_id()).count(), "count"))
+        return joined
+
+    monkeypatch.setattr(graphs, "join_salted", measured)
+    links = spark.range(6000).select(F.col("id").alias("node"), F.lit(3000).alias("other"))
+    with overridden(spark, settings):
+        found = rows_of(connected_components(links))
+    assert found == [(node, 0) for node in range(1, 6000)] and max(loads)[0] < 2000
+
+
 def test_adaptive_execution_splits_a_hot_key_joined_to_an_aggregate(spark, plan_of):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

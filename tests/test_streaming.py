@@ -21,6 +21,7 @@ from logsieve import (
     schemas,
 )
 from logsieve.jobs.resumable import IdleRelease
+from logsieve.plans.settings import BROADCAST_BYTES, overridden
 from logsieve.sources import table as table_module
 from logsieve.sources.catalog_versions import CatalogVersions
 from logsieve.sources.state import KeyedState
@@ -172,6 +173,17 @@ def test_after_every_unordered_batch_the_table_equals_a_full_scan(inbox, output)
         assert inbox.feed(job, batch) == rows_of(brute_force.scan(received, RULES))
 
 
+def test_a_busy_log_is_revised_where_the_logs_are_too_many_to_broadcast(
+    spark, inbox, output, tiny_blocks
+):
+    chunks = random_chunks(5, {"busy": 200, "quiet": 3})
+    late = [chunk for chunk in chunks if chunk["chunk_seq"] % 7 == 0]
+    job = revision.extract_unordered(inbox.stream, RULES, output)
+    with overridden(spark, {BROADCAST_BYTES: "0"}):
+        inbox.feed(job, [chunk for chunk in chunks if chunk not in late])
+        assert inbox.feed(job, late) == rows_of(brute_force.scan(chunks, RULES))
+
+
 def test_a_replayed_unordered_batch_changes_nothing(inbox, output, crash_after):
     first, late, third = chunks = log(["error:", "why", "warning"])
     job = revision.extract_unordered(inbox.stream, RULES, output)
