@@ -91,11 +91,17 @@ class ShingleSets:
 
 
 def overlaps(left: pa.Array, right: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The exact sizes of the intersection and of the union for each pair of texts."""
-    sets = ShingleSets.of(pa.concat_arrays([left, right]), width)
-    pairs, _ = distinct_pairs(owners_of(sets.sizes) % len(left), sets.codes)
+    """The exact sizes of the intersection and of the union for each pair of texts.
+
+    A text is shingled once, in however many of the pairs it stands, as the hub of a star does.
+    """
+    texts = pa.concat_arrays([left, right]).dictionary_encode(null_encoding="encode")
+    sets, ends = ShingleSets.of(texts.dictionary, width), texts.indices.to_numpy()
+    sizes = sets.sizes[ends]
+    codes = sets.codes[ranges(starts_of(sets.sizes)[ends], sizes)]
+    pairs, _ = distinct_pairs(owners_of(sizes) % len(left), codes)
     unions = np.bincount(pairs, minlength=len(left))
-    return sets.sizes[: len(left)] + sets.sizes[len(left) :] - unions, unions
+    return sizes[: len(left)] + sizes[len(left) :] - unions, unions
 
 
 def _probe_hops(bins: int) -> np.ndarray:
