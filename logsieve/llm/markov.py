@@ -2,11 +2,14 @@
 
 Both are scaled as in Rabiner, "A Tutorial on Hidden Markov Models" (1989): the forward variables
 are normalized at every step, and the product of the normalizers is the likelihood.
+
+A step is cheap only if many sequences take it together, so a batch's few longest ones are cut into
+pieces that run side by side. That changes no result: each piece is first reduced to one matrix, and
+chaining those gives the exact forward and backward variables at every cut.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
 
 import numpy as np
 
@@ -16,8 +19,9 @@ from logsieve.llm.arrays import ranges, starts_of
 _FIRST_PERSISTENCE = 0.95
 _FIRST_SPREAD = 0.5
 _MOVE_PSEUDO_COUNT = 0.1
-# The backward recursion holds the forward variables of this many steps at a time.
-_REMEMBERED_STEPS = 32_768
+_PIECE_STEPS = 256
+# A forward step takes as long as the matrices of this many symbols, and a backward one twice that.
+_STEP_COST = 10
 
 # The cells of one step, their normalized forward variables, and the normalizers.
 _Step = tuple[slice, np.ndarray, np.ndarray]
@@ -25,7 +29,10 @@ _Step = tuple[slice, np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class HiddenMarkov:
-    """Probabilities by `start[state]`, `transition[state, next]` and `emission[symbol, state]`."""
+    """Probabilities by `start[state]`, `transition[state, next]` and `emission[symbol, state]`.
+
+    All of them must be above zero, as those of `around` and `reestimated` are.
+    """
 
     start: np.ndarray
     transition: np.ndarray
@@ -45,27 +52,35 @@ class HiddenMarkov:
 
     def log10_likelihoods(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The exact likelihood of each sequence, summed over all paths through the states."""
-        steps = _Steps.of(symbols, lengths)
+        pieces = self._cut(symbols, lengths, _STEP_COST)
         scales = np.empty(len(symbols))
-        for cells, _, scale in self._forward(steps):
+        for cells, _, scale in self._forward(pieces.steps, pieces.predicted):
             scales[cells] = scale
-        return np.add.reduceat(np.log10(scales)[steps.places], starts_of(lengths))
+        return np.add.reduceat(np.log10(scales)[pieces.steps.places], starts_of(lengths))
 
     def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """How often each start, transition and emission is expected in the sequences."""
+        pieces = self._cut(symbols, lengths, 3 * _STEP_COST)
+        steps, states = pieces.steps, len(self.start)
         # Single precision halves the memory traffic, and counts need no more.
         model = HiddenMarkov(*(np.float32(p) for p in (self.start, self.transition, self.emission)))
-        steps = _Steps.of(symbols, lengths)
-        occupancy = np.empty((len(self.start), len(symbols)), np.float32)
-        moves = np.zeros_like(self.transition)
-        ahead = np.empty((0, len(self.start)), np.float32)
-        for cells, alpha, scale in model._forward_in_reverse(steps):
+        forward = list(model._forward(steps, np.float32(pieces.predicted)))
+        final = np.empty_like(pieces.after)
+        for _, alpha, _ in forward:
+            final[: len(alpha)] = alpha
+        betas = np.float32(pieces.after / (final * pieces.after).sum(axis=1, keepdims=True))
+
+        occupancy = np.empty((states, len(symbols)), np.float32)
+        moves, ahead = np.zeros_like(self.transition), np.empty((0, states), np.float32)
+        while forward:
+            cells, alpha, scale = forward.pop()
             moves += alpha[: len(ahead)].T @ ahead
-            beta = np.ones_like(alpha)
+            beta = betas[: len(alpha)]
             beta[: len(ahead)] = ahead @ model.transition.T
             occupancy[:, cells] = (alpha * beta).T
             ahead = model.emission.take(steps.symbols[cells], axis=0) * beta / scale[:, None]
-        starts = occupancy[:, : len(lengths)].sum(axis=1)
+        moves += pieces.before.T @ ahead
+        starts = occupancy[:, np.flatnonzero(~pieces.before.any(axis=1))].sum(axis=1)
         emitted = [np.bincount(steps.symbols, state, len(self.emission)) for state in occupancy]
         return np.vstack([starts, moves * self.transition, np.column_stack(emitted)]).ravel()
 
@@ -79,23 +94,45 @@ class HiddenMarkov:
             _normalized(emitted + len(shares) * shares[:, None], 0),
         )
 
-    def _forward_in_reverse(self, steps: "_Steps") -> Iterator[_Step]:
-        """`_forward` from its last step to its first, worked out again stretch by stretch."""
-        borders = [(0, self.start[None, :])]
-        for step in range(_REMEMBERED_STEPS, len(steps.widths), _REMEMBERED_STEPS):
-            stretch = self._forward(steps, *borders[-1])
-            _, alpha, _ = next(islice(stretch, _REMEMBERED_STEPS - 1, None))
-            borders.append((step, alpha @ self.transition))
-        for border in reversed(borders):
-            yield from reversed(list(islice(self._forward(steps, *border), _REMEMBERED_STEPS)))
-
-    def _forward(
-        self, steps: "_Steps", step: int = 0, predicted: np.ndarray | None = None
-    ) -> Iterator[_Step]:
-        """Each step from the start, or from one at which the states are `predicted`."""
-        predicted = self.start[None, :] if predicted is None else predicted
-        ones, first = np.ones_like(self.start), int(steps.widths[:step].sum())
-        for width in map(int, steps.widths[step:]):
+    def _cut(self, symbols: np.ndarray, lengths: np.ndarray, step_cost: int) -> "_Pieces":
+        """Cuts as many of the longest sequences as saves most time. Any other is one piece."""
+        limits = np.append(np.sort(lengths[lengths > _PIECE_STEPS])[::-1], _PIECE_STEPS)
+        is_long = lengths > limits[np.argmin(starts_of(limits) + step_cost * limits)]
+        counts = np.where(is_long, -(-lengths // _PIECE_STEPS), 1)
+        numbers = ranges(0, counts)
+        starts = np.repeat(starts_of(lengths), counts) + numbers * _PIECE_STEPS
+        sizes = np.diff(starts, append=len(symbols))
+
+        cut = np.flatnonzero(np.repeat(is_long, counts))
+        of_cut = _Steps.of(symbols[ranges(starts[cut], sizes[cut])], sizes[cut])
+        across = dict(zip(cut[of_cut.order], self._across(of_cut)))
+        predicted = np.tile(self.start, (len(sizes), 1))
+        before, after = np.zeros_like(predicted), np.ones_like(predicted)
+        for piece in np.flatnonzero(numbers):
+            before[piece] = _normalized(predicted[piece - 1] @ across[piece - 1], 0)
+            predicted[piece] = before[piece] @ self.transition
+        for piece in np.flatnonzero(numbers)[::-1]:
+            after[piece - 1] = _normalized(self.transition @ across[piece] @ after[piece], 0)
+        steps = _Steps.of(symbols, sizes)
+        return _Pieces(steps, before[steps.order], predicted[steps.order], after[steps.order])
+
+    def _across(self, steps: "_Steps") -> np.ndarray:
+        """For each sequence, the probability of it and its last state given its first, scaled."""
+        states, first = len(self.start), 0
+        products = np.tile(np.eye(states), (len(steps.order), 1, 1))
+        for width in map(int, steps.widths):
+            running = products[:width]
+            emitted = self.emission.take(steps.symbols[first : first + width], axis=0)
+            emitted /= running[:, 0].sum(axis=1, keepdims=True)
+            moved = running.reshape(-1, states) @ self.transition if first else running
+            np.multiply(moved.reshape(running.shape), emitted[:, None, :], out=running)
+            first += width
+        return products
+
+    def _forward(self, steps: "_Steps", predicted: np.ndarray) -> Iterator[_Step]:
+        """Each step of sequences whose first states are `predicted`."""
+        ones, first = np.ones_like(self.start), 0
+        for width in map(int, steps.widths):
             cells = slice(first, first + width)
             alpha = self.emission.take(steps.symbols[cells], axis=0)
             alpha *= predicted[:width]
@@ -109,23 +146,38 @@ class HiddenMarkov:
 class _Steps:
     """Non-empty sequences laid out step by step, longest first, so that each step is one slice.
 
-    `widths` counts the sequences still running at each step, and `places` maps the symbols'
-    original order to this one.
+    `widths` counts the sequences still running at each step, `order` lists them as a slice has
+    them, and `places` maps the symbols' original order to this one.
     """
 
     symbols: np.ndarray
     widths: np.ndarray
+    order: np.ndarray
     places: np.ndarray
 
     @classmethod
     def of(cls, symbols: np.ndarray, lengths: np.ndarray) -> "_Steps":
         step = ranges(0, lengths)
         widths = np.bincount(step)
-        rank = np.argsort(np.argsort(-lengths, kind="stable"))
-        places = starts_of(widths)[step] + np.repeat(rank, lengths)
+        order = np.argsort(-lengths, kind="stable")
+        places = starts_of(widths)[step] + np.repeat(np.argsort(order), lengths)
         by_step = np.empty(len(symbols), np.intp)
         by_step[places] = symbols
-        return cls(by_step, widths, places)
+        return cls(by_step, widths, order, places)
+
+
+@dataclass(frozen=True)
+class _Pieces:
+    """Pieces of sequences, and for each, in the order of the `steps`, what lies around it.
+
+    `before` has the forward variables of the symbol before it, or zeros if there is none, and
+    `predicted` the chances of its first state. `after` has its last backward variables, scaled.
+    """
+
+    steps: _Steps
+    before: np.ndarray
+    predicted: np.ndarray
+    after: np.ndarray
 
 
 def _normalized(weights: np.ndarray, axis: int) -> np.ndarray:

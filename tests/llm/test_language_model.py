@@ -33,7 +33,14 @@ def paths(model: HiddenMarkov, symbols: list[int]) -> dict[tuple, float]:
     }
 
 
-def test_the_forward_recursion_sums_over_all_paths():
+@pytest.fixture(params=[(1, 100), (2, 100), (3, 100), (1000, 100)], ids=str)
+def any_pieces(request, monkeypatch):
+    """Runs a test with all sequences cut, with only the longest one cut, and with none."""
+    for name, value in zip(("_PIECE_STEPS", "_STEP_COST"), request.param):
+        monkeypatch.setattr(markov, name, value)
+
+
+def test_the_forward_recursion_sums_over_all_paths(any_pieces):
     model = random_model()
     expected = [math.log10(sum(paths(model, one).values())) for one in SEQUENCES]
     assert model.log10_likelihoods(SYMBOLS, LENGTHS) == pytest.approx(expected, rel=1e-12)
@@ -44,9 +51,19 @@ def test_a_long_sequence_does_not_underflow():
     assert coin.log10_likelihoods(np.zeros(5000, int), np.array([5000])) == pytest.approx([-5000])
 
 
-@pytest.mark.parametrize("remembered_steps", [1, 2, 1000])
-def test_expected_counts_weigh_all_paths(monkeypatch, remembered_steps):
-    monkeypatch.setattr(markov, "_REMEMBERED_STEPS", remembered_steps)
+def test_long_sequences_take_few_steps_and_give_the_results_of_uncut_ones(monkeypatch):
+    chance, lengths = np.random.default_rng(2), np.array([3, 20_000, *range(1, 100), 257, 512])
+    model = HiddenMarkov.around(chance.dirichlet(np.full(500, 0.5)), 12, seed=1)
+    symbols = chance.integers(500, size=lengths.sum())
+    assert len(model._cut(symbols, lengths, step_cost=10).steps.widths) == 257
+    scores = model.log10_likelihoods(symbols, lengths)
+    counts = model.expected_counts(symbols, lengths)
+    monkeypatch.setattr(markov, "_PIECE_STEPS", 20_000)
+    assert scores == pytest.approx(model.log10_likelihoods(symbols, lengths), rel=1e-12)
+    assert counts == pytest.approx(model.expected_counts(symbols, lengths), rel=1e-4)
+
+
+def test_expected_counts_weigh_all_paths(any_pieces):
     model, expected = random_model(), np.zeros((1 + 3 + 4, 3))
     for symbols in SEQUENCES:
         weights = paths(model, symbols)
