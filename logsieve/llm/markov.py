@@ -22,6 +22,7 @@ _MOVE_PSEUDO_COUNT = 0.1
 _PIECE_STEPS = 256
 # A forward step takes as long as the matrices of this many symbols, and a backward one twice that.
 _STEP_COST = 10
+_CACHED_ROWS = 16_384
 
 # The cells of one step, their normalized forward variables, and the normalizers.
 _Step = tuple[slice, np.ndarray, np.ndarray]
@@ -64,25 +65,17 @@ class HiddenMarkov:
         steps, states = pieces.steps, len(self.start)
         # Single precision halves the memory traffic, and counts need no more.
         model = HiddenMarkov(*(np.float32(p) for p in (self.start, self.transition, self.emission)))
-        forward = list(model._forward(steps, np.float32(pieces.predicted)))
-        final = np.empty_like(pieces.after)
-        for _, alpha, _ in forward:
-            final[: len(alpha)] = alpha
-        betas = np.float32(pieces.after / (final * pieces.after).sum(axis=1, keepdims=True))
-
-        occupancy = np.empty((states, len(symbols)), np.float32)
-        moves, ahead = np.zeros_like(self.transition), np.empty((0, states), np.float32)
-        while forward:
-            cells, alpha, scale = forward.pop()
-            moves += alpha[: len(ahead)].T @ ahead
-            beta = betas[: len(alpha)]
-            beta[: len(ahead)] = ahead @ model.transition.T
-            occupancy[:, cells] = (alpha * beta).T
-            ahead = model.emission.take(steps.symbols[cells], axis=0) * beta / scale[:, None]
-        moves += pieces.before.T @ ahead
-        starts = occupancy[:, np.flatnonzero(~pieces.before.any(axis=1))].sum(axis=1)
-        emitted = [np.bincount(steps.symbols, state, len(self.emission)) for state in occupancy]
-        return np.vstack([starts, moves * self.transition, np.column_stack(emitted)]).ravel()
+        occupancy = np.empty((len(symbols), states), np.float32)
+        for cells, alpha, _ in model._forward(steps, np.float32(pieces.predicted)):
+            occupancy[cells] = alpha
+        occupancy[steps.ends] = _normalized(occupancy[steps.ends] * pieces.after, 1)
+        moves = model._backward(steps, occupancy)
+
+        firsts = occupancy[: len(steps.order)]
+        moves += pieces.before.T @ (firsts / pieces.predicted)
+        starts = firsts[~pieces.before.any(axis=1)].sum(axis=0, dtype=np.float64)
+        emitted = _sums_by_symbol(steps.symbols, occupancy, len(self.emission))
+        return np.vstack([starts, moves * self.transition, emitted]).ravel()
 
     def reestimated(self, counts: np.ndarray, shares: np.ndarray) -> "HiddenMarkov":
         """The model that fits `expected_counts`, with emissions smoothed towards `shares`."""
@@ -131,28 +124,45 @@ class HiddenMarkov:
 
     def _forward(self, steps: "_Steps", predicted: np.ndarray) -> Iterator[_Step]:
         """Each step of sequences whose first states are `predicted`."""
-        ones, first = np.ones_like(self.start), 0
+        # A product with ones puts each row's sum in all its columns, faster than broadcasting.
+        ones, first = np.ones_like(self.transition), 0
         for width in map(int, steps.widths):
             cells = slice(first, first + width)
             alpha = self.emission.take(steps.symbols[cells], axis=0)
             alpha *= predicted[:width]
             scale = alpha @ ones
-            alpha /= scale[:, None]
-            yield cells, alpha, scale
+            alpha /= scale
+            yield cells, alpha, scale[:, 0]
             predicted, first = alpha @ self.transition, cells.stop
 
+    def _backward(self, steps: "_Steps", occupancy: np.ndarray) -> np.ndarray:
+        """Turns forward variables, in place, into the chances of the states given all symbols.
+
+        Those at the `ends` must be turned already. Returns the expected moves over their chances.
+        """
+        moves, back = np.zeros(self.transition.shape), self.transition.T.copy()
+        later = occupancy[:0]
+        for first, width in zip(starts_of(steps.widths)[::-1].tolist(), steps.widths[::-1]):
+            going_on = occupancy[first : first + len(later)]
+            surprise = later / (going_on @ self.transition)
+            moves += going_on.T @ surprise
+            going_on *= surprise @ back
+            later = occupancy[first : first + width]
+        return moves
+
 
 @dataclass(frozen=True)
 class _Steps:
     """Non-empty sequences laid out step by step, longest first, so that each step is one slice.
 
     `widths` counts the sequences still running at each step, `order` lists them as a slice has
-    them, and `places` maps the symbols' original order to this one.
+    them, and `ends` has their last cells. `places` maps the symbols' original order to this one.
     """
 
     symbols: np.ndarray
     widths: np.ndarray
     order: np.ndarray
+    ends: np.ndarray
     places: np.ndarray
 
     @classmethod
@@ -163,7 +173,7 @@ class _Steps:
         places = starts_of(widths)[step] + np.repeat(np.argsort(order), lengths)
         by_step = np.empty(len(symbols), np.intp)
         by_step[places] = symbols
-        return cls(by_step, widths, order, places)
+        return cls(by_step, widths, order, places[np.cumsum(lengths)[order] - 1], places)
 
 
 @dataclass(frozen=True)
@@ -180,5 +190,15 @@ class _Pieces:
     after: np.ndarray
 
 
+def _sums_by_symbol(symbols: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
+    """Adds up each symbol's rows, a block at a time, so that the columns come from the cache."""
+    sums = np.zeros((rows.shape[1], size))
+    for first in range(0, len(rows), _CACHED_ROWS):
+        block = slice(first, first + _CACHED_ROWS)
+        for of_column, column in zip(sums, rows[block].T):
+            of_column += np.bincount(symbols[block], column, size)
+    return sums.T
+
+
 def _normalized(weights: np.ndarray, axis: int) -> np.ndarray:
     return weights / weights.sum(axis=axis, keepdims=True)
