@@ -51,9 +51,13 @@ class ShingleSets:
         rows, codes = distinct_pairs(owners_of(counts), codes)
         return cls(np.bincount(rows, minlength=len(texts)), codes, hashes[codes])
 
+    def cells(self, count: int) -> np.ndarray:
+        """The one of so many cells that each shingle's hash falls into."""
+        return (self.hashes % np.uint64(count)).astype(np.int64)
+
     def signatures(self, bins: int) -> np.ndarray:
         """The least hash in each bin. Two sets agree in a bin as often as their Jaccard index."""
-        cells = owners_of(self.sizes) * bins + (self.hashes % np.uint64(bins)).astype(np.int64)
+        cells = owners_of(self.sizes) * bins + self.cells(bins)
         least = np.full(len(self.sizes) * bins, _EMPTY)
         np.minimum.at(least, cells, self.hashes)
 

@@ -18,18 +18,20 @@ import operator
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logsieve.llm.arrays import as_lists, rows_as_lists
-from logsieve.llm.batches import BATCH_BYTES, map_batches
+from logsieve.llm.arrays import as_lists, owners_of, ranges, rows_as_lists
+from logsieve.llm.batches import BATCH_BYTES, map_batches, sum_batches
 from logsieve.llm.minhash import PARITY_WORDS, ShingleSets, overlaps
 from logsieve.plans.graphs import connected_components
 from logsieve.plans.joins import broadcast_if_small, join_salted
 from logsieve.plans.scratch import stored
 
 _MAX_FURTHER_HUBS = 8
+_TALLY_CELLS = 2**20
 _PROFILE = ("n_shingles", "parity")
 # Shingles need twice the working memory of words.
 _BATCH_BYTES = BATCH_BYTES // 2
@@ -192,30 +194,46 @@ def _by_rarest_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     `left` counts a set's shingles from that one on, which bounds what it can share with a set that
     has none of its rarer ones (Xiao et al., "Efficient Similarity Joins", 2008).
-    """
 
-    def list_shingles(batch: pa.RecordBatch) -> dict:
-        sets = ShingleSets.of(batch["text"], similarity.shingle_words)
+    That holds for any order that all sets agree on, so rough counts lose no pair. Each set is thus
+    put in order where it is shingled, and its commoner shingles are never stored or shuffled.
+    """
+    shared_tally = texts.sparkSession.sparkContext.broadcast(_tally_shingles(texts, similarity))
+
+    def list_rarest(batch: pa.RecordBatch) -> dict:
+        sets, tally = ShingleSets.of(batch["text"], similarity.shingle_words), shared_tally.value
+        owners, counts = owners_of(sets.sizes), tally[sets.cells(len(tally))]
+        order = np.lexsort((sets.hashes, counts, owners))
+        left = sets.sizes[owners] - ranges(0, sets.sizes)
+        needed = (100 * left >= similarity.percent * sets.sizes[owners]) & (counts[order] > 1)
+        fields = [sets.hashes[order[needed]].view("i8"), left[needed]]
+        rarest = pa.StructArray.from_arrays(fields, ["bucket", "left"])
         return {
             **{name: batch[name] for name in ("node", "component")},
             "n_shingles": sets.sizes,
             "parity": rows_as_lists(sets.parities()),
-            "shingles": as_lists(sets.hashes.view("i8"), sets.sizes),
+            "rarest": as_lists(rarest, np.bincount(owners[needed], minlength=len(batch))),
         }
 
-    schema = "node long, component long, n_shingles long, parity array<long>, shingles array<long>"
-    sets = map_batches(texts, list_shingles, schema, limit=_BATCH_BYTES)
+    schema = """node long, component long, n_shingles long, parity array<long>,
+        rarest array<struct<bucket: long, left: long>>"""
+    sets = map_batches(texts, list_rarest, schema, limit=_BATCH_BYTES)
     sets = stored(sets.withColumn("set", F.monotonically_increasing_id()), "shingles")
-    each = sets.select("set", F.explode("shingles").alias("bucket"))
-    shared = stored(each.groupBy("bucket").count().where(F.col("count") > 1), "shared-shingles")
-    left = F.rank().over(Window.partitionBy("set").orderBy(F.desc("count"), "bucket"))
-    ranked = join_salted(each, shared, ["bucket"]).withColumn("left", left)
-    members = ranked.join(sets.select("set", "node", "component", "n_shingles"), "set")
-    rarest = members.where(100 * F.col("left") >= similarity.percent * F.col("n_shingles"))
-    undecided = _in_open_buckets(stored(rarest.drop("count"), "rarest-shingles"))
+    members = sets.select("set", "node", "component", "n_shingles", F.inline("rarest"))
+    undecided = _in_open_buckets(stored(members, "rarest-shingles"))
     return stored(undecided.join(sets.select("set", "parity"), "set"), "open-members")
 
 
+def _tally_shingles(texts: DataFrame, similarity: Similarity) -> np.ndarray:
+    """For each of a fixed number of cells, how often the sets have a shingle that falls into it."""
+
+    def count(batch: pa.RecordBatch) -> np.ndarray:
+        sets = ShingleSets.of(batch["text"], similarity.shingle_words)
+        return np.bincount(sets.cells(_TALLY_CELLS), minlength=_TALLY_CELLS)
+
+    return sum_batches(texts, count, _TALLY_CELLS, limit=_BATCH_BYTES).astype(np.float32)
+
+
 def _spokes(members: DataFrame, hubs: DataFrame, percent: int) -> DataFrame:
     """The pairs of a member and a hub that are not connected, unless they provably differ too much.
 

@@ -12,6 +12,7 @@ from logsieve.llm.minhash import ShingleSets, overlaps
 from logsieve.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
 from tests.builders import rows_of
 from tests.llm.corpus import documents, numbered, odd_rows, prose, words_of
+from tests.metrics import cost_of
 from tests.sql_results import assert_same_table
 
 
@@ -80,6 +81,21 @@ def test_long_pages_with_one_template_take_few_comparisons_each_and_none_twice(s
     assert len(set(compared)) == len(compared) < 15 * len(texts)
 
 
+def test_the_shingles_of_a_template_are_not_shuffled_for_every_page(spark, monkeypatch):
+    pages = [(n, n, f"{run_of('f', 0, 850)} {run_of(f'own{n}-', 0, 151)}") for n in range(40)]
+    texts = spark.createDataFrame(pages, "node long, component long, text string")
+    store, shuffled = near_duplicates.stored, []
+
+    def measuring(rows, purpose):
+        shuffled.append(cost_of(rows)["rows_shuffled"])
+        return store(rows, purpose)
+
+    monkeypatch.setattr(near_duplicates, "stored", measuring)
+    members = near_duplicates._by_rarest_shingles(texts, Similarity(shingle_words=2))
+    assert members.select("node").distinct().count() == len(pages)
+    assert sum(shuffled) < 1000 * len(pages) / 2
+
+
 def test_one_row_of_each_group_stays_among_odd_rows(spark):
     rows = odd_rows()
     given = documents(spark, rows + numbered([rows[7]["text"] + " end", "ONE"], first_id=9500))
