@@ -5,11 +5,15 @@ compares few pairs. Tasks with equal profiles are searched as one. Two profiles
 signature that, with the rarest first, leaves both enough others to be similar (Xiao et al.,
 "Efficient Similarity Joins for Near Duplicate Detection", 2008). And the bar starts high, where
 that rules out the common signatures, and is lowered only for the profiles that still lack matches.
+
+The pairs can still far outnumber the profiles. So each signature carries the rest of its profile
+along, and a pair is scored and ranked where it meets, without being stored or shuffled.
 """
 
+import math
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsieve.functions.outcomes import failed, has_level
@@ -17,13 +21,18 @@ from logsieve.functions.text import signature
 from logsieve.plans.joins import join_salted
 from logsieve.plans.running import sum_after, with_running
 from logsieve.plans.scratch import materialize
+from logsieve.plans.settings import min_block_rows, shuffle_partitions
 from logsieve.schemas import ERROR, WARNING
 
 _HIGHER_BARS = (0.75, 0.5)
 # Keeps rounding from ruling out a pair that is exactly at the bar.
 _LEEWAY = 1e-9
+# A longer rest of a profile is not carried along. Its pairs are counted by a join instead.
+_MAX_CARRIED = 128
+_CELLS_ALONG_A_BLOCK = 4
 
 _TASK = ["is_past", "task_id"]
+_CELL = ["signature", "row", "column"]
 
 
 def similar_past_failures(
@@ -43,7 +52,7 @@ def similar_past_failures(
     failures = tasks.where(failed()).select("task_id", "status")
     held = materialize(_signatures(current, False).union(_signatures(past, True)))
     members = materialize(_with_stand_ins(_profiles(held).join(failures, "task_id")))
-    entries = materialize(_rarest_first(held, members))
+    entries = materialize(_with_rests(materialize(_rarest_first(held, members))))
 
     # One match more than is wanted, since a task may turn out to be among its own.
     needed = matches + 1
@@ -53,12 +62,20 @@ def similar_past_failures(
     precedents = materialize(precedents.toDF("past", "past_task_id", "past_status"))
 
     asking, offered, found = entries.where("NOT is_past"), entries.where("is_past"), []
+    contenders = materialize(_contenders(offered, needed))
+
+    def best_at(askers: DataFrame, bar: float) -> DataFrame:
+        pairs = _similar_by_rests(askers, contenders, bar, needed)
+        if (long := _similar_by_join(askers, offered, bar)) is not None:
+            pairs = pairs.unionByName(long)
+        return _best(pairs, precedents, needed)
+
     for bar in (bar for bar in _HIGHER_BARS if bar > min_similarity):
-        best = materialize(_best(_similar(asking, offered, bar), precedents, needed))
+        best = materialize(best_at(asking, bar))
         settled = best.where(F.col("match_rank") == needed).select("task_id")
         found.append(best.join(settled, "task_id", "semi"))
         asking = materialize(join_salted(asking, settled, ["task_id"], "anti"))
-    found.append(_best(_similar(asking, offered, min_similarity), precedents, needed))
+    found.append(best_at(asking, min_similarity))
 
     by_stand_in = reduce(DataFrame.unionByName, found).withColumnRenamed("task_id", "stand_in")
     askers = members.where("NOT is_past").select("task_id", "stand_in")
@@ -88,38 +105,117 @@ def _with_stand_ins(profiles: DataFrame) -> DataFrame:
 
 
 def _rarest_first(held: DataFrame, members: DataFrame) -> DataFrame:
-    """The stand-ins' signatures that both sides have, each with how many are `left` from it on."""
+    """The stand-ins' signatures that both sides have, each with how many are `left` from it on.
+
+    Each `signature` becomes a number, and comes with the number of `pairs` that share it.
+    """
     stand_ins = members.where("task_id = stand_in").select(*_TASK, "size")
     entries = materialize(join_salted(held, stand_ins, _TASK))
     pairs = F.count_if("is_past") * F.count_if(~F.col("is_past"))
     on_both = entries.groupBy("signature").agg(pairs.alias("pairs")).where("pairs > 0")
-    shared = materialize(join_salted(entries, on_both, ["signature"]))
+    numbered = materialize(on_both.withColumn("number", F.monotonically_increasing_id()))
+    shared = join_salted(entries, numbered, ["signature"]).drop("signature")
+    shared = materialize(shared.withColumnRenamed("number", "signature"))
     ordered = with_running(shared, _TASK, ["pairs", "signature"], later=sum_after(F.lit(1)))
-    return ordered.select(*_TASK, "signature", "size", (F.col("later") + 1).alias("left"))
+    return ordered.select(*_TASK, "signature", "pairs", "size", (F.col("later") + 1).alias("left"))
+
 
+def _with_rests(entries: DataFrame) -> DataFrame:
+    """Adds the `rest` of the profile from each signature on, or null if that is too long."""
+    is_short = F.col("left") <= _MAX_CARRIED
+    rest = F.collect_list("signature").over(Window.partitionBy(_TASK).orderBy("left"))
+    short = entries.where(is_short).withColumn("rest", rest)
+    return short.unionByName(entries.where(~is_short), allowMissingColumns=True)
 
-def _similar(asking: DataFrame, offered: DataFrame, bar: float) -> DataFrame:
-    """The pairs of a `task_id` and a `past` stand-in whose `similarity` reaches the bar."""
-    size, left, total = F.col("size"), F.col("left"), F.col("size") + F.col("past_size")
-    is_early = left >= bar * size - _LEEWAY
-    names = {"task_id": "past", "size": "past_size", "left": "past_left"}
-    early = offered.where(is_early).drop("is_past").withColumnsRenamed(names)
-    met = join_salted(early, asking.where(is_early), ["signature"])
-    possible = met.where(F.least(left, "past_left") >= bar / (1 + bar) * total - _LEEWAY)
-    pairs = materialize(possible.select("task_id", "past", total.alias("total")).distinct())
+
+def _contenders(offered: DataFrame, count: int) -> DataFrame:
+    """Of the profiles with the same `rest`, only the smallest can be among the best through it."""
+    best_first = Window.partitionBy("rest").orderBy("size", F.desc("task_id"))
+    ranked = offered.where(F.isnotnull("rest")).withColumn("rank", F.row_number().over(best_first))
+    return ranked.where(F.col("rank") <= count).drop("rank")
+
+
+def _similar_by_rests(asking: DataFrame, offered: DataFrame, bar: float, count: int) -> DataFrame:
+    """For each signature of a `task_id`, the best `past` stand-ins whose rests reach the bar.
+
+    A pair's `similarity` is exact at its rarest shared signature, and lower at any later one. So
+    nothing but a better pair can take its place there.
+    """
+    own = _in_cells(_early(asking, bar).where(F.isnotnull("rest")), "row", "column")
+    past = _as_past(_in_cells(_early(offered, bar), "column", "row"))
+    met = own.join(past, _CELL).where(_may_reach(bar))
+    # A filter on a plain column would be pushed into the join, which would then intersect twice.
+    shared = F.explode(F.array(F.size(F.array_intersect("rest", "past_rest")).cast("long")))
+    pairs = _reaching(met.select(*_CELL, "task_id", "past", _total(), shared.alias("shared")), bar)
+    return _first(pairs, [*_CELL, "task_id"], count).drop(*_CELL)
+
+
+def _in_cells(entries: DataFrame, dealt_by: str, copied_to: str) -> DataFrame:
+    """Lays a signature's pairs out in a square, so that a common one keeps all cores busy."""
+    spark = entries.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    wanted = F.ceil(F.sqrt("pairs") * _CELLS_ALONG_A_BLOCK / min_block_rows(spark))
+    side = F.least(wanted, F.lit(math.isqrt(cores) + 1)).cast("int")
+    dealt = entries.withColumn(dealt_by, F.pmod(F.hash("task_id"), side))
+    copies = dealt.withColumn(copied_to, F.explode(F.sequence(F.lit(0), side - 1)))
+    return copies.repartition(max(cores, shuffle_partitions(spark)), *_CELL)
+
+
+def _similar_by_join(asking: DataFrame, offered: DataFrame, bar: float) -> DataFrame | None:
+    """The pairs that reach the bar among those that meet where one has no `rest`, if any do."""
+    is_long = F.isnull("rest")
+    # Only such a rest can share enough with a profile that is longer than what is carried.
+    in_reach = F.col("left") >= bar * _MAX_CARRIED
+    own, past = (_early(side, bar).where(in_reach) for side in (asking, offered))
+    sides = (past.where(is_long), own), (past.where(~is_long), own.where(is_long))
+    met = [
+        join_salted(_as_past(theirs.drop("rest")), ours.drop("rest"), ["signature"])
+        for theirs, ours in sides
+        if not (theirs.isEmpty() or ours.isEmpty())
+    ]
+    if not met:
+        return None
+    possible = reduce(DataFrame.unionByName, met).where(_may_reach(bar))
+    pairs = materialize(possible.select("task_id", "past", _total()).distinct())
 
     wanted = join_salted(pairs, asking.select("task_id", "signature"), ["task_id"])
     of_past = offered.select(F.col("task_id").alias("past"), "signature")
     in_both = join_salted(wanted, of_past, ["past", "signature"], "semi")
-    counted = in_both.groupBy(pairs.columns).agg(F.count("*").alias("shared"))
-    similarity = F.col("shared") / (F.col("total") - F.col("shared"))
-    return counted.withColumn("similarity", similarity).where(F.col("similarity") >= bar)
+    return _reaching(in_both.groupBy(pairs.columns).agg(F.count("*").alias("shared")), bar)
+
+
+def _early(entries: DataFrame, bar: float) -> DataFrame:
+    return entries.where(F.col("left") >= bar * F.col("size") - _LEEWAY)
+
+
+def _as_past(entries: DataFrame) -> DataFrame:
+    names = {"task_id": "past", **{name: f"past_{name}" for name in ("size", "left", "rest")}}
+    return entries.drop("is_past", "pairs").withColumnsRenamed(names)
+
+
+def _total() -> Column:
+    return (F.col("size") + F.col("past_size")).alias("total")
+
+
+def _may_reach(bar: float) -> Column:
+    return F.least("left", "past_left") >= bar / (1 + bar) * _total() - _LEEWAY
+
+
+def _reaching(pairs: DataFrame, bar: float) -> DataFrame:
+    scored = pairs.withColumn("similarity", F.col("shared") / (F.col("total") - F.col("shared")))
+    return scored.where(F.col("similarity") >= bar).drop("total")
+
+
+def _first(pairs: DataFrame, keys: list[str], count: int) -> DataFrame:
+    best_first = Window.partitionBy(keys).orderBy(F.desc("similarity"), F.desc("past"))
+    ranked = pairs.withColumn("rank", F.row_number().over(best_first))
+    return ranked.where(F.col("rank") <= count).drop("rank")
 
 
 def _best(pairs: DataFrame, precedents: DataFrame, count: int) -> DataFrame:
     """A stand-in is its profile's greatest task, so only the best profiles hold the best tasks."""
-    best_first = Window.partitionBy("task_id").orderBy(F.desc("similarity"), F.desc("past"))
-    profiles = pairs.withColumn("rank", F.row_number().over(best_first)).where(f"rank <= {count}")
+    highest = (F.max(name).alias(name) for name in ("shared", "similarity"))
+    profiles = _first(pairs.groupBy("task_id", "past").agg(*highest), ["task_id"], count)
     return _ranked(join_salted(materialize(profiles), precedents, ["past"]), count)
 
 

@@ -5,8 +5,10 @@ import random
 import pytest
 
 from logsieve import schemas
+from logsieve.analysis import precedents
 from logsieve.analysis.precedents import similar_past_failures
 from tests.builders import frame, message, rows_of
+from tests.metrics import cost_of
 
 
 def profiles(chance: random.Random, tasks: range) -> dict[int, set[str]]:
@@ -43,3 +45,29 @@ def test_the_search_equals_brute_force(spark, min_similarity):
                 expected.append((task, rank, past_task, status[past_task], shared, similarity))
     sides = messages(spark, current), messages(spark, past)
     assert rows_of(similar_past_failures(*sides, tasks, 3, min_similarity)) == expected
+
+
+def test_long_profiles_and_split_signatures_equal_brute_force(spark, tiny_blocks, monkeypatch):
+    monkeypatch.setattr(precedents, "_MAX_CARRIED", 3)
+    test_the_search_equals_brute_force(spark, 0.25)
+
+
+def test_the_rows_shuffled_grow_with_the_profiles_and_not_with_their_pairs(spark, monkeypatch):
+    kinds = [first + second for first in "abcdefgh" for second in "abcdefgh"]
+    keep, shuffled = precedents.materialize, []
+
+    def measuring(rows):
+        shuffled[-1] += cost_of(rows)["rows_shuffled"]
+        return keep(rows)
+
+    monkeypatch.setattr(precedents, "materialize", measuring)
+    for count in (100, 400):
+        chance = random.Random(count)
+        sides = [
+            messages(spark, {task: set(chance.sample(kinds, 8)) for task in range(at, at + count)})
+            for at in (0, count)
+        ]
+        runs = [{"task_id": task, "status": 1} for task in range(2 * count)]
+        shuffled.append(0)
+        similar_past_failures(*sides, frame(spark, runs, schemas.TASK_RUNS))
+    assert shuffled[1] < 6 * shuffled[0]
