@@ -5,7 +5,7 @@ from copy import copy
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logsieve import schemas
@@ -19,8 +19,7 @@ from logsieve.operators.incremental import (
 )
 from logsieve.operators.lines import arrange_chunks
 from logsieve.operators.options import with_own_rules
-from logsieve.plans.joins import join_salted
-from logsieve.plans.running import add_running, max_before
+from logsieve.plans.joins import join_lookup, join_salted
 from logsieve.plans.scratch import materialize, scratch_folder
 from logsieve.rules import RuleSet
 from logsieve.sources.archive import Archive
@@ -199,13 +198,30 @@ def scan_day_by_day(chunks: DataFrame, rules: RuleSet, output: str) -> Table:
 
 def _by_due_day(chunks: DataFrame, bookmarks: DataFrame) -> DataFrame:
     """The chunks beyond the bookmarks, laid out so that a run reads only its own `due_day`."""
-    spark = chunks.sparkSession
-    places = bookmarks.select("log_id", F.col("last.chunk_seq").alias("scanned"), "last.heard_at")
-    is_new = F.isnull("scanned") | (F.col("chunk_seq") > F.col("scanned"))
-    fresh = arrange_chunks(chunks).join(places, "left").where(is_new)
-    timed = add_running(fresh, earlier=max_before("ingest_time")).rows
-    due_day = F.to_date(F.greatest("heard_at", "earlier", "ingest_time")).alias("due_day")
-    due = timed.select(*chunks.columns, due_day)
+    spark, chunk_seq = chunks.sparkSession, F.col("chunk_seq")
+    fresh = chunks.withColumn("day", F.to_date("ingest_time"))
+    if not bookmarks.isEmpty():
+        scanned = F.col("last.chunk_seq").alias("scanned")
+        places = materialize(bookmarks.select("log_id", scanned, "last.heard_at"))
+        is_new = F.isnull("scanned") | (chunk_seq > F.col("scanned"))
+        fresh = join_lookup(chunks, places, ["log_id"], "left").where(is_new)
+        fresh = fresh.withColumn("day", F.to_date(F.greatest("heard_at", "ingest_time")))
+    delayed = join_lookup(fresh, materialize(_delays(fresh)), ["log_id"], "left")
+    held_until = F.array_max(F.filter("delays", lambda delay: delay.first <= chunk_seq).day)
+    due = delayed.select(*chunks.columns, F.greatest("day", held_until).alias("due_day"))
     path = f"{scratch_folder(spark, 'backlog')}/chunks"
     due.write.partitionBy("due_day").parquet(path)
     return spark.read.schema(due.schema).parquet(path)
+
+
+def _delays(chunks: DataFrame) -> DataFrame:
+    """For each log that has any, the days whose `first` chunk holds up chunks of an earlier `day`.
+
+    They follow from one row for each log and day, so no text has to be shuffled or sorted for them.
+    """
+    days = chunks.groupBy("log_id", "day").agg(
+        F.min("chunk_seq").alias("first"), F.max("chunk_seq").alias("last")
+    )
+    earlier = Window.partitionBy("log_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    late = days.withColumn("reached", F.max("last").over(earlier)).where("first < reached")
+    return late.groupBy("log_id").agg(F.collect_list(F.struct("first", "day")).alias("delays"))

@@ -4,18 +4,22 @@ import shutil
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from logsieve import Archive, Database, MessageStore, Site, cli, monitor_logs, schemas
+from logsieve.jobs import resumable
 from logsieve.jobs.archiving import archive_by_name, archived_logs, prune_archive
 from logsieve.jobs.finished_logs import read_logs, scan_log_folder
 from logsieve.jobs.maintenance import compact_messages, rescan_logs
 from logsieve.jobs.rejects import replay_rejects
 from logsieve.jobs.resumable import ResumableScan, scan_day_by_day
+from logsieve.operators.incremental import BOOKMARKS
 from logsieve.sources.state import KeyedState
 from logsieve.sources.table import Table
 from logsieve.sources.task_index import MessageTable
 from tests import brute_force
 from tests.builders import RULES, START, chunk_frame, frame, log, message, minutes, rows_of
+from tests.metrics import cost_of
 
 DAY = 24 * 60
 
@@ -240,6 +244,24 @@ def test_a_late_chunk_holds_back_the_rest_of_its_log_until_its_day(spark, tmp_pa
         assert found == [(1, "warn", today), (2, "error:\nlate", tomorrow), (4, "fatal", tomorrow)]
 
 
+def test_a_backlog_is_laid_out_by_day_without_shuffling_its_chunks(spark, monkeypatch):
+    days = [0, 2, 0, 1, 3, 1, 4]
+    chunks = log(["text"] * 50, "b")
+    for seq, day in enumerate(days):
+        chunks += log(["text"], first_seq=seq, ingest_time=minutes(day * DAY))
+    write, shuffled = DataFrameWriter.parquet, []
+
+    def measuring(writer, *arguments, **options):
+        shuffled.append(cost_of(writer._df)["rows_shuffled"])
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", measuring)
+    backlog = resumable._by_due_day(chunk_frame(spark, chunks), frame(spark, [], BOOKMARKS))
+    due = [row[-1] - START.date() for row in rows_of(backlog, "log_id", "chunk_seq", "due_day")]
+    assert [wait.days for wait in due] == [0, 2, 2, 2, 3, 3, 4] + [0] * 50
+    assert shuffled == [0]
+
+
 @pytest.mark.parametrize("interrupted", [False, True])
 def test_a_day_scanned_in_two_parts_equals_one_scan(spark, tmp_path, monkeypatch, interrupted):
     morning = log(["error one", "error two:"])
