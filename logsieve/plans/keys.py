@@ -7,6 +7,7 @@ a key's bucket in all parts, which lets Spark's partition pruning skip the rest.
 
 from functools import cached_property
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,12 +46,21 @@ class Keys:
 
     @cached_property
     def in_buckets(self) -> Column:
-        """Whether a row's `bucket` is one that these keys fall into."""
+        """Whether a row's `bucket` is one that these keys fall into.
+
+        The buckets are the bits of one constant. Planning a list of them takes seconds when there
+        are many keys, and is repeated for each part of a table and each action on it.
+        """
         table = self._listed
         if table is None:
             table = self._values.select(self._finest).distinct().toArrow()
-        finest = table["finest"].unique().to_pylist()
-        return _one_of("bucket", {n + bucket % n for bucket in finest for n in _BUCKET_COUNTS})
+        finest = table["finest"].unique().to_numpy()
+        wanted = np.zeros(2 * _BUCKET_COUNTS[-1], bool)
+        for count in _BUCKET_COUNTS:
+            wanted[count + finest % count] = True
+        bits, bucket = F.lit(np.packbits(wanted, bitorder="little").tobytes()), F.col("bucket")
+        byte = F.conv(F.hex(F.substring(bits, F.shiftright(bucket, 3) + 1, 1)), 16, 10)
+        return F.getbit(byte.cast("int"), bucket % 8) == 1
 
     def pick(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys.

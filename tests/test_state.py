@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logsieve.jobs.resumable import IdleRelease, ResumableScan
+from logsieve.plans.keys import Keys, bucket_of
 from logsieve.plans.settings import MIN_BLOCK_ROWS, overridden
 from logsieve.sources import state as state_module
 from logsieve.sources.filesystem import Folder
@@ -122,3 +123,14 @@ def test_long_silent_logs_leave_the_state_once_their_messages_are_out(spark, tmp
     assert rows_of(spark.read.parquet(f"{tmp_path}/bookmarks/version=8"), "log_id") == [("lively",)]
     lively = [("lively", line) for line in (1, 2, 3, 4)]
     assert rows_of(table.read(), "log_id", "head_line") == [*lively, ("silent", 1)]
+
+
+def test_the_filter_for_buckets_is_exact_and_does_not_grow_with_the_keys(spark):
+    few, many = many_logs(spark, 3), many_logs(spark, 12_000)
+    filters = [Keys(logs, "log_id").in_buckets for logs in (few, many)]
+    assert len(str(filters[1])) < 2 * len(str(filters[0]))
+
+    buckets = spark.range(1, 2**17).select(F.col("id").cast("int").alias("bucket"))
+    own = F.explode(F.array(*(bucket_of("log_id", 2**power) for power in range(17))))
+    for logs, in_buckets in zip((few, many), filters):
+        assert rows_of(buckets.where(in_buckets)) == rows_of(logs.select(own).distinct())
