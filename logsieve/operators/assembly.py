@@ -16,7 +16,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from logsieve.functions.matching import clean_text, matched_text, traceback_ordinal
 from logsieve.functions.text import reported_line
@@ -55,7 +55,9 @@ def label_lines(
     With `all_lines` off, only the lines of messages are returned, and with a `margin` also at
     least so many lines on either side of each.
     """
-    labelled = label_blocks(_from_start(chunks), rules, columns, all_lines, resolve, margin)
+    lines = _lines_to_label(_entered(_from_start(chunks), rules, resolve), rules, columns, resolve)
+    label = partial(spans.label, all_lines=all_lines, margin=margin)
+    labelled = lines.mapInArrow(label, _labelled_schema(lines))
     return labelled if all_lines or margin else labelled.where(F.isnotnull("head_line"))
 
 
@@ -69,24 +71,47 @@ def start_of_log() -> Column:
     return F.struct(*zeros).cast(from_arrow_type(spans.STANDING))
 
 
-def label_blocks(
-    chunks: Blocked,
-    rules: RuleSet,
-    columns: Sequence[Column | str],
-    all_lines: bool,
-    resolve: str = "leftmost",
-    margin: int = 0,
-) -> DataFrame:
-    """`label_lines` for the result of `arrange_chunks`, continuing logs from where they stood.
+def continue_blocks(
+    chunks: Blocked, rules: RuleSet, labels: Sequence[str], needed_length: int, keep: Column | None
+) -> tuple[DataFrame, DataFrame | None]:
+    """Continues logs from where they stood. Returns pieces, and the lines of the chunks to `keep`.
 
     Each chunk has `carried`, its log's standing before all these chunks, and `restart`, which cuts
-    off a message that is open before the chunk. A log's last line is always returned.
+    off a message that is open before the chunk. A piece is all that a block holds of a message, and
+    has the further `labels` in its `last`. A log's last line is always in a piece that `may_end`
+    the log, which has no `head_line` if that line is outside any message.
     """
-    if chunks.blocks.any_split:
-        chunks = follow_cuts(_classified_lines(chunks.where("split"), rules, resolve)).enter(chunks)
-    lines = _lines_to_label(chunks, rules, columns, resolve)
-    label = partial(spans.label, all_lines=all_lines, margin=margin)
-    return lines.mapInArrow(label, _labelled_schema(lines))
+    entered = _entered(chunks, rules, "leftmost")
+    joined = _runs(entered, rules, "leftmost", needed_length, keep, labels, mark_ends=True)
+    lines = None
+    if keep is not None:
+        both, is_run = materialize(joined), F.isnotnull("first_line_no")
+        joined, lines = both.where(is_run), both.where(~is_run).select("log_id", "line_no", "line")
+    return _run_pieces(joined, needed_length, labels, "may_end"), lines
+
+
+def _entered(chunks: Blocked, rules: RuleSet, resolve: str) -> Blocked:
+    """Has each block of a split log carry the standing with which it is entered."""
+    if not chunks.blocks.any_split:
+        return chunks
+    return follow_cuts(_classified_lines(chunks.where("split"), rules, resolve)).enter(chunks)
+
+
+def _runs(
+    chunks: Blocked,
+    rules: RuleSet,
+    resolve: str,
+    needed_length: int | None,
+    keep: Column | None,
+    labels: Sequence[str] = (),
+    mark_ends: bool = False,
+) -> DataFrame:
+    kept = [] if keep is None else [keep.alias("kept")]
+    lines = _lines_to_label(chunks, rules, [*piece_columns(), *labels, *kept], resolve)
+    marks = [StructField("may_end", BooleanType())] if mark_ends else []
+    schema = StructType([*_labelled_schema(lines), *marks, *from_arrow_type(runs.ADDED)])
+    options = {"needed_length": needed_length, "keep_lines": bool(kept), "mark_ends": mark_ends}
+    return lines.mapInArrow(partial(runs.label_and_join, **options), schema.toNullable())
 
 
 def _lines_to_label(
@@ -160,11 +185,7 @@ class _BlockScan:
 
     def runs(self, chunks: Blocked, keep: Column | None = None) -> DataFrame:
         """The result of `runs.label_and_join` for some or all of the blocks."""
-        kept = [] if keep is None else [keep.alias("kept")]
-        lines = _lines_to_label(chunks, self._rules, [*piece_columns(), *kept], self._resolve)
-        schema = StructType([*_labelled_schema(lines), *from_arrow_type(runs.ADDED)]).toNullable()
-        options = {"needed_length": self._needed_length, "keep_lines": keep is not None}
-        return lines.mapInArrow(partial(runs.label_and_join, **options), schema)
+        return _runs(chunks, self._rules, self._resolve, self._needed_length, keep)
 
     def messages(self, joined: DataFrame) -> DataFrame:
         """Whole messages: of one that crosses cuts, the last run with all that was handed on."""
@@ -202,15 +223,18 @@ def _cut(text: Column, needed_length: int | None) -> Column:
     return text if needed_length is None else F.substring(text, 1, needed_length)
 
 
-def _run_pieces(joined: DataFrame, needed_length: int | None) -> DataFrame:
+def _run_pieces(
+    joined: DataFrame, needed_length: int | None, labels: Sequence[str] = (), *columns: str
+) -> DataFrame:
     """One piece for all that a block holds of a message, with its `first_line_no`."""
     return _with_stamp(joined).select(
         "log_id",
         "head_line",
         _head("first_line_no", "first_log_file"),
         _cut(F.col("message"), needed_length).alias("message"),
-        _last(CHUNK_LABELS),
+        _last([*CHUNK_LABELS, *labels]),
         "first_line_no",
+        *columns,
     )
 
 
@@ -233,7 +257,7 @@ def piece_columns() -> list[Column]:
     ]
 
 
-def message_pieces(lines: DataFrame, labels: Sequence[str] = CHUNK_LABELS) -> DataFrame:
+def message_pieces(lines: DataFrame) -> DataFrame:
     """What each line of a message contributes to it. Only its first line has a `head`."""
     is_head = F.col("line_no") == F.col("head_line")
     return _with_stamp(lines).select(
@@ -241,7 +265,7 @@ def message_pieces(lines: DataFrame, labels: Sequence[str] = CHUNK_LABELS) -> Da
         "head_line",
         _head("line_no", "log_file"),
         F.coalesce(F.when(is_head, F.col("excerpt")), "line").alias("message"),
-        _last(labels),
+        _last(CHUNK_LABELS),
     )
 
 
@@ -267,9 +291,10 @@ def join_pieces(pieces: DataFrame, needed_length: int | None = None) -> DataFram
     `line_no`, what is still `owed` there, and the `CHUNK_LABELS`. `message` is the whole text.
 
     A caller that is going to cut messages gives the `needed_length`. The text is then exact that
-    far, and a message of any number of lines is assembled in bounded memory.
+    far, and a message of any number of lines is assembled in bounded memory. For that, a piece
+    without a `head` needs its `first_line_no`.
     """
-    return pieces.groupBy(MESSAGE_KEY).agg(*_merged_piece(needed_length))
+    return pieces.groupBy(MESSAGE_KEY).agg(*_merged_piece(needed_length, "first_line_no"))
 
 
 def join_pieces_with_stamp(pieces: DataFrame, needed_length: int) -> DataFrame:

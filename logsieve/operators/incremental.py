@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from logsieve.operators import assembly
 from logsieve.operators.lines import Chunks, arrange_chunks
 from logsieve.operators.messages import DECIDING_LENGTH, message_columns
+from logsieve.plans.blocks import Blocked
 from logsieve.plans.joins import join_salted
 from logsieve.plans.running import add_running, max_before
 from logsieve.plans.scratch import materialize
@@ -52,24 +53,24 @@ def scan_instalment(
     open message. That message ends, incomplete, with the lines it has. `keep_lines` is a condition
     on a chunk for its lines to be returned as well.
     """
-    lines = _label_new_lines(chunks, bookmarks, rules, idle_after, keep_lines)
-    kept_lines = None
-    if keep_lines is not None:
-        lines = materialize(lines)
-        kept_lines = lines.where("kept").select("log_id", "line_no", "line")
-
-    # Lines outside messages merge into one textless piece per log, which may be its last.
-    pieces = assembly.message_pieces(lines, [*assembly.CHUNK_LABELS, "chunk_seq", "heard_at"])
+    fresh, labels = _beyond_bookmarks(chunks, bookmarks, idle_after), ["chunk_seq", "heard_at"]
+    pieces, kept_lines = assembly.continue_blocks(fresh, rules, labels, DECIDING_LENGTH, keep_lines)
+    pieces = materialize(pieces)
+
+    # Only the messages that cross the edge of a block or of the instalment are shuffled.
     unfinished = F.col("last.owed") > 0
-    pieces = pieces.unionByName(bookmarks.where(unfinished))
-    pieces = materialize(assembly.join_pieces(pieces, DECIDING_LENGTH))
+    is_part = F.isnotnull("head_line") & (F.isnull("head") | unfinished)
+    parts = pieces.where(is_part).unionByName(bookmarks.where(unfinished), allowMissingColumns=True)
+    joined = materialize(assembly.join_pieces(parts, DECIDING_LENGTH))
+    whole = pieces.where(~is_part).drop("first_line_no")
+    pieces = whole.unionByName(joined.withColumn("may_end", F.lit(True)))
 
     open_text = F.when(unfinished, F.col("message")).alias("message")
-    bookmark = F.struct("last", "head_line", "head", open_text)
-    moved = pieces.groupBy("log_id").agg(F.max(bookmark).alias("end")).select("log_id", "end.*")
-    ended = pieces.where(F.isnotnull("head_line") & ~unfinished)
+    bookmark = F.max(F.struct("last", "head_line", "head", open_text)).alias("end")
+    moved = pieces.where("may_end").groupBy("log_id").agg(bookmark).select("log_id", "end.*")
+    ended = pieces.where(F.isnotnull("head_line") & ~unfinished).drop("may_end")
     if idle_after is not None:
-        cut_off = pieces.where(unfinished).join(moved, ["log_id", "head_line"], "anti")
+        cut_off = joined.where(unfinished).join(moved, ["log_id", "head_line"], "anti")
         ended = ended.unionByName(cut_off)
     return Instalment(ended.select(message_columns(F.col("last.stamp"))), moved, kept_lines)
 
@@ -96,13 +97,9 @@ def release_open_messages(bookmarks: DataFrame) -> Instalment:
     )
 
 
-def _label_new_lines(
-    chunks: Chunks,
-    bookmarks: DataFrame,
-    rules: RuleSet,
-    idle_after: timedelta | None,
-    keep_lines: Column | None,
-) -> DataFrame:
+def _beyond_bookmarks(
+    chunks: Chunks, bookmarks: DataFrame, idle_after: timedelta | None
+) -> Blocked:
     head_line = F.coalesce("head_line", F.lit(0)).alias("head_line")
     standing = bookmarks.select(
         "log_id",
@@ -120,13 +117,9 @@ def _label_new_lines(
         fresh = add_running(fresh, heard_earlier=max_before("ingest_time"))
         heard_before = F.greatest("heard_at", "heard_earlier")
         restart = (F.col("ingest_time") - heard_before > F.lit(idle_after)).eqNullSafe(True)
-    fresh = fresh.with_columns(
+    return fresh.with_columns(
         previous=F.when(is_new(F.col("previous")), F.col("previous")),
         carried=F.coalesce("carried", assembly.start_of_log()),
         restart=restart,
         heard_at=F.greatest(heard_before, "ingest_time"),
     )
-    columns = [*assembly.piece_columns(), "chunk_seq", "heard_at"]
-    if keep_lines is None:
-        return assembly.label_blocks(fresh, rules, columns, all_lines=False)
-    return assembly.label_blocks(fresh, rules, [*columns, keep_lines.alias("kept")], all_lines=True)

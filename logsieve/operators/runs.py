@@ -27,15 +27,24 @@ _MAX_BYTES_PER_CHARACTER = 4
 
 
 def label_and_join(
-    batches: Iterable[pa.RecordBatch], needed_length: int | None, keep_lines: bool = False
+    batches: Iterable[pa.RecordBatch],
+    needed_length: int | None,
+    keep_lines: bool = False,
+    mark_ends: bool = False,
 ) -> Iterator[pa.RecordBatch]:
     """One row for each run of a sorted partition.
 
     With a `needed_length`, the `message` is exact that far and may end inside a later character.
     With `keep_lines`, each line that is marked as `kept` has a row too, without a `message`.
+    With `mark_ends`, a row tells whether its log `may_end` with it. Such a line outside any message
+    becomes a run without a text.
     """
     unfinished = []
     for lines in label(batches, all_lines=keep_lines):
+        if mark_ends:
+            lines = lines.append_column("may_end", _last_of_each_log(lines))
+            outside = pc.and_(lines["may_end"], lines["head_line"].is_null())
+            yield _one_line_runs(lines.filter(outside))
         if keep_lines:
             yield _bare(lines.filter(lines["kept"]))
         lines = lines.filter(lines["head_line"].is_valid())
@@ -47,6 +56,11 @@ def label_and_join(
     yield from unfinished
 
 
+def _last_of_each_log(lines: pa.RecordBatch) -> pa.Array:
+    log = lines["log_id"].dictionary_encode("encode").indices.to_numpy()
+    return pa.array(np.diff(log, append=-1) != 0)
+
+
 def _bare(lines: pa.RecordBatch) -> pa.RecordBatch:
     """The lines in the shape of runs, with nothing but their place and their text."""
     fields = [*lines.schema, *ADDED]
