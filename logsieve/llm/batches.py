@@ -2,21 +2,61 @@
 
 Batches are cut only between rows. A text that is longer than a batch is still handled whole, so a
 task needs memory of some forty times its longest text.
+
+All that lies outside the executor's heap, where Spark neither counts nor spills it. So do the rows
+on their way to Python, and whatever an idle worker has kept from its last task.
 """
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logsieve.plans.settings import TRANSFER_BYTES, overridden
+
 # The working arrays of a batch take some forty times the bytes of its text.
 BATCH_BYTES = 3 * 2**20
 _BYTES_PER_ROW = 512
 _SUMMED_COLUMNS = 16
+# Arrow's buffers double in size, and the row that ends a transfer should still fit into 8 MiB.
+_TRANSFER_BYTES = 7 * 2**20
+
+PartitionMap = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def small_transfers(spark: SparkSession) -> AbstractContextManager[None]:
+    """Has the jobs of a `with` block hand rows to Python a few megabytes at a time.
+
+    Spark's default is 64 MiB, which a task holds several times over before `bounded` can cut it.
+    A size that the session has set itself is kept.
+    """
+    return overridden(spark, {TRANSFER_BYTES: spark.conf.get(TRANSFER_BYTES, str(_TRANSFER_BYTES))})
+
+
+def release_unused() -> None:
+    """Gives the memory that this process has freed back to the system."""
+    pa.default_memory_pool().release_unused()
+    # Numpy and the tokenizers use the C library's allocator. Only the GNU one can be trimmed.
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
+def releasing(each_partition: PartitionMap) -> PartitionMap:
+    """Makes a function for `mapInArrow` neither inherit unused memory nor leave any behind."""
+
+    def between_releases(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_unused()
+        yield from each_partition(batches)
+        release_unused()
+
+    return between_releases
 
 
 def map_batches(
@@ -32,7 +72,7 @@ def map_batches(
         for batch in bounded(batches, sized_by, limit):
             yield pa.record_batch(compute(batch))
 
-    return rows.mapInArrow(each_batch, schema)
+    return rows.mapInArrow(releasing(each_batch), schema)
 
 
 def map_texts(texts: Column | str, compute: Callable[[pa.Array], pa.Array], kind: str) -> Column:
@@ -69,7 +109,7 @@ def sum_batches(
         yield pa.record_batch([used, *partial[used].T], ["slice", *names])
 
     schema = ", ".join(["slice long", *(f"{name} double" for name in names)])
-    sums = rows.mapInArrow(partition_sum, schema).groupBy("slice").sum(*names).toArrow()
+    sums = rows.mapInArrow(releasing(partition_sum), schema).groupBy("slice").sum(*names).toArrow()
     total = np.zeros(shape)
     total[sums["slice"].to_numpy()] = np.column_stack(sums.columns[1:])
     return total.ravel()[:size]

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logsieve.llm.arrays import as_lists, ranges, rows_as_lists, starts_of
-from logsieve.llm.batches import map_batches
+from logsieve.llm.batches import map_batches, small_transfers
 from logsieve.llm.tables import heaviest, without
 from logsieve.llm.words import Words, places_in
 from logsieve.plans.joins import join_lookup, join_salted
@@ -91,7 +91,8 @@ class LanguageIdentifier:
         if not self.languages:
             return texts.select("doc_id", "text_hash", F.inline(F.array(unknown)))
 
-        rows = stored(self._by_lexicon(texts), "worded-texts")
+        with small_transfers(texts.sparkSession):
+            rows = stored(self._by_lexicon(texts), "worded-texts")
         further = F.array(*map(_total_gain, range(len(self.languages)))).alias("further")
         both = rows.join(self._unlisted_gains(rows).groupBy("row").agg(further), "row", "left")
         sums = F.coalesce(F.zip_with("sums", "further", lambda one, other: one + other), "sums")
@@ -165,7 +166,8 @@ def train_language_identifier(
     if longest_gram < 1:
         raise ValueError("Unseen words need n-grams of at least one character")
     labelled = documents.select("text", "lang").where(F.col("lang") != UNDETERMINED)
-    words = stored(_count_words(labelled), "language-words")
+    with small_transfers(labelled.sparkSession):
+        words = stored(_count_words(labelled), "language-words")
     grams = stored(_count_grams(words, longest_gram), "language-grams")
     totals = words.unionByName(grams).groupBy("lang", "length").agg(F.sum("count")).collect()
     languages = tuple(sorted({lang for lang, _, _ in totals}))
@@ -238,11 +240,18 @@ def _gains(counts: DataFrame, languages: tuple[str, ...], totals: list[tuple]) -
     for _, length, total in totals:
         largest[length] = max(total, largest.get(length, 0))
     bonuses = [
-        (lang, length, languages.index(lang), math.log(largest[length] / total / _UNSEEN_FACTOR))
+        {
+            "lang": lang,
+            "length": length,
+            "language": languages.index(lang),
+            "bonus": math.log(largest[length] / total / _UNSEEN_FACTOR),
+        }
         for lang, length, total in totals
     ]
-    schema = "lang string, length int, language int, bonus double"
-    by_language = F.broadcast(counts.sparkSession.createDataFrame(bonuses, schema))
+    schema = pa.schema({"lang": "string", "length": "i4", "language": "i4", "bonus": "f8"})
+    # A plain list would start a second pool of Python workers on every executor.
+    table = pa.Table.from_pylist(bonuses, schema)
+    by_language = F.broadcast(counts.sparkSession.createDataFrame(table))
     gain = F.floor((F.log("count") + F.col("bonus")) * _UNITS_PER_NAT).cast("int")
     gains = F.map_from_entries(F.collect_list(F.struct("language", gain))).alias("gains")
     return (

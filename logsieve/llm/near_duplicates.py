@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsieve.llm.arrays import as_lists, owners_of, ranges, rows_as_lists
-from logsieve.llm.batches import BATCH_BYTES, map_batches, sum_batches
+from logsieve.llm.batches import BATCH_BYTES, map_batches, small_transfers, sum_batches
 from logsieve.llm.minhash import PARITY_WORDS, ShingleSets, overlaps
 from logsieve.plans.graphs import connected_components
 from logsieve.plans.joins import broadcast_if_small, join_salted
@@ -57,7 +57,8 @@ def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     are ignored, and an empty table gives no rows.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    sketches = stored(_sketch(texts, similarity), "sketches")
+    with small_transfers(texts.sparkSession):
+        sketches = stored(_sketch(texts, similarity), "sketches")
     linkable = sketches.where(F.isnotnull("doc_id") & (F.col("n_shingles") > 0))
     originals = stored(_first_of_each_text(linkable), "distinct-texts")
 
@@ -218,7 +219,8 @@ def _by_rarest_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     schema = """node long, component long, n_shingles long, parity array<long>,
         rarest array<struct<bucket: long, left: long>>"""
     sets = map_batches(texts, list_rarest, schema, limit=_BATCH_BYTES)
-    sets = stored(sets.withColumn("set", F.monotonically_increasing_id()), "shingles")
+    with small_transfers(texts.sparkSession):
+        sets = stored(sets.withColumn("set", F.monotonically_increasing_id()), "shingles")
     members = sets.select("set", "node", "component", "n_shingles", F.inline("rarest"))
     undecided = _in_open_buckets(stored(members, "rarest-shingles"))
     return stored(undecided.join(sets.select("set", "parity"), "set"), "open-members")
@@ -231,7 +233,8 @@ def _tally_shingles(texts: DataFrame, similarity: Similarity) -> np.ndarray:
         sets = ShingleSets.of(batch["text"], similarity.shingle_words)
         return np.bincount(sets.cells(_TALLY_CELLS), minlength=_TALLY_CELLS)
 
-    return sum_batches(texts, count, _TALLY_CELLS, limit=_BATCH_BYTES).astype(np.float32)
+    with small_transfers(texts.sparkSession):
+        return sum_batches(texts, count, _TALLY_CELLS, limit=_BATCH_BYTES).astype(np.float32)
 
 
 def _spokes(members: DataFrame, hubs: DataFrame, percent: int) -> DataFrame:
@@ -300,7 +303,8 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
 
     both = join_salted(pairs, texts.toDF("other", "other_text"), ["other"]).join(texts, "node")
     links = map_batches(both, compare, pairs.schema.toDDL(), ["text", "other_text"], _BATCH_BYTES)
-    return stored(links, "links")
+    with small_transfers(pairs.sparkSession):
+        return stored(links, "links")
 
 
 def _merged(components: DataFrame, links: DataFrame) -> DataFrame:

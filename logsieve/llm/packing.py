@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from logsieve.llm.batches import small_transfers
 from logsieve.plans.scratch import stored
 
 
@@ -61,15 +62,14 @@ def pack_pieces(
     are placed in the order of their rows, and an empty table stays empty.
     """
     carried = pieces.drop("sequence_id", "offset")
-    # Once stored, the row numbers stay the same whatever task is repeated.
-    numbered = stored(
-        carried.select(
-            F.struct("*").alias("piece"),
-            F.coalesce(F.col("length").cast("long"), F.lit(0)).alias("length"),
-            F.monotonically_increasing_id().alias("row"),
-        ),
-        "pieces",
+    numbered = carried.select(
+        F.struct("*").alias("piece"),
+        F.coalesce(F.col("length").cast("long"), F.lit(0)).alias("length"),
+        F.monotonically_increasing_id().alias("row"),
     )
+    # Once stored, the row numbers stay the same whatever task is repeated.
+    with small_transfers(pieces.sparkSession):
+        numbered = stored(numbered, "pieces")
     is_full = F.col("length") >= capacity.tokens
     full = numbered.where(is_full).select("piece", "row", F.lit(0).cast("long"))
     partial = numbered.where(~is_full)

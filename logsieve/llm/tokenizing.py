@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logsieve.llm.arrays import as_binaries, owners_of, ranges
-from logsieve.llm.batches import bounded
+from logsieve.llm.batches import BATCH_BYTES, bounded, release_unused, releasing
 from logsieve.llm.encoders import BYTE_LEVEL_FILE, ByteLevelEncoder, tokenizer_path
 
+# The tokenizer and the words that it remembers take their share of a worker's memory.
+_BATCH_BYTES = BATCH_BYTES // 2
+
 
 def tokenize_into_pieces(
     documents: DataFrame,
@@ -32,14 +35,15 @@ def tokenize_into_pieces(
 
     def each_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = new_encoder()
-        for batch in bounded(batches, ["text"]):
+        for batch in bounded(batches, ["text"], _BATCH_BYTES):
             ids, totals = encoder.encode(batch["text"])
             ids = np.insert(ids, np.cumsum(totals), end_id).astype("<u4")
             yield _cut(batch["doc_id"], ids, totals + 1, piece_tokens)
+            release_unused()
 
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     schema = "doc_id long, piece int, start long, length long, ids binary"
-    return texts.mapInArrow(each_partition, schema)
+    return texts.mapInArrow(releasing(each_partition), schema)
 
 
 def _cut(doc_ids: pa.Array, ids: np.ndarray, totals: np.ndarray, limit: int) -> pa.RecordBatch:
