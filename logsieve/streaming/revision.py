stream_unordered_extract: read earlier chunks once per batch

Symptom: One late chunk made a batch read every commit back to that log's bookmark up to three times, so batches grew costlier as the stream went on.
Evidence: On 1,613,112 chunks the query read 18,021,649 rows. In the last batch, block sampling, the summaries of split logs and the scan itself each read all 1,613,112.
Fix: Pick the rewound logs' chunks out of earlier commits once, into a folder that lasts for the scan, and scan those with the new commit. One aggregate of the batch now serves both the bookmark lookup and the rewind.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1616 -> 1457 s, shuffle 1.23 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 5.33 -> 3.57 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 6632 -> 5194 s, shuffle 30.93 -> 15.11 GB, spill 0.00 -> 0.00 GB, read 42.67 -> 22.50 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1674 -> 1690 s, shuffle 1.27 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 5.33 -> 3.58 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -12,7 +12,7 @@ from logsieve import schemas
 from logsieve.operators.incremental import BOOKMARKS, release_open_messages, scan_instalment
 from logsieve.operators.lines import CHUNK_KEY
 from logsieve.plans.joins import lookup_joiner
-from logsieve.plans.scratch import materialize
+from logsieve.plans.scratch import materialize, passing_folder, stored_in
 from logsieve.rules import RuleSet
 from logsieve.sources.table import Table
 from logsieve.streaming.job import StreamJob, for_each_batch
@@ -32,16 +32,24 @@ def extract_unordered(chunks: DataFrame, rules: RuleSet, output: str) -> StreamJ
         if history.has_commit(label):
             return
         commit = received.append(batch, label)
-        bookmarks = materialize(history.read_matching(batch))
-        rewinds = materialize(_rewinds(batch, bookmarks, commit))
+        # Unlike the batch itself, its stored copy can be read column by column.
+        arrived = received.read_commits(commit, commit).select(batch.columns)
+        touched = materialize(arrived.groupBy("log_id").agg(F.min("chunk_seq").alias("lowest")))
+        bookmarks = materialize(history.read_matching(touched))
+        rewinds = materialize(_rewinds(touched, bookmarks, commit))
         (since,) = rewinds.agg(F.min("since")).first()
         with_range = lookup_joiner(rewinds.drop("start"), ["log_id"])
 
-        # Each log is cut down to its own range of commits before any text is shuffled.
-        recent = with_range(received.read_commits(since or commit, commit))
-        needed = recent.where(F.col("commit_no") >= F.col("since")).select(batch.columns)
+        needed = arrived.where(F.isnotnull("log_id"))
         starts = rewinds.where(F.isnotnull("start")).select("log_id", "start.*")
-        scanned = scan_instalment(needed, starts, rules)
+        # The scan makes several passes, so what it needs of earlier commits is picked out once.
+        # It materializes its results, which therefore outlast the folder.
+        with passing_folder(spark, "rewound") as folder:
+            if since is not None and since < commit:
+                earlier = with_range(received.read_commits(since, commit - 1))
+                rewound = earlier.where(F.col("commit_no") >= F.col("since")).select(batch.columns)
+                needed = needed.union(stored_in(folder, rewound))
+            scanned = scan_instalment(needed, starts, rules)
         ends = materialize(scanned.bookmarks.join(rewinds.select("log_id", "since"), "log_id"))
 
         stored = with_range(table.read_matching(rewinds))
@@ -53,13 +61,12 @@ def extract_unordered(chunks: DataFrame, rules: RuleSet, output: str) -> StreamJ
     return StreamJob(for_each_batch(chunks, output, revise, [table, history]), table.read)
 
 
-def _rewinds(batch: DataFrame, bookmarks: DataFrame, commit: int) -> DataFrame:
-    """For each log of the batch: its `lowest` new chunk and the bookmark to `start` from, if any.
+def _rewinds(touched: DataFrame, bookmarks: DataFrame, commit: int) -> DataFrame:
+    """Adds to each log and its `lowest` new chunk the bookmark to `start` from, if any.
 
     The chunks after that bookmark were received `since` a commit. Messages that begin before
     `from_line` are final.
     """
-    touched = batch.groupBy("log_id").agg(F.min("chunk_seq").alias("lowest"))
     still_valid = F.col("chunk_seq") < F.col("lowest")
     bookmark = F.struct("last", "head_line", "head", "message")
     first_needed = F.min(F.when(~still_valid, F.col("since")))

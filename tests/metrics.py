@@ -3,7 +3,9 @@
 from collections import Counter
 from collections.abc import Iterator
 
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 _COUNTED = {
     ("Scan", "numOutputRows"): "rows_read",
@@ -23,6 +25,17 @@ def cost_of(rows: DataFrame) -> Counter:
     return cost
 
 
+def metered(rows: DataFrame, reads: Accumulator) -> DataFrame:
+    """The same rows. Each adds one to `reads` whenever any action reads it."""
+
+    @F.udf("boolean")
+    def tick() -> bool:
+        reads.add(1)
+        return True
+
+    return rows.where(tick.asNondeterministic()())
+
+
 def _steps(step) -> Iterator:
     yield step
     if step.nodeName() == "AdaptiveSparkPlan":

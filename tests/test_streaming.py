@@ -44,6 +44,7 @@ from tests.builders import (
     random_chunks,
     rows_of,
 )
+from tests.metrics import metered
 
 
 class Inbox:
@@ -194,6 +195,35 @@ def test_a_replayed_unordered_batch_changes_nothing(inbox, output, crash_after):
     assert rows_of(job.result()) == rows_of(brute_force.scan(chunks, RULES))
 
 
+def test_a_late_chunk_has_the_batch_and_earlier_commits_read_once(
+    spark, inbox, output, monkeypatch
+):
+    first, late, third = log(["error:", "why", "warning"])
+    early = [first, third, *log(["quiet"] * 20, "b")]
+    job = revision.extract_unordered(inbox.stream, RULES, output)
+    inbox.feed(job, early)
+    reads, read_commits = spark.sparkContext.accumulator(0), Table.read_commits
+
+    def read_metered(table: Table, first: int, last: int):
+        rows = read_commits(table, first, last)
+        return metered(rows, reads) if first == 1 else rows
+
+    monkeypatch.setattr(Table, "read_commits", read_metered)
+    inbox.deliver([late])
+    running = job.start()
+    running.awaitTermination()
+    assert (running.lastProgress.numInputRows, reads.value) == (1, len(early))
+    assert rows_of(job.result()) == rows_of(brute_force.scan([*early, late], RULES))
+
+
+def test_unordered_batches_may_be_empty_or_hold_repeats_and_nulls(inbox, output):
+    first, late, *rest = chunks = log(["error:", None, "warning", "", "error:"])
+    of_no_log = log(["error"], None)
+    job = revision.extract_unordered(inbox.stream, RULES, output)
+    found = inbox.feed(job, [first, *rest, *rest, *of_no_log], [], [late, first, *of_no_log])
+    assert found == rows_of(brute_force.scan(chunks, RULES))
+
+
 def test_a_live_name_is_overwritten_or_appended_to_in_order_of_opening(
     spark, inbox, tmp_path, output
 ):
