stream_rule_updates: sum each batch up by log once

Symptom: A micro-batch was read up to nine times before its scan began, only to learn which logs it holds and where each starts.
Evidence: On 1,613,112 chunks the query read 22,270,558 rows. Two version lookups, the bookmark lookup and the search for stale chunks each grouped the batch again, and the manifest join ran once to count new logs and once to store them.
Fix: Keep one row per log with its first chunk and give that to all of these steps. The new logs' versions are computed from it once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1713 -> 1485 s, shuffle 2.05 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 6.61 -> 2.62 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 445 -> 445 MB; at 6 GB of input CPU 5472 -> 4592 s, shuffle 12.44 -> 12.41 GB, spill 0.00 -> 0.00 GB, read 38.96 -> 15.45 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 672 -> 672 MB; with hot keys, at 1 GB of input CPU 1675 -> 1478 s, shuffle 2.11 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 6.79 -> 2.67 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 445 -> 445 MB.

@@ -103,15 +103,24 @@ class ResumableScan:
         if not self.bookmarks.has_update(label):
             self._scan(chunks, self._bookmarks_of(chunks), label, None)
 
-    def receive(self, chunks: DataFrame, label: str, options: DataFrame | None = None) -> None:
+    def receive(
+        self,
+        chunks: DataFrame,
+        label: str,
+        options: DataFrame | None = None,
+        firsts: DataFrame | None = None,
+    ) -> None:
         """`run` for a live feed. Chunks that come too late to be scanned are kept in `stale`.
 
         With `options`, only the logs listed there are taken, each by its `usedb` and `config_id`,
-        and for an archive by whether it is `archived`.
+        and for an archive by whether it is `archived`. A caller that has each `log_id` with its
+        lowest `chunk_seq` at hand gives them as `firsts`, which saves passes over the chunks.
         """
         if not self.bookmarks.has_update(label):
-            bookmarks = self._bookmarks_of(chunks)
-            if self.bookmarks.version and (stale := stale_chunks(chunks, bookmarks)) is not None:
+            firsts = chunks if firsts is None else firsts
+            bookmarks = self._bookmarks_of(firsts)
+            stale = stale_chunks(chunks, bookmarks, firsts) if self.bookmarks.version else None
+            if stale is not None:
                 self.stale.append(stale, label)
                 self.stale.merge_recent()
             self._scan(chunks, bookmarks, label, options)

@@ -75,9 +75,15 @@ def scan_instalment(
     return Instalment(ended.select(message_columns(F.col("last.stamp"))), moved, kept_lines)
 
 
-def stale_chunks(chunks: DataFrame, bookmarks: DataFrame) -> DataFrame | None:
-    """The chunks at or before their log's bookmark, so repeated or late, if there are any."""
-    lowest = chunks.groupBy("log_id").agg(F.min("chunk_seq").alias("chunk_seq"))
+def stale_chunks(
+    chunks: DataFrame, bookmarks: DataFrame, firsts: DataFrame | None = None
+) -> DataFrame | None:
+    """The chunks at or before their log's bookmark, so repeated or late, if there are any.
+
+    Given `firsts`, each log's lowest `chunk_seq`, the chunks are read only if there are.
+    """
+    firsts = chunks if firsts is None else firsts
+    lowest = firsts.groupBy("log_id").agg(F.min("chunk_seq").alias("chunk_seq"))
     scanned = bookmarks.select("log_id", F.col("last.chunk_seq").alias("scanned_seq"))
     is_stale = F.col("chunk_seq") <= F.col("scanned_seq")
     affected = lowest.join(scanned, "log_id").where(is_stale).drop("chunk_seq")

@@ -41,9 +41,11 @@ def extract_with_rule_updates(
     def receive(batch: DataFrame, label: str) -> None:
         published = versions.load()
         starts = {number: version.effective_from for number, version in published.items()}
-        known = assigned.of(batch)
-        assigned.update(_versions_of_new_logs(batch, known, read_manifest(), starts), label)
-        logs = materialize(assigned.of(batch))
+        # Until the scan itself, a row for each log stands in for the batch.
+        firsts = materialize(_first_chunks(batch))
+        new = _versions_of_new_logs(firsts, assigned.of(firsts), read_manifest(), starts)
+        assigned.update(materialize(new), label)
+        logs = materialize(assigned.of(firsts))
         # Only the versions that this batch needs go into its plan.
         in_use = sorted(number for (number,) in logs.select("rule_version").distinct().collect())
         rules = RuleSet().with_configs({number: published[number].rules for number in in_use})
@@ -52,15 +54,22 @@ def extract_with_rule_updates(
             messages.append(join_salted(found, logs, ["log_id"]), label)
 
         options = logs.withColumns({"config_id": F.col("rule_version"), "usedb": F.lit(True)})
-        scan.using(rules, store).receive(batch, label, options)
+        scan.using(rules, store).receive(batch, label, options, firsts)
 
     return StreamJob(for_each_batch(chunks, output, receive, [messages]), messages.read)
 
 
+def _first_chunks(chunks: DataFrame) -> DataFrame:
+    """Each log's lowest `chunk_seq`, and when that chunk was `received`."""
+    return chunks.groupBy("log_id").agg(
+        F.min_by("ingest_time", "chunk_seq").alias("received"),
+        F.min("chunk_seq").alias("chunk_seq"),
+    )
+
+
 def _versions_of_new_logs(
-    chunks: DataFrame, known: DataFrame, manifest: DataFrame, starts: dict[int, datetime]
+    firsts: DataFrame, known: DataFrame, manifest: DataFrame, starts: dict[int, datetime]
 ) -> DataFrame:
-    firsts = chunks.groupBy("log_id").agg(F.min_by("ingest_time", "chunk_seq").alias("received"))
     new = firsts.join(known, "log_id", "anti").join(manifest, "log_id", "left")
     opened = F.coalesce("opened_at", "received")
     in_force = (F.when(opened >= zoneless(start), number) for number, start in starts.items())

@@ -268,6 +268,45 @@ def test_open_logs_keep_their_rules_when_a_new_version_comes(
     assert "catalog version 2 match rule 1: ((" in caplog.text
 
 
+@pytest.fixture
+def two_versions(spark, tmp_path) -> CatalogVersions:
+    """A catalog that matches "old", and from the tenth minute on "new"."""
+    versions = CatalogVersions(spark, str(tmp_path / "catalog"))
+    others = [frame(spark, [], schema) for schema in (schemas.IGNORE_RULES, schemas.FILTER_RULES)]
+    for pattern, start in (("old", START), ("new", minutes(10))):
+        rule = {"id": 1, "pattern": pattern, "execname": "global", "used": "y"}
+        versions.publish(Catalog(frame(spark, [rule], schemas.MATCH_RULES), *others), start)
+    return versions
+
+
+def test_one_pass_over_a_batch_finds_its_versions_and_bookmarks(spark, inbox, output, two_versions):
+    manifest = frame(spark, [], schemas.LOG_MANIFEST)
+    job = extract_with_rule_updates(inbox.stream, two_versions, lambda: manifest, output)
+    inbox.feed(job, log(["old:"]))
+    batch = log(["why"], "a", 2) + log(["old", "new"], "b", ingest_time=minutes(10))
+    inbox.deliver(batch)
+    running = job.start()
+    running.awaitTermination()
+    # The other two passes plan the blocks and scan them.
+    assert running.lastProgress.numInputRows == 3 * len(batch)
+    assert rows_of(job.result(), "message", "rule_version") == [("new", 2), ("old:\nwhy", 1)]
+
+
+def test_repeats_nulls_and_empty_batches_change_no_version(spark, inbox, output, two_versions):
+    listed = [{"log_id": "a", "opened_at": START}, {"log_id": "b"}, {"opened_at": START}]
+    manifest = frame(spark, listed * 2, schemas.LOG_MANIFEST)
+    job = extract_with_rule_updates(inbox.stream, two_versions, lambda: manifest, output)
+    a, b, of_no_log = (
+        log(["old", None, "new"], name, ingest_time=minutes(10)) for name in ("a", "b", None)
+    )
+    inbox.feed(job, a[:1] * 2 + of_no_log, [], a + b * 2 + of_no_log)
+    assert rows_of(job.result(), "log_id", "head_line", "rule_version") == [
+        ("a", 1, 1), ("b", 3, 2)
+    ]
+    stale = Table(spark, f"{output}/stale", schemas.LOG_CHUNKS).read()
+    assert rows_of(stale, "log_id", "chunk_seq") == [("a", 1)]
+
+
 def test_alert_windows_exclude_their_end_and_late_rows_are_counted(inbox, output):
     times = [minutes(at) for at in (0, 1, 2, 3, 9.999, 10)]
     errors = [log(["error"], "a", seq, ingest_time=at)[0] for seq, at in enumerate(times)]
