@@ -4,6 +4,7 @@ import re
 import uuid
 from collections import defaultdict
 from copy import copy
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,6 +31,16 @@ _RECLAIMED = "_reclaimed"
 _PLACE = rf"/commit=([^/]+)/(?:{_REWRITE}/)?shards=(\d+)/shard=(\d+)/[^/]+$"
 
 
+class Tally(NamedTuple):
+    """What the files of some `commits` hold, overwritten text included.
+
+    `held` has the `lines`, `chars` and `bytes` of each `name` in each `shard` of each `commit`.
+    """
+
+    commits: list[Commit]
+    held: DataFrame
+
+
 class Archive(Table):
     """UTF-8 text files of tab-separated records: a log's `name`, a `line_no` and the `line`.
 
@@ -76,8 +87,18 @@ class Archive(Table):
         """Writes one log's bare text to a new folder, as files to be joined in order of name."""
         self.read_log(name).orderBy("line_no").select("line").write.text(folder, lineSep="\n")
 
-    def sizes(self) -> DataFrame:
-        """Each `name` with its number of `lines` and of `chars`, not counting line feeds."""
+    def tally(self) -> Tally:
+        """Sizes up the text in one pass, which can then serve both `sizes` and `reclaim`."""
+        return self._tally(self.commits.live())
+
+    def sizes(self, tally: Tally | None = None) -> DataFrame:
+        """Each `name` with its number of `lines` and of `chars`, not counting line feeds.
+
+        With a `tally` of the archive as it is now, no text is read.
+        """
+        if tally:
+            held = self._current_rows(tally.commits, lambda _: tally.held)
+            return held.groupBy("name").sum("lines", "chars").toDF("name", "lines", "chars")
         return (
             self._current_rows(self.commits.live())
             .groupBy("name")
@@ -88,17 +109,20 @@ class Archive(Table):
         """Takes all lines of each `name` out of the archive. Their space is freed by `reclaim`."""
         self.replace(names, self.spark.read.schema(_LINES).parquet())
 
-    def reclaim(self, min_share: float = 0.0) -> list[str]:
+    def reclaim(self, min_share: float = 0.0, tally: Tally | None = None) -> list[str]:
         """Copies each shard that holds overwritten or removed text, without it. See `superseded`.
 
         A shard is left alone unless such text is more than `min_share` of it. Each commit's copies
         appear all at once and read the same as before, so this can be interrupted at any point.
+        An earlier `tally` saves a pass over the text, unless it lacks a commit that matters.
         """
         commits = self.commits.live()
         if replacing := self._replacing(commits):
-            lines = self._read_rows(self._paths([one for one in commits if one < replacing[-1]]))
-            place, size = ["commit", "shards", "shard"], F.sum(F.octet_length("line") + 1)
-            held = materialize(lines.groupBy(*place, "name").agg(size.alias("bytes")))
+            older = [one for one in commits if one < replacing[-1]]
+            if not (tally and set(older) <= set(tally.commits)):
+                tally = self._tally(older)
+            lines, place = self._read_rows(self._paths(older)), ["commit", "shards", "shard"]
+            held = tally.held.where(F.col("commit").isin([one.name for one in older]))
             held = materialize(self._marked(held, self._superseding(replacing)))
             waste = F.sum(F.when(F.col("replaced"), F.col("bytes"))) / F.sum("bytes")
             wasteful = held.groupBy(place).agg((waste > min_share).alias("worth")).where("worth")
@@ -141,6 +165,26 @@ class Archive(Table):
         lines = self._current_rows(commits, lambda rows: rows.where(wanted))
         return (_end_to_end(lines) if len(commits) > 1 else lines).select(self.schema.names)
 
+    def _tally(self, commits: list[Commit]) -> Tally:
+        """Lines are grouped by their folder, so that no path is parsed for each of them."""
+        from_commit = F.substring_index("_metadata.file_path", "/commit=", -1)
+        by_folder = (
+            self._read_rows(self._paths(commits))
+            .select(F.substring_index(from_commit, "/part-", 1).alias("folder"), "name", "line")
+            .groupBy("folder", "name")
+            .agg(
+                F.count("*").alias("lines"),
+                F.sum(F.length("line")).alias("chars"),
+                F.sum(F.octet_length("line") + 1).alias("bytes"),
+            )
+        )
+        place = {
+            "commit": F.substring_index("folder", "/", 1),
+            "shards": F.regexp_extract("folder", r"/shards=(\d+)", 1).cast("int"),
+            "shard": F.regexp_extract("folder", r"/shard=(\d+)", 1).cast("int"),
+        }
+        return Tally(commits, materialize(by_folder.withColumns(place).drop("folder")))
+
     def _copy_shards(self, commit: str, shards: int, numbers: list[int], lines: DataFrame) -> None:
         """Gives some shards of a commit a newer copy. One that is left without lines is empty."""
         staged = self.commits.folder.below(f"_staged/{uuid.uuid4().hex}")

@@ -8,10 +8,11 @@ import pytest
 
 from logsieve import Archive, schemas
 from logsieve.analysis.archive_search import search_archive
-from logsieve.jobs.archiving import archive_by_name
+from logsieve.jobs.archiving import archive_by_name, prune_archive
 from logsieve.plans.scratch import own_folder
 from logsieve.sources.filesystem import Folder
 from tests.builders import RULES, frame, log, minutes, rows_of
+from tests.metrics import metered
 
 LOGS = {f"log{number}": [f"first of {number}", "", f"last of {number}"] for number in range(40)}
 
@@ -82,6 +83,48 @@ def test_reclaiming_can_be_interrupted_repeated_and_empty_a_shard(spark, tmp_pat
     assert archive.read().count() == "".join(stored_text(tmp_path).values()).count("\n") == 6
 
 
+def prune(spark, archive: Archive, *logs: tuple[str | None, int | None]):
+    """Prunes by pairs of a name and a task, of which only task 1 is old and good."""
+    owners = [{"log_file": name, "task_id": task_id} for name, task_id in logs]
+    ends = [{"task_id": 1, "status": 0, "end_time": minutes(0)}, {"task_id": 2}] * 2
+    listed = frame(spark, owners, schemas.LOG_MANIFEST)
+    return prune_archive(archive, listed, frame(spark, ends, schemas.TASK_RUNS), minutes(1))
+
+
+def test_pruning_sizes_up_the_text_in_one_pass(spark, tmp_path, monkeypatch):
+    archive = Archive(spark, str(tmp_path))
+    archive.append(lines(spark, {"old": ["text"] * 10}))
+    reads, read_rows = spark.sparkContext.accumulator(0), archive._read_rows
+    monkeypatch.setattr(archive, "_read_rows", lambda paths: metered(read_rows(paths), reads))
+    assert rows_of(prune(spark, archive, ("old", 1)).report) == [("old", True, 10, 0, 0)]
+    # The other two passes look for hot names in the shard and copy it.
+    assert reads.value == 3 * 10
+
+
+def test_pruning_copes_with_no_text_overwritten_text_nulls_and_repeats(spark, tmp_path):
+    archive, newer = Archive(spark, f"{tmp_path}/commit=0/part-1"), {"a\t%": ["", "é"]}
+    assert rows_of(prune(spark, archive).report) == []
+    archive.append(lines(spark, {"a\t%": ["gone"] * 3, "old": ["gone"], "": ["kept"]}), "part-1")
+    archive.replace(lines(spark, newer), lines(spark, newer))
+    archive.append(lines(spark, {"old": ["gone"]}))
+    pruning = prune(spark, archive, ("old", 1), ("old", 1), ("", 1), ("", None), (None, 2))
+    delete(pruning.superseded)
+    expected = [("", False, 1, 1, 4), ("a\t%", False, 2, 2, 1), ("old", True, 2, 0, 0)]
+    assert rows_of(pruning.report) == expected
+    assert not any("gone" in text for text in stored_text(tmp_path).values())
+
+
+def test_text_that_was_added_after_a_tally_is_reclaimed_too(spark, tmp_path):
+    archive = Archive(spark, str(tmp_path))
+    archive.append(lines(spark, {"a": ["early"], "b": ["kept"]}))
+    tally = archive.tally()
+    assert rows_of(archive.sizes(tally)) == rows_of(archive.sizes())
+    archive.append(lines(spark, {"a": ["late"]}))
+    archive.remove(lines(spark, {"a": [""]}))
+    archive.reclaim(tally=tally)
+    assert rows_of(archive.read()) == [("b", 1, "kept")]
+
+
 def test_only_a_runs_own_folders_can_be_discarded(spark, tmp_path):
     own = own_folder(spark, "test")
     own.below("part").create()
